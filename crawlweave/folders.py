@@ -23,6 +23,10 @@ class Folder:
         entries = self.file_system.listStatus(self.location()) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds_data(self, child: str) -> bool:
+        """Whether a child folder has anything in it that Spark's readers do not ignore."""
+        return len(self.file_system.globStatus(self.location(f"{child}/[^_.]*")) or []) > 0
+
     def rename(self, child: str, new_name: str) -> None:
         """Give a child a name that is not taken yet."""
         target = self.location(new_name)

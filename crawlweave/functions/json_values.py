@@ -8,26 +8,24 @@ from collections.abc import Iterable
 
 from crawlweave.functions import sql
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _END_MARKER = "crawlweave_reached_the_end"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _parse_with_marker(text: str, shape: str) -> str:
-    # Spark's parsers stop after the first value and ignore what follows it. A marker placed
-    # behind the text is reached only if the text is exactly one complete value.
-    wrapped = f"""concat('{{"value":', {text}, ',"{_END_MARKER}":true}}')"""
-    return f"from_json({wrapped}, {sql.literal(f'value {shape}, {_END_MARKER} boolean')}, {_STRICT})"
-
-
 def parse(text: str, shape: str = "variant") -> str:
     """Parse text that is one complete strict JSON value of the given shape; else null."""
-    return sql.let("parsed", _parse_with_marker(text, shape), f"if(parsed.{_END_MARKER}, parsed.value, NULL)")
+    # Spark's parsers ignore whatever follows the first value, and resume after some errors. So the
+    # text is followed by a marker, which must be the very next thing that a clean parse finds.
+    wrapped = f"""concat('{{"pair":{{"value":', {text}, ',"{_END_MARKER}":null}}}}')"""
+    parsed = f"from_json({wrapped}, {sql.literal(f'pair map<string, {shape}>, corrupt string')}, {_STRICT})"
+    is_whole = f"parsed.corrupt IS NULL AND get(map_keys(parsed.pair), 1) = '{_END_MARKER}'"
+    return sql.let("parsed", parsed, f"if({is_whole}, parsed.pair['value'], NULL)")
 
 
 def is_json(text: str) -> str:
-    return f"{_parse_with_marker(text, 'variant')}.{_END_MARKER} IS NOT NULL"
+    return f"{parse(text)} IS NOT NULL"
 
 
 def serialize(value: str) -> str:

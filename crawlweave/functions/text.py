@@ -86,6 +86,12 @@ def tokens(text: str) -> str:
     return rf"regexp_extract_all(lower({or_empty(text)}), '\\p{{L}}+', 0)"
 
 
+def clause_tokens(text: str) -> str:
+    """Like ``tokens``, with the marks that end a clause as tokens too, and "n't" read as "not"."""
+    spelled_out = f"""regexp_replace(lower({or_empty(text)}), {sql.literal("n['’]t")}, ' not')"""
+    return rf"regexp_extract_all({spelled_out}, '\\p{{L}}+|[.,;:!?]', 0)"
+
+
 def letter_trigrams(text: str) -> str:
     """Every three characters in a row of the lower-cased words, with a blank for each word edge."""
     words = rf"regexp_replace(concat(' ', lower({or_empty(text)}), ' '), '\\P{{L}}+', ' ')"

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,9 @@ class PostMapper:
         lexicon = Lexicon.from_table(read_table(spark, data_dir, "lexicon")) if use_lexicon else None
         return cls(read_mappings(spark, data_dir), standard_rules(run_time, lexicon), run_time, version)
 
+    def with_rules(self, rules: Rules) -> "PostMapper":
+        return replace(self, rules=rules)
+
     def mapping(self, platform: Platform) -> FieldMapping:
         return self.catalog.get(platform.name, self.version)
 

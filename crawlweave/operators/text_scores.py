@@ -16,6 +16,15 @@ from crawlweave.sources.tables import TooManyRows, collect_at_most
 
 MAX_INLINE_WORDS = 200_000
 
+# Negations, intensifiers and softeners in English, German, Spanish and Vietnamese, and the factor
+# that each applies to the polarity of the word after it.
+DEFAULT_MODIFIERS = {
+    **dict.fromkeys("not no never nicht kein keine nie nunca không chẳng chưa".split(), -0.5),
+    **dict.fromkeys("very really extremely sehr wirklich muy rất quá".split(), 1.3),
+    **dict.fromkeys("slightly somewhat etwas algo hơi".split(), 0.5),
+}
+MODIFIER_REACH = 3
+
 
 def lookup(word: str, table: Mapping[str, object], value_type: str) -> str:
     """The word's value in a constant table, or null. Spark scans a map key by key, so this is many tiny maps."""
@@ -33,7 +42,7 @@ def _clear_winner(counts: str) -> str:
     return sql.let("ranked", f"sort_array({counts}, false)", winner)
 
 
-def mean_polarity(polarities: str) -> str:
+def _mean_polarity(polarities: str) -> str:
     """(scored_tokens, sentiment_score) from an array with a polarity or null for each token."""
     mean = "coalesce(try_divide(aggregate(scored, 0D, (so_far, polarity) -> so_far + polarity), size(scored)), 0D)"
     result = sql.struct(scored_tokens="bigint(size(scored))", sentiment_score=mean)
@@ -70,7 +79,20 @@ class Lexicon:
 
     def sentiment(self, tokens: str) -> str:
         """(scored_tokens, sentiment_score) of an array of tokens."""
-        return mean_polarity(f"transform({tokens}, token -> {self.polarity('token')})")
+        return _mean_polarity(f"transform({tokens}, token -> {self.polarity('token')})")
+
+    def sentiment_in_context(self, content: str, modifiers: Mapping[str, float]) -> str:
+        """(scored_tokens, sentiment_score) of a text in which modifiers scale the word they lead up to.
+
+        They add up, as in "not very good", and punctuation or any other word ends their reach.
+        """
+        factor = "1D"
+        for distance in range(MODIFIER_REACH, 0, -1):
+            factor = f"coalesce(get(factors, place - {distance}) * {factor}, 1D)"
+        scaled = f"transform(words, (token, place) -> {self.polarity('token')} * {factor})"
+        clamped = f"transform({scaled}, scaled -> if(abs(scaled) > 1, signum(scaled), scaled))"
+        factors = f"transform(words, token -> {lookup('token', modifiers, 'double')})"
+        return _mean_polarity(sql.let("words", text.clause_tokens(content), sql.let("factors", factors, clamped)))
 
 
 def _other_columns(posts: DataFrame) -> list[str]:

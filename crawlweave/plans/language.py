@@ -6,14 +6,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql, text, times
+from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import classifier
 from crawlweave.operators.classifier import TrainingOptions
-from crawlweave.operators.text_scores import detect_languages, score_sentiment
+from crawlweave.operators.text_scores import DEFAULT_MODIFIERS, MAX_INLINE_WORDS, Lexicon, detect_languages, score_sentiment
 from crawlweave.session import materialize, staged
 from crawlweave.settings import DEFAULT_RUN_TIME, load_name
 from crawlweave.sinks.warehouse import Warehouse
+from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, newest_rows, stored_rows
-from crawlweave.sources.tables import read_table
+from crawlweave.sources.tables import collect_at_most, has_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -103,3 +105,58 @@ def learn_post_language(
     predictions = _learn(posts, "language", LANGUAGE_TRAINING, Warehouse(spark, out_dir), run_time)
     language = "coalesce(if(has_letter, prediction, NULL), 'unknown')"
     return predictions.selectExpr(*POST_KEY, "label AS provider_language", f"{language} AS predicted_language")
+
+
+def categorize_landed_posts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Predict a category for each landed post that has text, next to the one that its crawl was given.
+
+    This uses the model that ``learn_post_category`` saved in ``out_dir``. If there is none, one is
+    first trained on all the stored posts.
+    """
+    model = Warehouse(spark, out_dir).table("models/category")
+    if not model.loads():
+        examples = _labelled_posts(spark, data_dir, "category", "category", date.max).where("is_training")
+        model.replace(classifier.train(examples, CATEGORY_TRAINING), load_name(run_time, "all-posts"))
+    post_text = PostMapper.load(spark, data_dir, run_time).common_value("post_text")
+    posts = usable_posts(spark, data_dir, content=post_text).select(
+        "row_id", "crawl_id", "platform", "category", sql.once("post_text", "content")
+    )
+    predictions = classifier.predict(posts.where(text.has_letter("post_text")), model.read())
+    return predictions.withColumnRenamed("prediction", "predicted_category")
+
+
+def score_open_vocabulary_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each stored post a language, even without listed words, and a sentiment that heeds negation and intensifiers.
+
+    No pretrained model is involved. Languages are learned from the spelling of the posts whose stop
+    words or provider give theirs away. Polarities come from the lexicon, and the modifiers from a
+    sentiment_modifiers table (word, factor) if there is one, else from a built-in list.
+    """
+    lexicon = Lexicon.from_table(read_table(spark, data_dir, "lexicon"))
+    modifiers = DEFAULT_MODIFIERS
+    if has_table(spark, data_dir, "sentiment_modifiers"):
+        listed = read_table(spark, data_dir, "sentiment_modifiers").dropna()
+        modifiers = dict(collect_at_most(listed, MAX_INLINE_WORDS, "sentiment_modifiers"))
+
+    by_stopwords = "if(found.stopword_hits > 1 AND found.language <> 'unknown', found.language, NULL)"
+    label = f"coalesce({sql.let('found', lexicon.language(text.tokens('post_text')), by_stopwords)}, {_PROVIDER_LANGUAGE})"
+    posts = newest_rows(spark, data_dir, "post_text", "text_language").select(
+        *POST_KEY,
+        "post_text",
+        *sql.named(
+            label=label,
+            has_letter=text.has_letter("post_text"),
+            tone=lexicon.sentiment_in_context("post_text", modifiers),
+        ),
+    )
+    posts = materialize(posts, "scored-posts")
+    model = materialize(classifier.train(posts.where("label IS NOT NULL AND has_letter"), LANGUAGE_TRAINING), "model")
+    return classifier.predict(posts.select(*POST_KEY, "has_letter", "tone.*", "post_text"), model).selectExpr(
+        *POST_KEY,
+        "coalesce(if(has_letter, prediction, NULL), 'unknown') AS language",
+        "if(has_letter, confidence, 0D) AS language_confidence",
+        "scored_tokens",
+        "sentiment_score",
+    )

@@ -1,6 +1,7 @@
 """Session settings, scratch space in the cluster's shared folder, and concurrent actions."""
 
 import re
+import sys
 import tempfile
 import uuid
 import weakref
@@ -41,10 +42,12 @@ _START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library Hadoop starts a process for each local file it creates; vfork is the cheapest way.
+_LINUX_JAVA_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
 _LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    # Without its native library Hadoop starts a process for each local file it creates.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC " + (_LINUX_JAVA_OPTIONS if sys.platform == "linux" else ""),
     "spark.sql.shuffle.partitions": "8",
     # Listing a local folder is cheaper than scheduling a task that lists it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",

@@ -14,7 +14,8 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from crawlweave.folders import Folder
 from crawlweave.functions import sql
@@ -90,6 +91,9 @@ class Table:
         found = filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names()))
         return [Load(int(match[1]), match[2], match[3]) for match in found]
 
+    def has_load(self, name: str) -> bool:
+        return any(load.name == name for load in self.loads())
+
     def create(self, schema: StructType, name: str) -> None:
         """Start the table afresh, without rows."""
         self._commit(schema, None, "replace", name)
@@ -178,8 +182,12 @@ class Table:
         layout = descriptions[-1][1]
         columns = {column.name: column for schema, _ in descriptions for column in schema}
         folders = {name: StructField(name, StringType()) for name in ("load", *layout.partition_by)}
-        reader = self.spark.read.format(layout.file_format).schema(StructType(list((folders | columns).values())))
-        rows = reader.load([f"{self.folder.path}/{load.folder}" for load in loads], basePath=self.folder.path)
+        schema = StructType(list((folders | columns).values()))
+        paths = [f"{self.folder.path}/{load.folder}" for load in loads if self.folder.holds_data(load.folder)]
+        if paths:
+            rows = self.spark.read.format(layout.file_format).schema(schema).load(paths, basePath=self.folder.path)
+        else:
+            rows = self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema))))
         return rows.where(partitions).selectExpr(*map(sql.identifier, columns), "load")
 
 

@@ -68,7 +68,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return Folder(spark, table_path(data_dir, name)).exists()
+    return any(Folder(spark, path).exists() for path in (table_path(data_dir, name), f"{data_dir}/{name}"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

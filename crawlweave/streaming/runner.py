@@ -31,7 +31,15 @@ def keep_table_current(
     """Upsert the changed rows of a streaming aggregate into a keyed table, and return that table."""
     warehouse = Warehouse(aggregated.sparkSession, out_dir)
     table = warehouse.keyed_table(name, *keys)
-    run_stream(aggregated, name, warehouse, table.upsert, every_seconds)
+
+    def commit(changes: DataFrame, load: str) -> None:
+        if table.has_load(load):
+            # The table has this batch already, but the stream's state only advances if it is computed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, load)
+
+    run_stream(aggregated, name, warehouse, commit, every_seconds)
     if not table.loads():
         table.create(aggregated.schema, "empty")
     return table.read()

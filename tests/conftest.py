@@ -32,6 +32,12 @@ def data_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """Only the odd rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
+
+
 @pytest.fixture(scope="session")
 def model(data_dir) -> by_hand.Model:
     return by_hand.Model(Path(data_dir))

@@ -4,13 +4,14 @@ import base64
 import json
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.settings import DEFAULT_RUN_TIME
 
@@ -85,8 +86,25 @@ def query(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def rows_of(result: DataFrame) -> list[dict]:
+    return result.toArrow().to_pylist()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _sort_key(value: object) -> str:

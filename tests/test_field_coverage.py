@@ -6,9 +6,8 @@ from collections import defaultdict
 import pytest
 
 from crawlweave.plans import field_coverage
-from crawlweave.sinks.warehouse import Warehouse
 from tests import by_hand
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, json_lines, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -118,5 +117,5 @@ def test_suggestions_are_ranked_and_written_as_mapping_entries(spark, data_dir,
     best = sorted(unmapped, key=lambda path: (-len(unmapped[path]), path))[:20]
     expected = [_suggestion(rank, path, unmapped[path]) for rank, path in enumerate(best, start=1)]
     assert_same_rows(field_coverage.suggest_field_mappings(spark, data_dir, out_dir), expected)
-    entries = rows_of(Warehouse(spark, out_dir).table("mapping_suggestions/tiktok").read())
+    entries = json_lines(f"{out_dir}/mapping_suggestions")
     assert sorted(entry["source_field"] for entry in entries) == sorted(best)
