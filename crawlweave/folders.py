@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.file_system = self.location().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def location(self, child: str = ""):
@@ -20,8 +21,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it does not exist."""
-        entries = self.file_system.listStatus(self.location()) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        entries = self.file_system.listStatus(self.location())
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Fetched as one text, "{path,path}": a table can have thousands of loads, and each call from Python is slow.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
 
     def holds_data(self, child: str) -> bool:
         """Whether a child folder has anything in it that Spark's readers do not ignore."""

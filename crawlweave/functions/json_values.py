@@ -72,11 +72,8 @@ def is_present(value: str) -> str:
 
 def kind(value: str) -> str:
     """One of absent, null, boolean, number, string, array and object."""
-    scalars = "map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string')"
-    return sql.first_match(
-        [(f"{value} IS NULL", "'absent'"), (is_object(value), "'object'"), (f"{elements(value)} IS NOT NULL", "'array'")],
-        f"coalesce({scalars}[schema_of_variant({value})], 'number')",
-    )
+    kinds = "map('', 'absent', 'VOI', 'null', 'BOO', 'boolean', 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')"
+    return f"coalesce({kinds}[coalesce(substring(schema_of_variant({value}), 1, 3), '')], 'number')"
 
 
 def text(value: str) -> str:

@@ -10,9 +10,10 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from crawlweave.folders import Folder
+from crawlweave.operators.small_tables import collect_at_most
 from crawlweave.platforms import PLATFORM_BY_NAME
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
-from crawlweave.sources.tables import collect_at_most, read_table
+from crawlweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 

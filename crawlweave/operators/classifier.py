@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
 from crawlweave.operators.grouping import union_all
-from crawlweave.sources.tables import collect_at_most, constant_rows
+from crawlweave.operators.small_tables import collect_at_most, constant_rows
 
 MAX_LABELS = 1000
 

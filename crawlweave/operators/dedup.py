@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
 from crawlweave.operators.grouping import latest_per_key, union_all
+from crawlweave.operators.joins import look_up
 from crawlweave.sources.stored_posts import NEWEST_LAST, POST_KEY
 
 
@@ -18,14 +19,13 @@ def mark_new_posts(candidates: DataFrame, stored: DataFrame, within_batch: bool
     A candidate with a key is new unless ``stored`` has it; ``within_batch`` also keeps only the first
     of its repeats. Those without a key are new only if no candidate of their crawl has one.
     """
-    key = list(POST_KEY)
     keyed = candidates.where("post_id IS NOT NULL")
     keyed_crawls = keyed.selectExpr("crawl_id", "true AS _taken").distinct()
-    keyless = candidates.where("post_id IS NULL").join(keyed_crawls, "crawl_id", "left")
-    matched = keyed.join(stored.selectExpr(*key, "true AS _taken").distinct(), key, "left")
+    keyless = look_up(candidates.where("post_id IS NULL"), keyed_crawls, ["crawl_id"], "left")
+    matched = look_up(keyed, stored.selectExpr(*POST_KEY, "true AS _taken").distinct(), POST_KEY, "left")
     is_new = "_taken IS NULL"
     if within_batch:
-        matched = matched.join(keyed.groupBy(*key).agg(*sql.named(_first="min(row_id)")), key)
+        matched = look_up(matched, keyed.groupBy(*POST_KEY).agg(*sql.named(_first="min(row_id)")), POST_KEY)
         is_new += " AND row_id = coalesce(_first, row_id)"
     return union_all([matched, keyless]).selectExpr(*candidates.columns, f"{is_new} AS is_new")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import look_up
 from crawlweave.session import materialize, staged
 
 MAX_RANK_STEPS = 500
@@ -31,7 +32,9 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     best = f"least({candidate('source')}, {candidate('target')})"
     ends = edges.selectExpr("explode(array(source, target)) AS node", f"{best} AS best")
     leaders = ends.groupBy("node").agg(*sql.named(component="min(best).node"))
-    return _replace(leaders, "component", leaders)
+    # Following each leader to its own leader saves about every third step.
+    followed = look_up(leaders, leaders.toDF("component", "further"), ["component"])
+    return followed.selectExpr("node", "further AS component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     the same *base*: its rank minus what flows in over edges. Ranks are monotone in the bases, so
     once those agree within the tolerance, every rank is within it too.
     """
-    shares = edges.join(nodes.selectExpr("node AS source", "out_degree"), "source")
+    shares = look_up(edges, nodes.selectExpr("node AS source", "out_degree"), ["source"])
     links = union_all(
         [
             shares.selectExpr("source", "target", f"{sql.literal(damping)} / out_degree AS share"),

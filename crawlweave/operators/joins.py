@@ -1,15 +1,31 @@
-"""A join for many small rows that each pull in one large row."""
+"""Joins in which one key may have a third of all rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.sources.tables import constant_rows
+from crawlweave.operators.small_tables import constant_rows
 
 MAX_SALTED_KEYS = 10_000
 
 
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row per key.
+
+    Spark splits a hot key over many tasks only where both sides of the join come straight from a
+    shuffle. An aggregate is partitioned by its key already and would not get one, so it is rebalanced.
+    """
+    return rows.join(facts.hint("rebalance"), list(keys), how)
+
+
+def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not among the known ones."""
+    return look_up(rows, known.select(*keys).distinct(), keys, "left_anti")
+
+
 def join_spreading_repeats(many: DataFrame, large: DataFrame, key: str, rows_per_task: int = 32) -> DataFrame:
-    """Inner join on a text key, with the matches of a much-repeated key spread over many tasks.
+    """Inner join of small rows to one large row per text key, with a much-repeated key spread over many tasks.
 
     Spark's own skew handling weighs the input of a join, so it misses a key whose rows are small
     but whose output is not. The most repeated keys are therefore salted here, and their large row
@@ -17,11 +33,13 @@ def join_spreading_repeats(many: DataFrame, large: DataFrame, key: str, rows_per
     """
     spark = many.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    repeated = many.groupBy(key).count().where(f"count > {rows_per_task}").orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    if not repeated:
+    repeats = many.groupBy(key).count().where(f"count > {rows_per_task}")
+    most_repeated = repeats.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    if not most_repeated:
         return large.repartition(tasks, key).join(many, key)
-    counts = ({key: value, "_salts": min(tasks, count // rows_per_task + 1)} for value, count in repeated)
+    counts = ({key: value, "_salts": min(tasks, count // rows_per_task + 1)} for value, count in most_repeated)
     salts = F.broadcast(constant_rows(spark, counts, f"{key} string, _salts int"))
-    salted = many.join(salts, key, "left").withColumn("_salt", F.expr("pmod(hash(*), coalesce(_salts, 1))"))
-    copied = large.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
-    return copied.repartition(tasks, key, "_salt").join(salted, [key, "_salt"]).drop("_salts", "_salt")
+    salted = many.join(salts, key, "left").selectExpr(*many.columns, "pmod(hash(*), coalesce(_salts, 1)) AS _salt")
+    copies = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    copied = large.join(salts, key, "left").selectExpr(*large.columns, copies)
+    return copied.repartition(tasks, key, "_salt").join(salted, [key, "_salt"]).drop("_salt")

@@ -33,8 +33,8 @@ LARGE_BATCH_ITEMS = 50
 MEDIA_TYPES = ("video", "image", "thumbnail", "profile_image", "banner_image")
 
 
-def _of_type(*media_types: str) -> str:
-    return f"filter(items, item -> {sql.is_in('item.media_type', media_types)})"
+def _of_type(media_type: str) -> str:
+    return f"filter(items, item -> item.media_type = '{media_type}')"
 
 
 def _timeout(items: str) -> str:
@@ -49,6 +49,7 @@ def split_into_parts(posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_
     """Gather the links of posts (``LINKS_WITH_CONTEXT``) as the ordered ``items`` of parts.
 
     ``order`` is a whole-number column that is unique within a batch, which bounds the posts of a part.
+    A part also has the number of links and the first URL of each type, so summaries need not read its items.
     """
     item = sql.struct(
         post_order=order,
@@ -61,25 +62,27 @@ def split_into_parts(posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_
     itemized = posts.select(
         *batch, *sql.named(part=f"{order} div {POSTS_PER_PART}", own=f"transform(links, (link, place) -> {item})")
     )
-    return itemized.groupBy(*batch, "part").agg(
-        *sql.named(
-            posts="count(*)", posts_with_media="count_if(size(own) > 0)", items="sort_array(flatten(collect_list(own)))"
-        )
+    gathered = sql.named(
+        posts="count(*)", posts_with_media="count_if(size(own) > 0)", items="sort_array(flatten(collect_list(own)))"
     )
+    tallies = {"all_links": "size(items)"}
+    for name in MEDIA_TYPES:
+        tallies |= {f"{name}_links": f"size({_of_type(name)})", f"first_{name}": f"get({_of_type(name)}, 0).media_url"}
+    return itemized.groupBy(*batch, "part").agg(*gathered).select("*", *sql.named(tallies))
 
 
 def batch_summaries(parts: DataFrame, run_time: datetime, batch: Sequence[str] = CRAWL_CONTEXT) -> DataFrame:
     """One row per batch with any media: its counts, priority, timeout and storage folder."""
     totals = parts.groupBy(*batch).agg(
         *sql.named(
-            parts="count_if(size(items) > 0)",
+            parts="count_if(all_links > 0)",
             total_posts="sum(posts)",
             posts_with_media="sum(posts_with_media)",
-            total_media_items="sum(size(items))",
-            videos=f"sum(size({_of_type('video')}))",
-            images=f"sum(size({_of_type('image', 'thumbnail', 'profile_image')}))",
-            thumbnails=f"sum(size({_of_type('image', 'thumbnail')}))",
-            profile_images=f"sum(size({_of_type('profile_image')}))",
+            total_media_items="sum(all_links)",
+            videos="sum(video_links)",
+            images="sum(image_links + thumbnail_links + profile_image_links)",
+            thumbnails="sum(image_links + thumbnail_links)",
+            profile_images="sum(profile_image_links)",
         )
     )
     return totals.where("total_media_items > 0").select(
@@ -109,20 +112,17 @@ def batch_messages(summaries: DataFrame, parts: DataFrame, run_time: datetime) -
 
 def group_summaries(parts: DataFrame) -> DataFrame:
     """One row per crawl with any media: its ``groups`` in download order, with their sizes and first links."""
-    firsts = parts.select(
-        *CRAWL_CONTEXT, *sql.named({name: _of_type(name) for name in MEDIA_TYPES}, part_items="size(items)")
-    )
     groups = (
         sql.struct(
             media_group=sql.literal(f"{name}s"),
             priority_order=str(order),
-            item_count=f"sum(size({name}))",
-            first_url=f"min(get({name}, 0)).media_url",
+            item_count=f"sum({name}_links)",
+            first_url=f"min_by(first_{name}, if({name}_links > 0, part, NULL))",
         )
         for order, name in enumerate(MEDIA_TYPES, start=1)
     )
-    totals = firsts.groupBy(*CRAWL_CONTEXT).agg(
-        *sql.named(groups=sql.array(groups), batch_items="sum(part_items)", parts="count_if(part_items > 0)")
+    totals = parts.groupBy(*CRAWL_CONTEXT).agg(
+        *sql.named(groups=sql.array(groups), batch_items="sum(all_links)", parts="count_if(all_links > 0)")
     )
     return totals.where("batch_items > 0").select(
         "*",
@@ -152,7 +152,7 @@ def _header_and_parts(
         summaries, run_time, event_type=sql.literal(event), event_id=request_id, data=header, keep=["crawl_id"]
     )
     bodies = messages(
-        parts.where("size(items) > 0"),
+        parts.where("all_links > 0"),
         run_time,
         event_type=sql.literal(f"{event}-part"),
         event_id=f"concat({request_id}, '_part_', part)",

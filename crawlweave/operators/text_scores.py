@@ -12,7 +12,8 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
-from crawlweave.sources.tables import TooManyRows, collect_at_most
+from crawlweave.operators.joins import look_up
+from crawlweave.operators.small_tables import TooManyRows, collect_at_most
 
 MAX_INLINE_WORDS = 200_000
 
@@ -126,8 +127,7 @@ def score_sentiment(posts: DataFrame, words: DataFrame, inline_limit: int = MAX_
     except TooManyRows:
         polarities = words.groupBy("word").agg(*sql.named(polarity="avg(polarity)"))
         return (
-            posts.selectExpr(*keys, f"explode_outer({tokens}) AS word")
-            .join(polarities, "word", "left")
+            look_up(posts.selectExpr(*keys, f"explode_outer({tokens}) AS word"), polarities, ["word"], "left")
             .groupBy(*keys)
             .agg(*sql.named(scored_tokens="count(polarity)", sentiment_score="coalesce(avg(polarity), 0D)"))
         )

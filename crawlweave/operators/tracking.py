@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import media, sql, text
 from crawlweave.operators.grouping import explode_records, union_all
+from crawlweave.operators.joins import look_up
 from crawlweave.operators.ordering import running_total
 from crawlweave.settings import SERVICE_NAME
 from crawlweave.sources.tables import PROCESSING_METADATA
@@ -81,9 +82,12 @@ def _later_failures(tracking: DataFrame, updates: DataFrame) -> DataFrame:
     with many rows on both sides is never joined row by row.
     """
     failures = updates.where("status = 'failed'").select("media_id", "update_id", "updated_at").distinct()
-    tracked = tracking.join(failures.select("media_id").distinct(), "media_id", "left_semi")
+    tracked = look_up(tracking, failures.select("media_id").distinct(), ["media_id"], "left_semi")
     moments = union_all(
-        [failures.selectExpr("media_id", "updated_at AS moment", "update_id"), tracked.selectExpr("media_id", "last_status_update AS moment")]
+        [
+            failures.selectExpr("media_id", "updated_at AS moment", "update_id"),
+            tracked.selectExpr("media_id", "last_status_update AS moment"),
+        ]
     )
     timeline = moments.groupBy("media_id", "moment").agg(*sql.named(failures="count(update_id)"))
     counted = running_total(timeline, "since", ["media_id"], "moment DESC", "-(unix_seconds(moment) div 60)", "failures")
@@ -93,23 +97,19 @@ def _later_failures(tracking: DataFrame, updates: DataFrame) -> DataFrame:
 
 def apply_updates(tracking: DataFrame, updates: DataFrame) -> DataFrame:
     """Every tracking row with the reports applied that are newer than its own last_status_update."""
-
-    def if_newer(moment: str, value: str, column: str) -> tuple[str, str]:
-        return column, f"if({moment} > last_status_update, {value}, {column})"
-
-    changes = dict(
-        [
-            if_newer("last_report.updated_at", "last_report.status", "status"),
-            if_newer("last_report.updated_at", "last_report.updated_at", "last_status_update"),
-            if_newer("last_start", "last_start", "processing_start_timestamp"),
-            if_newer("last_end", "last_end", "processing_end_timestamp"),
-            if_newer("last_error.updated_at", "last_error.error_message", "error_message"),
-            if_newer("last_result.updated_at", "last_result.processing_metadata", "processing_metadata"),
-        ],
-        retry_count="if(later_failures > 0, coalesce(retry_count, 0) + later_failures, retry_count)",
-    )
+    # For each column, when it was last reported and with what value.
+    reported = {
+        "status": ("last_report.updated_at", "last_report.status"),
+        "last_status_update": ("last_report.updated_at", "last_report.updated_at"),
+        "processing_start_timestamp": ("last_start", "last_start"),
+        "processing_end_timestamp": ("last_end", "last_end"),
+        "error_message": ("last_error.updated_at", "last_error.error_message"),
+        "processing_metadata": ("last_result.updated_at", "last_result.processing_metadata"),
+    }
+    changes = {name: f"if({moment} > last_status_update, {value}, {name})" for name, (moment, value) in reported.items()}
+    changes["retry_count"] = "if(later_failures > 0, coalesce(retry_count, 0) + later_failures, retry_count)"
     return (
-        tracking.join(updates.groupBy("media_id").agg(*sql.named(LATEST_REPORTS)), "media_id", "left")
+        look_up(tracking, updates.groupBy("media_id").agg(*sql.named(LATEST_REPORTS)), ["media_id"], "left")
         .join(_later_failures(tracking, updates), ["media_id", "last_status_update"], "left")
         .select(*sql.named({name: changes.get(name, sql.identifier(name)) for name in tracking.columns}))
     )
@@ -118,4 +118,4 @@ def apply_updates(tracking: DataFrame, updates: DataFrame) -> DataFrame:
 def outdated_items(tracking: DataFrame, updates: DataFrame) -> DataFrame:
     """The tracking rows that have a newer report."""
     latest = updates.groupBy("media_id").agg(*sql.named(reported_at="max(updated_at)"))
-    return tracking.join(latest, "media_id").where("reported_at > last_status_update").drop("reported_at")
+    return look_up(tracking, latest, ["media_id"]).where("reported_at > last_status_update").drop("reported_at")

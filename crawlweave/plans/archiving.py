@@ -8,7 +8,7 @@ from crawlweave.functions import payload
 from crawlweave.mapping.post_mapper import PostMapper, for_each_platform, split_by_platform
 from crawlweave.operators.grouping import union_all
 from crawlweave.platforms import PLATFORMS, Platform
-from crawlweave.settings import DEFAULT_RUN_TIME, load_name
+from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.archive import archive_lines
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import routed_records
@@ -47,7 +47,6 @@ def archive_by_upload_date(
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
     archive, manifest = warehouse.archive(), warehouse.archive_manifest()
-    name = load_name(run_time, "archive")
 
     def complete_manifest() -> None:
         listed = {load.name for load in manifest.loads()}
@@ -57,31 +56,28 @@ def archive_by_upload_date(
 
     # An earlier run may have stopped between its archive and its manifest.
     complete_manifest()
-    with split_by_platform(manifest.without_known(routed_records(spark, data_dir), ["crawl_id"], name)) as records:
+    with split_by_platform(manifest.without_known(routed_records(spark, data_dir), ["crawl_id"])) as records:
 
         def lines(platform: Platform) -> DataFrame:
             posts = mapper.map(records, platform, ["row_id"], {"upload_date": payload.UPLOAD_DATE})
             return archive_lines(posts, platform.name, "upload_date")
 
-        archive.append(union_all(for_each_platform(spark, lines)), name)
+        archive.append(union_all(for_each_platform(spark, lines)))
     complete_manifest()
     return manifest.read()
 
 
-def replay_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def replay_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Back the platform tables up as JSON lines, restore them from those files alone, and return the restored rows."""
     warehouse = Warehouse(spark, out_dir)
     backup = warehouse.archive("backup")
-    name = load_name(run_time, "backup")
     originals = {platform.name: read_whole_table(spark, data_dir, platform.table) for platform in PLATFORMS}
-    backup.replace(union_all(archive_lines(rows, platform, "grouped_date") for platform, rows in originals.items()), name)
+    backup.replace(union_all(archive_lines(rows, platform, "grouped_date") for platform, rows in originals.items()))
     restored = backup.restore({platform: rows.schema for platform, rows in originals.items()})
 
     def store(platform: Platform) -> DataFrame:
         table = warehouse.table(f"restored/{platform.table}")
-        table.replace(restored[platform.name], name)
+        table.replace(restored[platform.name])
         rows = table.read()
         expected, found = originals[platform.name].count(), rows.count()
         if found != expected:

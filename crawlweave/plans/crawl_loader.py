@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlweave.functions import payload, sql, times
 from crawlweave.mapping.post_mapper import PostMapper, for_each_platform
 from crawlweave.operators import lifecycle, media_requests, tracking
+from crawlweave.operators.dedup import dedup_key, mark_new_posts
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.joins import join_spreading_repeats
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
@@ -19,6 +20,7 @@ from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import EVENT_FIELDS, decode_envelopes
 from crawlweave.sources.raw_files import file_posts
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, open_payloads
+from crawlweave.sources.stored_posts import POST_KEY, common_columns
 from crawlweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,42 +32,59 @@ STATUS_CODES = {"completed": 200, "duplicate": 200, "rejected": 400, "failed": 5
 # Stored beside the mapped fields. The row id ascends in order of arrival; a file has fewer than 2^24 posts.
 DELIVERED_POST_COLUMNS = {"row_id": "shiftleft(delivery_id, 24) | position", "upload_date": payload.UPLOAD_DATE}
 
+# What the counts, the manifest and the media step need to know of each post.
+_POST_FACTS = {**DELIVERED_POST_COLUMNS, **LINKS_WITH_CONTEXT, "dedup_key": dedup_key(payload.POST_ID)}
+
 
 class CrawlLoader:
     """Loads the crawl files that deliveries announce.
 
     What to do with each delivery is decided first and stored in ``deliveries``. Every output is then
     committed under the load's name, so a load that is run again only fills in what is missing.
+
+    With ``skip_redeliveries``, each platform, crawl and file loads only once, ever. With
+    ``skip_stored_posts``, posts that a platform table holds already are archived but not appended.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, run_time: datetime):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None,
+        run_time: datetime,
+        skip_redeliveries: bool = False,
+        skip_stored_posts: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.run_time = run_time
+        self.skip_redeliveries = skip_redeliveries
+        self.skip_stored_posts = skip_stored_posts
         self.mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
         self.warehouse = Warehouse(spark, out_dir)
         self.deliveries = self.warehouse.table("deliveries")
         self.outcomes = self.warehouse.table("delivery_outcomes")
+        self.loaded_files = self.warehouse.keyed_table("loaded_files", *LOAD_KEY)
 
-    def load(self, envelopes: DataFrame, name: str, skip_duplicates: bool = False) -> None:
-        """Process the deliveries. With ``skip_duplicates``, each platform, crawl and file loads only once, ever."""
+    def load(self, envelopes: DataFrame, name: str) -> None:
+        """Process the deliveries and commit every output under the name."""
         started = time.monotonic()
         files = read_table(self.spark, self.data_dir, "raw_files").select("gcs_path", "content")
         screened = self._screen(envelopes, files)
-        self.deliveries.append(self._mark_duplicates(screened, name) if skip_duplicates else screened, name)
+        self.deliveries.append(self._mark_redeliveries(screened) if self.skip_redeliveries else screened, name)
         deliveries = self.deliveries.read_load(name)
 
         accepted = deliveries.where("verdict = 'accepted'").select("delivery_id", "crawl_date", *EVENT_FIELDS)
-        with cached(file_posts(join_spreading_repeats(accepted, files, "gcs_path"))) as records:
-            facts = {**LINKS_WITH_CONTEXT, "upload_date": payload.UPLOAD_DATE}
-            opened = open_payloads(records, facts.values())
-            with cached(opened.select("delivery_id", "position", *CRAWL_CONTEXT, *sql.named(facts))) as posts:
-                posts.count()
-                _, media_error = run_together(
-                    self.spark, [lambda: self._store(records, posts, name), lambda: self._try_media(posts, name)]
-                )
-                self.outcomes.append(self._judge(deliveries, posts), name)
-        self._report(self.outcomes.read_load(name), name, int(time.monotonic() - started), media_error)
+        records = file_posts(join_spreading_repeats(accepted, files, "gcs_path"))
+        posts = open_payloads(records, _POST_FACTS.values()).select(
+            "delivery_id", "position", *CRAWL_CONTEXT, *sql.named(_POST_FACTS)
+        )
+        with cached(records), cached(posts), cached(self._judge(deliveries, posts)) as outcomes:
+            log.info("load %s has %d deliveries", name, outcomes.count())
+            _, media_error = run_together(
+                self.spark, [lambda: self._store(records, posts, name), lambda: self._try_media(posts, name)]
+            )
+            self._report(outcomes, name, int(time.monotonic() - started), media_error)
 
     def _screen(self, envelopes: DataFrame, files: DataFrame) -> DataFrame:
         """Each delivery with its ``verdict`` (accepted, rejected or failed), and the ``reason`` and body of a bad one."""
@@ -94,23 +113,30 @@ class CrawlLoader:
             )
         )
 
-    def _mark_duplicates(self, deliveries: DataFrame, name: str) -> DataFrame:
-        firsts = deliveries.where("verdict = 'accepted'").groupBy(*LOAD_KEY).agg(*sql.named(delivery_id="min(delivery_id)"))
-        earlier = self.outcomes.read_other_loads(name)
-        if earlier is not None:
-            firsts = firsts.join(earlier.where("outcome = 'completed'"), LOAD_KEY, "left_anti")
+    def _mark_redeliveries(self, deliveries: DataFrame) -> DataFrame:
+        files = deliveries.where("verdict = 'accepted'").groupBy(*LOAD_KEY)
+        firsts = self.loaded_files.without_known(files.agg(*sql.named(delivery_id="min(delivery_id)")), LOAD_KEY)
         marked = deliveries.join(firsts.selectExpr("delivery_id", "true AS is_first"), "delivery_id", "left")
         verdict = "if(verdict = 'accepted' AND is_first IS NULL, 'duplicate', verdict)"
         return marked.selectExpr("* EXCEPT (verdict, is_first)", f"{verdict} AS verdict")
 
     def _store(self, records: DataFrame, posts: DataFrame, name: str) -> None:
-        """Append to the platform tables, then archive exactly the rows that they received."""
+        """Append the posts to their platform tables, then archive them."""
 
         def append(platform: Platform) -> DataFrame:
-            origin = ["delivery_id", "gcs_path", "position"]
             table = self.warehouse.posts(self.mapper.mapping(platform))
-            table.append(self.mapper.map(records, platform, origin, DELIVERED_POST_COLUMNS), name)
-            return archive.archive_lines(table.read_load(name), platform.name, "upload_date")
+            mapped = self.mapper.map(records, platform, ["delivery_id", "gcs_path", "position"], DELIVERED_POST_COLUMNS)
+            if self.skip_stored_posts:
+                before = table.read_other_loads(name)
+                stored = common_columns(mapped.limit(0) if before is None else before, platform, POST_KEY)
+                candidates = posts.selectExpr("row_id", "crawl_id", "platform", "dedup_key AS post_id")
+                new_posts = mark_new_posts(candidates.where(f"platform = '{platform.name}'"), stored).where("is_new")
+                table.append(mapped.join(new_posts.select("row_id"), "row_id").select(*mapped.columns), name)
+            else:
+                table.append(mapped, name)
+                # Reading the rows back is cheaper than mapping them again.
+                mapped = table.read_load(name)
+            return archive.archive_lines(mapped, platform.name, "upload_date")
 
         self.warehouse.archive().append(union_all(for_each_platform(self.spark, append)), name)
         folders = posts.select("crawl_id", "platform", *sql.named(archive.folder_levels("upload_date")))
@@ -156,7 +182,7 @@ class CrawlLoader:
         )
 
     def _report(self, outcomes: DataFrame, name: str, seconds: int, media_error: str | None) -> None:
-        """Log each attempted load and tell other services how it ended."""
+        """Record and log how each delivery ended, and tell other services."""
         failed_step = sql.label({"map": "reason = 'unsupported_platform'", "read": "reason IS NOT NULL"})
         attempts = outcomes.where("outcome IN ('completed', 'failed')").select(
             "*", *sql.named(failed_step=failed_step, error_message="reason")
@@ -180,11 +206,15 @@ class CrawlLoader:
         entries = [log_rows(attempts, "table_load", "reason")]
         if media_error:
             entries.append(log_rows(attempts.where("media_count > 0"), "media_batch", sql.literal(media_error)))
-        events = [build(attempts, self.run_time) for build in (lifecycle.lifecycle_messages, lifecycle.insertion_messages)]
+        ended = lifecycle.lifecycle_messages(attempts, self.run_time)
+        inserted = lifecycle.insertion_messages(attempts, self.run_time)
+        loaded = outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
         run_together(
             self.spark,
             [
+                lambda: self.outcomes.append(outcomes, name),
+                lambda: self.loaded_files.upsert(loaded, name),
                 lambda: self.warehouse.processing_log().append(union_all(entries), name),
-                lambda: self.warehouse.outbox("lifecycle").append(union_all(events), name),
+                lambda: self.warehouse.outbox("lifecycle").append(union_all([ended, inserted]), name),
             ],
         )

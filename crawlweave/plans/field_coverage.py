@@ -1,19 +1,17 @@
 """Which fields the providers send, and how much of that the mapping uses."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.mapping.config import read_mappings
 from crawlweave.operators.field_paths import profile_paths
 from crawlweave.operators.grouping import top_per_group
+from crawlweave.operators.small_tables import constant_rows
 from crawlweave.platforms import PLATFORM_BY_NAME
-from crawlweave.settings import CURRENT_SCHEMA_VERSION, DEFAULT_RUN_TIME, load_name
+from crawlweave.settings import CURRENT_SCHEMA_VERSION
 from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import routed_records
-from crawlweave.sources.tables import constant_rows
 
 # By path prefix: the category of a field, and the group its suggested column goes into.
 FIELD_GROUPS = {
@@ -86,7 +84,6 @@ def suggest_field_mappings(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
     platform: str = "tiktok",
     top: int = 20,
 ) -> DataFrame:
@@ -125,5 +122,5 @@ def suggest_field_mappings(
         )
     )
     table = Warehouse(spark, out_dir).table(f"mapping_suggestions/{platform}", Layout(file_format="json"))
-    table.replace(entries, load_name(run_time, "suggest"))
+    table.replace(entries)
     return suggestions

@@ -20,15 +20,21 @@ from crawlweave.sources.tables import read_table
 
 
 def ingest_crawl_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    skip_redeliveries: bool = False,
+    skip_stored_posts: bool = False,
 ) -> DataFrame:
     """Load the crawl file behind every pushed event, and return each delivery's outcome.
 
     Posts go to the platform tables and the archive, their media to download requests and the tracking
     table, and each attempt to the processing log and the lifecycle outbox. Bad deliveries are kept
-    with a reason and never affect the others. A redelivery is loaded again.
+    with a reason and never affect the others. Unless told to skip them, it loads a redelivered
+    file again, and appends posts that the tables hold already.
     """
-    loader = CrawlLoader(spark, data_dir, out_dir, run_time)
+    loader = CrawlLoader(spark, data_dir, out_dir, run_time, skip_redeliveries, skip_stored_posts)
     name = load_name(run_time, "events")
     loader.load(read_table(spark, data_dir, "push_envelopes"), name)
     return loader.outcomes.read_load(name).select(

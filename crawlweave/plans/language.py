@@ -9,13 +9,14 @@ from crawlweave.functions import sql, text, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import classifier
 from crawlweave.operators.classifier import TrainingOptions
+from crawlweave.operators.small_tables import collect_at_most
 from crawlweave.operators.text_scores import DEFAULT_MODIFIERS, MAX_INLINE_WORDS, Lexicon, detect_languages, score_sentiment
 from crawlweave.session import materialize, staged
-from crawlweave.settings import DEFAULT_RUN_TIME, load_name
+from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, newest_rows, stored_rows
-from crawlweave.sources.tables import collect_at_most, has_table, read_table
+from crawlweave.sources.tables import has_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -52,21 +53,20 @@ def brand_sentiment_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _learn(posts: DataFrame, subject: str, options: TrainingOptions, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def _learn(posts: DataFrame, subject: str, options: TrainingOptions, warehouse: Warehouse) -> DataFrame:
     """Train on the posts that are ``is_training``, save the model, and predict the others.
 
     The share of the others' labels that the saved model gets right goes to ``model_accuracy``.
     """
-    name = load_name(run_time, subject)
     model = warehouse.table(f"models/{subject}")
     with staged(posts, "labelled-posts") as posts:
-        model.replace(classifier.train(posts.where("is_training"), options), name)
+        model.replace(classifier.train(posts.where("is_training"), options))
         held_out = posts.where("NOT is_training").select(*POST_KEY, "label", "has_letter", "post_text")
         predictions = materialize(classifier.predict(held_out, model.read()), "predictions")
     accuracy = predictions.where("label <> '' AND has_letter").agg(
         *sql.named(model=sql.literal(subject), held_out_posts="count(*)", accuracy="avg(int(prediction <=> label))")
     )
-    warehouse.table("model_accuracy").append(accuracy, name)
+    warehouse.table("model_accuracy").append(accuracy)
     log.info("the held-out accuracy of the %s model is in %s", subject, warehouse.path("model_accuracy"))
     return predictions
 
@@ -81,28 +81,20 @@ def _labelled_posts(spark: SparkSession, data_dir: str, column: str, label: str,
 
 
 def learn_post_category(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    holdout_start: date = DEFAULT_HOLDOUT_START,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_start: date = DEFAULT_HOLDOUT_START
 ) -> DataFrame:
     """Learn product categories from the words of older posts, and predict them for newer and unlabelled ones."""
     posts = _labelled_posts(spark, data_dir, "category", "category", holdout_start).where("has_letter")
-    predictions = _learn(posts, "category", CATEGORY_TRAINING, Warehouse(spark, out_dir), run_time)
+    predictions = _learn(posts, "category", CATEGORY_TRAINING, Warehouse(spark, out_dir))
     return predictions.selectExpr(*POST_KEY, "label AS category", "prediction AS predicted_category", "confidence")
 
 
 def learn_post_language(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    holdout_start: date = DEFAULT_HOLDOUT_START,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, holdout_start: date = DEFAULT_HOLDOUT_START
 ) -> DataFrame:
     """Learn languages from tiktok's own labels on older posts, and predict them for all other posts."""
     posts = _labelled_posts(spark, data_dir, "text_language", _PROVIDER_LANGUAGE, holdout_start)
-    predictions = _learn(posts, "language", LANGUAGE_TRAINING, Warehouse(spark, out_dir), run_time)
+    predictions = _learn(posts, "language", LANGUAGE_TRAINING, Warehouse(spark, out_dir))
     language = "coalesce(if(has_letter, prediction, NULL), 'unknown')"
     return predictions.selectExpr(*POST_KEY, "label AS provider_language", f"{language} AS predicted_language")
 
@@ -118,7 +110,7 @@ def categorize_landed_posts(
     model = Warehouse(spark, out_dir).table("models/category")
     if not model.loads():
         examples = _labelled_posts(spark, data_dir, "category", "category", date.max).where("is_training")
-        model.replace(classifier.train(examples, CATEGORY_TRAINING), load_name(run_time, "all-posts"))
+        model.replace(classifier.train(examples, CATEGORY_TRAINING))
     post_text = PostMapper.load(spark, data_dir, run_time).common_value("post_text")
     posts = usable_posts(spark, data_dir, content=post_text).select(
         "row_id", "crawl_id", "platform", "category", sql.once("post_text", "content")

@@ -1,5 +1,6 @@
 """Loading landed crawls into tables: appended, merged, nested, or in one cross-platform shape."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,16 +52,11 @@ def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed posts that are stored already, with how often each occurs on either side."""
     posts = usable_posts(spark, data_dir, post_id=payload.POST_ID).where(text.has_content("post_id"))
     candidates = posts.groupBy(*POST_KEY).agg(*sql.named(candidate_rows="count(*)"))
-    stored = stored_rows(spark, data_dir, *POST_KEY, "crawl_id", "processed_date")
-    return (
-        stored.join(candidates, list(POST_KEY))
-        .groupBy(*POST_KEY, "candidate_rows")
-        .agg(
-            *sql.named(
-                stored_rows="count(*)", stored_crawls="count(DISTINCT crawl_id)", first_processed="min(processed_date)"
-            )
-        )
+    stored = stored_rows(spark, data_dir, *POST_KEY, "crawl_id", "processed_date").groupBy(*POST_KEY)
+    history = sql.named(
+        stored_rows="count(*)", stored_crawls="count(DISTINCT crawl_id)", first_processed="min(processed_date)"
     )
+    return candidates.join(stored.agg(*history), list(POST_KEY))
 
 
 def _fit_to_table(posts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -82,7 +78,7 @@ def append_new_posts(
 
     Posts without an id are dropped, unless their whole crawl has none. Repeats among the landed posts
     are all appended, unless ``within_batch`` is set. ``append_log`` has the counts of each crawl.
-    Only ids are compared, so payloads are shuffled and mapped just for the posts that are new.
+    Only ids are read for the comparison, and only the new posts are mapped.
     """
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
@@ -127,7 +123,7 @@ def upsert_current_posts(
 ) -> DataFrame:
     """Keep ``current_posts``, one up-to-date row per post, and say what the landed crawls did to each row."""
     mapper = PostMapper.load(spark, data_dir, run_time)
-    name = load_name(run_time, "merge")
+    merge_id = uuid.uuid4().hex
     context = ("row_id", "crawl_id", "crawl_date", "competitor", "brand", "category")
     fields = ("posted_at", "post_text", "account_id", "likes", "comments", "shares", "views")
 
@@ -136,9 +132,9 @@ def upsert_current_posts(
     values = {field: mapper.common_value(field) for field in fields}
     incoming = usable_posts(spark, data_dir, post_id=payload.POST_ID, **values).where(text.has_content("post_id"))
     changes = merge_changes(table.read(), incoming.select(*POST_KEY, *context, *fields))
-    table.upsert(changes.withColumn("merged_by", F.lit(name)), name)
+    table.upsert(changes.withColumn("merge_id", F.lit(merge_id)))
 
-    action = f"if(merged_by = {sql.literal(name)}, merge_action, 'kept') AS merge_action"
+    action = f"if(merge_id = {sql.literal(merge_id)}, merge_action, 'kept') AS merge_action"
     return table.read().selectExpr(*POST_KEY, action, "crawl_id", "crawl_date", "likes", "comments", "views")
 
 
@@ -190,9 +186,8 @@ def load_nested_posts(
     """Load facebook posts into ``nested_posts``, where engagement, media and page details are records."""
     layout = Layout.by_day("date_posted", "platform", "competitor", "brand", "page_name")
     table = Warehouse(spark, out_dir).table("nested_posts", layout)
-    name = load_name(run_time, "nested")
     posts = usable_posts(spark, data_dir, FACEBOOK, **_nested_facebook_fields(run_time))
-    table.append(table.without_known(posts, ["crawl_id"], name), name)
+    table.append(table.without_known(posts, ["crawl_id"]))
     return table.read().select("row_id", "id", "engagement_metrics", "media_metadata", "page_metadata")
 
 
@@ -208,8 +203,7 @@ def load_media_files(
         attachments=lists.attachment_slots(payload.value("attachments")),
     )
     table = Warehouse(spark, out_dir).table("media_files", Layout.by_day("created_date", "media_type", "processing_status"))
-    name = load_name(run_time, "files")
-    files = explode_records(table.without_known(posts, ["crawl_id"], name), "attachments").selectExpr(
+    files = explode_records(table.without_known(posts, ["crawl_id"]), "attachments").selectExpr(
         "row_id",
         "position",
         "id AS media_id",
@@ -222,19 +216,17 @@ def load_media_files(
         "'pending' AS processing_status",
         f"{sql.literal(run_time)} AS created_date",
     )
-    table.append(files, name)
+    table.append(files)
     return table.read()
 
 
-def conform_stored_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def conform_stored_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``posts``: the rows of all platform tables in one column list, with defaults instead of nulls."""
     rows = stored_rows(spark, data_dir, "platform", "row_id", *CONFORMED_COLUMNS)
     defaults = {name: f"coalesce({name}, {default})" for name, default in CONFORMED_COLUMNS.items()}
     table = Warehouse(spark, out_dir).table("posts", Layout.by_day("posted_at", "platform", "competitor", "brand"))
     conformed = rows.select("platform", "row_id", *sql.named(id=post_key("post_id"), **defaults))
-    table.replace(conformed, load_name(run_time, "conform"))
+    table.replace(conformed)
     return table.read()
 
 

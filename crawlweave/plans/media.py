@@ -98,13 +98,9 @@ def plan_media_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish_once(outbox: Table, requests: DataFrame, header_event: str, name: str) -> None:
+def _publish_once(outbox: Table, requests: DataFrame, header_event: str) -> None:
     """Add the requests of the crawls that have no header in the outbox yet."""
-    published = outbox.read_other_loads(name)
-    if published is not None:
-        headers = published.where(f"topic = {topic_of(sql.literal(header_event))}")
-        requests = requests.join(headers.select("crawl_id").distinct(), "crawl_id", "left_anti")
-    outbox.append(requests, name)
+    outbox.append(outbox.without_known(requests, ["crawl_id"], f"topic = {topic_of(sql.literal(header_event))}"))
 
 
 def _request_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +116,7 @@ def publish_media_batches(
     batches = media_requests.batch_summaries(parts, run_time)
     outbox = Warehouse(spark, out_dir).outbox("media_batches")
     requests = media_requests.batch_messages(batches, parts, run_time)
-    _publish_once(outbox, requests, media_requests.BATCH_EVENT, load_name(run_time, "batches"))
+    _publish_once(outbox, requests, media_requests.BATCH_EVENT)
     return batches.select(
         "crawl_id",
         "platform",
@@ -147,7 +143,7 @@ def publish_media_groups(
     crawls = media_requests.group_summaries(parts)
     outbox = Warehouse(spark, out_dir).outbox("media_groups")
     requests = media_requests.group_messages(crawls, parts, run_time)
-    _publish_once(outbox, requests, media_requests.GROUPED_EVENT, load_name(run_time, "groups"))
+    _publish_once(outbox, requests, media_requests.GROUPED_EVENT)
     return crawls.selectExpr("crawl_id", "inline_outer(groups)", "batch_items", "timeout_seconds", "parallel_downloads")
 
 
@@ -165,31 +161,30 @@ def publish_media_downloads(
         links=media_links.SINGLE_DOWNLOADS.links("media_id"),
     )
     media_id = "coalesce(media_id, post_id)"
+    event_id = f"concat_ws('_', crawl_id, post_id, {media_id}, media_type)"
+    extension = media.file_extension("media_url", "media_type")
     request = {
         "media_id": media_id,
         "media_type": "media_type",
         "media_url": "media_url",
-        "storage_path": f"concat(folder, media_type, 's/', {media_id}, {media.file_extension('media_url', 'media_type')})",
+        "storage_path": f"concat(folder, media_type, 's/', {media_id}, {extension})",
         "priority": "'normal'",
         "max_retries": str(media_requests.MAX_RETRIES),
         "timeout_seconds": str(media_requests.BASE_TIMEOUT_SECONDS),
     }
-    requests = explode_records(posts, "links").select(
-        "row_id", "position", "post_id", "post_url", *CRAWL_CONTEXT, *sql.named(request)
-    )
+    context = ("post_id", "post_url", *CRAWL_CONTEXT)
+    links = explode_records(posts, "links")
+    requests = materialize(links.select("row_id", "position", *context, *sql.named(request, event_id=event_id)), "links")
     published = messages(
         requests,
         run_time,
         event_type="'media-download-requested'",
-        event_id="concat_ws('_', crawl_id, post_id, media_id, media_type)",
-        data=sql.struct(*request, "post_id", "post_url", *CRAWL_CONTEXT, retry_count="0"),
+        event_id="event_id",
+        data=sql.struct(*request, *context, retry_count="0"),
         route_by=("platform", "media_type", "crawl_id", "competitor", "brand"),
-        keep=("row_id", "position", *request),
     )
-    outbox = Warehouse(spark, out_dir).outbox("media_downloads")
-    name = load_name(run_time, "downloads")
-    outbox.append(published, name)
-    return outbox.read_load(name).select("row_id", "position", "event_id", *request)
+    Warehouse(spark, out_dir).outbox("media_downloads").append(published, load_name(run_time, "downloads"))
+    return requests.select("row_id", "position", "event_id", *request)
 
 
 def request_media_processing(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.operators.grouping import top_per_group
+from crawlweave.operators.joins import look_up
+from crawlweave.session import materialize
 from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 
@@ -12,13 +14,14 @@ def recent_processing_events(spark: SparkSession, data_dir: str, top: int = 10)
     """The newest log entries of each event type; entries with the same time share a rank and all stay.
 
     The ranking runs on distinct times, so a burst of entries with one timestamp is never gathered in one task.
+    Writing those few times out tells Spark their size, so that it need not shuffle the log to find their entries.
     """
     entries = read_table(spark, data_dir, "processing_log")
     moment = ["event_type", "event_timestamp"]
     newest = top_per_group(entries.groupBy(*moment).count(), "event_type", "event_timestamp DESC", top, "place")
     rank = "sum(count) OVER (PARTITION BY event_type ORDER BY event_timestamp DESC) - count + 1"
     ranked = newest.selectExpr(*moment, f"{rank} AS recency_rank").where(f"recency_rank <= {top:d}")
-    return entries.join(ranked, moment).selectExpr(
+    return entries.join(materialize(ranked, "newest-times"), moment).selectExpr(
         "event_type",
         "int(recency_rank) AS recency_rank",
         "event_id",
@@ -40,9 +43,7 @@ def unrecovered_crawl_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     # The latest failure comes first in this order, and among equals one with a message.
     latest_first = "struct(-unix_micros(event_timestamp), error_message IS NULL, error_message)"
     steps = (
-        entries.where("NOT success")
-        .distinct()
-        .join(successes, step, "left")
+        look_up(entries.where("NOT success").distinct(), successes, step, "left")
         .where("succeeded_at IS NULL OR event_timestamp > succeeded_at")
         .groupBy(*step)
         .agg(

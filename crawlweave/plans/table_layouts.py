@@ -1,15 +1,14 @@
 """Creating tables from the mapping configuration, and comparing existing tables with it."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.mapping import layout
 from crawlweave.mapping.config import SPARK_TYPES, FieldMapping, read_mappings
+from crawlweave.operators.small_tables import constant_rows
 from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.table import Table
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.tables import constant_rows, read_whole_table
+from crawlweave.sources.tables import read_whole_table
 
 
 class LayoutMismatch(RuntimeError):
@@ -37,7 +36,7 @@ def create_platform_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     columns = []
     for mapping in read_mappings(spark, data_dir):
         table = warehouse.posts(mapping)
-        table.create(layout.table_schema(mapping), f"create-{uuid.uuid4().hex}")
+        table.create(layout.table_schema(mapping))
         _verify(table, mapping)
         cluster_ranks = {name: rank for rank, name in enumerate(table.layout.cluster_by, start=1)}
         columns += [

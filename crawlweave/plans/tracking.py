@@ -9,15 +9,17 @@ from crawlweave.functions import sql, times
 from crawlweave.operators import tracking
 from crawlweave.operators.graph import connected_components
 from crawlweave.operators.grouping import by_summary_level
+from crawlweave.operators.joins import look_up, without_keys
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
 from crawlweave.operators.media_requests import MAX_RETRIES
 from crawlweave.operators.ordering import RANGE, in_ranges, running_total
+from crawlweave.operators.small_tables import collect_at_most
 from crawlweave.session import cached, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME, load_name
 from crawlweave.sinks.table import Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
-from crawlweave.sources.tables import collect_at_most, read_table, read_whole_table
+from crawlweave.sources.tables import read_table, read_whole_table
 
 DEFAULT_STALLED_MINUTES = 30
 
@@ -48,7 +50,7 @@ def register_detected_media(
     posts = usable_posts(spark, data_dir, post_id=LINKS_WITH_CONTEXT["post_id"], links=LINKS_WITH_CONTEXT["links"])
     before = table.read_other_loads(name)
     if "created_by" in before.columns:
-        posts = posts.join(before.where("created_by IS NOT NULL").select("crawl_id").distinct(), "crawl_id", "left_anti")
+        posts = without_keys(posts, before.where("created_by IS NOT NULL"), ["crawl_id"])
     with cached(posts):
         counts = posts.groupBy("crawl_id").agg(
             *sql.named(
@@ -77,9 +79,7 @@ def register_detected_media(
     )
 
 
-def apply_media_updates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def apply_media_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the download workers' reports into a working copy of the tracking table, and return it.
 
     Only the detection days with an outdated row are rewritten. Merging the same reports again changes nothing.
@@ -88,8 +88,7 @@ def apply_media_updates(
     updates = read_table(spark, data_dir, "media_updates")
     outdated = tracking.outdated_items(table.read(), updates).selectExpr("string(to_date(detection_timestamp))")
     if days := [day for (day,) in collect_at_most(outdated.distinct(), _MAX_DAYS, "the list of detection days")]:
-        merged = tracking.apply_updates(table.read(sql.is_in("day", days)), updates)
-        table.replace_days(merged, load_name(run_time, "updates"))
+        table.replace_days(tracking.apply_updates(table.read(sql.is_in("day", days)), updates))
     return table.read().select(
         "media_id",
         "detection_timestamp",
@@ -294,7 +293,7 @@ def shared_media_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("struct(platform, post_id) AS source", "media_url")
     )
     owners = uses.groupBy("media_url").agg(*sql.named(target="min(source)"))
-    edges = materialize(uses.join(owners, "media_url").drop("media_url"), "shared-media")
+    edges = materialize(look_up(uses, owners, ["media_url"]).drop("media_url"), "shared-media")
     posts = (
         edges.groupBy(*sql.named(node="source"))
         .agg(*sql.named(own_urls="count_if(source = target)"))
@@ -304,7 +303,7 @@ def shared_media_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = posts.groupBy("component").agg(
         *sql.named(smallest="min(node)", cluster_posts="count(*)", cluster_urls="sum(own_urls)")
     )
-    return posts.join(clusters, "component").selectExpr(
+    return look_up(posts, clusters, ["component"]).selectExpr(
         "node.*",
         "smallest.platform AS cluster_platform",
         "smallest.post_id AS cluster_post_id",

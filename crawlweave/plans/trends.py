@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlweave.functions import lists, payload, sql, times
 from crawlweave.operators.graph import page_rank
 from crawlweave.operators.grouping import explode_records, latest_per_key, top_per_group
+from crawlweave.operators.joins import look_up
 from crawlweave.operators.ordering import medians, with_previous
 from crawlweave.platforms import TIKTOK, YOUTUBE
 from crawlweave.session import materialize
@@ -95,16 +96,12 @@ def engagement_anomalies(spark: SparkSession, data_dir: str, min_posts: int = 10
     group = [*account, "account_posts"]
     newest = newest_rows(spark, data_dir, "account_id", "engagement").where("account_id IS NOT NULL")
     posts = materialize(newest, "account-posts")
-
-    def with_account(facts: DataFrame) -> DataFrame:
-        return posts.join(facts, account)
-
     sizes = posts.groupBy(*account).agg(*sql.named(account_posts="count(*)")).where(f"account_posts >= {min_posts:d}")
-    centres = medians(with_account(sizes), "median_engagement", group, "engagement", "account_posts")
-    centred = with_account(materialize(centres, "account-medians"))
+    centres = medians(look_up(posts, sizes, account), "median_engagement", group, "engagement", "account_posts")
+    centred = posts.join(materialize(centres, "account-medians"), account)
     distance = "abs(engagement - median_engagement)"
     spreads = medians(centred, "median_deviation", [*group, "median_engagement"], distance, "account_posts")
-    scored = with_account(spreads.where("median_deviation > 0")).selectExpr(
+    scored = look_up(posts, spreads.where("median_deviation > 0"), account).selectExpr(
         *POST_KEY,
         "account_id",
         "account_posts",

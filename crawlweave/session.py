@@ -40,18 +40,17 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default of 100 that Spark keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Without its native library Hadoop starts a process for each local file it creates; vfork is the cheapest way.
-_LINUX_JAVA_OPTIONS = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+# Spark loads many classes at once, which would otherwise set off one full collection after another.
+_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library Hadoop starts a process for each local file it creates, and vfork is the cheapest way.
+    _LOCAL_JAVA_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 
-_LOCAL_SETTINGS = {
-    "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC " + (_LINUX_JAVA_OPTIONS if sys.platform == "linux" else ""),
-    "spark.sql.shuffle.partitions": "8",
-    # Listing a local folder is cheaper than scheduling a task that lists it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-}
+_LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS}
 
 _tuned_sessions: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 
@@ -60,11 +59,22 @@ def _is_local(master: str) -> bool:
     return re.fullmatch(r"local(\[.*\])?", master) is not None
 
 
+def _preferred_settings(spark: SparkSession) -> dict[str, str]:
+    context = spark.sparkContext
+    if not _is_local(context.master):
+        return PREFERRED_SETTINGS
+    return PREFERRED_SETTINGS | {
+        "spark.sql.shuffle.partitions": str(context.defaultParallelism),
+        # On one machine, listing a folder is cheaper than scheduling a task that lists it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("crawlweave").config(map=_START_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
+        builder = builder.master(master).config(map=_LOCAL_START_SETTINGS if _is_local(master) else {})
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
 
 
@@ -73,7 +83,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     if spark not in _tuned_sessions:
-        for key, value in PREFERRED_SETTINGS.items():
+        for key, value in _preferred_settings(spark).items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _tuned_sessions.add(spark)

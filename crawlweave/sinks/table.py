@@ -1,7 +1,7 @@
-"""Partitioned output that is written one named load at a time.
+"""Partitioned output that is written one load at a time.
 
 Spark writes a load into a hidden folder, and one rename makes it visible. A stop therefore leaves
-the table as it was, and a restart skips the loads that are there already. Nothing is ever deleted
+the table as it was, and a restart skips the named loads that are there already. Nothing is ever deleted
 or overwritten. This takes a file system that renames folders atomically, and one writer per table.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from crawlweave.folders import Folder
 from crawlweave.functions import sql
 from crawlweave.operators.grouping import latest_per_key
+from crawlweave.operators.joins import without_keys
 
 log = logging.getLogger(__name__)
 
@@ -94,28 +95,28 @@ class Table:
     def has_load(self, name: str) -> bool:
         return any(load.name == name for load in self.loads())
 
-    def create(self, schema: StructType, name: str) -> None:
+    def create(self, schema: StructType) -> None:
         """Start the table afresh, without rows."""
-        self._commit(schema, None, "replace", name)
+        self._commit("replace", schema)
 
     def start_from(self, original: Callable[[], DataFrame]) -> None:
         """Make this a working copy: a table without any load first gets the original's rows."""
         if not self.loads():
             self.append(original(), "original")
 
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Add the rows, unless a load of this name is there already."""
-        self._commit(rows.schema, rows, "append", name)
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add the rows. Given a name, do so only if no load of that name is there yet."""
+        self._commit("append", rows.schema, rows, name)
 
-    def replace(self, rows: DataFrame, name: str) -> None:
-        """Make the rows the table's whole content, unless a load of this name is there already."""
-        self._commit(rows.schema, rows, "replace", name)
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the table's whole content."""
+        self._commit("replace", rows.schema, rows)
 
-    def replace_days(self, rows: DataFrame, name: str) -> None:
+    def replace_days(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the days they fall on; other days are not rewritten."""
         if list(self.layout.partition_by) != ["day"]:
             raise ValueError(f"{self.folder.path} is not partitioned by day")
-        self._commit(rows.schema, rows, "patch", name)
+        self._commit("patch", rows.schema, rows)
 
     def read(self, partitions: str = "true") -> DataFrame:
         """The table's rows, from the folders that meet the ``partitions`` condition.
@@ -142,10 +143,9 @@ class Table:
         others = [load for load in self._current_loads() if load.name != name]
         return self._read(others).drop("load") if others else None
 
-    def without_known(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """The rows whose keys no load other than the named one holds."""
-        known = self.read_other_loads(name)
-        return rows if known is None else rows.join(known.select(*keys).distinct(), list(keys), "left_anti")
+    def without_known(self, rows: DataFrame, keys: Sequence[str], partitions: str = "true") -> DataFrame:
+        """The rows whose keys the table, or these partitions of it, does not hold yet."""
+        return without_keys(rows, self.read(partitions), keys) if self.loads() else rows
 
     def describe(self) -> tuple[StructType, Layout]:
         """The schema and the layout of the latest load, as they were stored."""
@@ -156,14 +156,16 @@ class Table:
         schema = StructType.fromJson(stored.pop("schema"))
         return schema, Layout(**stored | {"cluster_by": tuple(stored["cluster_by"])})
 
-    def _commit(self, schema: StructType, rows: DataFrame | None, kind: str, name: str) -> None:
+    def _commit(self, kind: str, schema: StructType, rows: DataFrame | None = None, name: str | None = None) -> None:
+        attempt = uuid.uuid4().hex
+        name = name or attempt
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a load name has only letters, digits, '_' and '-', unlike {name!r}")
         earlier = self.loads()
         if any(load.name == name for load in earlier):
             log.warning("%s already has load %s, which is kept as it is", self.folder.path, name)
             return
-        pending = f"_pending-{uuid.uuid4().hex}"
+        pending = f"_pending-{attempt}"
         if rows is not None:
             self.layout.write(rows, f"{self.folder.path}/{pending}")
         description = {"schema": schema.jsonValue(), **asdict(self.layout)}
@@ -199,11 +201,11 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, name: str) -> None:
+    def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Insert or update rows with distinct keys; now and then, fold all loads into one."""
         self.append(rows, name)
         if len(self._current_loads()) > self.compact_after:
-            self.replace(self.read(), f"{name}-compacted")
+            self.replace(self.read())
 
     def read(self, partitions: str = "true") -> DataFrame:
         loads = self._current_loads()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql, times
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.small_tables import constant_rows
 from crawlweave.operators.tracking import current_status
 from crawlweave.plans.crawl_loader import LOAD_KEY, CrawlLoader
 from crawlweave.platforms import PLATFORMS
@@ -17,7 +18,7 @@ from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import decode_envelopes
 from crawlweave.sources.stored_posts import common_columns
-from crawlweave.sources.tables import SCHEMAS, constant_rows, stream_table
+from crawlweave.sources.tables import SCHEMAS, stream_table
 from crawlweave.streaming.runner import keep_table_current, run_stream
 
 
@@ -38,7 +39,7 @@ def stream_ingest_crawls(
 
     def load(envelopes: DataFrame, name: str) -> None:
         now = datetime.now(timezone.utc) if every_seconds else run_time
-        CrawlLoader(spark, data_dir, warehouse.root, now).load(envelopes, name, skip_duplicates=True)
+        CrawlLoader(spark, data_dir, warehouse.root, now, skip_redeliveries=True).load(envelopes, name)
 
     run_stream(stream_table(spark, data_dir, "push_envelopes", files_per_batch), "crawls", warehouse, load, every_seconds)
     tables = [warehouse.table(platform.table) for platform in PLATFORMS]

@@ -41,5 +41,5 @@ def keep_table_current(
 
     run_stream(aggregated, name, warehouse, commit, every_seconds)
     if not table.loads():
-        table.create(aggregated.schema, "empty")
+        table.create(aggregated.schema)
     return table.read()

@@ -14,9 +14,10 @@ from tests.support import read_rows, sample_dir, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Short runs are over before the optimising compiler pays off.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -92,6 +92,13 @@ def test_a_restart_completes_a_stopped_load_without_doubling_it(spark, one_crawl
     assert len(written_rows(f"{out_dir}/media_tracking")) == 3
 
 
+def test_stored_posts_can_be_skipped_but_are_still_archived(spark, one_crawl, out_dir):
+    for run_time in (ago(hours=1), ago(hours=0)):
+        ingest.ingest_crawl_events(spark, one_crawl, out_dir, run_time, skip_stored_posts=True)
+    assert sorted(row["video_id"] for row in written_rows(f"{out_dir}/tiktok_posts")) == ["hot", "square"]
+    assert len(json_lines(f"{out_dir}/archive")) == 2 * len(TIKTOK_PAYLOADS)
+
+
 def test_a_failing_media_step_is_logged_but_does_not_fail_the_load(spark, one_crawl, out_dir, monkeypatch):
     monkeypatch.setattr(tracking, "detected_items", lambda *_: 1 / 0)
     (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir))

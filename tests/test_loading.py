@@ -14,7 +14,7 @@ from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.table import Table
 from crawlweave.sinks.warehouse import Warehouse
 from tests import by_hand, odd_rows
-from tests.support import ago, assert_same_rows, json_lines, read_rows, rows_of, write_tables, written_rows
+from tests.support import ago, assert_same_rows, json_lines, read_rows, rows_of, written_rows
 
 LATER = ago(days=-1)
 
