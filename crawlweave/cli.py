@@ -30,9 +30,13 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, required=True, help="the folder of the job's tables")
     elif parameter.name == "run_time":
         now = datetime.now(timezone.utc).replace(microsecond=0)
-        parser.add_argument(option, type=_TEXT_READERS[kind], default=now, help="default: now; repeat it to resume a run")
+        parser.add_argument(
+            option, type=_TEXT_READERS[kind], default=now, help="default: now; repeat it to resume a run"
+        )
     else:
-        parser.add_argument(option, type=_TEXT_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+        parser.add_argument(
+            option, type=_TEXT_READERS.get(kind, kind), default=parameter.default, help="default: %(default)s"
+        )
 
 
 def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
@@ -41,7 +45,9 @@ def _add_command(commands, name: str, job: Callable[..., DataFrame]) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         _add_parameter(parser, parameter)
     parser.add_argument("--master", help="for example local[8]; leave it out under spark-submit")
-    parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
+    parser.add_argument(
+        "--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it"
+    )
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: %(default)s")
 
 

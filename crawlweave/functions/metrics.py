@@ -6,7 +6,7 @@ Each function takes the post's ``Fields``, so it serves freshly mapped posts and
 from collections.abc import Iterable
 
 from crawlweave.functions import json_values, media, numbers, sql, times
-from crawlweave.functions.text import first_filled, is_filled
+from crawlweave.functions.text import first_filled, is_filled, tokens
 
 SHORT_VIDEO_SECONDS = 60
 
@@ -18,19 +18,27 @@ class Fields:
     """The columns of a post by name; one that its mapping lacks reads as null."""
 
     def __init__(self, names: Iterable[str]):
-        self._names = frozenset(names)
+        self.names = set(names)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._names
+        return name in self.names
 
     def __getitem__(self, name: str) -> str:
         return sql.identifier(name) if name in self else "NULL"
 
+    def shared(self, expression: str) -> str:
+        """Mark a costly expression over mapped fields that several computations use, so it may be evaluated once."""
+        return expression
+
 
 def main_text(post: Fields) -> str:
     return first_filled(*(post[name] for name in ("post_content", "description", "text") if name in post))
 
 
+def main_tokens(post: Fields) -> str:
+    return post.shared(tokens(main_text(post)))
+
+
 def text_length(post: Fields) -> str:
     return f"length({main_text(post)})"
 
@@ -48,7 +56,7 @@ def total_reactions(post: Fields) -> str:
 
 
 def _attachments(post: Fields) -> str:
-    return json_values.parse(post["attachments"], "array<variant>")
+    return post.shared(json_values.parse(post["attachments"], "array<variant>"))
 
 
 def attachment_count(post: Fields) -> str:

@@ -66,7 +66,8 @@ def array(elements: Iterable[str]) -> str:
 
 
 def is_in(subject: str, values: Iterable[str]) -> str:
-    return f"{subject} IN ({', '.join(map(literal, values))})"
+    listed = ", ".join(map(literal, values))
+    return f"{subject} IN ({listed})" if listed else "false"
 
 
 def first_match(branches: Iterable[tuple[str, str]], default: str = "NULL") -> str:

@@ -5,7 +5,7 @@ from crawlweave.functions import sql
 SPACE = r"\p{IsWhite_Space}"
 
 # Any run of white space except a lone blank, which needs no replacing.
-_UNTIDY_SPACE = rf"{SPACE}{{2,}}|[{SPACE}&&[^ ]]"
+_UNTIDY_SPACE = f"{SPACE}(?:{SPACE}++|(?<! ))"
 _OUTER_SPACE = rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z"
 # Everything but letters, numbers, blanks and the punctuation that cleaned text keeps.
 _UNWANTED = r"""[^\p{L}\p{N} _.!?,;:\-()\[\]{}"'@#]+"""

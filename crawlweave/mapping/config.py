@@ -110,7 +110,9 @@ def read_mappings(spark: SparkSession, data_dir: str) -> MappingCatalog:
     rows = collect_at_most(read_table(spark, data_dir, "field_mappings"), MAX_FIELDS, "field_mappings")
     fields = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.mapping_id):
-        settings = {name: row[name] for name in Field.__dataclass_fields__} | {"preprocessing": tuple(row.preprocessing)}
+        settings = {name: row[name] for name in Field.__dataclass_fields__} | {
+            "preprocessing": tuple(row.preprocessing)
+        }
         fields[row.platform, row.schema_version].append(Field(**settings))
     return MappingCatalog(FieldMapping(*key, listed) for key, listed in fields.items())
 

@@ -1,7 +1,7 @@
 """Apply a whole mapping to raw records, as projections without a shuffle."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -33,52 +33,67 @@ def map_posts(
     the mapping's fields in order, the ``keep`` columns and the ``extra`` payload expressions.
     A dotted target field becomes a member of a struct column.
     """
+    core = _core_columns(mapping, run_time)
+    trailing = {**{name: name for name in keep}, **(extra or {})}
+    fields = {name: field for name, field in mapping.fields.items() if name not in core and name not in trailing}
+    prepared = {name: _first_step(field, rules) for name, field in fields.items() if field.source_field}
+    finished = {
+        name: finish(fields[name], Value(sql.identifier(name), value.data_type)) for name, value in prepared.items()
+    }
+
+    post, computed = _GrowingPost([*core, *prepared]), {}
+    for name, field in fields.items():
+        if name not in prepared:
+            computed[name] = rules.computed(field, post)
+            post.names.add(name)
+
+    # Each step is a projection of its own, because the next one reads its results several times.
+    first = core | trailing | {name: value.expression for name, value in prepared.items()}
+    posts = open_payloads(records, [*first.values(), *post.helpers, *computed.values()]).where(IS_OBJECT)
+    posts = _project(posts, [*first, payload.DOCUMENT], first)
+    posts = _project(posts, posts.columns, finished)
+    posts = posts.selectExpr("*", *(f"{value} AS {name}" for value, name in post.helpers.items()))
+    posts = _project(posts, [*core, *fields, *trailing], computed)
+    if any("." in name for name in fields):
+        nested = _nest({name: sql.identifier(name) for name in posts.columns})
+        posts = _project(posts, nested, nested)
+    return posts
+
+
+class _GrowingPost(metrics.Fields):
+    """The fields defined so far, and a helper column for each expression that computations share."""
+
+    def __init__(self, names: Iterable[str]):
+        super().__init__(names)
+        self.helpers: dict[str, str] = {}
+
+    def shared(self, expression: str) -> str:
+        return self.helpers.setdefault(expression, f"_shared_{len(self.helpers)}")
+
+
+def _core_columns(mapping: FieldMapping, run_time: datetime) -> dict[str, str]:
     platform = PLATFORM_BY_NAME.get(mapping.platform)
-    post_id = payload.text(platform.id_key) if platform else payload.filled_text("id", "post_id")
-    core = {
-        "id": post_key(post_id),
+    return {
+        "id": post_key(payload.text(platform.id_key) if platform else payload.filled_text("id", "post_id")),
         **{name: name for name in (*CRAWL_CONTEXT, "crawl_date")},
         "processed_date": sql.literal(run_time),
         "schema_version": sql.literal(mapping.version),
         "processing_version": sql.literal(PROCESSING_VERSION),
     }
-    trailing = {**{name: name for name in keep}, **(extra or {})}
-    targets = [name for name in mapping.fields if name not in core and name not in trailing]
-
-    sourced = {field: _first_step(field, rules) for field in mapping.sourced if field.target_field in targets}
-    known = [*core, *(field.target_field for field in sourced)]
-    computed = {}
-    for field in mapping.computed:
-        if field.target_field in targets:
-            computed[field.target_field] = rules.computed(field, metrics.Fields(known))
-            known.append(field.target_field)
-
-    # Preprocessing gets a projection of its own: validation and truncation read its result several times.
-    first = {**core, **trailing, **{field.target_field: value.expression for field, value in sourced.items()}}
-    first[payload.DOCUMENT] = payload.DOCUMENT
-    carried = {name: sql.identifier(name) for name in first}
-    finished = {
-        field.target_field: finish(field, Value(carried[field.target_field], value.data_type))
-        for field, value in sourced.items()
-    }
-    posts = open_payloads(records, [*first.values(), *computed.values()]).where(IS_OBJECT)
-    posts = _project(_project(posts, first), carried | finished)
-    ordered = {name: computed.get(name) or carried[name] for name in (*core, *targets, *trailing)}
-    posts = _project(posts, ordered)
-    if any("." in name for name in targets):
-        posts = _project(posts, _nest({name: sql.identifier(name) for name in ordered}))
-    return posts
 
 
 def _first_step(field: Field, rules: Rules) -> Value:
+    """The preprocessed value; raw JSON that is about to be validated as text is read as text here, once."""
     value = rules.preprocessed(field)
     if value.data_type == JSON and field.target_type == "STRING" and field.validation in VALIDATIONS:
         return Value(value.read_as(TEXT), TEXT)
     return value
 
 
-def _project(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*(f"{value} AS {sql.identifier(name)}" for name, value in expressions.items()))
+def _project(rows: DataFrame, names: Iterable[str], expressions: Mapping[str, str]) -> DataFrame:
+    """The named columns: from their expression if they have one, else unchanged."""
+    quoted = {name: sql.identifier(name) for name in names}
+    return rows.selectExpr(*(f"{expressions.get(name, column)} AS {column}" for name, column in quoted.items()))
 
 
 def _nest(expressions: Mapping[str, str]) -> dict[str, str]:

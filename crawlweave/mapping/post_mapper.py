@@ -52,7 +52,9 @@ class PostMapper:
 
     def common_value(self, name: str) -> str:
         """The payload expression for a field by its cross-platform name; null where a platform has none."""
-        return by_platform(lambda platform: self.value(platform, platform.columns[name]) if name in platform.columns else "NULL")
+        return by_platform(
+            lambda platform: self.value(platform, platform.columns[name]) if name in platform.columns else "NULL"
+        )
 
     def map(
         self, records: DataFrame, platform: Platform, keep: Sequence[str] = (), extra: Mapping[str, str] | None = None

@@ -73,7 +73,9 @@ class Rules:
     preprocessors: Mapping[str, Preprocessor]
     computations: Mapping[str, Computation]
 
-    def with_preprocessor(self, name: str, apply: Callable[[str], str], takes: str = TEXT, gives: str = TEXT) -> "Rules":
+    def with_preprocessor(
+        self, name: str, apply: Callable[[str], str], takes: str = TEXT, gives: str = TEXT
+    ) -> "Rules":
         """These rules and one more. ``apply`` gets null where the value is not of the type it takes."""
         return replace(self, preprocessors={**self.preprocessors, name: Preprocessor(apply, takes, gives)})
 
@@ -90,7 +92,10 @@ class Rules:
 
     def mapped(self, field: Field) -> str:
         """The field's final value as one expression over the payload."""
-        return finish(field, self.preprocessed(field))
+        value = self.preprocessed(field)
+        if value.data_type == JSON or not (field.validation or field.max_length):
+            return finish(field, value)
+        return sql.let("prepared", value.expression, finish(field, Value("prepared", value.data_type)))
 
     def computed(self, field: Field, post: metrics.Fields) -> str:
         compute = self.computations.get(field.computation)
@@ -128,10 +133,10 @@ def standard_rules(run_time: datetime, lexicon: Lexicon | None = None) -> Rules:
     """The built-in rules. Without a lexicon every post has language 'unknown' and sentiment 0."""
 
     def language(post: metrics.Fields) -> str:
-        return f"{lexicon.language(text.tokens(metrics.main_text(post)))}.language" if lexicon else "'unknown'"
+        return f"{lexicon.language(metrics.main_tokens(post))}.language" if lexicon else "'unknown'"
 
     def sentiment(post: metrics.Fields) -> str:
-        return f"{lexicon.sentiment(text.tokens(metrics.main_text(post)))}.sentiment_score" if lexicon else "0D"
+        return f"{lexicon.sentiment(metrics.main_tokens(post))}.sentiment_score" if lexicon else "0D"
 
     preprocessors = {
         "clean_text": Preprocessor(text.clean_text),

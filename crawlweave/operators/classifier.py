@@ -66,7 +66,9 @@ def train(examples: DataFrame, options: TrainingOptions) -> DataFrame:
     weights = sql.array(
         f"bigint({_UNIT} * ln(({seen} / {share} + {smoothing}) / (seen + {smoothing})))" for seen, share in observed
     )
-    telling = counts.where(f"seen >= {options.min_examples} AND {chi_squared} >= {options.significance * (len(labels) - 1)}")
+    telling = counts.where(
+        f"seen >= {options.min_examples} AND {chi_squared} >= {options.significance * (len(labels) - 1)}"
+    )
     return union_all([header, telling.selectExpr("feature", f"{weights} AS weights")])
 
 
@@ -80,14 +82,13 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
     if not header.labels:
         return posts.selectExpr(*keys, "cast(NULL AS string) AS prediction", "0D AS confidence")
     scores = sql.array(f"{prior}L + coalesce(sum(weights[{index}]), 0)" for index, prior in enumerate(header.weights))
+    labels = sql.constant(header.labels, "array<string>")
+    prediction = f"element_at({labels}, int(array_position(scores, array_max(scores))))"
+    odds = f"aggregate(scores, 0D, (so_far, score) -> so_far + exp((score - array_max(scores)) / {_UNIT}))"
     return (
         posts.selectExpr(*keys, f"explode_outer({_features(header.feature_kind)}) AS feature")
         .join(model.select("feature", "weights"), "feature", "left")
         .groupBy(*keys)
         .agg(*sql.named(scores=scores))
-        .selectExpr(
-            *keys,
-            f"element_at({sql.constant(header.labels, 'array<string>')}, int(array_position(scores, array_max(scores)))) AS prediction",
-            f"1 / aggregate(scores, 0D, (so_far, score) -> so_far + exp((score - array_max(scores)) / {_UNIT})) AS confidence",
-        )
+        .select(*keys, *sql.named(prediction=prediction, confidence=f"1 / {odds}"))
     )

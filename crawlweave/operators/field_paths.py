@@ -9,8 +9,11 @@ import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
+import pyarrow
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crawlweave.functions import sql
 from crawlweave.session import materialize
@@ -97,10 +100,6 @@ def profile_paths(records: DataFrame) -> DataFrame:
     A path has present_posts, filled_posts, first_day, last_day, the suggested_type of its first filled
     value and sample_values. platform_posts, platform_first_day and platform_last_day describe its platform.
     """
-    import pyarrow
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
     schema = StructType.fromDDL(_TALLY)
     arrow_schema = to_arrow_schema(schema)
 
@@ -109,10 +108,14 @@ def profile_paths(records: DataFrame) -> DataFrame:
             groups = defaultdict(list)
             for platform, day, *record in zip(*(column.to_pylist() for column in batch.sort_by("row_id").columns)):
                 groups[platform, day].append(record)
-            rows = [{"platform": key[0], "day": key[1], **row} for key, group in groups.items() for row in _tally(group)]
+            rows = [
+                {"platform": key[0], "day": key[1], **row} for key, group in groups.items() for row in _tally(group)
+            ]
             yield pyarrow.RecordBatch.from_pylist(rows, arrow_schema)
 
-    inputs = records.where("payload IS NOT NULL").selectExpr("platform", "to_date(crawl_date) AS day", "row_id", "payload")
+    inputs = records.where("payload IS NOT NULL").selectExpr(
+        "platform", "to_date(crawl_date) AS day", "row_id", "payload"
+    )
     merged = (
         inputs.mapInArrow(tally_batches, schema)
         .groupBy("platform", "field_path")
@@ -129,6 +132,9 @@ def profile_paths(records: DataFrame) -> DataFrame:
     )
     merged = materialize(merged, "paths")
     platforms = merged.where("field_path IS NULL").selectExpr(
-        "platform", "present_posts AS platform_posts", "first_day AS platform_first_day", "last_day AS platform_last_day"
+        "platform",
+        "present_posts AS platform_posts",
+        "first_day AS platform_first_day",
+        "last_day AS platform_last_day",
     )
     return merged.where("field_path IS NOT NULL").join(platforms, "platform")

@@ -35,7 +35,8 @@ def lifecycle_messages(results: DataFrame, run_time: datetime, keep: Sequence[st
         run_time,
         event_type="concat('data-processing-', status)",
         event_id=_event_id("status"),
-        data=sql.struct(*CRAWL_CONTEXT, "status", "processed_posts", "target_table", "failed_step", "error_message"),
+        data=sql.struct(*CRAWL_CONTEXT, "status", "processed_posts"),
+        route_by=("crawl_id", "platform", "target_table", "failed_step", "error_message"),
         keep=keep,
     )
 

@@ -16,7 +16,8 @@ def _link(media_type: str, *paths: str, **details: str) -> Link:
 
 _ATTACHMENT_KEYS = ("id", "type", "url", "video_url", "video_length", "attachment_url", "width", "height")
 _STREAM = json_values.filled_text("item.video_url")
-_PICTURE = f"if({media.has_type(json_values.text('item.type'), media.IMAGE_TYPES)}, {json_values.filled_text('item.url')}, NULL)"
+_IS_PICTURE = media.has_type(json_values.text("item.type"), media.IMAGE_TYPES)
+_PICTURE = f"if({_IS_PICTURE}, {json_values.filled_text('item.url')}, NULL)"
 
 
 def _if_video(for_video: str, otherwise: str = "NULL") -> str:
@@ -122,7 +123,9 @@ _TIKTOK_FRAME = {side: json_values.whole_number(payload.value(f"videoMeta.{side}
 # The scheme with measurements: duration_seconds, width and height.
 MEASURED = LinkScheme(
     _attachment(
-        duration_seconds=_if_video(f"coalesce({json_values.whole_number('item.video_length')}, {_LENGTH_DIGITS}) / 1000"),
+        duration_seconds=_if_video(
+            f"coalesce({json_values.whole_number('item.video_length')}, {_LENGTH_DIGITS}) / 1000"
+        ),
         width=json_values.whole_number("item.width"),
         height=json_values.whole_number("item.height"),
     ),

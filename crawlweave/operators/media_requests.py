@@ -102,7 +102,10 @@ def batch_messages(summaries: DataFrame, parts: DataFrame, run_time: datetime) -
     counts = sql.struct("videos", "images", "thumbnails", "profile_images")
     header = sql.struct(
         "parts",
-        batch_summary=sql.struct("platform", "total_posts", "posts_with_media", "total_media_items", media_counts=counts),
+        request_id=_request_id("batch_media"),
+        batch_summary=sql.struct(
+            "platform", "total_posts", "posts_with_media", "total_media_items", media_counts=counts
+        ),
         crawl_metadata=sql.struct(*CRAWL_CONTEXT),
         processing_config=sql.struct("priority", "timeout_seconds", "parallel_downloads", max_retries=str(MAX_RETRIES)),
         storage_config=sql.struct("base_path"),
@@ -136,6 +139,7 @@ def group_messages(summaries: DataFrame, parts: DataFrame, run_time: datetime) -
     """The header and the parts of each crawl's grouped request; a part lists its links under their groups."""
     header = sql.struct(
         "parts",
+        request_id=_request_id("media_groups"),
         batch_summary=sql.struct("platform", "groups", total_media_items="batch_items"),
         crawl_metadata=sql.struct(*CRAWL_CONTEXT),
         processing_config=sql.struct("timeout_seconds", "parallel_downloads", priority_order="groups.media_group"),

@@ -30,7 +30,9 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
-def running_total(rows: DataFrame, name: str, group: Sequence[str], order: str, slices: str, weight: str = "1L") -> DataFrame:
+def running_total(
+    rows: DataFrame, name: str, group: Sequence[str], order: str, slices: str, weight: str = "1L"
+) -> DataFrame:
     """Add the sum of ``weight`` over the group's rows up to and including each row; by default its number."""
     sliced = rows.selectExpr("*", f"{slices} AS _slice")
     in_slice = [*group, "_slice"]
@@ -41,7 +43,9 @@ def running_total(rows: DataFrame, name: str, group: Sequence[str], order: str,
         .where("_offset <> 0")
     )
     within = f"sum({weight}) {_over(in_slice, order, 'ROWS UNBOUNDED PRECEDING')}"
-    return sliced.join(offsets, in_slice, "left").selectExpr(*rows.columns, f"coalesce(_offset, 0) + {within} AS {name}")
+    return sliced.join(offsets, in_slice, "left").selectExpr(
+        *rows.columns, f"coalesce(_offset, 0) + {within} AS {name}"
+    )
 
 
 def with_previous(rows: DataFrame, columns: Sequence[str], group: Sequence[str], order: str, slices: str) -> DataFrame:

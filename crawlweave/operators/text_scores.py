@@ -69,8 +69,9 @@ class Lexicon:
 
     def language(self, tokens: str) -> str:
         """(language, stopword_hits) of an array of tokens."""
-        languages = sql.constant(sorted({lang for langs in self._stopword_of.values() for lang in langs}), "array<string>")
-        votes = f"flatten(transform({tokens}, token -> coalesce({lookup('token', self._stopword_of, 'array<string>')}, array())))"
+        languages = sql.constant(sorted(set().union(*self._stopword_of.values())), "array<string>")
+        listed_for = lookup("token", self._stopword_of, "array<string>")
+        votes = f"flatten(transform({tokens}, token -> coalesce({listed_for}, array())))"
         count = sql.struct(hits="size(filter(votes, vote -> vote = candidate))", lang="candidate")
         return _clear_winner(sql.let("votes", votes, f"transform({languages}, candidate -> {count})"))
 
@@ -115,7 +116,9 @@ def detect_languages(posts: DataFrame, words: DataFrame, inline_limit: int = MAX
         )
         per_post = hits.groupBy(*keys, "token_count").agg(*sql.named(counts="collect_list(struct(hits, lang))"))
         return per_post.selectExpr(*keys, f"inline(array({_clear_winner('counts')}))", "token_count")
-    return tokenized.selectExpr(*keys, f"inline(array({lexicon.language('tokens')}))", "bigint(size(tokens)) AS token_count")
+    return tokenized.selectExpr(
+        *keys, f"inline(array({lexicon.language('tokens')}))", "bigint(size(tokens)) AS token_count"
+    )
 
 
 def score_sentiment(posts: DataFrame, words: DataFrame, inline_limit: int = MAX_INLINE_WORDS) -> DataFrame:

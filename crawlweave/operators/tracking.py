@@ -57,8 +57,10 @@ def current_status(updates: DataFrame) -> DataFrame:
     """Each item's state from its reports alone, batch or streaming.
 
     Only failures are counted, so only their ids need remembering to make a repeated report count once.
+    Copies are first dropped per input partition, so a flood of one report never reaches a single task.
     """
-    failures = updates.where("status = 'failed'").dropDuplicates(["update_id"])
+    failures = updates.where("status = 'failed'").selectExpr("*", "spark_partition_id() AS _input")
+    failures = failures.dropDuplicates(["update_id", "_input"]).drop("_input").dropDuplicates(["update_id"])
     reports = union_all([failures, updates.where("status <> 'failed'")])
     folded = reports.groupBy("media_id").agg(*sql.named(LATEST_REPORTS, retry_count="count_if(status = 'failed')"))
     return folded.select(
@@ -90,7 +92,9 @@ def _later_failures(tracking: DataFrame, updates: DataFrame) -> DataFrame:
         ]
     )
     timeline = moments.groupBy("media_id", "moment").agg(*sql.named(failures="count(update_id)"))
-    counted = running_total(timeline, "since", ["media_id"], "moment DESC", "-(unix_seconds(moment) div 60)", "failures")
+    counted = running_total(
+        timeline, "since", ["media_id"], "moment DESC", "-(unix_seconds(moment) div 60)", "failures"
+    )
     later = counted.selectExpr("media_id", "moment AS last_status_update", "since - failures AS later_failures")
     return later.where("later_failures > 0")
 
@@ -106,7 +110,9 @@ def apply_updates(tracking: DataFrame, updates: DataFrame) -> DataFrame:
         "error_message": ("last_error.updated_at", "last_error.error_message"),
         "processing_metadata": ("last_result.updated_at", "last_result.processing_metadata"),
     }
-    changes = {name: f"if({moment} > last_status_update, {value}, {name})" for name, (moment, value) in reported.items()}
+    changes = {
+        name: f"if({moment} > last_status_update, {value}, {name})" for name, (moment, value) in reported.items()
+    }
     changes["retry_count"] = "if(later_failures > 0, coalesce(retry_count, 0) + later_failures, retry_count)"
     return (
         look_up(tracking, updates.groupBy("media_id").agg(*sql.named(LATEST_REPORTS)), ["media_id"], "left")

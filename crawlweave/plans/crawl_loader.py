@@ -87,7 +87,7 @@ class CrawlLoader:
             self._report(outcomes, name, int(time.monotonic() - started), media_error)
 
     def _screen(self, envelopes: DataFrame, files: DataFrame) -> DataFrame:
-        """Each delivery with its ``verdict`` (accepted, rejected or failed), and the ``reason`` and body of a bad one."""
+        """Give each delivery a ``verdict``: accepted, or else rejected or failed with its ``reason`` and body."""
         failure = sql.label(
             {
                 "incomplete_event": "crawl_id IS NULL OR snapshot_id IS NULL OR gcs_path IS NULL",
@@ -153,7 +153,8 @@ class CrawlLoader:
                 self.warehouse.outbox("media_batches").append(requests, name)
 
         def track() -> None:
-            self.warehouse.media_tracking().append(tracking.detected_items(posts, self.run_time), name)
+            items = tracking.detected_items(posts, self.run_time)
+            self.warehouse.media_tracking(one_day_per_load=True).append(items, name)
 
         try:
             run_together(self.spark, [request, track])

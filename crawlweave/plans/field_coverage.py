@@ -36,7 +36,11 @@ def _mapped_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_path_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every field that each provider sends, at any depth, with how often it is filled and sample values."""
     return profile_paths(routed_records(spark, data_dir)).selectExpr(
-        *_PATH, "present_posts", "filled_posts", "100 * filled_posts / platform_posts AS coverage_percent", "sample_values"
+        *_PATH,
+        "present_posts",
+        "filled_posts",
+        "100 * filled_posts / platform_posts AS coverage_percent",
+        "sample_values",
     )
 
 
@@ -91,7 +95,8 @@ def suggest_field_mappings(
 
     def by_prefix(choice: int) -> str:
         return sql.first_match(
-            (f"startswith(field_path, '{prefix}')", sql.literal(names[choice])) for prefix, names in FIELD_GROUPS.items()
+            (f"startswith(field_path, '{prefix}')", sql.literal(names[choice]))
+            for prefix, names in FIELD_GROUPS.items()
         )
 
     def by_type(choices: dict[str, str]) -> str:

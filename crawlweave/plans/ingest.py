@@ -56,7 +56,9 @@ def ingest_inline_events(
     context["platform"] = f"coalesce({context['platform']}, 'facebook')"
     carried = json_values.elements("event['posts']")
     events = decode_envelopes(read_table(spark, data_dir, "push_envelopes")).select(
-        "delivery_id", "event", *sql.named(context, crawl_date=times.parse_iso_timestamp(event_text("timestamp"), run_time))
+        "delivery_id",
+        "event",
+        *sql.named(context, crawl_date=times.parse_iso_timestamp(event_text("timestamp"), run_time)),
     )
     posts = f"posexplode(filter({carried}, post -> {json_values.is_object('post')})) AS (position, payload)"
 

@@ -141,9 +141,14 @@ def upload_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_date_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each crawl before archiving: broken records and unreadable dates make it invalid, absent fields only warn."""
+    """Check each crawl before archiving: broken records and bad dates are errors, absent fields only warnings."""
     has_date = text.is_filled(payload.DATE_TEXT)
-    facts = {"is_post": IS_OBJECT, "has_id": text.is_filled(payload.POST_ID), "has_date": has_date, "day": payload.UPLOAD_DATE}
+    facts = {
+        "is_post": IS_OBJECT,
+        "has_id": text.is_filled(payload.POST_ID),
+        "has_date": has_date,
+        "day": payload.UPLOAD_DATE,
+    }
     records = open_payloads(read_table(spark, data_dir, "raw_posts"), facts.values())
     return (
         records.join(supported_crawls(spark, data_dir), "crawl_id")

@@ -9,8 +9,14 @@ from crawlweave.functions import sql, text, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import classifier
 from crawlweave.operators.classifier import TrainingOptions
-from crawlweave.operators.small_tables import collect_at_most
-from crawlweave.operators.text_scores import DEFAULT_MODIFIERS, MAX_INLINE_WORDS, Lexicon, detect_languages, score_sentiment
+from crawlweave.operators.small_tables import collect_at_most, constant_rows
+from crawlweave.operators.text_scores import (
+    DEFAULT_MODIFIERS,
+    MAX_INLINE_WORDS,
+    Lexicon,
+    detect_languages,
+    score_sentiment,
+)
 from crawlweave.session import materialize, staged
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.warehouse import Warehouse
@@ -48,7 +54,11 @@ def brand_sentiment_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         score_sentiment(posts, read_table(spark, data_dir, "lexicon"))
         .groupBy("competitor", "brand", "week_start")
-        .agg(*sql.named(posts="count(*)", scored_posts="count_if(scored_tokens > 0)", avg_sentiment="avg(sentiment_score)"))
+        .agg(
+            *sql.named(
+                posts="count(*)", scored_posts="count_if(scored_tokens > 0)", avg_sentiment="avg(sentiment_score)"
+            )
+        )
         .select("*", *sql.named(previous_avg_sentiment=times.week_before("avg_sentiment", "competitor, brand")))
     )
 
@@ -63,11 +73,12 @@ def _learn(posts: DataFrame, subject: str, options: TrainingOptions, warehouse:
         model.replace(classifier.train(posts.where("is_training"), options))
         held_out = posts.where("NOT is_training").select(*POST_KEY, "label", "has_letter", "post_text")
         predictions = materialize(classifier.predict(held_out, model.read()), "predictions")
-    accuracy = predictions.where("label <> '' AND has_letter").agg(
-        *sql.named(model=sql.literal(subject), held_out_posts="count(*)", accuracy="avg(int(prediction <=> label))")
-    )
-    warehouse.table("model_accuracy").append(accuracy)
-    log.info("the held-out accuracy of the %s model is in %s", subject, warehouse.path("model_accuracy"))
+    judged = predictions.where("label <> '' AND has_letter")
+    count, accuracy = judged.selectExpr("count(*)", "avg(int(prediction <=> label))").first()
+    log.info("the %s model has accuracy %s on %d held-out posts", subject, accuracy, count)
+    report = {"model": subject, "load_name": model.loads()[-1].name, "held_out_posts": count, "accuracy": accuracy}
+    columns = "model string, load_name string, held_out_posts bigint, accuracy double"
+    warehouse.table("model_accuracy").append(constant_rows(warehouse.spark, [report], columns))
     return predictions
 
 
@@ -120,7 +131,7 @@ def categorize_landed_posts(
 
 
 def score_open_vocabulary_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stored post a language, even without listed words, and a sentiment that heeds negation and intensifiers.
+    """Give each stored post a language from its spelling, and a sentiment that heeds negation and intensifiers.
 
     No pretrained model is involved. Languages are learned from the spelling of the posts whose stop
     words or provider give theirs away. Polarities come from the lexicon, and the modifiers from a
@@ -133,7 +144,8 @@ def score_open_vocabulary_text(spark: SparkSession, data_dir: str) -> DataFrame:
         modifiers = dict(collect_at_most(listed, MAX_INLINE_WORDS, "sentiment_modifiers"))
 
     by_stopwords = "if(found.stopword_hits > 1 AND found.language <> 'unknown', found.language, NULL)"
-    label = f"coalesce({sql.let('found', lexicon.language(text.tokens('post_text')), by_stopwords)}, {_PROVIDER_LANGUAGE})"
+    found = lexicon.language(text.tokens("post_text"))
+    label = f"coalesce({sql.let('found', found, by_stopwords)}, {_PROVIDER_LANGUAGE})"
     posts = newest_rows(spark, data_dir, "post_text", "text_language").select(
         *POST_KEY,
         "post_text",

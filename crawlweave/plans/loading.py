@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlweave.functions import json_values, lists, media, numbers, payload, sql, text, times
+from crawlweave.mapping.layout import table_schema
 from crawlweave.mapping.mapper import post_key
 from crawlweave.mapping.post_mapper import PostMapper, for_each_platform, split_by_platform
 from crawlweave.operators.dedup import dedup_key, mark_new_posts, merge_changes
@@ -19,7 +20,7 @@ from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, common_columns, newest_rows, stored_rows
-from crawlweave.sources.tables import read_table, read_whole_table
+from crawlweave.sources.tables import has_table, read_table, read_whole_table
 
 # The columns of the stored tables that hold JSON text.
 JSON_COLUMNS = ((FACEBOOK, ("reactions_by_type", "attachments")), (YOUTUBE, ("description_links",)))
@@ -59,12 +60,9 @@ def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.join(stored.agg(*history), list(POST_KEY))
 
 
-def _fit_to_table(posts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give new posts the stored type of each shared column, and row ids above the stored ones."""
-    highest = stored.agg(F.max("row_id")).first()[0] or 0
-    own_types = dict(posts.dtypes)
-    recast = {name: F.col(name).try_cast(kind) for name, kind in stored.dtypes if own_types.get(name, kind) != kind}
-    return posts.withColumns({**recast, "row_id": F.col("raw_row_id") + (highest + 1)})
+def _next_row_id(stored: DataFrame) -> int:
+    highest = stored.agg(F.max("row_id")).first()[0] if "row_id" in stored.columns else None
+    return (highest or 0) + 1
 
 
 def append_new_posts(
@@ -86,19 +84,26 @@ def append_new_posts(
     tables = {platform.name: warehouse.posts(mapper.mapping(platform)) for platform in PLATFORMS}
 
     def stored_ids(platform: Platform) -> DataFrame:
-        tables[platform.name].start_from(lambda: read_whole_table(spark, data_dir, platform.table))
-        stored = tables[platform.name].read_other_loads(name)
+        table = tables[platform.name]
+        if has_table(spark, data_dir, platform.table):
+            table.start_from(lambda: read_whole_table(spark, data_dir, platform.table))
+        elif not table.loads():
+            table.create(table_schema(mapper.mapping(platform)))
+        stored = table.read_other_loads(name)
         origin = ["raw_row_id"] if "raw_row_id" in stored.columns else []
         return common_columns(stored, platform, [*POST_KEY, "crawl_id", *origin])
 
     stored = union_all(for_each_platform(spark, stored_ids))
     candidates = usable_posts(spark, data_dir, post_id=dedup_key(payload.POST_ID))
-    if "raw_row_id" in stored.columns:
-        # What an earlier run appended is left out by origin, since a post without an id never matches.
-        appended_before = stored.selectExpr("crawl_id", "raw_row_id AS row_id")
-        candidates = candidates.join(appended_before, ["crawl_id", "row_id"], "left_anti")
     with cached(candidates):
-        decisions = materialize(mark_new_posts(candidates, stored, within_batch), "decisions")
+        decisions = mark_new_posts(candidates, stored, within_batch)
+        if "raw_row_id" in stored.columns:
+            # A post without an id matches nothing, so one that an earlier run appended is known by its origin.
+            origins = stored.where(f"{dedup_key('post_id')} IS NULL AND raw_row_id IS NOT NULL")
+            seen = origins.selectExpr("crawl_id", "raw_row_id AS row_id", "true AS was_appended")
+            decisions = decisions.join(seen, ["crawl_id", "row_id"], "left")
+            decisions = decisions.withColumn("is_new", F.expr("is_new AND was_appended IS NULL"))
+        decisions = materialize(decisions, "decisions")
     new_posts = decisions.where("is_new")
 
     payloads = read_table(spark, data_dir, "raw_posts").select("row_id", "payload")
@@ -106,8 +111,8 @@ def append_new_posts(
 
         def append(platform: Platform) -> None:
             table = tables[platform.name]
-            posts = mapper.map(records, platform, extra={"raw_row_id": "row_id"})
-            table.append(_fit_to_table(posts, table.read_other_loads(name)), name)
+            ids = {"row_id": f"row_id + {_next_row_id(table.read_other_loads(name))}", "raw_row_id": "row_id"}
+            table.append(mapper.map(records, platform, extra=ids), name)
 
         for_each_platform(spark, append)
 
@@ -202,7 +207,8 @@ def load_media_files(
         post_id=text.or_empty(payload.text("post_id")),
         attachments=lists.attachment_slots(payload.value("attachments")),
     )
-    table = Warehouse(spark, out_dir).table("media_files", Layout.by_day("created_date", "media_type", "processing_status"))
+    layout = Layout.by_day("created_date", "media_type", "processing_status", one_day_per_load=True)
+    table = Warehouse(spark, out_dir).table("media_files", layout)
     files = explode_records(table.without_known(posts, ["crawl_id"]), "attachments").selectExpr(
         "row_id",
         "position",

@@ -174,7 +174,9 @@ def publish_media_downloads(
     }
     context = ("post_id", "post_url", *CRAWL_CONTEXT)
     links = explode_records(posts, "links")
-    requests = materialize(links.select("row_id", "position", *context, *sql.named(request, event_id=event_id)), "links")
+    requests = materialize(
+        links.select("row_id", "position", *context, *sql.named(request, event_id=event_id)), "links"
+    )
     published = messages(
         requests,
         run_time,

@@ -88,7 +88,9 @@ def flag_low_quality_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored rows whose completeness score is below their platform's minimum."""
     minimum = by_platform(lambda platform: sql.literal(platform.minimum_quality))
     rows = stored_rows(spark, data_dir, "platform", "row_id", "post_id", "crawl_id", "quality_score")
-    scored = rows.selectExpr("* EXCEPT (quality_score)", "quality_score AS data_quality_score", f"{minimum} AS minimum_score")
+    scored = rows.selectExpr(
+        "* EXCEPT (quality_score)", "quality_score AS data_quality_score", f"{minimum} AS minimum_score"
+    )
     return scored.where("data_quality_score < minimum_score")
 
 
@@ -108,7 +110,9 @@ def crawl_load_check(spark: SparkSession, data_dir: str, crawl_prefix: str | Non
     )
 
 
-def table_freshness(spark: SparkSession, data_dir: str, since: datetime = DEFAULT_RUN_TIME - timedelta(days=7)) -> DataFrame:
+def table_freshness(
+    spark: SparkSession, data_dir: str, since: datetime = DEFAULT_RUN_TIME - timedelta(days=7)
+) -> DataFrame:
     """Show for each platform table whether crawls have arrived since a time, and how much test data it holds."""
     is_test = f"startswith(crawl_id, {sql.literal(TEST_CRAWL_PREFIX)})"
     measures = sql.named(
@@ -139,7 +143,9 @@ def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         "distinct_hashtags": "if(hashtag <> '', hashtag, NULL)",
     }
     sketches = tagged.groupBy("platform", "competitor").agg(
-        *sql.named({name: f"hll_sketch_agg({member}, 15)" for name, member in members.items()}, rows=f"count_if({is_first})")
+        *sql.named(
+            {name: f"hll_sketch_agg({member}, 15)" for name, member in members.items()}, rows=f"count_if({is_first})"
+        )
     )
     estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}, true))" for name in members}
     return by_summary_level(sketches, competitor="competitor", platform="platform").agg(
@@ -188,9 +194,13 @@ def top_ads(spark: SparkSession, data_dir: str, minimum_rate: float = 0.01) -> D
         "video_id",
         "competitor",
         "description",
-        *sql.named(total_engagement=metrics.tiktok_engagement(post), engagement_rate=metrics.tiktok_engagement_rate(post)),
+        *sql.named(
+            total_engagement=metrics.tiktok_engagement(post), engagement_rate=metrics.tiktok_engagement_rate(post)
+        ),
+    )
+    ranged = in_ranges(
+        ads.where(f"engagement_rate > {sql.literal(minimum_rate)}"), F.desc("total_engagement"), "row_id"
     )
-    ranged = in_ranges(ads.where(f"engagement_rate > {sql.literal(minimum_rate)}"), F.desc("total_engagement"), "row_id")
     ranked = running_total(ranged, "ad_rank", [], "total_engagement DESC, row_id", RANGE)
     return ranked.select("row_id", "ad_rank", *ads.columns[1:])
 

@@ -82,5 +82,7 @@ def diff_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
             if expected.get(name) != actual.get(name)
         ]
     return constant_rows(
-        spark, differences, "platform string, column_name string, difference string, expected_type string, actual_type string"
+        spark,
+        differences,
+        "platform string, column_name string, difference string, expected_type string, actual_type string",
     )

@@ -16,7 +16,7 @@ from crawlweave.operators.ordering import RANGE, in_ranges, running_total
 from crawlweave.operators.small_tables import collect_at_most
 from crawlweave.session import cached, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME, load_name
-from crawlweave.sinks.table import Table
+from crawlweave.sinks.table import DAY, Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.tables import read_table, read_whole_table
@@ -58,7 +58,8 @@ def register_detected_media(
                 skipped_links=f"sum(if({tracking.IS_TRACKABLE}, 0, size(links)))",
             )
         )
-        table.append(tracking.detected_items(posts, run_time), name)
+        items = tracking.detected_items(posts, run_time)
+        warehouse.media_tracking(one_day_per_load=True).append(items, name)
         warehouse.table("registration_counts").append(counts, name)
     return table.read_load(name).select(
         "media_id",
@@ -88,7 +89,7 @@ def apply_media_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     updates = read_table(spark, data_dir, "media_updates")
     outdated = tracking.outdated_items(table.read(), updates).selectExpr("string(to_date(detection_timestamp))")
     if days := [day for (day,) in collect_at_most(outdated.distinct(), _MAX_DAYS, "the list of detection days")]:
-        table.replace_days(tracking.apply_updates(table.read(sql.is_in("day", days)), updates))
+        table.replace_days(tracking.apply_updates(table.read(sql.is_in(DAY, days)), updates))
     return table.read().select(
         "media_id",
         "detection_timestamp",
@@ -244,7 +245,9 @@ def repeated_media_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     completed = read_table(spark, data_dir, "media_tracking").where("status = 'completed'")
     # One pass reduces the rows both to distinct downloads and to distinct crawls of each URL.
     reduced = (
-        completed.selectExpr("media_url", "media_id", "crawl_id", "detection_timestamp", "processing_metadata.file_size")
+        completed.selectExpr(
+            "media_url", "media_id", "crawl_id", "detection_timestamp", "processing_metadata.file_size"
+        )
         .groupingSets([["media_url", "media_id"], ["media_url", "crawl_id"]], "media_url", "media_id", "crawl_id")
         .agg(*sql.named(size="coalesce(max(file_size), 0L)", detected="min(detection_timestamp)"))
     )

@@ -45,8 +45,12 @@ def hashtag_weekly_trends(spark: SparkSession, data_dir: str, top: int = 20) ->
     )
     previous = f"coalesce({times.week_before('posts', 'platform, hashtag')}, 0L)"
     rising = weekly.selectExpr("*", f"{previous} AS previous_posts").selectExpr("*", "posts - previous_posts AS gain")
-    ranked = top_per_group(rising.where("gain > 0"), "platform, week_start", "gain DESC, posts DESC, hashtag", top, "trend_rank")
-    return ranked.select("platform", "week_start", "hashtag", "trend_rank", "posts", "previous_posts", "gain", "competitors")
+    ranked = top_per_group(
+        rising.where("gain > 0"), "platform, week_start", "gain DESC, posts DESC, hashtag", top, "trend_rank"
+    )
+    return ranked.select(
+        "platform", "week_start", "hashtag", "trend_rank", "posts", "previous_posts", "gain", "competitors"
+    )
 
 
 def trending_sounds(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -67,7 +71,9 @@ def trending_sounds(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
         .selectExpr("*", "min(week_start) OVER (PARTITION BY music_id) AS first_week")
     )
     ranked = top_per_group(weekly, "week_start", "videos DESC, plays DESC, music_id", top, "sound_rank")
-    return ranked.select("week_start", "music_id", "sound_rank", "music_title", "videos", "authors", "plays", "first_week")
+    return ranked.select(
+        "week_start", "music_id", "sound_rank", "music_title", "videos", "authors", "plays", "first_week"
+    )
 
 
 def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +81,9 @@ def engagement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["engagement", "views"]
     rows = stored_rows(spark, data_dir, *POST_KEY, "crawl_date", "row_id", *counts).where("crawl_date IS NOT NULL")
     snapshots = latest_per_key(rows, [*POST_KEY, "crawl_date"], ["row_id"], counts)
-    paired = with_previous(snapshots, ["crawl_date", *counts], POST_KEY, "crawl_date", "unix_seconds(crawl_date) div 600")
+    paired = with_previous(
+        snapshots, ["crawl_date", *counts], POST_KEY, "crawl_date", "unix_seconds(crawl_date) div 600"
+    )
     hours = f"({times.micros_between('previous.crawl_date', 'crawl_date')} / 3600000000)"
     return paired.where("previous IS NOT NULL").select(
         *POST_KEY,
@@ -148,7 +156,9 @@ def youtube_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         explode_records(posts, "keywords")
         .groupBy("keyword")
-        .agg(*sql.named(occurrences="count(*)", videos="count(DISTINCT video_id)", channels="count(DISTINCT channel_id)"))
+        .agg(
+            *sql.named(occurrences="count(*)", videos="count(DISTINCT video_id)", channels="count(DISTINCT channel_id)")
+        )
     )
 
 

@@ -44,13 +44,18 @@ _START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Spark loads many classes at once, which would otherwise set off one full collection after another.
-_LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JAVA_OPTIONS = [
+    "-XX:+UseParallelGC",
+    # Room from the start for the heap and for Spark's many classes, which spares a series of full collections.
+    "-XX:InitialRAMPercentage=12",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+]
 if sys.platform == "linux":
-    # Without its native library Hadoop starts a process for each local file it creates, and vfork is the cheapest way.
-    _LOCAL_JAVA_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+    # Without its native library Hadoop starts a process for each local file it creates; vfork is the cheapest way.
+    _LOCAL_JAVA_OPTIONS += ["-Djdk.lang.Process.launchMechanism=vfork", "-XX:+UseTransparentHugePages"]
 
-_LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": _LOCAL_JAVA_OPTIONS}
+_LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS)}
 
 _tuned_sessions: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 

@@ -68,6 +68,8 @@ class Archive(Table):
         options = {"mode": "FAILFAST", "timestampFormat": json_values.TIMESTAMP_FORMAT}
         lines = self.read()
         return {
-            platform: lines.where(lines.platform == platform).select(F.inline(F.array(F.from_json("value", schema, options))))
+            platform: lines.where(lines.platform == platform).select(
+                F.inline(F.array(F.from_json("value", schema, options)))
+            )
             for platform, schema in schemas.items()
         }

@@ -36,13 +36,13 @@ def messages(
     source = sql.literal(SERVICE_NAME)
     body = sql.struct(
         event_type=event_type,
-        event_id=event_id,
         timestamp=sql.literal(run_time),
         source=source,
         version=sql.literal(MESSAGE_VERSION),
         data=data,
     )
-    attributes = {"event_type": event_type, "source": source, **{name: text.or_empty(name) for name in route_by}}
+    attributes = {"event_type": event_type, "event_id": event_id, "source": source}
+    attributes |= {name: text.or_empty(name) for name in route_by}
     wrapped = rows.select(
         *keep,
         *sql.named(

@@ -24,6 +24,9 @@ from crawlweave.operators.joins import without_keys
 
 log = logging.getLogger(__name__)
 
+# The folder column of tables that are partitioned by day.
+DAY = "partition_day"
+
 _DESCRIPTION = "_table.json"
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch)\.(.+)")
 
@@ -39,7 +42,7 @@ class Layout:
     """How rows are laid out: folder columns with their expressions, the sort order in files, and the format.
 
     Rebalancing gives a small partition one file and splits a hot one over many tasks. It costs a
-    shuffle, which a table with only a handful of partitions can do without.
+    shuffle, which a load with only a handful of partitions can do without.
     """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
@@ -48,8 +51,8 @@ class Layout:
     rebalance: bool = True
 
     @classmethod
-    def by_day(cls, column: str, *cluster_by: str) -> "Layout":
-        return cls({"day": f"to_date({column})"}, cluster_by)
+    def by_day(cls, column: str, *cluster_by: str, one_day_per_load: bool = False) -> "Layout":
+        return cls({DAY: f"to_date({column})"}, cluster_by, rebalance=not one_day_per_load)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a folder that does not exist yet."""
@@ -80,6 +83,15 @@ class Load(NamedTuple):
         return f"load={self.label}"
 
 
+def _widen(schema: StructType, rows: DataFrame) -> tuple[StructType, DataFrame]:
+    """The table's schema with the rows' new columns added, and the rows with its types for the shared ones."""
+    types = dict(rows.dtypes)
+    differing = [column for column in schema if types.get(column.name) not in (None, column.dataType.simpleString())]
+    if differing:
+        rows = rows.withColumns({column.name: rows[column.name].cast(column.dataType) for column in differing})
+    return StructType([*schema, *(column for column in rows.schema if column.name not in schema.names)]), rows
+
+
 class Table:
     """A folder of loads. One that is only appended to can also be read with plain ``spark.read``."""
 
@@ -114,7 +126,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the days they fall on; other days are not rewritten."""
-        if list(self.layout.partition_by) != ["day"]:
+        if list(self.layout.partition_by) != [DAY]:
             raise ValueError(f"{self.folder.path} is not partitioned by day")
         self._commit("patch", rows.schema, rows)
 
@@ -123,23 +135,14 @@ class Table:
 
         Columns that only some loads have are null in the others.
         """
-        loads = self._current_loads()
-        patched_by = {
-            child.removeprefix("day="): sql.literal(load.label)
-            for load in loads
-            if load.kind == "patch"
-            for child in Folder(self.spark, f"{self.folder.path}/{load.folder}").names()
-            if child.startswith("day=")
-        }
-        if patched_by:
-            partitions = f"({partitions}) AND load >= {sql.case('string(day)', patched_by, 'load')}"
-        return self._read(loads, partitions).drop("load")
+        return self._read(self._current_loads(), partitions).drop("load")
 
     def read_load(self, name: str) -> DataFrame:
+        """The rows of one load, with the columns that the table had by then."""
         return self._read([load for load in self.loads() if load.name == name]).drop("load")
 
     def read_other_loads(self, name: str) -> DataFrame | None:
-        """What the table holds apart from the named load, or None if that is no load at all."""
+        """The rows of the loads other than the named one, or None if there are no such loads."""
         others = [load for load in self._current_loads() if load.name != name]
         return self._read(others).drop("load") if others else None
 
@@ -147,12 +150,9 @@ class Table:
         """The rows whose keys the table, or these partitions of it, does not hold yet."""
         return without_keys(rows, self.read(partitions), keys) if self.loads() else rows
 
-    def describe(self) -> tuple[StructType, Layout]:
-        """The schema and the layout of the latest load, as they were stored."""
-        return self._describe(self.loads()[-1])
-
-    def _describe(self, load: Load) -> tuple[StructType, Layout]:
-        stored = json.loads(self.folder.read_text(f"{load.folder}/{_DESCRIPTION}"))
+    def describe(self, load: Load | None = None) -> tuple[StructType, Layout]:
+        """The table's schema and layout as they were stored with a load, by default the latest."""
+        stored = json.loads(self.folder.read_text(f"{(load or self.loads()[-1]).folder}/{_DESCRIPTION}"))
         schema = StructType.fromJson(stored.pop("schema"))
         return schema, Layout(**stored | {"cluster_by": tuple(stored["cluster_by"])})
 
@@ -165,6 +165,8 @@ class Table:
         if any(load.name == name for load in earlier):
             log.warning("%s already has load %s, which is kept as it is", self.folder.path, name)
             return
+        if earlier and kind != "replace":
+            schema, rows = _widen(self.describe(earlier[-1])[0], rows)
         pending = f"_pending-{attempt}"
         if rows is not None:
             self.layout.write(rows, f"{self.folder.path}/{pending}")
@@ -177,20 +179,32 @@ class Table:
         start = max((index for index, load in enumerate(loads) if load.kind == "replace"), default=0)
         return loads[start:]
 
+    def _not_patched_over(self, loads: list[Load]) -> str:
+        """A condition on the folder columns that leaves out the days which a later load replaced."""
+        patched_by = {
+            child.removeprefix(f"{DAY}="): sql.literal(load.label)
+            for load in loads
+            if load.kind == "patch"
+            for child in Folder(self.spark, f"{self.folder.path}/{load.folder}").names()
+            if child.startswith(f"{DAY}=")
+        }
+        return f"load >= {sql.case(DAY, patched_by, 'load')}"
+
     def _read(self, loads: list[Load], partitions: str = "true") -> DataFrame:
         if not loads:
             raise FileNotFoundError(f"{self.folder.path} has no such load")
-        descriptions = [self._describe(load) for load in loads]
-        layout = descriptions[-1][1]
-        columns = {column.name: column for schema, _ in descriptions for column in schema}
-        folders = {name: StructField(name, StringType()) for name in ("load", *layout.partition_by)}
-        schema = StructType(list((folders | columns).values()))
-        paths = [f"{self.folder.path}/{load.folder}" for load in loads if self.folder.holds_data(load.folder)]
-        if paths:
+        columns, layout = self.describe(loads[-1])
+        folders = [
+            StructField(name, StringType()) for name in ("load", *layout.partition_by) if name not in columns.names
+        ]
+        schema = StructType([*columns, *folders])
+        if any(self.folder.holds_data(load.folder) for load in loads):
+            paths = [f"{self.folder.path}/{load.folder}" for load in loads]
             rows = self.spark.read.format(layout.file_format).schema(schema).load(paths, basePath=self.folder.path)
         else:
             rows = self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema))))
-        return rows.where(partitions).selectExpr(*map(sql.identifier, columns), "load")
+        wanted = rows.where(f"({partitions}) AND {self._not_patched_over(loads)}")
+        return wanted.selectExpr(*map(sql.identifier, columns.names), "load")
 
 
 class KeyedTable(Table):

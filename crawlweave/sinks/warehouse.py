@@ -39,9 +39,11 @@ class Warehouse:
     def outbox(self, name: str) -> Table:
         return self.table(f"outbox/{name}", OUTBOX_LAYOUT)
 
-    def media_tracking(self) -> Table:
-        layout = Layout.by_day("detection_timestamp", "platform", "status", "competitor", "media_type")
+    def media_tracking(self, one_day_per_load: bool = False) -> Table:
+        cluster_by = ("platform", "status", "competitor", "media_type")
+        layout = Layout.by_day("detection_timestamp", *cluster_by, one_day_per_load=one_day_per_load)
         return self.table("media_tracking", layout)
 
     def processing_log(self) -> Table:
-        return self.table("processing_log", Layout.by_day("event_timestamp", "event_type", "success"))
+        layout = Layout.by_day("event_timestamp", "event_type", "success", one_day_per_load=True)
+        return self.table("processing_log", layout)

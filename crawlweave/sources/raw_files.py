@@ -43,7 +43,9 @@ def open_files(files: DataFrame) -> DataFrame:
         .select("*", *sql.named(_elements=elements))
         .select("*", sql.once("posts", posts))
         .select(
-            *others, "posts", *sql.named(shape=shape, dropped_elements="coalesce(array_size(_elements), 0) - size(posts)")
+            *others,
+            "posts",
+            *sql.named(shape=shape, dropped_elements="coalesce(array_size(_elements), 0) - size(posts)"),
         )
     )
 

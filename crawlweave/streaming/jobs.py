@@ -41,13 +41,16 @@ def stream_ingest_crawls(
         now = datetime.now(timezone.utc) if every_seconds else run_time
         CrawlLoader(spark, data_dir, warehouse.root, now, skip_redeliveries=True).load(envelopes, name)
 
-    run_stream(stream_table(spark, data_dir, "push_envelopes", files_per_batch), "crawls", warehouse, load, every_seconds)
+    run_stream(
+        stream_table(spark, data_dir, "push_envelopes", files_per_batch), "crawls", warehouse, load, every_seconds
+    )
     tables = [warehouse.table(platform.table) for platform in PLATFORMS]
     if not tables[0].loads():
         load(constant_rows(spark, [], SCHEMAS["push_envelopes"]), "empty")
     columns = [*LOAD_KEY, "position", "id"]
     posts = union_all(
-        common_columns(table.read(), platform, [*columns, "upload_date", "likes"]) for table, platform in zip(tables, PLATFORMS)
+        common_columns(table.read(), platform, [*columns, "upload_date", "likes"])
+        for table, platform in zip(tables, PLATFORMS)
     )
     return posts.selectExpr(*columns, f"{times.date_label('upload_date')} AS upload_date", "likes")
 

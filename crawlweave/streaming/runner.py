@@ -8,7 +8,11 @@ from crawlweave.sinks.warehouse import Warehouse
 
 
 def run_stream(
-    stream: DataFrame, job: str, warehouse: Warehouse, commit: Callable[[DataFrame, str], None], every_seconds: int | None
+    stream: DataFrame,
+    job: str,
+    warehouse: Warehouse,
+    commit: Callable[[DataFrame, str], None],
+    every_seconds: int | None,
 ) -> None:
     """Hand each micro-batch to ``commit`` with a load name that stays the same when the batch is repeated."""
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}

@@ -20,7 +20,9 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
         for platform in (platform for platform in PLATFORMS if platform.table in tables):
             rows = tables[platform.table]
             post = metrics.Fields(rows.columns)
-            derived = {field.target_field: mapper.rules.computed(field, post) for field in mapper.mapping(platform).computed}
+            derived = {
+                field.target_field: mapper.rules.computed(field, post) for field in mapper.mapping(platform).computed
+            }
             derived["platform"] = sql.literal(platform.name)
             lacking = {name: value for name, value in derived.items() if name not in post}
             tables[platform.table] = rows.select("*", *sql.named(lacking))

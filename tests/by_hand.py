@@ -113,7 +113,9 @@ PREPROCESSING = {
     "safe_float": to_float,
     "parse_iso_timestamp": to_timestamp,
     "extract_date_only": lambda value: to_upload_date(value) if only(str, value) else DEFAULT_RUN_TIME.date(),
-    "normalize_hashtags": lambda value: [*filter(None, (tag.lstrip("#").lower().strip(SPACES) for tag in of_type(str, value)))],
+    "normalize_hashtags": lambda value: [
+        *filter(None, (tag.lstrip("#").lower().strip(SPACES) for tag in of_type(str, value)))
+    ],
     "normalize_keywords": lambda value: [*filter(None, (tag.lower().strip(SPACES) for tag in of_type(str, value)))],
     "extract_hashtag_names": lambda value: [name.lower() for name in _names(value, "name", "text", "#")],
     "extract_mention_names": lambda value: _names(value, "username", "name", "@"),
@@ -184,7 +186,12 @@ def count_links(platform, post):
     places = {
         "facebook": ["page_logo", "post_image"],
         "tiktok": ["webVideoUrl video_url", "videoMeta.coverUrl videoMeta.cover", "authorMeta.avatar"],
-        "youtube": ["url video_url", "thumbnailUrl thumbnail", "channel_metadata.avatar_url", "channel_metadata.banner_url"],
+        "youtube": [
+            "url video_url",
+            "thumbnailUrl thumbnail",
+            "channel_metadata.avatar_url",
+            "channel_metadata.banner_url",
+        ],
     }
     links = [any(text_at(post, path) for path in place.split()) for place in places[platform]]
     for item in of_type(dict, post.get("attachments")) if platform == "facebook" else []:
@@ -251,8 +258,12 @@ class Model:
     @cached_property
     def posts(self) -> list[Post]:
         crawls = {crawl["crawl_id"]: crawl for crawl in self.rows("crawls") if crawl["platform"] in ID_KEYS}
-        records = [Post(row["row_id"], crawls.get(row["crawl_id"]), parse(row["payload"])) for row in self.rows("raw_posts")]
-        return sorted((post for post in records if post.crawl and type(post.payload) is dict), key=lambda post: post.row_id)
+        records = [
+            Post(row["row_id"], crawls.get(row["crawl_id"]), parse(row["payload"])) for row in self.rows("raw_posts")
+        ]
+        return sorted(
+            (post for post in records if post.crawl and type(post.payload) is dict), key=lambda post: post.row_id
+        )
 
     def posts_of(self, platform: str) -> list[Post]:
         return [post for post in self.posts if post.platform == platform]
@@ -282,7 +293,9 @@ class Model:
         return fmean(known) if known else None
 
     def text_scores(self, content: str) -> dict:
-        votes = Counter(entry["lang"] for word in words(content) for entry in self._lexicon.get(word, []) if entry["is_stopword"])
+        votes = Counter(
+            entry["lang"] for word in words(content) for entry in self._lexicon.get(word, []) if entry["is_stopword"]
+        )
         leaders = [lang for lang, hits in votes.items() if hits == max(votes.values())]
         polarities = [polarity for polarity in map(self.polarity, words(content)) if polarity is not None]
         return {
@@ -302,7 +315,9 @@ class Model:
                 "media_count": len(attached),
                 "has_video": "video" in kinds,
                 "has_image": not kinds.isdisjoint({"photo", "image"}),
-                "data_quality_score": _tenths((4, row["post_content"]), (2, is_engaging), (2, attached), (1, row["page_name"])),
+                "data_quality_score": _tenths(
+                    (4, row["post_content"]), (2, is_engaging), (2, attached), (1, row["page_name"])
+                ),
             }
         if platform == "tiktok":
             engagement = row["digg_count"] + row["comment_count"] + row["share_count"]
@@ -314,7 +329,9 @@ class Model:
                 "has_music": any((row["music_id"], row["music_title"])),
                 "video_aspect_ratio": _frame_shape(row["video_width"], row["video_height"]),
                 "hashtag_count": len(row["hashtags"]),
-                "data_quality_score": _tenths((3, row["description"]), (3, is_engaging), (2, is_playable), (1, row["author_name"])),
+                "data_quality_score": _tenths(
+                    (3, row["description"]), (3, is_engaging), (2, is_playable), (1, row["author_name"])
+                ),
             }
         engagement = row["like_count"] + row["comment_count"]
         return self.text_scores(row["description"]) | {

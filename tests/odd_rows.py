@@ -7,7 +7,14 @@ from tests.support import ago, envelope
 
 FACEBOOK_PAYLOADS = [
     {},
-    {"post_id": 7, "url": 7, "date_posted": 1750000000, "content": ["x"], "likes": True, "attachments": {"type": "Video"}},
+    {
+        "post_id": 7,
+        "url": 7,
+        "date_posted": 1750000000,
+        "content": ["x"],
+        "likes": True,
+        "attachments": {"type": "Video"},
+    },
     {"post_id": "  ", "url": "HTTP://shouting.example", "date_posted": "", "content": " \U0001f600 "},
     {
         "post_id": " padded ",
@@ -29,7 +36,12 @@ FACEBOOK_PAYLOADS = [
         "page_phone": "+1 (555) 010-0000",
         "active_ads_urls": ["a", 2, {"b": [1]}, True],
         "count_reactions_type": [{"type": "Love", "reaction_count": "2"}, {"reaction_count": -2}, "junk"],
-        "about": [7, {"type": "address", "value": "no"}, {"type": "ADDRESS", "value": 9}, {"type": "ADDRESS", "value": "x"}],
+        "about": [
+            7,
+            {"type": "address", "value": "no"},
+            {"type": "ADDRESS", "value": 9},
+            {"type": "ADDRESS", "value": "x"},
+        ],
         "input": "not an object",
         "page_logo": "",
         "post_image": "img.example/no-scheme.JPEG?x=.png",
@@ -47,17 +59,39 @@ FACEBOOK_PAYLOADS = [
     {"post_id": "twice", "url": "http://f.example/2", "date_posted": "2025-06-02 at noon", "content": "ab " * 17000},
     {"post_id": "twice", "url": "http://f.example/2", "date_posted": "2025-06-02 UTC", "likes": 3},
     {"id": "only-id", "date_posted": "2025-6-2", "page_logo": "https://img.example/logo"},
-    {"post_id": "hot", "date_posted": "2024-02-29", "a.b": 1, "a": {"b": "", "c": {}, "d": [{"e": [{"f": {"g": 0}}]}, {"z": 1}]}},
-    {"post_id": "far", "date_posted": "99999999999999", "attachments": [{"type": "Video", "url": "ftp://old.example/v"}]},
+    {
+        "post_id": "hot",
+        "date_posted": "2024-02-29",
+        "a.b": 1,
+        "a": {"b": "", "c": {}, "d": [{"e": [{"f": {"g": 0}}]}, {"z": 1}]},
+    },
+    {
+        "post_id": "far",
+        "date_posted": "99999999999999",
+        "attachments": [{"type": "Video", "url": "ftp://old.example/v"}],
+    },
 ]
 TIKTOK_PAYLOADS = [
-    {"id": "", "video_url": "https://t.example/spare", "videoMeta": {"cover": "c", "duration": "1:05"}, "authorMeta": "text"},
+    {
+        "id": "",
+        "video_url": "https://t.example/spare",
+        "videoMeta": {"cover": "c", "duration": "1:05"},
+        "authorMeta": "text",
+    },
     {
         "id": "hot",
         "webVideoUrl": "https://t.example/1",
         "createTimeISO": "2025-06-30T23:59:59.123456+0530",
         "text": "\U00020000" * 2201,
-        "hashtags": [{"name": "#Up "}, {"name": None, "text": "no"}, {"text": "Text"}, {"name": "#"}, {"name": ""}, "", 4],
+        "hashtags": [
+            {"name": "#Up "},
+            {"name": None, "text": "no"},
+            {"text": "Text"},
+            {"name": "#"},
+            {"name": ""},
+            "",
+            4,
+        ],
         "mentions": ["@@Ana", {"username": "@Bo"}, {"name": "Cy"}, {"username": 5, "name": "no"}],
         "playCount": 0,
         "diggCount": 4000000000,
@@ -78,12 +112,37 @@ YOUTUBE_PAYLOADS = [
         "channel_metadata": {"avatar_url": "", "banner_url": "https://img.example/b"},
         "channelAvatarUrl": "https://img.example/av",
         "keywords": [" #Milk  Tea ", "#milk  tea", "", 1],
-        "descriptionLinks": [{"url": ""}, {"url": "shop.example", "text": ""}, "x", {"url": "https://a.example", "text": "A"}],
+        "descriptionLinks": [
+            {"url": ""},
+            {"url": "shop.example", "text": ""},
+            "x",
+            {"url": "https://a.example", "text": "A"},
+        ],
+    },
+    {
+        "id": "hot",
+        "url": "https://y.example/1",
+        "title": "t" * 101,
+        "channelId": "",
+        "date": "2025-02-30",
+        "duration": "PT",
     },
-    {"id": "hot", "url": "https://y.example/1", "title": "t" * 101, "channelId": "", "date": "2025-02-30", "duration": "PT"},
     {"id": "long", "url": "u", "title": None, "channelId": "c", "duration": "1:02:03", "likes": 1, "viewCount": "9"},
 ]
-BROKEN_PAYLOADS = [None, "", " ", "null", "7", '"{}"', "[{}]", '{"id": "cut', '{"id": "a"} x', '{"id": "a"}}', "{'id': 'a'}", "{}{}"]
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    " ",
+    "null",
+    "7",
+    '"{}"',
+    "[{}]",
+    '{"id": "cut',
+    '{"id": "a"} x',
+    '{"id": "a"}}',
+    "{'id': 'a'}",
+    "{}{}",
+]
 
 
 def _crawl(crawl_id: str, platform: str | None, **context: object) -> dict:
@@ -118,7 +177,13 @@ _FILES = {
 
 
 def crawl_event(path: object, platform: object, **changes: object) -> dict:
-    data = {"crawl_id": f"crawl of {path}", "snapshot_id": "s", "gcs_path": path, "platform": platform, "competitor": "acme"}
+    data = {
+        "crawl_id": f"crawl of {path}",
+        "snapshot_id": "s",
+        "gcs_path": path,
+        "platform": platform,
+        "competitor": "acme",
+    }
     return {"timestamp": "2025-06-30T12:00:00Z", "data": data | changes}
 
 
@@ -151,7 +216,12 @@ _BODIES = [
 
 
 def _stored(row_id: int, **columns: object) -> dict:
-    usual = {"crawl_id": "test_odd", "competitor": "unknown", "processed_date": ago(days=2), "grouped_date": date(2025, 6, 1)}
+    usual = {
+        "crawl_id": "test_odd",
+        "competitor": "unknown",
+        "processed_date": ago(days=2),
+        "grouped_date": date(2025, 6, 1),
+    }
     return {"row_id": 900_000 + row_id, **usual, **columns}
 
 
@@ -169,11 +239,25 @@ def _history(**columns: object) -> list[dict]:
 def tracked(media_id: str, status: str = "detected", **columns: object) -> dict:
     usual = {"media_url": f"url of {media_id}", "post_id": media_id, "crawl_id": "odd", "media_type": "video"}
     times = {"detection_timestamp": ago(hours=24), "last_status_update": ago(hours=5)}
-    return {"media_id": media_id, "status": status, "platform": "tiktok", "competitor": "acme", **usual, **times, **columns}
+    return {
+        "media_id": media_id,
+        "status": status,
+        "platform": "tiktok",
+        "competitor": "acme",
+        **usual,
+        **times,
+        **columns,
+    }
 
 
 def report(update_id: int, media_id: str, status: str, hours_ago: float, **columns: object) -> dict:
-    return {"update_id": update_id, "media_id": media_id, "status": status, "updated_at": ago(hours=hours_ago), **columns}
+    return {
+        "update_id": update_id,
+        "media_id": media_id,
+        "status": status,
+        "updated_at": ago(hours=hours_ago),
+        **columns,
+    }
 
 
 def _logged(success: bool, hours_ago: float, **columns: object) -> dict:
@@ -186,13 +270,22 @@ _TEXT = 'line\none\r\n"quoted" \\   \U0001f600 \x01 tho THO ge'
 TABLES = {
     "crawls": [crawl for crawl, _ in _CRAWL_PAYLOADS],
     "raw_posts": [
-        {"row_id": 65_530 + index, "crawl_id": crawl_id, "payload": json.dumps(payload) if isinstance(payload, dict) else payload}
+        {
+            "row_id": 65_530 + index,
+            "crawl_id": crawl_id,
+            "payload": json.dumps(payload) if isinstance(payload, dict) else payload,
+        }
         for index, (crawl_id, payload) in enumerate([*_RECORDS, ("odd-unknown", {"id": "x"})])
     ],
-    "raw_files": [{"gcs_path": path, "written_at": ago(hours=2), "content": content} for path, content in _FILES.items()],
+    "raw_files": [
+        {"gcs_path": path, "written_at": ago(hours=2), "content": content} for path, content in _FILES.items()
+    ],
     "push_envelopes": [
         *(envelope(9000 + index, event) for index, event in enumerate(_EVENTS)),
-        *({"delivery_id": 9900 + index, "received_at": ago(days=9), "body": body} for index, body in enumerate(_BODIES)),
+        *(
+            {"delivery_id": 9900 + index, "received_at": ago(days=9), "body": body}
+            for index, body in enumerate(_BODIES)
+        ),
     ],
     "facebook_posts": [
         *_history(post_id="hot", post_url="", date_posted=ago(days=30, microseconds=7), post_content=_TEXT, likes=-5),
@@ -214,7 +307,16 @@ TABLES = {
         duration_seconds=-1,
     ),
     "youtube_videos": [
-        _stored(index, video_id="hot", video_url="u", published_at=ago(days=4), title="", channel_id="", channel_name="", duration=duration)
+        _stored(
+            index,
+            video_id="hot",
+            video_url="u",
+            published_at=ago(days=4),
+            title="",
+            channel_id="",
+            channel_name="",
+            duration=duration,
+        )
         for index, duration in enumerate(["PT", "PT60S", "pt1m", "1:1", "1:00\n", "61", "PT1S1M", None])
     ],
     "media_tracking": [
@@ -222,7 +324,12 @@ TABLES = {
         tracked("retried", "failed", last_status_update=ago(hours=3), retry_count=2, error_message="old"),
         tracked("retried", "failed", last_status_update=ago(hours=1), retry_count=3),
         tracked("almost", "processing", processing_start_timestamp=ago(minutes=30, microseconds=-1)),
-        tracked("backwards", "completed", processing_start_timestamp=ago(seconds=1), processing_end_timestamp=ago(seconds=2.9)),
+        tracked(
+            "backwards",
+            "completed",
+            processing_start_timestamp=ago(seconds=1),
+            processing_end_timestamp=ago(seconds=2.9),
+        ),
         *(tracked(f"chain-{step}", media_url=f"link-{(step + side) % 97}") for step in range(0, 9) for side in (0, 1)),
     ],
     "media_updates": [

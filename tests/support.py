@@ -50,7 +50,9 @@ def written_rows(folder: Path | str) -> list[dict]:
 
 def json_lines(folder: Path | str) -> list[dict]:
     """The lines in the JSON files of all the committed loads under a folder."""
-    return [json.loads(line) for path in Path(folder).glob("**/load=*/**/part-*") for line in path.read_bytes().splitlines()]
+    return [
+        json.loads(line) for path in Path(folder).glob("**/load=*/**/part-*") for line in path.read_bytes().splitlines()
+    ]
 
 
 def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
@@ -133,11 +135,15 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         if not _is_same(found, wanted):
             unexpected = next((row for row in actual if not any(_is_same(row, other) for other in expected)), found)
-            closest = max(expected, key=lambda row: sum(_is_same(value, unexpected.get(key)) for key, value in row.items()))
+            closest = max(
+                expected, key=lambda row: sum(_is_same(value, unexpected.get(key)) for key, value in row.items())
+            )
             differences = {
                 key: (unexpected.get(key), closest.get(key))
                 for key in unexpected | closest
                 if not _is_same(unexpected.get(key, ...), closest.get(key, ...))
             }
-            raise AssertionError(f"{len(actual)} rows for {len(expected)}; (found, expected) {differences} in {unexpected}")
+            raise AssertionError(
+                f"{len(actual)} rows for {len(expected)}; (found, expected) {differences} in {unexpected}"
+            )
     assert len(actual) == len(expected)

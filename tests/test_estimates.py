@@ -51,7 +51,10 @@ def test_distinct_counts_are_close(spark, data_dir, model):
             post_id, account = (row[platform.columns[name]] for name in ("post_id", "account_id"))
             for level in (("competitor", row["competitor"]), ("platform", platform.name), ("all", "all")):
                 members[level].append((platform.name, post_id, account, row["hashtags"] or []))
-    estimates = {(row["summary_level"], row["summary_key"]): row for row in rows_of(reports.approx_distinct_posts(spark, data_dir))}
+    estimates = {
+        (row["summary_level"], row["summary_key"]): row
+        for row in rows_of(reports.approx_distinct_posts(spark, data_dir))
+    }
     assert estimates.keys() == members.keys()
     for level, rows in members.items():
         exact = {
@@ -70,7 +73,10 @@ def test_duration_percentiles_are_close(spark, data_dir, model):
         start, end = row["processing_start_timestamp"], row["processing_end_timestamp"]
         if row["status"] == "completed" and start and end and start <= end:
             durations[row["platform"], row["media_type"]].append((end - start).total_seconds())
-    estimates = {(row["platform"], row["media_type"]): row for row in rows_of(tracking.approx_duration_percentiles(spark, data_dir))}
+    estimates = {
+        (row["platform"], row["media_type"]): row
+        for row in rows_of(tracking.approx_duration_percentiles(spark, data_dir))
+    }
     assert estimates.keys() == durations.keys()
     for group, row in estimates.items():
         seconds = sorted(durations[group])
@@ -107,8 +113,14 @@ def test_categories_are_learned_reported_and_reused(spark, out_dir, monkeypatch)
     data_dir = str(sample_dir(LEARNING_SAMPLE))
     posts = _newest_posts(data_dir)
     predictions = _by_post(language.learn_post_category(spark, data_dir, out_dir))
-    held_out = {key: post for key, post in posts.items() if by_hand.words(post["text"]) and not (post["category"] and _is_old(post))}
-    assert {key: row["category"] for key, row in predictions.items()} == {key: post["category"] for key, post in held_out.items()}
+    held_out = {
+        key: post
+        for key, post in posts.items()
+        if by_hand.words(post["text"]) and not (post["category"] and _is_old(post))
+    }
+    assert {key: row["category"] for key, row in predictions.items()} == {
+        key: post["category"] for key, post in held_out.items()
+    }
     assert all(0 <= row["confidence"] <= 1 for row in predictions.values())
     _assert_equal_texts_agree(predictions, posts, "predicted_category")
     accuracy = fmean(row["predicted_category"] == row["category"] for row in predictions.values() if row["category"])
@@ -127,16 +139,27 @@ def test_languages_are_learned_from_provider_labels(spark):
     data_dir = str(sample_dir(LEARNING_SAMPLE))
     posts = _newest_posts(data_dir)
     predictions = _by_post(language.learn_post_language(spark, data_dir))
-    held_out = {key: label(post) for key, post in posts.items() if not (label(post) and by_hand.words(post["text"]) and _is_old(post))}
+    held_out = {
+        key: label(post)
+        for key, post in posts.items()
+        if not (label(post) and by_hand.words(post["text"]) and _is_old(post))
+    }
     assert {key: row["provider_language"] for key, row in predictions.items()} == held_out
-    assert all((row["predicted_language"] != "unknown") == bool(by_hand.words(posts[key]["text"])) for key, row in predictions.items())
+    assert all(
+        (row["predicted_language"] != "unknown") == bool(by_hand.words(posts[key]["text"]))
+        for key, row in predictions.items()
+    )
     _assert_equal_texts_agree(predictions, posts, "predicted_language")
-    judged = [row for row in predictions.values() if row["provider_language"] and row["predicted_language"] != "unknown"]
+    judged = [
+        row for row in predictions.values() if row["provider_language"] and row["predicted_language"] != "unknown"
+    ]
     assert fmean(row["predicted_language"] == row["provider_language"] for row in judged) >= 0.85
 
 
 def test_without_training_posts_nothing_is_predicted(spark, odd_dir):
-    assert [(row["post_id"], row["predicted_category"]) for row in rows_of(language.learn_post_category(spark, odd_dir))] == [("hot", None)]
+    assert [
+        (row["post_id"], row["predicted_category"]) for row in rows_of(language.learn_post_category(spark, odd_dir))
+    ] == [("hot", None)]
 
 
 def test_open_vocabulary_scoring_finds_a_language_that_the_lexicon_lacks(spark):
@@ -147,5 +170,7 @@ def test_open_vocabulary_scoring_finds_a_language_that_the_lexicon_lacks(spark):
     cyrillic = [key for key, post in posts.items() if sum("а" <= letter <= "я" for letter in post["text"] or "") > 20]
     assert fmean(scored[key]["language"] == "ru" for key in cyrillic) >= 0.95
     for key, post in posts.items():
-        assert scored[key]["scored_tokens"] == sum(model.polarity(word) is not None for word in by_hand.words(post["text"]))
+        assert scored[key]["scored_tokens"] == sum(
+            model.polarity(word) is not None for word in by_hand.words(post["text"])
+        )
         assert -1 <= scored[key]["sentiment_score"] <= 1

@@ -113,7 +113,11 @@ def _suggestion(rank: int, path: str, filled: list) -> dict:
 
 def test_suggestions_are_ranked_and_written_as_mapping_entries(spark, data_dir, model, sightings, out_dir):
     mapped = _sources(model, "tiktok")
-    unmapped = {path: _filled(seen) for (platform, path), seen in sightings.items() if platform == "tiktok" and path not in mapped}
+    unmapped = {
+        path: _filled(seen)
+        for (platform, path), seen in sightings.items()
+        if platform == "tiktok" and path not in mapped
+    }
     best = sorted(unmapped, key=lambda path: (-len(unmapped[path]), path))[:20]
     expected = [_suggestion(rank, path, unmapped[path]) for rank, path in enumerate(best, start=1)]
     assert_same_rows(field_coverage.suggest_field_mappings(spark, data_dir, out_dir), expected)

@@ -61,26 +61,75 @@ CASES = {
     ),
     "duration_seconds": (
         times.duration_seconds,
-        {"PT4M13S": 253, "PT1H": 3600, "4:13": 253, "1:23:45": 5025, "45": 0, "PT1.5S": 0, "1:2:3:4": 0, f"{'9' * 30}:00": 0, None: 0},
+        {
+            "PT4M13S": 253,
+            "PT1H": 3600,
+            "4:13": 253,
+            "1:23:45": 5025,
+            "45": 0,
+            "PT1.5S": 0,
+            "1:2:3:4": 0,
+            f"{'9' * 30}:00": 0,
+            None: 0,
+        },
+    ),
+    "clock_seconds": (
+        lambda value: times.clock_seconds(value, bare_seconds=True),
+        {"45": 45.0, "0:59": 59.0, "PT1M": None},
     ),
-    "clock_seconds": (lambda value: times.clock_seconds(value, bare_seconds=True), {"45": 45.0, "0:59": 59.0, "PT1M": None}),
     "safe_int": (
         _on_json(numbers.safe_int),
-        {"12.7": 12, "-12.7": -12, '" -3 "': -3, '"12.5"': 0, "true": 1, "[1]": 0, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): 0},
+        {
+            "12.7": 12,
+            "-12.7": -12,
+            '" -3 "': -3,
+            '"12.5"': 0,
+            "true": 1,
+            "[1]": 0,
+            "1e3": 1000,
+            str(2**63 - 1): 2**63 - 1,
+            str(2**63): 0,
+        },
+    ),
+    "safe_float": (
+        _on_json(numbers.safe_float),
+        {"4": 4.0, '".5"': 0.5, '"NaN"': 0.0, '"1d"': 0.0, "true": 0.0, None: 0.0},
     ),
-    "safe_float": (_on_json(numbers.safe_float), {"4": 4.0, '".5"': 0.5, '"NaN"': 0.0, '"1d"': 0.0, "true": 0.0, None: 0.0}),
     "total": (lambda value: numbers.total(f"bigint({value})", "1", "NULL"), {"2": 3, None: 1, str(2**63 - 1): None}),
     "kind": (
         _on_json(json_values.kind),
-        {None: "absent", "null": "null", "false": "boolean", "1.5": "number", '"1"': "string", "[]": "array", "{}": "object"},
+        {
+            None: "absent",
+            "null": "null",
+            "false": "boolean",
+            "1.5": "number",
+            '"1"': "string",
+            "[]": "array",
+            "{}": "object",
+        },
     ),
     "is_json": (
         json_values.is_json,
-        {' {"a": 1, "a": 2}\n': True, "null": True, "[1,]": False, "NaN": False, "01": False, '"\t"': False, "1 2": False, '1,"b":2': False},
+        {
+            ' {"a": 1, "a": 2}\n': True,
+            "null": True,
+            "[1,]": False,
+            "NaN": False,
+            "01": False,
+            '"\t"': False,
+            "1 2": False,
+            '1,"b":2': False,
+        },
+    ),
+    "texts": (
+        _on_json(json_values.texts),
+        {'["a", 1, null, {"b": "é"}]': ["a", "1", "null", '{"b":"é"}'], '"a"': None},
     ),
-    "texts": (_on_json(json_values.texts), {'["a", 1, null, {"b": "é"}]': ["a", "1", "null", '{"b":"é"}'], '"a"': None}),
     "normalize_hashtags": (_on_json(lists.normalize_hashtags), {'["##A ", " #b", "#", 1]': ["a", "#b"], "{}": []}),
-    "video_megabytes": (_on_json(media.video_megabytes), {"0": 0.0, '" 2.5"': 2.5, '"1:05"': 65.0, '"PT2M"': 30.0, "true": 30.0}),
+    "video_megabytes": (
+        _on_json(media.video_megabytes),
+        {"0": 0.0, '" 2.5"': 2.5, '"1:05"': 65.0, '"PT2M"': 30.0, "true": 30.0},
+    ),
     "sentiment_in_context": (
         _tone,
         {
@@ -104,18 +153,24 @@ CASES = {
 @pytest.mark.parametrize("name", CASES)
 def test_function(spark, name):
     function, expected = CASES[name]
-    results = frame(spark, [{"value": value} for value in expected]).selectExpr("value", f"{function('value')} AS result")
+    results = frame(spark, [{"value": value} for value in expected]).selectExpr(
+        "value", f"{function('value')} AS result"
+    )
     assert {row["value"]: row["result"] for row in rows_of(results)} == expected
 
 
 def test_damaged_json_is_accepted_only_where_a_strict_parser_accepts_it(spark):
     # A made-up document, deliberately corrupted in a few thousand ways.
-    whole = json.dumps({"read": {"list": [1, -2.5e3, None], "text": 'a"é'}, "skipped": [{"flag": True}, "x"], "last": "z"})
+    whole = json.dumps(
+        {"read": {"list": [1, -2.5e3, None], "text": 'a"é'}, "skipped": [{"flag": True}, "x"], "last": "z"}
+    )
     dice = random.Random(11)
     damaged = {whole[cut:] for cut in range(len(whole))} | {whole[:cut] for cut in range(len(whole))}
     for _ in range(3000):
         start = dice.randrange(len(whole) + 1)
-        damaged.add(whole[:start] + dice.choice(["", *'{}[],:"\\ 0.e-\t\'/']) + whole[start + dice.choice([0, 1, 1, 5]) :])
+        damaged.add(
+            whole[:start] + dice.choice(["", *'{}[],:"\\ 0.e-\t\'/']) + whole[start + dice.choice([0, 1, 1, 5]) :]
+        )
     checked = frame(spark, [{"text": text} for text in damaged]).selectExpr(
         "text",
         f"{json_values.is_json('text')} AS is_json",
@@ -127,12 +182,27 @@ def test_damaged_json_is_accepted_only_where_a_strict_parser_accepts_it(spark):
 
 
 def test_literals_and_identifiers_survive_any_characters(spark):
-    awkward = ["it's", "back\\slash\\", "\\u0041 \\% \\_", "${system:user.name}", "$\\{x}", "new\nline", "`tick`", "\U0001f600"]
-    selected = spark.range(1).select(*sql.named({f"`{index}. column": sql.literal(value) for index, value in enumerate(awkward)}))
+    awkward = [
+        "it's",
+        "back\\slash\\",
+        "\\u0041 \\% \\_",
+        "${system:user.name}",
+        "$\\{x}",
+        "new\nline",
+        "`tick`",
+        "\U0001f600",
+    ]
+    selected = spark.range(1).select(
+        *sql.named({f"`{index}. column": sql.literal(value) for index, value in enumerate(awkward)})
+    )
     assert list(selected.first()) == awkward and selected.columns[0] == "`0. column"
 
 
 def test_keys_that_differ_in_case_stay_apart(spark):
-    document = json_values.parse(sql.literal(json.dumps({"url": "a", "URL": "b"})), json_values.object_shape(["url", "URL"]))
-    values = spark.sql(f"SELECT {document} AS post").selectExpr(json_values.text("post.url"), json_values.text("post.URL"))
+    document = json_values.parse(
+        sql.literal(json.dumps({"url": "a", "URL": "b"})), json_values.object_shape(["url", "URL"])
+    )
+    values = spark.sql(f"SELECT {document} AS post").selectExpr(
+        json_values.text("post.url"), json_values.text("post.URL")
+    )
     assert tuple(values.first()) == ("a", "b")

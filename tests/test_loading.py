@@ -14,7 +14,7 @@ from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.table import Table
 from crawlweave.sinks.warehouse import Warehouse
 from tests import by_hand, odd_rows
-from tests.support import ago, assert_same_rows, json_lines, read_rows, rows_of, written_rows
+from tests.support import add_file, ago, assert_same_rows, json_lines, read_rows, rows_of, sample_dir, written_rows
 
 LATER = ago(days=-1)
 
@@ -38,6 +38,19 @@ def test_appending_keeps_stored_rows_and_never_appends_twice(spark, odd_dir, out
         assert sorted(row["raw_row_id"] for row in table if row["id"]) == sorted(own)
 
 
+def test_a_second_run_does_not_take_leftovers_for_a_crawl_without_ids(spark, tmp_path, out_dir):
+    records = [
+        {"row_id": row_id, "crawl_id": "c", "payload": payload} for row_id, payload in enumerate(['{"id": "a"}', "{}"])
+    ]
+    # There are no stored tables yet, as on the very first run.
+    data_dir = str(tmp_path / "in")
+    add_file(data_dir, "raw_posts", records)
+    add_file(data_dir, "crawls", [{"crawl_id": "c", "platform": "tiktok"}])
+    add_file(data_dir, "field_mappings", read_rows(sample_dir(), "field_mappings"))
+    runs = [rows_of(loading.append_new_posts(spark, data_dir, out_dir, run_time)) for run_time in (ago(days=0), LATER)]
+    assert [[row["post_id"] for row in appended] for appended in runs] == [["a"], []]
+
+
 def test_upserting_keeps_the_newest_row_of_each_post(spark, data_dir, model, out_dir):
     def entry(platform, post_id, action, crawl, values):
         counts = dict(zip(("likes", "comments", "views"), map(values.get, by_hand.COMMON_FIELDS[platform][2:])))
@@ -104,20 +117,31 @@ def test_nested_posts(spark, data_dir, model):
     assert_same_rows(loading.load_nested_posts(spark, data_dir), [_nested(post) for post in model.posts_of("facebook")])
 
 
-def test_conformed_posts_are_partitioned_by_day_and_clustered(spark, odd_dir, out_dir):
-    loading.conform_stored_posts(spark, odd_dir, out_dir)
-    files = list(Path(out_dir).glob("posts/load=*/day=*/part-*"))
+@pytest.mark.parametrize(
+    ("job", "time_column", "cluster_by"),
+    [
+        (loading.conform_stored_posts, "posted_at", ("platform", "competitor", "brand")),
+        (loading.load_media_files, "created_date", ("media_type", "processing_status")),
+    ],
+)
+def test_tables_are_partitioned_by_day_and_clustered(spark, odd_dir, out_dir, job, time_column, cluster_by):
+    job(spark, odd_dir, out_dir)
+    files = list(Path(out_dir).glob("*/load=*/*/part-*"))
     assert files
     for path in files:
         rows = pq.ParquetFile(path).read().to_pylist()
-        assert {f"day={row['posted_at'].date()}" for row in rows} == {path.parent.name}
-        clusters = [(row["platform"], row["competitor"], row["brand"]) for row in rows]
+        assert {f"partition_day={row[time_column].date()}" for row in rows} == {path.parent.name}
+        clusters = [[row[name] for name in cluster_by] for row in rows]
         assert clusters == sorted(clusters)
 
 
 def test_every_record_is_kept_or_quarantined(spark, odd_dir, out_dir):
     quarantined = rows_of(intake.quarantine_raw_posts(spark, odd_dir, out_dir))
-    kept = [row["row_id"] for path in Path(out_dir).glob("**/state=kept/*/part-*") for row in pq.ParquetFile(path).read().to_pylist()]
+    kept = [
+        row["row_id"]
+        for path in Path(out_dir).glob("**/state=kept/*/part-*")
+        for row in pq.ParquetFile(path).read().to_pylist()
+    ]
     assert sorted(kept) == [post.row_id for post in by_hand.Model(Path(odd_dir)).posts]
     assert len(kept) + len(quarantined) == len(odd_rows.TABLES["raw_posts"])
     counts = {row["crawl_id"]: (row["kept"], row["dropped"]) for row in written_rows(f"{out_dir}/screening_counts")}
@@ -127,7 +151,11 @@ def test_every_record_is_kept_or_quarantined(spark, odd_dir, out_dir):
 def test_rejected_deliveries_are_quarantined_with_their_body(spark, odd_dir, out_dir):
     decoded = rows_of(intake.decode_push_envelopes(spark, odd_dir, out_dir))
     bodies = {row["delivery_id"]: row["body"] for row in odd_rows.TABLES["push_envelopes"]}
-    expected = {row["delivery_id"]: (row["reject_reason"], bodies[row["delivery_id"]]) for row in decoded if row["reject_reason"]}
+    expected = {
+        row["delivery_id"]: (row["reject_reason"], bodies[row["delivery_id"]])
+        for row in decoded
+        if row["reject_reason"]
+    }
     quarantined = written_rows(f"{out_dir}/rejected_deliveries")
     assert {row["delivery_id"]: (row["reject_reason"], row["body"]) for row in quarantined} == expected
 
@@ -142,7 +170,11 @@ def test_the_archive_keeps_names_and_text_and_survives_a_stop(spark, odd_dir, ou
     assert sorted(line["row_id"] for line in json_lines(f"{out_dir}/archive")) == [post.row_id for post in posts]
     assert sum(row["record_count"] for row in manifest) == len(posts)
     (path,) = Path(out_dir).glob("archive/load=*/platform=facebook/*/*/*/year=2025/month=06/day=01/part-*")
-    assert [unquote(level) for level in path.parts[-7:-4]] == ["competitor=A/b=c %41 é", "brand=unknown", "category=unknown"]
+    assert [unquote(level) for level in path.parts[-7:-4]] == [
+        "competitor=A/b=c %41 é",
+        "brand=unknown",
+        "category=unknown",
+    ]
     assert "ΟΔΟΣ" in path.read_text("utf-8") and json.loads(path.read_bytes())["brand"] == ""
 
 
@@ -156,7 +188,10 @@ def test_creating_a_table_again_empties_it(spark, odd_dir, out_dir):
     table_layouts.create_platform_tables(spark, odd_dir, out_dir)
     table = Warehouse(spark, out_dir).table("youtube_videos")
     schema, layout = table.describe()
-    assert (layout.partition_by, layout.cluster_by) == ({"day": "to_date(published_at)"}, ("competitor", "brand", "channel_name"))
+    assert (layout.partition_by, layout.cluster_by) == (
+        {"partition_day": "to_date(published_at)"},
+        ("competitor", "brand", "channel_name"),
+    )
     assert not schema["video_id"].nullable and schema["description"].nullable
 
     table.append(spark.sql("SELECT 'x' AS video_id"), "by-hand")
@@ -165,17 +200,38 @@ def test_creating_a_table_again_empties_it(spark, odd_dir, out_dir):
 
 
 def test_layout_differences(spark, data_dir, model):
-    type_names = {"string": "STRING", "int64": "INT64", "bool": "BOOL", "timestamp": "TIMESTAMP", "date32": "DATE", "list": "ARRAY<STRING>"}
-    core = dict.fromkeys("id crawl_id snapshot_id platform competitor brand category schema_version processing_version".split(), "STRING")
+    type_names = {
+        "string": "STRING",
+        "int64": "INT64",
+        "bool": "BOOL",
+        "timestamp": "TIMESTAMP",
+        "date32": "DATE",
+        "list": "ARRAY<STRING>",
+    }
+    core = dict.fromkeys(
+        "id crawl_id snapshot_id platform competitor brand category schema_version processing_version".split(), "STRING"
+    )
     core |= {"crawl_date": "TIMESTAMP", "processed_date": "TIMESTAMP"}
     expected = []
     for platform in PLATFORMS:
-        fields = [row for row in model.rows("field_mappings") if (row["platform"], row["schema_version"]) == (platform.name, "1.0.0")]
+        fields = [
+            row
+            for row in model.rows("field_mappings")
+            if (row["platform"], row["schema_version"]) == (platform.name, "1.0.0")
+        ]
         wanted = core | {row["target_field"]: row["target_type"] for row in fields}
         schema = pq.read_table(f"{data_dir}/{platform.table}.parquet").schema
-        actual = {column.name: next(name for start, name in type_names.items() if str(column.type).startswith(start)) for column in schema}
-        kinds = dict.fromkeys(wanted.keys() - actual.keys(), "missing") | dict.fromkeys(actual.keys() - wanted.keys(), "extra")
+        actual = {
+            column.name: next(name for start, name in type_names.items() if str(column.type).startswith(start))
+            for column in schema
+        }
+        kinds = dict.fromkeys(wanted.keys() - actual.keys(), "missing") | dict.fromkeys(
+            actual.keys() - wanted.keys(), "extra"
+        )
         kinds |= {name: "type" for name in wanted.keys() & actual.keys() if wanted[name] != actual[name]}
         columns = ("platform", "column_name", "difference", "expected_type", "actual_type")
-        expected += [dict(zip(columns, (platform.name, name, kind, wanted.get(name), actual.get(name)))) for name, kind in kinds.items()]
+        expected += [
+            dict(zip(columns, (platform.name, name, kind, wanted.get(name), actual.get(name))))
+            for name, kind in kinds.items()
+        ]
     assert_same_rows(table_layouts.diff_table_layouts(spark, data_dir), expected)

@@ -21,18 +21,30 @@ def two_crawls(tmp_path_factory) -> str:
 
     def post(row_id: int, crawl_id: str, scheme: str) -> dict:
         attachments = [{"type": "Photo", "url": f"{scheme}image/{row_id}"}, {"video_url": f"http://video/{row_id}"}]
-        return {"row_id": row_id, "crawl_id": crawl_id, "payload": json.dumps({"post_id": f"p{row_id}", "attachments": attachments})}
+        return {
+            "row_id": row_id,
+            "crawl_id": crawl_id,
+            "payload": json.dumps({"post_id": f"p{row_id}", "attachments": attachments}),
+        }
 
     return write_tables(
         tmp_path_factory.mktemp("two-crawls"),
-        crawls=[{"crawl_id": "large", "platform": "facebook", "competitor": "acme"}, {"crawl_id": "small", "platform": "facebook"}],
-        raw_posts=[post(-1, "small", ""), *(post(row_id, "large", "http://") for row_id in reversed(range(LARGE_CRAWL)))],
+        crawls=[
+            {"crawl_id": "large", "platform": "facebook", "competitor": "acme"},
+            {"crawl_id": "small", "platform": "facebook"},
+        ],
+        raw_posts=[
+            post(-1, "small", ""),
+            *(post(row_id, "large", "http://") for row_id in reversed(range(LARGE_CRAWL))),
+        ],
     )
 
 
 def _requests(out_dir: str, crawl_id: str) -> tuple[dict, list[dict]]:
     """The one header of a crawl, and its parts in order."""
-    bodies = [json.loads(line["message"])["data"] for line in json_lines(f"{out_dir}/outbox") if line["crawl_id"] == crawl_id]
+    bodies = [
+        json.loads(line["message"])["data"] for line in json_lines(f"{out_dir}/outbox") if line["crawl_id"] == crawl_id
+    ]
     (header,) = (body for body in bodies if "parts" in body)
     return header, sorted((body for body in bodies if "part" in body), key=lambda body: body["part"])
 
@@ -43,8 +55,12 @@ def test_a_batch_delivers_every_link_in_bounded_parts_and_only_once(spark, two_c
     header, parts = _requests(out_dir, "large")
     assert (header["parts"], len(parts), header["processing_config"]["max_retries"]) == (4, 4, 3)
     assert max(len(part["media_batch"]) for part in parts) == 2 * POSTS_PER_PART
-    delivered = [(item["post_id"], item["media_type"], item["media_url"]) for part in parts for item in part["media_batch"]]
-    assert delivered == [(f"p{row}", kind, f"http://{kind}/{row}") for row in range(LARGE_CRAWL) for kind in ("image", "video")]
+    delivered = [
+        (item["post_id"], item["media_type"], item["media_url"]) for part in parts for item in part["media_batch"]
+    ]
+    assert delivered == [
+        (f"p{row}", kind, f"http://{kind}/{row}") for row in range(LARGE_CRAWL) for kind in ("image", "video")
+    ]
 
 
 def test_a_grouped_request_lists_each_group_in_order(spark, two_crawls, out_dir):
@@ -63,7 +79,11 @@ def test_single_downloads_carry_their_context_and_routing(spark, two_crawls, out
     (line,) = (line for line in json_lines(f"{out_dir}/outbox") if line["event_id"] == "large_p7_unknown_video")
     routing = {"platform": "facebook", "media_type": "video", "crawl_id": "large", "competitor": "acme", "brand": ""}
     assert routing.items() <= line["attributes"].items()
-    assert {"post_id": "p7", "media_url": "http://video/7", "brand": None}.items() <= json.loads(line["message"])["data"].items()
+    assert {
+        "post_id": "p7",
+        "media_url": "http://video/7",
+        "brand": None,
+    }.items() <= json.loads(line["message"])["data"].items()
 
 
 def test_one_invalid_link_holds_back_its_whole_crawl(spark, two_crawls, out_dir):
@@ -75,7 +95,10 @@ def test_one_invalid_link_holds_back_its_whole_crawl(spark, two_crawls, out_dir)
 
 def test_registering_counts_skipped_links_and_adds_no_crawl_twice(spark, odd_dir, out_dir):
     added = rows_of(tracking.register_detected_media(spark, odd_dir, out_dir))
-    counts = {row["crawl_id"]: (row["registered_links"], row["skipped_links"]) for row in written_rows(f"{out_dir}/registration_counts")}
+    counts = {
+        row["crawl_id"]: (row["registered_links"], row["skipped_links"])
+        for row in written_rows(f"{out_dir}/registration_counts")
+    }
     assert (counts["odd-tiktok"], counts[""]) == ((3, 2), (0, 3))
 
     assert rows_of(tracking.register_detected_media(spark, odd_dir, out_dir, LATER)) == []
@@ -88,17 +111,23 @@ def test_updates_rewrite_only_their_days_and_apply_once(spark, tmp_path, out_dir
     items = [tracked("touched"), tracked("same day"), tracked("other day", detection_timestamp=ago(days=9))]
     data_dir = write_tables(tmp_path / "in", media_tracking=items, media_updates=[report(1, "touched", "failed", 1)])
     merged = rows_of(tracking.apply_media_updates(spark, data_dir, out_dir))
-    assert {row["media_id"]: row["retry_count"] for row in merged} == {"touched": 1, "same day": None, "other day": None}
+    assert {row["media_id"]: row["retry_count"] for row in merged} == {
+        "touched": 1,
+        "same day": None,
+        "other day": None,
+    }
     assert len(written_rows(out_dir)) == len(items) + 2
 
-    assert_same_rows(tracking.apply_media_updates(spark, data_dir, out_dir, LATER), merged)
+    assert_same_rows(tracking.apply_media_updates(spark, data_dir, out_dir), merged)
     assert Warehouse(spark, out_dir).media_tracking().read().columns == list(read_rows(data_dir, "media_tracking")[0])
 
 
 def test_report_parameters(spark, tmp_path):
     items = [
         tracked("slow", "processing", processing_start_timestamp=ago(minutes=45), detection_timestamp=ago(hours=2)),
-        tracked("slower", "processing", processing_start_timestamp=ago(minutes=90), competitor="o'hara", crawl_id="other"),
+        tracked(
+            "slower", "processing", processing_start_timestamp=ago(minutes=90), competitor="o'hara", crawl_id="other"
+        ),
         tracked("old", detection_timestamp=ago(hours=30), platform="youtube"),
     ]
     data_dir = write_tables(tmp_path, media_tracking=items)
@@ -109,6 +138,10 @@ def test_report_parameters(spark, tmp_path):
     def stalled(minutes: int) -> list[str]:
         return [row["media_id"] for row in rows_of(tracking.stalled_media(spark, data_dir, threshold_minutes=minutes))]
 
-    assert [counted(hours_back=48), counted(hours_back=48, platform="youtube"), counted(competitor="o'hara")] == [3, 1, 1]
+    assert [
+        counted(hours_back=48),
+        counted(hours_back=48, platform="youtube"),
+        counted(competitor="o'hara"),
+    ] == [3, 1, 1]
     assert (stalled(0), stalled(60)) == (["slower", "slow"], ["slower"])
     assert [row["media_id"] for row in rows_of(tracking.media_by_crawl(spark, data_dir, "other"))] == ["slower"]

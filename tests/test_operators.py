@@ -31,8 +31,15 @@ def _all(groups: dict[str, list[dict]]) -> list[dict]:
 
 
 def test_running_totals_cross_slices(spark, skewed):
-    expected = [row | {"total": total} for rows in skewed.values() for row, total in zip(rows, accumulate(row["weight"] for row in rows))]
-    assert_same_rows(ordering.running_total(frame(spark, _all(skewed)), "total", ["name"], "place", "place div 25", "weight"), expected)
+    expected = [
+        row | {"total": total}
+        for rows in skewed.values()
+        for row, total in zip(rows, accumulate(row["weight"] for row in rows))
+    ]
+    assert_same_rows(
+        ordering.running_total(frame(spark, _all(skewed)), "total", ["name"], "place", "place div 25", "weight"),
+        expected,
+    )
 
 
 def test_ranges_split_a_global_order(spark, skewed):
@@ -46,9 +53,13 @@ def test_ranges_split_a_global_order(spark, skewed):
 
 def test_predecessors_cross_slices(spark, skewed):
     expected = [
-        row | {"previous": before and {"place": before["place"]}} for rows in skewed.values() for before, row in zip([None, *rows], rows)
+        row | {"previous": before and {"place": before["place"]}}
+        for rows in skewed.values()
+        for before, row in zip([None, *rows], rows)
     ]
-    assert_same_rows(ordering.with_previous(frame(spark, _all(skewed)), ["place"], ["name"], "place", "place div 12"), expected)
+    assert_same_rows(
+        ordering.with_previous(frame(spark, _all(skewed)), ["place"], ["name"], "place", "place div 12"), expected
+    )
 
 
 def test_medians_are_exact(spark, skewed):
@@ -60,10 +71,12 @@ def test_medians_are_exact(spark, skewed):
     assert_same_rows(ordering.medians(sized, "middle", ["name", "size"], "weight", "size"), expected)
 
 
-def test_a_much_repeated_key_is_joined_in_many_tasks(spark):
+@pytest.mark.parametrize("max_listed", [2, 100])
+def test_a_much_repeated_key_is_joined_in_many_tasks(spark, max_listed):
     many = frame(spark, [{"path": "hot" if number < 600 else f"p{number}", "number": number} for number in range(603)])
     large = frame(spark, [{"path": path, "content": path * 2} for path in ("hot", "p600", "p601", "unused")])
-    joined = rows_of(join_spreading_repeats(many, large, "path").withColumn("task", F.spark_partition_id()))
+    spread = join_spreading_repeats(many, large, "path", max_listed=max_listed)
+    joined = rows_of(spread.withColumn("task", F.spark_partition_id()))
     assert sorted(row["number"] for row in joined) == list(range(602))
     assert all(row["content"] == row["path"] * 2 for row in joined)
     assert max(Counter(row["task"] for row in joined).values()) < 300
@@ -71,7 +84,13 @@ def test_a_much_repeated_key_is_joined_in_many_tasks(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(5).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (2000, 2001), (2001, 2000), (3000, 3000)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((1500, leaf) for leaf in range(1000, 1200)),
+        (2000, 2001),
+        (2001, 2000),
+        (3000, 3000),
+    ]
     members = defaultdict(set)
     for row in rows_of(graph.connected_components(frame(spark, [{"source": a, "target": b} for a, b in links]))):
         members[row["component"]].add(row["node"])
@@ -80,7 +99,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 @pytest.mark.parametrize("score", [text_scores.detect_languages, text_scores.score_sentiment])
 def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, data_dir, score):
-    posts, words = stored_rows(spark, data_dir, "platform", "row_id", "post_text"), read_table(spark, data_dir, "lexicon")
+    posts, words = stored_rows(spark, data_dir, "platform", "row_id", "post_text"), read_table(
+        spark, data_dir, "lexicon"
+    )
     assert_same_rows(score(posts, words, inline_limit=10), rows_of(score(posts, words)))
 
 
@@ -88,6 +109,11 @@ def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, data_dir, sc
 def test_which_posts_are_new(spark, within_batch, expected):
     listed = [("a", "tiktok", "stored"), ("a", "tiktok", "new"), ("b", "tiktok", "new"), ("a", "tiktok", None)]
     listed += [("c", "youtube", "stored"), ("no ids", "tiktok", None), ("no ids", "tiktok", None)]
-    candidates = frame(spark, [dict(zip(("crawl_id", "platform", "post_id"), post), row_id=row_id) for row_id, post in enumerate(listed)])
-    marked = dedup.mark_new_posts(candidates, frame(spark, [{"platform": "tiktok", "post_id": "stored"}] * 2), within_batch)
+    candidates = frame(
+        spark,
+        [dict(zip(("crawl_id", "platform", "post_id"), post), row_id=row_id) for row_id, post in enumerate(listed)],
+    )
+    marked = dedup.mark_new_posts(
+        candidates, frame(spark, [{"platform": "tiktok", "post_id": "stored"}] * 2), within_batch
+    )
     assert sorted(row["row_id"] for row in rows_of(marked) if row["is_new"]) == expected

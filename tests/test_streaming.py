@@ -13,7 +13,18 @@ from crawlweave.sinks.table import KeyedTable
 from crawlweave.streaming import jobs
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
-from tests.support import add_file, ago, assert_same_rows, envelope, json_lines, query, read_rows, rows_of, write_tables, written_rows
+from tests.support import (
+    add_file,
+    ago,
+    assert_same_rows,
+    envelope,
+    json_lines,
+    query,
+    read_rows,
+    rows_of,
+    write_tables,
+    written_rows,
+)
 
 
 def _stop_after(monkeypatch, owner: type, method: str) -> None:
@@ -78,10 +89,14 @@ def test_a_repeated_batch_and_a_late_redelivery_add_nothing(spark, tmp_path, out
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         _stop_after(patch, CrawlLoader, "load")
         jobs.stream_ingest_crawls(spark, data_dir, out_dir)
-    add_file(data_dir, "push_envelopes", [envelope(1, crawl_event("a", "tiktok")), envelope(2, crawl_event("b", "tiktok"))])
+    add_file(
+        data_dir, "push_envelopes", [envelope(1, crawl_event("a", "tiktok")), envelope(2, crawl_event("b", "tiktok"))]
+    )
 
     posts = rows_of(jobs.stream_ingest_crawls(spark, data_dir, out_dir))
-    assert sorted((row["gcs_path"], row["position"]) for row in posts) == [(path, place) for path in "ab" for place in range(3)]
+    assert sorted((row["gcs_path"], row["position"]) for row in posts) == [
+        (path, place) for path in "ab" for place in range(3)
+    ]
     outputs = Path(out_dir)
     outcomes = {row["delivery_id"]: row["outcome"] for row in written_rows(outputs / "delivery_outcomes")}
     assert outcomes == {5: "completed", 1: "duplicate", 2: "completed"}
