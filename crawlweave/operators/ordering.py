@@ -19,7 +19,7 @@ _VALUES_PER_SLICE = 65536
 
 
 def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(partition) or 'true'} ORDER BY {order} {frame})"
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
 
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -30,6 +30,23 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number all rows from 1 with a single shuffle; only the size of each sorted partition is collected."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids are consecutive within a partition. Writing the rows pins them and the sampled bounds down.
+    ids = {RANGE: F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    pinned = materialize(in_order.withColumns(ids), "sorted")
+    ranges = {
+        part: (first, size) for part, first, size in pinned.groupBy(RANGE).agg(F.min("_id"), F.count("*")).collect()
+    }
+    shifts, reached = [], 0
+    for part in range(max(ranges, default=0) + 1):
+        first, size = ranges.get(part, (0, 0))
+        shifts.append(reached + 1 - first)
+        reached += size
+    return pinned.selectExpr(*rows.columns, f"_id + {sql.constant(shifts, 'array<bigint>')}[{RANGE}] AS {name}")
+
+
 def running_total(
     rows: DataFrame, name: str, group: Sequence[str], order: str, slices: str, weight: str = "1L"
 ) -> DataFrame:

@@ -42,7 +42,8 @@ def archive_by_upload_date(
 ) -> DataFrame:
     """Archive the mapped posts of crawls that are not archived yet, and return the manifest of the whole archive.
 
-    The manifest is counted from the written files, so it lists only what is really there.
+    The manifest is counted from the written files, so it lists only what is really there. As
+    stored in ``archive_manifest``, it also has the path of each folder.
     """
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
@@ -64,7 +65,7 @@ def archive_by_upload_date(
 
         archive.append(union_all(for_each_platform(spark, lines)))
     complete_manifest()
-    return manifest.read()
+    return manifest.read().drop("folder")
 
 
 def replay_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlweave.functions import metrics, sql
 from crawlweave.operators.grouping import by_summary_level, top_per_group, union_all
-from crawlweave.operators.ordering import RANGE, in_ranges, running_total
+from crawlweave.operators.ordering import numbered
 from crawlweave.platforms import FACEBOOK, PLATFORMS, TIKTOK, YOUTUBE, Platform, by_platform
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sources.stored_posts import NEWEST_LAST, POST_KEY, stored_rows
@@ -198,10 +198,8 @@ def top_ads(spark: SparkSession, data_dir: str, minimum_rate: float = 0.01) -> D
             total_engagement=metrics.tiktok_engagement(post), engagement_rate=metrics.tiktok_engagement_rate(post)
         ),
     )
-    ranged = in_ranges(
-        ads.where(f"engagement_rate > {sql.literal(minimum_rate)}"), F.desc("total_engagement"), "row_id"
-    )
-    ranked = running_total(ranged, "ad_rank", [], "total_engagement DESC, row_id", RANGE)
+    good_ads = ads.where(f"engagement_rate > {sql.literal(minimum_rate)}")
+    ranked = numbered(good_ads, "ad_rank", F.desc("total_engagement"), "row_id")
     return ranked.select("row_id", "ad_rank", *ads.columns[1:])
 
 

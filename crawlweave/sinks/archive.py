@@ -16,11 +16,13 @@ LEVELS = ("platform", *CONTEXT_LEVELS, *DATE_LEVELS)
 _CONTEXT_FOLDERS = {name: f"if({name} <> '', {name}, 'unknown')" for name in CONTEXT_LEVELS}
 _MAX_FOLDER_BYTES = 240
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = sql.literal(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
+
 
 def _folder_safe(name: str) -> str:
-    # Spark escapes '/', '=' and the like with three bytes each. A name that is then too long for a
-    # folder, or holds a NUL, would fail the whole write, so its folder is named by its hash.
-    escaped_bytes = rf"octet_length({name}) + 2 * regexp_count({name}, '[\\p{{Punct}}\\p{{Cntrl}}]')"
+    """A name too long for a folder, or with a NUL, would fail the whole write; its hash stands in for it."""
+    escaped_bytes = f"octet_length({name}) + 2 * regexp_count({name}, {_ESCAPED})"
     return f"if({escaped_bytes} > {_MAX_FOLDER_BYTES} OR contains({name}, chr(0)), md5({name}), {name})"
 
 
@@ -32,6 +34,16 @@ def folder_levels(day: str) -> dict[str, str]:
     return _CONTEXT_FOLDERS | {name: times.date_label(day, pattern) for name, pattern in DATE_LEVELS.items()}
 
 
+def folder_path() -> str:
+    """From a row's folder levels, the path of that folder within a load."""
+    escape = f"if(sign RLIKE {_ESCAPED}, concat('%', hex(sign)), sign)"
+    steps = (
+        f"concat('{level}=', array_join(transform(split({value}, ''), sign -> {escape}), ''))"
+        for level, value in _LAYOUT.partition_by.items()
+    )
+    return f"concat_ws('/', {', '.join(steps)})"
+
+
 def archive_lines(rows: DataFrame, platform: str, day: str) -> DataFrame:
     """Each row as one JSON line, with its folder. The line holds every column, so folders lose nothing."""
     return rows.select(
@@ -47,6 +59,7 @@ def manifest(lines: DataFrame) -> DataFrame:
         *sql.named(
             crawl_groups="count(*) OVER (PARTITION BY crawl_id)",
             crawl_records="sum(record_count) OVER (PARTITION BY crawl_id)",
+            folder=folder_path(),
         ),
     )
 

@@ -61,13 +61,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return any(Folder(spark, path).exists() for path in (table_path(data_dir, name), f"{data_dir}/{name}"))
+    return Folder(spark, table_path(data_dir, name)).exists() or bool(Table(spark, f"{data_dir}/{name}").loads())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns, which spares reading file footers."""
     written = Table(configure(spark), f"{data_dir}/{name}")
-    if written.folder.exists():
+    if written.loads():
         rows = written.read()
         absent = (column for column in StructType.fromDDL(SCHEMAS[name]) if column.name not in rows.columns)
         return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
@@ -77,13 +77,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with every column its files have, for copies and layout checks."""
     written = Table(configure(spark), f"{data_dir}/{name}")
-    return written.read() if written.folder.exists() else spark.read.parquet(table_path(data_dir, name))
+    return written.read() if written.loads() else spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    # By default the source would ignore a file that turns up a week older than the newest one.
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Table(spark, f"{data_dir}/{name}").loads():
+        return reader.parquet(f"{data_dir}/{name}", recursiveFileLookup=True)
     # The file source insists on a folder unless it is given a pattern, so this one matches just the table.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

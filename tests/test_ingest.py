@@ -11,6 +11,7 @@ from crawlweave.plans import ingest, intake, reports
 from crawlweave.platforms import PLATFORM_BY_NAME, PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.warehouse import Warehouse
+from crawlweave.streaming.jobs import stream_processing_alerts
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
 from tests.support import ago, assert_same_rows, envelope, json_lines, rows_of, write_tables, written_rows
@@ -53,7 +54,13 @@ def test_tables_archive_and_manifest_receive_every_processed_post(ingested):
     stored = [row for platform in PLATFORMS for row in written_rows(out_dir / platform.table)]
     assert Counter(row["delivery_id"] for row in stored) == expected
     assert Counter(line["delivery_id"] for line in json_lines(out_dir / "archive")) == expected
-    assert sum(row["record_count"] for row in written_rows(out_dir / "archive_manifest")) == expected.total()
+
+    listed, found = Counter(), Counter()
+    for row in written_rows(out_dir / "archive_manifest"):
+        listed[row["folder"]] += row["record_count"]
+    for path in out_dir.glob("archive/load=*/**/part-*"):
+        found["/".join(path.parts[-8:-1])] += len(path.read_bytes().splitlines())
+    assert listed == found
 
 
 def test_every_link_is_requested_and_every_attempt_is_logged_and_announced(ingested):
@@ -80,6 +87,12 @@ def test_reports_run_on_the_ingested_tables(spark, ingested):
     assert sum(row["total_posts"] for row in profiles) == sum(row["processed_posts"] for row in outcomes)
 
 
+def test_the_alert_stream_follows_the_ingested_log(spark, ingested):
+    outcomes, out_dir = ingested
+    (hour,) = rows_of(stream_processing_alerts(spark, str(out_dir)))
+    assert hour["failures"] == sum(row["outcome"] == "failed" for row in outcomes)
+
+
 def test_a_restart_completes_a_stopped_load_without_doubling_it(spark, one_crawl, out_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Archive, "append", lambda *_: 1 / 0)

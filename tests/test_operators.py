@@ -14,6 +14,8 @@ from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, session_settings
 
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="module")
 def skewed() -> dict[str, list[dict]]:
@@ -42,13 +44,20 @@ def test_running_totals_cross_slices(spark, skewed):
     )
 
 
-def test_ranges_split_a_global_order(spark, skewed):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranged = ordering.in_ranges(frame(spark, _all(skewed)), F.desc("weight"), "place")
-    numbered = rows_of(ordering.running_total(ranged, "number", [], "weight DESC, place", ordering.RANGE))
-    assert max(Counter(row[ordering.RANGE] for row in numbered).values()) < len(numbered) / 4
-    numbered.sort(key=lambda row: (-row["weight"], row["place"]))
-    assert [row["number"] for row in numbered] == list(range(1, 401))
+def test_ranges_split_a_hot_group(spark, skewed):
+    with session_settings(spark, MANY_PARTITIONS):
+        ranged = ordering.in_ranges(frame(spark, _all(skewed)), "name", F.desc("place"))
+    counted = ordering.running_total(ranged, "number", ["name"], "place DESC", ordering.RANGE)
+    assert max(Counter(row[ordering.RANGE] for row in rows_of(ranged)).values()) < len(skewed["hot"]) / 3
+    expected = [row | {"number": len(rows) - index} for rows in skewed.values() for index, row in enumerate(rows)]
+    assert_same_rows(counted.drop(ordering.RANGE), expected)
+
+
+def test_numbering_crosses_partitions(spark, skewed):
+    with session_settings(spark, MANY_PARTITIONS):
+        actual = ordering.numbered(frame(spark, _all(skewed)), "number", F.desc("weight"), "place")
+    in_order = sorted(_all(skewed), key=lambda row: (-row["weight"], row["place"]))
+    assert_same_rows(actual, [row | {"number": number} for number, row in enumerate(in_order, start=1)])
 
 
 def test_predecessors_cross_slices(spark, skewed):
