@@ -13,11 +13,14 @@ from crawlweave.plans import (
     language,
     loading,
     mapped_posts,
+    mapping_checks,
     media,
     operations,
     reports,
+    reshaping,
     table_layouts,
     tracking,
+    tracking_reports,
     trends,
 )
 from crawlweave.streaming import jobs as streaming
@@ -27,11 +30,14 @@ JOB_MODULES = (
     streaming,
     intake,
     mapped_posts,
+    mapping_checks,
     loading,
+    reshaping,
     archiving,
     table_layouts,
     media,
     tracking,
+    tracking_reports,
     reports,
     operations,
     trends,

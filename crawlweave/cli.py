@@ -8,12 +8,17 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from crawlweave.catalog import JOBS
+from crawlweave.mapping.config import UnknownMapping
+from crawlweave.operators.small_tables import TooManyRows
 from crawlweave.session import build_session
 from crawlweave.views import run_sql
 
+log = logging.getLogger(__name__)
+
 COMMANDS = {**JOBS, "sql": run_sql}
 
 _TEXT_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
@@ -31,7 +36,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     elif parameter.name == "run_time":
         now = datetime.now(timezone.utc).replace(microsecond=0)
         parser.add_argument(
-            option, type=_TEXT_READERS[kind], default=now, help="default: now; repeat it to resume a run"
+            option, type=_TEXT_READERS[kind], default=now, help="default: now"
         )
     else:
         parser.add_argument(
@@ -65,9 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crawlweave").setLevel(logging.INFO)
     if "run_time" in options:
-        print(f"run time: {options['run_time'].isoformat()}", file=sys.stderr)
-    result = COMMANDS[command](build_session(master), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=40)
+        log.info("run time: %s", options["run_time"].isoformat())
+    try:
+        result = COMMANDS[command](build_session(master), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=40)
+    except (AnalysisException, FileNotFoundError, TooManyRows, UnknownMapping) as problem:
+        sys.exit(f"crawlweave {command}: {str(problem).strip().splitlines()[0]}")

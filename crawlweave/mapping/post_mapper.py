@@ -1,7 +1,6 @@
 """The mappings, rules and run time of one run, bundled."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -11,8 +10,7 @@ from crawlweave.mapping.config import FieldMapping, MappingCatalog, read_mapping
 from crawlweave.mapping.mapper import map_posts
 from crawlweave.mapping.rules import Rules, standard_rules
 from crawlweave.operators.text_scores import Lexicon
-from crawlweave.platforms import PLATFORMS, Platform, by_platform
-from crawlweave.session import run_together, staged
+from crawlweave.platforms import Platform, by_platform
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
 from crawlweave.sources.tables import has_table, read_table
 
@@ -62,15 +60,3 @@ class PostMapper:
         """The fully mapped posts among the records that belong to this platform."""
         own = records.where(f"platform = '{platform.name}'")
         return map_posts(own, self.mapping(platform), self.rules, self.run_time, keep, extra)
-
-
-@contextmanager
-def split_by_platform(records: DataFrame) -> Iterator[DataFrame]:
-    """Stage the records in a folder per platform, so that each platform's mapping reads only its own."""
-    with staged(records, "records", partition_by=["platform"]) as split:
-        yield split
-
-
-def for_each_platform(spark: SparkSession, action: Callable[[Platform], object]) -> list:
-    """Run an action for all platforms side by side."""
-    return run_together(spark, [lambda platform=platform: action(platform) for platform in PLATFORMS])

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import payload
-from crawlweave.mapping.post_mapper import PostMapper, for_each_platform, split_by_platform
+from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.platforms import PLATFORMS, Platform
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.archive import archive_lines

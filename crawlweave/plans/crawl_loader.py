@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import payload, sql, times
-from crawlweave.mapping.post_mapper import PostMapper, for_each_platform
+from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import lifecycle, media_requests, tracking
 from crawlweave.operators.dedup import dedup_key, mark_new_posts
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.joins import join_spreading_repeats
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
+from crawlweave.operators.per_platform import for_each_platform
 from crawlweave.platforms import Platform, is_supported
 from crawlweave.session import cached, run_together
 from crawlweave.sinks import archive
@@ -56,11 +57,11 @@ class CrawlLoader:
         skip_stored_posts: bool = False,
     ):
         self.spark = spark
-        self.data_dir = data_dir
         self.run_time = run_time
         self.skip_redeliveries = skip_redeliveries
         self.skip_stored_posts = skip_stored_posts
         self.mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
+        self.files = read_table(spark, data_dir, "raw_files").select("gcs_path", "content")
         self.warehouse = Warehouse(spark, out_dir)
         self.deliveries = self.warehouse.table("deliveries")
         self.outcomes = self.warehouse.table("delivery_outcomes")
@@ -68,14 +69,24 @@ class CrawlLoader:
 
     def load(self, envelopes: DataFrame, name: str) -> None:
         """Process the deliveries and commit every output under the name."""
-        started = time.monotonic()
-        files = read_table(self.spark, self.data_dir, "raw_files").select("gcs_path", "content")
-        screened = self._screen(envelopes, files)
+        screened = self._screen(envelopes)
         self.deliveries.append(self._mark_redeliveries(screened) if self.skip_redeliveries else screened, name)
+        self._complete(name)
+
+    def catch_up(self, envelopes: DataFrame) -> None:
+        """Complete the loads that were stopped, then process the deliveries that no load has seen."""
+        finished = {load.name for load in self.outcomes.loads()}
+        begun = self.deliveries.loads()
+        for load in begun:
+            if load.name not in finished:
+                self._complete(load.name)
+        self.load(self.deliveries.without_known(envelopes, ["delivery_id"]), f"events-{len(begun) + 1}")
+
+    def _complete(self, name: str) -> None:
+        started = time.monotonic()
         deliveries = self.deliveries.read_load(name)
-
         accepted = deliveries.where("verdict = 'accepted'").select("delivery_id", "crawl_date", *EVENT_FIELDS)
-        records = file_posts(join_spreading_repeats(accepted, files, "gcs_path"))
+        records = file_posts(join_spreading_repeats(accepted, self.files, "gcs_path"))
         posts = open_payloads(records, _POST_FACTS.values()).select(
             "delivery_id", "position", *CRAWL_CONTEXT, *sql.named(_POST_FACTS)
         )
@@ -85,8 +96,10 @@ class CrawlLoader:
                 self.spark, [lambda: self._store(records, posts, name), lambda: self._try_media(posts, name)]
             )
             self._report(outcomes, name, int(time.monotonic() - started), media_error)
+            # The outcomes come last, as they mark the load as finished.
+            self.outcomes.append(outcomes, name)
 
-    def _screen(self, envelopes: DataFrame, files: DataFrame) -> DataFrame:
+    def _screen(self, envelopes: DataFrame) -> DataFrame:
         """Give each delivery a ``verdict``: accepted, or else rejected or failed with its ``reason`` and body."""
         failure = sql.label(
             {
@@ -98,7 +111,7 @@ class CrawlLoader:
         verdict = sql.label({"rejected": "reject_reason IS NOT NULL", "failed": "reason IS NOT NULL"}, "accepted")
         return (
             decode_envelopes(envelopes)
-            .join(files.selectExpr("gcs_path", "true AS has_file"), "gcs_path", "left")
+            .join(self.files.selectExpr("gcs_path", "true AS has_file"), "gcs_path", "left")
             .select(
                 "delivery_id",
                 "received_at",
@@ -183,7 +196,7 @@ class CrawlLoader:
         )
 
     def _report(self, outcomes: DataFrame, name: str, seconds: int, media_error: str | None) -> None:
-        """Record and log how each delivery ended, and tell other services."""
+        """Log how each attempt ended, note the loaded files, and tell other services."""
         failed_step = sql.label({"map": "reason = 'unsupported_platform'", "read": "reason IS NOT NULL"})
         attempts = outcomes.where("outcome IN ('completed', 'failed')").select(
             "*", *sql.named(failed_step=failed_step, error_message="reason")
@@ -213,7 +226,6 @@ class CrawlLoader:
         run_together(
             self.spark,
             [
-                lambda: self.outcomes.append(outcomes, name),
                 lambda: self.loaded_files.upsert(loaded, name),
                 lambda: self.warehouse.processing_log().append(union_all(entries), name),
                 lambda: self.warehouse.outbox("lifecycle").append(union_all([ended, inserted]), name),

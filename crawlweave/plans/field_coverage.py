@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
-from crawlweave.mapping.config import read_mappings
+from crawlweave.mapping.config import UnknownMapping, read_mappings
 from crawlweave.operators.field_paths import profile_paths
 from crawlweave.operators.grouping import top_per_group
 from crawlweave.operators.small_tables import constant_rows
@@ -92,6 +92,8 @@ def suggest_field_mappings(
     top: int = 20,
 ) -> DataFrame:
     """Propose mapping entries for a platform's best-filled unmapped fields, and write them as JSON."""
+    if platform not in PLATFORM_BY_NAME:
+        raise UnknownMapping(f"the platform must be one of {', '.join(PLATFORM_BY_NAME)}, not {platform!r}")
 
     def by_prefix(choice: int) -> str:
         return sql.first_match(

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import json_values, sql, times
-from crawlweave.mapping.post_mapper import PostMapper, for_each_platform
+from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.lifecycle import lifecycle_messages
+from crawlweave.operators.per_platform import for_each_platform
 from crawlweave.plans.crawl_loader import DELIVERED_POST_COLUMNS, CrawlLoader
 from crawlweave.platforms import Platform, is_supported
 from crawlweave.session import cached
@@ -33,11 +34,12 @@ def ingest_crawl_events(
     table, and each attempt to the processing log and the lifecycle outbox. Bad deliveries are kept
     with a reason and never affect the others. Unless told to skip them, it loads a redelivered
     file again, and appends posts that the tables hold already.
+
+    Run again on the same ``out_dir``, it finishes a stopped run and then takes only the new deliveries.
     """
     loader = CrawlLoader(spark, data_dir, out_dir, run_time, skip_redeliveries, skip_stored_posts)
-    name = load_name(run_time, "events")
-    loader.load(read_table(spark, data_dir, "push_envelopes"), name)
-    return loader.outcomes.read_load(name).select(
+    loader.catch_up(read_table(spark, data_dir, "push_envelopes"))
+    return loader.outcomes.read().select(
         "delivery_id", "crawl_id", "outcome", "status_code", "processed_posts", "archive_groups", "media_count"
     )
 
@@ -66,7 +68,8 @@ def ingest_inline_events(
 
         def append(platform: Platform) -> DataFrame:
             table = warehouse.posts(mapper.mapping(platform))
-            table.append(mapper.map(records, platform, ["delivery_id", "position"], DELIVERED_POST_COLUMNS), name)
+            unseen = table.without_known(records, ["delivery_id"])
+            table.append(mapper.map(unseen, platform, ["delivery_id", "position"], DELIVERED_POST_COLUMNS), name)
             returned = ("delivery_id", "position", "platform", "crawl_id", "competitor", "brand", "crawl_date", "id")
             return common_columns(table.read_load(name), platform, (*returned, "posted_at", "post_text", "likes"))
 

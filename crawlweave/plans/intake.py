@@ -1,13 +1,10 @@
 """Checks on what has arrived, before anything is loaded: envelopes, files, records and their dates."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import json_values, payload, sql, text, times
 from crawlweave.operators.grouping import by_summary_level
 from crawlweave.platforms import PLATFORMS, is_supported
-from crawlweave.settings import DEFAULT_RUN_TIME, load_name
 from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import EVENT_FIELDS, decode_envelopes
@@ -16,13 +13,11 @@ from crawlweave.sources.raw_posts import IS_OBJECT, open_payloads, supported_cra
 from crawlweave.sources.tables import read_table
 
 
-def decode_push_envelopes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def decode_push_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every delivery into a crawl event, and quarantine the others with their body and reason."""
     decoded = decode_envelopes(read_table(spark, data_dir, "push_envelopes"))
     rejected = decoded.where("reject_reason IS NOT NULL").select("delivery_id", "received_at", "reject_reason", "body")
-    Warehouse(spark, out_dir).table("rejected_deliveries").append(rejected, load_name(run_time, "decode"))
+    Warehouse(spark, out_dir).table("rejected_deliveries").replace(rejected)
     return decoded.select("delivery_id", "reject_reason", "message_id", "event_time", *EVENT_FIELDS)
 
 
@@ -75,9 +70,7 @@ def detect_post_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_raw_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
+def quarantine_raw_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the records that cannot be mapped, and return them with the reason.
 
     One pass writes ``screened_posts``, with a folder per reason and one for the kept records.
@@ -99,15 +92,14 @@ def quarantine_raw_posts(
     )
 
     warehouse = Warehouse(spark, out_dir)
-    name = load_name(run_time, "screen")
     layout = Layout({"state": "if(reason = 'none', 'kept', 'quarantined')", "reason": "reason"}, rebalance=False)
     screened = warehouse.table("screened_posts", layout)
-    screened.append(judged, name)
-    written = screened.read_load(name)
+    screened.replace(judged)
+    written = screened.read()
     counts = written.groupBy("crawl_id").agg(
         *sql.named(kept="count_if(reason = 'none')", dropped="count_if(reason <> 'none')")
     )
-    warehouse.table("screening_counts").append(counts, name)
+    warehouse.table("screening_counts").replace(counts)
     return written.where("reason <> 'none'")
 
 

@@ -1,4 +1,4 @@
-"""Loading landed crawls into tables: appended, merged, nested, or in one cross-platform shape."""
+"""Incremental loads: matching landed posts with stored ones, then appending or merging them."""
 
 import uuid
 from datetime import datetime
@@ -6,48 +6,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlweave.functions import json_values, lists, media, numbers, payload, sql, text, times
+from crawlweave.functions import payload, sql, text
 from crawlweave.mapping.layout import table_schema
-from crawlweave.mapping.mapper import post_key
-from crawlweave.mapping.post_mapper import PostMapper, for_each_platform, split_by_platform
+from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.dedup import dedup_key, mark_new_posts, merge_changes
-from crawlweave.operators.grouping import explode_records, union_all
+from crawlweave.operators.grouping import union_all
 from crawlweave.operators.lifecycle import TARGET_TABLE
-from crawlweave.platforms import FACEBOOK, PLATFORMS, YOUTUBE, Platform
+from crawlweave.operators.per_platform import for_each_platform, split_by_platform
+from crawlweave.platforms import PLATFORMS, Platform
 from crawlweave.session import cached, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME, load_name
-from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, common_columns, newest_rows, stored_rows
 from crawlweave.sources.tables import has_table, read_table, read_whole_table
 
-# The columns of the stored tables that hold JSON text.
-JSON_COLUMNS = ((FACEBOOK, ("reactions_by_type", "attachments")), (YOUTUBE, ("description_links",)))
-
-# The cross-platform column list, and what a null becomes in each column.
-CONFORMED_COLUMNS = {
-    "post_id": "''",
-    "crawl_id": "''",
-    "snapshot_id": "''",
-    "competitor": "''",
-    "brand": "''",
-    "category": "''",
-    "crawl_date": "NULL",
-    "posted_at": "NULL",
-    "grouped_date": "NULL",
-    "post_text": "''",
-    "hashtags": "array()",
-    "account_id": "''",
-    "account_name": "''",
-    "verified": "false",
-    "followers": "0L",
-    "likes": "0L",
-    "comments": "0L",
-    "shares": "0L",
-    "views": "0L",
-}
-
 
 def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed posts that are stored already, with how often each occurs on either side."""
@@ -141,125 +114,3 @@ def upsert_current_posts(
 
     action = f"if(merge_id = {sql.literal(merge_id)}, merge_action, 'kept') AS merge_action"
     return table.read().selectExpr(*POST_KEY, action, "crawl_id", "crawl_date", "likes", "comments", "views")
-
-
-def _nested_facebook_fields(run_time: datetime) -> dict[str, str]:
-    def count(key: str) -> str:
-        return numbers.safe_int(payload.value(key))
-
-    def has_attachment(types: tuple[str, ...]) -> str:
-        return f"exists(attachments, item -> {media.has_type('item.type', types)})"
-
-    engagement = sql.struct(
-        likes=count("likes"),
-        comments=count("num_comments"),
-        shares=count("num_shares"),
-        reactions="summary.reactions",
-        reactions_by_type="summary.reactions_by_type",
-    )
-    reactions = lists.parse_reaction_types(payload.value("count_reactions_type"))
-    attached = sql.struct(
-        media_count="bigint(size(attachments))",
-        has_video=has_attachment(media.VIDEO_TYPES),
-        has_image=has_attachment(media.IMAGE_TYPES),
-        attachments="attachments",
-    )
-    return {
-        "id": post_key(payload.text("post_id")),
-        "post_id": payload.text("post_id"),
-        "post_url": payload.text("url"),
-        "post_content": text.remove_extra_whitespace(text.clean_text(payload.text("content"))),
-        "hashtags": lists.normalize_hashtags(payload.value("hashtags")),
-        "page_name": payload.text("page_name"),
-        "date_posted": times.parse_iso_timestamp(payload.text("date_posted"), run_time),
-        "processed_date": sql.literal(run_time),
-        "engagement_metrics": sql.let(
-            "summary", sql.let("listed", reactions, lists.reaction_summary("listed", count("likes"))), engagement
-        ),
-        "media_metadata": sql.let("attachments", lists.parse_attachments(payload.value("attachments")), attached),
-        "page_metadata": sql.struct(
-            page_address=lists.extract_address_from_about(payload.value("about")),
-            page_reviews_score=numbers.safe_float(payload.value("page_reviews_score")),
-            page_reviewers_count=count("page_reviewers_amount"),
-        ),
-    }
-
-
-def load_nested_posts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Load facebook posts into ``nested_posts``, where engagement, media and page details are records."""
-    layout = Layout.by_day("date_posted", "platform", "competitor", "brand", "page_name")
-    table = Warehouse(spark, out_dir).table("nested_posts", layout)
-    posts = usable_posts(spark, data_dir, FACEBOOK, **_nested_facebook_fields(run_time))
-    table.append(table.without_known(posts, ["crawl_id"]))
-    return table.read().select("row_id", "id", "engagement_metrics", "media_metadata", "page_metadata")
-
-
-def load_media_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Add a pending row to ``media_files`` for every facebook attachment, and return that table."""
-    posts = usable_posts(
-        spark,
-        data_dir,
-        FACEBOOK,
-        post_id=text.or_empty(payload.text("post_id")),
-        attachments=lists.attachment_slots(payload.value("attachments")),
-    )
-    layout = Layout.by_day("created_date", "media_type", "processing_status", one_day_per_load=True)
-    table = Warehouse(spark, out_dir).table("media_files", layout)
-    files = explode_records(table.without_known(posts, ["crawl_id"]), "attachments").selectExpr(
-        "row_id",
-        "position",
-        "id AS media_id",
-        "post_id",
-        "crawl_id",
-        "type AS media_type",
-        "url AS media_url",
-        "attachment_url",
-        "'pending' AS download_status",
-        "'pending' AS processing_status",
-        f"{sql.literal(run_time)} AS created_date",
-    )
-    table.append(files)
-    return table.read()
-
-
-def conform_stored_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild ``posts``: the rows of all platform tables in one column list, with defaults instead of nulls."""
-    rows = stored_rows(spark, data_dir, "platform", "row_id", *CONFORMED_COLUMNS)
-    defaults = {name: f"coalesce({name}, {default})" for name, default in CONFORMED_COLUMNS.items()}
-    table = Warehouse(spark, out_dir).table("posts", Layout.by_day("posted_at", "platform", "competitor", "brand"))
-    conformed = rows.select("platform", "row_id", *sql.named(id=post_key("post_id"), **defaults))
-    table.replace(conformed)
-    return table.read()
-
-
-def repair_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every JSON text column of the stored rows: valid values are kept, the rest become null."""
-
-    def cells(platform: Platform, names: tuple[str, ...]) -> DataFrame:
-        pairs = sql.array(sql.struct(column_name=sql.literal(name), content=name) for name in names)
-        rows = read_table(spark, data_dir, platform.table)
-        return rows.selectExpr(f"'{platform.name}' AS platform", "row_id", f"inline({pairs})")
-
-    kinds = {
-        "empty": f"NOT {text.is_filled('content')}",
-        "invalid": "parsed IS NULL",
-        "array": "element_count IS NOT NULL",
-        "object": json_values.is_object("parsed"),
-    }
-    return (
-        union_all(cells(platform, names) for platform, names in JSON_COLUMNS)
-        .select("*", sql.once("parsed", json_values.parse("content")))
-        .select("*", *sql.named(element_count=f"array_size({json_values.elements('parsed')})"))
-        .selectExpr(
-            "platform",
-            "row_id",
-            "column_name",
-            f"{sql.label(kinds, 'scalar')} AS json_kind",
-            "element_count",
-            "if(parsed IS NULL, NULL, trim(BOTH ' \\t\\r\\n' FROM content)) AS json_value",
-        )
-    )

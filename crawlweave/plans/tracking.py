@@ -1,33 +1,22 @@
-"""Keeping the media tracking table, and reporting on how downloads are going."""
+"""Keeping the media tracking table."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crawlweave.functions import sql, times
+from crawlweave.functions import sql
 from crawlweave.operators import tracking
-from crawlweave.operators.graph import connected_components
-from crawlweave.operators.grouping import by_summary_level
-from crawlweave.operators.joins import look_up, without_keys
+from crawlweave.operators.joins import without_keys
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
-from crawlweave.operators.media_requests import MAX_RETRIES
-from crawlweave.operators.ordering import RANGE, in_ranges, running_total
 from crawlweave.operators.small_tables import collect_at_most
-from crawlweave.session import cached, materialize
+from crawlweave.session import cached
 from crawlweave.settings import DEFAULT_RUN_TIME, load_name
 from crawlweave.sinks.table import DAY, Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.tables import read_table, read_whole_table
 
-DEFAULT_STALLED_MINUTES = 30
-
-# Avatars and banners belong to an account, so only these types tie posts together.
-POST_MEDIA_TYPES = ("video", "image", "thumbnail")
-
 _MAX_DAYS = 100_000
-_PROCESSING_MICROS = times.micros_between("processing_start_timestamp", "processing_end_timestamp")
 
 
 def _working_copy(warehouse: Warehouse, data_dir: str) -> Table:
@@ -102,214 +91,3 @@ def apply_media_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         "processing_metadata.file_size",
         "processing_metadata.storage_path",
     )
-
-
-def _recent_items(
-    spark: SparkSession, data_dir: str, run_time: datetime, hours_back: int, **wanted: str | None
-) -> DataFrame:
-    """Recently detected items, counted per platform, status and media type."""
-    conditions = [f"detection_timestamp >= {sql.literal(run_time - timedelta(hours=hours_back))}"]
-    conditions += [f"{column} = {sql.literal(value)}" for column, value in wanted.items() if value]
-    return (
-        read_table(spark, data_dir, "media_tracking")
-        .where(" AND ".join(conditions))
-        .groupBy("platform", "status", "media_type")
-        .agg(
-            *sql.named(
-                items="count(*)",
-                retried="count_if(retry_count > 0)",
-                timed=f"count({_PROCESSING_MICROS})",
-                seconds=f"sum({_PROCESSING_MICROS} div 1000000)",
-            )
-        )
-    )
-
-
-def tracking_statistics(
-    spark: SparkSession,
-    data_dir: str,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    hours_back: int = 24,
-    platform: str | None = None,
-    competitor: str | None = None,
-) -> DataFrame:
-    """Count recently detected media per platform and status, with mean processing time and retried items."""
-    recent = _recent_items(spark, data_dir, run_time, hours_back, platform=platform, competitor=competitor)
-    return recent.groupBy("platform", "status").agg(
-        *sql.named(
-            item_count="sum(items)",
-            avg_duration_seconds="try_divide(sum(seconds), sum(timed))",
-            retried_items="sum(retried)",
-            media_types="count(media_type)",
-        )
-    )
-
-
-def tracking_rollup(
-    spark: SparkSession,
-    data_dir: str,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    hours_back: int = 24,
-    platform: str | None = None,
-    competitor: str | None = None,
-) -> DataFrame:
-    """Roll recently detected media up by platform, by status and overall.
-
-    The mean time of each platform and status weighs in with all its items, timed or not, unless it is null or 0.
-    """
-    recent = _recent_items(spark, data_dir, run_time, hours_back, platform=platform, competitor=competitor)
-    pair = "OVER (PARTITION BY platform, status)"
-    with_means = recent.selectExpr("*", f"try_divide(sum(seconds) {pair}, sum(timed) {pair}) AS pair_mean")
-    return by_summary_level(with_means, platform="platform", status="status").agg(
-        *sql.named(
-            total_media="coalesce(sum(items), 0L)",
-            retried_items="coalesce(sum(retried), 0L)",
-            media_types="count(DISTINCT media_type)",
-            avg_duration_seconds="coalesce(try_divide(sum(pair_mean * items), sum(if(pair_mean <> 0, items, 0))), 0D)",
-        )
-    )
-
-
-def stalled_media(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, threshold_minutes: int | None = None
-) -> DataFrame:
-    """List the items that have been processing for the threshold or longer (none or 0 means 30), longest first."""
-    latest_start = run_time - timedelta(minutes=threshold_minutes or DEFAULT_STALLED_MINUTES)
-    elapsed = times.micros_between("processing_start_timestamp", sql.literal(run_time))
-    return (
-        read_table(spark, data_dir, "media_tracking")
-        .where(f"status = 'processing' AND processing_start_timestamp <= {sql.literal(latest_start)}")
-        .selectExpr(
-            "media_id",
-            "media_url",
-            "post_id",
-            "crawl_id",
-            "platform",
-            "competitor",
-            "processing_start_timestamp",
-            f"{elapsed} div 60000000 AS stalled_minutes",
-            "retry_count",
-            "error_message",
-        )
-        .orderBy("processing_start_timestamp", "media_id")
-    )
-
-
-def media_by_crawl(spark: SparkSession, data_dir: str, crawl_id: str | None = None) -> DataFrame:
-    """List the tracked media of every crawl, or of one, numbered from the newest detection; repeats share a place."""
-    items = read_table(spark, data_dir, "media_tracking")
-    if crawl_id is not None:
-        items = items.where(f"crawl_id = {sql.literal(crawl_id)}")
-    place = ["crawl_id", "detection_timestamp", "media_id"]
-    places = in_ranges(items.groupBy(*place).count(), "crawl_id", F.desc("detection_timestamp"), "media_id")
-    counted = running_total(places, "reached", ["crawl_id"], "detection_timestamp DESC, media_id", RANGE, "count")
-    return items.join(counted, place).selectExpr(
-        "crawl_id",
-        "reached - count + 1 AS list_position",
-        "media_id",
-        "media_url",
-        "media_type",
-        "status",
-        "detection_timestamp",
-        "retry_count",
-        "processing_metadata.storage_path",
-    )
-
-
-def crawl_media_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per crawl how many media items are done, still open, worth retrying or given up."""
-    # The smallest of these is an item's state: latest update, then most retries, then first status.
-    state = sql.struct(
-        age="-unix_micros(last_status_update)", spare_tries=f"{MAX_RETRIES} - coalesce(retry_count, 0)", status="status"
-    )
-    items = (
-        read_table(spark, data_dir, "media_tracking")
-        .groupBy("crawl_id", "media_id")
-        .agg(*sql.named(state=f"min({state})", updated_at="max(last_status_update)"))
-    )
-    return items.groupBy("crawl_id").agg(
-        *sql.named(
-            media_items="count(*)",
-            completed_items="count_if(state.status = 'completed')",
-            retryable_items="count_if(state.status = 'failed' AND state.spare_tries > 0)",
-            exhausted_items="count_if(state.status = 'failed' AND state.spare_tries <= 0)",
-            open_items="media_items - completed_items - retryable_items - exhausted_items",
-            completion_rate="completed_items / media_items",
-            finished_at="if(open_items + retryable_items = 0, max(updated_at), NULL)",
-        )
-    )
-
-
-def repeated_media_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the URLs that were downloaded more than once, and the bytes that one download would have saved."""
-    completed = read_table(spark, data_dir, "media_tracking").where("status = 'completed'")
-    # One pass reduces the rows both to distinct downloads and to distinct crawls of each URL.
-    reduced = (
-        completed.selectExpr(
-            "media_url", "media_id", "crawl_id", "detection_timestamp", "processing_metadata.file_size"
-        )
-        .groupingSets([["media_url", "media_id"], ["media_url", "crawl_id"]], "media_url", "media_id", "crawl_id")
-        .agg(*sql.named(size="coalesce(max(file_size), 0L)", detected="min(detection_timestamp)"))
-    )
-    download_size = "if(media_id IS NULL, NULL, size)"
-    urls = reduced.groupBy("media_url").agg(
-        *sql.named(
-            downloads="count(media_id)",
-            crawl_count="count(crawl_id)",
-            total_bytes=f"sum({download_size})",
-            wasted_bytes=f"sum({download_size}) - max({download_size})",
-            first_detected="min(detected)",
-        )
-    )
-    return urls.where("downloads >= 2")
-
-
-def approx_duration_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Estimate median and tail processing times of completed media; ranks are off by at most 1 / ``accuracy``."""
-    durations = (
-        read_table(spark, data_dir, "media_tracking")
-        .where("status = 'completed' AND processing_end_timestamp >= processing_start_timestamp")
-        .selectExpr("platform", "media_type", f"{_PROCESSING_MICROS} / 1000000 AS seconds")
-    )
-    quantiles = f"percentile_approx(seconds, array(0.5, 0.95, 0.99), {accuracy:d})"
-    return durations.groupBy("platform", "media_type").agg(
-        *sql.named(
-            item_count="count(*)",
-            p50_seconds=f"{quantiles}[0]",
-            p95_seconds=f"{quantiles}[1]",
-            p99_seconds=f"{quantiles}[2]",
-            max_seconds="max(seconds)",
-        )
-    )
-
-
-def shared_media_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group posts into campaigns: those that share a media URL, directly or through other posts.
-
-    Each URL links its posts to its smallest post, so a URL with n posts makes n edges rather than all pairs.
-    """
-    uses = (
-        read_table(spark, data_dir, "media_tracking")
-        .where(sql.is_in("media_type", POST_MEDIA_TYPES))
-        .select("platform", "post_id", "media_url")
-        .distinct()
-        .selectExpr("struct(platform, post_id) AS source", "media_url")
-    )
-    owners = uses.groupBy("media_url").agg(*sql.named(target="min(source)"))
-    edges = materialize(look_up(uses, owners, ["media_url"]).drop("media_url"), "shared-media")
-    posts = (
-        edges.groupBy(*sql.named(node="source"))
-        .agg(*sql.named(own_urls="count_if(source = target)"))
-        .join(connected_components(edges), "node", "left")
-        .selectExpr("node", "own_urls", "coalesce(component, node) AS component")
-    )
-    clusters = posts.groupBy("component").agg(
-        *sql.named(smallest="min(node)", cluster_posts="count(*)", cluster_urls="sum(own_urls)")
-    )
-    return look_up(posts, clusters, ["component"]).selectExpr(
-        "node.*",
-        "smallest.platform AS cluster_platform",
-        "smallest.post_id AS cluster_post_id",
-        "cluster_posts",
-        "cluster_urls",
-    )

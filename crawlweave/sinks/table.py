@@ -42,13 +42,15 @@ class Layout:
     """How rows are laid out: folder columns with their expressions, the sort order in files, and the format.
 
     Rebalancing gives a small partition one file and splits a hot one over many tasks. It costs a
-    shuffle, which a load with only a handful of partitions can do without.
+    shuffle, which a load with only a handful of partitions can do without. A table with ``keys``
+    has one row per key: that of the latest load which has the key.
     """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     rebalance: bool = True
+    keys: tuple[str, ...] = ()
 
     @classmethod
     def by_day(cls, column: str, *cluster_by: str, one_day_per_load: bool = False) -> "Layout":
@@ -92,8 +94,17 @@ def _widen(schema: StructType, rows: DataFrame) -> tuple[StructType, DataFrame]:
     return StructType([*schema, *(column for column in rows.schema if column.name not in schema.names)]), rows
 
 
+def _with_changes_applied(rows: DataFrame, keys: list[str], base: Load) -> DataFrame:
+    """The latest row of each key. The first load is the large one, and is not shuffled while the changes are few."""
+    columns = [name for name in rows.columns if name != "load"]
+    changes = rows.where(rows["load"] != base.label)
+    unchanged = rows.where(rows["load"] == base.label).join(changes.select(keys), keys, "left_anti")
+    changed = latest_per_key(changes, keys, ["load"], [name for name in columns if name not in keys])
+    return unchanged.select(columns).unionByName(changed)
+
+
 class Table:
-    """A folder of loads. One that is only appended to can also be read with plain ``spark.read``."""
+    """A folder of loads. Reading needs no ``layout``, as that is stored with each load."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
@@ -120,6 +131,14 @@ class Table:
         """Add the rows. Given a name, do so only if no load of that name is there yet."""
         self._commit("append", rows.schema, rows, name)
 
+    def upsert(self, rows: DataFrame, name: str | None = None, compact_after: int = 32) -> None:
+        """Insert or update rows of a table with keys by writing only them; now and then, fold all loads into one."""
+        if not self.layout.keys:
+            raise ValueError(f"{self.folder.path} has no keys")
+        self.append(rows, name)
+        if len(self._current_loads()) > compact_after:
+            self.replace(self.read())
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self._commit("replace", rows.schema, rows)
@@ -135,7 +154,10 @@ class Table:
 
         Columns that only some loads have are null in the others.
         """
-        return self._read(self._current_loads(), partitions).drop("load")
+        loads = self._current_loads()
+        rows = self._read(loads, partitions)
+        keys = self.describe(loads[-1])[1].keys if len(loads) > 1 else ()
+        return _with_changes_applied(rows, list(keys), loads[0]) if keys else rows.drop("load")
 
     def read_load(self, name: str) -> DataFrame:
         """The rows of one load, with the columns that the table had by then."""
@@ -148,13 +170,14 @@ class Table:
 
     def without_known(self, rows: DataFrame, keys: Sequence[str], partitions: str = "true") -> DataFrame:
         """The rows whose keys the table, or these partitions of it, does not hold yet."""
-        return without_keys(rows, self.read(partitions), keys) if self.loads() else rows
+        has_keys = self.loads() and set(keys) <= set(self.describe()[0].names)
+        return without_keys(rows, self.read(partitions), keys) if has_keys else rows
 
     def describe(self, load: Load | None = None) -> tuple[StructType, Layout]:
         """The table's schema and layout as they were stored with a load, by default the latest."""
         stored = json.loads(self.folder.read_text(f"{(load or self.loads()[-1]).folder}/{_DESCRIPTION}"))
         schema = StructType.fromJson(stored.pop("schema"))
-        return schema, Layout(**stored | {"cluster_by": tuple(stored["cluster_by"])})
+        return schema, Layout(**stored | {name: tuple(stored[name]) for name in ("cluster_by", "keys")})
 
     def _commit(self, kind: str, schema: StructType, rows: DataFrame | None = None, name: str | None = None) -> None:
         attempt = uuid.uuid4().hex
@@ -205,26 +228,3 @@ class Table:
             rows = self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema))))
         wanted = rows.where(f"({partitions}) AND {self._not_patched_over(loads)}")
         return wanted.selectExpr(*map(sql.identifier, columns.names), "load")
-
-
-class KeyedTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows, and reading picks the latest."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, name: str | None = None) -> None:
-        """Insert or update rows with distinct keys; now and then, fold all loads into one."""
-        self.append(rows, name)
-        if len(self._current_loads()) > self.compact_after:
-            self.replace(self.read())
-
-    def read(self, partitions: str = "true") -> DataFrame:
-        loads = self._current_loads()
-        rows = self._read(loads, partitions)
-        columns = [name for name in rows.columns if name != "load"]
-        if len(loads) > 1:
-            rows = latest_per_key(rows, self.keys, ["load"], [name for name in columns if name not in self.keys])
-        return rows.select(*columns)

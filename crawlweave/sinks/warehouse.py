@@ -7,7 +7,7 @@ from crawlweave.mapping.layout import table_layout
 from crawlweave.session import scratch_path
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.outbox import OUTBOX_LAYOUT
-from crawlweave.sinks.table import KeyedTable, Layout, Table
+from crawlweave.sinks.table import Layout, Table
 
 
 class Warehouse:
@@ -23,8 +23,8 @@ class Warehouse:
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         return Table(self.spark, self.path(name), layout)
 
-    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys)
+    def keyed_table(self, name: str, *keys: str) -> Table:
+        return self.table(name, Layout(keys=keys))
 
     def posts(self, mapping: FieldMapping) -> Table:
         """The table of a platform's posts under one schema version."""

@@ -28,6 +28,11 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, out_dir):
     ] * 2
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match=r"^crawlweave region_plays: .*tiktok_posts.parquet.*\Z"):
+        cli.main(["region_plays", str(tmp_path)])
+
+
 def test_a_job_that_writes_needs_a_folder_and_runs_now_by_default():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["ingest_crawl_events", "in"])

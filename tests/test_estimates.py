@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from crawlweave.operators import classifier
-from crawlweave.plans import language, reports, tracking, trends
+from crawlweave.plans import language, reports, tracking_reports, trends
 from crawlweave.platforms import PLATFORMS
 from tests import by_hand
 from tests.support import read_rows, rows_of, sample_dir, written_rows
@@ -75,7 +75,7 @@ def test_duration_percentiles_are_close(spark, data_dir, model):
             durations[row["platform"], row["media_type"]].append((end - start).total_seconds())
     estimates = {
         (row["platform"], row["media_type"]): row
-        for row in rows_of(tracking.approx_duration_percentiles(spark, data_dir))
+        for row in rows_of(tracking_reports.approx_duration_percentiles(spark, data_dir))
     }
     assert estimates.keys() == durations.keys()
     for group, row in estimates.items():

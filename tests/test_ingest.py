@@ -14,7 +14,7 @@ from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.streaming.jobs import stream_processing_alerts
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
-from tests.support import ago, assert_same_rows, envelope, json_lines, rows_of, write_tables, written_rows
+from tests.support import add_file, ago, assert_same_rows, envelope, json_lines, rows_of, write_tables, written_rows
 
 
 def _outcome(model, delivery_id, event) -> dict:
@@ -99,15 +99,16 @@ def test_a_restart_completes_a_stopped_load_without_doubling_it(spark, one_crawl
         ingest.ingest_crawl_events(spark, one_crawl, out_dir)
     assert not Warehouse(spark, out_dir).table("delivery_outcomes").loads()
 
-    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir))
+    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir, ago(hours=-1)))
     assert outcome["outcome"] == "completed"
     assert len(written_rows(f"{out_dir}/tiktok_posts")) == len(json_lines(f"{out_dir}/archive")) == len(TIKTOK_PAYLOADS)
     assert len(written_rows(f"{out_dir}/media_tracking")) == 3
 
 
 def test_stored_posts_can_be_skipped_but_are_still_archived(spark, one_crawl, out_dir):
-    for run_time in (ago(hours=1), ago(hours=0)):
-        ingest.ingest_crawl_events(spark, one_crawl, out_dir, run_time, skip_stored_posts=True)
+    ingest.ingest_crawl_events(spark, one_crawl, out_dir, skip_stored_posts=True)
+    add_file(one_crawl, "push_envelopes", [envelope(2, crawl_event("f", "tiktok"))])
+    ingest.ingest_crawl_events(spark, one_crawl, out_dir, skip_stored_posts=True)
     assert sorted(row["video_id"] for row in written_rows(f"{out_dir}/tiktok_posts")) == ["hot", "square"]
     assert len(json_lines(f"{out_dir}/archive")) == 2 * len(TIKTOK_PAYLOADS)
 

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from crawlweave.plans import archiving, intake, loading, table_layouts
+from crawlweave.plans import archiving, intake, loading, reshaping, table_layouts
 from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.table import Table
@@ -114,14 +114,16 @@ def _nested(post: by_hand.Post) -> dict:
 
 
 def test_nested_posts(spark, data_dir, model):
-    assert_same_rows(loading.load_nested_posts(spark, data_dir), [_nested(post) for post in model.posts_of("facebook")])
+    assert_same_rows(
+        reshaping.load_nested_posts(spark, data_dir), [_nested(post) for post in model.posts_of("facebook")]
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "time_column", "cluster_by"),
     [
-        (loading.conform_stored_posts, "posted_at", ("platform", "competitor", "brand")),
-        (loading.load_media_files, "created_date", ("media_type", "processing_status")),
+        (reshaping.conform_stored_posts, "posted_at", ("platform", "competitor", "brand")),
+        (reshaping.load_media_files, "created_date", ("media_type", "processing_status")),
     ],
 )
 def test_tables_are_partitioned_by_day_and_clustered(spark, odd_dir, out_dir, job, time_column, cluster_by):

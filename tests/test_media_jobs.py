@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from crawlweave.operators.media_requests import POSTS_PER_PART
-from crawlweave.plans import media, tracking
+from crawlweave.plans import media, tracking, tracking_reports
 from crawlweave.sinks.warehouse import Warehouse
 from tests.odd_rows import report, tracked
 from tests.support import ago, assert_same_rows, json_lines, read_rows, rows_of, write_tables, written_rows
@@ -133,10 +133,15 @@ def test_report_parameters(spark, tmp_path):
     data_dir = write_tables(tmp_path, media_tracking=items)
 
     def counted(**options) -> int:
-        return sum(row["item_count"] for row in rows_of(tracking.tracking_statistics(spark, data_dir, **options)))
+        return sum(
+            row["item_count"] for row in rows_of(tracking_reports.tracking_statistics(spark, data_dir, **options))
+        )
 
     def stalled(minutes: int) -> list[str]:
-        return [row["media_id"] for row in rows_of(tracking.stalled_media(spark, data_dir, threshold_minutes=minutes))]
+        return [
+            row["media_id"]
+            for row in rows_of(tracking_reports.stalled_media(spark, data_dir, threshold_minutes=minutes))
+        ]
 
     assert [
         counted(hours_back=48),
@@ -144,4 +149,4 @@ def test_report_parameters(spark, tmp_path):
         counted(competitor="o'hara"),
     ] == [3, 1, 1]
     assert (stalled(0), stalled(60)) == (["slower", "slow"], ["slower"])
-    assert [row["media_id"] for row in rows_of(tracking.media_by_crawl(spark, data_dir, "other"))] == ["slower"]
+    assert [row["media_id"] for row in rows_of(tracking_reports.media_by_crawl(spark, data_dir, "other"))] == ["slower"]

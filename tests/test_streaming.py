@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from crawlweave.plans.crawl_loader import CrawlLoader
 from crawlweave.plans.sql import duckdb_statements
-from crawlweave.sinks.table import KeyedTable
+from crawlweave.sinks.table import Table
 from crawlweave.streaming import jobs
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
@@ -52,7 +52,7 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     arrivals = tmp_path / "in"
     add_file(arrivals, table, rows[0::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        _stop_after(patch, KeyedTable, "upsert")
+        _stop_after(patch, Table, "upsert")
         job(spark, str(arrivals), out_dir)
     add_file(arrivals, table, rows[1::3])
     add_file(arrivals, table, rows[2::3])
