@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from crawlweave.catalog import JOBS
 from crawlweave.mapping.config import UnknownMapping
 from crawlweave.operators.small_tables import TooManyRows
+from crawlweave.plans.backup import restore_tables
 from crawlweave.session import build_session
 from crawlweave.views import run_sql
 
 log = logging.getLogger(__name__)
 
-COMMANDS = {**JOBS, "sql": run_sql}
+COMMANDS = {**JOBS, "restore": restore_tables, "sql": run_sql}
 
 _TEXT_READERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 

@@ -11,6 +11,8 @@ from crawlweave.operators.ordering import running_total
 from crawlweave.settings import SERVICE_NAME
 from crawlweave.sources.tables import PROCESSING_METADATA
 
+DEFAULT_STALLED_MINUTES = 30
+
 IS_TRACKABLE = " AND ".join(map(text.is_filled, ("post_id", "crawl_id", "competitor")))
 
 
@@ -53,6 +55,27 @@ def detected_items(posts: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def item_states(tracking: DataFrame, *columns: str) -> DataFrame:
+    """Each crawl_id and media_id once: its last_status_update, retry_count, status and these columns.
+
+    Of an item's rows the latest counts, then the one with the most retries, then the first by status.
+    """
+    state = sql.struct(
+        age="-unix_micros(last_status_update)",
+        fewer_retries="-coalesce(retry_count, 0)",
+        **{name: name for name in ("status", *columns)},
+    )
+    return (
+        tracking.groupBy("crawl_id", "media_id")
+        .agg(*sql.named(last_status_update="max(last_status_update)", state=f"min({state})"))
+        .selectExpr(
+            "* EXCEPT (state)",
+            "-state.fewer_retries AS retry_count",
+            *(f"state.{name}" for name in ("status", *columns)),
+        )
+    )
+
+
 def current_status(updates: DataFrame) -> DataFrame:
     """Each item's state from its reports alone, batch or streaming.
 

@@ -8,13 +8,14 @@ from crawlweave.functions import payload
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
-from crawlweave.platforms import PLATFORMS, Platform
+from crawlweave.plans.backup import back_up_tables, restore_tables
+from crawlweave.platforms import Platform
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.archive import archive_lines
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import routed_records
-from crawlweave.sources.stored_posts import common_columns
-from crawlweave.sources.tables import read_whole_table
+from crawlweave.sources.stored_posts import stored_rows
+from crawlweave.sources.tables import read_table
 
 _RESTORED_COLUMNS = (
     "platform",
@@ -70,20 +71,19 @@ def archive_by_upload_date(
 
 
 def replay_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Back the platform tables up as JSON lines, restore them from those files alone, and return the restored rows."""
+    """Back the platform tables up as JSON lines, restore them from those files alone, and return the restored rows.
+
+    The backup goes to ``backup`` and the tables to ``restored``. A row count that differs is an error.
+    """
     warehouse = Warehouse(spark, out_dir)
-    backup = warehouse.archive("backup")
-    originals = {platform.name: read_whole_table(spark, data_dir, platform.table) for platform in PLATFORMS}
-    backup.replace(union_all(archive_lines(rows, platform, "grouped_date") for platform, rows in originals.items()))
-    restored = backup.restore({platform: rows.schema for platform, rows in originals.items()})
-
-    def store(platform: Platform) -> DataFrame:
-        table = warehouse.table(f"restored/{platform.table}")
-        table.replace(restored[platform.name])
-        rows = table.read()
-        expected, found = originals[platform.name].count(), rows.count()
+    backup_dir, restored_dir = warehouse.path("backup"), warehouse.path("restored")
+    back_up_tables(spark, data_dir, backup_dir)
+    restored = dict(restore_tables(spark, backup_dir, restored_dir).collect())
+
+    def verify(platform: Platform) -> None:
+        expected, found = read_table(spark, data_dir, platform.table).count(), restored[platform.table]
         if found != expected:
             raise IncompleteRestore(f"{platform.table} has {expected} rows, but {found} were restored")
-        return common_columns(rows, platform, _RESTORED_COLUMNS)
 
-    return union_all(for_each_platform(spark, store))
+    for_each_platform(spark, verify)
+    return stored_rows(spark, restored_dir, *_RESTORED_COLUMNS)

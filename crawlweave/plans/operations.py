@@ -10,6 +10,10 @@ from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 
 
+def _rows_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_rows(spark, data_dir, "crawl_id").groupBy("crawl_id").agg(*sql.named(stored_rows="count(*)"))
+
+
 def recent_processing_events(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The newest log entries of each event type; entries with the same time share a rank and all stay.
 
@@ -55,5 +59,44 @@ def unrecovered_crawl_failures(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    stored = stored_rows(spark, data_dir, "crawl_id").groupBy("crawl_id").agg(*sql.named(stored_rows="count(*)"))
-    return steps.join(stored, "crawl_id", "left").fillna(0, ["stored_rows"])
+    return steps.join(_rows_per_crawl(spark, data_dir), "crawl_id", "left").fillna(0, ["stored_rows"])
+
+
+def daily_processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each step's attempts, success rate, mean time and posts per second, day by day; repeated rows count once."""
+    is_timed = "success AND processing_duration_seconds > 0 AND post_count IS NOT NULL"
+    posts, seconds = (f"sum(if({is_timed}, {name}, NULL))" for name in ("post_count", "processing_duration_seconds"))
+    return (
+        read_table(spark, data_dir, "processing_log")
+        .distinct()
+        .groupBy(*sql.named(day="to_date(event_timestamp)"), "event_type")
+        .agg(
+            *sql.named(
+                attempts="count(*)",
+                success_rate="count_if(success) / count(*)",
+                avg_duration_seconds="avg(processing_duration_seconds)",
+                posts_per_second=f"{posts} / {seconds}",
+            )
+        )
+    )
+
+
+def reconcile_crawl_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the posts that the log says each crawl loaded with the rows that the tables hold.
+
+    The ``finding`` is 'unlogged' without a successful table load, else 'missing_rows', 'extra_rows' or 'matches'.
+    """
+    loads = read_table(spark, data_dir, "processing_log").where("success AND event_type = 'table_load'")
+    logged = (
+        loads.where("crawl_id IS NOT NULL")
+        .distinct()
+        .groupBy("crawl_id")
+        .agg(*sql.named(logged_loads="count(*)", logged_posts="sum(post_count)"))
+    )
+    findings = {
+        "unlogged": "logged_loads = 0",
+        "missing_rows": "stored_rows < logged_posts",
+        "extra_rows": "stored_rows > logged_posts",
+    }
+    compared = logged.join(_rows_per_crawl(spark, data_dir), "crawl_id", "full").fillna(0)
+    return compared.select("*", *sql.named(finding=sql.label(findings, "matches")))

@@ -1,16 +1,18 @@
-"""Keeping the media tracking table."""
+"""Keeping the media tracking table, and acting on it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.operators import tracking
-from crawlweave.operators.joins import without_keys
+from crawlweave.operators.joins import look_up, without_keys
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
+from crawlweave.operators.media_requests import MAX_RETRIES
 from crawlweave.operators.small_tables import collect_at_most
-from crawlweave.session import cached
+from crawlweave.session import cached, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME, load_name
+from crawlweave.sinks.outbox import messages
 from crawlweave.sinks.table import DAY, Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
@@ -91,3 +93,41 @@ def apply_media_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         "processing_metadata.file_size",
         "processing_metadata.storage_path",
     )
+
+
+def retry_media_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    stalled_minutes: int = tracking.DEFAULT_STALLED_MINUTES,
+) -> DataFrame:
+    """Request again the media items that failed or stalled and have retries left, and return them.
+
+    An item whose URL was downloaded for any other item needs no request: ``reusable_path`` names that copy.
+    """
+    rows = read_table(spark, data_dir, "media_tracking")
+    context = ("media_url", "media_type", "platform", "competitor")
+    latest_start = sql.literal(run_time - timedelta(minutes=stalled_minutes))
+    causes = {
+        "failed": "status = 'failed'",
+        "stalled": f"status = 'processing' AND processing_start_timestamp <= {latest_start}",
+    }
+    unfinished = (
+        tracking.item_states(rows, "processing_start_timestamp", *context)
+        .select("crawl_id", "media_id", *context, "retry_count", *sql.named(cause=sql.label(causes)))
+        .where(f"cause IS NOT NULL AND retry_count < {MAX_RETRIES}")
+    )
+    downloads = rows.where("status = 'completed' AND processing_metadata.storage_path <> ''").groupBy("media_url")
+    copies = downloads.agg(*sql.named(reusable_path="min(processing_metadata.storage_path)"))
+    retries = materialize(look_up(unfinished, copies, ["media_url"], "left"), "retries")
+    requests = messages(
+        retries.where("reusable_path IS NULL"),
+        run_time,
+        event_type="'media-download-retry-requested'",
+        event_id="concat_ws('_', media_id, 'retry', retry_count)",
+        data=sql.struct(*unfinished.columns, max_retries=str(MAX_RETRIES)),
+        route_by=("platform", "media_type", "crawl_id", "competitor"),
+    )
+    Warehouse(spark, out_dir).outbox("media_retries").append(requests, load_name(run_time, "retries"))
+    return retries.select(*unfinished.columns, "reusable_path")

@@ -11,12 +11,11 @@ from crawlweave.operators.grouping import by_summary_level
 from crawlweave.operators.joins import look_up
 from crawlweave.operators.media_requests import MAX_RETRIES
 from crawlweave.operators.ordering import RANGE, in_ranges, running_total
+from crawlweave.operators.tracking import DEFAULT_STALLED_MINUTES, item_states
 from crawlweave.session import materialize
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sources.tables import read_table
 
-DEFAULT_STALLED_MINUTES = 30
-
 # Avatars and banners belong to an account, so only these types tie posts together.
 POST_MEDIA_TYPES = ("video", "image", "thumbnail")
 
@@ -137,24 +136,16 @@ def media_by_crawl(spark: SparkSession, data_dir: str, crawl_id: str | None = No
 
 def crawl_media_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per crawl how many media items are done, still open, worth retrying or given up."""
-    # The smallest of these is an item's state: latest update, then most retries, then first status.
-    state = sql.struct(
-        age="-unix_micros(last_status_update)", spare_tries=f"{MAX_RETRIES} - coalesce(retry_count, 0)", status="status"
-    )
-    items = (
-        read_table(spark, data_dir, "media_tracking")
-        .groupBy("crawl_id", "media_id")
-        .agg(*sql.named(state=f"min({state})", updated_at="max(last_status_update)"))
-    )
+    items = item_states(read_table(spark, data_dir, "media_tracking"))
     return items.groupBy("crawl_id").agg(
         *sql.named(
             media_items="count(*)",
-            completed_items="count_if(state.status = 'completed')",
-            retryable_items="count_if(state.status = 'failed' AND state.spare_tries > 0)",
-            exhausted_items="count_if(state.status = 'failed' AND state.spare_tries <= 0)",
+            completed_items="count_if(status = 'completed')",
+            retryable_items=f"count_if(status = 'failed' AND retry_count < {MAX_RETRIES})",
+            exhausted_items=f"count_if(status = 'failed' AND retry_count >= {MAX_RETRIES})",
             open_items="media_items - completed_items - retryable_items - exhausted_items",
             completion_rate="completed_items / media_items",
-            finished_at="if(open_items + retryable_items = 0, max(updated_at), NULL)",
+            finished_at="if(open_items + retryable_items = 0, max(last_status_update), NULL)",
         )
     )
 

@@ -36,6 +36,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -67,7 +74,8 @@ def _is_local(master: str) -> bool:
 def _preferred_settings(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     if not _is_local(context.master):
-        return PREFERRED_SETTINGS
+        # The streams keep a row per key for good, which must not have to fit into the executors' memory.
+        return PREFERRED_SETTINGS | DISK_STATE_SETTINGS
     return PREFERRED_SETTINGS | {
         "spark.sql.shuffle.partitions": str(context.defaultParallelism),
         # On one machine, listing a folder is cheaper than scheduling a task that lists it.

@@ -175,7 +175,10 @@ class Table:
 
     def describe(self, load: Load | None = None) -> tuple[StructType, Layout]:
         """The table's schema and layout as they were stored with a load, by default the latest."""
-        stored = json.loads(self.folder.read_text(f"{(load or self.loads()[-1]).folder}/{_DESCRIPTION}"))
+        load = load or max(self.loads(), default=None)
+        if not load:
+            raise FileNotFoundError(f"there is no table in {self.folder.path}")
+        stored = json.loads(self.folder.read_text(f"{load.folder}/{_DESCRIPTION}"))
         schema = StructType.fromJson(stored.pop("schema"))
         return schema, Layout(**stored | {name: tuple(stored[name]) for name in ("cluster_by", "keys")})
 

@@ -99,14 +99,17 @@ def rows_of(result: DataFrame) -> list[dict]:
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _sort_key(value: object) -> str:

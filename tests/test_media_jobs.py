@@ -122,6 +122,18 @@ def test_updates_rewrite_only_their_days_and_apply_once(spark, tmp_path, out_dir
     assert Warehouse(spark, out_dir).media_tracking().read().columns == list(read_rows(data_dir, "media_tracking")[0])
 
 
+def test_only_items_without_a_stored_copy_are_requested_again(spark, tmp_path, out_dir):
+    items = [
+        tracked("failed", "failed", retry_count=2),
+        tracked("given up", "failed", retry_count=3),
+        tracked("stuck", "processing", processing_start_timestamp=ago(hours=1)),
+        tracked("twin", "failed", media_url="shared"),
+        tracked("done", "completed", media_url="shared", processing_metadata={"storage_path": "media/done.mp4"}),
+    ]
+    tracking.retry_media_downloads(spark, write_tables(tmp_path / "in", media_tracking=items), out_dir)
+    assert sorted(line["event_id"] for line in json_lines(out_dir)) == ["failed_retry_2", "stuck_retry_0"]
+
+
 def test_report_parameters(spark, tmp_path):
     items = [
         tracked("slow", "processing", processing_start_timestamp=ago(minutes=45), detection_timestamp=ago(hours=2)),

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from crawlweave.plans.crawl_loader import CrawlLoader
 from crawlweave.plans.sql import duckdb_statements
+from crawlweave.session import DISK_STATE_SETTINGS
 from crawlweave.sinks.table import Table
 from crawlweave.streaming import jobs
 from tests import by_hand
@@ -22,6 +23,7 @@ from tests.support import (
     query,
     read_rows,
     rows_of,
+    session_settings,
     write_tables,
     written_rows,
 )
@@ -60,6 +62,12 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     assert_same_rows(job(spark, str(arrivals), out_dir, files_per_batch=1), expected)
 
 
+def test_state_can_be_kept_on_disk_as_on_a_cluster(spark, odd_dir):
+    with session_settings(spark, DISK_STATE_SETTINGS):
+        states = jobs.stream_media_status(spark, odd_dir)
+    assert_same_rows(states, query(odd_dir, duckdb_statements()["stream_media_status"]).to_pylist())
+
+
 def test_each_announced_crawl_loads_once(spark, data_dir, model):
     loads = {}
     for event in model.events.values():
