@@ -66,6 +66,8 @@ class CrawlLoader:
         self.deliveries = self.warehouse.table("deliveries")
         self.outcomes = self.warehouse.table("delivery_outcomes")
         self.loaded_files = self.warehouse.keyed_table("loaded_files", *LOAD_KEY)
+        self.media_requests = self.warehouse.outbox("media_batches")
+        self.media_tracking = self.warehouse.media_tracking(one_day_per_load=True)
 
     def load(self, envelopes: DataFrame, name: str) -> None:
         """Process the deliveries and commit every output under the name."""
@@ -74,13 +76,17 @@ class CrawlLoader:
         self._complete(name)
 
     def catch_up(self, envelopes: DataFrame) -> None:
-        """Complete the loads that were stopped, then process the deliveries that no load has seen."""
-        finished = {load.name for load in self.outcomes.loads()}
+        """Complete the loads that stopped or lost their media step, then take the deliveries that no load has seen."""
+        last_outputs = (self.outcomes, self.media_requests, self.media_tracking)
+        finished = set.intersection(*({load.name for load in table.loads()} for table in last_outputs))
         begun = self.deliveries.loads()
         for load in begun:
             if load.name not in finished:
                 self._complete(load.name)
-        self.load(self.deliveries.without_known(envelopes, ["delivery_id"]), f"events-{len(begun) + 1}")
+        unseen = self.deliveries.without_known(envelopes, ["delivery_id"])
+        # The very first load runs even without deliveries, because it creates the tables.
+        if not begun or not unseen.isEmpty():
+            self.load(unseen, f"events-{len(begun) + 1}")
 
     def _complete(self, name: str) -> None:
         started = time.monotonic()
@@ -162,12 +168,10 @@ class CrawlLoader:
         def request() -> None:
             with cached(media_requests.split_into_parts(posts, "position", batch)) as parts:
                 summaries = media_requests.batch_summaries(parts, self.run_time, batch)
-                requests = media_requests.batch_messages(summaries, parts, self.run_time)
-                self.warehouse.outbox("media_batches").append(requests, name)
+                self.media_requests.append(media_requests.batch_messages(summaries, parts, self.run_time), name)
 
         def track() -> None:
-            items = tracking.detected_items(posts, self.run_time)
-            self.warehouse.media_tracking(one_day_per_load=True).append(items, name)
+            self.media_tracking.append(tracking.detected_items(posts, self.run_time), name)
 
         try:
             run_together(self.spark, [request, track])
@@ -201,33 +205,37 @@ class CrawlLoader:
         attempts = outcomes.where("outcome IN ('completed', 'failed')").select(
             "*", *sql.named(failed_step=failed_step, error_message="reason")
         )
-
-        def log_rows(loads: DataFrame, event_type: str, error: str) -> DataFrame:
-            return loads.select(
-                *sql.named(
-                    event_id=f"concat_ws('_', {sql.literal(name)}, delivery_id, {sql.literal(event_type)})",
-                    crawl_id="crawl_id",
-                    event_type=sql.literal(event_type),
-                    event_timestamp=sql.literal(self.run_time),
-                    processing_duration_seconds=f"{seconds}L",
-                    post_count="processed_posts",
-                    media_count="media_count",
-                    success=f"{error} IS NULL",
-                    error_message=error,
-                )
-            )
-
-        entries = [log_rows(attempts, "table_load", "reason")]
-        if media_error:
-            entries.append(log_rows(attempts.where("media_count > 0"), "media_batch", sql.literal(media_error)))
         ended = lifecycle.lifecycle_messages(attempts, self.run_time)
         inserted = lifecycle.insertion_messages(attempts, self.run_time)
         loaded = outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
         run_together(
             self.spark,
             [
+                lambda: self._log(attempts, name, seconds, media_error),
                 lambda: self.loaded_files.upsert(loaded, name),
-                lambda: self.warehouse.processing_log().append(union_all(entries), name),
                 lambda: self.warehouse.outbox("lifecycle").append(union_all([ended, inserted]), name),
             ],
         )
+
+    def _log(self, attempts: DataFrame, name: str, seconds: int, media_error: str | None) -> None:
+        """Log every table load. The media step is logged when it fails, and when it later recovers."""
+
+        def entries(loads: DataFrame, event_type: str, error: str) -> DataFrame:
+            columns = sql.named(
+                event_id=f"concat_ws('_', {sql.literal(name)}, delivery_id, {sql.literal(event_type)})",
+                crawl_id="crawl_id",
+                event_type=sql.literal(event_type),
+                event_timestamp=sql.literal(self.run_time),
+                processing_duration_seconds=f"{seconds}L",
+                post_count="processed_posts",
+                media_count="media_count",
+                success=f"{error} IS NULL",
+                error_message=f"string({error})",
+            )
+            return loads.select(*columns)
+
+        table = self.warehouse.processing_log()
+        table.append(entries(attempts, "table_load", "reason"), name)
+        if media_error or table.has_load(f"{name}-media-failed"):
+            media = entries(attempts.where("media_count > 0"), "media_batch", sql.literal(media_error))
+            table.append(media, f"{name}-media-{'failed' if media_error else 'recovered'}")

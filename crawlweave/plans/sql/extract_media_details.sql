@@ -6,8 +6,7 @@ WITH found AS (
     UNION ALL
     SELECT row_id, platform, slot, 0, media_type, coalesce(nullif(texts[path], ''), texts[fallback]),
            if(platform = 'tiktok' AND slot <= 2, doc -> 'videoMeta', NULL),
-           CASE WHEN platform = 'tiktok' AND json_type(doc, '$.videoMeta.duration') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
-                THEN (doc ->> '$.videoMeta.duration')::DOUBLE
+           CASE WHEN platform = 'tiktok' THEN numbers['videoMeta.duration']::DOUBLE
                 WHEN platform = 'youtube' AND regexp_full_match(texts['duration'], '\d+(:\d+){0,2}')
                 THEN list_reduce(split(texts['duration'], ':')::DOUBLE[], lambda so_far, part: so_far * 60 + part) END
     FROM usable JOIN (VALUES

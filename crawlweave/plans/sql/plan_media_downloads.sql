@@ -1,8 +1,8 @@
 WITH timed AS (
     SELECT *, CASE media_type WHEN 'video' THEN 'video' WHEN 'profile_image' THEN 'profile' ELSE 'image' END
                AS media_category,
-           CASE platform WHEN 'tiktok' THEN doc ->> '$.videoMeta.duration' WHEN 'youtube' THEN doc ->> '$.duration' END
-               AS duration
+           CASE platform WHEN 'tiktok' THEN 'videoMeta.duration' WHEN 'youtube' THEN 'duration' END AS source,
+           coalesce(numbers[source], texts[source]) AS duration
     FROM links
     WHERE media_type <> 'banner_image'
 )

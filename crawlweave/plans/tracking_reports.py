@@ -13,7 +13,7 @@ from crawlweave.operators.media_requests import MAX_RETRIES
 from crawlweave.operators.ordering import RANGE, in_ranges, running_total
 from crawlweave.operators.tracking import DEFAULT_STALLED_MINUTES, item_states
 from crawlweave.session import materialize
-from crawlweave.settings import DEFAULT_RUN_TIME
+from crawlweave.settings import DEFAULT_RUN_TIME, in_utc
 from crawlweave.sources.tables import read_table
 
 # Avatars and banners belong to an account, so only these types tie posts together.
@@ -26,10 +26,11 @@ def _recent_items(
     spark: SparkSession, data_dir: str, run_time: datetime, hours_back: int, **wanted: str | None
 ) -> DataFrame:
     """Recently detected items, counted per platform, status and media type."""
-    conditions = [f"detection_timestamp >= {sql.literal(run_time - timedelta(hours=hours_back))}"]
+    since = in_utc(run_time) - timedelta(hours=hours_back)
+    conditions = [f"detection_timestamp >= {sql.literal(since)}"]
     conditions += [f"{column} = {sql.literal(value)}" for column, value in wanted.items() if value]
     return (
-        read_table(spark, data_dir, "media_tracking")
+        read_table(spark, data_dir, "media_tracking", first_day=since.date())
         .where(" AND ".join(conditions))
         .groupBy("platform", "status", "media_type")
         .agg(
@@ -109,7 +110,8 @@ def stalled_media(
             "retry_count",
             "error_message",
         )
-        .orderBy("processing_start_timestamp", "media_id")
+        # The last key only lets the sort split a flood of identical rows over several tasks.
+        .orderBy("processing_start_timestamp", "media_id", F.spark_partition_id())
     )
 
 

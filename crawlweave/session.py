@@ -30,6 +30,8 @@ PREFERRED_SETTINGS = {
     # JSON text compresses about tenfold and is costly to parse, so few bytes already fill a task.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
+    # A crawl file can be a megabyte, and the default batch holds 4096 rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM lower-cases by the same Unicode rules, without seconds of start-up on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the INT96 default, this type has statistics that let readers skip row groups.

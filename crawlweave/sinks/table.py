@@ -1,8 +1,9 @@
 """Partitioned output that is written one load at a time.
 
 Spark writes a load into a hidden folder, and one rename makes it visible. A stop therefore leaves
-the table as it was, and a restart skips the named loads that are there already. Nothing is ever deleted
-or overwritten. This takes a file system that renames folders atomically, and one writer per table.
+the table as it was, and a restart skips the named loads that are there already. Nothing is ever
+deleted or overwritten. This takes a file system that renames folders atomically, and one writer
+per table.
 """
 
 import json
@@ -19,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from crawlweave.folders import Folder
 from crawlweave.functions import sql
-from crawlweave.operators.grouping import latest_per_key
+from crawlweave.operators.grouping import latest_per_key, union_all
 from crawlweave.operators.joins import without_keys
 
 log = logging.getLogger(__name__)
@@ -94,13 +95,11 @@ def _widen(schema: StructType, rows: DataFrame) -> tuple[StructType, DataFrame]:
     return StructType([*schema, *(column for column in rows.schema if column.name not in schema.names)]), rows
 
 
-def _with_changes_applied(rows: DataFrame, keys: list[str], base: Load) -> DataFrame:
-    """The latest row of each key. The first load is the large one, and is not shuffled while the changes are few."""
-    columns = [name for name in rows.columns if name != "load"]
-    changes = rows.where(rows["load"] != base.label)
-    unchanged = rows.where(rows["load"] == base.label).join(changes.select(keys), keys, "left_anti")
+def _with_changes_applied(base: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest row of each key. The base is the large side, and is not shuffled while the changes are few."""
+    columns = [name for name in changes.columns if name != "load"]
     changed = latest_per_key(changes, keys, ["load"], [name for name in columns if name not in keys])
-    return unchanged.select(columns).unionByName(changed)
+    return union_all([base.join(changes.select(keys), keys, "left_anti"), changed]).select(columns)
 
 
 class Table:
@@ -155,9 +154,10 @@ class Table:
         Columns that only some loads have are null in the others.
         """
         loads = self._current_loads()
-        rows = self._read(loads, partitions)
-        keys = self.describe(loads[-1])[1].keys if len(loads) > 1 else ()
-        return _with_changes_applied(rows, list(keys), loads[0]) if keys else rows.drop("load")
+        if len(loads) > 1 and (keys := self.describe(loads[-1])[1].keys):
+            base, changes = self._read(loads[:1], partitions), self._read(loads[1:], partitions)
+            return _with_changes_applied(base, changes, list(keys))
+        return self._read(loads, partitions).drop("load")
 
     def read_load(self, name: str) -> DataFrame:
         """The rows of one load, with the columns that the table had by then."""

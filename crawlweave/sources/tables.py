@@ -4,13 +4,15 @@ Each is ``<data_dir>/<name>.parquet``, a Parquet file or a folder of them, or el
 as a job wrote it, so that one job's output folder can be the next one's input.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlweave.folders import Folder
 from crawlweave.session import configure
-from crawlweave.sinks.table import Table
+from crawlweave.sinks.table import DAY, Table
 
 _STORED = """row_id bigint, crawl_id string, snapshot_id string, competitor string, brand string, category string,
     crawl_date timestamp, processed_date timestamp, grouped_date date, hashtags array<string>"""
@@ -64,11 +66,14 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, table_path(data_dir, name)).exists() or bool(Table(spark, f"{data_dir}/{name}").loads())
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared columns, which spares reading file footers."""
+def read_table(spark: SparkSession, data_dir: str, name: str, first_day: date | None = None) -> DataFrame:
+    """An input table with its declared columns, which spares reading file footers.
+
+    If a job wrote it in folders by day, those before ``first_day`` are skipped. That does not filter other tables.
+    """
     written = Table(configure(spark), f"{data_dir}/{name}")
     if written.loads():
-        rows = written.read()
+        rows = written.read(f"{DAY} >= '{first_day.isoformat()}'" if first_day else "true")
         absent = (column for column in StructType.fromDDL(SCHEMAS[name]) if column.name not in rows.columns)
         return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent})
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from crawlweave.operators import tracking
-from crawlweave.plans import ingest, intake, reports
+from crawlweave.plans import ingest, intake, reports, tracking_reports
 from crawlweave.platforms import PLATFORM_BY_NAME, PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.warehouse import Warehouse
@@ -113,12 +113,19 @@ def test_stored_posts_can_be_skipped_but_are_still_archived(spark, one_crawl, ou
     assert len(json_lines(f"{out_dir}/archive")) == 2 * len(TIKTOK_PAYLOADS)
 
 
-def test_a_failing_media_step_is_logged_but_does_not_fail_the_load(spark, one_crawl, out_dir, monkeypatch):
-    monkeypatch.setattr(tracking, "detected_items", lambda *_: 1 / 0)
-    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir))
+def test_a_failing_media_step_does_not_fail_the_load_and_is_made_up_for(spark, one_crawl, out_dir, monkeypatch):
+    def logged() -> list[tuple[str, bool]]:
+        return sorted((row["event_type"], row["success"]) for row in written_rows(f"{out_dir}/processing_log"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tracking, "detected_items", lambda *_: 1 / 0)
+        (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir))
     assert outcome["outcome"] == "completed"
-    logged = {row["event_type"]: row["success"] for row in written_rows(f"{out_dir}/processing_log")}
-    assert logged == {"table_load": True, "media_batch": False}
+    assert logged() == [("media_batch", False), ("table_load", True)]
+
+    assert rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir)) == [outcome]
+    assert logged() == [("media_batch", False), ("media_batch", True), ("table_load", True)]
+    assert [row["item_count"] for row in rows_of(tracking_reports.tracking_statistics(spark, out_dir))] == [3]
 
 
 def test_inline_events_load_their_own_posts(spark, data_dir, model):
