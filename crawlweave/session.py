@@ -4,7 +4,6 @@ import re
 import sys
 import tempfile
 import uuid
-import weakref
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,9 +26,11 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join key even when the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON text compresses about tenfold and is costly to parse, so few bytes already fill a task.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(128 * 1024),
+    # JSON text compresses well and is costly to parse, so few bytes already fill a task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
     # A crawl file can be a megabyte, and the default batch holds 4096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM lower-cases by the same Unicode rules, without seconds of start-up on each executor.
@@ -66,8 +67,6 @@ if sys.platform == "linux":
 
 _LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS)}
 
-_tuned_sessions: weakref.WeakSet[SparkSession] = weakref.WeakSet()
-
 
 def _is_local(master: str) -> bool:
     return re.fullmatch(r"local(\[.*\])?", master) is not None
@@ -80,6 +79,7 @@ def _preferred_settings(spark: SparkSession) -> dict[str, str]:
         return PREFERRED_SETTINGS | DISK_STATE_SETTINGS
     return PREFERRED_SETTINGS | {
         "spark.sql.shuffle.partitions": str(context.defaultParallelism),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         # On one machine, listing a folder is cheaper than scheduling a task that lists it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
@@ -97,11 +97,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Reading an input table does this by itself."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    if spark not in _tuned_sessions:
-        for key, value in _preferred_settings(spark).items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-        _tuned_sessions.add(spark)
+    for key, value in _preferred_settings(spark).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
