@@ -12,7 +12,7 @@ from crawlweave.mapping.rules import Rules, standard_rules
 from crawlweave.operators.text_scores import Lexicon
 from crawlweave.platforms import Platform, by_platform
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
-from crawlweave.sources.tables import has_table, read_table
+from crawlweave.sources.lexicon import read_lexicon
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,7 @@ class PostMapper:
         score_text: bool = False,
     ) -> "PostMapper":
         """Read the configuration. With ``score_text``, language and sentiment use the lexicon table if there is one."""
-        use_lexicon = score_text and has_table(spark, data_dir, "lexicon")
-        lexicon = Lexicon.from_table(read_table(spark, data_dir, "lexicon")) if use_lexicon else None
+        lexicon = read_lexicon(spark, data_dir) if score_text else Lexicon()
         return cls(read_mappings(spark, data_dir), standard_rules(run_time, lexicon), run_time, version)
 
     def with_rules(self, rules: Rules) -> "PostMapper":

@@ -129,14 +129,14 @@ def finish(field: Field, value: Value) -> str:
     return result
 
 
-def standard_rules(run_time: datetime, lexicon: Lexicon | None = None) -> Rules:
+def standard_rules(run_time: datetime, lexicon: Lexicon = Lexicon()) -> Rules:
     """The built-in rules. Without a lexicon every post has language 'unknown' and sentiment 0."""
 
     def language(post: metrics.Fields) -> str:
-        return f"{lexicon.language(metrics.main_tokens(post))}.language" if lexicon else "'unknown'"
+        return f"{lexicon.language(metrics.main_tokens(post))}.language"
 
     def sentiment(post: metrics.Fields) -> str:
-        return f"{lexicon.sentiment(metrics.main_tokens(post))}.sentiment_score" if lexicon else "0D"
+        return f"{lexicon.sentiment(metrics.main_tokens(post))}.sentiment_score"
 
     preprocessors = {
         "clean_text": Preprocessor(text.clean_text),

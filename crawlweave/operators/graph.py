@@ -75,11 +75,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     with ExitStack() as scratch:
         links = scratch.enter_context(staged(links, "links"))
         senders = links.selectExpr("*", "1D AS sent")
+        this_step = ExitStack()
         for _ in range(MAX_RANK_STEPS):
+            last_step, this_step = this_step, scratch.enter_context(ExitStack())
             state = senders.groupBy(*sql.named(node="target")).agg(
                 *sql.named(rank="max(if(share = 0, sent, NULL))", inflow="sum(share * sent)")
             )
-            state = scratch.enter_context(staged(state, "ranks"))
+            state = this_step.enter_context(staged(state, "ranks"))
+            last_step.close()
             bases = ("min(rank - inflow)", "max(rank - inflow)", "avg(rank - inflow)", "sum(rank)")
             lowest, highest, base, total = state.selectExpr(*bases).collect()[0]
             if total is None or highest <= lowest * (1 + tolerance):

@@ -53,7 +53,7 @@ def _mean_polarity(polarities: str) -> str:
 class Lexicon:
     """Stop words by language and polarities by word, from (word, lang, is_stopword, polarity) rows."""
 
-    def __init__(self, rows: Iterable[tuple[str, str, bool, float | None]]):
+    def __init__(self, rows: Iterable[tuple[str, str, bool, float | None]] = ()):
         self._stopword_of = defaultdict(list)
         polarities = defaultdict(list)
         for word, lang, is_stopword, polarity in rows:

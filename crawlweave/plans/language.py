@@ -9,20 +9,15 @@ from crawlweave.functions import sql, text, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import classifier
 from crawlweave.operators.classifier import TrainingOptions
-from crawlweave.operators.small_tables import collect_at_most, constant_rows
-from crawlweave.operators.text_scores import (
-    DEFAULT_MODIFIERS,
-    MAX_INLINE_WORDS,
-    Lexicon,
-    detect_languages,
-    score_sentiment,
-)
+from crawlweave.operators.small_tables import constant_rows
+from crawlweave.operators.text_scores import detect_languages, score_sentiment
 from crawlweave.session import materialize, staged
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.warehouse import Warehouse
+from crawlweave.sources.lexicon import read_lexicon, read_modifiers
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, newest_rows, stored_rows
-from crawlweave.sources.tables import has_table, read_table
+from crawlweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -137,12 +132,7 @@ def score_open_vocabulary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     words or provider give theirs away. Polarities come from the lexicon, and the modifiers from a
     sentiment_modifiers table (word, factor) if there is one, else from a built-in list.
     """
-    lexicon = Lexicon.from_table(read_table(spark, data_dir, "lexicon"))
-    modifiers = DEFAULT_MODIFIERS
-    if has_table(spark, data_dir, "sentiment_modifiers"):
-        listed = read_table(spark, data_dir, "sentiment_modifiers").dropna()
-        modifiers = dict(collect_at_most(listed, MAX_INLINE_WORDS, "sentiment_modifiers"))
-
+    lexicon, modifiers = read_lexicon(spark, data_dir), read_modifiers(spark, data_dir)
     by_stopwords = "if(found.stopword_hits > 1 AND found.language <> 'unknown', found.language, NULL)"
     found = lexicon.language(text.tokens("post_text"))
     label = f"coalesce({sql.let('found', found, by_stopwords)}, {_PROVIDER_LANGUAGE})"

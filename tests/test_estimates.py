@@ -5,13 +5,15 @@ from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from crawlweave.operators import classifier
 from crawlweave.plans import language, reports, tracking_reports, trends
 from crawlweave.platforms import PLATFORMS
-from tests import by_hand
-from tests.support import read_rows, rows_of, sample_dir, written_rows
+from tests import by_hand, odd_rows
+from tests.support import read_rows, rows_of, sample_dir, write_tables, written_rows
 
 # Learning needs more examples than the smallest sample has.
 LEARNING_SAMPLE = "sf0.01"
@@ -174,3 +176,12 @@ def test_open_vocabulary_scoring_finds_a_language_that_the_lexicon_lacks(spark):
             model.polarity(word) is not None for word in by_hand.words(post["text"])
         )
         assert -1 <= scored[key]["sentiment_score"] <= 1
+
+
+def test_modifiers_come_from_their_table_if_there_is_one(spark, tmp_path):
+    post = odd_rows.TABLES["tiktok_posts"][0] | {"description": "zo gleam, not gleam"}
+    lexicon = [{"word": "gleam", "lang": "en", "is_stopword": False, "polarity": 0.25}]
+    data_dir = write_tables(tmp_path, tiktok_posts=[post], lexicon=lexicon)
+    pq.write_table(pa.table({"word": ["zo"], "factor": [3.0]}), tmp_path / "sentiment_modifiers.parquet")
+    (scored,) = rows_of(language.score_open_vocabulary_text(spark, data_dir))
+    assert (scored["sentiment_score"], scored["language"]) == (0.5, "unknown")

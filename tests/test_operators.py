@@ -106,6 +106,14 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(members.values(), key=min) == [set(chain), {1500, *range(1000, 1200)}, {2000, 2001}]
 
 
+def test_page_rank_converges_where_rank_only_circulates(spark):
+    links = {"tail": "a", "a": "b", "b": "a"}
+    nodes = frame(spark, [{"node": node, "out_degree": 1} for node in links])
+    edges = frame(spark, [{"source": source, "target": target} for source, target in links.items()])
+    ranks = {row["node"]: row["rank"] for row in rows_of(graph.page_rank(nodes, edges, damping=0.5))}
+    assert ranks == pytest.approx({"tail": 3 / 18, "a": 8 / 18, "b": 7 / 18}, rel=5e-4)
+
+
 @pytest.mark.parametrize("score", [text_scores.detect_languages, text_scores.score_sentiment])
 def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, data_dir, score):
     posts, words = stored_rows(spark, data_dir, "platform", "row_id", "post_text"), read_table(
