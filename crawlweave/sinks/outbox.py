@@ -1,4 +1,4 @@
-"""Messages for other services, kept as JSON lines in one folder per topic for a relay to deliver."""
+"""JSON messages for other services, kept in a table with one folder per topic for a relay to deliver."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -11,7 +11,7 @@ from crawlweave.sinks.table import Layout
 
 MESSAGE_VERSION = "2.0"
 
-OUTBOX_LAYOUT = Layout({"topic": "topic"}, file_format="json", rebalance=False)
+OUTBOX_LAYOUT = Layout({"topic": "topic"}, rebalance=False)
 
 
 def topic_of(event_type: str) -> str:

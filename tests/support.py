@@ -48,6 +48,14 @@ def written_rows(folder: Path | str) -> list[dict]:
     return [row for path in Path(folder).glob("**/load=*/**/part-*") for row in pq.ParquetFile(path).read().to_pylist()]
 
 
+def published(out_dir: Path | str, outbox: str = "") -> list[dict]:
+    """The messages in a job's outboxes, or in one of them, with their ``data`` parsed."""
+    return [
+        row | {"attributes": dict(row["attributes"]), "data": json.loads(row["message"])["data"]}
+        for row in written_rows(f"{out_dir}/outbox/{outbox}")
+    ]
+
+
 def json_lines(folder: Path | str) -> list[dict]:
     """The lines in the JSON files of all the committed loads under a folder."""
     return [

@@ -14,7 +14,17 @@ from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.streaming.jobs import stream_processing_alerts
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
-from tests.support import add_file, ago, assert_same_rows, envelope, json_lines, rows_of, write_tables, written_rows
+from tests.support import (
+    add_file,
+    ago,
+    assert_same_rows,
+    envelope,
+    json_lines,
+    published,
+    rows_of,
+    write_tables,
+    written_rows,
+)
 
 
 def _outcome(model, delivery_id, event) -> dict:
@@ -65,14 +75,14 @@ def test_tables_archive_and_manifest_receive_every_processed_post(ingested):
 
 def test_every_link_is_requested_and_every_attempt_is_logged_and_announced(ingested):
     outcomes, out_dir = ingested
-    parts = [json.loads(line["message"])["data"] for line in json_lines(out_dir / "outbox" / "media_batches")]
+    parts = [message["data"] for message in published(out_dir, "media_batches")]
     assert sum(len(part.get("media_batch", [])) for part in parts) == sum(row["media_count"] for row in outcomes)
     counts = Counter(row["outcome"] for row in outcomes)
     assert Counter(row["success"] for row in written_rows(out_dir / "processing_log")) == {
         True: counts["completed"],
         False: counts["failed"],
     }
-    assert Counter(line["attributes"]["event_type"] for line in json_lines(out_dir / "outbox" / "lifecycle")) == {
+    assert Counter(message["attributes"]["event_type"] for message in published(out_dir, "lifecycle")) == {
         "data-processing-completed": counts["completed"],
         "table-insertion-completed": counts["completed"],
         "data-processing-failed": counts["failed"],
@@ -151,12 +161,12 @@ def test_inline_events_load_their_own_posts(spark, data_dir, model):
 
 
 def test_lifecycle_events_say_how_each_crawl_ended(spark, data_dir, model, out_dir):
-    published = {row["crawl_id"]: row for row in rows_of(ingest.publish_lifecycle_events(spark, data_dir, out_dir))}
+    events = {row["crawl_id"]: row for row in rows_of(ingest.publish_lifecycle_events(spark, data_dir, out_dir))}
     usable = Counter(post.crawl["crawl_id"] for post in model.posts)
     readable = {row["crawl_id"] for row in model.rows("raw_posts") if type(by_hand.parse(row["payload"])) is dict}
-    assert len(json_lines(f"{out_dir}/outbox")) == len(published) == len(model.rows("crawls"))
+    assert len(published(out_dir)) == len(events) == len(model.rows("crawls"))
     for crawl in model.rows("crawls"):
-        row, posts = published[crawl["crawl_id"]], usable[crawl["crawl_id"]]
+        row, posts = events[crawl["crawl_id"]], usable[crawl["crawl_id"]]
         if posts:
             expected = ("completed", PLATFORM_BY_NAME[crawl["platform"]].table, None)
         else:

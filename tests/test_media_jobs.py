@@ -9,7 +9,7 @@ from crawlweave.operators.media_requests import POSTS_PER_PART
 from crawlweave.plans import media, tracking, tracking_reports
 from crawlweave.sinks.warehouse import Warehouse
 from tests.odd_rows import report, tracked
-from tests.support import ago, assert_same_rows, json_lines, read_rows, rows_of, write_tables, written_rows
+from tests.support import ago, assert_same_rows, published, read_rows, rows_of, write_tables, written_rows
 
 LATER = ago(days=-1)
 LARGE_CRAWL = 3 * POSTS_PER_PART + 1
@@ -42,9 +42,7 @@ def two_crawls(tmp_path_factory) -> str:
 
 def _requests(out_dir: str, crawl_id: str) -> tuple[dict, list[dict]]:
     """The one header of a crawl, and its parts in order."""
-    bodies = [
-        json.loads(line["message"])["data"] for line in json_lines(f"{out_dir}/outbox") if line["crawl_id"] == crawl_id
-    ]
+    bodies = [message["data"] for message in published(out_dir) if message["crawl_id"] == crawl_id]
     (header,) = (body for body in bodies if "parts" in body)
     return header, sorted((body for body in bodies if "part" in body), key=lambda body: body["part"])
 
@@ -76,21 +74,17 @@ def test_a_grouped_request_lists_each_group_in_order(spark, two_crawls, out_dir)
 
 def test_single_downloads_carry_their_context_and_routing(spark, two_crawls, out_dir):
     media.publish_media_downloads(spark, two_crawls, out_dir)
-    (line,) = (line for line in json_lines(f"{out_dir}/outbox") if line["event_id"] == "large_p7_unknown_video")
+    (message,) = (message for message in published(out_dir) if message["event_id"] == "large_p7_unknown_video")
     routing = {"platform": "facebook", "media_type": "video", "crawl_id": "large", "competitor": "acme", "brand": ""}
-    assert routing.items() <= line["attributes"].items()
-    assert {
-        "post_id": "p7",
-        "media_url": "http://video/7",
-        "brand": None,
-    }.items() <= json.loads(line["message"])["data"].items()
+    assert routing.items() <= message["attributes"].items()
+    assert {"post_id": "p7", "media_url": "http://video/7", "brand": None}.items() <= message["data"].items()
 
 
 def test_one_invalid_link_holds_back_its_whole_crawl(spark, two_crawls, out_dir):
     media.request_media_processing(spark, two_crawls, out_dir)
     assert Counter(row["crawl_id"] for row in written_rows(f"{out_dir}/requested_media")) == {"large": 2 * LARGE_CRAWL}
     assert [row["url"] for row in written_rows(f"{out_dir}/invalid_media_links")] == ["image/-1"]
-    assert [line["attributes"]["crawl_id"] for line in json_lines(f"{out_dir}/outbox")] == ["large"]
+    assert [message["attributes"]["crawl_id"] for message in published(out_dir)] == ["large"]
 
 
 def test_registering_counts_skipped_links_and_adds_no_crawl_twice(spark, odd_dir, out_dir):
@@ -131,7 +125,7 @@ def test_only_items_without_a_stored_copy_are_requested_again(spark, tmp_path, o
         tracked("done", "completed", media_url="shared", processing_metadata={"storage_path": "media/done.mp4"}),
     ]
     tracking.retry_media_downloads(spark, write_tables(tmp_path / "in", media_tracking=items), out_dir)
-    assert sorted(line["event_id"] for line in json_lines(out_dir)) == ["failed_retry_2", "stuck_retry_0"]
+    assert sorted(message["event_id"] for message in published(out_dir)) == ["failed_retry_2", "stuck_retry_0"]
 
 
 def test_report_parameters(spark, tmp_path):

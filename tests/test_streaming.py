@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     envelope,
     json_lines,
+    published,
     query,
     read_rows,
     rows_of,
@@ -108,5 +109,5 @@ def test_a_repeated_batch_and_a_late_redelivery_add_nothing(spark, tmp_path, out
     outputs = Path(out_dir)
     outcomes = {row["delivery_id"]: row["outcome"] for row in written_rows(outputs / "delivery_outcomes")}
     assert outcomes == {5: "completed", 1: "duplicate", 2: "completed"}
-    assert [len(json_lines(outputs / name)) for name in ("archive", "outbox/media_batches")] == [6, 4]
+    assert (len(json_lines(outputs / "archive")), len(published(outputs, "media_batches"))) == (6, 4)
     assert [len(written_rows(outputs / name)) for name in ("media_tracking", "processing_log")] == [6, 2]
