@@ -11,6 +11,7 @@ from crawlweave.functions import sql
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _END_MARKER = "crawlweave_reached_the_end"
 
+FIRST_ELEMENT = "[0]"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -48,9 +49,14 @@ def convert(value: str, data_type: str) -> str:
 
 
 def member(value: str, path: str) -> str:
-    """The value at a dotted path; null if a key is absent or lies under something that is no object."""
-    steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path.split("."))
-    return f"try_variant_get({value}, {sql.literal('$' + steps)}, 'variant')"
+    """The value at a dotted path, in which ``[0]`` takes an array's first element; null if there is none."""
+    steps = "$"
+    for step in path.split("."):
+        key = step.removesuffix(FIRST_ELEMENT)
+        if step != FIRST_ELEMENT:
+            steps += f"['{key}']" if '"' in key else f'["{key}"]'
+        steps += step.removeprefix(key)
+    return f"try_variant_get({value}, {sql.literal(steps)}, 'variant')"
 
 
 def is_text(value: str) -> str:

@@ -17,7 +17,8 @@ _MENTIONED_KEY = re.compile(DOCUMENT + r"\.`((?:[^`]|``)*)`")
 
 def value(path: str) -> str:
     """The JSON value at a dotted path."""
-    key, _, below = path.partition(".")
+    key = path.partition(".")[0].removesuffix(json_values.FIRST_ELEMENT)
+    below = path.removeprefix(key).removeprefix(".")
     top = f"{DOCUMENT}.{sql.identifier(key)}"
     return json_values.member(top, below) if below else top
 

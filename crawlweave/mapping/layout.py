@@ -1,5 +1,7 @@
 """The table that a mapping fills: its columns, partitioning and clustering."""
 
+from collections import defaultdict
+
 from pyspark.sql.types import StructType
 
 from crawlweave.functions import sql
@@ -36,12 +38,23 @@ def field_mode(field: Field) -> str:
     return "REQUIRED" if field.is_required else "NULLABLE"
 
 
+def _column_list(fields: dict[str, Field]) -> str:
+    """The fields by path as a DDL column list, with a struct for each parent of dotted paths."""
+    children = defaultdict(dict)
+    for path, field in fields.items():
+        parent, _, below = path.partition(".")
+        children[sql.identifier(parent)][below] = field
+    columns = []
+    for name, members in children.items():
+        if field := members.get(""):
+            columns.append(f"{name} {field.spark_type}" + (" NOT NULL" if field_mode(field) == "REQUIRED" else ""))
+        else:
+            columns.append(f"{name} struct<{_column_list(members)}>")
+    return ", ".join(columns)
+
+
 def table_schema(mapping: FieldMapping) -> StructType:
-    columns = (
-        f"{sql.identifier(field.target_field)} {field.spark_type}{' NOT NULL' * (field_mode(field) == 'REQUIRED')}"
-        for field in table_fields(mapping)
-    )
-    return StructType.fromDDL(", ".join(columns))
+    return StructType.fromDDL(_column_list({field.target_field: field for field in table_fields(mapping)}))
 
 
 def partition_column(mapping: FieldMapping) -> str:

@@ -15,7 +15,8 @@ WITH files AS (
 ), announced AS (
     SELECT context['gcs_path'] AS gcs_path, count(*) AS named FROM decoded WHERE gcs_path IS NOT NULL GROUP BY 1
 )
-SELECT gcs_path, CASE WHEN shape IS NULL THEN 'lost' WHEN named IS NULL THEN 'unannounced' ELSE 'announced' END AS file_state,
+SELECT gcs_path, CASE WHEN shape IS NULL THEN 'lost' WHEN named IS NULL THEN 'unannounced' ELSE 'announced' END
+           AS file_state,
        coalesce(named, 0) AS deliveries, shape, len([kind FOR kind IN kinds IF kind = 'OBJECT']) AS post_count,
        len(kinds) - post_count AS dropped_elements
 FROM files FULL JOIN announced USING (gcs_path)

@@ -1,6 +1,7 @@
 WITH items AS (
     SELECT *, coalesce(retry_count, 0) AS retries FROM media_tracking
-    QUALIFY row_number() OVER (PARTITION BY crawl_id, media_id ORDER BY last_status_update DESC, retries DESC, status) = 1
+    QUALIFY row_number() OVER (PARTITION BY crawl_id, media_id ORDER BY last_status_update DESC, retries DESC, status)
+        = 1
 )
 SELECT crawl_id, count(*) AS media_items, count(*) FILTER (status = 'completed') AS completed_items,
        count(*) FILTER (status = 'failed' AND retries < 3) AS retryable_items,

@@ -13,16 +13,19 @@ WITH defined AS (
     QUALIFY row_number() OVER (PARTITION BY platform, schema_version, column_name ORDER BY section, place) = 1
 )
 SELECT platform, schema_version,
-       (row_number() OVER (PARTITION BY platform, schema_version ORDER BY section, place))::INT AS position, column_name,
+       (row_number() OVER (PARTITION BY platform, schema_version ORDER BY section, place))::INT AS position,
+       column_name,
        CASE target_type WHEN 'INT64' THEN 'bigint' WHEN 'FLOAT64' THEN 'double' WHEN 'BOOL' THEN 'boolean'
                         WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'DATE' THEN 'date'
                         WHEN 'ARRAY<STRING>' THEN 'array<string>' WHEN 'ARRAY<INT64>' THEN 'array<bigint>'
                         ELSE 'string' END AS data_type,
-       CASE WHEN data_type LIKE 'array%' THEN 'REPEATED' WHEN is_required THEN 'REQUIRED' ELSE 'NULLABLE' END AS field_mode,
+       CASE WHEN data_type LIKE 'array%' THEN 'REPEATED' WHEN is_required THEN 'REQUIRED' ELSE 'NULLABLE' END
+           AS field_mode,
        column_name = first(column_name) OVER (
            PARTITION BY platform, schema_version
            ORDER BY list_position(['date_posted', 'published_at', 'processed_date'], column_name) NULLS LAST
        ) AS is_partition,
        list_position(['competitor', 'brand', CASE platform WHEN 'facebook' THEN 'page_name'
-                      WHEN 'tiktok' THEN 'author_name' WHEN 'youtube' THEN 'channel_name' END], column_name) AS cluster_rank
+                      WHEN 'tiktok' THEN 'author_name' WHEN 'youtube' THEN 'channel_name' END], column_name)
+                          AS cluster_rank
 FROM kept

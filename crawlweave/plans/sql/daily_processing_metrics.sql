@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT DISTINCT *, success AND processing_duration_seconds > 0 AND post_count IS NOT NULL AS timed FROM processing_log
+    SELECT DISTINCT *, success AND processing_duration_seconds > 0 AND post_count IS NOT NULL
+               AS timed FROM processing_log
 )
 SELECT event_timestamp::DATE AS "day", event_type, count(*) AS attempts, avg(success::INT) AS success_rate,
        avg(processing_duration_seconds) AS avg_duration_seconds,

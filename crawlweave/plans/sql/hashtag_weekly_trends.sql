@@ -8,10 +8,12 @@ WITH weekly AS (
     SELECT this.*, coalesce(earlier.posts, 0) AS previous_posts, this.posts - previous_posts AS gain
     FROM weekly AS this
     LEFT JOIN weekly AS earlier
-        ON earlier.platform = this.platform AND earlier.hashtag = this.hashtag AND earlier.week_start = this.week_start - 7
+        ON earlier.platform = this.platform AND earlier.hashtag = this.hashtag
+            AND earlier.week_start = this.week_start - 7
 )
 SELECT platform, week_start, hashtag,
-       (row_number() OVER (PARTITION BY platform, week_start ORDER BY gain DESC, posts DESC, hashtag))::INT AS trend_rank,
+       (row_number() OVER (PARTITION BY platform, week_start ORDER BY gain DESC, posts DESC, hashtag))::INT
+           AS trend_rank,
        posts, previous_posts, gain, competitors
 FROM compared
 WHERE gain > 0

@@ -5,7 +5,8 @@ WITH facts AS (
     UNION ALL
     SELECT crawl_id, 0, 0, 1 FROM stored
 )
-SELECT crawl_id, sum(loads)::BIGINT AS logged_loads, sum(posts)::BIGINT AS logged_posts, sum(kept)::BIGINT AS stored_rows,
+SELECT crawl_id, sum(loads)::BIGINT AS logged_loads, sum(posts)::BIGINT AS logged_posts,
+       sum(kept)::BIGINT AS stored_rows,
        CASE WHEN logged_loads = 0 THEN 'unlogged'
             WHEN stored_rows = logged_posts THEN 'matches'
             WHEN stored_rows < logged_posts THEN 'missing_rows'

@@ -1,7 +1,8 @@
 WITH completed AS (
     SELECT * FROM media_tracking WHERE status = 'completed'
 ), sizes AS (
-    SELECT media_url, coalesce(max(processing_metadata.file_size), 0) AS bytes FROM completed GROUP BY media_url, media_id
+    SELECT media_url, coalesce(max(processing_metadata.file_size), 0) AS bytes FROM completed GROUP BY media_url,
+           media_id
 ), urls AS (
     SELECT media_url, count(DISTINCT crawl_id) AS crawl_count, min(detection_timestamp) AS first_detected
     FROM completed

@@ -1,6 +1,7 @@
 -- Each delivery with its envelope and its event, null where they are no JSON objects.
 SELECT delivery_id, received_at, try_cast(body AS JSON) AS envelope,
-       if(json_type(envelope, '$.message.messageId') = 'VARCHAR', envelope ->> '$.message.messageId', NULL) AS message_id,
+       if(json_type(envelope, '$.message.messageId') = 'VARCHAR', envelope ->> '$.message.messageId', NULL)
+           AS message_id,
        if(json_type(envelope, '$.message.data') = 'VARCHAR', envelope ->> '$.message.data', NULL) AS encoded,
        try_cast(try(decode(from_base64(encoded))) AS JSON) AS content,
        if(json_type(content) = 'OBJECT', content, NULL) AS event,

@@ -1,7 +1,8 @@
 -- Every media link of every usable post, numbered within the post.
 SELECT *, (row_number() OVER (PARTITION BY row_id ORDER BY slot, place) - 1)::INT AS position,
        coalesce(nullif(post_id, ''),
-                nullif(texts[CASE platform WHEN 'facebook' THEN 'id' WHEN 'youtube' THEN 'video_id' END], '')) AS owner_id
+                nullif(texts[CASE platform WHEN 'facebook' THEN 'id' WHEN 'youtube' THEN 'video_id' END], ''))
+                    AS owner_id
 FROM (
     SELECT row_id, 0 AS slot, place, media_type, media_url, id AS attachment_id, url AS picture FROM attachment_links
     UNION ALL

@@ -5,7 +5,8 @@ SELECT row_id, crawl_id, payload, doc, coalesce(json_type(doc) = 'OBJECT', false
 FROM (
     SELECT *, (
         SELECT list(leaf) FROM (
-            SELECT replace(fullkey[3:], '"', '') AS path, arg_max(type, id) AS type, arg_max(atom ->> '$', id) AS content
+            SELECT replace(fullkey[3:], '"', '') AS path, arg_max(type, id) AS type,
+                   arg_max(atom ->> '$', id) AS content
             FROM json_tree(doc)
             WHERE type IN ('VARCHAR', 'UBIGINT', 'BIGINT', 'DOUBLE')
             GROUP BY 1
