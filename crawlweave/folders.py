@@ -16,6 +16,10 @@ class Folder:
         """The Hadoop path of the folder, or of something in it."""
         return self._hadoop_path(f"{self.path}/{child}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which names the same folder on every machine."""
+        return self.file_system.makeQualified(self.location()).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.location())
 
@@ -39,14 +43,17 @@ class Folder:
         if self.file_system.exists(target) or not self.file_system.rename(self.location(child), target):
             raise OSError(f"could not rename {child} to {new_name} in {self.path}")
 
-    def write_text(self, child: str, text: str) -> None:
+    def write_bytes(self, child: str, content: bytes) -> None:
         """Create a small file; an existing one is an error."""
         stream = self.file_system.create(self.location(child), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, child: str, text: str) -> None:
+        self.write_bytes(child, text.encode())
+
     def read_text(self, child: str) -> str:
         stream = self.file_system.open(self.location(child))
         try:
