@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.llm.decontamination import benchmark_overlap
 from crawlweave.llm.exact_dedup import exact_duplicates
 from crawlweave.llm.language_id import LanguageProfiles, identify_languages
+from crawlweave.llm.lm_scoring import MaskedModel, pseudo_likelihoods
+from crawlweave.llm.main_text import extract_main_text
+from crawlweave.llm.near_dedup import near_duplicates
 from crawlweave.llm.packing import pack_documents, sequence_pieces
 from crawlweave.llm.token_shards import TokenShards
+from crawlweave.llm.warc import WebArchive
 from crawlweave.session import scratch_path
 from crawlweave.sources.tables import read_whole_table
 
@@ -20,6 +25,33 @@ FROM normalised
 WINDOW copies AS (PARTITION BY content)
 """
 
+# What ``find_benchmark_passages`` returns, for DuckDB: every run of words is compared with every window.
+BENCHMARK_PASSAGES_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT id, is_item, row_number() OVER () AS row_no, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+), windows AS (
+    SELECT coalesce(id::VARCHAR, '') AS item, least(len(words), 10) AS size,
+        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
+    FROM split WHERE is_item AND len(words) > 0
+), placed AS (
+    SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM split WHERE NOT is_item
+), runs AS (
+    SELECT row_no, start, size, string_agg(word, ' ') OVER (
+        PARTITION BY row_no, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING) AS phrase
+    FROM placed, (SELECT DISTINCT size FROM windows)
+), hits AS (
+    SELECT row_no, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item)) AS items
+    FROM (SELECT row_no, item, unnest(range(start, start + size)) AS place FROM runs JOIN windows USING (phrase, size))
+    GROUP BY row_no
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM split LEFT JOIN hits USING (row_no) WHERE NOT is_item
+"""
+
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ in white space at most, and say which one of each group stays."""
@@ -45,3 +77,32 @@ def predict_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     profiles = LanguageProfiles.learn(docs.where("NOT held_out"))
     return identify_languages(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each document into a class with its near copies, and say which one of each class stays."""
+    return near_duplicates(read_whole_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of each document that lie in a passage of a benchmark item."""
+    docs, benchmark = (read_whole_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap(docs, benchmark)
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked model on all documents, and score each by how well it predicts every token."""
+    docs = read_whole_table(spark, data_dir, "documents")
+    return pseudo_likelihoods(docs, MaskedModel.train(docs))
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the article out of each web page."""
+    return extract_main_text(read_whole_table(spark, data_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the web pages as a WARC archive, and list each record as the files have it."""
+    archive = WebArchive(spark, out_dir or scratch_path(spark, "web-archive"))
+    records = archive.write(read_whole_table(spark, data_dir, "pages")).records()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

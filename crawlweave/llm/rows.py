@@ -1,11 +1,14 @@
 """Telling input rows apart when their ids are null or repeated, and carrying verdicts back to them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlweave.functions import sql
 from crawlweave.operators.joins import look_up
 from crawlweave.session import materialize
 
+BROADCAST_BYTES = 64 << 20
+
 
 def whole_text(column: str = "text") -> str:
     """The column with null as empty text, and U+FFFD for any bytes that are not UTF-8."""
@@ -25,6 +28,12 @@ ROW_KEY = sql.struct(doc_id="bigint(doc_id)", text_key=digest("coalesce(text, ''
 ROW_KEY_TYPE = "struct<doc_id: bigint, text_key: binary>"
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: str = "96") -> DataFrame:
+    """Written rows, marked for broadcast if they measure at most ``BROADCAST_BYTES``; larger ones are shuffled."""
+    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
 def choose_keepers(members: DataFrame, group: str) -> DataFrame:
     """Add keep_id, group_size and kept to rows that have a row_key and a unique serial.
 
@@ -41,12 +50,12 @@ def kept_rows(rows: DataFrame, verdicts: DataFrame, row_key: str = ROW_KEY) -> D
     """The rows, with all their columns, that the verdicts (row_key, kept) keep; there is one verdict per row.
 
     Of rows with the same key and differing verdicts, one stays. Only the keys that lose a row are
-    joined, and they are written first, so that Spark knows their size and spares the shuffle if it can.
+    joined, so the rows themselves are not shuffled unless those keys are many.
     """
     tallies = verdicts.groupBy("row_key").agg(*sql.named(one_stays="bool_or(kept)", all_stay="bool_and(kept)"))
     losers = materialize(tallies.where("NOT all_stay").drop("all_stay"), "dropped")
     keyed = rows.selectExpr("struct(*) AS original", f"{row_key} AS row_key")
-    kept = keyed.join(losers, "row_key", "left_anti").select("original")
+    kept = keyed.join(broadcast_if_small(losers), "row_key", "left_anti").select("original")
     repeated = losers.where("one_stays")
     if not repeated.isEmpty():
         place = "row_number() OVER (PARTITION BY row_key ORDER BY xxhash64(string(original))) AS place"
