@@ -30,7 +30,7 @@ VOCABULARY_SIZE = 500_000
 # early stages give the tasks a common starting point, without which their weights would not average well.
 _STAGES = ((range(0, 1), 0.02), (range(1, 4), 0.01), (range(4, 16), 0.003))
 _STEP_TOKENS = 2000
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 512 << 10
 
 # A token is a run of ASCII letters, digits and anything beyond ASCII, or one punctuation mark or line break.
 _IN_WORD = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(128, 256)])
@@ -63,7 +63,7 @@ class Tokens(NamedTuple):
 
 
 def _count_tokens(batches: Batches) -> Iterator[Columns]:
-    for batch in slices(batches, "text", 8 * _SLICE_BYTES):
+    for batch in slices(batches, "text", 2 * _SLICE_BYTES):
         tokens = Tokens.of(batch["text"])
         codes, distinct = pd.factorize(tokens.hashes())
         endings = np.zeros(len(distinct), np.int64)

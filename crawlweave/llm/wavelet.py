@@ -1,6 +1,6 @@
 """A wavelet matrix: a sequence of integers as bit-planes that answer access, rank and select."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -9,6 +9,7 @@ from crawlweave.llm.arrays import offsets_of
 
 _BLOCK_BITS = 512
 _BLOCK_WORDS = _BLOCK_BITS // 64
+_STRETCH = 1 << 16
 
 
 class BitPlane:
@@ -62,8 +63,15 @@ class BitPlane:
         return np.where(bits, self.zeros + ones, positions - ones)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _zeros_first(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """A stable sort by bit, as moves that fit the processor's cache: a stretch, places in it, and where they go."""
+    reached = 0
+    for bit in (False, True):
+        for start in range(0, len(bits), _STRETCH):
+            stretch = slice(start, start + _STRETCH)
+            places = np.flatnonzero(bits[stretch] == bit)
+            yield stretch, places, slice(reached, reached + len(places))
+            reached += len(places)
 
 
 class WaveletMatrix:
@@ -79,7 +87,9 @@ class WaveletMatrix:
         for level in reversed(range(largest.bit_length())):
             bits = (values & (1 << level)) != 0
             planes.append(BitPlane.of(bits))
-            values = values.take(_zeros_first(bits))
+            above, values = values, np.empty_like(values)
+            for stretch, places, target in _zeros_first(bits):
+                above[stretch].take(places, out=values[target], mode="clip")
         return cls(planes)
 
     def values(self) -> np.ndarray:
@@ -88,7 +98,8 @@ class WaveletMatrix:
         for level, plane in enumerate(reversed(self.planes)):
             values[plane.zeros :] |= 1 << level
             above = np.empty_like(values)
-            above[_zeros_first(plane.bits())] = values
+            for stretch, places, target in _zeros_first(plane.bits()):
+                above[stretch][places] = values[target]
             values = above
         return values
 

@@ -6,11 +6,10 @@ hold one column per token, which keeps every step a contiguous operation.
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from crawlweave.llm.arrays import offsets_of
-
 # The target of positions that are not tokens.
 NO_TARGET = -1
 
@@ -24,9 +23,9 @@ class WindowNetwork:
 
     radius: int = 2
     symbols: int = 2048
-    classes: int = 64
-    embedding: int = 16
-    hidden: int = 32
+    classes: int = 48
+    embedding: int = 12
+    hidden: int = 24
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
@@ -39,8 +38,8 @@ class WindowNetwork:
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        parts = np.split(weights, offsets_of([math.prod(shape) for shape in self._shapes])[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
+        bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
+        return [weights[start:end].reshape(shape) for (start, end), shape in zip(bounds, self._shapes)]
 
     def initial_weights(self, class_shares: np.ndarray) -> np.ndarray:
         """Weights that start out predicting about each class's share of the corpus."""
