@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlweave.functions import sql
 from crawlweave.llm.arrays import binary_column, offsets_of, spans
-from crawlweave.llm.encoding import BYTE_BPE, ID_TYPE, Encoder, shared_encoder
+from crawlweave.llm.encoding import BYTE_BPE, ID_TYPE, SLICE_BYTES, Encoder, shared_encoder
 from crawlweave.llm.rows import TEXT, broadcast_if_small, whole_text
 from crawlweave.llm.tasks import Batches, Columns, each_row, map_batches, portions
 from crawlweave.session import materialize
@@ -117,7 +117,7 @@ def format_conversations(
     def assemble(batches: Batches) -> Iterator[Columns]:
         conversations = groupby(each_row(batches), itemgetter("conv_id"))
         parts = (part for _, own in conversations for part in portions(own, _size, part_chars))
-        for some in portions(parts, lambda part: sum(map(_size, part)), 2 << 20):
+        for some in portions(parts, lambda part: sum(map(_size, part)), SLICE_BYTES):
             yield _assemble(some, template, encoder.value)
 
     def formatted(spread: DataFrame, whole: bool) -> DataFrame:

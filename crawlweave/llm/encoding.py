@@ -1,20 +1,23 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` file, several times faster for remembering the ids of recent words."""
 
+import codecs
 import json
 import os
+import re
 import string
 from array import array
 from functools import cached_property
-from itertools import batched, chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from crawlweave.llm.arrays import binary_column, offsets_of, spans, text_bytes
+from crawlweave.llm.arrays import GOLDEN_STEP, binary_column, mix, offsets_of, spans, text_bytes
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -22,38 +25,63 @@ WORD_BPE = "word_bpe_49k.json"
 # Token ids travel between operators as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-# A worker that remembers more than this starts afresh; the ids are the same either way.
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_IDS = 8_000_000
+# So much text at a time keeps the working arrays in the processor's cache.
+SLICE_BYTES = 256 << 10
+
+# The memory of words has one slot per hash, and starts afresh when it holds too many ids. Its key is
+# a word's bytes and length. A longer word is never remembered, which makes no difference to the ids.
+_SLOT_BITS = 21
+_KEY_BYTES = 24
+_REMEMBERED_IDS = 12_000_000
 
 # The steps before the model in the two families of tokenizers that are known to end a token at every cut below.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
-_WORDWISE_STEPS = [
-    (None, _BYTE_LEVEL | {"use_regex": True}),
-    (
-        {"type": "Sequence", "normalizers": _FOLDING},
-        {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
-    ),
-]
+_VERBATIM_STEPS = None, _BYTE_LEVEL | {"use_regex": True}
+_FOLDING_STEPS = (
+    {"type": "Sequence", "normalizers": _FOLDING},
+    {"type": "Sequence", "pretokenizers": [_WORD_SPLIT, _BYTE_LEVEL | {"use_regex": False}]},
+)
+
+# Latin and Cyrillic words, which both families pass to their model in one piece. A dotted I would fold into two.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁ]+")
+
+# Byte-level models write each byte as a character; the unprintable ones move to code points from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SIGNS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
+_BETWEEN, _BEFORE = 1, 2
 
 
 def _safe_cuts() -> np.ndarray:
-    """For each pair of bytes, whether the two sides of a text can be encoded apart."""
-    cuts = np.zeros((256, 256), bool)
+    """For each pair of bytes, whether a text can be cut between or before them and its sides be encoded apart."""
+    cuts = np.zeros((256, 256), np.uint8)
     visible = list(range(0x21, 0x7F))
-    cuts[np.ix_(visible, list(b" \n"))] = True
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
-    # White space beyond ASCII starts with one of these bytes, and would join the space before it.
-    cuts[ord(" "), [*visible, *(set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3})]] = True
+    cuts[np.ix_(visible, list(b" \n"))] = _BETWEEN
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _BETWEEN
+    # White space beyond ASCII starts with one of the bytes left out, and would join the space before it.
+    never_space = [*visible, *(set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3})]
+    cuts[ord(" "), never_space] = _BEFORE
+    cuts[ord("\n"), never_space] = _BEFORE | _BETWEEN
     return cuts.ravel()
 
 
 _CUTS = _safe_cuts()
 
 
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's key as three integers, and whether the word fits into it."""
+    data, offsets = text_bytes(words)
+    fits = np.diff(offsets) < _KEY_BYTES
+    lengths = np.diff(offsets) * fits
+    from_each_byte = sliding_window_view(np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)]), _KEY_BYTES)
+    keys = from_each_byte[offsets[:-1]] * np.tri(_KEY_BYTES, k=-1, dtype=np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), fits
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -65,9 +93,8 @@ class Encoder:
         self._definition = definition
         parts = json.loads(definition)
         plain = all(token["special"] for token in parts["added_tokens"]) and not parts["model"].get("dropout")
-        self._wordwise = plain and (parts["normalizer"], parts["pre_tokenizer"]) in _WORDWISE_STEPS
-        # For each word, where its ids start in ``_ids`` (high half) and how many they are (low half).
-        self._places: dict[bytes, int] = {}
+        steps = parts["normalizer"], parts["pre_tokenizer"]
+        self._wordwise, self._folds = plain and steps in (_VERBATIM_STEPS, _FOLDING_STEPS), steps == _FOLDING_STEPS
         self._ids = array("I")
 
     @classmethod
@@ -85,42 +112,63 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self.tokenizer.model
+
     @cached_property
     def vocabulary_size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """Each row has a word's key, then where its ids start in ``_ids`` (high half) and how many they are."""
+        return np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8 + 1), np.uint64)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and each text's offset in them."""
         data, offsets = text_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        if self._wordwise:
-            cuts[1:-1] = _CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[offsets] = True
+        if self._wordwise:
+            # A pair of bytes from two texts says nothing about either.
+            kinds = _CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:]) * ~cuts[1:-1]
+            cuts[1:-1] |= kinds & _BETWEEN > 0
+            cuts[:-2] |= kinds & _BEFORE > 0
         bounds = np.flatnonzero(cuts)
         words = binary_column(data, bounds).dictionary_encode()
-        places = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        places = self._look_up(words.dictionary).take(words.indices.to_numpy())
         lengths = places & 0xFFFFFFFF
-        ids = np.frombuffer(self._ids, np.uint32)[spans(places >> 32, lengths)].astype(ID_TYPE, copy=False)
+        ids = np.frombuffer(self._ids, np.uint32).take(spans(places >> 32, lengths)).astype(ID_TYPE, copy=False)
         offsets = offsets_of(lengths)[np.searchsorted(bounds, offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        if len(self._places) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
-            self._places, self._ids = {}, array("I")
-        places = np.fromiter(map(self._places.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = list(chain.from_iterable(map(self._learn, batched(words[unknown], 256))))
-        return places
-
-    def _learn(self, words: tuple[bytes, ...]) -> list[int]:
-        places = []
-        for encoded in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False):
-            places.append(len(self._ids) << 32 | len(encoded))
-            self._ids.fromlist(encoded.ids)
-        self._places.update(zip(words, places))
-        return places
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The place of each word's ids. Words that are not remembered are encoded, and take over their slots."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._slots[:], self._ids = 0, array("I")
+        keys, fits = _keys(words)
+        slots = (mix((keys[:, 0] * GOLDEN_STEP + keys[:, 1]) * GOLDEN_STEP + keys[:, 2]) >> 64 - _SLOT_BITS).view(np.int64)
+        rows = self._slots.take(slots, axis=0)
+        differences = rows[:, :-1] ^ keys
+        unknown = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2] | ~fits)
+        rows[unknown, :-1] = keys[unknown]
+        rows[unknown, -1] = list(map(self._learn, words.take(unknown).to_numpy(zero_copy_only=False)))
+        learned = unknown[fits[unknown]]
+        self._slots[slots[learned]] = rows[learned]
+        return rows[:, -1].astype(np.int64)
+
+    def _learn(self, word: bytes) -> int:
+        text, start = word.decode(), len(self._ids)
+        if self._wordwise and _PLAIN_WORD.fullmatch(text):
+            word = text.lstrip().lower().encode() if self._folds else word
+            ids = [token.id for token in self._model.tokenize(codecs.charmap_decode(word, "strict", _BYTE_SIGNS)[0])]
+        else:
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        self._ids.fromlist(ids)
+        return start << 32 | len(ids)
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Broadcast:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from crawlweave.llm.encoding import BYTE_BPE, ID_TYPE, shared_encoder
+from crawlweave.llm.encoding import BYTE_BPE, ID_TYPE, SLICE_BYTES, shared_encoder
 from crawlweave.llm.rows import DOC_ID, TEXT
 from crawlweave.llm.tasks import Batches, map_batches, slices
 
@@ -135,7 +135,7 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def documents(batches: Batches) -> Iterator[Piece]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, offsets = encoder.value.encode(batch["text"], end_id)
             for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 yield Piece(doc_id, len(own), 0, own)

@@ -60,6 +60,9 @@ def map_batches(
 
 def slices(batches: Batches, column: str, max_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """All rows, cut so that a slice has at most this much of a column, or else a single row."""
+    # Once it has seen a block this large freed, the C allocator reuses one slice's arrays for the next
+    # instead of returning their pages to the system each time.
+    bytes(30 << 20)
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         start = 0

@@ -22,7 +22,7 @@ from crawlweave.folders import Folder
 from crawlweave.functions import sql
 from crawlweave.llm import files
 from crawlweave.llm.arrays import binary_column, offsets_of
-from crawlweave.llm.encoding import ID_TYPE, WORD_BPE, shared_encoder
+from crawlweave.llm.encoding import ID_TYPE, SLICE_BYTES, WORD_BPE, shared_encoder
 from crawlweave.llm.rows import DOC_ID, TEXT
 from crawlweave.llm.tasks import Batches, Columns, each_row, map_batches, portions, shuffle_width, slices
 from crawlweave.llm.wavelet import BitPlane, WaveletMatrix
@@ -93,7 +93,7 @@ class TokenShards:
         encoder, folder = shared_encoder(self._spark, tokenizer_file), self._shards
 
         def documents(batches: Batches) -> Iterator[tuple[int | None, np.ndarray]]:
-            for batch in slices(batches, "text", 4 << 20):
+            for batch in slices(batches, "text", SLICE_BYTES):
                 ids, offsets = encoder.value.encode(batch["text"], end_id)
                 yield from zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
 
