@@ -15,26 +15,28 @@ from crawlweave.llm.rows import ROW_KEY, broadcast_if_small
 from crawlweave.operators.joins import look_up
 from crawlweave.session import materialize
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but its letters and digits. Listed one by one they are a table to the JVM, thrice as fast as ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _MATCH = ("doc", "phrase", "start", "length")
 _TERM_BYTES = "octet_length(term) + 80"
 
 
-def words(text: str) -> str:
-    """The words of a text as they are written; null has none."""
-    return f"regexp_extract_all(coalesce({text}, ''), {sql.literal(_WORD)}, 0)"
+def _words_then_end(text: str) -> str:
+    """The words of a text as they are written, followed by one empty string; null has no words."""
+    closed = f"regexp_replace(concat(coalesce({text}, ''), ' '), {sql.literal('^' + _SEPARATORS)}, '')"
+    return f"split({closed}, {sql.literal(_SEPARATORS)})"
 
 
-def term(word: str) -> str:
-    """A word with A to Z in lower case. For ASCII, ``lower`` does the same much faster."""
+def _term(word: str) -> str:
+    """A word with A to Z in lower case. ``translate`` is slow, and only needed where ``lower`` might do more."""
     translated = f"translate({word}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return f"if(octet_length({word}) = length({word}), lower({word}), {translated})"
+    return f"if(octet_length({word}) = length({word}) OR lower({word}) = {word}, lower({word}), {translated})"
 
 
 def terms(text: str) -> str:
-    return f"transform({words(text)}, word -> {term('word')})"
+    """The terms of a text in order, as ``PhraseIndex.search`` takes them."""
+    return f"transform(array_remove({_words_then_end(text)}, ''), word -> {_term('word')})"
 
 
 class PhraseIndex:
@@ -48,18 +50,16 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
         """Index every word of every row of (doc_id, text) in a new folder."""
-        rows = docs.selectExpr(
-            "monotonically_increasing_id() AS doc", f"{ROW_KEY} AS row_key", f"{words('text')} AS words"
-        )
-        # An entry without a term ends each document and says which row it is. The same task writes it
+        # An entry with an empty term ends each document and says which row it is. The same task writes it
         # and the postings, so the numbers agree even if that task runs again.
         entries = (
-            rows.selectExpr("doc", "row_key", "posexplode(array_append(words, NULL)) AS (position, word)")
-            .selectExpr(f"{term('word')} AS term", "doc", "position", "if(word IS NULL, row_key, NULL) AS row_key")
-            .selectExpr("if(term IS NULL, NULL, hash(term)) AS term_hash", "*")
+            docs.selectExpr("monotonically_increasing_id() AS doc", f"{ROW_KEY} AS row_key", "text")
+            .selectExpr("doc", "row_key", f"posexplode({_words_then_end('text')}) AS (position, word)")
+            .selectExpr(f"{_term('word')} AS term", "doc", "position", "if(word = '', row_key, NULL) AS row_key")
+            .selectExpr("if(term = '', NULL, hash(term)) AS term_hash", "*")
         )
-        # One integer key lets Spark use its radix sort.
-        entries.sortWithinPartitions("term_hash").write.parquet(folder)
+        # One integer key lets Spark use its radix sort. Runs of equal terms compress well without a dictionary.
+        entries.sortWithinPartitions("term_hash").write.option("parquet.enable.dictionary", False).parquet(folder)
         return cls(docs.sparkSession, folder)
 
     def _lists_of(self, probes: DataFrame) -> DataFrame:
@@ -99,8 +99,8 @@ class PhraseIndex:
         term puts it, and ``distance`` is the largest such gap; it is 0 for an exact occurrence.
         """
         probes = self._by_rarity(phrases)
-        rarest = broadcast_if_small(probes.where("rarity = 1").drop("term_hash"), _TERM_BYTES)
-        anchors = self.postings.join(rarest, "term")
+        rarest = probes.where("rarity = 1")
+        anchors = self._lists_of(rarest).join(broadcast_if_small(rarest.drop("term_hash"), _TERM_BYTES), "term")
         matches = anchors.selectExpr("doc", "phrase", "position - offset AS start", "length", "0 AS distance")
         matches = materialize(matches.where(f"start >= {-slop}"), "matches")
         # The second list alone removes nearly all chance candidates, before the long lists are touched.
