@@ -27,11 +27,11 @@ class Folder:
         """The sorted names of what the folder holds; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self.file_system.listStatus(self.location())
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        # Fetched as one text, "{path,path}": a table can have thousands of loads, and each call from Python is slow.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:]) if listing else []
+        return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.location()))
+
+    def size(self, child: str) -> int:
+        """The bytes of all the files under a child."""
+        return self.file_system.getContentSummary(self.location(child)).getLength()
 
     def holds_data(self, child: str) -> bool:
         """Whether a child folder has anything in it that Spark's readers do not ignore."""

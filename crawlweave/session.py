@@ -1,12 +1,17 @@
 """Session settings, scratch space in the cluster's shared folder, and concurrent actions."""
 
+import io
+import logging
 import re
 import sys
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.folders import Folder
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # Results depend on these: days are UTC days, and of a repeated JSON key the last value counts.
@@ -33,6 +40,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A crawl file can be a megabyte, and the default batch holds 4096 rows.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A batch for Python exists several times over, outside the heap. This takes a sixteenth of the default.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The JVM lower-cases by the same Unicode rules, without seconds of start-up on each executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Unlike the INT96 default, this type has statistics that let readers skip row groups.
@@ -67,6 +76,8 @@ if sys.platform == "linux":
 
 _LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS)}
 
+_CONFIGURED_SESSIONS, _SUPPLIED_CONTEXTS = weakref.WeakSet(), weakref.WeakSet()
+
 
 def _is_local(master: str) -> bool:
     return re.fullmatch(r"local(\[.*\])?", master) is not None
@@ -94,12 +105,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Prepare an existing session. Reading an input table does this by itself."""
+    """Prepare an existing session, once; whatever its owner changes afterwards stays.
+
+    A session that nobody prepared is prepared by the first job that reads a table with it.
+    """
+    if spark in _CONFIGURED_SESSIONS:
+        return spark
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in _preferred_settings(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _CONFIGURED_SESSIONS.add(spark)
     return spark
 
 
@@ -118,6 +135,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package even where it is not installed, by way of the shared folder."""
+    package = Path(__file__).parent
+    if spark.sparkContext in _SUPPLIED_CONTEXTS or not package.is_dir():
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder, name = Folder(spark, scratch_path(spark, "library")), f"{package.name}-tasks.zip"
+    folder.write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
+
+
 def _through_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -147,6 +178,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def attempt(action: Callable[[], object]) -> Exception | None:
+    """Run a step whose failure must not stop the others; the failure is logged and returned."""
+    try:
+        action()
+    except Exception as error:
+        log.exception("a step failed")
+        return error
+    return None
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=8) as pool:
