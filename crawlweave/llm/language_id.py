@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from crawlweave.functions import sql
 from crawlweave.llm.arrays import changes, draw, mix, offsets_of
 from crawlweave.llm.rows import TEXT, whole_text
-from crawlweave.llm.tasks import Batches, Columns, map_batches, ship_library, slices
+from crawlweave.llm.tasks import Batches, Columns, map_batches, slices
 from crawlweave.operators.small_tables import collect_at_most
+from crawlweave.session import ship_library
 
 DIMENSIONS = 2048
 UNDETERMINED = "und"

@@ -1,10 +1,6 @@
 """Running numpy and Arrow code in Spark's tasks, on bounded slices of their rows."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,29 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crawlweave.folders import Folder
 from crawlweave.llm.arrays import offsets_of
-from crawlweave.session import scratch_path
+from crawlweave.session import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, object]
 
-_SUPPLIED_CONTEXTS = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package even where it is not installed, by way of the shared folder."""
-    package = Path(__file__).parents[1]
-    if spark.sparkContext in _SUPPLIED_CONTEXTS or not package.is_dir():
-        return
-    with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder, name = Folder(spark, scratch_path(spark, "library")), f"{package.name}-tasks.zip"
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
-    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
-
 
 def _as_batch(result: Columns | list[dict], schema: pa.Schema) -> pa.RecordBatch:
     if isinstance(result, list):
