@@ -24,17 +24,15 @@ def _replace(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    def candidate(node: str) -> str:
-        # The nodes' own order collapses a star around its smallest node at once. After that a fresh
-        # random order is needed, because it halves a chain of any length in each step.
-        return sql.struct(draw=f"xxhash64({step}, {node})" if step else "0", node=node)
-
-    best = f"least({candidate('source')}, {candidate('target')})"
-    ends = edges.selectExpr("explode(array(source, target)) AS node", f"{best} AS best")
-    leaders = ends.groupBy("node").agg(*sql.named(component="min(best).node"))
-    # Following each leader to its own leader saves about every third step.
-    followed = look_up(leaders, leaders.toDF("component", "further"), ["component"])
-    return followed.selectExpr("node", "further AS component")
+    """Each node joins its first neighbour or that one's first neighbour, whichever comes first.
+
+    That collapses any star at once. The order is drawn afresh in each step, which shrinks a chain of any length.
+    """
+    sides = (sql.struct(node=own, neighbour=other) for own, other in (("source", "target"), ("target", "source")))
+    first = f"min({sql.struct(draw=f'xxhash64({step}, neighbour)', node='neighbour')})"
+    firsts = edges.selectExpr(f"inline({sql.array(sides)})").groupBy("node").agg(*sql.named(near=first))
+    followed = look_up(firsts.selectExpr("*", "near.node AS neighbour"), firsts.toDF("neighbour", "far"), ["neighbour"])
+    return followed.selectExpr("node", "least(near, far).node AS component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
