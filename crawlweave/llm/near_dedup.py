@@ -65,19 +65,19 @@ def _stars(sketches: DataFrame, rule: Similarity) -> DataFrame:
     """Each (pivot, node, weight), with the number of blocks of that star. A pivot is a member of its own star."""
     entries = sketches.dropDuplicates(["node"]).selectExpr("node", "weight", "explode(buckets) AS bucket")
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = materialize(entries.join(broadcast_if_small(shared, "48"), "bucket"), "bucket-members")
     # The text that near copies were made from agrees with more of them than they do with each other.
-    connections = members.groupBy("node").agg(*sql.named(connections="sum(count - 1)"))
-    pivots = look_up(members, connections, ["node"]).groupBy("bucket")
-    pivots = pivots.agg(*sql.named(pivot="max(struct(connections, node)).node"))
+    connections = "sum(count - 1) OVER (PARTITION BY node) AS connections"
+    members = entries.join(broadcast_if_small(shared, "48"), "bucket").selectExpr("bucket", "node", "weight", connections)
+    members = materialize(members, "bucket-members")
+    pivots = members.groupBy("bucket").agg(*sql.named(pivot="max(struct(connections, node)).node"))
     stars = look_up(members, pivots, ["bucket"]).select("pivot", "node", "weight").distinct()
     sizes = stars.groupBy("pivot").agg(*sql.named(blocks=f"ceil(sum({rule.load}))"))
     return materialize(look_up(stars, sizes, ["pivot"]), "stars")
 
 
 def _texts_of(docs: DataFrame, stars: DataFrame) -> DataFrame:
-    nodes = materialize(stars.select("node").distinct(), "candidates")
-    rows = docs.selectExpr(f"{ROW_KEY}.text_key AS node", "text").join(broadcast_if_small(nodes), "node", "left_semi")
+    nodes = broadcast_if_small(stars.select("node"))
+    rows = docs.selectExpr(f"{ROW_KEY}.text_key AS node", "text").join(nodes, "node", "left_semi")
     return materialize(rows.dropDuplicates(["node"]).selectExpr("node", TEXT), "candidate-texts")
 
 
@@ -129,10 +129,11 @@ def _within_reach(members: DataFrame, texts: DataFrame, rule: Similarity) -> Dat
 
     nodes = members.select("node", "component").distinct()
     held = map_batches(texts.join(nodes, "node"), list_units, "component binary, unit bigint").distinct()
-    holders = held.groupBy("unit").agg(*sql.named(component="min(component)", classes="count(*)"))
-    private = holders.where("classes = 1").selectExpr("component", "-1 AS change")
-    shared = held.selectExpr("component", "1 AS change").union(private).groupBy("component")
-    bounded = look_up(members, shared.agg(*sql.named(shared="sum(change)")), ["component"])
+    # Each class counts its units, and takes one off for every unit that nobody else holds.
+    tallies = held.groupingSets([["unit"], ["component"]], "unit", "component")
+    tallies = tallies.agg(*sql.named(holder="min(component)", count="count(*)")).where("unit IS NULL OR count = 1")
+    shared = tallies.groupBy("holder").agg(*sql.named(shared="sum(if(unit IS NULL, count, -1))"))
+    bounded = look_up(members, shared.withColumnRenamed("holder", "component"), ["component"])
     possible = materialize(bounded.where(f"shared / weight >= {sql.literal(rule.threshold)}"), "reachable")
     overlap = "least(shared, weight)"
     best = f"{overlap} / (weight + greatest(lightest - {overlap}, 0))"
