@@ -18,10 +18,12 @@ from crawlweave.plans import (
     operations,
     reports,
     reshaping,
+    strict_loading,
     table_layouts,
     tracking,
     tracking_reports,
     trends,
+    upkeep,
 )
 from crawlweave.streaming import jobs as streaming
 
@@ -32,8 +34,10 @@ JOB_MODULES = (
     mapped_posts,
     mapping_checks,
     loading,
+    strict_loading,
     reshaping,
     archiving,
+    upkeep,
     table_layouts,
     media,
     tracking,

@@ -16,6 +16,14 @@ IMAGE_LOCATIONS = ("scontent.", "fbcdn.net", "/photos/", "/profile_image/", "/co
 # What a URL may contain, in order of precedence, and the extension its file is stored with.
 STORED_EXTENSIONS = {".mp4": ".mp4", ".jpg": ".jpg", ".jpeg": ".jpg", ".png": ".png", ".gif": ".gif", ".webp": ".webp"}
 
+# The MIME type of each stored extension.
+CONTENT_TYPES = {".mp4": "video/mp4", ".jpg": "image/jpeg", ".png": "image/png", ".gif": "image/gif", ".webp": "image/webp"}
+
+KINDS = ("video", "image")
+
+# The download queue of each media type; banners are not downloaded in batches.
+CATEGORIES = {"video": "video", "image": "image", "thumbnail": "image", "profile_image": "profile"}
+
 IMAGE_MEGABYTES = 0.5
 VIDEO_MEGABYTES_PER_SECOND = 1.0
 ASSUMED_VIDEO_SECONDS = 30.0
@@ -47,6 +55,42 @@ def classify_attachments(value: str) -> str:
     return f"filter(transform({attachments}, item -> {classified}), item -> item.kind IS NOT NULL)"
 
 
+def attachment_summary(attached: str) -> dict[str, str]:
+    """What a post's classified attachments amount to: their count, kinds, URLs with videos first, and main image."""
+    videos, images = (f"filter({attached}, item -> item.kind = '{kind}' AND item.url IS NOT NULL).url" for kind in KINDS)
+    return {
+        "media_count": f"bigint(size({attached}))",
+        "has_video": f"array_contains({attached}.kind, 'video')",
+        "has_image": f"array_contains({attached}.kind, 'image')",
+        "processing_requested": f"size({attached}) > 0",
+        "media_urls": f"concat({videos}, {images})",
+        "primary_image_url": f"get({images}, 0)",
+    }
+
+
+def media_metadata(attachments: str) -> str:
+    """The ``attachment_summary`` of a JSON list of attachments, as one struct."""
+    return sql.let("attached", classify_attachments(attachments), sql.struct(**attachment_summary("attached")))
+
+
+def download_plan(media_type: str, video_size: str) -> dict[str, str]:
+    """A link's media_category, priority and expected_size_mb; null for a type that has no queue."""
+
+    def by_type(for_video: str, otherwise: str) -> str:
+        return sql.case(media_type, {name: for_video if name == "video" else otherwise for name in CATEGORIES})
+
+    return {
+        "media_category": sql.case(media_type, {name: sql.literal(queue) for name, queue in CATEGORIES.items()}),
+        "priority": by_type("'high'", "'normal'"),
+        "expected_size_mb": by_type(video_size, sql.literal(IMAGE_MEGABYTES)),
+    }
+
+
+def content_type(url: str, media_type: str) -> str:
+    """The MIME type of the file that a link is stored as."""
+    return f"{sql.constant(CONTENT_TYPES, 'map<string, string>')}[{file_extension(url, media_type)}]"
+
+
 def file_extension(url: str, media_type: str) -> str:
     known = ((f"contains(lower({url}), '{seen}')", f"'{stored}'") for seen, stored in STORED_EXTENSIONS.items())
     return sql.first_match(known, f"if({media_type} = 'video', '.mp4', '.jpg')")

@@ -7,19 +7,22 @@ from crawlweave.functions.text import is_filled, matches
 from crawlweave.settings import in_utc
 
 _DATE = "(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-[0-3][0-9]"
-_TIME = r"[0-9]{2}(?::[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 _OFFSET = "Z|[+-][0-9]{2}(?::?[0-9]{2})?"
+_FULL_FORM = rf"{_DATE}(?:T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:\.[0-9]+)?(?:{_OFFSET})?)?"
+# ISO 8601 also allows a comma, and leaving out the separators, the seconds or the minutes.
+_ANY_FORM = rf"(?!0000)(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_OFFSET})?"
 _END_OF_YEAR_9999 = 253402300799
 
 
 def timestamp(text: str) -> str:
     """ISO 8601 text (UTC without an offset, midnight without a time) or digits as epoch seconds; else null."""
-    # Spark reads an offset only after the seconds.
-    with_seconds = f"regexp_replace({text}, '(T[0-9]{{2}}:[0-9]{{2}})(?=[Z+-])', '$1:00')"
+    with_gaps = f"regexp_replace({text}, {sql.literal(_ANY_FORM)}, '$1-$2-$3T$4:$5:$6.$7$8')"
+    spelled_out = f"regexp_replace({with_gaps}, '(?<=[:.])(?![0-9])', '00')"
     seconds = f"try_cast({text} AS bigint)"
     return sql.first_match(
         [
-            (matches(text, f"{_DATE}(?:T{_TIME}(?:{_OFFSET})?)?"), f"try_cast({with_seconds} AS timestamp)"),
+            (matches(text, _FULL_FORM), f"try_cast({text} AS timestamp)"),
+            (matches(text, _ANY_FORM), f"try_cast({spelled_out} AS timestamp)"),
             (f"{matches(text, '[0-9]+')} AND {seconds} <= {_END_OF_YEAR_9999}", f"timestamp_seconds({seconds})"),
         ]
     )

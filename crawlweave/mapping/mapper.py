@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from crawlweave.functions import metrics, payload, sql, text
+from crawlweave.functions import metrics, payload, sql, text, times
 from crawlweave.mapping.config import Field, FieldMapping
 from crawlweave.mapping.rules import JSON, TEXT, VALIDATIONS, Rules, Value, finish
+from crawlweave.operators.text_scores import LANGUAGE, SENTIMENT
 from crawlweave.platforms import PLATFORM_BY_NAME
 from crawlweave.settings import PROCESSING_VERSION
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, IS_OBJECT, open_payloads
@@ -29,8 +30,8 @@ def map_posts(
 ) -> DataFrame:
     """Map one platform's records; those whose ``payload`` is no JSON object are left out.
 
-    The records also carry the crawl context and ``crawl_date``. The result has the core columns,
-    the mapping's fields in order, the ``keep`` columns and the ``extra`` payload expressions.
+    The records also carry the crawl context and ``crawl_date``, and may carry text scores. The result has
+    the core columns, the mapping's fields in order, the ``keep`` columns and the ``extra`` payload expressions.
     A dotted target field becomes a member of a struct column.
     """
     core = _core_columns(mapping, run_time)
@@ -41,14 +42,15 @@ def map_posts(
         name: finish(fields[name], Value(sql.identifier(name), value.data_type)) for name, value in prepared.items()
     }
 
-    post, computed = _GrowingPost([*core, *prepared]), {}
+    scores = {name: name for name in (LANGUAGE, SENTIMENT) if name in records.columns}
+    post, computed = _GrowingPost([*core, *prepared, *scores]), {}
     for name, field in fields.items():
         if name not in prepared:
             computed[name] = rules.computed(field, post)
             post.names.add(name)
 
     # Each step is a projection of its own, because the next one reads its results several times.
-    first = core | trailing | {name: value.expression for name, value in prepared.items()}
+    first = core | trailing | scores | {name: value.expression for name, value in prepared.items()}
     posts = open_payloads(records, [*first.values(), *post.helpers, *computed.values()]).where(IS_OBJECT)
     posts = _project(posts, [*first, payload.DOCUMENT], first)
     posts = _project(posts, posts.columns, finished)
@@ -73,13 +75,17 @@ class _GrowingPost(metrics.Fields):
 
 def _core_columns(mapping: FieldMapping, run_time: datetime) -> dict[str, str]:
     platform = PLATFORM_BY_NAME.get(mapping.platform)
-    return {
+    core = {
         "id": post_key(payload.text(platform.id_key) if platform else payload.filled_text("id", "post_id")),
         **{name: name for name in (*CRAWL_CONTEXT, "crawl_date")},
         "processed_date": sql.literal(run_time),
         "schema_version": sql.literal(mapping.version),
         "processing_version": sql.literal(PROCESSING_VERSION),
     }
+    if platform:
+        # A mapping puts the run time in place of a posting time that is absent or unreadable; this tells them apart.
+        core["date_posted_missing"] = f"{times.timestamp(payload.text(platform.date_key))} IS NULL"
+    return core
 
 
 def _first_step(field: Field, rules: Rules) -> Value:

@@ -1,18 +1,25 @@
 """The mappings, rules and run time of one run, bundled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.mapping.config import FieldMapping, MappingCatalog, read_mappings
+from crawlweave.functions import metrics, sql
+from crawlweave.mapping.config import Field, FieldMapping, MappingCatalog, read_mappings
 from crawlweave.mapping.mapper import map_posts
 from crawlweave.mapping.rules import Rules, standard_rules
-from crawlweave.operators.text_scores import Lexicon
+from crawlweave.operators.text_scores import with_text_scores
 from crawlweave.platforms import Platform, by_platform
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
 from crawlweave.sources.lexicon import read_lexicon
+from crawlweave.sources.raw_posts import open_payloads
+
+_TEXT_COMPUTATIONS = {"detect_language", "calculate_sentiment"}
+
+# A landed record is identified by the first of these columns, and a delivered one by the other two.
+_RECORD_KEYS = ("row_id", "delivery_id", "position")
 
 
 @dataclass(frozen=True)
@@ -23,6 +30,7 @@ class PostMapper:
     rules: Rules
     run_time: datetime
     version: str = CURRENT_SCHEMA_VERSION
+    lexicon: DataFrame | None = None
 
     @classmethod
     def load(
@@ -34,8 +42,8 @@ class PostMapper:
         score_text: bool = False,
     ) -> "PostMapper":
         """Read the configuration. With ``score_text``, language and sentiment use the lexicon table if there is one."""
-        lexicon = read_lexicon(spark, data_dir) if score_text else Lexicon()
-        return cls(read_mappings(spark, data_dir), standard_rules(run_time, lexicon), run_time, version)
+        lexicon = read_lexicon(spark, data_dir) if score_text else None
+        return cls(read_mappings(spark, data_dir), standard_rules(run_time), run_time, version, lexicon)
 
     def with_rules(self, rules: Rules) -> "PostMapper":
         return replace(self, rules=rules)
@@ -58,4 +66,34 @@ class PostMapper:
     ) -> DataFrame:
         """The fully mapped posts among the records that belong to this platform."""
         own = records.where(f"platform = '{platform.name}'")
+        if self._scores_text(self.mapping(platform).computed):
+            content = metrics.main_text(RawFields(self, platform))
+            keys = [name for name in _RECORD_KEYS if name in own.columns]
+            texts = open_payloads(own, [content]).selectExpr(*keys, f"{content} AS post_text")
+            own = with_text_scores(own, texts, self.lexicon)
         return map_posts(own, self.mapping(platform), self.rules, self.run_time, keep, extra)
+
+    def with_computed_fields(self, rows: DataFrame, platform: Platform) -> DataFrame:
+        """A platform's stored rows with those computed fields added that they lack."""
+        lacking = [field for field in self.mapping(platform).computed if field.target_field not in rows.columns]
+        own = list(map(sql.identifier, rows.columns))
+        if self._scores_text(lacking):
+            texts = rows.selectExpr("row_id", f"{metrics.main_text(metrics.Fields(rows.columns))} AS post_text")
+            rows = with_text_scores(rows, texts, self.lexicon)
+        post = metrics.Fields(rows.columns)
+        added = (f"{self.rules.computed(field, post)} AS {sql.identifier(field.target_field)}" for field in lacking)
+        return rows.selectExpr(*own, *added)
+
+    def _scores_text(self, fields: Iterable[Field]) -> bool:
+        return self.lexicon is not None and any(field.computation in _TEXT_COMPUTATIONS for field in fields)
+
+
+class RawFields(metrics.Fields):
+    """A post's mapped fields, read straight from its payload."""
+
+    def __init__(self, mapper: PostMapper, platform: Platform):
+        super().__init__(field.target_field for field in mapper.mapping(platform).sourced)
+        self._mapper, self._platform = mapper, platform
+
+    def __getitem__(self, name: str) -> str:
+        return self._mapper.value(self._platform, name) if name in self else "NULL"

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from crawlweave.functions import json_values, lists, metrics, numbers, payload, sql, text, times
 from crawlweave.mapping.config import Field
-from crawlweave.operators.text_scores import Lexicon
+from crawlweave.operators.text_scores import LANGUAGE, SENTIMENT
 
 JSON = "variant"
 TEXT = "string"
@@ -129,15 +129,8 @@ def finish(field: Field, value: Value) -> str:
     return result
 
 
-def standard_rules(run_time: datetime, lexicon: Lexicon = Lexicon()) -> Rules:
-    """The built-in rules. Without a lexicon every post has language 'unknown' and sentiment 0."""
-
-    def language(post: metrics.Fields) -> str:
-        return f"{lexicon.language(metrics.main_tokens(post))}.language"
-
-    def sentiment(post: metrics.Fields) -> str:
-        return f"{lexicon.sentiment(metrics.main_tokens(post))}.sentiment_score"
-
+def standard_rules(run_time: datetime) -> Rules:
+    """The built-in rules. A post without text scores has language 'unknown' and sentiment 0."""
     preprocessors = {
         "clean_text": Preprocessor(text.clean_text),
         "remove_extra_whitespace": Preprocessor(text.remove_extra_whitespace),
@@ -172,8 +165,8 @@ def standard_rules(run_time: datetime, lexicon: Lexicon = Lexicon()) -> Rules:
         "calculate_text_length": metrics.text_length,
         "calculate_title_length": metrics.title_length,
         "count_hashtags": metrics.hashtag_count,
-        "detect_language": language,
-        "calculate_sentiment": sentiment,
+        "detect_language": lambda post: text.or_unknown(post[LANGUAGE]),
+        "calculate_sentiment": lambda post: f"coalesce({post[SENTIMENT]}, 0D)",
         "calculate_data_quality": metrics.facebook_quality,
         "calculate_tiktok_data_quality": metrics.tiktok_quality,
         "calculate_youtube_data_quality": metrics.youtube_quality,

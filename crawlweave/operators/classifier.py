@@ -1,15 +1,14 @@
-"""A naive Bayes text classifier whose model is a table, so its vocabulary can be of any size."""
+"""A naive Bayes text classifier whose model is a table, so it takes any number of features and labels."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
 from crawlweave.operators.grouping import union_all
-from crawlweave.operators.small_tables import collect_at_most, constant_rows
-
-MAX_LABELS = 1000
+from crawlweave.operators.joins import look_up
+from crawlweave.operators.small_tables import collect_at_most
+from crawlweave.session import materialize
 
 FEATURES = {"words": text.tokens, "trigrams": text.letter_trigrams}
 
@@ -17,6 +16,9 @@ FEATURES = {"words": text.tokens, "trigrams": text.letter_trigrams}
 # texts get equal predictions however the rows are partitioned.
 _UNIT = 1_000_000
 
+# Every text has this feature besides its own.
+_ALWAYS = "''"
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -33,43 +35,32 @@ class TrainingOptions:
 
 
 def _features(kind: str) -> str:
-    return f"array_distinct({FEATURES[kind]('post_text')})"
+    return f"explode_outer(array_append(array_distinct({FEATURES[kind]('post_text')}), {_ALWAYS})) AS feature"
 
 
 def train(examples: DataFrame, options: TrainingOptions) -> DataFrame:
     """Learn from ``post_text`` and ``label``.
 
-    The model has a row per ``feature`` with one of ``weights`` for each label. Its one row without a
-    feature holds the ``labels``, their prior weights and the ``feature_kind``.
+    The model has a ``weight`` for each ``feature`` and ``label`` that were seen together, with that label's
+    ``share`` of the examples. Other pairs weigh nothing. The feature that every text has names the most
+    common label, which no label without a weight can beat.
     """
-    counted = sorted(collect_at_most(examples.groupBy("label").count(), MAX_LABELS, "the set of labels"))
-    labels = [label for label, _ in counted]
-    shares = [count / sum(count for _, count in counted) for _, count in counted]
-    priors = [int(math.log(share) * _UNIT) for share in shares]
-    header = constant_rows(
-        examples.sparkSession,
-        [{"weights": priors, "labels": labels, "feature_kind": options.features}],
-        "feature string, weights array<bigint>, labels array<string>, feature_kind string",
-    )
-    if not labels:
-        return header
-
-    per_label = {f"seen_{index}": f"count_if(label = {sql.literal(label)})" for index, label in enumerate(labels)}
-    counts = (
-        examples.selectExpr("label", f"explode({_features(options.features)}) AS feature")
-        .groupBy("feature")
-        .agg(*sql.named(per_label, seen="count(*)"))
-    )
-    observed = list(zip(per_label, map(sql.literal, shares)))
-    chi_squared = " + ".join(f"pow({seen} - seen * {share}, 2) / (seen * {share})" for seen, share in observed)
-    smoothing = sql.literal(options.smoothing)
-    weights = sql.array(
-        f"bigint({_UNIT} * ln(({seen} / {share} + {smoothing}) / (seen + {smoothing})))" for seen, share in observed
-    )
-    telling = counts.where(
-        f"seen >= {options.min_examples} AND {chi_squared} >= {options.significance * (len(labels) - 1)}"
+    counts = examples.selectExpr("label", _features(options.features)).groupBy("feature", "label").count()
+    counts = materialize(counts, "feature-counts")
+    labels = counts.where(f"feature = {_ALWAYS}")
+    label_count, total = labels.selectExpr("count(*)", "coalesce(sum(count), 1)").first()
+    shares = labels.selectExpr("label", f"count / {total} AS share")
+    pairs = counts.where(f"feature <> {_ALWAYS}").join(shares, "label")
+    chi_squared = "greatest(0, sum(count / share * count) / sum(count) - sum(count))"
+    telling = (
+        pairs.groupBy("feature")
+        .agg(*sql.named(seen="sum(count)", chi_squared=chi_squared))
+        .where(f"seen >= {options.min_examples} AND chi_squared >= {options.significance * (label_count - 1)}")
     )
-    return union_all([header, telling.selectExpr("feature", f"{weights} AS weights")])
+    weight = f"bigint({_UNIT} * log1p(count / share / {sql.literal(options.smoothing)})) AS weight"
+    weights = look_up(pairs, telling, ["feature"]).selectExpr("feature", "label", "share", weight)
+    fallback = shares.orderBy(-shares.share, "label").limit(1).selectExpr("*", f"{_ALWAYS} AS feature", "0L AS weight")
+    return union_all([weights, fallback]).selectExpr("*", f"{sql.literal(options.features)} AS feature_kind")
 
 
 def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
@@ -78,17 +69,19 @@ def predict(posts: DataFrame, model: DataFrame) -> DataFrame:
     A model without labels predicts null with confidence 0.
     """
     keys = [name for name in posts.columns if name != "post_text"]
-    (header,) = collect_at_most(model.where("feature IS NULL"), 1, "the model's header")
-    if not header.labels:
+    header = collect_at_most(model.where(f"feature = {_ALWAYS}"), 1, "the model's fallback")
+    if not header:
         return posts.selectExpr(*keys, "cast(NULL AS string) AS prediction", "0D AS confidence")
-    scores = sql.array(f"{prior}L + coalesce(sum(weights[{index}]), 0)" for index, prior in enumerate(header.weights))
-    labels = sql.constant(header.labels, "array<string>")
-    prediction = f"element_at({labels}, int(array_position(scores, array_max(scores))))"
-    odds = f"aggregate(scores, 0D, (so_far, score) -> so_far + exp((score - array_max(scores)) / {_UNIT}))"
+    best = "min(struct(-score AS cost, candidate))"
+    # The labels that no feature speaks for have their shares as their odds.
+    silent = f"greatest(1 - covered, 0D) * exp(best.cost / {_UNIT})"
+    odds = f"aggregate(scores, {silent}, (so_far, score) -> so_far + exp((score + best.cost) / {_UNIT}))"
     return (
-        posts.selectExpr(*keys, f"explode_outer({_features(header.feature_kind)}) AS feature")
-        .join(model.select("feature", "weights"), "feature", "left")
+        posts.selectExpr(*keys, _features(header[0].feature_kind))
+        .join(model.selectExpr("feature", "label AS candidate", "share", "weight"), "feature")
+        .groupBy(*keys, "candidate", "share")
+        .agg(*sql.named(score=f"bigint({_UNIT} * ln(share)) + sum(weight)"))
         .groupBy(*keys)
-        .agg(*sql.named(scores=scores))
-        .select(*keys, *sql.named(prediction=prediction, confidence=f"1 / {odds}"))
+        .agg(*sql.named(best=best, covered="round(sum(share), 12)", scores="sort_array(collect_list(score))"))
+        .select(*keys, *sql.named(prediction="best.candidate", confidence=f"1 / {odds}"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
 from crawlweave.operators.grouping import latest_per_key, union_all
-from crawlweave.operators.joins import look_up
+from crawlweave.operators.joins import look_up, without_keys
 from crawlweave.sources.stored_posts import NEWEST_LAST, POST_KEY
 
 
@@ -13,21 +13,24 @@ def dedup_key(post_id: str) -> str:
     return f"if({text.has_content(post_id)}, {post_id}, NULL)"
 
 
-def mark_new_posts(candidates: DataFrame, stored: DataFrame, within_batch: bool = False) -> DataFrame:
-    """Add ``is_new`` to candidates that have row_id, crawl_id, platform and ``dedup_key`` as post_id.
+def mark_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_stored`` to candidates that have platform and ``dedup_key`` as post_id."""
+    matched = look_up(candidates, stored.selectExpr(*POST_KEY, "true AS _taken").distinct(), POST_KEY, "left")
+    return matched.selectExpr(*candidates.columns, "_taken IS NOT NULL AS is_stored")
 
-    A candidate with a key is new unless ``stored`` has it; ``within_batch`` also keeps only the first
-    of its repeats. Those without a key are new only if no candidate of their crawl has one.
+
+def new_posts(marked: DataFrame, within_batch: bool = False) -> DataFrame:
+    """Of the candidates from ``mark_stored``, which also have row_id and crawl_id, those to append.
+
+    One with a key is new unless it is stored; ``within_batch`` also keeps only the first of its repeats.
+    Those without a key are new only if no candidate of their crawl has one.
     """
-    keyed = candidates.where("post_id IS NOT NULL")
-    keyed_crawls = keyed.selectExpr("crawl_id", "true AS _taken").distinct()
-    keyless = look_up(candidates.where("post_id IS NULL"), keyed_crawls, ["crawl_id"], "left")
-    matched = look_up(keyed, stored.selectExpr(*POST_KEY, "true AS _taken").distinct(), POST_KEY, "left")
-    is_new = "_taken IS NULL"
+    keyed = marked.where("post_id IS NOT NULL")
+    unstored = keyed.where("NOT is_stored")
     if within_batch:
-        matched = look_up(matched, keyed.groupBy(*POST_KEY).agg(*sql.named(_first="min(row_id)")), POST_KEY)
-        is_new += " AND row_id = coalesce(_first, row_id)"
-    return union_all([matched, keyless]).selectExpr(*candidates.columns, f"{is_new} AS is_new")
+        firsts = unstored.groupBy(*POST_KEY).agg(*sql.named(row_id="min(row_id)"))
+        unstored = unstored.join(firsts, "row_id", "left_semi")
+    return union_all([unstored, without_keys(marked.where("post_id IS NULL"), keyed, ["crawl_id"])])
 
 
 def merge_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:

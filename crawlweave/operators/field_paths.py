@@ -1,136 +1,111 @@
 """Which dotted paths occur in the payloads, how often they are filled, and with what.
 
-SQL expressions cannot follow JSON to an unknown depth, so this is the one step that walks payloads
-in Python. Each Arrow batch is boiled down to a row per path, and Spark merges those rows.
+Objects are opened a level at a time. One pass over the payloads opens the first few levels and counts
+the values it reaches. Only if objects are left are they written out and opened further, to any depth.
 """
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import pyarrow
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from crawlweave.functions import sql
+from crawlweave.functions import json_values, sql
+from crawlweave.operators.grouping import union_all
 from crawlweave.session import materialize
 
-SAMPLES = 3
+_FIRST_LEVELS, _FURTHER_LEVELS = 4, 12
+_POST = ("platform", "day", "row_id", "ambiguous")
 
-_TALLY = """platform string, day date, field_path string, present bigint, filled bigint,
-    first_row bigint, first_type string, samples array<string>"""
+# A key with a dot, a bracket or an escape may spell the same path as nested keys do.
+_AMBIGUOUS_KEY = r"""(?:"[^".\]\\]*+[.\]\\]|\\")[^"]*+"\s*+:"""
 
-_TYPE_NAMES = {bool: "BOOL", int: "INT64", float: "FLOAT64", str: "STRING", list: "ARRAY<STRING>"}
+_IS_FILLED = f"CASE coalesce(string(value), '') WHEN '' THEN false WHEN '[]' THEN {json_values.is_text('value')} ELSE true END"
 
-# The walk is shipped with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_TYPE_NAME = sql.case(
+    json_values.kind("value"),
+    {
+        "boolean": "'BOOL'",
+        "number": f"if({json_values.number('value')} % 1 = 0, 'INT64', 'FLOAT64')",
+        "array": f"if({json_values.is_object(json_values.member('value', '[0]'))}, 'ARRAY<STRUCT>', 'ARRAY<STRING>')",
+    },
+    "'STRING'",
+)
 
 
-def path_values(document: dict) -> dict[str, object]:
-    """The non-object values by dotted path. An array is one value; a leading object in it is also opened as ``[0]``.
+def _roots(records: DataFrame) -> DataFrame:
+    """Two rows for each record that is a JSON object: one with its ``members``, and one without a path to count it."""
+    posts = records.select(
+        "platform",
+        "row_id",
+        *sql.named(day="to_date(crawl_date)", ambiguous=f"payload RLIKE {sql.literal(_AMBIGUOUS_KEY)}"),
+        "payload",
+    ).select(*_POST, sql.once("document", json_values.parse("payload", "map<string, variant>")))
+    return (
+        posts.where("document IS NOT NULL")
+        .selectExpr("*", "explode(array('', NULL)) AS field_path")
+        .selectExpr(*_POST, "field_path", "cast(NULL AS variant) AS value", "if(field_path = '', document, NULL) AS members")
+    )
 
-    Where a key with a dot spells the same path as nested keys do, a filled value wins.
-    """
-    found, pending = {}, [("", document)]
-    while pending:
-        prefix, members = pending.pop()
-        for key, value in members.items():
-            if type(value) is dict:
-                pending.append((f"{prefix}{key}.", value))
-                continue
-            if found.setdefault(prefix + key, value) is not value and (value or value == 0):
-                found[prefix + key] = value
-            if type(value) is list and value and type(value[0]) is dict:
-                pending.append((f"{prefix}{key}[0].", value[0]))
-    return found
-
-
-def _type_name(value: object) -> str:
-    if type(value) is list and type(value[0]) is dict:
-        return "ARRAY<STRUCT>"
-    return "INT64" if type(value) is float and value.is_integer() else _TYPE_NAMES[type(value)]
-
-
-def _as_text(value: object) -> str:
-    shown = value if type(value) is str else json.dumps(value, ensure_ascii=False)
-    # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-    return shown.encode(errors="replace").decode()
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _tally(records: Iterable[tuple[int, str]]) -> Iterator[dict]:
-    """One row per path of (row_id, payload) records in row order, and one without a path that counts the posts."""
-    decode = json.JSONDecoder(parse_constant=_refuse).decode
-    present, filled, examples = Counter(), Counter(), defaultdict(list)
-    for row_id, payload in records:
-        try:
-            document = decode(payload)
-        except (ValueError, RecursionError):
-            continue
-        if type(document) is not dict:
-            continue
-        values = path_values(document)
-        filled_paths = [path for path, value in values.items() if value or value == 0]
-        present.update([None, *values])
-        filled.update(filled_paths)
-        for path in filled_paths:
-            if filled[path] <= SAMPLES:
-                examples[path].append((row_id, values[path]))
-    for path, count in present.items():
-        seen = examples[path]
-        yield {
-            "field_path": path and _as_text(path),
-            "present": count,
-            "filled": filled[path],
-            "first_row": seen[0][0] if seen else None,
-            "first_type": _type_name(seen[0][1]) if seen else None,
-            "samples": list(dict.fromkeys(_as_text(value) for _, value in seen)),
-        }
+
+def _open_level(nodes: DataFrame) -> DataFrame:
+    """Replace each row that has ``members`` by them. An array is a value, and a leading object in it is opened too."""
+    leading = "try_variant_get(member, '$[0]', 'map<string, variant>')"
+    steps = "CASE WHEN own IS NOT NULL THEN array('.') WHEN leading_own IS NULL THEN array('') ELSE array('', '[0].') END"
+    return (
+        nodes.where("members IS NULL OR size(members) > 0")
+        .selectExpr(*_POST, "field_path", "value", "explode_outer(members) AS (key, member)")
+        .selectExpr("*", f"{json_values.entries('member')} AS own", f"{leading} AS leading_own")
+        .selectExpr("*", f"explode_outer({steps}) AS step")
+        .selectExpr(
+            *_POST,
+            "if(key IS NULL, field_path, concat(field_path, key, step)) AS field_path",
+            "if(step = '', coalesce(value, member), NULL) AS value",
+            "if(step = '', NULL, coalesce(own, leading_own)) AS members",
+        )
+    )
+
+
+def _summarise_values(records: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarise the values that each pass reaches. The summary must keep ``is_open`` as a grouping column."""
+    nodes, levels, summaries = _roots(records), _FIRST_LEVELS, []
+    while True:
+        for _ in range(levels):
+            nodes = _open_level(nodes)
+        described = nodes.selectExpr("*", "members IS NOT NULL AS is_open", f"{_IS_FILLED} AS is_filled")
+        summaries.append(materialize(summarise(described), "paths"))
+        if summaries[-1].where("is_open").isEmpty():
+            return union_all(summaries).where("NOT is_open")
+        nodes, levels = materialize(nodes.where("members IS NOT NULL"), "deep-objects"), _FURTHER_LEVELS
+
+
+def _count_posts(values: DataFrame) -> DataFrame:
+    """A post that may have a path twice is a group of its own, so that it counts once."""
+    return values.groupBy("platform", "field_path", "is_open", *sql.named(post="if(ambiguous, row_id, NULL)")).agg(
+        *sql.named(
+            present="count(*)",
+            filled="count_if(is_filled)",
+            first_day="min(day)",
+            last_day="max(day)",
+            first_row="min(if(is_filled, row_id, NULL))",
+            last_row="max(if(is_filled, row_id, NULL))",
+        )
+    )
 
 
 def profile_paths(records: DataFrame) -> DataFrame:
     """Profile the records (row_id, platform, crawl_date, payload) that are JSON objects, per platform and path.
 
-    A path has present_posts, filled_posts, first_day, last_day, the suggested_type of its first filled
-    value and sample_values. platform_posts, platform_first_day and platform_last_day describe its platform.
+    A path has present_posts, filled_posts, first_day, last_day, and the first_row and last_row that fill
+    it. platform_posts, platform_first_day and platform_last_day describe its platform.
     """
-    schema = StructType.fromDDL(_TALLY)
-    arrow_schema = to_arrow_schema(schema)
-
-    def tally_batches(batches):
-        for batch in batches:
-            groups = defaultdict(list)
-            for platform, day, *record in zip(*(column.to_pylist() for column in batch.sort_by("row_id").columns)):
-                groups[platform, day].append(record)
-            rows = [
-                {"platform": key[0], "day": key[1], **row} for key, group in groups.items() for row in _tally(group)
-            ]
-            yield pyarrow.RecordBatch.from_pylist(rows, arrow_schema)
-
-    inputs = records.where("payload IS NOT NULL").selectExpr(
-        "platform", "to_date(crawl_date) AS day", "row_id", "payload"
-    )
+    extremes = {"first_day": "min", "last_day": "max", "first_row": "min", "last_row": "max"}
     merged = (
-        inputs.mapInArrow(tally_batches, schema)
+        _summarise_values(records, _count_posts)
         .groupBy("platform", "field_path")
         .agg(
-            *sql.named(
-                present_posts="sum(present)",
-                filled_posts="sum(filled)",
-                first_day="min(day)",
-                last_day="max(day)",
-                suggested_type="coalesce(min_by(first_type, first_row), 'STRING')",
-                sample_values="max(struct(size(samples), samples)).samples",
-            )
+            *sql.named({f"{name}_posts": f"sum(if(post IS NULL, {name}, least({name}, 1)))" for name in ("present", "filled")}),
+            *sql.named({name: f"{extreme}({name})" for name, extreme in extremes.items()}),
         )
     )
-    merged = materialize(merged, "paths")
     platforms = merged.where("field_path IS NULL").selectExpr(
         "platform",
         "present_posts AS platform_posts",
@@ -138,3 +113,27 @@ def profile_paths(records: DataFrame) -> DataFrame:
         "last_day AS platform_last_day",
     )
     return merged.where("field_path IS NOT NULL").join(platforms, "platform")
+
+
+def with_examples(paths: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to profiled paths the suggested_type of their first filled value, and sample_values.
+
+    Only the first and the last post that fill each path are opened again.
+    """
+    example = f"if(is_filled, struct(row_id, {_TYPE_NAME} AS type_name, string(value) AS shown), NULL)"
+
+    def pick(values: DataFrame) -> DataFrame:
+        picked = sql.named(earliest=f"min({example})", latest=f"max({example})")
+        return values.groupBy("platform", "field_path", "is_open").agg(*picked)
+
+    wanted = materialize(paths.selectExpr("explode(array(first_row, last_row)) AS row_id").distinct(), "example-rows")
+    examples = (
+        _summarise_values(records.join(wanted, "row_id", "left_semi"), pick)
+        .groupBy("platform", "field_path")
+        .agg(*sql.named(earliest="min(earliest)", latest="max(latest)"))
+    )
+    return paths.join(examples, ["platform", "field_path"], "left").selectExpr(
+        *paths.columns,
+        "coalesce(earliest.type_name, 'STRING') AS suggested_type",
+        "array_distinct(array_compact(array(earliest.shown, latest.shown))) AS sample_values",
+    )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlweave.functions import sql
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.small_tables import constant_rows
 
@@ -33,25 +32,16 @@ def join_spreading_repeats(
 
     Spark's own skew handling weighs the input of a join, so it misses a key whose rows are small
     but whose output is not. The most repeated keys are therefore listed and salted here, and all
-    other keys join as they are. If the list can hold every key, no other large row is read at all.
+    other keys join as they are. If the list can hold every key, no other large row is shuffled at all.
     """
-    counts = dict(many.dropna(subset=key).groupBy(key).count().orderBy(F.desc("count")).take(max_listed))
-    if len(counts) < max_listed:
-        return _join_salted(many, large, key, counts, rows_per_task)
-    repeated = {value: count for value, count in counts.items() if count > rows_per_task}
-    if not repeated:
-        return large.join(many, key)
-    others = large.join(many.where(f"NOT {sql.is_in(key, repeated)}"), key)
-    return union_all([others, _join_salted(many, large, key, repeated, rows_per_task)])
-
-
-def _join_salted(many: DataFrame, large: DataFrame, key: str, counts: dict[str, int], rows_per_task: int) -> DataFrame:
-    """Join the counted keys only, with a copy of the large row for each task that a key's rows fill."""
     spark = many.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    listed = ({key: value, "_salts": min(tasks, count // rows_per_task + 1)} for value, count in counts.items())
+    counts = many.dropna(subset=key).groupBy(key).count().orderBy(F.desc("count")).take(max_listed)
+    listed = ({key: value, "_salts": min(tasks, count // rows_per_task + 1)} for value, count in counts)
     salts = F.broadcast(constant_rows(spark, listed, f"{key} string, _salts int"))
     salted = many.join(salts, key).selectExpr(*many.columns, "pmod(hash(*), _salts) AS _salt")
-    wanted = large.where(sql.is_in(key, counts)).join(salts, key)
-    copied = wanted.selectExpr(*large.columns, "explode(sequence(0, _salts - 1)) AS _salt")
-    return copied.repartition(tasks, key, "_salt").join(salted, [key, "_salt"]).drop("_salt")
+    copied = large.join(salts, key).selectExpr(*large.columns, "explode(sequence(0, _salts - 1)) AS _salt")
+    spread = copied.repartition(tasks, key, "_salt").join(salted, [key, "_salt"]).drop("_salt")
+    if len(counts) < max_listed:
+        return spread
+    return union_all([spread, large.join(many.join(salts, key, "left_anti"), key)])

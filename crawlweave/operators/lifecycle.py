@@ -1,4 +1,4 @@
-"""Messages that tell other services how a load ended."""
+"""Log entries and messages that tell how a load ended."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -51,3 +51,30 @@ def insertion_messages(results: DataFrame, run_time: datetime) -> DataFrame:
         data=sql.struct("crawl_id", "platform", "table_name", rows_inserted="processed_posts", status="'completed'"),
         route_by=("table_name", "platform"),
     )
+
+
+def describe(error: Exception | None) -> str | None:
+    """A failure as one line for the log."""
+    return error and f"{type(error).__name__}: {error}".strip().splitlines()[0]
+
+
+def log_entries(steps: DataFrame, run_time: datetime, event_id: str, batch_seconds: float, batch_posts: int) -> DataFrame:
+    """A processing-log row for each row of crawl_id, step, processed_posts, media_count and error_message.
+
+    The crawls of a batch are loaded together, so each is logged with its posts' share of the batch's time.
+    """
+    seconds_per_post = sql.literal(batch_seconds / max(batch_posts, 1))
+    return steps.select(
+        *sql.named(
+            event_id=event_id,
+            crawl_id="crawl_id",
+            event_type="step",
+            event_timestamp=sql.literal(run_time),
+            processing_duration_seconds=f"bigint(round(processed_posts * {seconds_per_post}))",
+            post_count="processed_posts",
+            media_count="media_count",
+            success="error_message IS NULL",
+            error_message="string(error_message)",
+            batch_duration_seconds=sql.literal(batch_seconds),
+        )
+    )

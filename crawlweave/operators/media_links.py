@@ -14,7 +14,7 @@ def _link(media_type: str, *paths: str, **details: str) -> Link:
     return {"media_type": sql.literal(media_type), "media_url": payload.filled_text(*paths), **details}
 
 
-_ATTACHMENT_KEYS = ("id", "type", "url", "video_url", "video_length", "attachment_url", "width", "height")
+_ATTACHMENT_KEYS = ("id", "type", "url", "video_url", "video_length", "attachment_url", "media_type", "width", "height")
 _STREAM = json_values.filled_text("item.video_url")
 _IS_PICTURE = media.has_type(json_values.text("item.type"), media.IMAGE_TYPES)
 _PICTURE = f"if({_IS_PICTURE}, {json_values.filled_text('item.url')}, NULL)"
@@ -40,7 +40,8 @@ class LinkScheme:
         """A payload expression for the array of the post's (media_type, media_url, *details)."""
 
         def record(link: Link) -> str:
-            return sql.struct(**{name: link.get(name, "NULL") for name in ("media_type", "media_url", *details)})
+            known = {"platform_metadata": "'{}'", **link}
+            return sql.struct(**{name: known.get(name, "NULL") for name in ("media_type", "media_url", *details)})
 
         listed = {platform: sql.array(map(record, links)) for platform, links in self.single.items()}
         attached = record(self.attachment)
@@ -68,12 +69,26 @@ def _named_after(suffix: str, *paths: str) -> str:
     return f"concat({or_unknown(payload.filled_text(*paths))}, {sql.literal(suffix)})"
 
 
+def _metadata(**values: str) -> str:
+    """A JSON object of the provider's own values, with null for those it left out."""
+    return json_values.serialize(sql.struct(**values))
+
+
+_TIKTOK_VIDEO = _metadata(**{key: payload.value(f"videoMeta.{key}") for key in ("duration", "width", "height", "format")})
+_YOUTUBE_VIDEO = _metadata(
+    duration=payload.value("duration"), title=payload.value("title"), view_count=payload.value("viewCount")
+)
+
 # The scheme of batches and tracking: every link has an id of its own.
 STANDARD = LinkScheme(
     _attachment(
         media_id=f"coalesce({json_values.text('item.id')}, concat('fb_attach_', place))",
         thumbnail_url=_if_video(json_values.text("item.url")),
         attachment_url=json_values.text("item.attachment_url"),
+        platform_metadata=_if_video(
+            _metadata(media_type="item.media_type", video_length="item.video_length"),
+            _metadata(media_type="item.media_type"),
+        ),
     ),
     {
         "facebook": [
@@ -81,12 +96,14 @@ STANDARD = LinkScheme(
             _link("image", "post_image", media_id="'post_featured_image'"),
         ],
         "tiktok": [
-            _link("video", "webVideoUrl", "video_url", media_id=_named_after("", "id")),
+            _link("video", "webVideoUrl", "video_url", media_id=_named_after("", "id"), platform_metadata=_TIKTOK_VIDEO),
             _link("thumbnail", "videoMeta.coverUrl", "videoMeta.cover", media_id=_named_after("_cover", "id")),
             _link("profile_image", "authorMeta.avatar", media_id=_named_after("_avatar", "authorMeta.id")),
         ],
         "youtube": [
-            _link("video", "url", "video_url", media_id=_named_after("", "id", "video_id")),
+            _link(
+                "video", "url", "video_url", media_id=_named_after("", "id", "video_id"), platform_metadata=_YOUTUBE_VIDEO
+            ),
             _link("thumbnail", "thumbnailUrl", "thumbnail", media_id=_named_after("_thumbnail", "id", "video_id")),
             _link("profile_image", "channel_metadata.avatar_url", media_id=_named_after("_avatar", "channelId")),
             _link("banner_image", "channel_metadata.banner_url", media_id=_named_after("_banner", "channelId")),
@@ -155,10 +172,14 @@ MEASURED = LinkScheme(
     },
 )
 
-# The payload expressions that batches and tracking rows are made from.
-LINKS_WITH_CONTEXT = {**POST_CONTEXT, "links": STANDARD.links("media_id", "thumbnail_url", "attachment_url")}
-
 # The expected size of a post's video; facebook names no length that could be used.
 VIDEO_MEGABYTES = media.video_megabytes(
     sql.case("platform", {"tiktok": payload.value("videoMeta.duration"), "youtube": payload.value("duration")})
 )
+
+# The payload expressions that batches and tracking rows are made from.
+LINKS_WITH_CONTEXT = {
+    **POST_CONTEXT,
+    "links": STANDARD.links("media_id", "thumbnail_url", "attachment_url", "platform_metadata"),
+    "video_size": VIDEO_MEGABYTES,
+}

@@ -2,7 +2,7 @@
 
 A crawl can hold more links than one message, or one task, can. A request is therefore a small
 header and any number of parts, each with the links of a bounded run of posts. The header says how
-many parts there are, and their ``part`` numbers, which may have gaps, give their order.
+many parts there are. Links that land later follow as further parts, with a header that has the new totals.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from crawlweave.functions import media, sql
 from crawlweave.functions.text import or_unknown
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.ordering import running_totals
 from crawlweave.sinks.outbox import messages
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT
 
@@ -20,6 +21,17 @@ BATCH_EVENT = "batch-media-download-requested"
 GROUPED_EVENT = "grouped-media-download-requested"
 
 POSTS_PER_PART = 256
+POSTS_PER_SLICE = 65536
+
+# The fields of a link in a message, with their types.
+ITEM_FIELDS = {
+    "post_order": "bigint",
+    "position": "int",
+    **dict.fromkeys(("media_type", "media_url", "media_id", "thumbnail_url", "platform_metadata"), "string"),
+    **dict.fromkeys(("post_id", "post_url", "date_text", "media_category", "priority"), "string"),
+    "expected_size_mb": "double",
+    "processing_order": "bigint",
+}
 
 # What the download workers are told.
 MAX_RETRIES = 3
@@ -37,6 +49,12 @@ def _of_type(media_type: str) -> str:
     return f"filter(items, item -> item.media_type = '{media_type}')"
 
 
+def _as_sent(items: str) -> str:
+    """The items with their metadata as a JSON object rather than its text."""
+    fields = {name: f"item.{name}" for name in ITEM_FIELDS} | {"platform_metadata": "parse_json(item.platform_metadata)"}
+    return f"transform({items}, item -> {sql.struct(**fields)})"
+
+
 def _timeout(items: str) -> str:
     return f"{BASE_TIMEOUT_SECONDS} + {TIMEOUT_SECONDS_PER_ITEM} * {items}"
 
@@ -46,28 +64,46 @@ def _request_id(suffix: str) -> str:
 
 
 def split_into_parts(posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_CONTEXT) -> DataFrame:
-    """Gather the links of posts (``LINKS_WITH_CONTEXT``) as the ordered ``items`` of parts.
+    """Gather the links of posts (``LINKS_WITH_CONTEXT``), each with its download plan, as the ``items`` of parts.
 
-    ``order`` is a whole-number column that is unique within a batch, which bounds the posts of a part.
+    The first ``batch`` column identifies a batch, and ``order`` is a whole number that is unique within it.
+    A post stays in the part it was ``sent_in``; if that is null, it goes to a new one after the batch's ``sent_parts``.
     A part also has the number of links and the first URL of each type, so summaries need not read its items.
     """
-    item = sql.struct(
-        post_order=order,
-        position="place",
-        **{name: f"link.{name}" for name in ("media_type", "media_url", "media_id", "thumbnail_url")},
-        post_id=or_unknown("post_id"),
-        post_url="post_url",
-        date_text="date_text",
+
+    def queued(queue: str, links: str = "links") -> str:
+        types = [name for name, category in media.CATEGORIES.items() if category == queue]
+        return f"size(filter({links}, other -> {sql.is_in('other.media_type', types)}))"
+
+    queues = sorted(set(media.CATEGORIES.values()))
+    counted = running_totals(
+        posts,
+        batch[:1],
+        f"sent_in IS NULL, {order}",
+        f"struct(sent_in IS NULL AS is_new, {order} div {POSTS_PER_SLICE} AS stretch)",
+        new_posts="int(sent_in IS NULL AND size(links) > 0)",
+        **{f"{queue}_queue": queued(queue) for queue in queues},
     )
-    itemized = posts.select(
-        *batch, *sql.named(part=f"{order} div {POSTS_PER_PART}", own=f"transform(links, (link, place) -> {item})")
+    plan = media.download_plan("link.media_type", "video_size")
+    places = {queue: f"{queue}_queue - {queued(queue, 'slice(links, place + 2, size(links))')}" for queue in queues}
+    item = {name: f"link.{name}" for name in ITEM_FIELDS} | plan
+    item |= {"post_order": f"bigint({order})", "position": "place", "post_id": or_unknown("post_id")}
+    item |= {"post_url": "post_url", "date_text": "date_text", "processing_order": sql.case(plan["media_category"], places)}
+    itemized = counted.select(
+        *batch,
+        *sql.named(
+            part=f"coalesce(sent_in, sent_parts + (new_posts - 1) div {POSTS_PER_PART})",
+            own=f"transform(links, (link, place) -> {sql.struct(**item)})",
+        ),
     )
     gathered = sql.named(
-        posts="count(*)", posts_with_media="count_if(size(own) > 0)", items="sort_array(flatten(collect_list(own)))"
+        posts="count(*)",
+        posts_with_media="count_if(size(own) > 0)",
+        items="sort_array(flatten(collect_list(if(size(own) > 0, own, NULL))))",
     )
     tallies = {"all_links": "size(items)"}
     for name in MEDIA_TYPES:
-        tallies |= {f"{name}_links": f"size({_of_type(name)})", f"first_{name}": f"get({_of_type(name)}, 0).media_url"}
+        tallies |= {f"{name}_links": f"size({_of_type(name)})", f"first_{name}": f"get({_of_type(name)}, 0)"}
     return itemized.groupBy(*batch, "part").agg(*gathered).select("*", *sql.named(tallies))
 
 
@@ -110,7 +146,8 @@ def batch_messages(summaries: DataFrame, parts: DataFrame, run_time: datetime) -
         processing_config=sql.struct("priority", "timeout_seconds", "parallel_downloads", max_retries=str(MAX_RETRIES)),
         storage_config=sql.struct("base_path"),
     )
-    return _header_and_parts(BATCH_EVENT, "batch_media", summaries, header, parts, run_time, media_batch="items")
+    items = _as_sent("items")
+    return _header_and_parts(BATCH_EVENT, "batch_media", summaries, header, parts, run_time, media_batch=items)
 
 
 def group_summaries(parts: DataFrame) -> DataFrame:
@@ -120,7 +157,7 @@ def group_summaries(parts: DataFrame) -> DataFrame:
             media_group=sql.literal(f"{name}s"),
             priority_order=str(order),
             item_count=f"sum({name}_links)",
-            first_url=f"min_by(first_{name}, if({name}_links > 0, part, NULL))",
+            first_url=f"min_by(first_{name}.media_url, first_{name}.post_order)",
         )
         for order, name in enumerate(MEDIA_TYPES, start=1)
     )
@@ -144,23 +181,32 @@ def group_messages(summaries: DataFrame, parts: DataFrame, run_time: datetime) -
         crawl_metadata=sql.struct(*CRAWL_CONTEXT),
         processing_config=sql.struct("timeout_seconds", "parallel_downloads", priority_order="groups.media_group"),
     )
-    grouped = sql.struct(**{f"{name}s": _of_type(name) for name in MEDIA_TYPES})
+    grouped = sql.struct(**{f"{name}s": _as_sent(_of_type(name)) for name in MEDIA_TYPES})
     return _header_and_parts(GROUPED_EVENT, "media_groups", summaries, header, parts, run_time, media_groups=grouped)
 
 
 def _header_and_parts(
     event: str, suffix: str, summaries: DataFrame, header: str, parts: DataFrame, run_time: datetime, **content: str
 ) -> DataFrame:
+    """Beside each message stand its crawl_id, its ``part`` and, for a part, the ``post_orders`` of its posts.
+
+    A header's ``part`` is the number of parts so far, negated, so that no two messages of a request have the same.
+    """
     request_id = _request_id(suffix)
     headers = messages(
-        summaries, run_time, event_type=sql.literal(event), event_id=request_id, data=header, keep=["crawl_id"]
+        summaries.selectExpr("*", "-parts AS part"),
+        run_time,
+        event_type=sql.literal(event),
+        event_id=request_id,
+        data=header,
+        keep=["crawl_id", "part"],
     )
     bodies = messages(
-        parts.where("all_links > 0"),
+        parts.where("all_links > 0").selectExpr("*", "array_distinct(items.post_order) AS post_orders"),
         run_time,
         event_type=sql.literal(f"{event}-part"),
         event_id=f"concat({request_id}, '_part_', part)",
         data=sql.struct("part", request_id=request_id, **content),
-        keep=["crawl_id"],
+        keep=["crawl_id", "part", "post_orders"],
     )
     return union_all([headers, bodies])

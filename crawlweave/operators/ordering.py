@@ -1,11 +1,11 @@
-"""Exact running totals, predecessors and medians for groups that are too large for one task.
+"""Exact running totals and maxima, predecessors and medians for groups that are too large for one task.
 
 A plain window sends a whole group to one task. Here each group is cut into *slices* along its
 order. Windows run within the slices, and only a row or two per slice meet in one place. A slice
 expression must never decrease along the order, and group columns must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,22 +47,39 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     return pinned.selectExpr(*rows.columns, f"_id + {sql.constant(shifts, 'array<bigint>')}[{RANGE}] AS {name}")
 
 
-def running_total(
-    rows: DataFrame, name: str, group: Sequence[str], order: str, slices: str, weight: str = "1L"
+def _running(
+    rows: DataFrame, values: Mapping[str, str], group: Sequence[str], order: str, slices: str, reduce: str, merge: str
 ) -> DataFrame:
-    """Add the sum of ``weight`` over the group's rows up to and including each row; by default its number."""
+    """Reduce values within each slice, and ``merge`` that with what the group's earlier slices come to."""
     sliced = rows.selectExpr("*", f"{slices} AS _slice")
     in_slice = [*group, "_slice"]
-    offsets = (
+    earlier = _over(group, "_slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    carried = (
         sliced.groupBy(*in_slice)
-        .agg(*sql.named(_total=f"sum({weight})"))
-        .selectExpr(*in_slice, f"sum(_total) {_over(group, '_slice')} - _total AS _offset")
-        .where("_offset <> 0")
-    )
-    within = f"sum({weight}) {_over(in_slice, order, 'ROWS UNBOUNDED PRECEDING')}"
-    return sliced.join(offsets, in_slice, "left").selectExpr(
-        *rows.columns, f"coalesce(_offset, 0) + {within} AS {name}"
+        .agg(*sql.named({name: f"{reduce}({value})" for name, value in values.items()}))
+        .select(*in_slice, *sql.named({f"_before_{name}": f"{reduce}({name}) {earlier}" for name in values}))
+        .dropna("all", subset=[f"_before_{name}" for name in values])
     )
+    within = _over(in_slice, order, "ROWS UNBOUNDED PRECEDING")
+    merged = {name: merge.format(f"_before_{name}", f"{reduce}({value}) {within}") for name, value in values.items()}
+    return sliced.join(carried, in_slice, "left").select(*rows.columns, *sql.named(merged))
+
+
+def running_totals(rows: DataFrame, group: Sequence[str], order: str, slices: str, /, **weights: str) -> DataFrame:
+    """Add, by name, the sum of each weight over the group's rows up to and including each row."""
+    return _running(rows, weights, group, order, slices, "sum", "coalesce({}, 0) + {}")
+
+
+def running_total(
+    rows: DataFrame, name: str, group: Sequence[str], order: str, slices: str, weight: str = "1L"
+) -> DataFrame:
+    """Add one of ``running_totals``; by default each row's number."""
+    return running_totals(rows, group, order, slices, **{name: weight})
+
+
+def running_maxima(rows: DataFrame, group: Sequence[str], order: str, slices: str, /, **values: str) -> DataFrame:
+    """Add, by name, the largest of each value up to and including each row; null while there is none."""
+    return _running(rows, values, group, order, slices, "max", "greatest({}, {})")
 
 
 def with_previous(rows: DataFrame, columns: Sequence[str], group: Sequence[str], order: str, slices: str) -> DataFrame:

@@ -1,21 +1,14 @@
-"""Language and sentiment from word lists.
-
-A small lexicon travels inside the expression as a hash table, so scoring needs no join and no
-shuffle and can be part of a mapping. Its size is checked, and a larger one is joined instead.
-"""
-
-import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
-from statistics import fmean
+"""Language and sentiment from word lists of any size, by joining the posts' words with them."""
 
 from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
-from crawlweave.operators.joins import look_up
-from crawlweave.operators.small_tables import TooManyRows, collect_at_most
+from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import look_up, without_keys
+from crawlweave.session import materialize
 
-MAX_INLINE_WORDS = 200_000
+# What ``with_text_scores`` adds for a mapping's computed fields.
+LANGUAGE, SENTIMENT = "_language", "_sentiment_score"
 
 # Negations, intensifiers and softeners in English, German, Spanish and Vietnamese, and the factor
 # that each applies to the polarity of the word after it.
@@ -24,16 +17,6 @@ DEFAULT_MODIFIERS = {
     **dict.fromkeys("very really extremely sehr wirklich muy rất quá".split(), 1.3),
     **dict.fromkeys("slightly somewhat etwas algo hơi".split(), 0.5),
 }
-MODIFIER_REACH = 3
-
-
-def lookup(word: str, table: Mapping[str, object], value_type: str) -> str:
-    """The word's value in a constant table, or null. Spark scans a map key by key, so this is many tiny maps."""
-    buckets = [{} for _ in range(len(table) // 2 + 1)]
-    for key, value in table.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    maps = sql.constant(buckets, f"array<map<string, {value_type}>>")
-    return f"{maps}[int(crc32({word}) % {len(buckets)})][{word}]"
 
 
 def _clear_winner(counts: str) -> str:
@@ -43,95 +26,94 @@ def _clear_winner(counts: str) -> str:
     return sql.let("ranked", f"sort_array({counts}, false)", winner)
 
 
-def _mean_polarity(polarities: str) -> str:
-    """(scored_tokens, sentiment_score) from an array with a polarity or null for each token."""
-    mean = "coalesce(try_divide(aggregate(scored, 0D, (so_far, polarity) -> so_far + polarity), size(scored)), 0D)"
-    result = sql.struct(scored_tokens="bigint(size(scored))", sentiment_score=mean)
-    return sql.let("scored", f"filter({polarities}, polarity -> polarity IS NOT NULL)", result)
-
-
-class Lexicon:
-    """Stop words by language and polarities by word, from (word, lang, is_stopword, polarity) rows."""
-
-    def __init__(self, rows: Iterable[tuple[str, str, bool, float | None]] = ()):
-        self._stopword_of = defaultdict(list)
-        polarities = defaultdict(list)
-        for word, lang, is_stopword, polarity in rows:
-            if is_stopword:
-                self._stopword_of[word].append(lang)
-            if polarity is not None:
-                polarities[word].append(polarity)
-        self._polarities = {word: fmean(values) for word, values in polarities.items()}
-
-    @classmethod
-    def from_table(cls, words: DataFrame, limit: int = MAX_INLINE_WORDS) -> "Lexicon":
-        return cls(collect_at_most(words.select("word", "lang", "is_stopword", "polarity"), limit, "the lexicon"))
-
-    def language(self, tokens: str) -> str:
-        """(language, stopword_hits) of an array of tokens."""
-        languages = sql.constant(sorted(set().union(*self._stopword_of.values())), "array<string>")
-        listed_for = lookup("token", self._stopword_of, "array<string>")
-        votes = f"flatten(transform({tokens}, token -> coalesce({listed_for}, array())))"
-        count = sql.struct(hits="size(filter(votes, vote -> vote = candidate))", lang="candidate")
-        return _clear_winner(sql.let("votes", votes, f"transform({languages}, candidate -> {count})"))
-
-    def polarity(self, token: str) -> str:
-        """The token's mean polarity over the languages that list it, or null."""
-        return lookup(token, self._polarities, "double")
-
-    def sentiment(self, tokens: str) -> str:
-        """(scored_tokens, sentiment_score) of an array of tokens."""
-        return _mean_polarity(f"transform({tokens}, token -> {self.polarity('token')})")
-
-    def sentiment_in_context(self, content: str, modifiers: Mapping[str, float]) -> str:
-        """(scored_tokens, sentiment_score) of a text in which modifiers scale the word they lead up to.
-
-        They add up, as in "not very good", and punctuation or any other word ends their reach.
-        """
-        factor = "1D"
-        for distance in range(MODIFIER_REACH, 0, -1):
-            factor = f"coalesce(get(factors, place - {distance}) * {factor}, 1D)"
-        scaled = f"transform(words, (token, place) -> {self.polarity('token')} * {factor})"
-        clamped = f"transform({scaled}, scaled -> if(abs(scaled) > 1, signum(scaled), scaled))"
-        factors = f"transform(words, token -> {lookup('token', modifiers, 'double')})"
-        return _mean_polarity(sql.let("words", text.clause_tokens(content), sql.let("factors", factors, clamped)))
-
-
 def _other_columns(posts: DataFrame) -> list[str]:
     return [name for name in posts.columns if name != "post_text"]
 
 
-def detect_languages(posts: DataFrame, words: DataFrame, inline_limit: int = MAX_INLINE_WORDS) -> DataFrame:
-    """Replace ``post_text`` by language, stopword_hits and token_count. The other columns must identify the row."""
+def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``post_text`` by language, stopword_hits, token_count, scored_tokens and sentiment_score.
+
+    The other columns must identify the row. A word that several languages list has their mean polarity.
+    """
     keys = _other_columns(posts)
-    tokenized = posts.selectExpr(*keys, f"{text.tokens('post_text')} AS tokens")
-    try:
-        lexicon = Lexicon.from_table(words, inline_limit)
-    except TooManyRows:
-        hits = (
-            tokenized.selectExpr(*keys, "bigint(size(tokens)) AS token_count", "explode_outer(tokens) AS word")
-            .join(words.where("is_stopword"), "word", "left")
-            .groupBy(*keys, "token_count", "lang")
-            .agg(*sql.named(hits="count(lang)"))
-        )
-        per_post = hits.groupBy(*keys, "token_count").agg(*sql.named(counts="collect_list(struct(hits, lang))"))
-        return per_post.selectExpr(*keys, f"inline(array({_clear_winner('counts')}))", "token_count")
-    return tokenized.selectExpr(
-        *keys, f"inline(array({lexicon.language('tokens')}))", "bigint(size(tokens)) AS token_count"
+    entries = lexicon.groupBy("word").agg(
+        *sql.named(stopword_of="collect_list(if(is_stopword, lang, NULL))", polarity="avg(polarity)")
+    )
+    words = posts.selectExpr(*keys, f"explode_outer({text.tokens('post_text')}) AS word")
+    totals = {
+        "token_count": "count(word)",
+        "scored_tokens": "count(polarity)",
+        "sentiment_score": "coalesce(avg(polarity), 0D)",
+    }
+    count = sql.struct(hits="size(filter(votes, vote -> vote = candidate))", lang="candidate")
+    winner = _clear_winner(f"transform(array_distinct(votes), candidate -> {count})")
+    return (
+        look_up(words, entries, ["word"], "left")
+        .groupBy(*keys)
+        .agg(*sql.named(totals, votes="flatten(collect_list(stopword_of))"))
+        .selectExpr(*keys, f"{winner} AS winner", *totals)
+        .select(*keys, "winner.*", *totals)
     )
 
 
-def score_sentiment(posts: DataFrame, words: DataFrame, inline_limit: int = MAX_INLINE_WORDS) -> DataFrame:
-    """Replace ``post_text`` by scored_tokens and sentiment_score. The other columns must identify the row."""
+def detect_languages(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return score_texts(posts, lexicon).drop("scored_tokens", "sentiment_score")
+
+
+def score_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return score_texts(posts, lexicon).drop("language", "stopword_hits", "token_count")
+
+
+def with_text_scores(rows: DataFrame, texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``LANGUAGE`` and ``SENTIMENT`` to rows, from their identifying columns and ``post_text``."""
+    keys = _other_columns(texts)
+    scores = score_texts(texts, lexicon).select(*keys, *sql.named({LANGUAGE: "language", SENTIMENT: "sentiment_score"}))
+    return rows.join(scores, keys, "left")
+
+
+def learn_polarities(
+    posts: DataFrame, lexicon: DataFrame, significance: float = 3.0, smoothing: float = 5.0
+) -> DataFrame:
+    """The (word, polarity) of unlisted words that keep the company of good or bad ones.
+
+    A post's mood is the mean polarity of its listed words. A word leans as far as the moods of the distinct
+    texts that use it lie from the average, if that is at least ``significance`` standard errors. ``smoothing``
+    is the number of imagined neutral texts that pull a rare word toward 0.
+    """
+    texts = materialize(posts.select("post_text").distinct().selectExpr("sha2(post_text, 256) AS key", "*"), "texts")
+    moods = materialize(score_sentiment(texts, lexicon).where("scored_tokens > 0"), "moods")
+    average, spread = moods.selectExpr("avg(sentiment_score)", "stddev_pop(sentiment_score)").first()
+    uses = texts.join(moods, "key").selectExpr(
+        f"explode(array_distinct({text.tokens('post_text')})) AS word",
+        f"sentiment_score - {sql.literal(average or 0.0)} AS lean",
+    )
+    words = uses.groupBy("word").agg(*sql.named(texts="count(*)", lean="sum(lean)"))
+    telling = words.where(f"abs(lean) > {sql.literal(significance * (spread or 1.0))} * sqrt(texts)")
+    polarity = f"greatest(-1D, least(1D, lean / (texts + {sql.literal(smoothing)}))) AS polarity"
+    return without_keys(telling, lexicon, ["word"]).selectExpr("word", polarity)
+
+
+def sentiment_in_context(posts: DataFrame, polarities: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Replace ``post_text`` by scored_tokens and sentiment_score, where modifiers scale the word they lead up to.
+
+    Any number of (word, factor) modifiers multiply, as in "not very good". Punctuation or any other word
+    ends their reach.
+    """
     keys = _other_columns(posts)
-    tokens = text.tokens("post_text")
-    try:
-        lexicon = Lexicon.from_table(words, inline_limit)
-    except TooManyRows:
-        polarities = words.groupBy("word").agg(*sql.named(polarity="avg(polarity)"))
-        return (
-            look_up(posts.selectExpr(*keys, f"explode_outer({tokens}) AS word"), polarities, ["word"], "left")
-            .groupBy(*keys)
-            .agg(*sql.named(scored_tokens="count(polarity)", sentiment_score="coalesce(avg(polarity), 0D)"))
-        )
-    return posts.selectExpr(*keys, f"inline(array({lexicon.sentiment(tokens)}))")
+    listed = union_all([polarities.select("word", "polarity"), modifiers.select("word", "factor")]).dropna(thresh=2)
+    entries = listed.groupBy("word").agg(*sql.named(polarity="avg(polarity)", factor="avg(factor)"))
+    words = posts.selectExpr(*keys, f"posexplode_outer({text.clause_tokens('post_text')}) AS (place, word)")
+    hits = "sort_array(collect_list(if(coalesce(polarity, factor) IS NULL, NULL, struct(place, polarity, factor))))"
+    carried = "if(hit.place = state.place + 1, state.factor, 1D)"
+    step = sql.struct(
+        place="hit.place",
+        factor=f"coalesce({carried} * hit.factor, 1D)",
+        total=f"state.total + greatest(-1D, least(1D, coalesce({carried} * hit.polarity, 0D)))",
+    )
+    total = f"aggregate(hits, {sql.struct(place='0', factor='1D', total='0D')}, (state, hit) -> {step}).total"
+    return (
+        look_up(words, entries, ["word"], "left")
+        .groupBy(*keys)
+        .agg(*sql.named(hits=hits, scored_tokens="count(polarity)"))
+        .selectExpr(*keys, "scored_tokens", f"{total} / greatest(scored_tokens, 1) AS sentiment_score")
+    )

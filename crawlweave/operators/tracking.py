@@ -31,8 +31,11 @@ LATEST_REPORTS = {
 }
 
 
-def detected_items(posts: DataFrame, run_time: datetime) -> DataFrame:
-    """A new tracking row for each link of the trackable posts (``LINKS_WITH_CONTEXT`` and the crawl context)."""
+def detected_items(posts: DataFrame, run_time: datetime, origin: str = "bigint(NULL)") -> DataFrame:
+    """A new tracking row for each link of the trackable posts (``LINKS_WITH_CONTEXT`` and the crawl context).
+
+    ``origin`` is the row id of a landed post, by which later runs know that its links are tracked.
+    """
     links = explode_records(posts.where(IS_TRACKABLE).drop("position"), "links")
     return links.select(
         *sql.named(
@@ -49,8 +52,14 @@ def detected_items(posts: DataFrame, run_time: datetime) -> DataFrame:
             processing_metadata=f"cast(NULL AS {PROCESSING_METADATA})",
             priority="'medium'",
             processing_queue="concat(platform, '_media_processing')",
-            media_metadata=sql.struct(attachment_id="media_id", attachment_url="attachment_url"),
+            media_metadata=sql.struct(
+                attachment_id="media_id",
+                attachment_url="attachment_url",
+                content_type=media.content_type("media_url", "media_type"),
+                platform_metadata="platform_metadata",
+            ),
             created_by=sql.literal(SERVICE_NAME),
+            raw_row_id=origin,
         )
     )
 

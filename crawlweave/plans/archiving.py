@@ -11,9 +11,10 @@ from crawlweave.operators.per_platform import for_each_platform, split_by_platfo
 from crawlweave.plans.backup import back_up_tables, restore_tables
 from crawlweave.platforms import Platform
 from crawlweave.settings import DEFAULT_RUN_TIME
-from crawlweave.sinks.archive import archive_lines
+from crawlweave.sinks.archive import ARCHIVED_FACTS, archive_lines, manifest
+from crawlweave.sinks.landed_archive import LandedArchive
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import routed_records
+from crawlweave.sources.raw_posts import IS_OBJECT, open_payloads, routed_records
 from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 
@@ -39,35 +40,38 @@ class IncompleteRestore(RuntimeError):
     """A restored table does not have as many rows as its original."""
 
 
+class DamagedArchive(RuntimeError):
+    """The archive's files do not hold what its manifest lists."""
+
+
 def archive_by_upload_date(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    audit: bool = False,
 ) -> DataFrame:
-    """Archive the mapped posts of crawls that are not archived yet, and return the manifest of the whole archive.
+    """Archive the mapped posts that are not archived yet, and return the manifest of the whole archive.
 
-    The manifest is counted from the written files, so it lists only what is really there. As
-    stored in ``archive_manifest``, it also has the path of each folder.
+    The manifest lists a load only once all of it is written. As stored in ``archive_manifest``, it also has
+    the path of each folder. ``audit`` reads the whole archive back and compares it with the manifest.
     """
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
-    warehouse = Warehouse(spark, out_dir)
-    archive, manifest = warehouse.archive(), warehouse.archive_manifest()
-
-    def complete_manifest() -> None:
-        listed = {load.name for load in manifest.loads()}
-        for load in archive.loads():
-            if load.name not in listed:
-                manifest.append(archive.take_inventory(load.name), load.name)
-
-    # An earlier run may have stopped between its archive and its manifest.
-    complete_manifest()
-    with split_by_platform(manifest.without_known(routed_records(spark, data_dir), ["crawl_id"])) as records:
+    landed = LandedArchive(Warehouse(spark, out_dir))
+    opened = open_payloads(landed.without_archived(routed_records(spark, data_dir)), [payload.UPLOAD_DATE])
+    dated = opened.where(IS_OBJECT).selectExpr("*", f"{payload.UPLOAD_DATE} AS upload_date").drop(payload.DOCUMENT)
+    with split_by_platform(dated) as records:
 
         def lines(platform: Platform) -> DataFrame:
-            posts = mapper.map(records, platform, ["row_id"], {"upload_date": payload.UPLOAD_DATE})
-            return archive_lines(posts, platform.name, "upload_date")
-
-        archive.append(union_all(for_each_platform(spark, lines)))
-    complete_manifest()
-    return manifest.read().drop("folder")
+            return archive_lines(mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS), platform.name, "upload_date")
+
+        landed.add(records, union_all(for_each_platform(spark, lines)))
+    listed = landed.manifest.read()
+    if audit:
+        found = union_all(landed.archive.take_inventory(load.name) for load in landed.archive.loads())
+        if difference := found.exceptAll(listed).union(listed.exceptAll(found)).first():
+            raise DamagedArchive(f"the lines of crawl {difference.crawl_id} in {difference.folder} are not as listed")
+    return manifest(listed, "record_count").drop("folder")
 
 
 def replay_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

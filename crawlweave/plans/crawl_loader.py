@@ -2,25 +2,29 @@
 
 import logging
 import time
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlweave.functions import payload, sql, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import lifecycle, media_requests, tracking
-from crawlweave.operators.dedup import dedup_key, mark_new_posts
+from crawlweave.operators.dedup import dedup_key, mark_stored, new_posts
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.joins import join_spreading_repeats
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
-from crawlweave.operators.per_platform import for_each_platform
-from crawlweave.platforms import Platform, is_supported
-from crawlweave.session import cached, run_together
+from crawlweave.operators.per_platform import for_each_platform, split_by_platform
+from crawlweave.platforms import PLATFORMS, Platform, is_supported
+from crawlweave.session import attempt, cached, run_together, staged
 from crawlweave.sinks import archive
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import EVENT_FIELDS, decode_envelopes
 from crawlweave.sources.raw_files import file_posts
-from crawlweave.sources.raw_posts import CRAWL_CONTEXT, open_payloads
+from crawlweave.sources.raw_posts import CRAWL_CONTEXT, IS_OBJECT, open_payloads
 from crawlweave.sources.stored_posts import POST_KEY, common_columns
 from crawlweave.sources.tables import read_table
 
@@ -30,18 +34,22 @@ LOAD_KEY = ["platform", "crawl_id", "gcs_path"]
 
 STATUS_CODES = {"completed": 200, "duplicate": 200, "rejected": 400, "failed": 500}
 
-# Stored beside the mapped fields. The row id ascends in order of arrival; a file has fewer than 2^24 posts.
-DELIVERED_POST_COLUMNS = {"row_id": "shiftleft(delivery_id, 24) | position", "upload_date": payload.UPLOAD_DATE}
+# What identifies a delivered post.
+POST_ORIGIN = ["delivery_id", "position"]
+
+# Stored beside the mapped fields. The row id only breaks ties between a post's rows, in order of arrival.
+DELIVERED_POST_COLUMNS = {"row_id": "shiftleft(delivery_id, 24) | position", **archive.ARCHIVED_FACTS}
 
 # What the counts, the manifest and the media step need to know of each post.
-_POST_FACTS = {**DELIVERED_POST_COLUMNS, **LINKS_WITH_CONTEXT, "dedup_key": dedup_key(payload.POST_ID)}
+_POST_FACTS = {**LINKS_WITH_CONTEXT, "upload_date": payload.UPLOAD_DATE, "dedup_key": dedup_key(payload.POST_ID)}
 
 
 class CrawlLoader:
     """Loads the crawl files that deliveries announce.
 
     What to do with each delivery is decided first and stored in ``deliveries``. Every output is then
-    committed under the load's name, so a load that is run again only fills in what is missing.
+    committed under the load's name, so a load that is run again only fills in what is missing. A table
+    or archive that cannot be written is logged and announced as failed before the error is raised.
 
     With ``skip_redeliveries``, each platform, crawl and file loads only once, ever. With
     ``skip_stored_posts``, posts that a platform table holds already are archived but not appended.
@@ -92,18 +100,32 @@ class CrawlLoader:
         started = time.monotonic()
         deliveries = self.deliveries.read_load(name)
         accepted = deliveries.where("verdict = 'accepted'").select("delivery_id", "crawl_date", *EVENT_FIELDS)
-        records = file_posts(join_spreading_repeats(accepted, self.files, "gcs_path"))
-        posts = open_payloads(records, _POST_FACTS.values()).select(
-            "delivery_id", "position", *CRAWL_CONTEXT, *sql.named(_POST_FACTS)
-        )
-        with cached(records), cached(posts), cached(self._judge(deliveries, posts)) as outcomes:
-            log.info("load %s has %d deliveries", name, outcomes.count())
-            _, media_error = run_together(
-                self.spark, [lambda: self._store(records, posts, name), lambda: self._try_media(posts, name)]
-            )
-            self._report(outcomes, name, int(time.monotonic() - started), media_error)
-            # The outcomes come last, as they mark the load as finished.
-            self.outcomes.append(outcomes, name)
+        # One task splits a file, and many share its posts.
+        unpacked = file_posts(join_spreading_repeats(accepted, self.files, "gcs_path")).repartition(*POST_ORIGIN)
+        with split_by_platform(unpacked) as records, staged(self._facts(records), "post-facts") as facts:
+            posts = facts.where("is_readable")
+            with cached(self._judge(deliveries, posts)) as outcomes:
+                post_count, unreadable = facts.selectExpr("count_if(is_readable)", "count_if(NOT is_readable)").first()
+                log.info("load %s has %d posts", name, post_count)
+                if unreadable:
+                    beyond_limits = records.join(facts.where("NOT is_readable"), POST_ORIGIN, "left_semi")
+                    self.warehouse.table("unreadable_posts").append(beyond_limits, name)
+                errors = self._write(records, posts, name)
+                journal = _Journal(self.warehouse, self.run_time, name, outcomes, time.monotonic() - started, post_count)
+                journal.note_failures(errors)
+                for step in ("table_load", "archive_write"):
+                    if error := next(filter(None, errors.get(step, ())), None):
+                        raise error
+                loaded = outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
+                run_together(self.spark, [journal.log, journal.announce, lambda: self.loaded_files.upsert(loaded, name)])
+                # The outcomes come last, as they mark the load as finished.
+                self.outcomes.append(outcomes, name)
+
+    @staticmethod
+    def _facts(records: DataFrame) -> DataFrame:
+        """A post is not readable if it is beyond the limits of Spark's JSON parser."""
+        facts = sql.named(_POST_FACTS, is_readable=IS_OBJECT)
+        return open_payloads(records, _POST_FACTS.values()).select(*POST_ORIGIN, *CRAWL_CONTEXT, *facts)
 
     def _screen(self, envelopes: DataFrame) -> DataFrame:
         """Give each delivery a ``verdict``: accepted, or else rejected or failed with its ``reason`` and body."""
@@ -139,46 +161,54 @@ class CrawlLoader:
         verdict = "if(verdict = 'accepted' AND is_first IS NULL, 'duplicate', verdict)"
         return marked.selectExpr("* EXCEPT (verdict, is_first)", f"{verdict} AS verdict")
 
-    def _store(self, records: DataFrame, posts: DataFrame, name: str) -> None:
-        """Append the posts to their platform tables, then archive them."""
-
-        def append(platform: Platform) -> DataFrame:
-            table = self.warehouse.posts(self.mapper.mapping(platform))
-            mapped = self.mapper.map(records, platform, ["delivery_id", "gcs_path", "position"], DELIVERED_POST_COLUMNS)
-            if self.skip_stored_posts:
-                before = table.read_other_loads(name)
-                stored = common_columns(mapped.limit(0) if before is None else before, platform, POST_KEY)
-                candidates = posts.selectExpr("row_id", "crawl_id", "platform", "dedup_key AS post_id")
-                new_posts = mark_new_posts(candidates.where(f"platform = '{platform.name}'"), stored).where("is_new")
-                table.append(mapped.join(new_posts.select("row_id"), "row_id").select(*mapped.columns), name)
-            else:
-                table.append(mapped, name)
-                # Reading the rows back is cheaper than mapping them again.
-                mapped = table.read_load(name)
-            return archive.archive_lines(mapped, platform.name, "upload_date")
-
-        self.warehouse.archive().append(union_all(for_each_platform(self.spark, append)), name)
-        folders = posts.select("crawl_id", "platform", *sql.named(archive.folder_levels("upload_date")))
-        self.warehouse.archive_manifest().append(archive.manifest(folders), name)
-
-    def _try_media(self, posts: DataFrame, name: str) -> str | None:
-        """Request and track the posts' media. A failure is returned as text, as it must not fail the load."""
+    def _write(self, records: DataFrame, posts: DataFrame, name: str) -> dict[str, list[Exception | None]]:
+        """Fill the platform tables, then the archive and the media outputs. Return each step's error per platform."""
+        lines = []
+
+        def append(platform: Platform) -> Exception | None:
+            return attempt(lambda: lines.append(self._append(records, posts, platform, name)))
+
+        def archive_posts() -> None:
+            self.warehouse.archive().append(union_all(lines), name)
+            folders = posts.select("crawl_id", "platform", *sql.named(archive.folder_levels("upload_date")))
+            self.warehouse.archive_manifest().append(archive.manifest(folders), name)
+
+        errors = {"table_load": for_each_platform(self.spark, append)}
+        if not any(errors["table_load"]):
+            steps = {"archive_write": archive_posts, "media_batch": partial(self._hand_over_media, posts, name)}
+            results = run_together(self.spark, [partial(attempt, action) for action in steps.values()])
+            errors |= {step: [error] * len(PLATFORMS) for step, error in zip(steps, results)}
+        return errors
+
+    def _append(self, records: DataFrame, posts: DataFrame, platform: Platform, name: str) -> DataFrame:
+        """Append a platform's posts to its table, and return their lines for the archive."""
+        table = self.warehouse.posts(self.mapper.mapping(platform))
+        mapped = self.mapper.map(records, platform, ["delivery_id", "gcs_path", "position"], DELIVERED_POST_COLUMNS)
+        if self.skip_stored_posts:
+            before = table.read_other_loads(name)
+            stored = common_columns(mapped.limit(0) if before is None else before, platform, POST_KEY)
+            candidates = posts.selectExpr(*POST_ORIGIN, "crawl_id", "platform", "dedup_key AS post_id")
+            unseen = new_posts(mark_stored(candidates.where(f"platform = '{platform.name}'"), stored))
+            table.append(mapped.join(unseen, POST_ORIGIN, "left_semi").select(*mapped.columns), name)
+        else:
+            table.append(mapped, name)
+            # Reading the rows back is cheaper than mapping them again.
+            mapped = table.read_load(name).select(*mapped.columns)
+        return archive.archive_lines(mapped, platform.name, "upload_date")
+
+    def _hand_over_media(self, posts: DataFrame, name: str) -> None:
         batch = ["delivery_id", *CRAWL_CONTEXT]
+        unsent = posts.selectExpr("*", "bigint(NULL) AS sent_in", "0 AS sent_parts")
 
         def request() -> None:
-            with cached(media_requests.split_into_parts(posts, "position", batch)) as parts:
+            with staged(media_requests.split_into_parts(unsent, "position", batch), "parts") as parts:
                 summaries = media_requests.batch_summaries(parts, self.run_time, batch)
                 self.media_requests.append(media_requests.batch_messages(summaries, parts, self.run_time), name)
 
         def track() -> None:
             self.media_tracking.append(tracking.detected_items(posts, self.run_time), name)
 
-        try:
-            run_together(self.spark, [request, track])
-        except Exception as error:
-            log.exception("the media step of load %s failed; the posts are loaded all the same", name)
-            return f"{type(error).__name__}: {error}"
-        return None
+        run_together(self.spark, [request, track])
 
     @staticmethod
     def _judge(deliveries: DataFrame, posts: DataFrame) -> DataFrame:
@@ -199,43 +229,50 @@ class CrawlLoader:
             ),
         )
 
-    def _report(self, outcomes: DataFrame, name: str, seconds: int, media_error: str | None) -> None:
-        """Log how each attempt ended, note the loaded files, and tell other services."""
+
+@dataclass(frozen=True)
+class _Journal:
+    """Writes the log entries and lifecycle messages of one load."""
+
+    warehouse: Warehouse
+    run_time: datetime
+    name: str
+    outcomes: DataFrame
+    seconds: float
+    post_count: int
+
+    def _attempts(self) -> DataFrame:
         failed_step = sql.label({"map": "reason = 'unsupported_platform'", "read": "reason IS NOT NULL"})
-        attempts = outcomes.where("outcome IN ('completed', 'failed')").select(
-            "*", *sql.named(failed_step=failed_step, error_message="reason")
-        )
-        ended = lifecycle.lifecycle_messages(attempts, self.run_time)
-        inserted = lifecycle.insertion_messages(attempts, self.run_time)
-        loaded = outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
-        run_together(
-            self.spark,
-            [
-                lambda: self._log(attempts, name, seconds, media_error),
-                lambda: self.loaded_files.upsert(loaded, name),
-                lambda: self.warehouse.outbox("lifecycle").append(union_all([ended, inserted]), name),
-            ],
-        )
+        attempts = self.outcomes.where("outcome IN ('completed', 'failed')")
+        return attempts.select("*", *sql.named(failed_step=failed_step, error_message="reason"))
 
-    def _log(self, attempts: DataFrame, name: str, seconds: int, media_error: str | None) -> None:
-        """Log every table load. The media step is logged when it fails, and when it later recovers."""
-
-        def entries(loads: DataFrame, event_type: str, error: str) -> DataFrame:
-            columns = sql.named(
-                event_id=f"concat_ws('_', {sql.literal(name)}, delivery_id, {sql.literal(event_type)})",
-                crawl_id="crawl_id",
-                event_type=sql.literal(event_type),
-                event_timestamp=sql.literal(self.run_time),
-                processing_duration_seconds=f"{seconds}L",
-                post_count="processed_posts",
-                media_count="media_count",
-                success=f"{error} IS NULL",
-                error_message=f"string({error})",
-            )
-            return loads.select(*columns)
+    def _log(self, results: DataFrame, step: str, load: str) -> None:
+        event_id = f"concat_ws('_', {sql.literal(load)}, delivery_id, step)"
+        steps = results.withColumn("step", F.lit(step))
+        entries = lifecycle.log_entries(steps, self.run_time, event_id, self.seconds, self.post_count)
+        self.warehouse.processing_log().append(entries, load)
+
+    def log(self) -> None:
+        """Log how each attempted table load ended."""
+        self._log(self._attempts(), "table_load", self.name)
+
+    def announce(self) -> None:
+        ended = lifecycle.lifecycle_messages(self._attempts(), self.run_time)
+        inserted = lifecycle.insertion_messages(self._attempts(), self.run_time)
+        self.warehouse.outbox("lifecycle").append(union_all([ended, inserted]), self.name)
 
-        table = self.warehouse.processing_log()
-        table.append(entries(attempts, "table_load", "reason"), name)
-        if media_error or table.has_load(f"{name}-media-failed"):
-            media = entries(attempts.where("media_count > 0"), "media_batch", sql.literal(media_error))
-            table.append(media, f"{name}-media-{'failed' if media_error else 'recovered'}")
+    def note_failures(self, errors: Mapping[str, list[Exception | None]]) -> None:
+        """Log the steps that failed, and those that have recovered. A failed write of posts is also announced."""
+        logged = {load.name for load in self.warehouse.processing_log().loads()}
+        for step, by_platform in errors.items():
+            texts = {platform.name: sql.literal(lifecycle.describe(error)) for platform, error in zip(PLATFORMS, by_platform)}
+            took_part = self.outcomes.where("media_count > 0" if step == "media_batch" else "outcome = 'completed'")
+            results = took_part.select("*", *sql.named(failed_step=f"'{step}'", error_message=sql.case("platform", texts)))
+            load = f"{self.name}-{step}-failed"
+            if any(by_platform):
+                failed = results.where("error_message IS NOT NULL")
+                self._log(failed, step, load)
+                if step != "media_batch":
+                    self.warehouse.outbox("lifecycle").append(lifecycle.lifecycle_messages(failed, self.run_time), load)
+            elif load in logged and step != "table_load":
+                self._log(results, step, f"{self.name}-{step}-recovered")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.mapping.config import UnknownMapping, read_mappings
-from crawlweave.operators.field_paths import profile_paths
+from crawlweave.operators.field_paths import profile_paths, with_examples
 from crawlweave.operators.grouping import top_per_group
 from crawlweave.operators.small_tables import constant_rows
 from crawlweave.platforms import PLATFORM_BY_NAME
@@ -35,7 +35,8 @@ def _mapped_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_path_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover every field that each provider sends, at any depth, with how often it is filled and sample values."""
-    return profile_paths(routed_records(spark, data_dir)).selectExpr(
+    records = routed_records(spark, data_dir)
+    return with_examples(profile_paths(records), records).selectExpr(
         *_PATH,
         "present_posts",
         "filled_posts",
@@ -104,9 +105,10 @@ def suggest_field_mappings(
     def by_type(choices: dict[str, str]) -> str:
         return sql.case("suggested_type", {name: sql.literal(choice) for name, choice in choices.items()})
 
-    paths = profile_paths(routed_records(spark, data_dir, PLATFORM_BY_NAME[platform]))
-    unmapped = paths.join(_mapped_paths(spark, data_dir), _PATH, "left_anti")
-    suggestions = top_per_group(unmapped, "platform", "filled_posts DESC, field_path", top, "suggestion_rank").select(
+    records = routed_records(spark, data_dir, PLATFORM_BY_NAME[platform])
+    unmapped = profile_paths(records).join(_mapped_paths(spark, data_dir), _PATH, "left_anti")
+    best = top_per_group(unmapped, "platform", "filled_posts DESC, field_path", top, "suggestion_rank")
+    suggestions = with_examples(best, records).select(
         "field_path",
         "suggestion_rank",
         "filled_posts",

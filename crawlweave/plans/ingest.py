@@ -8,11 +8,12 @@ from crawlweave.functions import json_values, sql, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.lifecycle import lifecycle_messages
-from crawlweave.operators.per_platform import for_each_platform
-from crawlweave.plans.crawl_loader import DELIVERED_POST_COLUMNS, CrawlLoader
+from crawlweave.operators.per_platform import for_each_platform, split_by_platform
+from crawlweave.plans.crawl_loader import DELIVERED_POST_COLUMNS, POST_ORIGIN, CrawlLoader
 from crawlweave.platforms import Platform, is_supported
-from crawlweave.session import cached
-from crawlweave.settings import DEFAULT_RUN_TIME, load_name
+from crawlweave.session import materialize
+from crawlweave.settings import DEFAULT_RUN_TIME
+from crawlweave.sinks.table import made_by
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import decode_envelopes, event_text
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, IS_OBJECT, open_payloads
@@ -36,6 +37,7 @@ def ingest_crawl_events(
     file again, and appends posts that the tables hold already.
 
     Run again on the same ``out_dir``, it finishes a stopped run and then takes only the new deliveries.
+    A single post that is beyond the limits of Spark's JSON parser is set aside in ``unreadable_posts``.
     """
     loader = CrawlLoader(spark, data_dir, out_dir, run_time, skip_redeliveries, skip_stored_posts)
     loader.catch_up(read_table(spark, data_dir, "push_envelopes"))
@@ -50,10 +52,10 @@ def ingest_inline_events(
     """Load the posts that older senders put inside the event itself, and return them.
 
     Such an event has its context at the top level, and is from facebook unless it says otherwise.
+    A later run loads only the new deliveries, and returns the posts of all.
     """
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
-    name = load_name(run_time, "inline")
     context = {key: event_text(key) for key in CRAWL_CONTEXT}
     context["platform"] = f"coalesce({context['platform']}, 'facebook')"
     carried = json_values.elements("event['posts']")
@@ -64,14 +66,15 @@ def ingest_inline_events(
     )
     posts = f"posexplode(filter({carried}, post -> {json_values.is_object('post')})) AS (position, payload)"
 
-    with cached(events.where(is_supported()).selectExpr("* EXCEPT (event)", posts)) as records:
+    with split_by_platform(events.where(is_supported()).selectExpr("* EXCEPT (event)", posts)) as records:
 
         def append(platform: Platform) -> DataFrame:
             table = warehouse.posts(mapper.mapping(platform))
-            unseen = table.without_known(records, ["delivery_id"])
-            table.append(mapper.map(unseen, platform, ["delivery_id", "position"], DELIVERED_POST_COLUMNS), name)
-            returned = ("delivery_id", "position", "platform", "crawl_id", "competitor", "brand", "crawl_date", "id")
-            return common_columns(table.read_load(name), platform, (*returned, "posted_at", "post_text", "likes"))
+            loaded = table.known(records.selectExpr("delivery_id", "true AS was_inline")).where("was_inline")
+            unseen = records.join(loaded, "delivery_id", "left_anti")
+            table.append(mapper.map(unseen, platform, POST_ORIGIN, DELIVERED_POST_COLUMNS | {"was_inline": "true"}))
+            returned = (*POST_ORIGIN, "platform", "crawl_id", "competitor", "brand", "crawl_date", "id", "posted_at")
+            return common_columns(table.read().where("was_inline"), platform, (*returned, "post_text", "likes"))
 
         return union_all(for_each_platform(spark, append))
 
@@ -82,6 +85,7 @@ def publish_lifecycle_events(
     """Publish a completed or failed message for every landed crawl, and return the messages.
 
     A crawl fails at 'read' if it has no JSON object, and at 'map' if its platform is not supported.
+    A later run publishes again only for the crawls whose result has changed.
     """
     objects = open_payloads(read_table(spark, data_dir, "raw_posts"), []).where(IS_OBJECT).groupBy("crawl_id").count()
     failures = {"read": "count IS NULL", "map": f"NOT {is_supported()}"}
@@ -99,6 +103,7 @@ def publish_lifecycle_events(
     )
     summary = ("crawl_id", "status", "processed_posts", "target_table", "failed_step")
     outbox = Warehouse(spark, out_dir).outbox("lifecycle")
-    name = load_name(run_time, "crawls")
-    outbox.append(lifecycle_messages(results, run_time, summary), name)
-    return outbox.read_load(name).select(*summary, "topic", "message", "data_size")
+    results = materialize(results.selectExpr("*", "struct(crawl_id, processed_posts, failed_step) AS result"), "results")
+    outbox.append_unknown(lifecycle_messages(results, run_time, [*summary, "result"]), ["result"], "landed")
+    current = outbox.read(made_by("landed")).join(results, "result", "left_semi")
+    return current.select(*summary, "topic", "message", "data_size")

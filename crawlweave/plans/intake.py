@@ -8,7 +8,7 @@ from crawlweave.platforms import PLATFORMS, is_supported
 from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import EVENT_FIELDS, decode_envelopes
-from crawlweave.sources.raw_files import file_posts, open_files, read_file_folder
+from crawlweave.sources.raw_files import file_posts, open_files, outline_posts, read_file_folder
 from crawlweave.sources.raw_posts import IS_OBJECT, open_payloads, supported_crawls, usable_posts
 from crawlweave.sources.tables import read_table
 
@@ -24,15 +24,7 @@ def decode_push_envelopes(spark: SparkSession, data_dir: str, out_dir: str | Non
 def unpack_raw_files(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Split crawl files into one row per post. They come from the raw_files table, or from the folder ``files_dir``."""
     files = read_file_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "raw_files")
-    return file_posts(files).select(
-        "gcs_path",
-        "position",
-        *sql.named(
-            post_ref=json_values.filled_text(*(json_values.member("payload", key) for key in ("post_id", "id"))),
-            key_count=f"size({json_values.entries('payload')})",
-            payload="to_json(payload)",
-        ),
-    )
+    return outline_posts(file_posts(files)).select("gcs_path", "position", "post_ref", "key_count", "payload")
 
 
 def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from crawlweave.functions import sql, text, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import classifier
 from crawlweave.operators.classifier import TrainingOptions
+from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import without_keys
 from crawlweave.operators.small_tables import constant_rows
-from crawlweave.operators.text_scores import detect_languages, score_sentiment
+from crawlweave.operators.text_scores import detect_languages, learn_polarities, score_sentiment, sentiment_in_context
 from crawlweave.session import materialize, staged
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.warehouse import Warehouse
@@ -129,25 +131,21 @@ def score_open_vocabulary_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stored post a language from its spelling, and a sentiment that heeds negation and intensifiers.
 
     No pretrained model is involved. Languages are learned from the spelling of the posts whose stop
-    words or provider give theirs away. Polarities come from the lexicon, and the modifiers from a
-    sentiment_modifiers table (word, factor) if there is one, else from a built-in list.
+    words or provider give theirs away. Words that the lexicon lacks get their polarity from the posts they
+    occur in. Modifiers come from a sentiment_modifiers table (word, factor), else from a built-in list.
     """
     lexicon, modifiers = read_lexicon(spark, data_dir), read_modifiers(spark, data_dir)
-    by_stopwords = "if(found.stopword_hits > 1 AND found.language <> 'unknown', found.language, NULL)"
-    found = lexicon.language(text.tokens("post_text"))
-    label = f"coalesce({sql.let('found', found, by_stopwords)}, {_PROVIDER_LANGUAGE})"
-    posts = newest_rows(spark, data_dir, "post_text", "text_language").select(
-        *POST_KEY,
-        "post_text",
-        *sql.named(
-            label=label,
-            has_letter=text.has_letter("post_text"),
-            tone=lexicon.sentiment_in_context("post_text", modifiers),
-        ),
-    )
-    posts = materialize(posts, "scored-posts")
-    model = materialize(classifier.train(posts.where("label IS NOT NULL AND has_letter"), LANGUAGE_TRAINING), "model")
-    return classifier.predict(posts.select(*POST_KEY, "has_letter", "tone.*", "post_text"), model).selectExpr(
+    newest = newest_rows(spark, data_dir, "post_text", "text_language")
+    posts = materialize(newest.select("*", *sql.named(has_letter=text.has_letter("post_text"))), "newest-posts")
+    texts, key = posts.select(*POST_KEY, "post_text"), list(POST_KEY)
+
+    label = f"coalesce(if(stopword_hits > 1, nullif(language, 'unknown'), NULL), {_PROVIDER_LANGUAGE}) AS label"
+    examples = posts.where("has_letter").join(detect_languages(texts, lexicon), key).selectExpr("post_text", label)
+    model = materialize(classifier.train(examples.where("label IS NOT NULL"), LANGUAGE_TRAINING), "model")
+    languages = classifier.predict(posts.drop("text_language"), model)
+
+    learned = without_keys(learn_polarities(texts, lexicon), modifiers, ["word"])
+    return languages.join(sentiment_in_context(texts, union_all([lexicon, learned]), modifiers), key).selectExpr(
         *POST_KEY,
         "coalesce(if(has_letter, prediction, NULL), 'unknown') AS language",
         "if(has_letter, confidence, 0D) AS language_confidence",

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from crawlweave.functions import payload, sql, text
 from crawlweave.mapping.layout import table_schema
 from crawlweave.mapping.post_mapper import PostMapper
-from crawlweave.operators.dedup import dedup_key, mark_new_posts, merge_changes
+from crawlweave.operators.dedup import dedup_key, mark_stored, merge_changes, new_posts
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.lifecycle import TARGET_TABLE
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.platforms import PLATFORMS, Platform
-from crawlweave.session import cached, materialize
-from crawlweave.settings import DEFAULT_RUN_TIME, load_name
-from crawlweave.sinks.warehouse import Warehouse
+from crawlweave.settings import DEFAULT_RUN_TIME
+from crawlweave.sinks.table import new_load
+from crawlweave.sinks.warehouse import Warehouse, next_row_id
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, common_columns, newest_rows, stored_rows
-from crawlweave.sources.tables import has_table, read_table, read_whole_table
+from crawlweave.sources.tables import original_of
 
 
 def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,6 @@ def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.join(stored.agg(*history), list(POST_KEY))
 
 
-def _next_row_id(stored: DataFrame) -> int:
-    highest = stored.agg(F.max("row_id")).first()[0] if "row_id" in stored.columns else None
-    return (highest or 0) + 1
-
-
 def append_new_posts(
     spark: SparkSession,
     data_dir: str,
@@ -49,51 +44,44 @@ def append_new_posts(
 
     Posts without an id are dropped, unless their whole crawl has none. Repeats among the landed posts
     are all appended, unless ``within_batch`` is set. ``append_log`` has the counts of each crawl.
-    Only ids are read for the comparison, and only the new posts are mapped.
+    The result is read back from what this run wrote. Only the new posts are mapped.
     """
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
-    name = load_name(run_time, "append")
+    name = new_load("append")
     tables = {platform.name: warehouse.posts(mapper.mapping(platform)) for platform in PLATFORMS}
 
     def stored_ids(platform: Platform) -> DataFrame:
         table = tables[platform.name]
-        if has_table(spark, data_dir, platform.table):
-            table.start_from(lambda: read_whole_table(spark, data_dir, platform.table))
-        elif not table.loads():
+        table.start_from(original_of(table, data_dir, platform.table))
+        if not table.loads():
             table.create(table_schema(mapper.mapping(platform)))
-        stored = table.read_other_loads(name)
+        stored = table.read()
         origin = ["raw_row_id"] if "raw_row_id" in stored.columns else []
         return common_columns(stored, platform, [*POST_KEY, "crawl_id", *origin])
 
     stored = union_all(for_each_platform(spark, stored_ids))
-    candidates = usable_posts(spark, data_dir, post_id=dedup_key(payload.POST_ID))
-    with cached(candidates):
-        decisions = mark_new_posts(candidates, stored, within_batch)
+    candidates = usable_posts(spark, data_dir, post_id=dedup_key(payload.POST_ID), payload="payload")
+    marked = mark_stored(candidates, stored).withColumn("payload", F.expr("if(is_stored, NULL, payload)"))
+    with split_by_platform(marked) as records:
+        unseen = new_posts(records, within_batch)
         if "raw_row_id" in stored.columns:
             # A post without an id matches nothing, so one that an earlier run appended is known by its origin.
-            origins = stored.where(f"{dedup_key('post_id')} IS NULL AND raw_row_id IS NOT NULL")
-            seen = origins.selectExpr("crawl_id", "raw_row_id AS row_id", "true AS was_appended")
-            decisions = decisions.join(seen, ["crawl_id", "row_id"], "left")
-            decisions = decisions.withColumn("is_new", F.expr("is_new AND was_appended IS NULL"))
-        decisions = materialize(decisions, "decisions")
-    new_posts = decisions.where("is_new")
-
-    payloads = read_table(spark, data_dir, "raw_posts").select("row_id", "payload")
-    with split_by_platform(payloads.join(new_posts, "row_id")) as records:
+            origins = stored.where(f"{dedup_key('post_id')} IS NULL").selectExpr("crawl_id", "raw_row_id AS row_id")
+            keyless = unseen.where("post_id IS NULL").join(origins, ["crawl_id", "row_id"], "left_anti")
+            unseen = union_all([unseen.where("post_id IS NOT NULL"), keyless])
 
-        def append(platform: Platform) -> None:
+        def append(platform: Platform) -> DataFrame:
             table = tables[platform.name]
-            ids = {"row_id": f"row_id + {_next_row_id(table.read_other_loads(name))}", "raw_row_id": "row_id"}
-            table.append(mapper.map(records, platform, extra=ids), name)
+            origin = {"row_id": f"row_id + {next_row_id(table)}", "raw_row_id": "row_id", "raw_post_id": "post_id"}
+            table.append(mapper.map(unseen, platform, extra=origin), name)
+            return table.read_load(name).selectExpr("raw_row_id AS row_id", "platform", "crawl_id", "raw_post_id AS post_id")
 
-        for_each_platform(spark, append)
-
-    counts = decisions.groupBy("crawl_id", "platform").agg(
-        *sql.named(appended="count_if(is_new)", skipped="count_if(NOT is_new)", logged_at=sql.literal(run_time))
-    )
-    warehouse.table("append_log").append(counts, name)
-    return new_posts.select("row_id", "platform", "crawl_id", "post_id", *sql.named(target_table=TARGET_TABLE))
+        appended = union_all(for_each_platform(spark, append))
+        offered = union_all([records.select("crawl_id", "platform"), appended]).groupBy("crawl_id", "platform")
+        counts = sql.named(appended="count(row_id)", skipped="count(*) - 2 * count(row_id)", logged_at=sql.literal(run_time))
+        warehouse.table("append_log").append(offered.agg(*counts), name)
+    return appended.select("*", *sql.named(target_table=TARGET_TABLE))
 
 
 def upsert_current_posts(
@@ -106,7 +94,8 @@ def upsert_current_posts(
     fields = ("posted_at", "post_text", "account_id", "likes", "comments", "shares", "views")
 
     table = Warehouse(spark, out_dir).keyed_table("current_posts", *POST_KEY)
-    table.start_from(lambda: newest_rows(spark, data_dir, *context, *fields))
+    if not table.has_original():
+        table.start_from(newest_rows(spark, data_dir, *context, *fields))
     values = {field: mapper.common_value(field) for field in fields}
     incoming = usable_posts(spark, data_dir, post_id=payload.POST_ID, **values).where(text.has_content("post_id"))
     changes = merge_changes(table.read(), incoming.select(*POST_KEY, *context, *fields))

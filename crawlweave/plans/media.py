@@ -1,5 +1,6 @@
 """Finding the media of landed posts and asking for it to be downloaded."""
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,14 @@ from crawlweave.functions.text import or_unknown
 from crawlweave.operators import media_links, media_requests
 from crawlweave.operators.grouping import explode_records
 from crawlweave.operators.ordering import running_total
-from crawlweave.session import cached, materialize, run_together
-from crawlweave.settings import DEFAULT_RUN_TIME, in_utc, load_name
-from crawlweave.sinks.outbox import messages, topic_of
-from crawlweave.sinks.table import Layout, Table
+from crawlweave.plans import handover
+from crawlweave.session import attempt, materialize, run_together, staged
+from crawlweave.settings import DEFAULT_RUN_TIME, in_utc
+from crawlweave.sinks.outbox import messages
+from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, usable_posts
 
-# The download queue of each media type; banners are not downloaded in batches.
-MEDIA_CATEGORIES = {"video": "video", "image": "image", "thumbnail": "image", "profile_image": "profile"}
-
-_POSTS_PER_SLICE = 65536
 _ATTACHED_MEDIA = media.classify_attachments(payload.value("attachments"))
 
 
@@ -53,70 +51,71 @@ def extract_media_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_post_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each post's attachments as videos or images, and flag the posts that need media processing."""
-
-    def urls(kind: str) -> str:
-        return f"filter(attached, item -> item.kind = '{kind}' AND item.url IS NOT NULL).url"
-
-    return usable_posts(spark, data_dir, attached=_ATTACHED_MEDIA).select(
-        "row_id",
-        *sql.named(
-            media_count="bigint(size(attached))",
-            has_video="array_contains(attached.kind, 'video')",
-            has_image="array_contains(attached.kind, 'image')",
-            processing_requested="size(attached) > 0",
-            media_urls=f"concat({urls('video')}, {urls('image')})",
-            primary_image_url=f"get({urls('image')}, 0)",
-        ),
-    )
+    posts = usable_posts(spark, data_dir, attached=_ATTACHED_MEDIA)
+    return posts.select("row_id", *sql.named(media.attachment_summary("attached")))
 
 
 def plan_media_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each crawl's media by category, with a priority, a place in the queue and an expected size."""
     posts = usable_posts(spark, data_dir, links=media_links.STANDARD.links(), video_size=media_links.VIDEO_MEGABYTES)
-    category = sql.case("media_type", {name: sql.literal(queue) for name, queue in MEDIA_CATEGORIES.items()})
-    links = (
-        explode_records(posts, "links")
-        .where(sql.is_in("media_type", MEDIA_CATEGORIES))
-        .select("row_id", "position", "crawl_id", "media_url", "video_size", *sql.named(media_category=category))
-    )
+    plan = sql.named(media.download_plan("media_type", "video_size"))
+    queued = explode_records(posts, "links").where(sql.is_in("media_type", media.CATEGORIES))
+    links = queued.select("row_id", "position", "crawl_id", "media_url", *plan)
     numbered = running_total(
         materialize(links, "links"),
         "processing_order",
         ["crawl_id", "media_category"],
         order="row_id, position",
-        slices=f"row_id div {_POSTS_PER_SLICE}",
+        slices=f"row_id div {media_requests.POSTS_PER_SLICE}",
     )
-    return numbered.selectExpr(
+    return numbered.select(*links.columns[:-1], "processing_order", "expected_size_mb")
+
+
+def _posts_with_links(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    return staged(usable_posts(spark, data_dir, **media_links.LINKS_WITH_CONTEXT), "links")
+
+
+def hand_over_media_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Publish and track every link with its download plan and metadata, and return the links as the batches hold them.
+
+    A later run hands over only the posts that have landed since. If the tracking table cannot be written,
+    the batches go out all the same, ``tracked`` is false, and the next run makes up for it.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    with _posts_with_links(spark, data_dir) as posts:
+        run_together(
+            spark,
+            [
+                lambda: handover.publish_batches(warehouse, posts, run_time),
+                lambda: attempt(lambda: handover.track_links(warehouse, posts, run_time)),
+            ],
+        )
+    items = handover.published_items(warehouse).withColumnRenamed("post_order", "row_id")
+    tracked = handover.tracked_posts(warehouse).selectExpr("row_id", "true AS has_rows")
+    return items.join(tracked, "row_id", "left").selectExpr(
         "row_id",
         "position",
         "crawl_id",
+        "platform",
+        "media_type",
         "media_url",
         "media_category",
-        "if(media_category = 'video', 'high', 'normal') AS priority",
+        "priority",
         "processing_order",
-        f"if(media_category = 'video', video_size, {sql.literal(media.IMAGE_MEGABYTES)}) AS expected_size_mb",
+        "expected_size_mb",
+        "platform_metadata",
+        "has_rows IS NOT NULL AS tracked",
     )
 
 
-def _publish_once(outbox: Table, requests: DataFrame, header_event: str) -> None:
-    """Add the requests of the crawls that have no header in the outbox yet."""
-    outbox.append(outbox.without_known(requests, ["crawl_id"], f"topic = {topic_of(sql.literal(header_event))}"))
-
-
-def _request_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = usable_posts(spark, data_dir, **media_links.LINKS_WITH_CONTEXT)
-    return materialize(media_requests.split_into_parts(posts, "row_id"), "parts")
-
-
 def publish_media_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Publish one download request per crawl for all its media, never twice, and return their summaries."""
-    parts = _request_parts(spark, data_dir)
-    batches = media_requests.batch_summaries(parts, run_time)
-    outbox = Warehouse(spark, out_dir).outbox("media_batches")
-    requests = media_requests.batch_messages(batches, parts, run_time)
-    _publish_once(outbox, requests, media_requests.BATCH_EVENT)
+    """Publish one download request per crawl for all its media, no link twice, and return their summaries."""
+    with _posts_with_links(spark, data_dir) as posts:
+        batches = handover.publish_batches(Warehouse(spark, out_dir), posts, run_time)
     return batches.select(
         "crawl_id",
         "platform",
@@ -139,18 +138,18 @@ def publish_media_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish one request per crawl with its media in five groups in download order, and return the groups."""
-    parts = _request_parts(spark, data_dir)
-    crawls = media_requests.group_summaries(parts)
     outbox = Warehouse(spark, out_dir).outbox("media_groups")
-    requests = media_requests.group_messages(crawls, parts, run_time)
-    _publish_once(outbox, requests, media_requests.GROUPED_EVENT)
+    with _posts_with_links(spark, data_dir) as posts:
+        parts = handover.request_parts(outbox, posts)
+    crawls = media_requests.group_summaries(parts)
+    handover.publish_new(outbox, media_requests.group_messages(crawls, parts, run_time))
     return crawls.selectExpr("crawl_id", "inline_outer(groups)", "batch_items", "timeout_seconds", "parallel_downloads")
 
 
 def publish_media_downloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Publish one download request per media link, with the path to store it under, and return the requests."""
+    """Publish one download request per media link, with the path to store it under, and return all that are out."""
     day = f"coalesce({payload.UPLOAD_DATE}, {sql.literal(in_utc(run_time).date())})"
     posts = usable_posts(
         spark,
@@ -174,19 +173,18 @@ def publish_media_downloads(
     }
     context = ("post_id", "post_url", *CRAWL_CONTEXT)
     links = explode_records(posts, "links")
-    requests = materialize(
-        links.select("row_id", "position", *context, *sql.named(request, event_id=event_id)), "links"
-    )
     published = messages(
-        requests,
+        links.select("row_id", "position", *context, *sql.named(request, event_id=event_id)),
         run_time,
         event_type="'media-download-requested'",
         event_id="event_id",
         data=sql.struct(*request, *context, retry_count="0"),
         route_by=("platform", "media_type", "crawl_id", "competitor", "brand"),
+        keep=("row_id", "position", *request),
     )
-    Warehouse(spark, out_dir).outbox("media_downloads").append(published, load_name(run_time, "downloads"))
-    return requests.select("row_id", "position", "event_id", *request)
+    outbox = Warehouse(spark, out_dir).outbox("media_downloads")
+    outbox.append_unknown(published, ["row_id"], "downloads")
+    return outbox.read().select("row_id", "position", "event_id", *request)
 
 
 def request_media_processing(
@@ -195,19 +193,19 @@ def request_media_processing(
     """Ask for a crawl's attached videos and images to be processed, but only if all their links are valid.
 
     ``requested_media`` gets the post-to-media rows of those crawls, in a folder for videos and one for
-    images. ``invalid_media_links`` gets the links that held the other crawls back.
+    images. ``invalid_media_links`` gets the links that held the other crawls back. A later run adds the
+    posts that have landed since, and asks again for their crawls.
     """
     is_valid = "startswith(url, 'http')"
     counts = {"posts_with_media": "count_if(position = 0)"}
-    counts |= {f"{kind}_count": f"count_if(kind = '{kind}')" for kind in ("video", "image")}
-    for kind in ("video", "image"):
+    counts |= {f"{kind}_count": f"count_if(kind = '{kind}')" for kind in media.KINDS}
+    for kind in media.KINDS:
         counts[f"valid_{kind}s"] = f"count_if(kind = '{kind}' AND {is_valid})"
         counts[f"invalid_{kind}s"] = f"count_if(kind = '{kind}' AND NOT {is_valid})"
 
     posts = usable_posts(spark, data_dir, post_id=payload.POST_ID, attached=_ATTACHED_MEDIA)
     warehouse = Warehouse(spark, out_dir)
-    name = load_name(run_time, "request")
-    with cached(explode_records(posts, "attached")) as attached:
+    with staged(explode_records(posts, "attached"), "attachments") as attached:
         verdict = {"requested": f"count_if(NOT {is_valid}) = 0"}
         crawls = materialize(attached.groupBy(*CRAWL_CONTEXT).agg(*sql.named(counts | verdict)), "crawl-media")
         requests = messages(
@@ -216,15 +214,17 @@ def request_media_processing(
             event_type="'media-processing-requested'",
             event_id="concat(crawl_id, '_media_processing')",
             data=sql.struct(*CRAWL_CONTEXT, "posts_with_media", "video_count", "image_count", status="'requested'"),
+            keep=("crawl_id", "posts_with_media"),
         )
         accepted = attached.join(crawls.where("requested"), "crawl_id", "left_semi")
-        by_kind = Layout({"kind": "kind"}, rebalance=False)
+        requested = warehouse.table("requested_media", Layout({"kind": "kind"}, rebalance=False))
+        invalid = attached.where(f"NOT {is_valid}")
         run_together(
             spark,
             [
-                lambda: warehouse.table("requested_media", by_kind).append(accepted, name),
-                lambda: warehouse.table("invalid_media_links").append(attached.where(f"NOT {is_valid}"), name),
+                lambda: requested.append_unknown(accepted, ["row_id"], "request"),
+                lambda: warehouse.table("invalid_media_links").append_unknown(invalid, ["row_id"], "request"),
             ],
         )
-    warehouse.outbox("media_processing").append(requests, name)
+    warehouse.outbox("media_processing").append_unknown(requests, ["crawl_id", "posts_with_media"], "request")
     return crawls.select("crawl_id", *counts, "requested")

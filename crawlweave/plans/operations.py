@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
-from crawlweave.operators.grouping import top_per_group
+from crawlweave.operators.grouping import top_per_group, union_all
 from crawlweave.operators.joins import look_up
+from crawlweave.operators.ordering import running_maxima, running_total
+from crawlweave.operators.small_tables import constant_rows
+from crawlweave.platforms import PLATFORMS
 from crawlweave.session import materialize
-from crawlweave.sources.stored_posts import stored_rows
-from crawlweave.sources.tables import read_table
+from crawlweave.sources.tables import has_table, read_table
+
+# So many failures in a row open a step's circuit breaker.
+FAILURE_LIMITS = {"table_load": 5, "archive_write": 3, "media_batch": 10}
 
 
 def _rows_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_rows(spark, data_dir, "crawl_id").groupBy("crawl_id").agg(*sql.named(stored_rows="count(*)"))
+    """A table that no load has managed to create yet holds no rows."""
+    tables = [platform.table for platform in PLATFORMS if has_table(spark, data_dir, platform.table)]
+    rows = [constant_rows(spark, [], "crawl_id string"), *(read_table(spark, data_dir, name) for name in tables)]
+    return union_all(table.select("crawl_id") for table in rows).groupBy("crawl_id").agg(*sql.named(stored_rows="count(*)"))
 
 
 def recent_processing_events(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -62,6 +70,35 @@ def unrecovered_crawl_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.join(_rows_per_crawl(spark, data_dir), "crawl_id", "left").fillna(0, ["stored_rows"])
 
 
+def detect_step_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every run of consecutive failures of a step, when it ended, and whether it opened the circuit breaker.
+
+    Failures come before successes of the same time, so a run is all failures with the same next success.
+    """
+    entries = read_table(spark, data_dir, "processing_log")
+    failures = entries.where("NOT success").distinct()
+    moment, run, hour = ["event_type", "event_timestamp"], ["event_type", "run"], "unix_seconds(event_timestamp) div 3600"
+    moments = union_all([failures, entries.where("success")]).groupBy(*moment)
+    moments = materialize(moments.agg(*sql.named(failed="count_if(NOT success)", succeeded="bool_or(success)")), "moments")
+    nearest = "if(succeeded, -unix_micros(event_timestamp), NULL)"
+    ended = running_maxima(moments, ["event_type"], "event_timestamp DESC", f"-({hour})", nearest=nearest)
+    # A struct is never null, so that the run which has not ended is a group like the others.
+    failing = ended.where("failed > 0").selectExpr(*moment, "failed", "struct(timestamp_micros(-nearest) AS end) AS run")
+    counted = running_total(materialize(failing, "failing"), "so_far", run, "event_timestamp", hour, "failed")
+    limit = sql.case("event_type", {step: str(count) for step, count in FAILURE_LIMITS.items()})
+    summary = sql.named(
+        first_failed_at="min(event_timestamp)",
+        last_failed_at="max(event_timestamp)",
+        recovered_at="max(run.end)",
+        failures="count(*)",
+        crawls="count(DISTINCT crawl_id)",
+        failed_posts="coalesce(sum(post_count), 0)",
+        is_outage=f"count_if(so_far >= {limit}) > 0",
+        opened_at=f"min(if(so_far >= {limit}, event_timestamp, NULL))",
+    )
+    return look_up(failures, counted, moment).groupBy(*run).agg(*summary).drop("run")
+
+
 def daily_processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each step's attempts, success rate, mean time and posts per second, day by day; repeated rows count once."""
     is_timed = "success AND processing_duration_seconds > 0 AND post_count IS NOT NULL"

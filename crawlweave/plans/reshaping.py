@@ -91,7 +91,7 @@ def load_nested_posts(
     layout = Layout.by_day("date_posted", "platform", "competitor", "brand", "page_name")
     table = Warehouse(spark, out_dir).table("nested_posts", layout)
     posts = usable_posts(spark, data_dir, FACEBOOK, **_nested_facebook_fields(run_time))
-    table.append(table.without_known(posts, ["crawl_id"]))
+    table.append(table.without_known(posts, ["row_id"]))
     return table.read().select("row_id", "id", "engagement_metrics", "media_metadata", "page_metadata")
 
 
@@ -108,7 +108,7 @@ def load_media_files(
     )
     layout = Layout.by_day("created_date", "media_type", "processing_status", one_day_per_load=True)
     table = Warehouse(spark, out_dir).table("media_files", layout)
-    files = explode_records(table.without_known(posts, ["crawl_id"]), "attachments").selectExpr(
+    files = explode_records(table.without_known(posts, ["row_id"]), "attachments").selectExpr(
         "row_id",
         "position",
         "id AS media_id",

@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.operators import tracking
-from crawlweave.operators.joins import look_up, without_keys
+from crawlweave.operators.joins import look_up
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
 from crawlweave.operators.media_requests import MAX_RETRIES
 from crawlweave.operators.small_tables import collect_at_most
-from crawlweave.session import cached, materialize
-from crawlweave.settings import DEFAULT_RUN_TIME, load_name
+from crawlweave.plans.handover import track_links
+from crawlweave.session import materialize, staged
+from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.outbox import messages
 from crawlweave.sinks.table import DAY, Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
-from crawlweave.sources.tables import read_table, read_whole_table
+from crawlweave.sources.tables import original_of, read_table
 
 _MAX_DAYS = 100_000
 
 
 def _working_copy(warehouse: Warehouse, data_dir: str) -> Table:
     table = warehouse.media_tracking()
-    table.start_from(lambda: read_whole_table(warehouse.spark, data_dir, "media_tracking"))
+    table.start_from(original_of(table, data_dir, "media_tracking"))
     return table
 
 
@@ -33,26 +34,21 @@ def register_detected_media(
     """Add the media links of landed crawls to a working copy of the tracking table, and return the new rows.
 
     A link without a post id, crawl id or competitor is skipped; ``registration_counts`` says how many
-    were. A crawl that an earlier run registered is not registered again.
+    were. A post that an earlier run registered is not registered again, but a late one of its crawl is.
     """
     warehouse = Warehouse(spark, out_dir)
-    table = _working_copy(warehouse, data_dir)
-    name = load_name(run_time, "register")
-    posts = usable_posts(spark, data_dir, post_id=LINKS_WITH_CONTEXT["post_id"], links=LINKS_WITH_CONTEXT["links"])
-    before = table.read_other_loads(name)
-    if "created_by" in before.columns:
-        posts = without_keys(posts, before.where("created_by IS NOT NULL"), ["crawl_id"])
-    with cached(posts):
+    _working_copy(warehouse, data_dir)
+    landed = usable_posts(spark, data_dir, post_id=LINKS_WITH_CONTEXT["post_id"], links=LINKS_WITH_CONTEXT["links"])
+    with staged(landed, "links") as posts:
         counts = posts.groupBy("crawl_id").agg(
             *sql.named(
                 registered_links=f"sum(if({tracking.IS_TRACKABLE}, size(links), 0))",
                 skipped_links=f"sum(if({tracking.IS_TRACKABLE}, 0, size(links)))",
             )
         )
-        items = tracking.detected_items(posts, run_time)
-        warehouse.media_tracking(one_day_per_load=True).append(items, name)
-        warehouse.table("registration_counts").append(counts, name)
-    return table.read_load(name).select(
+        added = track_links(warehouse, posts, run_time)
+        warehouse.table("registration_counts").replace(counts)
+    return added.select(
         "media_id",
         "media_url",
         "post_id",
@@ -105,6 +101,7 @@ def retry_media_downloads(
     """Request again the media items that failed or stalled and have retries left, and return them.
 
     An item whose URL was downloaded for any other item needs no request: ``reusable_path`` names that copy.
+    An item is requested once for each retry count, however often this runs.
     """
     rows = read_table(spark, data_dir, "media_tracking")
     context = ("media_url", "media_type", "platform", "competitor")
@@ -129,5 +126,5 @@ def retry_media_downloads(
         data=sql.struct(*unfinished.columns, max_retries=str(MAX_RETRIES)),
         route_by=("platform", "media_type", "crawl_id", "competitor"),
     )
-    Warehouse(spark, out_dir).outbox("media_retries").append(requests, load_name(run_time, "retries"))
+    Warehouse(spark, out_dir).outbox("media_retries").append_unknown(requests, ["event_id"], "retries")
     return retries.select(*unfinished.columns, "reusable_path")

@@ -17,8 +17,3 @@ SERVICE_NAME = "crawlweave"
 def in_utc(moment: datetime) -> datetime:
     """The same moment in UTC; one without a zone is taken to be in UTC already."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-
-
-def load_name(run_time: datetime, job: str) -> str:
-    """The name under which a run commits its output. The same run time again is a restart of that run."""
-    return f"{job}-{in_utc(run_time):%Y%m%dT%H%M%S}"

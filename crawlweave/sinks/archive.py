@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crawlweave.functions import json_values, sql, times
+from crawlweave.functions import json_values, media, payload, sql, times
 from crawlweave.sinks.table import Layout, Table
 
 CONTEXT_LEVELS = ("competitor", "brand", "category")
@@ -15,15 +15,20 @@ LEVELS = ("platform", *CONTEXT_LEVELS, *DATE_LEVELS)
 
 _CONTEXT_FOLDERS = {name: f"if({name} <> '', {name}, 'unknown')" for name in CONTEXT_LEVELS}
 _MAX_FOLDER_BYTES = 240
+STAND_IN_PREFIX = "md5-of-name-"
+
+# What a line has besides its post's mapped fields.
+ARCHIVED_FACTS = {"upload_date": payload.UPLOAD_DATE, "media_metadata": media.media_metadata(payload.value("attachments"))}
 
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = sql.literal(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 
 
 def _folder_safe(name: str) -> str:
-    """A name too long for a folder, or with a NUL, would fail the whole write; its hash stands in for it."""
+    """A name too long for a folder, or with a NUL, would fail the whole write; its marked hash stands in for it."""
     escaped_bytes = f"octet_length({name}) + 2 * regexp_count({name}, {_ESCAPED})"
-    return f"if({escaped_bytes} > {_MAX_FOLDER_BYTES} OR contains({name}, chr(0)), md5({name}), {name})"
+    stand_in = f"concat('{STAND_IN_PREFIX}', md5({name}))"
+    return f"if({escaped_bytes} > {_MAX_FOLDER_BYTES} OR contains({name}, chr(0)), {stand_in}, {name})"
 
 
 _LAYOUT = Layout({level: _folder_safe(level) if level in CONTEXT_LEVELS else level for level in LEVELS}, (), "text")
@@ -51,9 +56,9 @@ def archive_lines(rows: DataFrame, platform: str, day: str) -> DataFrame:
     )
 
 
-def manifest(lines: DataFrame) -> DataFrame:
+def manifest(lines: DataFrame, weight: str = "1L") -> DataFrame:
     """From each line's ``crawl_id`` and folder levels, the lines of each crawl per folder, with the crawl's totals."""
-    groups = lines.groupBy("crawl_id", *LEVELS).agg(*sql.named(record_count="count(*)"))
+    groups = lines.groupBy("crawl_id", *LEVELS).agg(*sql.named(record_count=f"sum({weight})"))
     return groups.select(
         "*",
         *sql.named(

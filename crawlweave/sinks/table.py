@@ -2,15 +2,15 @@
 
 Spark writes a load into a hidden folder, and one rename makes it visible. A stop therefore leaves
 the table as it was, and a restart skips the named loads that are there already. Nothing is ever
-deleted or overwritten. This takes a file system that renames folders atomically, and one writer
-per table.
+overwritten, and a run deletes only upserts of its own that it has folded into a later load. This takes
+a file system that renames folders atomically, and one writer per table.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ from crawlweave.folders import Folder
 from crawlweave.functions import sql
 from crawlweave.operators.grouping import latest_per_key, union_all
 from crawlweave.operators.joins import without_keys
+from crawlweave.session import WITHOUT_LOCAL_CHECKSUMS
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +30,7 @@ log = logging.getLogger(__name__)
 DAY = "partition_day"
 
 _DESCRIPTION = "_table.json"
-_LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch)\.(.+)")
-
-# Hadoop gives every local file a checksum twin, which doubles the files of a partitioned write.
-_WITHOUT_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+_LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch|fold)\.(.+)")
 
 
 @dataclass(frozen=True)
@@ -66,12 +61,16 @@ class Layout:
                 rows = rows.hint("rebalance", *self.partition_by)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        writer = rows.write.options(**_WITHOUT_LOCAL_CHECKSUMS).partitionBy(*self.partition_by)
+        writer = rows.write.options(**WITHOUT_LOCAL_CHECKSUMS).partitionBy(*self.partition_by)
         writer.format(self.file_format).save(path)
 
 
 class Load(NamedTuple):
-    """A committed load: it adds rows (append), supersedes all before it (replace) or some partitions (patch)."""
+    """A committed load.
+
+    It adds rows (append), or supersedes all loads before it (replace), some of their partitions (patch)
+    or the latest few of them (fold).
+    """
 
     number: int
     kind: str
@@ -85,6 +84,23 @@ class Load(NamedTuple):
     def folder(self) -> str:
         return f"load={self.label}"
 
+    @property
+    def oldest(self) -> int:
+        """The number of the first load that this one stands for."""
+        if self.kind == "fold":
+            return int(self.name.partition("-")[0])
+        return 0 if self.kind == "replace" else self.number
+
+
+def new_load(job: str) -> str:
+    """A name for one more load of a job that finds out from its output what is left to write."""
+    return f"{job}-{uuid.uuid4().hex}"
+
+
+def made_by(job: str) -> str:
+    """The condition on a table's partitions that picks the loads which ``new_load`` named for a job."""
+    return f"load LIKE '%.append.{job}-%'"
+
 
 def _widen(schema: StructType, rows: DataFrame) -> tuple[StructType, DataFrame]:
     """The table's schema with the rows' new columns added, and the rows with its types for the shared ones."""
@@ -109,38 +125,73 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
+        self._own_upserts: set[Load] = set()
 
     def loads(self) -> list[Load]:
         found = filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names()))
         return [Load(int(match[1]), match[2], match[3]) for match in found]
 
+    def live_loads(self) -> list[Load]:
+        """The loads that no later one supersedes."""
+        live = []
+        for load in self.loads():
+            while live and live[-1].number >= load.oldest:
+                live.pop()
+            live.append(load)
+        return live
+
     def has_load(self, name: str) -> bool:
         return any(load.name == name for load in self.loads())
 
     def create(self, schema: StructType) -> None:
         """Start the table afresh, without rows."""
-        self._commit("replace", schema)
+        self._commit("replace", schema, name=new_load("created"))
 
-    def start_from(self, original: Callable[[], DataFrame]) -> None:
-        """Make this a working copy: a table without any load first gets the original's rows."""
-        if not self.loads():
-            self.append(original(), "original")
+    def has_original(self) -> bool:
+        """Whether the table has taken in an original since it was last started afresh."""
+        marks = [load.name for load in self.loads() if load.name.startswith(("created", "original"))]
+        return bool(marks) and marks[-1].startswith("original")
+
+    def joined_with(self, original: DataFrame) -> DataFrame:
+        """The original's rows and the table's own, which take the original's types."""
+        return union_all([original, _widen(original.schema, self.read())[1]]) if self.loads() else original
+
+    def start_from(self, original: DataFrame | None) -> None:
+        """Make this a working copy: it gets the original's rows once, whatever other jobs wrote to it before."""
+        if original is None or self.has_original():
+            return
+        if self.loads() and _widen(self.describe()[0], original)[1].dtypes != original.dtypes:
+            self.replace(self.joined_with(original), has_original=True)
+        else:
+            self.append(original, new_load("original"))
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add the rows. Given a name, do so only if no load of that name is there yet."""
         self._commit("append", rows.schema, rows, name)
 
     def upsert(self, rows: DataFrame, name: str | None = None, compact_after: int = 32) -> None:
-        """Insert or update rows of a table with keys by writing only them; now and then, fold all loads into one."""
+        """Insert or update rows of a table with keys by writing only them; now and then, fold the latest loads."""
         if not self.layout.keys:
             raise ValueError(f"{self.folder.path} has no keys")
-        self.append(rows, name)
-        if len(self._current_loads()) > compact_after:
-            self.replace(self.read())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._commit("replace", rows.schema, rows)
+        self._own_upserts.update(self._commit("append", rows.schema, rows, name))
+        if len(live := self.live_loads()) > compact_after:
+            self._fold(live)
+
+    def _fold(self, live: list[Load]) -> None:
+        """Make one load of the latest ones. A load that is larger than all later ones together is left as it is."""
+        # These were superseded a whole round of upserts ago, which has given their readers time to finish.
+        for load in sorted(self._own_upserts.difference(live)):
+            self.folder.file_system.delete(self.folder.location(load.folder), True)
+            self._own_upserts.remove(load)
+        sizes = [self.folder.size(load.folder) for load in live]
+        small = (index for index in range(len(live) - 1) if sizes[index] <= sum(sizes[index + 1 :]))
+        folded = live[next(small, -2) :]
+        rows = self._latest_rows(folded)
+        self._own_upserts.update(self._commit("fold", rows.schema, rows, new_load(str(folded[0].oldest))))
+
+    def replace(self, rows: DataFrame, has_original: bool = False) -> None:
+        """Make the rows the table's whole content. With ``has_original``, ``start_from`` adds nothing to them."""
+        self._commit("replace", rows.schema, rows, new_load("original") if has_original else None)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the days they fall on; other days are not rewritten."""
@@ -153,7 +204,9 @@ class Table:
 
         Columns that only some loads have are null in the others.
         """
-        loads = self._current_loads()
+        return self._latest_rows(self.live_loads(), partitions)
+
+    def _latest_rows(self, loads: list[Load], partitions: str = "true") -> DataFrame:
         if len(loads) > 1 and (keys := self.describe(loads[-1])[1].keys):
             base, changes = self._read(loads[:1], partitions), self._read(loads[1:], partitions)
             return _with_changes_applied(base, changes, list(keys))
@@ -165,13 +218,22 @@ class Table:
 
     def read_other_loads(self, name: str) -> DataFrame | None:
         """The rows of the loads other than the named one, or None if there are no such loads."""
-        others = [load for load in self._current_loads() if load.name != name]
+        others = [load for load in self.live_loads() if load.name != name]
         return self._read(others).drop("load") if others else None
 
+    def known(self, like: DataFrame, partitions: str = "true") -> DataFrame:
+        """The table's rows with the columns of ``like``; none if it does not exist or never had all of those."""
+        has_columns = self.loads() and set(like.columns) <= set(self.describe()[0].names)
+        return self.read(partitions).select(like.columns) if has_columns else like.limit(0)
+
     def without_known(self, rows: DataFrame, keys: Sequence[str], partitions: str = "true") -> DataFrame:
         """The rows whose keys the table, or these partitions of it, does not hold yet."""
-        has_keys = self.loads() and set(keys) <= set(self.describe()[0].names)
-        return without_keys(rows, self.read(partitions), keys) if has_keys else rows
+        unknown = without_keys(rows, self.known(rows.select(*keys), partitions), keys)
+        return unknown.selectExpr(*map(sql.identifier, rows.columns))
+
+    def append_unknown(self, rows: DataFrame, keys: Sequence[str], job: str) -> None:
+        """Add the rows whose keys no earlier load of this job has."""
+        self.append(self.without_known(rows, keys, made_by(job)), new_load(job))
 
     def describe(self, load: Load | None = None) -> tuple[StructType, Layout]:
         """The table's schema and layout as they were stored with a load, by default the latest."""
@@ -182,7 +244,10 @@ class Table:
         schema = StructType.fromJson(stored.pop("schema"))
         return schema, Layout(**stored | {name: tuple(stored[name]) for name in ("cluster_by", "keys")})
 
-    def _commit(self, kind: str, schema: StructType, rows: DataFrame | None = None, name: str | None = None) -> None:
+    def _commit(
+        self, kind: str, schema: StructType, rows: DataFrame | None = None, name: str | None = None
+    ) -> list[Load]:
+        """Write a load and return it, or nothing if one of that name is there already."""
         attempt = uuid.uuid4().hex
         name = name or attempt
         if not re.fullmatch(r"[\w-]+", name):
@@ -190,7 +255,7 @@ class Table:
         earlier = self.loads()
         if any(load.name == name for load in earlier):
             log.warning("%s already has load %s, which is kept as it is", self.folder.path, name)
-            return
+            return []
         if earlier and kind != "replace":
             schema, rows = _widen(self.describe(earlier[-1])[0], rows)
         pending = f"_pending-{attempt}"
@@ -198,12 +263,9 @@ class Table:
             self.layout.write(rows, f"{self.folder.path}/{pending}")
         description = {"schema": schema.jsonValue(), **asdict(self.layout)}
         self.folder.write_text(f"{pending}/{_DESCRIPTION}", json.dumps(description))
-        self.folder.rename(pending, Load(earlier[-1].number + 1 if earlier else 1, kind, name).folder)
-
-    def _current_loads(self) -> list[Load]:
-        loads = self.loads()
-        start = max((index for index, load in enumerate(loads) if load.kind == "replace"), default=0)
-        return loads[start:]
+        load = Load(earlier[-1].number + 1 if earlier else 1, kind, name)
+        self.folder.rename(pending, load.folder)
+        return [load]
 
     def _not_patched_over(self, loads: list[Load]) -> str:
         """A condition on the folder columns that leaves out the days which a later load replaced."""

@@ -10,6 +10,12 @@ from crawlweave.sinks.outbox import OUTBOX_LAYOUT
 from crawlweave.sinks.table import Layout, Table
 
 
+def next_row_id(posts: Table) -> int:
+    """A number above every row_id in a table."""
+    ids = posts.known(posts.spark.range(0).toDF("row_id"))
+    return ids.selectExpr("coalesce(max(row_id), 0) + 1").first()[0]
+
+
 class Warehouse:
     """Tables under ``out_dir``; without one, under a new folder in the session's shared scratch space."""
 

@@ -1,22 +1,22 @@
 """The optional word lists."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.operators.small_tables import collect_at_most
-from crawlweave.operators.text_scores import DEFAULT_MODIFIERS, MAX_INLINE_WORDS, Lexicon
-from crawlweave.sources.tables import has_table, read_table
+from crawlweave.operators.small_tables import constant_rows
+from crawlweave.operators.text_scores import DEFAULT_MODIFIERS
+from crawlweave.sources.tables import SCHEMAS, has_table, read_table
 
 
-def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon table, or a lexicon without words if there is none."""
-    if not has_table(spark, data_dir, "lexicon"):
-        return Lexicon()
-    return Lexicon.from_table(read_table(spark, data_dir, "lexicon"))
+def read_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lexicon table, or one without words if there is none."""
+    if has_table(spark, data_dir, "lexicon"):
+        return read_table(spark, data_dir, "lexicon")
+    return constant_rows(spark, [], SCHEMAS["lexicon"])
 
 
-def read_modifiers(spark: SparkSession, data_dir: str) -> dict[str, float]:
-    """The factors by word of the sentiment_modifiers table, or the built-in ones if there is none."""
-    if not has_table(spark, data_dir, "sentiment_modifiers"):
-        return DEFAULT_MODIFIERS
-    listed = read_table(spark, data_dir, "sentiment_modifiers").dropna()
-    return dict(collect_at_most(listed, MAX_INLINE_WORDS, "sentiment_modifiers"))
+def read_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment_modifiers table, or the built-in modifiers if there is none."""
+    if has_table(spark, data_dir, "sentiment_modifiers"):
+        return read_table(spark, data_dir, "sentiment_modifiers")
+    rows = ({"word": word, "factor": factor} for word, factor in DEFAULT_MODIFIERS.items())
+    return constant_rows(spark, rows, SCHEMAS["sentiment_modifiers"])

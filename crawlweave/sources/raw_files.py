@@ -1,13 +1,23 @@
 """Whole crawl files, each one JSON document: a list of posts, an object that wraps one, or a single post."""
 
+import json
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from crawlweave.functions import json_values, sql
-from crawlweave.session import configure
+from crawlweave.functions import sql
+from crawlweave.session import configure, ship_library
+from crawlweave.sources.json_spans import after_blanks, members, value_end
 
 # The keys under which an object may wrap the list of posts, in order of precedence.
 WRAPPER_KEYS = ("posts", "data")
 
+_OPENED = pa.struct({"shape": pa.string(), "posts": pa.list_(pa.string()), "dropped_elements": pa.int32()})
+_OUTLINE = pa.struct({"post_ref": pa.string(), "key_count": pa.int32()})
+
 
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of crawl files, with the columns of the raw_files table."""
@@ -17,40 +27,56 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def split_file(content: str) -> tuple[str, list[str], int]:
+    """A file's shape, its posts exactly as written, and the number of other elements beside them."""
+    start = after_blanks(content, 0)
+    opener = content[start : start + 1]
+    try:
+        listed, end = members(content, start) if opener in ("[", "{") else ([], value_end(content, start))
+    except ValueError:
+        return "invalid", [], 0
+    if after_blanks(content, end) < len(content):
+        return "invalid", [], 0
+    shape = "array" if opener == "[" else "scalar"
+    if opener == "{":
+        starts = {member.key: member.start for member in listed}
+        shape = next((key for key in WRAPPER_KEYS if key in starts), "single")
+        if shape == "single":
+            return shape, [content[start:end]], 0
+        listed = members(content, starts[shape])[0] if content[starts[shape]] == "[" else []
+    posts = [content[member.start : member.end] for member in listed if content[member.start] == "{"]
+    return shape, posts, len(listed) - len(posts)
+
+
+def _outline(post: str) -> tuple[str | None, int]:
+    values = {key: post[start:end] for key, start, end in members(post, 0)[0]}
+    names = (json.loads(values[key]) for key in ("post_id", "id") if values.get(key, "").startswith('"'))
+    # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+    return next((name.encode(errors="replace").decode() for name in names if name), None), len(values)
+
+
+def _with_fields(rows: DataFrame, column: str, describe: Callable[[str], tuple], fields: pa.StructType) -> DataFrame:
+    """Add the fields that a function makes of each text in a column."""
+    ship_library(rows.sparkSession)
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array([describe(text.as_py() or "") for text in texts], fields)
+
+    return rows.select("*", F.inline_outer(F.array(apply(F.make_valid_utf8(column)))))
+
+
 def open_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``shape``, its ``posts`` as VARIANTs and the count of ``dropped_elements``."""
-    others = [name for name in files.columns if name != "content"]
-    wrapped = {key: json_values.member("_file", key) for key in WRAPPER_KEYS}
-    shape = sql.label(
-        {
-            "invalid": "_file IS NULL",
-            **{key: f"{value} IS NOT NULL" for key, value in wrapped.items()},
-            "single": json_values.is_object("_file"),
-            "array": "_elements IS NOT NULL",
-        },
-        "scalar",
-    )
-    elements = sql.first_match(
-        [
-            *((f"{value} IS NOT NULL", json_values.elements(value)) for value in wrapped.values()),
-            (json_values.is_object("_file"), "array(_file)"),
-        ],
-        json_values.elements("_file"),
-    )
-    posts = f"coalesce(filter(_elements, element -> {json_values.is_object('element')}), array())"
-    return (
-        files.select(*others, sql.once("_file", json_values.parse("content")))
-        .select("*", *sql.named(_elements=elements))
-        .select("*", sql.once("posts", posts))
-        .select(
-            *others,
-            "posts",
-            *sql.named(shape=shape, dropped_elements="coalesce(array_size(_elements), 0) - size(posts)"),
-        )
-    )
+    """Replace ``content`` by its ``shape``, the texts of its ``posts`` and the count of ``dropped_elements``."""
+    return _with_fields(files, "content", split_file, _OPENED).drop("content")
 
 
 def file_posts(files: DataFrame) -> DataFrame:
-    """One row per post: the file's other columns, the post's ``position`` and its VARIANT ``payload``."""
+    """One row per post: the file's other columns, the post's ``position`` and its text as ``payload``."""
     others = [name for name in files.columns if name != "content"]
     return open_files(files).selectExpr(*others, "posexplode(posts) AS (position, payload)")
+
+
+def outline_posts(posts: DataFrame) -> DataFrame:
+    """Add to ``file_posts`` the post_ref, its post_id or else its id, and the key_count."""
+    return _with_fields(posts, "payload", _outline, _OUTLINE)

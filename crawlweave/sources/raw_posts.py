@@ -42,7 +42,9 @@ def usable_posts(spark: SparkSession, data_dir: str, only: Platform | None = Non
     """The row id, the crawl context and the given payload expressions of each usable post.
 
     Payloads are parsed before the join, so a shuffle moves only the keys that the expressions read.
+    For ``only`` one platform the join comes first, so that the others' payloads are never parsed.
     """
-    documents = open_payloads(read_table(spark, data_dir, "raw_posts"), values.values()).where(IS_OBJECT)
-    posts = documents.join(supported_crawls(spark, data_dir, only), "crawl_id")
+    records = routed_records(spark, data_dir, only) if only else read_table(spark, data_dir, "raw_posts")
+    documents = open_payloads(records, values.values()).where(IS_OBJECT)
+    posts = documents if only else documents.join(supported_crawls(spark, data_dir), "crawl_id")
     return posts.select("row_id", *CRAWL_CONTEXT, "crawl_date", *sql.named(values))

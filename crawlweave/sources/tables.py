@@ -85,6 +85,15 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return written.read() if written.loads() else spark.read.parquet(table_path(data_dir, name))
 
 
+def original_of(copy: Table, data_dir: str, name: str) -> DataFrame | None:
+    """The input table that a working copy starts from; None if there is none but the copy itself."""
+    written = Table(configure(copy.spark), f"{data_dir}/{name}")
+    if written.loads() and written.folder.qualified() != copy.folder.qualified():
+        return written.read()
+    path = table_path(data_dir, name)
+    return copy.spark.read.parquet(path) if Folder(copy.spark, path).exists() else None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
     # By default the source would ignore a file that turns up a week older than the newest one.

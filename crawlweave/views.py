@@ -1,8 +1,8 @@
 """The input tables as SQL views, for questions that no job answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crawlweave.functions import metrics, sql
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.platforms import PLATFORMS
 from crawlweave.settings import DEFAULT_RUN_TIME
@@ -18,14 +18,8 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     if "field_mappings" in tables:
         mapper = PostMapper.load(spark, data_dir, DEFAULT_RUN_TIME, score_text=True)
         for platform in (platform for platform in PLATFORMS if platform.table in tables):
-            rows = tables[platform.table]
-            post = metrics.Fields(rows.columns)
-            derived = {
-                field.target_field: mapper.rules.computed(field, post) for field in mapper.mapping(platform).computed
-            }
-            derived["platform"] = sql.literal(platform.name)
-            lacking = {name: value for name, value in derived.items() if name not in post}
-            tables[platform.table] = rows.select("*", *sql.named(lacking))
+            rows = mapper.with_computed_fields(tables[platform.table], platform)
+            tables[platform.table] = rows.withColumn("platform", F.lit(platform.name))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return list(tables)

@@ -72,7 +72,7 @@ def to_float(value):
     return float(value) if is_decimal or type(value) in (int, float) else 0.0
 
 
-def to_timestamp(value):
+def to_timestamp(value, default=DEFAULT_RUN_TIME):
     value = only(str, value, "")
     try:
         if regex.fullmatch("[0-9]+", value):
@@ -80,7 +80,7 @@ def to_timestamp(value):
         moment = datetime.fromisoformat(regex.fullmatch(r"\d{4}-\d\d-\d\d(T.*)?", value)[0])
         return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
     except (TypeError, ValueError, OverflowError):
-        return DEFAULT_RUN_TIME
+        return default
 
 
 def to_upload_date(value):

@@ -31,6 +31,8 @@ DATA_TABLES = (
 
 
 def sample_dir(name: str = "sf0.001") -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
 

@@ -10,8 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from crawlweave.operators import classifier
+from crawlweave.operators.text_scores import score_sentiment
 from crawlweave.plans import language, reports, tracking_reports, trends
 from crawlweave.platforms import PLATFORMS
+from crawlweave.sources.lexicon import read_lexicon
+from crawlweave.sources.stored_posts import newest_rows
 from tests import by_hand, odd_rows
 from tests.support import read_rows, rows_of, sample_dir, write_tables, written_rows
 
@@ -134,6 +137,19 @@ def test_categories_are_learned_reported_and_reused(spark, out_dir, monkeypatch)
     assert fmean(row["predicted_category"] == row["category"] for row in landed if row["category"]) >= 0.7
 
 
+def test_landed_posts_are_categorized_without_a_saved_model(spark):
+    model = by_hand.Model(sample_dir(LEARNING_SAMPLE))
+    with_text = {
+        post.row_id: (post.crawl["crawl_id"], post.platform, post.crawl["category"])
+        for post in model.posts
+        if by_hand.words(model.mapped(post.platform, post.payload)[by_hand.COMMON_FIELDS[post.platform][1]])
+    }
+    landed = rows_of(language.categorize_landed_posts(spark, str(model.folder)))
+    assert len(landed) == len(with_text)
+    assert {row["row_id"]: (row["crawl_id"], row["platform"], row["category"]) for row in landed} == with_text
+    assert fmean(row["predicted_category"] == row["category"] for row in landed if row["category"]) >= 0.7
+
+
 def test_languages_are_learned_from_provider_labels(spark):
     def label(post: dict) -> str | None:
         return None if post.get("text_language") in ("", "un") else post.get("text_language")
@@ -172,10 +188,10 @@ def test_open_vocabulary_scoring_finds_a_language_that_the_lexicon_lacks(spark):
     cyrillic = [key for key, post in posts.items() if sum("а" <= letter <= "я" for letter in post["text"] or "") > 20]
     assert fmean(scored[key]["language"] == "ru" for key in cyrillic) >= 0.95
     for key, post in posts.items():
-        assert scored[key]["scored_tokens"] == sum(
-            model.polarity(word) is not None for word in by_hand.words(post["text"])
-        )
-        assert -1 <= scored[key]["sentiment_score"] <= 1
+        listed = [model.polarity(word) for word in by_hand.words(post["text"]) if model.polarity(word) is not None]
+        assert scored[key]["scored_tokens"] >= len(listed) and -1 <= scored[key]["sentiment_score"] <= 1
+    plain = _by_post(score_sentiment(newest_rows(spark, str(data_dir), "post_text"), read_lexicon(spark, str(data_dir))))
+    assert any(scored[key]["scored_tokens"] > plain[key]["scored_tokens"] for key in posts)
 
 
 def test_modifiers_come_from_their_table_if_there_is_one(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from crawlweave.plans import field_coverage
 from tests import by_hand
-from tests.support import assert_same_rows, json_lines, rows_of
+from tests.support import assert_same_rows, json_lines, rows_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +123,15 @@ def test_suggestions_are_ranked_and_written_as_mapping_entries(spark, data_dir,
     assert_same_rows(field_coverage.suggest_field_mappings(spark, data_dir, out_dir), expected)
     entries = json_lines(f"{out_dir}/mapping_suggestions")
     assert sorted(entry["source_field"] for entry in entries) == sorted(best)
+
+
+def test_paths_of_any_depth_and_paths_that_a_post_spells_twice(spark, tmp_path):
+    deep = {"end": 1}
+    for level in range(200):
+        deep = {"leaf": level, "in": [deep, {"later": 1}] if level % 50 == 0 else deep}
+    payloads = [deep, {"a.b": "", "a": {"b": "[]", "c": None, "d": [], "e": {}}}]
+    records = [{"row_id": row_id, "crawl_id": "c", "payload": json.dumps(post)} for row_id, post in enumerate(payloads)]
+    data_dir = write_tables(tmp_path, raw_posts=records, crawls=[{"crawl_id": "c", "platform": "tiktok"}])
+    found = rows_of(field_coverage.field_path_coverage(spark, data_dir))
+    expected = {path: (1, 1) for path, _ in by_hand.paths(deep)} | {"a.b": (1, 1), "a.c": (1, 0), "a.d": (1, 0)}
+    assert {row["field_path"]: (row["present_posts"], row["filled_posts"]) for row in found} == expected

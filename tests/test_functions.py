@@ -7,7 +7,6 @@ from datetime import date, datetime, timezone
 import pytest
 
 from crawlweave.functions import json_values, lists, media, numbers, sql, text, times
-from crawlweave.operators.text_scores import DEFAULT_MODIFIERS, Lexicon
 from tests import by_hand
 from tests.support import frame, rows_of
 
@@ -20,11 +19,6 @@ def _on_json(function):
     return lambda value: sql.let("given", json_values.parse(value), function("given"))
 
 
-def _tone(value: str) -> str:
-    lexicon = Lexicon([("good", "en", False, 0.5), ("great", "en", False, 0.9), ("gut", "de", False, 0.5)])
-    return f"round({lexicon.sentiment_in_context(value, DEFAULT_MODIFIERS)}.sentiment_score, 6)"
-
-
 CASES = {
     "clean_text": (
         text.clean_text,
@@ -40,6 +34,12 @@ CASES = {
             "2025-06-01": _utc(2025, 6, 1),
             "2025-06-01T10:20Z": _utc(2025, 6, 1, 10, 20),
             "2025-06-01T23:00:00.25-05:00": _utc(2025, 6, 2, 4, 0, 0, 250_000),
+            "2025-06-01T10Z": _utc(2025, 6, 1, 10),
+            "2025-06-01T10+07:00": _utc(2025, 6, 1, 3),
+            "20250601T101500Z": _utc(2025, 6, 1, 10, 15),
+            "20250601T1015-0130": _utc(2025, 6, 1, 11, 45),
+            "2025-06-01T10:15:00,5Z": _utc(2025, 6, 1, 10, 15, 0, 500_000),
+            "20251301T10": None,
             "86400": _utc(1970, 1, 2),
             "2025-02-30T00:00:00Z": None,
             "2025-06": None,
@@ -130,19 +130,6 @@ CASES = {
         _on_json(media.video_megabytes),
         {"0": 0.0, '" 2.5"': 2.5, '"1:05"': 65.0, '"PT2M"': 30.0, "true": 30.0},
     ),
-    "sentiment_in_context": (
-        _tone,
-        {
-            "good": 0.5,
-            "very good": 0.65,
-            "It isn’t very good": -0.325,
-            "not today, good": 0.5,
-            "no. Good": 0.5,
-            "really very great": 1.0,
-            "nicht gut but great": 0.325,
-            None: 0.0,
-        },
-    ),
     "file_extension": (
         lambda value: media.file_extension(value, "'video'"),
         {"a.png?b.JPEG": ".jpg", "a.webp": ".webp", "stream": ".mp4"},

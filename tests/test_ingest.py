@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from crawlweave.operators import tracking
-from crawlweave.plans import ingest, intake, reports, tracking_reports
+from crawlweave.plans import ingest, intake, operations, reports, tracking_reports
+from crawlweave.plans.crawl_loader import CrawlLoader
 from crawlweave.platforms import PLATFORM_BY_NAME, PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.warehouse import Warehouse
@@ -91,6 +92,14 @@ def test_every_link_is_requested_and_every_attempt_is_logged_and_announced(inges
     assert len(rejects) == counts["rejected"] and all(row["reason"] for row in rejects)
 
 
+def test_each_crawl_is_logged_with_its_share_of_the_time(ingested):
+    entries = written_rows(ingested[1] / "processing_log")
+    posts = sum(entry["post_count"] for entry in entries)
+    for entry in entries:
+        share = entry["batch_duration_seconds"] * entry["post_count"] / posts
+        assert entry["processing_duration_seconds"] == pytest.approx(share, abs=0.5)
+
+
 def test_reports_run_on_the_ingested_tables(spark, ingested):
     outcomes, out_dir = ingested
     profiles = rows_of(reports.quality_by_platform(spark, str(out_dir)))
@@ -103,14 +112,29 @@ def test_the_alert_stream_follows_the_ingested_log(spark, ingested):
     assert hour["failures"] == sum(row["outcome"] == "failed" for row in outcomes)
 
 
-def test_a_restart_completes_a_stopped_load_without_doubling_it(spark, one_crawl, out_dir, monkeypatch):
+@pytest.mark.parametrize(
+    ("step", "owner", "method"), [("archive_write", Archive, "append"), ("table_load", CrawlLoader, "_append")]
+)
+def test_a_failed_write_is_recorded_and_a_rerun_clears_it(spark, one_crawl, out_dir, monkeypatch, step, owner, method):
+    def open_failures() -> list[tuple[str, str]]:
+        failures = rows_of(operations.unrecovered_crawl_failures(spark, out_dir))
+        return [(row["event_type"], row["last_error"]) for row in failures]
+
+    def announced() -> list[tuple[str, str]]:
+        events = (message["attributes"] for message in published(out_dir, "lifecycle"))
+        return sorted((event["event_type"], event["failed_step"]) for event in events if "failed_step" in event)
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Archive, "append", lambda *_: 1 / 0)
+        patch.setattr(owner, method, lambda *_: 1 / 0)
         ingest.ingest_crawl_events(spark, one_crawl, out_dir)
     assert not Warehouse(spark, out_dir).table("delivery_outcomes").loads()
+    assert open_failures() == [(step, "ZeroDivisionError: division by zero")]
+    assert announced() == [("data-processing-failed", step)]
+    assert bool(published(out_dir, "media_batches")) == (step == "archive_write")
 
-    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir, ago(hours=-1)))
-    assert outcome["outcome"] == "completed"
+    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir))
+    assert outcome["outcome"] == "completed" and open_failures() == []
+    assert announced() == [("data-processing-completed", ""), ("data-processing-failed", step)]
     assert len(written_rows(f"{out_dir}/tiktok_posts")) == len(json_lines(f"{out_dir}/archive")) == len(TIKTOK_PAYLOADS)
     assert len(written_rows(f"{out_dir}/media_tracking")) == 3
 

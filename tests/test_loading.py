@@ -10,7 +10,7 @@ import pytest
 
 from crawlweave.plans import archiving, intake, loading, reshaping, table_layouts
 from crawlweave.platforms import PLATFORMS
-from crawlweave.sinks.archive import Archive
+from crawlweave.sinks import landed_archive
 from crawlweave.sinks.table import Table
 from crawlweave.sinks.warehouse import Warehouse
 from tests import by_hand, odd_rows
@@ -164,9 +164,9 @@ def test_rejected_deliveries_are_quarantined_with_their_body(spark, odd_dir, out
 
 def test_the_archive_keeps_names_and_text_and_survives_a_stop(spark, odd_dir, out_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Archive, "take_inventory", lambda *_: 1 / 0)
+        patch.setattr(landed_archive, "manifest", lambda *_: 1 / 0)
         archiving.archive_by_upload_date(spark, odd_dir, out_dir)
-    manifest = rows_of(archiving.archive_by_upload_date(spark, odd_dir, out_dir, LATER))
+    manifest = rows_of(archiving.archive_by_upload_date(spark, odd_dir, out_dir, LATER, audit=True))
 
     posts = by_hand.Model(Path(odd_dir)).posts
     assert sorted(line["row_id"] for line in json_lines(f"{out_dir}/archive")) == [post.row_id for post in posts]

@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from crawlweave.operators.media_requests import POSTS_PER_PART
-from crawlweave.plans import media, tracking, tracking_reports
+from crawlweave.plans import handover, media, tracking, tracking_reports
+from crawlweave.plans.sql import duckdb_statements
 from crawlweave.sinks.warehouse import Warehouse
+from tests import by_hand
 from tests.odd_rows import report, tracked
-from tests.support import ago, assert_same_rows, published, read_rows, rows_of, write_tables, written_rows
+from tests.support import ago, assert_same_rows, published, query, read_rows, rows_of, write_tables, written_rows
 
 LATER = ago(days=-1)
 LARGE_CRAWL = 3 * POSTS_PER_PART + 1
@@ -61,6 +63,57 @@ def test_a_batch_delivers_every_link_in_bounded_parts_and_only_once(spark, two_c
     ]
 
 
+def test_parts_are_cut_by_rank_however_sparse_the_row_ids(spark, tmp_path, out_dir):
+    posts = [{"row_id": 100_000 * number, "crawl_id": "c", "payload": '{"webVideoUrl": "v"}'} for number in range(50)]
+    data_dir = write_tables(tmp_path / "in", raw_posts=posts, crawls=[{"crawl_id": "c", "platform": "tiktok"}])
+    media.publish_media_batches(spark, data_dir, out_dir)
+    _, (part,) = _requests(out_dir, "c")
+    assert [item["processing_order"] for item in part["media_batch"]] == list(range(1, 51))
+
+
+def test_handed_over_items_have_their_plan_and_the_providers_metadata(spark, data_dir, model, out_dir):
+    def metadata(post: by_hand.Post, link: dict) -> dict:
+        if post.platform == "facebook":
+            linked = [
+                {key: item.get(key) for key in ("media_type", "video_length")[: 2 if is_video else 1]}
+                for item in by_hand.of_type(dict, post.payload.get("attachments"))
+                if (is_video := by_hand.text_at(item, "video_url"))
+                or (by_hand.text_at(item, "url") and by_hand.text_at(item, "type", "").lower() in ("photo", "image"))
+            ]
+            return linked[link["position"]] if link["position"] < len(linked) else {}
+        paths = {"duration": "duration", "title": "title", "view_count": "viewCount"}
+        if post.platform == "tiktok":
+            paths = {key: f"videoMeta.{key}" for key in ("duration", "width", "height", "format")}
+        return {key: by_hand.at(post.payload, path) for key, path in paths.items() if link["media_type"] == "video"}
+
+    items = rows_of(media.hand_over_media_items(spark, data_dir, out_dir))
+    planned = query(data_dir, duckdb_statements()["plan_media_downloads"]).to_pylist()
+    assert_same_rows([{name: item[name] for name in planned[0]} for item in items if item["priority"]], planned)
+    assert len(items) == query(data_dir, duckdb_statements()["extract_media_items"]).num_rows
+    unplanned = ("media_category", "priority", "processing_order", "expected_size_mb")
+    assert {item[name] for item in items if item["media_type"] == "banner_image" for name in unplanned} == {None}
+
+    posts = {post.row_id: post for post in model.posts}
+    for item in items:
+        expected = {key: None if type(value) is object else value for key, value in metadata(posts[item["row_id"]], item).items()}
+        assert json.loads(item["platform_metadata"]) == expected
+    rows = written_rows(f"{out_dir}/media_tracking")
+    assert len(rows) == query(data_dir, duckdb_statements()["register_detected_media"]).num_rows
+    assert_same_rows(
+        [{"post": row["raw_row_id"], "metadata": json.loads(row["media_metadata"]["platform_metadata"])} for row in rows],
+        [{"post": item["row_id"], "metadata": json.loads(item["platform_metadata"])} for item in items if item["tracked"]],
+    )
+
+
+def test_batches_go_out_when_tracking_fails_and_a_rerun_tracks_them(spark, two_crawls, out_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(handover, "track_links", lambda *_: 1 / 0)
+        untracked = rows_of(media.hand_over_media_items(spark, two_crawls, out_dir))
+    assert Counter(item["tracked"] for item in untracked) == {False: 2 * LARGE_CRAWL + 2}
+    items = rows_of(media.hand_over_media_items(spark, two_crawls, out_dir))
+    assert Counter(item["tracked"] for item in items) == {True: 2 * LARGE_CRAWL, False: 2}
+
+
 def test_a_grouped_request_lists_each_group_in_order(spark, two_crawls, out_dir):
     media.publish_media_groups(spark, two_crawls, out_dir)
     header, parts = _requests(out_dir, "large")

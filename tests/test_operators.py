@@ -8,10 +8,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from crawlweave.operators import dedup, graph, ordering, text_scores
+from crawlweave.operators import dedup, graph, ordering
 from crawlweave.operators.joins import join_spreading_repeats
-from crawlweave.sources.stored_posts import stored_rows
-from crawlweave.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -114,14 +112,6 @@ def test_page_rank_converges_where_rank_only_circulates(spark):
     assert ranks == pytest.approx({"tail": 3 / 18, "a": 8 / 18, "b": 7 / 18}, rel=5e-4)
 
 
-@pytest.mark.parametrize("score", [text_scores.detect_languages, text_scores.score_sentiment])
-def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, data_dir, score):
-    posts, words = stored_rows(spark, data_dir, "platform", "row_id", "post_text"), read_table(
-        spark, data_dir, "lexicon"
-    )
-    assert_same_rows(score(posts, words, inline_limit=10), rows_of(score(posts, words)))
-
-
 @pytest.mark.parametrize(("within_batch", "expected"), [(False, [1, 2, 4, 5, 6]), (True, [1, 4, 5, 6])])
 def test_which_posts_are_new(spark, within_batch, expected):
     listed = [("a", "tiktok", "stored"), ("a", "tiktok", "new"), ("b", "tiktok", "new"), ("a", "tiktok", None)]
@@ -130,7 +120,5 @@ def test_which_posts_are_new(spark, within_batch, expected):
         spark,
         [dict(zip(("crawl_id", "platform", "post_id"), post), row_id=row_id) for row_id, post in enumerate(listed)],
     )
-    marked = dedup.mark_new_posts(
-        candidates, frame(spark, [{"platform": "tiktok", "post_id": "stored"}] * 2), within_batch
-    )
-    assert sorted(row["row_id"] for row in rows_of(marked) if row["is_new"]) == expected
+    marked = dedup.mark_stored(candidates, frame(spark, [{"platform": "tiktok", "post_id": "stored"}] * 2))
+    assert sorted(row["row_id"] for row in rows_of(dedup.new_posts(marked, within_batch))) == expected

@@ -46,6 +46,12 @@ def test_payloads_are_parsed_once_and_on_the_jvm(plan_of, job):
     assert plan.count("from_json(") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize("job", ["youtube_keyword_reach", "youtube_description_links"])
+def test_a_job_for_one_platform_parses_only_its_payloads(plan_of, job):
+    steps = plan_of(job).partition("\n\n")[2]
+    assert steps.index("SortMergeJoin") < steps.index("from_json(")
+
+
 def test_a_narrow_job_parses_only_its_keys_and_shuffles_no_payloads(plan_of):
     plan = plan_of("upload_date_summary")
     assert set(re.findall(r"StructField\((\w+),VariantType", plan)) == {"date_posted", "createTimeISO", "date"}
