@@ -45,7 +45,8 @@ class WeightedSets(NamedTuple):
 
     def units(self) -> tuple[np.ndarray, np.ndarray]:
         """The owner and a hash of each unit of whole weights, which turns weighted overlap into plain overlap."""
-        return np.repeat(self.owners, self.weights), draw(np.repeat(self.elements, self.weights), spans(0, self.weights))
+        hashes = draw(np.repeat(self.elements, self.weights), spans(0, self.weights))
+        return np.repeat(self.owners, self.weights), hashes
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> WeightedSets:

@@ -150,7 +150,8 @@ class Encoder:
         if len(self._ids) > _REMEMBERED_IDS:
             self._slots[:], self._ids = 0, array("I")
         keys, fits = _keys(words)
-        slots = (mix((keys[:, 0] * GOLDEN_STEP + keys[:, 1]) * GOLDEN_STEP + keys[:, 2]) >> 64 - _SLOT_BITS).view(np.int64)
+        hashes = mix((keys[:, 0] * GOLDEN_STEP + keys[:, 1]) * GOLDEN_STEP + keys[:, 2])
+        slots = (hashes >> 64 - _SLOT_BITS).view(np.int64)
         rows = self._slots.take(slots, axis=0)
         differences = rows[:, :-1] ^ keys
         unknown = np.flatnonzero(differences[:, 0] | differences[:, 1] | differences[:, 2] | ~fits)

@@ -179,9 +179,9 @@ def _verdicts(pages: DataFrame, min_importance: float) -> DataFrame:
         tree = materialize(_style_tree(sightings), "style-tree")
         shape = "transform(nodes, (seen, place) -> struct(place, seen.node, seen.parent, seen.role, seen.in_article))"
         layouts = sightings.selectExpr("layout", f"{shape} AS shape").dropDuplicates(["layout"])
-        nodes = layouts.selectExpr("layout", "inline(shape) AS (place, node, parent, role, in_article)").join(tree, "node")
+        nodes = layouts.selectExpr("layout", "inline(shape) AS (place, node, parent, role, in_article)")
         listed = f"sort_array(collect_list({sql.struct('place', 'parent', 'role', 'in_article', *tree.columns)}))"
-        by_layout = nodes.groupBy("layout").agg(*sql.named(nodes=listed))
+        by_layout = nodes.join(tree, "node").groupBy("layout").agg(*sql.named(nodes=listed))
         return materialize(map_batches(by_layout, decide, "layout bigint, kept array<bigint>"), "layouts")
 
 

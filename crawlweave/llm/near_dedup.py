@@ -67,8 +67,8 @@ def _stars(sketches: DataFrame, rule: Similarity) -> DataFrame:
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     # The text that near copies were made from agrees with more of them than they do with each other.
     connections = "sum(count - 1) OVER (PARTITION BY node) AS connections"
-    members = entries.join(broadcast_if_small(shared, "48"), "bucket").selectExpr("bucket", "node", "weight", connections)
-    members = materialize(members, "bucket-members")
+    members = entries.join(broadcast_if_small(shared, "48"), "bucket")
+    members = materialize(members.selectExpr("bucket", "node", "weight", connections), "bucket-members")
     pivots = members.groupBy("bucket").agg(*sql.named(pivot="max(struct(connections, node)).node"))
     stars = look_up(members, pivots, ["bucket"]).select("pivot", "node", "weight").distinct()
     sizes = stars.groupBy("pivot").agg(*sql.named(blocks=f"ceil(sum({rule.load}))"))
@@ -150,7 +150,8 @@ def _cross_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
             outer_blocks="ceil(sum(load) - max(load))",
         )
     )
-    block = "if(component = main, outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"
+    inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"
+    block = f"if(component = main, {inner}, {outer})"
     partners = "sequence(0, outer_blocks - 1 + if(component = main, 0, inner_blocks))"
     return (
         look_up(members, stars.where("outer_blocks > 0"), ["pivot"])

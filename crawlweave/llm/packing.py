@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlweave.llm.encoding import BYTE_BPE, ID_TYPE, SLICE_BYTES, shared_encoder
 from crawlweave.llm.rows import DOC_ID, TEXT
@@ -152,6 +153,7 @@ def pack_documents(
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset and its own ids."""
     own = f"substring(ids, int(offset * {ID_TYPE.itemsize} + 1), int(length * {ID_TYPE.itemsize}))"
-    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
-        "doc_id", "start", "length", f"crc32({own}) AS ids_crc32", "doc_tokens", "sequence_id", "offset", f"{own} AS ids"
+    placed = sequences.selectExpr("sequence_id", "ids", "inline(pieces)").withColumn("ids", F.expr(own))
+    return placed.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )

@@ -104,7 +104,7 @@ class Outline:
         # Each open element has its tag, the container that its text goes to, and whether that text is shown.
         self._open, self._open_tags = [("", root, True)], Counter()
         self._pending, self._in_link = [], False
-        parts = _MARKUP.split(markup.removeprefix("﻿"))
+        parts = _MARKUP.split(markup.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if closing:

@@ -14,8 +14,11 @@ from crawlweave.llm.encoding import BYTE_BPE, WORD_BPE, Encoder
 from tests.llm.corpus import plain_tokenizer, prose
 from tests.support import read_rows, sample_dir
 
-AWKWARD = [*"aZst'.,_1 \n\t\r\x1c\x85\xa0 　́éİıẞΣЖ日😀", "  ", "'ll", " the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=5)
+SPACES = " \n\t\r\x1c\x85\xa0\u2003\u3000"
+AWKWARD = [*"aZst'.,_1\u0301éİıẞΣЖ日😀", *SPACES, "  ", "'ll", " the", "<|endoftext|>"]
+TEXTS = st.lists(
+    st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=30).map("".join), max_size=5
+)
 
 encoder_of = cache(Encoder.from_file)
 

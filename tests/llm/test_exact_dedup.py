@@ -17,7 +17,13 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
     return in_order(
-        (doc_id, smallest_id(ids), len(ids), place == ids.index(smallest_id(ids)), hashlib.sha256(text.encode()).hexdigest())
+        (
+            doc_id,
+            smallest_id(ids),
+            len(ids),
+            place == ids.index(smallest_id(ids)),
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for text, ids in groups.items()
         for place, doc_id in enumerate(ids)
     )
@@ -25,7 +31,7 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
 
 def test_odd_rows_and_white_space(spark):
     long = prose("long", 40_000)
-    spaced = ["a b", "a  b", "a\t\r\nb", "a\vb", " a b", "a b\n", "a b ", "a b", "A b", "ab"]
+    spaced = ["a b", "a  b", "a\t\r\nb", "a\vb", " a b", "a b\n", "a b ", "a\xa0b", "A b", "ab"]
     rows = [*odd_documents(), *enumerate([*spaced, long.replace(" ", " \n"), long[:-1] + "?"])]
     assert tuples(exact_duplicates(table(spark, rows), block_bytes=65536), *COLUMNS) == by_brute_force(rows)
 
@@ -36,12 +42,15 @@ def test_texts_of_the_same_blocks_and_a_block_that_fills_several_ranges(spark):
     with session_settings(spark, LIKE_A_CLUSTER):
         found = exact_duplicates(table(spark, rows), block_bytes=4).collect()
     assert in_order(row[:5] for row in found) == by_brute_force(rows)
-    assert len({row.identity for row in found}) == len({(row.identity, row.text_sha256) for row in found}) == len(shapes)
+    texts_by_name = {(row.identity, row.text_sha256) for row in found}
+    assert len(texts_by_name) == len(dict(texts_by_name)) == len(shapes)
 
 
 def test_dropping_keeps_one_whole_row_of_each_text_even_when_the_keys_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(row_helpers, "BROADCAST_BYTES", 0)
-    docs = table(spark, [(3, "a b"), (2, "a  b"), (2, "a  b"), (None, "a b"), (5, "c"), (5, "d"), (None, None), (None, None)])
+    docs = table(
+        spark, [(3, "a b"), (2, "a  b"), (2, "a  b"), (None, "a b"), (5, "c"), (5, "d"), (None, None), (None, None)]
+    )
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = drop_exact_duplicates(docs)
         assert tuples(kept, "doc_id", "text") == [(2, "a  b"), (5, "c"), (5, "d"), (None, None)]

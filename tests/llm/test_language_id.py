@@ -32,17 +32,29 @@ def test_a_profile_is_the_sum_of_its_bound_trigrams():
     def signs(letter: str) -> np.ndarray:
         return 1 - 2 * np.unpackbits(letter_vectors(np.array([ord(letter)]), 256).view(np.uint8)).astype(int)
 
-    texts = ["The cat, the CAT!", "", "a", "12 ?", "́", "Ünï 日本語", " ".join(chr(0x4E00 + step) for step in range(900))]
+    texts = [
+        "The cat, the CAT!",
+        "",
+        "a",
+        "12 ?",
+        "\u0301",
+        "Ünï 日本語",
+        " ".join(chr(0x4E00 + step) for step in range(900)),
+    ]
     for text, profile in zip(texts, bundle(texts, np.arange(len(texts)), 256)):
         letters = regex.sub(r"\P{L}+", " ", f" {text.lower()} ")
         trigrams = zip(letters, letters[1:], letters[2:])
-        bound = (np.roll(signs(first), 128) * np.roll(signs(second), 64) * signs(third) for first, second, third in trigrams)
+        bound = (
+            np.roll(signs(first), 128) * np.roll(signs(second), 64) * signs(third) for first, second, third in trigrams
+        )
         assert profile.tolist() == sum(bound, np.zeros(256)).tolist()
 
 
 def test_unseen_texts_get_their_language(spark, profiles):
     assert profiles.languages == tuple(SYLLABLES)
-    rows = [(prose(seed, 6, syllables).upper(), lang) for lang, syllables in SYLLABLES.items() for seed in range(100, 500)]
+    rows = [
+        (prose(seed, 6, syllables).upper(), lang) for lang, syllables in SYLLABLES.items() for seed in range(100, 500)
+    ]
     found = identify_languages(table(spark, rows, LABELLED), profiles)
     assert found.where("lang_pred = lang AND score > 0 AND score <= 1").count() >= 0.99 * len(rows)
 

@@ -28,7 +28,8 @@ def marked_page(content: str, seed: object) -> str:
     around = [prose((seed, place, "around"), 60) for place in range(9)]
     return """<body class="has-sidebar"><div class="page-with-sidebar"><header>{}</header><nav>{}</nav>
         <div id="cookieNotice">{}</div><main><article>{content}<div class="ad-slot">{}</div>
-        <form><p>{}<button>Send</button></form></article><section id="comments"><article><p>{}</article></section></main>
+        <form><p>{}<button>Send</button></form></article>
+        <section id="comments"><article><p>{}</article></section></main>
         <div><a href="/a">{}</a></div><aside><article>{}</article></aside><footer>{}</footer></div>
     """.format(*around, content=content)
 
@@ -69,9 +70,13 @@ def test_entropy_alone_removes_what_a_site_repeats(spark, monkeypatch):
 def test_varying_furniture_small_sites_and_odd_rows(spark):
     markup, text = article("shared")
     long = prose("long", 100_000)
-    rich = "<article><header><h1>Title</h1></header><section><p>One</section><ul><li>Two</ul><table><td>3</table></article>"
+    rich = "<article><header><h1>Title</h1></header><section><p>One</section>"
+    rich += "<ul><li>Two</ul><table><td>3</table></article>"
     cases = [
-        *((number, f"//big.example/{number}", marked_page(article(number)[0], number), article(number)[1]) for number in range(9)),
+        *(
+            (number, f"//big.example/{number}", marked_page(article(number)[0], number), article(number)[1])
+            for number in range(9)
+        ),
         (20, "https://single.example/", marked_page(markup, 20), text),
         (21, "https://copies.example/a", marked_page(markup, 21), text),
         (22, "https://copies.example/b", marked_page(markup, 22), text),

@@ -19,7 +19,9 @@ REMOVED = {
 
 
 def write_input(spark, folder: str, rows: list[tuple]) -> None:
-    labelled = [(doc_id, text, None if place % 5 == 0 else "aa", None, None) for place, (doc_id, text) in enumerate(rows)]
+    labelled = [
+        (doc_id, text, None if place % 5 == 0 else "aa", None, None) for place, (doc_id, text) in enumerate(rows)
+    ]
     table(spark, labelled, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, LEAK), (None, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
 

@@ -13,7 +13,10 @@ from tests.support import assert_same_rows, read_rows, sample_dir
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.find_exact_copies, queries.EXACT_COPIES_SQL), (queries.find_benchmark_passages, queries.BENCHMARK_PASSAGES_SQL)],
+    [
+        (queries.find_exact_copies, queries.EXACT_COPIES_SQL),
+        (queries.find_benchmark_passages, queries.BENCHMARK_PASSAGES_SQL),
+    ],
     ids=["exact copies", "benchmark passages"],
 )
 def test_query_equals_its_sql(spark, query, statement):
