@@ -17,7 +17,13 @@ IMAGE_LOCATIONS = ("scontent.", "fbcdn.net", "/photos/", "/profile_image/", "/co
 STORED_EXTENSIONS = {".mp4": ".mp4", ".jpg": ".jpg", ".jpeg": ".jpg", ".png": ".png", ".gif": ".gif", ".webp": ".webp"}
 
 # The MIME type of each stored extension.
-CONTENT_TYPES = {".mp4": "video/mp4", ".jpg": "image/jpeg", ".png": "image/png", ".gif": "image/gif", ".webp": "image/webp"}
+CONTENT_TYPES = {
+    ".mp4": "video/mp4",
+    ".jpg": "image/jpeg",
+    ".png": "image/png",
+    ".gif": "image/gif",
+    ".webp": "image/webp",
+}
 
 KINDS = ("video", "image")
 
@@ -57,7 +63,9 @@ def classify_attachments(value: str) -> str:
 
 def attachment_summary(attached: str) -> dict[str, str]:
     """What a post's classified attachments amount to: their count, kinds, URLs with videos first, and main image."""
-    videos, images = (f"filter({attached}, item -> item.kind = '{kind}' AND item.url IS NOT NULL).url" for kind in KINDS)
+    videos, images = (
+        f"filter({attached}, item -> item.kind = '{kind}' AND item.url IS NOT NULL).url" for kind in KINDS
+    )
     return {
         "media_count": f"bigint(size({attached}))",
         "has_video": f"array_contains({attached}.kind, 'video')",

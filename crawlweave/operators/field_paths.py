@@ -18,7 +18,9 @@ _POST = ("platform", "day", "row_id", "ambiguous")
 # A key with a dot, a bracket or an escape may spell the same path as nested keys do.
 _AMBIGUOUS_KEY = r"""(?:"[^".\]\\]*+[.\]\\]|\\")[^"]*+"\s*+:"""
 
-_IS_FILLED = f"CASE coalesce(string(value), '') WHEN '' THEN false WHEN '[]' THEN {json_values.is_text('value')} ELSE true END"
+_IS_FILLED = (
+    f"CASE coalesce(string(value), '') WHEN '' THEN false WHEN '[]' THEN {json_values.is_text('value')} ELSE true END"
+)
 
 _TYPE_NAME = sql.case(
     json_values.kind("value"),
@@ -42,14 +44,16 @@ def _roots(records: DataFrame) -> DataFrame:
     return (
         posts.where("document IS NOT NULL")
         .selectExpr("*", "explode(array('', NULL)) AS field_path")
-        .selectExpr(*_POST, "field_path", "cast(NULL AS variant) AS value", "if(field_path = '', document, NULL) AS members")
+        .selectExpr(
+            *_POST, "field_path", "cast(NULL AS variant) AS value", "if(field_path = '', document, NULL) AS members"
+        )
     )
 
 
 def _open_level(nodes: DataFrame) -> DataFrame:
     """Replace each row that has ``members`` by them. An array is a value, and a leading object in it is opened too."""
     leading = "try_variant_get(member, '$[0]', 'map<string, variant>')"
-    steps = "CASE WHEN own IS NOT NULL THEN array('.') WHEN leading_own IS NULL THEN array('') ELSE array('', '[0].') END"
+    steps = "if(own IS NOT NULL, array('.'), if(leading_own IS NULL, array(''), array('', '[0].')))"
     return (
         nodes.where("members IS NULL OR size(members) > 0")
         .selectExpr(*_POST, "field_path", "value", "explode_outer(members) AS (key, member)")
@@ -102,7 +106,9 @@ def profile_paths(records: DataFrame) -> DataFrame:
         _summarise_values(records, _count_posts)
         .groupBy("platform", "field_path")
         .agg(
-            *sql.named({f"{name}_posts": f"sum(if(post IS NULL, {name}, least({name}, 1)))" for name in ("present", "filled")}),
+            *sql.named(
+                {f"{name}_posts": f"sum(if(post IS NULL, {name}, least({name}, 1)))" for name in ("present", "filled")}
+            ),
             *sql.named({name: f"{extreme}({name})" for name, extreme in extremes.items()}),
         )
     )

@@ -58,7 +58,9 @@ def describe(error: Exception | None) -> str | None:
     return error and f"{type(error).__name__}: {error}".strip().splitlines()[0]
 
 
-def log_entries(steps: DataFrame, run_time: datetime, event_id: str, batch_seconds: float, batch_posts: int) -> DataFrame:
+def log_entries(
+    steps: DataFrame, run_time: datetime, event_id: str, batch_seconds: float, batch_posts: int
+) -> DataFrame:
     """A processing-log row for each row of crawl_id, step, processed_posts, media_count and error_message.
 
     The crawls of a batch are loaded together, so each is logged with its posts' share of the batch's time.

@@ -74,7 +74,9 @@ def _metadata(**values: str) -> str:
     return json_values.serialize(sql.struct(**values))
 
 
-_TIKTOK_VIDEO = _metadata(**{key: payload.value(f"videoMeta.{key}") for key in ("duration", "width", "height", "format")})
+_TIKTOK_VIDEO = _metadata(
+    **{key: payload.value(f"videoMeta.{key}") for key in ("duration", "width", "height", "format")}
+)
 _YOUTUBE_VIDEO = _metadata(
     duration=payload.value("duration"), title=payload.value("title"), view_count=payload.value("viewCount")
 )
@@ -96,13 +98,19 @@ STANDARD = LinkScheme(
             _link("image", "post_image", media_id="'post_featured_image'"),
         ],
         "tiktok": [
-            _link("video", "webVideoUrl", "video_url", media_id=_named_after("", "id"), platform_metadata=_TIKTOK_VIDEO),
+            _link(
+                "video", "webVideoUrl", "video_url", media_id=_named_after("", "id"), platform_metadata=_TIKTOK_VIDEO
+            ),
             _link("thumbnail", "videoMeta.coverUrl", "videoMeta.cover", media_id=_named_after("_cover", "id")),
             _link("profile_image", "authorMeta.avatar", media_id=_named_after("_avatar", "authorMeta.id")),
         ],
         "youtube": [
             _link(
-                "video", "url", "video_url", media_id=_named_after("", "id", "video_id"), platform_metadata=_YOUTUBE_VIDEO
+                "video",
+                "url",
+                "video_url",
+                media_id=_named_after("", "id", "video_id"),
+                platform_metadata=_YOUTUBE_VIDEO,
             ),
             _link("thumbnail", "thumbnailUrl", "thumbnail", media_id=_named_after("_thumbnail", "id", "video_id")),
             _link("profile_image", "channel_metadata.avatar_url", media_id=_named_after("_avatar", "channelId")),

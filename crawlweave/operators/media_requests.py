@@ -51,7 +51,8 @@ def _of_type(media_type: str) -> str:
 
 def _as_sent(items: str) -> str:
     """The items with their metadata as a JSON object rather than its text."""
-    fields = {name: f"item.{name}" for name in ITEM_FIELDS} | {"platform_metadata": "parse_json(item.platform_metadata)"}
+    fields = {name: f"item.{name}" for name in ITEM_FIELDS}
+    fields["platform_metadata"] = "parse_json(item.platform_metadata)"
     return f"transform({items}, item -> {sql.struct(**fields)})"
 
 
@@ -88,7 +89,8 @@ def split_into_parts(posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_
     places = {queue: f"{queue}_queue - {queued(queue, 'slice(links, place + 2, size(links))')}" for queue in queues}
     item = {name: f"link.{name}" for name in ITEM_FIELDS} | plan
     item |= {"post_order": f"bigint({order})", "position": "place", "post_id": or_unknown("post_id")}
-    item |= {"post_url": "post_url", "date_text": "date_text", "processing_order": sql.case(plan["media_category"], places)}
+    item |= {"post_url": "post_url", "date_text": "date_text"}
+    item["processing_order"] = sql.case(plan["media_category"], places)
     itemized = counted.select(
         *batch,
         *sql.named(

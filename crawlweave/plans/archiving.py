@@ -63,7 +63,9 @@ def archive_by_upload_date(
     with split_by_platform(dated) as records:
 
         def lines(platform: Platform) -> DataFrame:
-            return archive_lines(mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS), platform.name, "upload_date")
+            return archive_lines(
+                mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS), platform.name, "upload_date"
+            )
 
         landed.add(records, union_all(for_each_platform(spark, lines)))
     listed = landed.manifest.read()

@@ -111,13 +111,17 @@ class CrawlLoader:
                     beyond_limits = records.join(facts.where("NOT is_readable"), POST_ORIGIN, "left_semi")
                     self.warehouse.table("unreadable_posts").append(beyond_limits, name)
                 errors = self._write(records, posts, name)
-                journal = _Journal(self.warehouse, self.run_time, name, outcomes, time.monotonic() - started, post_count)
+                journal = _Journal(
+                    self.warehouse, self.run_time, name, outcomes, time.monotonic() - started, post_count
+                )
                 journal.note_failures(errors)
                 for step in ("table_load", "archive_write"):
                     if error := next(filter(None, errors.get(step, ())), None):
                         raise error
                 loaded = outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
-                run_together(self.spark, [journal.log, journal.announce, lambda: self.loaded_files.upsert(loaded, name)])
+                run_together(
+                    self.spark, [journal.log, journal.announce, lambda: self.loaded_files.upsert(loaded, name)]
+                )
                 # The outcomes come last, as they mark the load as finished.
                 self.outcomes.append(outcomes, name)
 
@@ -265,9 +269,13 @@ class _Journal:
         """Log the steps that failed, and those that have recovered. A failed write of posts is also announced."""
         logged = {load.name for load in self.warehouse.processing_log().loads()}
         for step, by_platform in errors.items():
-            texts = {platform.name: sql.literal(lifecycle.describe(error)) for platform, error in zip(PLATFORMS, by_platform)}
+            texts = {
+                platform.name: sql.literal(lifecycle.describe(error)) for platform, error in zip(PLATFORMS, by_platform)
+            }
             took_part = self.outcomes.where("media_count > 0" if step == "media_batch" else "outcome = 'completed'")
-            results = took_part.select("*", *sql.named(failed_step=f"'{step}'", error_message=sql.case("platform", texts)))
+            results = took_part.select(
+                "*", *sql.named(failed_step=f"'{step}'", error_message=sql.case("platform", texts))
+            )
             load = f"{self.name}-{step}-failed"
             if any(by_platform):
                 failed = results.where("error_message IS NOT NULL")

@@ -44,7 +44,9 @@ def published_items(warehouse: Warehouse) -> DataFrame:
     """Every link that ``publish_batches`` has sent, parsed from the messages, with its crawl_id and platform."""
     item = ", ".join(f"{name}: {data_type}" for name, data_type in media_requests.ITEM_FIELDS.items())
     items = f"from_json(message, 'data struct<media_batch: array<struct<{item}>>>').data.media_batch"
-    shape = constant_rows(warehouse.spark, [], "crawl_id string, part bigint, attributes map<string, string>, message string")
+    shape = constant_rows(
+        warehouse.spark, [], "crawl_id string, part bigint, attributes map<string, string>, message string"
+    )
     parts = warehouse.outbox("media_batches").known(shape, made_by(_JOB)).where("part >= 0")
     return parts.selectExpr("crawl_id", "attributes['platform'] AS platform", f"inline_outer({items})")
 

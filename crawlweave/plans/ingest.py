@@ -103,7 +103,9 @@ def publish_lifecycle_events(
     )
     summary = ("crawl_id", "status", "processed_posts", "target_table", "failed_step")
     outbox = Warehouse(spark, out_dir).outbox("lifecycle")
-    results = materialize(results.selectExpr("*", "struct(crawl_id, processed_posts, failed_step) AS result"), "results")
+    results = materialize(
+        results.selectExpr("*", "struct(crawl_id, processed_posts, failed_step) AS result"), "results"
+    )
     outbox.append_unknown(lifecycle_messages(results, run_time, [*summary, "result"]), ["result"], "landed")
     current = outbox.read(made_by("landed")).join(results, "result", "left_semi")
     return current.select(*summary, "topic", "message", "data_size")

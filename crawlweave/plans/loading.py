@@ -75,11 +75,15 @@ def append_new_posts(
             table = tables[platform.name]
             origin = {"row_id": f"row_id + {next_row_id(table)}", "raw_row_id": "row_id", "raw_post_id": "post_id"}
             table.append(mapper.map(unseen, platform, extra=origin), name)
-            return table.read_load(name).selectExpr("raw_row_id AS row_id", "platform", "crawl_id", "raw_post_id AS post_id")
+            return table.read_load(name).selectExpr(
+                "raw_row_id AS row_id", "platform", "crawl_id", "raw_post_id AS post_id"
+            )
 
         appended = union_all(for_each_platform(spark, append))
         offered = union_all([records.select("crawl_id", "platform"), appended]).groupBy("crawl_id", "platform")
-        counts = sql.named(appended="count(row_id)", skipped="count(*) - 2 * count(row_id)", logged_at=sql.literal(run_time))
+        counts = sql.named(
+            appended="count(row_id)", skipped="count(*) - 2 * count(row_id)", logged_at=sql.literal(run_time)
+        )
         warehouse.table("append_log").append(offered.agg(*counts), name)
     return appended.select("*", *sql.named(target_table=TARGET_TABLE))
 

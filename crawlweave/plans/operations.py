@@ -19,7 +19,8 @@ def _rows_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that no load has managed to create yet holds no rows."""
     tables = [platform.table for platform in PLATFORMS if has_table(spark, data_dir, platform.table)]
     rows = [constant_rows(spark, [], "crawl_id string"), *(read_table(spark, data_dir, name) for name in tables)]
-    return union_all(table.select("crawl_id") for table in rows).groupBy("crawl_id").agg(*sql.named(stored_rows="count(*)"))
+    crawl_ids = union_all(table.select("crawl_id") for table in rows)
+    return crawl_ids.groupBy("crawl_id").agg(*sql.named(stored_rows="count(*)"))
 
 
 def recent_processing_events(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -77,13 +78,18 @@ def detect_step_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = read_table(spark, data_dir, "processing_log")
     failures = entries.where("NOT success").distinct()
-    moment, run, hour = ["event_type", "event_timestamp"], ["event_type", "run"], "unix_seconds(event_timestamp) div 3600"
+    moment, run = ["event_type", "event_timestamp"], ["event_type", "run"]
+    hour = "unix_seconds(event_timestamp) div 3600"
     moments = union_all([failures, entries.where("success")]).groupBy(*moment)
-    moments = materialize(moments.agg(*sql.named(failed="count_if(NOT success)", succeeded="bool_or(success)")), "moments")
+    moments = materialize(
+        moments.agg(*sql.named(failed="count_if(NOT success)", succeeded="bool_or(success)")), "moments"
+    )
     nearest = "if(succeeded, -unix_micros(event_timestamp), NULL)"
     ended = running_maxima(moments, ["event_type"], "event_timestamp DESC", f"-({hour})", nearest=nearest)
     # A struct is never null, so that the run which has not ended is a group like the others.
-    failing = ended.where("failed > 0").selectExpr(*moment, "failed", "struct(timestamp_micros(-nearest) AS end) AS run")
+    failing = ended.where("failed > 0").selectExpr(
+        *moment, "failed", "struct(timestamp_micros(-nearest) AS end) AS run"
+    )
     counted = running_total(materialize(failing, "failing"), "so_far", run, "event_timestamp", hour, "failed")
     limit = sql.case("event_type", {step: str(count) for step, count in FAILURE_LIMITS.items()})
     summary = sql.named(

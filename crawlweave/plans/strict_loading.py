@@ -30,7 +30,8 @@ _ORIGIN = ["crawl_id", "raw_row_id"]
 def _null_fields(mapping: FieldMapping) -> str:
     """The names of the required columns that are null in a mapped post."""
     required = {"competitor", *(name for name, field in mapping.fields.items() if field.is_required)}
-    checks = (f"if({'.'.join(map(sql.identifier, name.split('.')))} IS NULL, {sql.literal(name)}, NULL)" for name in required)
+    columns = {name: ".".join(map(sql.identifier, name.split("."))) for name in required}
+    checks = (f"if({column} IS NULL, {sql.literal(name)}, NULL)" for name, column in columns.items())
     return f"array_compact({sql.array(checks)})"
 
 
@@ -52,8 +53,9 @@ def _record(warehouse: Warehouse, results: DataFrame, run_time: datetime, second
     """
     log = warehouse.processing_log()
     earlier = log.known(results.selectExpr("crawl_id", "'' AS event_type"), made_by(_JOB))
-    failed_before = earlier.where("event_type = 'archive_write'").selectExpr("crawl_id", "true AS failed_before").distinct()
-    archived = results.join(failed_before, "crawl_id", "left").where("archive_error IS NOT NULL OR failed_before")
+    failed_before = earlier.where("event_type = 'archive_write'").selectExpr("crawl_id", "true AS failed_before")
+    archived = results.join(failed_before.distinct(), "crawl_id", "left")
+    archived = archived.where("archive_error IS NOT NULL OR failed_before")
     steps = union_all(
         [
             results.selectExpr("*", "'table_load' AS step", "table_error AS error_message"),
@@ -70,7 +72,9 @@ def _record(warehouse: Warehouse, results: DataFrame, run_time: datetime, second
         "coalesce(table_error, archive_error) AS error_message",
         "struct(crawl_id, posts AS processed_posts, failed_step) AS result",
     )
-    warehouse.outbox("lifecycle").append_unknown(lifecycle.lifecycle_messages(ended, run_time, ["result"]), ["result"], _JOB)
+    warehouse.outbox("lifecycle").append_unknown(
+        lifecycle.lifecycle_messages(ended, run_time, ["result"]), ["result"], _JOB
+    )
 
 
 def load_crawls_all_or_nothing(
@@ -92,14 +96,15 @@ def load_crawls_all_or_nothing(
         records = scratch.enter_context(split_by_platform(routed_records(spark, data_dir)))
 
         def map_once(platform: Platform) -> DataFrame:
-            rows = mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS | {"_media": sql.struct(**LINKS_WITH_CONTEXT)})
+            rows = mapper.map(
+                records, platform, ["row_id"], ARCHIVED_FACTS | {"_media": sql.struct(**LINKS_WITH_CONTEXT)}
+            )
             return scratch.enter_context(staged(rows, "mapped"))
 
         mapped = dict(zip(PLATFORM_BY_NAME, for_each_platform(spark, map_once)))
+        facts = "row_id", *CRAWL_CONTEXT, "upload_date", "_media.*"
         posts = union_all(
-            mapped[name].selectExpr(
-                "row_id", *CRAWL_CONTEXT, "upload_date", "_media.*", f"{_null_fields(mapper.mapping(platform))} AS null_fields"
-            )
+            mapped[name].selectExpr(*facts, f"{_null_fields(mapper.mapping(platform))} AS null_fields")
             for name, platform in PLATFORM_BY_NAME.items()
         )
         crawls = _screen(posts)
@@ -124,7 +129,9 @@ def load_crawls_all_or_nothing(
             *sql.named(
                 archive_error=f"string({sql.literal(archive_error)})",
                 table_error=f"if(refused_posts > 0, {refusal}, {failure})",
-                failed_step=sql.label({"table_load": "table_error IS NOT NULL", "archive_write": "archive_error IS NOT NULL"}),
+                failed_step=sql.label(
+                    {"table_load": "table_error IS NOT NULL", "archive_write": "archive_error IS NOT NULL"}
+                ),
             ),
         )
         loaded = posts.join(results.where("table_error IS NOT NULL"), "crawl_id", "left_anti")

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql, text
-from crawlweave.mapping.layout import table_fields, table_layout
+from crawlweave.mapping.config import FieldMapping
+from crawlweave.mapping.layout import partition_column, table_fields, table_layout
 from crawlweave.mapping.mapper import post_key
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import latest_per_key, union_all
@@ -16,7 +17,7 @@ from crawlweave.operators.small_tables import constant_rows
 from crawlweave.platforms import Platform
 from crawlweave.session import materialize, staged
 from crawlweave.settings import CURRENT_SCHEMA_VERSION, DEFAULT_RUN_TIME, PROCESSING_VERSION, in_utc
-from crawlweave.sinks.table import Layout
+from crawlweave.sinks.table import DAY, Layout, Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.stored_posts import NEWEST_LAST, common_columns, stored_rows
 from crawlweave.sources.tables import original_of, read_whole_table
@@ -75,7 +76,9 @@ def purge_stored_tables(
 
     actions = union_all(for_each_platform(spark, purge))
     removals = actions.where("action <> 'kept'").groupBy("platform", *sql.named(reason="action"))
-    warehouse.table("purge_log").append(removals.agg(*sql.named(removed_rows="count(*)", purged_at=sql.literal(run_time))))
+    warehouse.table("purge_log").append(
+        removals.agg(*sql.named(removed_rows="count(*)", purged_at=sql.literal(run_time)))
+    )
     return actions
 
 
@@ -105,12 +108,24 @@ def _in_new_layout(rows: DataFrame, mapper: PostMapper, platform: Platform) -> t
         old = renamed.get(name, name)
         if name in renamed or old_types.get(name) != new_type:
             change = "renamed" if name in renamed else "retyped" if name in old_types else "added"
-            changes.append({"column_name": name, "change": change, "old_type": old_types.get(old), "new_type": new_type})
+            changes.append(
+                {"column_name": name, "change": change, "old_type": old_types.get(old), "new_type": new_type}
+            )
     others = [sql.identifier(name) for name in old_types if name not in types and name not in renamed.values()]
     sourced = rows.select(*others, *sql.named(values)).drop(*(field.target_field for field in mapping.computed))
     return mapper.with_computed_fields(sourced, platform).selectExpr(*map(sql.identifier, types), *others), changes
 
 
+def _verify(table: Table, mapping: FieldMapping, row_count: int) -> None:
+    """Check the files themselves, since the table's description only repeats what was meant to be written."""
+    written = table.spark.read.parquet(f"{table.folder.path}/{table.loads()[-1].folder}") if row_count else table.read()
+    if lacking := {(field.target_field, field.spark_type) for field in table_fields(mapping)} - set(written.dtypes):
+        raise FailedMigration(f"{table.folder.path} lacks the columns {sorted(lacking)}")
+    in_place = written.where(f"{DAY} <=> to_date({partition_column(mapping)})" if row_count else "true").count()
+    if in_place != row_count:
+        raise FailedMigration(f"{table.folder.path} has {in_place} of {row_count} rows in the folder of their day")
+
+
 def migrate_stored_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = CURRENT_SCHEMA_VERSION
 ) -> DataFrame:
@@ -127,10 +142,7 @@ def migrate_stored_tables(
         table = warehouse.table(f"migrated/{mapping.table_name}", table_layout(mapping))
         rows, changes = _in_new_layout(original, mapper, platform)
         table.replace(rows)
-        written = spark.read.parquet(f"{table.folder.path}/{table.loads()[-1].folder}") if original.head() else table.read()
-        configured = {(field.target_field, field.spark_type) for field in table_fields(mapping)}
-        if configured - set(written.dtypes) or table.describe()[1] != table.layout or written.count() != original.count():
-            raise FailedMigration(f"{table.folder.path} differs from its configuration or from its original")
+        _verify(table, mapping, original.count())
         report.extend(change | {"platform": platform.name} for change in changes)
         return table.read()
 
@@ -155,11 +167,16 @@ def build_account_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     forwards = _ACCOUNT, "crawl_date", "unix_date(to_date(crawl_date))"
     backwards = _ACCOUNT, "crawl_date DESC", "-unix_date(to_date(crawl_date))"
     sightings = {f"last_{name}": f"if({name} IS NULL, NULL, struct(crawl_date, {name}))" for name in _ACCOUNT_STATE}
-    table = Warehouse(spark, out_dir).table("account_history", Layout({"platform": "platform"}, ("account_id", "valid_from")))
+    table = Warehouse(spark, out_dir).table(
+        "account_history", Layout({"platform": "platform"}, ("account_id", "valid_from"))
+    )
 
-    with staged(latest_per_key(dated, [*_ACCOUNT, "crawl_date"], ["row_id"], _ACCOUNT_STATE), "observations") as observed:
+    observations = latest_per_key(dated, [*_ACCOUNT, "crawl_date"], ["row_id"], _ACCOUNT_STATE)
+    with staged(observations, "observations") as observed:
         carried = running_maxima(running_total(observed, "remaining", *backwards), *forwards, **sightings)
-        states = carried.select(*_ACCOUNT, "crawl_date", "remaining", *(f"last_{name}.{name}" for name in _ACCOUNT_STATE))
+        states = carried.select(
+            *_ACCOUNT, "crawl_date", "remaining", *(f"last_{name}.{name}" for name in _ACCOUNT_STATE)
+        )
         versions = (
             with_previous(states, _ACCOUNT_STATE, *forwards)
             .where(f"NOT previous <=> {sql.struct(*_ACCOUNT_STATE)}")

@@ -18,7 +18,10 @@ _MAX_FOLDER_BYTES = 240
 STAND_IN_PREFIX = "md5-of-name-"
 
 # What a line has besides its post's mapped fields.
-ARCHIVED_FACTS = {"upload_date": payload.UPLOAD_DATE, "media_metadata": media.media_metadata(payload.value("attachments"))}
+ARCHIVED_FACTS = {
+    "upload_date": payload.UPLOAD_DATE,
+    "media_metadata": media.media_metadata(payload.value("attachments")),
+}
 
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = sql.literal(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")

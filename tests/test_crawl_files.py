@@ -17,7 +17,7 @@ OVERSIZED = [
     '{"id": "digits", "x": ' + "7" * 5000 + "}",
     '{"id": "long", "text": "' + "a" * 21_000_000 + '"}',
 ]
-EXTREME = '{"id": "extreme", "x": 1e400, "y": 123456789012345678901234567890123456789012, "z": 0.10000000000000000000001}'
+EXTREME = '{"id": "extreme", "x": 1e400, "y": 123456789012345678901234567890123456789012, "z": 0.10000000000000000001}'
 
 
 def _one_file(folder, posts: list[str]) -> str:
@@ -49,11 +49,15 @@ def test_posts_come_back_as_written(spark, tmp_path):
     assert all(row["payload"] == post for row, post in zip(found, posts))
 
 
-def test_a_large_file_is_mapped_by_several_tasks_and_an_oversized_post_is_set_aside(spark, tmp_path, out_dir, monkeypatch):
+def test_a_large_file_is_mapped_by_several_tasks_and_an_oversized_post_is_set_aside(
+    spark, tmp_path, out_dir, monkeypatch
+):
     tasks, facts = [], crawl_loader.CrawlLoader._facts
     spy = staticmethod(lambda records: tasks.append(len(records.inputFiles())) or facts(records))
     monkeypatch.setattr(crawl_loader.CrawlLoader, "_facts", spy)
-    posts = [json.dumps({"id": str(number), "text": random.Random(number).randbytes(500).hex()}) for number in range(1000)]
+    posts = [
+        json.dumps({"id": str(number), "text": random.Random(number).randbytes(500).hex()}) for number in range(1000)
+    ]
     (outcome,) = rows_of(ingest.ingest_crawl_events(spark, _one_file(tmp_path / "in", [OVERSIZED[0], *posts]), out_dir))
     assert (outcome["outcome"], outcome["processed_posts"]) == ("completed", 1000) and tasks[0] > 1
     assert len(written_rows(f"{out_dir}/tiktok_posts")) == 1000

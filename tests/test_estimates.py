@@ -190,7 +190,9 @@ def test_open_vocabulary_scoring_finds_a_language_that_the_lexicon_lacks(spark):
     for key, post in posts.items():
         listed = [model.polarity(word) for word in by_hand.words(post["text"]) if model.polarity(word) is not None]
         assert scored[key]["scored_tokens"] >= len(listed) and -1 <= scored[key]["sentiment_score"] <= 1
-    plain = _by_post(score_sentiment(newest_rows(spark, str(data_dir), "post_text"), read_lexicon(spark, str(data_dir))))
+    plain = _by_post(
+        score_sentiment(newest_rows(spark, str(data_dir), "post_text"), read_lexicon(spark, str(data_dir)))
+    )
     assert any(scored[key]["scored_tokens"] > plain[key]["scored_tokens"] for key in posts)
 
 

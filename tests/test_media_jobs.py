@@ -95,13 +95,23 @@ def test_handed_over_items_have_their_plan_and_the_providers_metadata(spark, dat
 
     posts = {post.row_id: post for post in model.posts}
     for item in items:
-        expected = {key: None if type(value) is object else value for key, value in metadata(posts[item["row_id"]], item).items()}
+        expected = {
+            key: None if type(value) is object else value
+            for key, value in metadata(posts[item["row_id"]], item).items()
+        }
         assert json.loads(item["platform_metadata"]) == expected
     rows = written_rows(f"{out_dir}/media_tracking")
     assert len(rows) == query(data_dir, duckdb_statements()["register_detected_media"]).num_rows
     assert_same_rows(
-        [{"post": row["raw_row_id"], "metadata": json.loads(row["media_metadata"]["platform_metadata"])} for row in rows],
-        [{"post": item["row_id"], "metadata": json.loads(item["platform_metadata"])} for item in items if item["tracked"]],
+        [
+            {"post": row["raw_row_id"], "metadata": json.loads(row["media_metadata"]["platform_metadata"])}
+            for row in rows
+        ],
+        [
+            {"post": item["row_id"], "metadata": json.loads(item["platform_metadata"])}
+            for item in items
+            if item["tracked"]
+        ],
     )
 
 

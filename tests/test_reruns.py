@@ -39,7 +39,9 @@ def _run_as_posts_land(spark, folder: Path, job: str) -> tuple[list[list[dict]],
     crawls = [{"crawl_id": name, "platform": "facebook", "competitor": "acme"} for name in ("old", "new")]
     data_dir, results = write_tables(folder / "in", crawls=crawls), []
     for run_time, landed in RUNS:
-        records = [{"row_id": row_id, "crawl_id": crawl, "payload": json.dumps(_post(row_id))} for row_id, crawl in landed]
+        records = [
+            {"row_id": row_id, "crawl_id": crawl, "payload": json.dumps(_post(row_id))} for row_id, crawl in landed
+        ]
         add_file(data_dir, "raw_posts", records)
         add_file(data_dir, "push_envelopes", [envelope(row_id, {"posts": [_post(row_id)]}) for row_id, _ in landed])
         results.append(rows_of(JOBS[job](spark, data_dir, str(folder / "out"), run_time)))
@@ -52,7 +54,9 @@ def _in_table(name: str):
 
 def _sent_items(out_dir: Path) -> list[dict]:
     parts = [message["data"] for message in published(out_dir)]
-    return [item for part in parts for item in part.get("media_batch") or part.get("media_groups", {}).get("videos", [])]
+    return [
+        item for part in parts for item in part.get("media_batch") or part.get("media_groups", {}).get("videos", [])
+    ]
 
 
 def _in_batches(out_dir: Path) -> list[str]:
@@ -74,7 +78,10 @@ WRITERS = {
     "load_crawls_all_or_nothing": (_in_table("facebook_posts"), _last_run("loaded_posts")),
     "load_nested_posts": (lambda out: [f"p{row['row_id']}" for row in written_rows(out)], _last_run()),
     "load_media_files": (_in_table("media_files"), _last_run()),
-    "archive_by_upload_date": (lambda out: [line["post_id"] for line in json_lines(out / "archive")], _last_run("record_count")),
+    "archive_by_upload_date": (
+        lambda out: [line["post_id"] for line in json_lines(out / "archive")],
+        _last_run("record_count"),
+    ),
     "register_detected_media": (_in_table("media_tracking"), _all_runs),
     "request_media_processing": (_in_table("requested_media"), _last_run("video_count")),
     "publish_media_downloads": (lambda out: [message["data"]["post_id"] for message in published(out)], _last_run()),
@@ -111,7 +118,9 @@ def test_working_copies_get_the_stored_history_whichever_job_wrote_first(spark,
     data_dir = write_tables(
         tmp_path / "in",
         crawls=[{"crawl_id": "c", "platform": "facebook", "competitor": "acme"}],
-        raw_posts=[{"row_id": row_id, "crawl_id": "c", "payload": json.dumps(post)} for row_id, post in enumerate(landed)],
+        raw_posts=[
+            {"row_id": row_id, "crawl_id": "c", "payload": json.dumps(post)} for row_id, post in enumerate(landed)
+        ],
         raw_files=[{"gcs_path": "f", "written_at": ago(hours=1), "content": json.dumps([_post(3)])}],
         push_envelopes=[envelope(1, crawl_event("f", "facebook"))],
         **history,
@@ -142,4 +151,5 @@ def test_an_archived_post_has_its_media_and_a_name_too_long_for_a_folder_is_mark
     assert folder.name == f"competitor={STAND_IN_PREFIX}{hashlib.md5(name.encode()).hexdigest()}"
     (line,) = json_lines(f"{out_dir}/archive")
     assert (line["competitor"], line["date_posted_missing"]) == (name, False)
-    assert {"media_count": 1, "has_video": True, "media_urls": ["http://video/p1"]}.items() <= line["media_metadata"].items()
+    expected = {"media_count": 1, "has_video": True, "media_urls": ["http://video/p1"]}
+    assert expected.items() <= line["media_metadata"].items()

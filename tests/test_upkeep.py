@@ -27,7 +27,10 @@ def test_a_crawl_with_a_refused_post_is_archived_but_not_loaded(spark, data_dir,
     crawls = defaultdict(list)
     for post in model.posts:
         values = model.mapped(post.platform, post.payload) | {"competitor": post.crawl["competitor"]}
-        required = ["competitor", *(name for name, field in model.fields(post.platform).items() if field["is_required"])]
+        required = [
+            "competitor",
+            *(name for name, field in model.fields(post.platform).items() if field["is_required"]),
+        ]
         faults = {name for name in required if values[name] is None}
         crawls[post.crawl["crawl_id"], post.platform].append((faults, by_hand.count_links(post.platform, post.payload)))
     expected = []
@@ -58,7 +61,9 @@ def test_a_crawl_with_a_refused_post_is_archived_but_not_loaded(spark, data_dir,
     ("step", "owner", "name", "held"),
     [("archive_write", Archive, "append", (0, 1, 1)), ("table_load", strict_loading, "next_row_id", (1, 0, 0))],
 )
-def test_a_failed_write_fails_only_its_step_and_is_made_up_for(spark, tmp_path, out_dir, monkeypatch, step, owner, name, held):
+def test_a_failed_write_fails_only_its_step_and_is_made_up_for(
+    spark, tmp_path, out_dir, monkeypatch, step, owner, name, held
+):
     data_dir = write_tables(
         tmp_path / "in",
         crawls=[{"crawl_id": "c", "platform": "tiktok", "competitor": ""}],
@@ -81,11 +86,15 @@ def test_a_failed_write_fails_only_its_step_and_is_made_up_for(spark, tmp_path,
 def test_purged_tables_hold_exactly_the_kept_rows_and_a_second_purge_removes_nothing(spark, data_dir, model, out_dir):
     actions = rows_of(upkeep.purge_stored_tables(spark, data_dir, out_dir))
     kept = {(row["platform"], row["row_id"]) for row in actions if row["action"] == "kept"}
-    assert Counter(row["action"] for row in rows_of(upkeep.purge_stored_tables(spark, data_dir, out_dir))) == {"kept": len(kept)}
+    assert Counter(
+        row["action"] for row in rows_of(upkeep.purge_stored_tables(spark, data_dir, out_dir))
+    ) == {"kept": len(kept)}
     for platform in PLATFORMS:
         table = Warehouse(spark, out_dir).table(platform.table)
         assert len(table.loads()) == 1
-        assert_same_rows(table.read(), [row for row in model.rows(platform.table) if (platform.name, row["row_id"]) in kept])
+        assert_same_rows(
+            table.read(), [row for row in model.rows(platform.table) if (platform.name, row["row_id"]) in kept]
+        )
     logged = {(row["platform"], row["reason"]): row["removed_rows"] for row in written_rows(f"{out_dir}/purge_log")}
     assert logged == Counter((row["platform"], row["action"]) for row in actions if row["action"] != "kept")
 
