@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlweave.functions import sql
+from crawlweave.functions.text import has_letter
 from crawlweave.llm.arrays import changes, draw, mix, offsets_of
 from crawlweave.llm.rows import TEXT, whole_text
 from crawlweave.llm.tasks import Batches, Columns, map_batches, slices
@@ -66,17 +67,17 @@ def _count_trigrams(texts: list[str], profile_of: np.ndarray) -> tuple[np.ndarra
     offsets = offsets_of([len(text) for text in framed])
     codes = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4")
     letters = folded.take(codes, mode="clip")
-    has_letter = np.logical_or.reduceat(is_letter.take(codes, mode="clip"), offsets[:-1])
+    lettered = np.logical_or.reduceat(is_letter.take(codes, mode="clip"), offsets[:-1])
     # Several gaps in a row count as one.
     counted = (letters != _GAP) | changes(letters)
     counted[offsets[:-1]] = True
-    places = np.flatnonzero(counted & np.repeat(has_letter, np.diff(offsets)))
+    places = np.flatnonzero(counted & np.repeat(lettered, np.diff(offsets)))
     letters, offsets = letters.take(places).astype(np.int64), np.searchsorted(places, offsets)
 
     keys = np.repeat(profile_of.astype(np.int64), np.diff(offsets))
     keys[:-2] |= ((letters[:-2] << _LETTER_BITS | letters[1:-1]) << _LETTER_BITS | letters[2:]) << _OWNER_BITS
     # The last two places of a text start no trigram. They sort to the front and are cut off there.
-    ends = offsets[1:][has_letter]
+    ends = offsets[1:][lettered]
     keys[ends - 1] = keys[ends - 2] = -1
     keys.sort()
     keys = keys[2 * len(ends) :]
@@ -178,5 +179,10 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def drop_unknown_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text scores above the minimum for some language; by default, above chance."""
+    """The rows, unchanged, whose text scores above the minimum for some language; by default, above chance.
+
+    Null text and text without letters always go. If no language was learned, nothing else does.
+    """
+    if not profiles.languages:
+        return docs.where(has_letter("text"))
     return docs.where(_prediction(docs.sparkSession, profiles)["score"] > min_score)

@@ -102,6 +102,12 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     return filled.groupBy("pivot", "tile").applyInArrow(spanning_forest, "source binary, target binary")
 
 
+def _repeated(rows: DataFrame, name: str, times: str) -> DataFrame:
+    """Each row at least once, numbered from 0. Counting in two steps keeps the arrays small for any number."""
+    rounds = rows.selectExpr("*", f"{times} - 1 AS last_copy").selectExpr("*", "explode(sequence(0, last_copy, 65536))")
+    return rounds.selectExpr(*rows.columns, f"explode(sequence(col, least(col + 65535, last_copy))) AS {name}")
+
+
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node; a node without links is its own."""
     return rows.join(classes, "node", "left").selectExpr(*rows.columns, "coalesce(component, node) AS component")
@@ -152,18 +158,19 @@ def _cross_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
     )
     inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"
     block = f"if(component = main, {inner}, {outer})"
-    partners = "sequence(0, outer_blocks - 1 + if(component = main, 0, inner_blocks))"
+    partners = "outer_blocks + if(component = main, 0, inner_blocks)"
     return (
-        look_up(members, stars.where("outer_blocks > 0"), ["pivot"])
-        .selectExpr("pivot", "node", f"{block} AS block", f"explode({partners}) AS partner")
+        _repeated(look_up(members, stars.where("outer_blocks > 0"), ["pivot"]), "partner", partners)
+        .selectExpr("pivot", "node", f"{block} AS block", "partner")
         .selectExpr("pivot", "node", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
     )
 
 
 def _classes(stars: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The (node, component) of every node that has a link."""
-    own_blocks = "if(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    classes = connected_components(_links(stars.selectExpr("*", f"explode({own_blocks}) AS tile"), texts, rule))
+    copies = _repeated(stars, "copy", "if(node = pivot, blocks, 1)")
+    blocks = copies.selectExpr("pivot", "node", "if(node = pivot, copy, pmod(xxhash64(node), blocks)) AS tile")
+    classes = connected_components(_links(blocks, texts, rule))
     uncompared = _with_class(stars.where("blocks > 1 AND node <> pivot"), classes)
     unsettled = materialize(_in_mixed_stars(uncompared), "unsettled")
     if unsettled.isEmpty():

@@ -1,6 +1,7 @@
 """Running numpy and Arrow code in Spark's tasks, on bounded slices of their rows."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,15 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Once it has freed a block this large, the C allocator reuses smaller ones instead of returning their pages."""
+    bytes(30 << 20)
+
+
 def slices(batches: Batches, column: str, max_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """All rows, cut so that a slice has at most this much of a column, or else a single row."""
-    # Once it has seen a block this large freed, the C allocator reuses one slice's arrays for the next
-    # instead of returning their pages to the system each time.
-    bytes(30 << 20)
+    _keep_freed_memory()
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         start = 0

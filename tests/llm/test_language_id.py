@@ -77,4 +77,7 @@ def test_only_texts_unlike_every_language_are_dropped(spark, profiles):
 def test_no_rows(spark, profiles):
     nothing = LanguageProfiles.learn(table(spark, [], LABELLED))
     assert tuples(identify_languages(table(spark, [(1, "text")]), nothing), "lang_pred", "score") == [("und", 0)]
+    assert tuples(
+        drop_unknown_languages(table(spark, [(1, "text"), (2, "42"), (3, None)]), nothing), "doc_id"
+    ) == [(1,)]
     assert identify_languages(table(spark, []), profiles).isEmpty()
