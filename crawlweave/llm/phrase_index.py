@@ -4,6 +4,9 @@ The index is partitioned by document: each task sorts the postings of its docume
 writes them as one segment, so building it shuffles nothing and a frequent term is spread over all
 segments. A search starts from each phrase's rarest term and intersects the other terms' lists,
 shifted by their offsets. Those joins are on (document, position), which no term can skew.
+
+A *term* is the 64-bit hash of a word with A to Z in lower case, so no dictionary has to be built. A
+place that is one word short of a match is mistaken for one with a probability of 2**-64.
 """
 
 import string
@@ -18,8 +21,10 @@ from crawlweave.session import materialize
 # All of ASCII but its letters and digits. Listed one by one they are a table to the JVM, thrice as fast as ranges.
 _SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+# Postings are sorted integers, for which Parquet's delta encoding is smaller and faster than its dictionaries.
+_DELTA_ENCODING = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}
+
 _MATCH = ("doc", "phrase", "start", "length")
-_TERM_BYTES = "octet_length(term) + 80"
 
 
 def _words_then_end(text: str) -> str:
@@ -29,9 +34,9 @@ def _words_then_end(text: str) -> str:
 
 
 def _term(word: str) -> str:
-    """A word with A to Z in lower case. ``translate`` is slow, and only needed where ``lower`` might do more."""
+    # This is slow, and only needed where ``lower`` might change more than A to Z.
     translated = f"translate({word}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return f"if(octet_length({word}) = length({word}) OR lower({word}) = {word}, lower({word}), {translated})"
+    return f"xxhash64(if(octet_length({word}) = length({word}) OR lower({word}) = {word}, lower({word}), {translated}))"
 
 
 def terms(text: str) -> str:
@@ -44,44 +49,43 @@ class PhraseIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         entries = spark.read.parquet(folder)
-        self.postings = entries.where("term_hash IS NOT NULL").select("term_hash", "term", "doc", "position")
-        self.documents = entries.where("term_hash IS NULL").selectExpr("doc", "row_key", "bigint(position) AS n_words")
+        self.postings = entries.where("term IS NOT NULL").select("term", "doc", "position")
+        self.documents = entries.where("term IS NULL").selectExpr("doc", "row_key", "bigint(position) AS n_words")
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
         """Index every word of every row of (doc_id, text) in a new folder."""
-        # An entry with an empty term ends each document and says which row it is. The same task writes it
+        # An entry without a term ends each document and says which row it is. The same task writes it
         # and the postings, so the numbers agree even if that task runs again.
+        ending = "if(word = '', row_key, NULL) AS row_key"
         entries = (
             docs.selectExpr("monotonically_increasing_id() AS doc", f"{ROW_KEY} AS row_key", "text")
             .selectExpr("doc", "row_key", f"posexplode({_words_then_end('text')}) AS (position, word)")
-            .selectExpr(f"{_term('word')} AS term", "doc", "position", "if(word = '', row_key, NULL) AS row_key")
-            .selectExpr("if(term = '', NULL, hash(term)) AS term_hash", "*")
+            .selectExpr(f"if(word = '', NULL, {_term('word')}) AS term", "doc", "position", ending)
         )
-        # One integer key lets Spark use its radix sort. Runs of equal terms compress well without a dictionary.
-        entries.sortWithinPartitions("term_hash").write.option("parquet.enable.dictionary", False).parquet(folder)
+        entries.sortWithinPartitions("term").write.options(**_DELTA_ENCODING).parquet(folder)
         return cls(docs.sparkSession, folder)
 
     def _lists_of(self, probes: DataFrame) -> DataFrame:
-        return self.postings.join(broadcast_if_small(probes.select("term_hash"), "32"), "term_hash", "left_semi")
+        return self.postings.join(broadcast_if_small(probes.select("term"), "32"), "term", "left_semi")
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Each term of the phrases with its offset and its ``rarity``, 1 for the rarest in the corpus."""
         listed = phrases.selectExpr("phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
-        probes = materialize(listed.selectExpr("*", "hash(term) AS term_hash"), "probes")
-        counted = look_up(probes, self._lists_of(probes).groupBy("term_hash").count(), ["term_hash"], "left")
+        probes = materialize(listed, "probes")
+        counted = look_up(probes, self._lists_of(probes).groupBy("term").count(), ["term"], "left")
         rarity = "row_number() OVER (PARTITION BY phrase ORDER BY count NULLS FIRST, offset) AS rarity"
         return materialize(counted.selectExpr(*probes.columns, rarity), "probes")
 
     def _intersect(self, matches: DataFrame, probes: DataFrame, needed: str, slop: int) -> DataFrame:
         """The matches for which the corpus also has these terms in place; a phrase has ``needed`` of them."""
         expected = (
-            matches.join(broadcast_if_small(probes.select("phrase", "offset", "term"), _TERM_BYTES), "phrase")
+            matches.join(broadcast_if_small(probes.select("phrase", "offset", "term")), "phrase")
             .selectExpr("*", f"explode(sequence({-slop}, {slop})) AS shift")
             .selectExpr("*", "start + offset + shift AS position")
         )
         candidates = broadcast_if_small(matches.select("doc").distinct(), "32")
-        lists = self._lists_of(probes).join(candidates, "doc", "left_semi").drop("term_hash")
+        lists = self._lists_of(probes).join(candidates, "doc", "left_semi")
         found = (
             expected.join(lists, ["doc", "position", "term"])
             .groupBy(*_MATCH, "distance", "offset")
@@ -99,8 +103,7 @@ class PhraseIndex:
         term puts it, and ``distance`` is the largest such gap; it is 0 for an exact occurrence.
         """
         probes = self._by_rarity(phrases)
-        rarest = probes.where("rarity = 1")
-        anchors = self._lists_of(rarest).join(broadcast_if_small(rarest.drop("term_hash"), _TERM_BYTES), "term")
+        anchors = self.postings.join(broadcast_if_small(probes.where("rarity = 1")), "term")
         matches = anchors.selectExpr("doc", "phrase", "position - offset AS start", "length", "0 AS distance")
         matches = materialize(matches.where(f"start >= {-slop}"), "matches")
         # The second list alone removes nearly all chance candidates, before the long lists are touched.
