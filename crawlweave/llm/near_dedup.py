@@ -42,8 +42,8 @@ class Similarity:
 
     @property
     def load(self) -> str:
-        """The share of a block that a node takes up."""
-        return f"least(1D, greatest(1D / {self.block_texts}, weight / {self.block_shingles}))"
+        """The share of a block that a node takes up, as a decimal so that its sums do not depend on their order."""
+        return f"cast(least(1D, greatest(1D / {self.block_texts}, weight / {self.block_shingles})) AS decimal(7, 6))"
 
 
 def _sketches(docs: DataFrame, rule: Similarity) -> DataFrame:
@@ -71,7 +71,7 @@ def _stars(sketches: DataFrame, rule: Similarity) -> DataFrame:
     members = materialize(members.selectExpr("bucket", "node", "weight", connections), "bucket-members")
     pivots = members.groupBy("bucket").agg(*sql.named(pivot="max(struct(connections, node)).node"))
     stars = look_up(members, pivots, ["bucket"]).select("pivot", "node", "weight").distinct()
-    sizes = stars.groupBy("pivot").agg(*sql.named(blocks=f"ceil(sum({rule.load}))"))
+    sizes = stars.groupBy("pivot").agg(*sql.named(blocks=f"bigint(ceil(sum({rule.load})))"))
     return materialize(look_up(stars, sizes, ["pivot"]), "stars")
 
 
@@ -93,6 +93,8 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """Compare the nodes of each (pivot, tile), and link every node to one other of the class it falls into there."""
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
+        # In this order, a task that runs again returns the same forest.
+        tile = tile.sort_by("node")
         sets = shingle_sets(tile["text"].combine_chunks(), rule.shingle_words)
         roots = _roots(similarities(sets) >= rule.threshold)
         joined = np.flatnonzero(roots != np.arange(len(roots)))
@@ -152,8 +154,8 @@ def _cross_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
     stars = loads.groupBy("pivot").agg(
         *sql.named(
             main="max(struct(load, component)).component",
-            inner_blocks="ceil(max(load))",
-            outer_blocks="ceil(sum(load) - max(load))",
+            inner_blocks="bigint(ceil(max(load)))",
+            outer_blocks="bigint(ceil(sum(load) - max(load)))",
         )
     )
     inner, outer = "outer_blocks + pmod(xxhash64(node), inner_blocks)", "pmod(xxhash64(node), outer_blocks)"

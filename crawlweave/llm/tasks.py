@@ -1,5 +1,7 @@
 """Running numpy and Arrow code in Spark's tasks, on bounded slices of their rows."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
 
@@ -17,6 +19,19 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, object]
 
 
+@cache
+def _keep_freed_memory() -> None:
+    """Once it has freed a block this large, the C allocator reuses smaller ones instead of returning their pages."""
+    bytes(30 << 20)
+
+
+def _return_freed_memory() -> None:
+    """A worker may idle through stages in which its executor needs all the memory."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _as_batch(result: Columns | list[dict], schema: pa.Schema) -> pa.RecordBatch:
     if isinstance(result, list):
         return pa.RecordBatch.from_pylist(result, schema)
@@ -34,16 +49,11 @@ def map_batches(
     def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
         for result in function(batch for batch in batches if len(batch)):
             yield _as_batch(result, arrow_schema)
+        _return_freed_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
-@cache
-def _keep_freed_memory() -> None:
-    """Once it has freed a block this large, the C allocator reuses smaller ones instead of returning their pages."""
-    bytes(30 << 20)
-
-
 def slices(batches: Batches, column: str, max_bytes: int, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """All rows, cut so that a slice has at most this much of a column, or else a single row."""
     _keep_freed_memory()
