@@ -82,6 +82,8 @@ if sys.platform == "linux":
 
 _LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS)}
 
+_SOURCE_BYTES_PER_FILE = 16 << 20
+
 _CONFIGURED_SESSIONS, _SUPPLIED_CONTEXTS = weakref.WeakSet(), weakref.WeakSet()
 
 
@@ -155,8 +157,22 @@ def ship_library(spark: SparkSession) -> None:
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where adaptive execution does not merge small partitions, spare a small table a file for each of them."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(f"spark.sql.adaptive.{key}") == "true" for key in ("enabled", "coalescePartitions.enabled")):
+        return rows
+    plan = rows._jdf.queryExecution().analyzed()
+    sources = plan.collectLeaves()
+    source_bytes = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    files = max(spark.sparkContext.defaultParallelism, source_bytes // _SOURCE_BYTES_PER_FILE)
+    # Rows that may differ when a task runs again must be written by the task that made them.
+    worthwhile = plan.deterministic() and 4 * files <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(files) if worthwhile else rows
+
+
 def _through_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.options(**WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by).parquet(path)
+    _in_few_files(rows).write.options(**WITHOUT_LOCAL_CHECKSUMS).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
