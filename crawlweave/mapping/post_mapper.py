@@ -10,8 +10,9 @@ from crawlweave.functions import metrics, sql
 from crawlweave.mapping.config import Field, FieldMapping, MappingCatalog, read_mappings
 from crawlweave.mapping.mapper import map_posts
 from crawlweave.mapping.rules import Rules, standard_rules
-from crawlweave.operators.text_scores import with_text_scores
+from crawlweave.operators.text_scores import scores_for_mapping
 from crawlweave.platforms import Platform, by_platform
+from crawlweave.session import materialize
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
 from crawlweave.sources.lexicon import read_lexicon
 from crawlweave.sources.raw_posts import open_payloads
@@ -70,7 +71,8 @@ class PostMapper:
             content = metrics.main_text(RawFields(self, platform))
             keys = [name for name in _RECORD_KEYS if name in own.columns]
             texts = open_payloads(own, [content]).selectExpr(*keys, f"{content} AS post_text")
-            own = with_text_scores(own, texts, self.lexicon)
+            # Written first, the scores have a known size, and Spark does not plan the mapping anew for each stage.
+            own = own.join(materialize(scores_for_mapping(texts, self.lexicon), "text-scores"), keys, "left")
         return map_posts(own, self.mapping(platform), self.rules, self.run_time, keep, extra)
 
     def with_computed_fields(self, rows: DataFrame, platform: Platform) -> DataFrame:
@@ -79,7 +81,7 @@ class PostMapper:
         own = list(map(sql.identifier, rows.columns))
         if self._scores_text(lacking):
             texts = rows.selectExpr("row_id", f"{metrics.main_text(metrics.Fields(rows.columns))} AS post_text")
-            rows = with_text_scores(rows, texts, self.lexicon)
+            rows = rows.join(scores_for_mapping(texts, self.lexicon), "row_id", "left")
         post = metrics.Fields(rows.columns)
         added = (f"{self.rules.computed(field, post)} AS {sql.identifier(field.target_field)}" for field in lacking)
         return rows.selectExpr(*own, *added)

@@ -7,7 +7,7 @@ from crawlweave.operators.grouping import union_all
 from crawlweave.operators.joins import look_up, without_keys
 from crawlweave.session import materialize
 
-# What ``with_text_scores`` adds for a mapping's computed fields.
+# The columns from which a mapping's computed fields take their text scores.
 LANGUAGE, SENTIMENT = "_language", "_sentiment_score"
 
 # Negations, intensifiers and softeners in English, German, Spanish and Vietnamese, and the factor
@@ -64,11 +64,10 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_texts(posts, lexicon).drop("language", "stopword_hits", "token_count")
 
 
-def with_text_scores(rows: DataFrame, texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``LANGUAGE`` and ``SENTIMENT`` to rows, from their identifying columns and ``post_text``."""
-    keys = _other_columns(texts)
-    scores = score_texts(texts, lexicon).select(*keys, *sql.named({LANGUAGE: "language", SENTIMENT: "sentiment_score"}))
-    return rows.join(scores, keys, "left")
+def scores_for_mapping(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``post_text`` by ``LANGUAGE`` and ``SENTIMENT``."""
+    scores = sql.named({LANGUAGE: "language", SENTIMENT: "sentiment_score"})
+    return score_texts(posts, lexicon).select(*_other_columns(posts), *scores)
 
 
 def learn_polarities(

@@ -111,19 +111,18 @@ class CrawlLoader:
                     beyond_limits = records.join(facts.where("NOT is_readable"), POST_ORIGIN, "left_semi")
                     self.warehouse.table("unreadable_posts").append(beyond_limits, name)
                 errors = self._write(records, posts, name)
-                journal = _Journal(
-                    self.warehouse, self.run_time, name, outcomes, time.monotonic() - started, post_count
-                )
-                journal.note_failures(errors)
-                for step in ("table_load", "archive_write"):
-                    if error := next(filter(None, errors.get(step, ())), None):
-                        raise error
-                loaded = outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
-                run_together(
-                    self.spark, [journal.log, journal.announce, lambda: self.loaded_files.upsert(loaded, name)]
-                )
-                # The outcomes come last, as they mark the load as finished.
-                self.outcomes.append(outcomes, name)
+                seconds = time.monotonic() - started
+                self._conclude(_Journal(self.warehouse, self.run_time, name, outcomes, seconds, post_count), errors)
+
+    def _conclude(self, journal: "_Journal", errors: Mapping[str, list[Exception | None]]) -> None:
+        journal.note_failures(errors)
+        if error := next(filter(None, [*errors["table_load"], *errors.get("archive_write", ())]), None):
+            raise error
+        loaded = journal.outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
+        note_files = partial(self.loaded_files.upsert, loaded, journal.name)
+        run_together(self.spark, [journal.log, journal.announce, note_files])
+        # The outcomes come last, as they mark the load as finished.
+        self.outcomes.append(journal.outcomes, journal.name)
 
     @staticmethod
     def _facts(records: DataFrame) -> DataFrame:

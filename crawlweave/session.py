@@ -80,7 +80,12 @@ if sys.platform == "linux":
     # Without its native library Hadoop starts a process for each local file it creates; vfork is the cheapest way.
     _LOCAL_JAVA_OPTIONS += ["-Djdk.lang.Process.launchMechanism=vfork", "-XX:+UseTransparentHugePages"]
 
-_LOCAL_START_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS)}
+_LOCAL_START_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JAVA_OPTIONS),
+    # Every sort, aggregate and broadcast clears a page before its first row, and the default has up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
 
 _SOURCE_BYTES_PER_FILE = 16 << 20
 

@@ -5,7 +5,9 @@ from collections import defaultdict
 
 import pytest
 
+from crawlweave.operators.field_paths import profile_paths
 from crawlweave.plans import field_coverage
+from crawlweave.sources.raw_posts import routed_records
 from tests import by_hand
 from tests.support import assert_same_rows, json_lines, rows_of, write_tables
 
@@ -132,6 +134,6 @@ def test_paths_of_any_depth_and_paths_that_a_post_spells_twice(spark, tmp_path):
     payloads = [deep, {"a.b": "", "a": {"b": "[]", "c": None, "d": [], "e": {}}}]
     records = [{"row_id": row_id, "crawl_id": "c", "payload": json.dumps(post)} for row_id, post in enumerate(payloads)]
     data_dir = write_tables(tmp_path, raw_posts=records, crawls=[{"crawl_id": "c", "platform": "tiktok"}])
-    found = rows_of(field_coverage.field_path_coverage(spark, data_dir))
+    found = rows_of(profile_paths(routed_records(spark, data_dir)))
     expected = {path: (1, 1) for path, _ in by_hand.paths(deep)} | {"a.b": (1, 1), "a.c": (1, 0), "a.d": (1, 0)}
     assert {row["field_path"]: (row["present_posts"], row["filled_posts"]) for row in found} == expected
