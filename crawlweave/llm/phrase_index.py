@@ -33,15 +33,19 @@ def _words_then_end(text: str) -> str:
     return f"split({closed}, {sql.literal(_SEPARATORS)})"
 
 
-def _term(word: str) -> str:
+def _folded(word: str) -> str:
     # This is slow, and only needed where ``lower`` might change more than A to Z.
     translated = f"translate({word}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return f"xxhash64(if(octet_length({word}) = length({word}) OR lower({word}) = {word}, lower({word}), {translated}))"
+    return f"if(octet_length({word}) = length({word}) OR lower({word}) = {word}, lower({word}), {translated})"
+
+
+def _term(word: str) -> str:
+    return f"xxhash64({_folded(word)})"
 
 
 def terms(text: str) -> str:
-    """The terms of a text in order, as ``PhraseIndex.search`` takes them."""
-    return f"transform(array_remove({_words_then_end(text)}, ''), word -> {_term('word')})"
+    """The words of a text in order, as ``PhraseIndex.search`` takes them."""
+    return f"transform(array_remove({_words_then_end(text)}, ''), word -> {_folded('word')})"
 
 
 class PhraseIndex:
@@ -71,7 +75,8 @@ class PhraseIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Each term of the phrases with its offset and its ``rarity``, 1 for the rarest in the corpus."""
-        listed = phrases.selectExpr("phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        hashed = f"transform(terms, word -> {_term('word')})"
+        listed = phrases.selectExpr("phrase", "size(terms) AS length", f"posexplode({hashed}) AS (offset, term)")
         probes = materialize(listed, "probes")
         counted = look_up(probes, self._lists_of(probes).groupBy("term").count(), ["term"], "left")
         rarity = "row_number() OVER (PARTITION BY phrase ORDER BY count NULLS FIRST, offset) AS rarity"
@@ -99,8 +104,8 @@ class PhraseIndex:
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the rows (phrase, terms), as doc, phrase, start, length and distance.
 
-        ``phrase`` is a unique key. With a slop, each term may lie that many words from where the rarest
-        term puts it, and ``distance`` is the largest such gap; it is 0 for an exact occurrence.
+        ``phrase`` is a unique key and ``terms`` an array of words. With a slop, each may lie that many words
+        from where the rarest puts it, and ``distance`` is the largest such gap; it is 0 for an exact occurrence.
         """
         probes = self._by_rarity(phrases)
         anchors = self.postings.join(broadcast_if_small(probes.where("rarity = 1")), "term")
