@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Short runs are over before the optimising compiler pays off.
         "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
