@@ -35,16 +35,18 @@ MAX_LANGUAGES = 10_000
 # Every letter's code point has at most 18 bits, so a trigram and the number of its text fit into one integer.
 _LETTER_BITS = 18
 _OWNER_BITS = 9
-_TRIGRAMS_AT_ONCE = 1024
 _GAP = ord(" ")
 
+# These bound the working arrays for a text of any length, and keep its counts exact as 32-bit floats.
+_LETTERS_AT_ONCE = 1 << 20
+_TRIGRAMS_AT_ONCE = 1024
+
 
 @cache
-def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """Per code point: its lower case if it is a letter or mark, else a gap; and whether it is a letter."""
-    kinds = [unicodedata.category(chr(code))[0] for code in range(1 << _LETTER_BITS)]
-    folded = [ord(chr(code).lower()[0]) if kind in "LM" else _GAP for code, kind in enumerate(kinds)]
-    return np.array(folded, np.uint32), np.array(kinds) == "L"
+def _alphabet() -> np.ndarray:
+    """Per code point: its lower case if it is a letter or mark, else a gap."""
+    signs = map(chr, range(1 << _LETTER_BITS))
+    return np.array([ord(sign.lower()[0]) if unicodedata.category(sign)[0] in "LM" else _GAP for sign in signs], "i4")
 
 
 def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
@@ -60,46 +62,58 @@ def _trigram_bits(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(bound.view(np.uint8), axis=1)
 
 
-def _count_trigrams(texts: list[str], profile_of: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each (trigram, profile, count), in the order of the trigrams. A text without letters has none."""
-    folded, is_letter = _alphabet()
-    framed = [f" {unicodedata.normalize('NFC', text)} " for text in texts]
-    offsets = offsets_of([len(text) for text in framed])
-    codes = np.frombuffer("".join(framed).encode("utf-32-le"), "<u4")
-    letters = folded.take(codes, mode="clip")
-    lettered = np.logical_or.reduceat(is_letter.take(codes, mode="clip"), offsets[:-1])
-    # Several gaps in a row count as one.
-    counted = (letters != _GAP) | changes(letters)
-    counted[offsets[:-1]] = True
-    places = np.flatnonzero(counted & np.repeat(lettered, np.diff(offsets)))
-    letters, offsets = letters.take(places).astype(np.int64), np.searchsorted(places, offsets)
-
-    keys = np.repeat(profile_of.astype(np.int64), np.diff(offsets))
-    keys[:-2] |= ((letters[:-2] << _LETTER_BITS | letters[1:-1]) << _LETTER_BITS | letters[2:]) << _OWNER_BITS
-    # The last two places of a text start no trigram. They sort to the front and are cut off there.
-    ends = offsets[1:][lettered]
-    keys[ends - 1] = keys[ends - 2] = -1
+def _stretches(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The letters and single gaps of the texts that have a letter, and the number of the text that each is from.
+
+    A stretch begins with the last two of the one before, so every trigram lies in exactly one.
+    """
+    framed = [f" {unicodedata.normalize('NFC', text)} " if any(map(str.isalpha, text)) else "" for text in texts]
+    joined, offsets = "".join(framed), offsets_of([len(text) for text in framed])
+    numbers = np.arange(len(texts), dtype=np.int16)
+    letters, owner = _alphabet()[:0], numbers[:0]
+    for start in range(0, len(joined), _LETTERS_AT_ONCE):
+        end = start + _LETTERS_AT_ONCE
+        codes = np.frombuffer(joined[start:end].encode("utf-32-le"), "<u4")
+        letters = np.concatenate([letters[-2:], _alphabet().take(codes, mode="clip")])
+        owner = np.concatenate([owner[-2:], numbers.repeat(np.diff(offsets.clip(start, end)))])
+        counted = np.flatnonzero((letters != _GAP) | changes(letters) | changes(owner))
+        letters, owner = letters.take(counted), owner.take(counted)
+        yield letters, owner
+
+
+def _count_trigrams(letters: np.ndarray, owner: np.ndarray, profile_of: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each (trigram, profile, count) of a stretch, in the order of the trigrams."""
+    keys = letters[:-2].astype(np.int64)
+    for bits, field in (_LETTER_BITS, letters[1:-1]), (_LETTER_BITS, letters[2:]), (_OWNER_BITS, profile_of[owner[2:]]):
+        keys <<= bits
+        keys |= field
+    # Three places from two texts are no trigram. They sort to the front and are cut off there.
+    astride = np.flatnonzero(owner[:-2] != owner[2:])
+    keys[astride] = -1
     keys.sort()
-    keys = keys[2 * len(ends) :]
+    keys = keys[len(astride) :]
     firsts = np.flatnonzero(changes(keys))
     return keys[firsts] >> _OWNER_BITS, keys[firsts] & (1 << _OWNER_BITS) - 1, np.diff(firsts, append=len(keys))
 
 
 def bundle(texts: list[str], profile_of: np.ndarray, dimensions: int) -> np.ndarray:
     """Add the trigram vectors of at most 512 texts to the profiles with the given numbers."""
-    trigrams, profiles, counts = _count_trigrams(texts, profile_of)
-    size, is_new = int(profile_of.max()) + 1, changes(trigrams)
-    distinct, columns = trigrams[is_new], np.cumsum(is_new) - 1
-    minus_signs = np.zeros((size, dimensions))
-    for first in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
-        bits = _trigram_bits(distinct[first : first + _TRIGRAMS_AT_ONCE], dimensions)
-        own = slice(*np.searchsorted(columns, [first, first + _TRIGRAMS_AT_ONCE]))
-        weights = np.zeros((size, len(bits)), np.float32)
-        weights[profiles[own], columns[own] - first] = counts[own]
-        # Neighbouring trigrams are of one script, which many of the texts may not use at all.
-        users = np.flatnonzero(weights.any(axis=1))
-        minus_signs[users] += weights[users] @ bits.astype(np.float32)
-    return np.bincount(profiles, counts, size)[:, None] - 2 * minus_signs
+    size = int(profile_of.max()) + 1
+    totals, minus_signs = np.zeros(size), np.zeros((size, dimensions))
+    for stretch in _stretches(texts):
+        trigrams, profiles, counts = _count_trigrams(*stretch, profile_of.astype(np.int16))
+        totals += np.bincount(profiles, counts, size)
+        is_new = changes(trigrams)
+        distinct, columns = trigrams[is_new], np.cumsum(is_new) - 1
+        for first in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
+            bits = _trigram_bits(distinct[first : first + _TRIGRAMS_AT_ONCE], dimensions)
+            own = slice(*np.searchsorted(columns, [first, first + _TRIGRAMS_AT_ONCE]))
+            weights = np.zeros((size, len(bits)), np.float32)
+            weights[profiles[own], columns[own] - first] = counts[own]
+            # Neighbouring trigrams are of one script, which many of the texts may not use at all.
+            users = np.flatnonzero(weights.any(axis=1))
+            minus_signs[users] += weights[users] @ bits.astype(np.float32)
+    return totals[:, None] - 2 * minus_signs
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

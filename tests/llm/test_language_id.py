@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import regex
 
+from crawlweave.llm import language_id
 from crawlweave.llm.language_id import (
     LanguageProfiles,
     bundle,
@@ -28,7 +29,10 @@ def profiles(spark) -> LanguageProfiles:
     return LanguageProfiles.learn(table(spark, [*rows, (None, "ee"), ("123", "ff"), ("unlabelled", None)], LABELLED))
 
 
-def test_a_profile_is_the_sum_of_its_bound_trigrams():
+@pytest.mark.parametrize("letters_at_once", [1, 2, 7, 1 << 20])
+def test_a_profile_is_the_sum_of_its_bound_trigrams(monkeypatch, letters_at_once):
+    monkeypatch.setattr(language_id, "_LETTERS_AT_ONCE", letters_at_once)
+
     def signs(letter: str) -> np.ndarray:
         return 1 - 2 * np.unpackbits(letter_vectors(np.array([ord(letter)]), 256).view(np.uint8)).astype(int)
 
@@ -36,6 +40,7 @@ def test_a_profile_is_the_sum_of_its_bound_trigrams():
         "The cat, the CAT!",
         "",
         "a",
+        "... far -- 1234567890 -- apart ...",
         "12 ?",
         "\u0301",
         "Ünï 日本語",
