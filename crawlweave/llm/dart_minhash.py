@@ -32,6 +32,9 @@ _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _DARTS_IN_CELL = np.searchsorted(_POISSON_STEPS, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
+# Darts are thrown for this many elements at a time, however many a set has.
+_ELEMENTS_AT_ONCE = 1 << 16
+
 
 class WeightedSets(NamedTuple):
     """The distinct elements of several sets, none of them empty, in the order of their sets."""
@@ -40,6 +43,9 @@ class WeightedSets(NamedTuple):
     elements: np.ndarray
     weights: np.ndarray
 
+    def only(self, chosen: slice | np.ndarray) -> "WeightedSets":
+        return WeightedSets(*(column[chosen] for column in self))
+
     def totals(self) -> np.ndarray:
         return np.bincount(self.owners, self.weights)
 
@@ -105,13 +111,14 @@ def signatures(sets: WeightedSets, length: int) -> np.ndarray:
     earliest = np.full(len(horizons) * length, np.inf)
     chosen = np.zeros(len(earliest), np.uint64)
     while len(sets.owners):
-        owner, darts, ranks = _hits(sets, horizons)
-        slots = owner * length + ((darts.view(np.int64) & 0xFFFF) * length >> 16)
-        np.minimum.at(earliest, slots, ranks)
-        winners = np.flatnonzero(ranks == earliest[slots])
-        chosen[slots[winners]] = darts[winners]
+        for first in range(0, len(sets.owners), _ELEMENTS_AT_ONCE):
+            owner, darts, ranks = _hits(sets.only(slice(first, first + _ELEMENTS_AT_ONCE)), horizons)
+            slots = owner * length + ((darts.view(np.int64) & 0xFFFF) * length >> 16)
+            np.minimum.at(earliest, slots, ranks)
+            winners = np.flatnonzero(ranks == earliest[slots])
+            chosen[slots[winners]] = darts[winners]
         unfinished = np.isinf(earliest).reshape(-1, length).any(axis=1)[sets.owners]
-        sets, horizons = WeightedSets(*(column[unfinished] for column in sets)), 2 * horizons
+        sets, horizons = sets.only(unfinished), 2 * horizons
     return chosen.reshape(-1, length)
 
 
