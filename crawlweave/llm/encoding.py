@@ -25,8 +25,9 @@ WORD_BPE = "word_bpe_49k.json"
 # Token ids travel between operators as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-# So much text at a time keeps the working arrays in the processor's cache.
+# So much at a time, also of one long text, keeps the working arrays in the processor's cache.
 SLICE_BYTES = 256 << 10
+_WORDS_AT_ONCE = 1 << 16
 
 # The memory of words has one slot per hash, and starts afresh when it holds too many ids. Its key is
 # a word's bytes and length. A longer word is never remembered, which makes no difference to the ids.
@@ -128,22 +129,33 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id`` if given, and each text's offset in them."""
         data, offsets = text_bytes(texts)
+        bounds = self._word_bounds(data, offsets)
+        stretches = (bounds[first : first + _WORDS_AT_ONCE + 1] for first in range(0, len(bounds), _WORDS_AT_ONCE))
+        ids, lengths = map(np.concatenate, zip(*(self._encode_words(data, own) for own in stretches)))
+        offsets = offsets_of(lengths)[np.searchsorted(bounds, offsets)]
+        if end_id is None:
+            return ids, offsets
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where each word of the texts starts, followed by where the last one ends."""
         cuts = np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
-        if self._wordwise:
+        for start in range(0, len(data) if self._wordwise else 0, SLICE_BYTES):
+            own, marks = data[start : start + SLICE_BYTES + 1], cuts[start : start + SLICE_BYTES + 2]
             # A pair of bytes from two texts says nothing about either.
-            kinds = _CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:]) * ~cuts[1:-1]
-            cuts[1:-1] |= kinds & _BETWEEN > 0
-            cuts[:-2] |= kinds & _BEFORE > 0
-        bounds = np.flatnonzero(cuts)
+            kinds = _CUTS.take(own[:-1].astype(np.uint16) << 8 | own[1:]) * ~marks[1:-1]
+            marks[1:-1] |= kinds & _BETWEEN > 0
+            marks[:-2] |= kinds & _BEFORE > 0
+        return np.flatnonzero(cuts)
+
+    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between these bounds, and how many each word has."""
         words = binary_column(data, bounds).dictionary_encode()
         places = self._look_up(words.dictionary).take(words.indices.to_numpy())
         lengths = places & 0xFFFFFFFF
-        ids = np.frombuffer(self._ids, np.uint32).take(spans(places >> 32, lengths)).astype(ID_TYPE, copy=False)
-        offsets = offsets_of(lengths)[np.searchsorted(bounds, offsets)]
-        if end_id is None:
-            return ids, offsets
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        ids = np.frombuffer(self._ids, np.uint32).take(spans(places >> 32, lengths))
+        return ids.astype(ID_TYPE, copy=False), lengths
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The place of each word's ids. Words that are not remembered are encoded, and take over their slots."""

@@ -51,6 +51,15 @@ def test_sample_documents_with_a_memory_that_overflows(name, monkeypatch):
         assert_same_ids(encoder, [row["text"], "x" * 23, "x" * 24, "x" * 25])
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+@pytest.mark.parametrize("at_once", [1, 2, 5])
+def test_a_text_encoded_in_stretches_has_the_same_ids(name, at_once, monkeypatch):
+    monkeypatch.setattr(encoding, "SLICE_BYTES", at_once)
+    monkeypatch.setattr(encoding, "_WORDS_AT_ONCE", at_once)
+    pairs = [first + second for first in AWKWARD for second in AWKWARD]
+    assert_same_ids(encoder_of(name), ["".join(pairs), "", *pairs[:100], prose(1, 50)])
+
+
 def test_a_tokenizer_of_another_family_gets_whole_texts():
     definition = json.loads(plain_tokenizer(BYTE_BPE).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
