@@ -37,8 +37,13 @@ STATUS_CODES = {"completed": 200, "duplicate": 200, "rejected": 400, "failed": 5
 # What identifies a delivered post.
 POST_ORIGIN = ["delivery_id", "position"]
 
-# Stored beside the mapped fields. The row id only breaks ties between a post's rows, in order of arrival.
-DELIVERED_POST_COLUMNS = {"row_id": "shiftleft(delivery_id, 24) | position", **archive.ARCHIVED_FACTS}
+# The row id tells a post's rows apart and breaks ties between them, in order of arrival. An origin too large to be
+# packed into it is hashed to a negative id instead, which no packed one has; such rows tie in an arbitrary order.
+_ROW_ID = """if(shiftright(delivery_id, 38) = 0 AND shiftright(position, 24) = 0,
+    shiftleft(delivery_id, 24) | position, shiftleft(1L, 63) | xxhash64(delivery_id, position))"""
+
+# Stored beside the mapped fields.
+DELIVERED_POST_COLUMNS = {"row_id": _ROW_ID, **archive.ARCHIVED_FACTS}
 
 # What the counts, the manifest and the media step need to know of each post.
 _POST_FACTS = {**LINKS_WITH_CONTEXT, "upload_date": payload.UPLOAD_DATE, "dedup_key": dedup_key(payload.POST_ID)}

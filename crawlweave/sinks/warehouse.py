@@ -11,9 +11,9 @@ from crawlweave.sinks.table import Layout, Table
 
 
 def next_row_id(posts: Table) -> int:
-    """A number above every row_id in a table."""
+    """A positive number above every row_id in a table."""
     ids = posts.known(posts.spark.range(0).toDF("row_id"))
-    return ids.selectExpr("coalesce(max(row_id), 0) + 1").first()[0]
+    return ids.selectExpr("greatest(max(row_id), 0) + 1").first()[0]
 
 
 class Warehouse:

@@ -8,7 +8,7 @@ import pytest
 
 from crawlweave.operators import tracking
 from crawlweave.plans import ingest, intake, operations, reports, tracking_reports
-from crawlweave.plans.crawl_loader import CrawlLoader
+from crawlweave.plans.crawl_loader import DELIVERED_POST_COLUMNS, CrawlLoader
 from crawlweave.platforms import PLATFORM_BY_NAME, PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.warehouse import Warehouse
@@ -20,6 +20,7 @@ from tests.support import (
     ago,
     assert_same_rows,
     envelope,
+    frame,
     json_lines,
     published,
     rows_of,
@@ -221,3 +222,21 @@ def test_a_folder_of_files_is_unpacked_too(spark, tmp_path):
     posts = rows_of(intake.unpack_raw_files(spark, "unused", files_dir=str(tmp_path)))
     found = {(Path(post["gcs_path"]).name, post["position"], post["post_ref"]) for post in posts}
     assert found == {("list.json", 0, "a"), ("list.json", 1, "b"), ("single.json", 0, "d")}
+
+
+def test_row_ids_follow_arrival_and_stay_distinct_for_origins_of_any_size(spark):
+    packed = [(0, 0), (0, 2**24 - 1), (1, 0), (2**38 - 1, 5)]
+    origins = [*packed, (0, 2**24), (2**38, 0), (2**40, 0), (2**40 + 1, 0), (-1, 0), (2**63 - 1, 0)]
+    rows = frame(spark, [{"delivery_id": delivery, "position": position} for delivery, position in origins])
+    ids = [row[0] for row in rows.selectExpr(DELIVERED_POST_COLUMNS["row_id"]).collect()]
+    assert len(set(ids)) == len(origins)
+    assert ids[: len(packed)] == sorted(row_id for row_id in ids if row_id >= 0)
+
+
+def test_a_load_caches_no_payloads_and_never_reads_its_archive(spark, one_crawl, monkeypatch):
+    frames, held = type(spark.range(0)), set()
+    persist = frames.persist
+    monkeypatch.setattr(frames, "persist", lambda rows: held.update(rows.columns) or persist(rows))
+    monkeypatch.setattr(Archive, "_read", lambda *_: pytest.fail("the archive was read"))
+    assert [row["outcome"] for row in rows_of(ingest.ingest_crawl_events(spark, one_crawl))] == ["completed"]
+    assert held and not held & {"payload", "content", "body"}

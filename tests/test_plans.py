@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from crawlweave.catalog import JOBS
 from crawlweave.operators.joins import look_up
+from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.table import Layout, Table
 from crawlweave.sources.raw_posts import usable_posts
-from tests.support import add_file, rows_of, session_settings
+from tests.support import add_file, json_lines, rows_of, session_settings
 
 # What a small input needs to be planned like a large one.
 AS_IF_LARGE = {
@@ -78,6 +79,12 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))
 
 
+def test_the_manifest_is_counted_without_reading_the_archive(spark, odd_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(Archive, "_read", lambda *_: pytest.fail("the archive was read"))
+    listed = rows_of(JOBS["archive_by_upload_date"](spark, odd_dir, out_dir))
+    assert sum(row["record_count"] for row in listed) == len(json_lines(f"{out_dir}/archive")) > 0
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     rows = spark.range(0, 80_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     with session_settings(spark, AS_IF_LARGE):
