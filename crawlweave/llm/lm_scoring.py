@@ -3,7 +3,10 @@
 Each token is masked in turn and predicted from both sides, and a document's score is the sum of those
 log-probabilities. The prediction is factored: a window network gives the token's *class*, and corpus
 counts give the token within its class. The most frequent tokens are classes of their own, and all
-others are grouped by their ending. A token too rare for the vocabulary is spelled out byte by byte.
+others are grouped by their ending. A token that the corpus does not repeat is spelled out byte by byte.
+
+Every repeated token keeps its count. Tasks hold those of the most frequent ones, the *head*; the others,
+the *tail*, stay in a table that is joined. Where the head ends has no bearing on the scores.
 """
 
 import string
@@ -15,16 +18,17 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.llm.arrays import hash_spans, offsets_of, owners, spans, text_bytes, token_spans
 from crawlweave.llm.rows import DOC_ID, TEXT
 from crawlweave.llm.tasks import Batches, Columns, map_batches, slices
 from crawlweave.llm.window_network import NO_TARGET, Adam, WindowNetwork
-from crawlweave.session import staged
+from crawlweave.session import materialize, staged
 
-VOCABULARY_SIZE = 500_000
+HEAD_SIZE = 500_000
 
 # Training reads each document once, in stages of (sixteenths of the corpus, learning rate). The short
 # early stages give the tasks a common starting point, without which their weights would not average well.
@@ -39,6 +43,9 @@ _ALONE = np.isin(np.arange(256), [*string.punctuation.encode(), ord("\n")])
 # In the table of counts, this ending marks the rows that count bytes instead of tokens.
 _BYTES = -1
 
+# A token to look up in the tail. It was spelled out, which scores it as if the log of its count were ``assumed``.
+_LOOKUP = "struct<token: bigint, ending: bigint, assumed: double>"
+
 
 class Tokens(NamedTuple):
     """The tokens of some texts, as spans of their bytes."""
@@ -83,52 +90,69 @@ def _columns(rows: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in rows.toArrow().columns]
 
 
+def _most_frequent(counted: DataFrame, size: int) -> list[np.ndarray]:
+    """The columns of the ``size`` most frequent tokens, in order. Levels of frequency below theirs are not sorted."""
+    levelled = counted.selectExpr("*", "floor(16 * log2(count)) AS level")
+    per_level = np.bincount(*_columns(levelled.groupBy("level").count()), minlength=1)
+    lowest = int((per_level[::-1].cumsum() >= size).sum()) - 1
+    candidates = levelled.where(f"level >= {lowest}").drop("level")
+    return _columns(candidates.orderBy(["count", "token"], ascending=[False, True]).limit(size))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The listed tokens from the most frequent down, and the log-probabilities that come from counting."""
+    """The head's tokens from the most frequent down, the tail, and the log-probabilities that come from counting."""
 
     tokens: np.ndarray
     within_class: np.ndarray
     unlisted_within_class: np.ndarray
-    class_shares: np.ndarray
+    class_totals: np.ndarray
     # One entry per byte, and a last one for the end of a token.
     spelling: np.ndarray
+    # The (token, ending, count) of all repeated tokens beyond the head, if there are any.
+    tail: DataFrame | None
 
     @classmethod
     def count(cls, texts: DataFrame, classes: int, size: int) -> "Vocabulary":
-        """Count every token of every text. At most ``size`` of the repeated ones, the most frequent, are listed."""
+        """Count every token of every text. Of the repeated ones, the ``size`` most frequent make the head."""
         partial = map_batches(texts, _count_tokens, "token bigint, ending bigint, count bigint")
         with staged(partial.groupBy("token", "ending").agg(*sql.named(count="sum(count)")), "token-counts") as counted:
-            seen = counted.where(f"ending <> {_BYTES}").selectExpr("*", "floor(16 * log2(count)) AS level")
-            per_level = np.bincount(*_columns(seen.groupBy("level").count()), minlength=1)
-            lowest = max(1, int((per_level[::-1].cumsum() > size).sum()))
-            tokens, endings, counts = _columns(seen.where(f"level >= {lowest}").drop("level"))
-            all_endings, ending_counts = _columns(seen.where(f"level < {lowest}").groupBy("ending").sum("count"))
+            seen = counted.where(f"ending <> {_BYTES}")
+            tokens, endings, counts = _most_frequent(seen.where("count > 1"), size)
+            rest = seen.where(f"(-count, token) > ({-counts[-1]}L, {tokens[-1]}L)") if len(tokens) else seen
+            by_ending = rest.groupBy("ending").agg(*sql.named(once="count_if(count = 1)", total="sum(count)"))
+            rest_endings, once, rest_counts = _columns(by_ending)
+            tail = materialize(rest.where("count > 1"), "tail-counts") if (rest_counts > once).any() else None
             spelling = np.bincount(*_columns(counted.where(f"ending = {_BYTES}").drop("ending")), minlength=257)
 
-        order = np.lexsort([tokens, -counts])
-        counts, own_class = counts[order], _own_or_shared(np.arange(len(order)), endings[order], classes)
-        unlisted = np.bincount(_own_or_shared(np.array(-1), all_endings, classes), ending_counts, classes) + 1
-        totals = unlisted + np.bincount(own_class, counts, classes)
+        own_class = _own_or_shared(np.arange(len(tokens)), endings, classes)
+        rest_class = _own_or_shared(np.array(-1), rest_endings, classes)
+        unlisted = np.bincount(rest_class, once, classes) + 1
+        totals = np.bincount(own_class, counts, classes) + np.bincount(rest_class, rest_counts, classes) + 1
         spelling = np.append(spelling[:256] + 1, totals.sum())
         return cls(
-            tokens[order],
+            tokens,
             np.log(counts / totals[own_class]),
             np.log(unlisted / totals),
-            totals / totals.sum(),
+            totals,
             np.log(spelling / spelling.sum()),
+            tail,
         )
 
+    @property
+    def class_shares(self) -> np.ndarray:
+        return self.class_totals / self.class_totals.sum()
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
     def ranks(self, tokens: Tokens) -> np.ndarray:
-        """Each token's place in the list, or -1."""
+        """Each token's place in the head, or -1."""
         return self._index.get_indexer(tokens.hashes())
 
     def log_probabilities(self, tokens: Tokens, ranks: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each token, given its class."""
+        """The log-probability of each token given its class, with all tokens beyond the head spelled out."""
         found = np.zeros(len(ranks))
         found[ranks >= 0] = self.within_class[ranks[ranks >= 0]]
         rare = np.flatnonzero(ranks < 0)
@@ -153,7 +177,7 @@ class _Stream(NamedTuple):
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size is fixed by its parameters, whatever the size of the corpus."""
+    """A trained model. What tasks hold of it is bounded, while its vocabulary's tail grows with the corpus."""
 
     network: WindowNetwork
     vocabulary: Vocabulary
@@ -161,14 +185,16 @@ class MaskedModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, network: WindowNetwork = WindowNetwork(), vocabulary_size: int = VOCABULARY_SIZE
+        cls, docs: DataFrame, network: WindowNetwork = WindowNetwork(), head_size: int = HEAD_SIZE
     ) -> "MaskedModel":
         """Count all tokens of all rows' ``text``, then train on each of them once.
 
         In each stage every task trains its own copy, and Spark averages the copies by the tokens they saw.
         The weights therefore depend a little on how the rows are partitioned.
         """
-        vocabulary = Vocabulary.count(docs.selectExpr(TEXT), network.classes, vocabulary_size)
+        # The network knows the most frequent tokens by their rank, so the head has to hold those.
+        head_size = max(head_size, network.symbols // 2, network.classes // 2)
+        vocabulary = Vocabulary.count(docs.selectExpr(TEXT), network.classes, head_size)
         model = cls(network, vocabulary, network.initial_weights(vocabulary.class_shares))
         for shares, rate in _STAGES:
             own = docs.where(f"pmod(xxhash64(text), 16) BETWEEN {shares[0]} AND {shares[-1]}")
@@ -184,8 +210,11 @@ class MaskedModel:
         targets[places] = _own_or_shared(ranks, endings, network.classes)
         return _Stream(symbols, targets, network.radius)
 
+    def _broadcast_without_tail(self, spark: SparkSession) -> Broadcast:
+        return spark.sparkContext.broadcast(replace(self, vocabulary=replace(self.vocabulary, tail=None)))
+
     def _trained_on(self, texts: DataFrame, rate: float) -> "MaskedModel":
-        shared = texts.sparkSession.sparkContext.broadcast(self)
+        shared = self._broadcast_without_tail(texts.sparkSession)
 
         def descend(batches: Batches) -> Iterator[Columns]:
             model, seen = shared.value, 0
@@ -206,15 +235,39 @@ class MaskedModel:
         weights[places] = means
         return replace(self, weights=weights)
 
-    def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The conditional log-probability of every token of the texts, and how many tokens each text has."""
-        tokens = Tokens.of(texts)
+    def _head_scores(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, Columns]:
+        """Each token's score without the tail, the places of those beyond the head, and their ``_LOOKUP`` fields."""
         ranks = self.vocabulary.ranks(tokens)
         stream = self._stream(tokens, ranks)
         of_class = np.concatenate([self.network.log_probabilities(self.weights, *step) for step in stream.steps()])
         places = np.flatnonzero(stream.targets != NO_TARGET)
-        within_class = self.vocabulary.log_probabilities(tokens, ranks, stream.targets[places])
-        return of_class[places] + within_class, tokens.per_text
+        classes = stream.targets[places]
+        within_class = self.vocabulary.log_probabilities(tokens, ranks, classes)
+        rare = np.flatnonzero(ranks < 0)
+        beyond = tokens._replace(starts=tokens.starts[rare], ends=tokens.ends[rare])
+        assumed = within_class[rare] + np.log(self.vocabulary.class_totals)[classes[rare]]
+        lookups = {"token": beyond.hashes(), "ending": beyond.endings(), "assumed": assumed}
+        return of_class[places] + within_class, rare, lookups
+
+    def _tail_gains(self, lookups: DataFrame, key: str) -> DataFrame:
+        """For each key, the ``gain`` of scoring those of its tokens that are in the tail by their counts."""
+        found = lookups.join(self.vocabulary.tail, ["token", "ending"], "left")
+        # Decimals add up alike in any order, so equal texts gain exactly the same.
+        gain = "CAST(nvl(ln(count) - assumed, 0) AS decimal(24, 12))"
+        return found.groupBy(key).agg(*sql.named(gain=f"double(sum({gain}))"))
+
+    def token_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The conditional log-probability of every token of the texts, and how many tokens each text has.
+
+        Looking tokens up in the tail takes a Spark job, so this is not for use in tasks.
+        """
+        tokens, tail = Tokens.of(texts), self.vocabulary.tail
+        scores, rare, lookups = self._head_scores(tokens)
+        if tail is not None and len(rare):
+            wanted = tail.sparkSession.createDataFrame(pa.table({"place": rare, **lookups}))
+            places, gains = _columns(self._tail_gains(wanted, "place"))
+            scores[places] += gains
+        return scores, tokens.per_text
 
 
 def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -224,14 +277,23 @@ def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     log-likelihood of 0 and a null perplexity. Repeated rows and null ids are scored like any other,
     other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, has_tail = model._broadcast_without_tail(docs.sparkSession), model.vocabulary.tail is not None
 
     def score(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            scores, counts = shared.value.token_scores(batch["text"])
+            tokens = Tokens.of(batch["text"])
+            scores, rare, lookups = shared.value._head_scores(tokens)
+            counts, fields = tokens.per_text, pa.record_batch(lookups).to_struct_array()
             sums = np.bincount(owners(counts), scores, len(counts)).astype(np.float64)
-            yield {"doc_id": batch["doc_id"], "n_tokens": counts, "pseudo_log_likelihood": sums}
+            per_text = pa.ListArray.from_arrays(np.searchsorted(rare, offsets_of(counts)), fields)
+            yield {"doc_id": batch["doc_id"], "n_tokens": counts, "score": sums, "lookups": per_text}
 
-    columns = "doc_id bigint, n_tokens bigint, pseudo_log_likelihood double"
+    columns = f"doc_id bigint, n_tokens bigint, score double, lookups array<{_LOOKUP}>"
     scored = map_batches(docs.selectExpr(DOC_ID, TEXT), score, columns)
+    if has_tail:
+        # Once written, the serials tell rows apart whatever their ids, also when a later task runs again.
+        scored = materialize(scored.selectExpr("*", "monotonically_increasing_id() AS serial"), "head-scores")
+        gains = model._tail_gains(scored.selectExpr("serial", "inline(lookups)"), "serial")
+        scored = scored.join(gains, "serial", "left").selectExpr("doc_id", "n_tokens", "score + nvl(gain, 0) AS score")
+    scored = scored.selectExpr("doc_id", "n_tokens", "score AS pseudo_log_likelihood")
     return scored.selectExpr("*", "exp(-try_divide(pseudo_log_likelihood, n_tokens)) AS pseudo_perplexity")

@@ -9,7 +9,7 @@ import pytest
 
 from crawlweave.llm.lm_scoring import MaskedModel, Vocabulary, pseudo_likelihoods
 from crawlweave.llm.window_network import NO_TARGET, WindowNetwork
-from tests.llm.corpus import in_order, odd_documents, table
+from tests.llm.corpus import in_order, odd_documents, prose, table
 
 WORDS = [f"{kind}{number}" for kind in ("left", "middle", "right") for number in range(6)]
 
@@ -79,6 +79,27 @@ def test_a_small_vocabulary_leaves_the_other_tokens_their_share(spark):
     assert np.exp(vocabulary.spelling).sum() == pytest.approx(1)
 
 
+def test_repeated_tokens_are_scored_by_their_counts_however_many_there_are(spark):
+    text = "array_join(transform(sequence(1000 * id, 1000 * id + 999), n -> concat('w', n, 'ing')), ' ') AS text"
+    words = spark.range(100, 610, numPartitions=2).selectExpr(text)
+    trained = MaskedModel.train(words.union(words).union(spark.sql("SELECT 'w123456ing'")))
+    # The same bytes and ending: seen three times, twice and never.
+    rows = [(1, "w123456ing"), (2, "w213456ing"), (3, "w654321ing")]
+    thrice, twice, never = (row[2] for row in sorted(pseudo_likelihoods(table(spark, rows), trained).collect()))
+    assert twice > never + 10 and thrice > never + 10
+    assert len(trained.vocabulary.tokens) + trained.vocabulary.tail.count() == 510_000
+
+
+def test_scores_do_not_depend_on_where_the_head_ends(spark):
+    docs = table(spark, odd_documents())
+    whole, split = MaskedModel.train(docs), MaskedModel.train(docs, WindowNetwork(), 1)
+    expected, found = (in_order(map(tuple, pseudo_likelihoods(docs, own).collect())) for own in (whole, split))
+    for row, wanted in zip(found, expected, strict=True):
+        assert row[:2] == wanted[:2] and row[2] == pytest.approx(wanted[2], rel=1e-6)
+    assert scores(split, prose("unseen", 500)) == pytest.approx(scores(whole, prose("unseen", 500)), rel=1e-6)
+    assert whole.vocabulary.tail is None and split.vocabulary.tail.count() > 1000
+
+
 def test_no_rows(spark):
     untrained = MaskedModel.train(table(spark, []))
     assert pseudo_likelihoods(table(spark, []), untrained).isEmpty()
