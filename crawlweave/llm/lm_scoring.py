@@ -1,9 +1,10 @@
 """Scoring documents by masked pseudo-likelihood, with a model trained on the whole corpus.
 
 Each token is masked in turn and predicted from both sides, and a document's score is the sum of those
-log-probabilities. The prediction is factored: a window network gives the token's *class*, and corpus
-counts give the token within its class. The most frequent tokens are classes of their own, and all
-others are grouped by their ending. A token that the corpus does not repeat is spelled out byte by byte.
+log-probabilities. The prediction is factored: a window network gives the token's *class* and then the *member*
+of that class, together its *target*, and corpus counts give the token within its target. The most frequent tokens
+are classes of their own, and all others are grouped by their ending. The most frequent of such a class are members
+of their own, and its others are grouped by a hash. A token that the corpus does not repeat is spelled out byte by byte.
 
 Every repeated token keeps its count. Tasks hold those of the most frequent ones, the *head*; the others,
 the *tail*, stay in a table that is joined. Where the head ends has no bearing on the scores.
@@ -60,6 +61,11 @@ class Tokens(NamedTuple):
         data, offsets = text_bytes(texts)
         return cls(data, *token_spans(_IN_WORD.take(data), offsets, _ALONE.take(data)))
 
+    def at(self, places: np.ndarray) -> "Tokens":
+        """The tokens at these ascending places."""
+        per_text = np.diff(np.searchsorted(places, offsets_of(self.per_text)))
+        return Tokens(self.data, self.starts[places], self.ends[places], per_text)
+
     def hashes(self) -> np.ndarray:
         return hash_spans(self.data, self.starts, self.ends).view(np.int64)
 
@@ -86,6 +92,23 @@ def _own_or_shared(ranks: np.ndarray, endings: np.ndarray, size: int) -> np.ndar
     return np.where((ranks >= 0) & (ranks < own), ranks, own + (endings * (size - own) >> 16))
 
 
+def _shared_targets(hashes: np.ndarray, endings: np.ndarray, classes: int, members: int) -> np.ndarray:
+    """The targets of tokens that are neither a class nor a member of their own."""
+    own = members // 2
+    return _own_or_shared(np.array(-1), endings, classes) + classes * (own + hashes % (members - own))
+
+
+def _head_targets(hashes: np.ndarray, endings: np.ndarray, classes: int, members: int) -> np.ndarray:
+    """The targets of tokens from the most frequent down. Only the first ``classes * members // 2`` can own one."""
+    targets, own = _shared_targets(hashes, endings, classes, members), classes // 2
+    targets[:own] = np.arange(min(own, len(targets)))
+    frequent = targets[own : classes * members // 2]
+    for shared in range(own, classes):
+        first = np.flatnonzero(frequent % classes == shared)[: members // 2]
+        frequent[first] = shared + classes * np.arange(len(first))
+    return targets
+
+
 def _columns(rows: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in rows.toArrow().columns]
 
@@ -104,61 +127,75 @@ class Vocabulary:
     """The head's tokens from the most frequent down, the tail, and the log-probabilities that come from counting."""
 
     tokens: np.ndarray
-    within_class: np.ndarray
-    unlisted_within_class: np.ndarray
-    class_totals: np.ndarray
+    head_targets: np.ndarray
+    within_target: np.ndarray
+    unlisted_within_target: np.ndarray
+    target_totals: np.ndarray
+    classes: int
+    members: int
     # One entry per byte, and a last one for the end of a token.
     spelling: np.ndarray
     # The (token, ending, count) of all repeated tokens beyond the head, if there are any.
     tail: DataFrame | None
 
     @classmethod
-    def count(cls, texts: DataFrame, classes: int, size: int) -> "Vocabulary":
+    def count(cls, texts: DataFrame, classes: int, size: int, members: int = 1) -> "Vocabulary":
         """Count every token of every text. Of the repeated ones, the ``size`` most frequent make the head."""
+        buckets, targets = members - members // 2, classes * members
         partial = map_batches(texts, _count_tokens, "token bigint, ending bigint, count bigint")
         with staged(partial.groupBy("token", "ending").agg(*sql.named(count="sum(count)")), "token-counts") as counted:
             seen = counted.where(f"ending <> {_BYTES}")
             tokens, endings, counts = _most_frequent(seen.where("count > 1"), size)
             rest = seen.where(f"(-count, token) > ({-counts[-1]}L, {tokens[-1]}L)") if len(tokens) else seen
-            by_ending = rest.groupBy("ending").agg(*sql.named(once="count_if(count = 1)", total="sum(count)"))
-            rest_endings, once, rest_counts = _columns(by_ending)
+            by_target = rest.groupBy("ending", *sql.named(bucket=f"pmod(token, {buckets})"))
+            sums = by_target.agg(*sql.named(once="count_if(count = 1)", total="sum(count)"))
+            rest_endings, rest_buckets, once, rest_counts = _columns(sums)
             tail = materialize(rest.where("count > 1"), "tail-counts") if (rest_counts > once).any() else None
             spelling = np.bincount(*_columns(counted.where(f"ending = {_BYTES}").drop("ending")), minlength=257)
 
-        own_class = _own_or_shared(np.arange(len(tokens)), endings, classes)
-        rest_class = _own_or_shared(np.array(-1), rest_endings, classes)
-        unlisted = np.bincount(rest_class, once, classes) + 1
-        totals = np.bincount(own_class, counts, classes) + np.bincount(rest_class, rest_counts, classes) + 1
+        of_head = _head_targets(tokens, endings, classes, members)
+        of_rest = _shared_targets(rest_buckets, rest_endings, classes, members)
+        unlisted = np.bincount(of_rest, once, targets) + 1 / members
+        totals = np.bincount(of_head, counts, targets) + np.bincount(of_rest, rest_counts, targets) + 1 / members
         spelling = np.append(spelling[:256] + 1, totals.sum())
         return cls(
             tokens,
-            np.log(counts / totals[own_class]),
-            np.log(unlisted / totals),
+            of_head,
+            np.log(counts / totals[of_head]),
+            # Only one spelling in ``buckets`` has a hash that fits a given target.
+            np.log(unlisted * buckets / totals),
             totals,
+            classes,
+            members,
             np.log(spelling / spelling.sum()),
             tail,
         )
 
     @property
     def class_shares(self) -> np.ndarray:
-        return self.class_totals / self.class_totals.sum()
+        return self.target_totals.reshape(self.members, self.classes).sum(axis=0) / self.target_totals.sum()
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
-    def ranks(self, tokens: Tokens) -> np.ndarray:
-        """Each token's place in the head, or -1."""
-        return self._index.get_indexer(tokens.hashes())
-
-    def log_probabilities(self, tokens: Tokens, ranks: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The log-probability of each token given its class, with all tokens beyond the head spelled out."""
+    def look_up(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's place in the head, or -1, and its target."""
+        hashes = tokens.hashes()
+        ranks = self._index.get_indexer(hashes)
+        targets, rare = np.empty_like(ranks), np.flatnonzero(ranks < 0)
+        targets[ranks >= 0] = self.head_targets[ranks[ranks >= 0]]
+        targets[rare] = _shared_targets(hashes[rare], tokens.at(rare).endings(), self.classes, self.members)
+        return ranks, targets
+
+    def log_probabilities(self, tokens: Tokens, ranks: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log-probability of each token given its target, with all tokens beyond the head spelled out."""
         found = np.zeros(len(ranks))
-        found[ranks >= 0] = self.within_class[ranks[ranks >= 0]]
+        found[ranks >= 0] = self.within_target[ranks[ranks >= 0]]
         rare = np.flatnonzero(ranks < 0)
         lengths = tokens.ends[rare] - tokens.starts[rare]
         spelled = np.bincount(owners(lengths), self.spelling[tokens.data[spans(tokens.starts[rare], lengths)]])
-        found[rare] = self.unlisted_within_class[classes[rare]] + spelled + self.spelling[-1]
+        found[rare] = self.unlisted_within_target[targets[rare]] + spelled + self.spelling[-1]
         return found
 
 
@@ -193,21 +230,21 @@ class MaskedModel:
         The weights therefore depend a little on how the rows are partitioned.
         """
         # The network knows the most frequent tokens by their rank, so the head has to hold those.
-        head_size = max(head_size, network.symbols // 2, network.classes // 2)
-        vocabulary = Vocabulary.count(docs.selectExpr(TEXT), network.classes, head_size)
-        model = cls(network, vocabulary, network.initial_weights(vocabulary.class_shares))
+        head_size = max(head_size, network.symbols // 2, network.classes * network.members // 2)
+        vocabulary = Vocabulary.count(docs.selectExpr(TEXT), network.classes, head_size, network.members)
+        model = cls(network, vocabulary, network.initial_weights(vocabulary.class_shares, vocabulary.target_totals))
         for shares, rate in _STAGES:
             own = docs.where(f"pmod(xxhash64(text), 16) BETWEEN {shares[0]} AND {shares[-1]}")
             model = model._trained_on(own.selectExpr(TEXT), rate)
         return model
 
-    def _stream(self, tokens: Tokens, ranks: np.ndarray) -> _Stream:
+    def _stream(self, tokens: Tokens, ranks: np.ndarray, token_targets: np.ndarray) -> _Stream:
         network, endings = self.network, tokens.endings()
         firsts = offsets_of(tokens.per_text + network.radius)
         places = spans(firsts[:-1], tokens.per_text)
         symbols, targets = np.zeros(firsts[-1] + 2 * network.radius, np.int64), np.full(firsts[-1], NO_TARGET)
         symbols[places + network.radius] = 1 + _own_or_shared(ranks, endings, network.symbols - 1)
-        targets[places] = _own_or_shared(ranks, endings, network.classes)
+        targets[places] = token_targets
         return _Stream(symbols, targets, network.radius)
 
     def _broadcast_without_tail(self, spark: SparkSession) -> Broadcast:
@@ -222,7 +259,7 @@ class MaskedModel:
             for batch in slices(batches, "text", _SLICE_BYTES):
                 tokens = Tokens.of(batch["text"])
                 seen += len(tokens.starts)
-                for step in model._stream(tokens, model.vocabulary.ranks(tokens)).steps():
+                for step in model._stream(tokens, *model.vocabulary.look_up(tokens)).steps():
                     descent.step(model.network.gradient(descent.weights, *step))
             if seen:
                 yield {"seen": [seen], "weights": [descent.weights]}
@@ -237,17 +274,15 @@ class MaskedModel:
 
     def _head_scores(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, Columns]:
         """Each token's score without the tail, the places of those beyond the head, and their ``_LOOKUP`` fields."""
-        ranks = self.vocabulary.ranks(tokens)
-        stream = self._stream(tokens, ranks)
-        of_class = np.concatenate([self.network.log_probabilities(self.weights, *step) for step in stream.steps()])
+        ranks, targets = self.vocabulary.look_up(tokens)
+        stream = self._stream(tokens, ranks, targets)
+        of_target = np.concatenate([self.network.log_probabilities(self.weights, *step) for step in stream.steps()])
         places = np.flatnonzero(stream.targets != NO_TARGET)
-        classes = stream.targets[places]
-        within_class = self.vocabulary.log_probabilities(tokens, ranks, classes)
-        rare = np.flatnonzero(ranks < 0)
-        beyond = tokens._replace(starts=tokens.starts[rare], ends=tokens.ends[rare])
-        assumed = within_class[rare] + np.log(self.vocabulary.class_totals)[classes[rare]]
+        within_target = self.vocabulary.log_probabilities(tokens, ranks, targets)
+        beyond = tokens.at(rare := np.flatnonzero(ranks < 0))
+        assumed = within_target[rare] + np.log(self.vocabulary.target_totals)[targets[rare]]
         lookups = {"token": beyond.hashes(), "ending": beyond.endings(), "assumed": assumed}
-        return of_class[places] + within_class, rare, lookups
+        return of_target[places] + within_target, rare, lookups
 
     def _tail_gains(self, lookups: DataFrame, key: str) -> DataFrame:
         """For each key, the ``gain`` of scoring those of its tokens that are in the tail by their counts."""

@@ -1,7 +1,8 @@
-"""A small network that predicts the class of a masked token from the symbols on both sides of it.
+"""A small network that predicts a masked token from the symbols on both sides of it.
 
-The symbols' embeddings are laid side by side and pass through one hidden layer into a softmax. Arrays
-hold one column per token, which keeps every step a contiguous operation.
+The symbols' embeddings are laid side by side and pass through one hidden layer into a softmax over classes.
+Each class in the upper half is shared, and has a second softmax over its members. A target is
+``class + classes * member``. Arrays hold one column per token, which keeps every step a contiguous operation.
 """
 
 import math
@@ -14,6 +15,19 @@ import numpy as np
 NO_TARGET = -1
 
 
+def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of the chosen row in each column. The logits are overwritten."""
+    return logits[chosen, np.arange(len(chosen))] - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
+def _softmax_errors(logits: np.ndarray, chosen: np.ndarray, counted: np.ndarray | bool = True) -> np.ndarray:
+    """The probabilities less 1 in the chosen rows, in place of the logits; 0 in columns that are not counted."""
+    np.exp(logits, out=logits)
+    logits *= counted / logits.sum(axis=0)
+    logits[chosen, np.arange(len(chosen))] -= counted
+    return logits
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """The network's sizes. Its weights are one flat vector, so that Spark can average them.
@@ -23,9 +37,10 @@ class WindowNetwork:
 
     radius: int = 2
     symbols: int = 2048
-    classes: int = 48
-    embedding: int = 12
-    hidden: int = 24
+    classes: int = 64
+    embedding: int = 16
+    hidden: int = 32
+    members: int = 32
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
@@ -35,24 +50,30 @@ class WindowNetwork:
             (self.hidden, 1),
             (self.classes, self.hidden),
             (self.classes, 1),
+            # One layer for each shared class, with its biases in the last column.
+            (self.classes - self.classes // 2, self.members, self.hidden + 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         bounds = pairwise(accumulate(map(math.prod, self._shapes), initial=0))
         return [weights[start:end].reshape(shape) for (start, end), shape in zip(bounds, self._shapes)]
 
-    def initial_weights(self, class_shares: np.ndarray) -> np.ndarray:
-        """Weights that start out predicting about each class's share of the corpus."""
+    def initial_weights(self, class_shares: np.ndarray, target_totals: np.ndarray | None = None) -> np.ndarray:
+        """Weights that start out predicting about each class's share of the corpus, and each member's of its class."""
         size = sum(map(math.prod, self._shapes))
         weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
-        self._layers(weights)[-1][:, 0] = np.log(class_shares)
+        *_, outer_bias, per_class = self._layers(weights)
+        outer_bias[:, 0] = np.log(class_shares)
+        if target_totals is not None:
+            totals = target_totals.reshape(self.members, self.classes)[:, self.classes // 2 :]
+            per_class[:, :, -1] = np.log(totals / totals.sum(axis=0)).T
         return weights
 
     def _neighbours(self, count: int) -> list[slice]:
         return [slice(shift, shift + count) for shift in range(2 * self.radius + 1) if shift != self.radius]
 
     def _forward(self, weights: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        embeddings, inner, inner_bias, outer, outer_bias = self._layers(weights)
+        embeddings, inner, inner_bias, outer, outer_bias, _ = self._layers(weights)
         embedded = embeddings.take(symbols, axis=1)
         context = np.concatenate([embedded[:, side] for side in self._neighbours(len(symbols) - 2 * self.radius)])
         hidden = inner @ context
@@ -63,27 +84,58 @@ class WindowNetwork:
         logits -= logits.max(axis=0)
         return context, hidden, logits
 
+    def _by_shared_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """The places of the targets in shared classes, class by class, and each class's part of those places."""
+        classes = np.where(targets == NO_TARGET, NO_TARGET, targets % self.classes).astype(np.int16)
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(self.classes // 2, self.classes + 1))
+        return order[bounds[0] :], [slice(*pair) for pair in pairwise((bounds - bounds[0]).tolist())]
+
+    def _forward_members(
+        self, per_class: np.ndarray, hidden: np.ndarray, places: np.ndarray, parts: list[slice]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        inputs = np.ones((self.hidden + 1, len(places)), hidden.dtype)
+        hidden.take(places, axis=1, out=inputs[:-1], mode="clip")
+        logits = np.empty((self.members, len(places)), hidden.dtype)
+        for layer, part in zip(per_class, parts):
+            np.matmul(layer, inputs[:, part], out=logits[:, part])
+        logits -= logits.max(axis=0)
+        return inputs, logits
+
     def log_probabilities(self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        logits = self._forward(weights, symbols)[-1]
-        return logits[targets, np.arange(len(targets))] - np.log(np.exp(logits, out=logits).sum(axis=0))
+        _, hidden, logits = self._forward(weights, symbols)
+        found = _log_softmax_at(logits, targets % self.classes)
+        places, parts = self._by_shared_class(targets)
+        _, logits = self._forward_members(self._layers(weights)[-1], hidden, places, parts)
+        found[places] += _log_softmax_at(logits, targets[places] // self.classes)
+        return found
 
     def gradient(self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the negated sum of the targets' log-probabilities."""
-        _, inner, _, outer, _ = self._layers(weights)
-        context, hidden, errors = self._forward(weights, symbols)
-        np.exp(errors, out=errors)
-        is_token = targets != NO_TARGET
-        errors *= is_token / errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] -= is_token
+        _, inner, _, outer, _, per_class = self._layers(weights)
+        context, hidden, logits = self._forward(weights, symbols)
+        errors = _softmax_errors(logits, targets % self.classes, targets != NO_TARGET)
+
+        places, parts = self._by_shared_class(targets)
+        inputs, logits = self._forward_members(per_class, hidden, places, parts)
+        member_errors = _softmax_errors(logits, targets[places] // self.classes)
+        # The extra column stays zero, for the targets that are in no shared class.
+        at_inputs, at_per_class = np.zeros((self.hidden, len(places) + 1), weights.dtype), np.empty_like(per_class)
+        for layer, at_layer, part in zip(per_class, at_per_class, parts):
+            np.matmul(member_errors[:, part], inputs[:, part].T, out=at_layer)
+            np.matmul(layer[:, :-1].T, member_errors[:, part], out=at_inputs[:, part])
+        columns = np.full(len(targets), len(places))
+        columns[places] = np.arange(len(places))
 
         at_hidden = outer.T @ errors
+        at_hidden += at_inputs.take(columns, axis=1)
         at_hidden *= hidden > 0
         at_symbols = np.zeros((self.embedding, len(symbols)), weights.dtype)
         for side, part in zip(self._neighbours(len(targets)), np.split(inner.T @ at_hidden, 2 * self.radius)):
             at_symbols[:, side] += part
         at_embeddings = [np.bincount(symbols, row, self.symbols) for row in at_symbols]
         at_layers = [at_hidden @ context.T, at_hidden.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)]
-        return np.concatenate([*at_embeddings, *at_layers], axis=None, dtype=weights.dtype)
+        return np.concatenate([*at_embeddings, *at_layers, at_per_class], axis=None, dtype=weights.dtype)
 
 
 class Adam:

@@ -41,6 +41,32 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(weights, symbols, targets) == pytest.approx(slopes, abs=1e-4)
 
 
+def test_all_targets_sum_to_one_and_the_members_have_the_right_gradient():
+    network, chance = WindowNetwork(2, 7, 4, 3, 4, members=3), np.random.default_rng(2)
+    weights, symbols = chance.normal(size=len(network.initial_weights(np.full(4, 0.25)))), chance.integers(0, 7, 12)
+    targets = np.array([0, 1, 2, 3, 6, 7, 10, 11])
+    each = [network.log_probabilities(weights, symbols[:5], target) for target in targets[:, None]]
+    assert np.exp(each).sum() == pytest.approx(1)
+
+    def loss(at: np.ndarray) -> float:
+        return -network.log_probabilities(at, symbols, targets).sum()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert network.gradient(weights, symbols, targets) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_context_chooses_between_less_frequent_words_with_the_same_ending(spark):
+    def text(seed: int) -> str:
+        # A made-up language whose 40 most frequent words take all the classes that are not shared.
+        phrases = random.Random(seed).choices(["birds singing songs", "cooks baking bread"], k=10)
+        return " ".join(" ".join(f"common{number}" for number in range(40)) + f" {phrase}" for phrase in phrases)
+
+    trained = MaskedModel.train(table(spark, [(seed, text(seed)) for seed in range(3000)]))
+    for frame, words in (("birds {} songs", ("singing", "baking")), ("cooks {} bread", ("baking", "singing"))):
+        fitting, wrong = (scores(trained, f"common39 {frame.format(word)} common0")[2] for word in words)
+        assert fitting > wrong + 2
+
+
 def test_the_probabilities_of_a_masked_place_sum_to_one(model):
     chances = {word: math.exp(scores(model, f"right1 . left2 {word} right2 .")[3]) for word in [*WORDS, "."]}
     assert 0.95 < sum(chances.values()) <= 1
