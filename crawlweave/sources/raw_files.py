@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from crawlweave.functions import sql
+from crawlweave.functions import json_values, sql
 from crawlweave.session import configure, ship_library
 from crawlweave.sources.json_spans import after_blanks, members, value_end
 
@@ -48,7 +48,9 @@ def split_file(content: str) -> tuple[str, list[str], int]:
     return shape, posts, len(listed) - len(posts)
 
 
-def _outline(post: str) -> tuple[str | None, int]:
+def _outline(post: str) -> tuple[str | None, int | None]:
+    if not post:
+        return None, None
     values = {key: post[start:end] for key, start, end in members(post, 0)[0]}
     names = (json.loads(values[key]) for key in ("post_id", "id") if values.get(key, "").startswith('"'))
     # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
@@ -78,5 +80,15 @@ def file_posts(files: DataFrame) -> DataFrame:
 
 
 def outline_posts(posts: DataFrame) -> DataFrame:
-    """Add to ``file_posts`` the post_ref, its post_id or else its id, and the key_count."""
-    return _with_fields(posts, "payload", _outline, _OUTLINE)
+    """Add to ``file_posts`` the post_ref, its post_id or else its id, and the key_count.
+
+    Python sees only the texts of the posts that are beyond the limits of Spark's parser.
+    """
+    name = json_values.filled_text("post['post_id']", "post['id']")
+    entries = json_values.entries("try_parse_json(payload)")
+    outline = sql.let("post", entries, f"if(post IS NULL, NULL, {sql.struct(post_ref=name, key_count='size(post)')})")
+    parsed = posts.selectExpr("*", f"{outline} AS _outline")
+    marked = parsed.selectExpr("*", "if(_outline IS NULL, payload, NULL) AS _rejected")
+    return _with_fields(marked, "_rejected", _outline, _OUTLINE).selectExpr(
+        *map(sql.identifier, posts.columns), *(f"coalesce(_outline.{key}, {key}) AS {key}" for key in _OUTLINE.names)
+    )

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from crawlweave.plans import crawl_loader, ingest, intake
+from crawlweave.sources import raw_files
 from crawlweave.sources.raw_files import split_file
 from tests import by_hand
 from tests.odd_rows import crawl_event
@@ -49,6 +50,23 @@ def test_posts_come_back_as_written(spark, tmp_path):
     assert all(row["payload"] == post for row, post in zip(found, posts))
 
 
+def test_python_outlines_only_the_posts_that_spark_rejects(spark, tmp_path, monkeypatch):
+    # Made-up posts with repeated, empty, mistyped and oddly spelled keys and ids.
+    posts = [
+        "{}",
+        '{"id": "a", "id": "b", "ID": "c", "x": null}',
+        '{"post_id": "", "id": "a"}',
+        '{"post_id": "p", "id": "a", "x": {"id": "b"}}',
+        '{"post_id": "p", "post_id": null, "id": 7}',
+        r'{"id": "half \ud83d whole 😀", "\ud800": 1, "\ud801": 2, "?": 3, "": 4}',
+        EXTREME,
+    ]
+    expected = [*map(raw_files._outline, posts), ("from Python", -1)]
+    monkeypatch.setattr(raw_files, "_outline", lambda post: ("from Python", -1) if post else (None, None))
+    found = intake.unpack_raw_files(spark, _one_file(tmp_path, [*posts, OVERSIZED[1]])).orderBy("position")
+    assert [(row.post_ref, row.key_count) for row in found.collect()] == expected
+
+
 def test_a_large_file_is_mapped_by_several_tasks_and_an_oversized_post_is_set_aside(
     spark, tmp_path, out_dir, monkeypatch
 ):
