@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.llm.decontamination import benchmark_overlap
+from crawlweave.llm.embedding_dedup import near_duplicate_vectors
 from crawlweave.llm.exact_dedup import exact_duplicates
 from crawlweave.llm.language_id import LanguageProfiles, identify_languages
 from crawlweave.llm.lm_scoring import MaskedModel, pseudo_likelihoods
@@ -53,6 +54,25 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
 FROM split LEFT JOIN hits USING (row_no) WHERE NOT is_item
 """
 
+# What ``find_similar_vectors`` returns, for DuckDB: every two vectors of a label are compared.
+SIMILAR_VECTORS_SQL = """
+WITH RECURSIVE comparable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS parts FROM embeddings
+    WHERE len([part FOR part IN embedding IF isfinite(part)]) = len(embedding)
+        AND len([part FOR part IN embedding IF part <> 0]) > 0
+), links AS MATERIALIZED (
+    SELECT one.vec_id, other.vec_id AS neighbour
+    FROM comparable one JOIN comparable other ON one.label = other.label AND one.vec_id <> other.vec_id
+    WHERE CASE WHEN len(one.parts) = len(other.parts) THEN list_cosine_similarity(one.parts, other.parts) >= 0.98 END
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT neighbour, other FROM reached JOIN links USING (vec_id) WHERE other < neighbour
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ in white space at most, and say which one of each group stays."""
@@ -85,6 +105,11 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_whole_table(spark, data_dir, "documents"))
 
 
+def find_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of a label whose cosine is 0.98 or more, and say which one of each component stays."""
+    return near_duplicate_vectors(read_whole_table(spark, data_dir, "embeddings"))
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in a passage of a benchmark item."""
     docs, benchmark = (read_whole_table(spark, data_dir, name) for name in ("documents", "benchmark"))
