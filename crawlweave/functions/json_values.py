@@ -2,8 +2,13 @@
 
 A value is *missing*, and reads as null, when it is absent, JSON null or of another type than the
 one asked for: the number 7 is not text, and the text "true" is not a flag.
+
+A number or a nesting that is too much for a VARIANT is held *verbatim*: as binary, which JSON does not
+have, made of a mark and the source text. ``as_written`` puts that text back into serialised JSON.
 """
 
+import base64
+import secrets
 from collections.abc import Iterable
 
 from crawlweave.functions import sql
@@ -11,12 +16,25 @@ from crawlweave.functions import sql
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _END_MARKER = "crawlweave_reached_the_end"
 
+# What Spark's parser would change: a number with more digits than a decimal or a double holds, or with a huge
+# exponent; and a key that spells a surrogate, since lone ones all become '?' and so make different keys equal.
+_LONG_NUMBER = r"\s*+-?+(?:[0-9.]{39}|[0-9.]{19,}+[eE]|[0-9.]++[eE][+-]?+[0-9]{3})"
+_SURROGATE_IN_KEY = r"""u[dD][89a-fA-F](?:[^"\\]++|\\(?!u[dD]).)*+"\s*+:"""
+_AT_RISK = rf"[:,\[\\](?:{_LONG_NUMBER}|{_SURROGATE_IN_KEY})"
+
+# Drawn anew by each process, so that no input can pass itself off as a verbatim value. It fills whole base64 groups.
+VERBATIM_MARK = secrets.token_hex(12)
+_SERIALISED_MARK = sql.literal('"' + base64.b64encode(VERBATIM_MARK.encode()).decode())
+
 FIRST_ELEMENT = "[0]"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def parse(text: str, shape: str = "variant") -> str:
-    """Parse text that is one complete strict JSON value of the given shape; else null."""
+    """Parse text that is one complete strict JSON value of the given shape; else null.
+
+    It is also null beyond the limits of Spark's parser. ``sources.json_documents.with_parsed`` has no such limits.
+    """
     # Spark's parsers ignore whatever follows the first value, and resume after some errors. So the
     # text is followed by a marker, which must be the very next thing that a clean parse finds.
     wrapped = f"""concat('{{"pair":{{"value":', {text}, ',"{_END_MARKER}":null}}}}')"""
@@ -25,8 +43,28 @@ def parse(text: str, shape: str = "variant") -> str:
     return sql.let("parsed", parsed, f"if({is_whole}, parsed.pair['value'], NULL)")
 
 
-def is_json(text: str) -> str:
-    return f"{parse(text)} IS NOT NULL"
+def unless_at_risk(text: str) -> str:
+    """The JSON text, or null if it may have a number or key that parsing would change."""
+    return f"if({text} RLIKE {sql.literal(_AT_RISK)}, NULL, {text})"
+
+
+def verbatim(text: str) -> str:
+    """Valid JSON text as a value, without parsing it."""
+    return f"cast(binary(concat('{VERBATIM_MARK}', {text})) AS variant)"
+
+
+def as_written(serialised: str) -> str:
+    """Text made from JSON values, with the source text in place of every verbatim one."""
+    source = """string(unbase64(substring_index(piece, '"', 1)))"""
+    restored = f"""if(number = 0, piece, concat({source}, substring(piece, instr(piece, '"') + 1)))"""
+    pieces = f"transform(split(written, {_SERIALISED_MARK}), (piece, number) -> {restored})"
+    lone = f"replace(written, '{VERBATIM_MARK}')"
+    return sql.let("written", serialised, f"if(contains(written, {_SERIALISED_MARK}), concat_ws('', {pieces}), {lone})")
+
+
+def writes_json(expression: str) -> bool:
+    """Whether an expression uses ``as_written``."""
+    return _SERIALISED_MARK in expression
 
 
 def serialize(value: str) -> str:
@@ -64,7 +102,7 @@ def is_text(value: str) -> str:
 
 
 def is_number(value: str) -> str:
-    return f"substring(schema_of_variant({value}), 1, 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"
+    return f"substring(schema_of_variant({value}), 1, 6) IN ('BIGINT', 'DECIMA', 'DOUBLE', 'BINARY')"
 
 
 def is_object(value: str) -> str:
@@ -98,7 +136,8 @@ def flag(value: str) -> str:
 
 
 def number(value: str) -> str:
-    return f"if({is_number(value)}, {convert(value, 'double')}, NULL)"
+    huge = f"try_cast(replace(string({value}), '{VERBATIM_MARK}') AS double)"
+    return f"if({is_number(value)}, coalesce({convert(value, 'double')}, {huge}), NULL)"
 
 
 def whole_number(value: str) -> str:
@@ -126,9 +165,9 @@ def objects(value: str, *keys: str) -> str:
 
 def texts(value: str) -> str:
     """An array's elements as text; those that are not text become JSON text."""
-    return f"transform({convert(value, 'array<string>')}, element -> coalesce(element, 'null'))"
+    return f"transform({convert(value, 'array<string>')}, element -> coalesce({as_written('element')}, 'null'))"
 
 
 def json_to_string(value: str) -> str:
     """Text as it is, other values as JSON text, and '' if absent or null."""
-    return f"coalesce(cast({value} AS string), '')"
+    return f"coalesce({as_written(f'cast({value} AS string)')}, '')"

@@ -32,9 +32,9 @@ def filled_text(*paths: str) -> str:
     return json_values.filled_text(*map(value, paths))
 
 
-def shape_for(expressions: Iterable[str]) -> str:
-    """The narrowest document type that serves the expressions."""
-    return json_values.object_shape(key.replace("``", "`") for key in _MENTIONED_KEY.findall(" ".join(expressions)))
+def keys_read_by(expressions: Iterable[str]) -> set[str]:
+    """The top-level keys that the expressions mention."""
+    return {key.replace("``", "`") for key in _MENTIONED_KEY.findall(" ".join(expressions))}
 
 
 POST_ID = by_platform(lambda platform: text(platform.id_key))

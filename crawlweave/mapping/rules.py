@@ -60,7 +60,7 @@ class Value(NamedTuple):
     def stored_as(self, field: Field) -> str:
         """The value for the field's column. Raw JSON must have that type, but what a rule gives is converted."""
         if field.target_type in ("JSON", "ARRAY<STRUCT>") and self.data_type != TEXT:
-            return f"nullif(to_json({self.as_json()}), 'null')"
+            return json_values.as_written(f"nullif(to_json({self.as_json()}), 'null')")
         if self.data_type in (JSON, field.spark_type):
             return self.read_as(field.spark_type)
         return json_values.convert(self.as_json(), field.spark_type)

@@ -71,7 +71,7 @@ def _named_after(suffix: str, *paths: str) -> str:
 
 def _metadata(**values: str) -> str:
     """A JSON object of the provider's own values, with null for those it left out."""
-    return json_values.serialize(sql.struct(**values))
+    return json_values.as_written(json_values.serialize(sql.struct(**values)))
 
 
 _TIKTOK_VIDEO = _metadata(

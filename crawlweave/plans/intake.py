@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlweave.functions import json_values, payload, sql, text, times
 from crawlweave.operators.grouping import by_summary_level
 from crawlweave.platforms import PLATFORMS, is_supported
+from crawlweave.session import materialize, run_together, staged
 from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import EVENT_FIELDS, decode_envelopes
-from crawlweave.sources.raw_files import file_posts, open_files, outline_posts, read_file_folder
+from crawlweave.sources.json_documents import with_parsed
+from crawlweave.sources.raw_files import file_posts, open_files, outline_posts, read_file_folder, read_files
 from crawlweave.sources.raw_posts import IS_OBJECT, open_payloads, supported_crawls, usable_posts
 from crawlweave.sources.tables import read_table
 
@@ -46,6 +48,34 @@ def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def salvage_broken_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rescue the whole posts of files that were cut off or hold several JSON documents, and list every file's posts.
+
+    ``salvaged/raw_files`` gets a valid file for each damaged one, with its posts unchanged and in order, ready
+    to be loaded. ``damaged_files`` keeps the original, and the number of characters before the place where reading
+    stopped. Nothing after that place counts, and neither does a post that was not finished.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    read = read_files(read_table(spark, data_dir, "raw_files")).drop("shape", "dropped_elements")
+    slim = read.selectExpr("* EXCEPT (content)", "if(damage = 'none', NULL, content) AS content")
+    with staged(slim, "files", partition_by=["damage"]) as files:
+        damaged = files.where("damage <> 'none'")
+        rescued = damaged.selectExpr("gcs_path", "written_at", "concat('[', array_join(posts, ','), ']') AS content")
+        posts = files.selectExpr("gcs_path", "damage", "posexplode_outer(posts) AS (position, payload)")
+        name = text.or_empty(payload.filled_text("post_id", "id"))
+        named = open_payloads(posts, [name]).selectExpr("gcs_path", "damage", "position", f"{name} AS name")
+        in_order = "sort_array(collect_list(if(position IS NULL, NULL, struct(position, name)))).name"
+        listed = named.groupBy("gcs_path", "damage").agg(*sql.named(post_count="count(position)", post_refs=in_order))
+        return run_together(
+            spark,
+            [
+                lambda: materialize(listed, "salvaged"),
+                lambda: warehouse.table("salvaged/raw_files").replace(rescued),
+                lambda: warehouse.table("damaged_files").replace(damaged.drop("posts")),
+            ],
+        )[0]
+
+
 def detect_post_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each record's platform from the keys it has, and flag records in another platform's crawl."""
     fits = {
@@ -68,16 +98,11 @@ def quarantine_raw_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     One pass writes ``screened_posts``, with a folder per reason and one for the kept records.
     ``screening_counts`` has the kept and dropped records of each crawl.
     """
-    defect = sql.first_match(
-        [
-            (IS_OBJECT, "NULL"),
-            (f"NOT {text.is_filled('payload')}", "'empty'"),
-            (json_values.is_json("payload"), "'not_object'"),
-        ],
-        "'invalid_json'",
-    )
+    defects = {"empty": f"NOT {text.is_filled('payload')}", "not_object": "other IS NOT NULL"}
+    defect = f"if({IS_OBJECT}, NULL, {sql.label(defects, 'invalid_json')})"
     unroutable = sql.label({"unknown_crawl": "is_supported IS NULL", "unsupported_platform": "NOT is_supported"})
-    records = open_payloads(read_table(spark, data_dir, "raw_posts"), []).select("*", *sql.named(defect=defect))
+    opened = open_payloads(read_table(spark, data_dir, "raw_posts"), [])
+    records = with_parsed(opened, "other", f"if({IS_OBJECT}, NULL, payload)").select("*", *sql.named(defect=defect))
     crawls = read_table(spark, data_dir, "crawls").select("crawl_id", *sql.named(is_supported=is_supported()))
     judged = records.join(crawls, "crawl_id", "left").select(
         "row_id", "crawl_id", *sql.named(reason=f"coalesce(defect, {unroutable}, 'none')"), "payload"

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.functions import json_values, lists, payload, sql, times
+from crawlweave.functions import lists, payload, sql, times
 from crawlweave.operators.graph import page_rank
 from crawlweave.operators.grouping import explode_records, latest_per_key, top_per_group
 from crawlweave.operators.joins import look_up
 from crawlweave.operators.ordering import medians, with_previous
 from crawlweave.platforms import FACEBOOK, TIKTOK, YOUTUBE
 from crawlweave.session import materialize
+from crawlweave.sources.json_documents import with_parsed
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import NEWEST_LAST, POST_KEY, newest_rows, stored_rows
 from crawlweave.sources.tables import read_table
@@ -37,9 +38,10 @@ def facebook_reaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the reactions to each competitor's facebook posts split by type, by each post's newest row."""
     rows = read_table(spark, data_dir, FACEBOOK.table)
     posts = latest_per_key(rows, ["post_id"], NEWEST_LAST, ["competitor", "reactions_by_type"])
-    listed = lists.parse_reaction_types(json_values.parse("reactions_by_type"))
+    listed = lists.parse_reaction_types("parsed")
     return (
-        posts.selectExpr("competitor", f"inline({listed}) AS (reaction_type, count)")
+        with_parsed(posts, "parsed", "reactions_by_type")
+        .selectExpr("competitor", f"inline({listed}) AS (reaction_type, count)")
         .where("count > 0")
         .groupBy("competitor", "reaction_type")
         .agg(*sql.named(reactions="sum(count)"))

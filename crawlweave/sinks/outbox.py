@@ -49,7 +49,7 @@ def messages(
             topic=topic_of(event_type),
             event_id=event_id,
             attributes="map(" + ", ".join(f"'{name}', {value}" for name, value in attributes.items()) + ")",
-            message=json_values.serialize(body),
+            message=json_values.as_written(json_values.serialize(body)),
         ),
     )
     return wrapped.select("*", *sql.named(data_size="bigint(octet_length(message))"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from crawlweave.functions import json_values, sql, text
+from crawlweave.sources.json_documents import with_parsed
 
 EVENT_FIELDS = ("crawl_id", "snapshot_id", "gcs_path", "platform", "competitor", "brand", "category")
 
@@ -41,18 +42,16 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
             "no_event_data": _has_no_key(json_values.entries(event_data)),
         }
     )
-    return (
-        envelopes.select("*", sql.once("_envelope", json_values.parse("body", _OBJECT)))
-        .select("*", *sql.named(_encoded=json_values.filled_text(json_values.member(message, "data"))))
-        .select("*", sql.once("event", json_values.parse(_from_base64("_encoded"), _OBJECT)))
-        .select(
-            *envelopes.columns,
-            "event",
-            *sql.named(
-                reject_reason=reject_reason,
-                message_id=json_values.text(json_values.member(message, "messageId")),
-                event_time=f"if(reject_reason IS NULL, {event_text('timestamp')}, NULL)",
-                **{name: json_values.text(json_values.member(event_data, name)) for name in EVENT_FIELDS},
-            ),
-        )
+    opened = with_parsed(envelopes, "_envelope", "body", _OBJECT)
+    encoded = opened.select("*", *sql.named(_encoded=json_values.filled_text(json_values.member(message, "data"))))
+    decoded = encoded.select("*", sql.once("_decoded", _from_base64("_encoded")))
+    return with_parsed(decoded, "event", "_decoded", _OBJECT, exact_numbers=True).select(
+        *envelopes.columns,
+        "event",
+        *sql.named(
+            reject_reason=reject_reason,
+            message_id=json_values.text(json_values.member(message, "messageId")),
+            event_time=f"if(reject_reason IS NULL, {event_text('timestamp')}, NULL)",
+            **{name: json_values.text(json_values.member(event_data, name)) for name in EVENT_FIELDS},
+        ),
     )

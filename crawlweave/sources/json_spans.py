@@ -5,9 +5,10 @@ Spark's own parser rejects a whole document for one value beyond its limits, and
 
 import json
 import re
-from typing import NamedTuple
+from collections.abc import Callable
 
 _BLANKS = re.compile(r"[ \t\n\r]*")
+_TOKEN = re.compile(r"""("(?:[^"\\]++|\\.)*+")\s*(:)?|[\[\]{}]|[^\s\[\]{},]++""")
 _CLOSERS = {"[": "]", "{": "}"}
 
 
@@ -19,25 +20,19 @@ def _refuse(constant: str) -> None:
 _decode = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse).raw_decode
 
 
-class Member(NamedTuple):
-    """A value in an object, or without a key in an array."""
-
-    key: str | None
-    start: int
-    end: int
-
-
 def after_blanks(text: str, place: int) -> int:
     return _BLANKS.match(text, place).end()
 
 
 def _past(text: str, place: int, mark: str) -> int:
     if not text.startswith(mark, place):
-        raise ValueError(f"expected {mark} at {place}")
+        raise json.JSONDecodeError(f"expected {mark}", text, place)
     return after_blanks(text, place + 1)
 
 
-def _member_start(text: str, place: int, closer: str, is_first: bool) -> tuple[str | None, int]:
+def _member_start(
+    text: str, place: int, closer: str, is_first: bool, on_key: Callable[[str], None] | None = None
+) -> tuple[str | None, int]:
     """The key of the member that comes next, and where its value starts."""
     if not is_first:
         place = _past(text, place, ",")
@@ -45,6 +40,8 @@ def _member_start(text: str, place: int, closer: str, is_first: bool) -> tuple[s
         return None, place
     _past(text, place, '"')
     key, place = _decode(text, place)
+    if on_key:
+        on_key(key)
     return key, _past(text, after_blanks(text, place), ":")
 
 
@@ -66,11 +63,45 @@ def value_end(text: str, place: int) -> int:
         _, place = _member_start(text, place, closers[-1], opens)
 
 
-def members(text: str, place: int) -> tuple[list[Member], int]:
-    """The members of the array or object that starts here, and where it ends."""
-    closer, found = _CLOSERS[text[place]], []
+def walk(
+    text: str, place: int, read: Callable[[str | None, int], int], on_key: Callable[[str], None] | None = None
+) -> int:
+    """Go through the array or object that starts here, and return where it ends.
+
+    ``read`` gets each member's key, None in an array, and the start of its value, and returns the value's end.
+    ``on_key`` hears of a key as soon as it is whole, whatever follows it.
+    """
+    closer, is_first = _CLOSERS[text[place]], True
     place += 1
     while not text.startswith(closer, place := after_blanks(text, place)):
-        key, start = _member_start(text, place, closer, not found)
-        found.append(Member(key, start, place := value_end(text, start)))
-    return found, place + 1
+        place, is_first = read(*_member_start(text, place, closer, is_first, on_key)), False
+    return place + 1
+
+
+def values_by_path(text: str) -> list[tuple[str, str]]:
+    """The dotted path and the text of each non-object value in a valid JSON object.
+
+    An array is one value. If its first element is an object, that one's paths follow under ``[0]``.
+    """
+    found, steps, frames, key, previous = [], [], [], "", ""
+    for token in _TOKEN.finditer(text):
+        mark = token[0][0]
+        if token[2]:
+            key = json.loads(token[1]).encode(errors="replace").decode()
+        elif mark in "]}":
+            start, counts = frames.pop()
+            if counts and mark == "]":
+                found.append(("".join(steps)[2:], text[start : token.end()]))
+            steps.pop()
+        else:
+            start, counts = frames[-1] if frames else (token.start(), True)
+            in_array = text[start] == "["
+            counts = counts and (not in_array or previous + mark == "[{")
+            step = "[0]" if in_array else f".{key}"
+            if mark in _CLOSERS:
+                frames.append((token.start(), counts))
+                steps.append(step)
+            elif counts:
+                found.append(("".join([*steps, step])[2:], token[1] or token[0]))
+        previous = mark
+    return found

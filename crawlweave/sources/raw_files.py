@@ -1,22 +1,29 @@
 """Whole crawl files, each one JSON document: a list of posts, an object that wraps one, or a single post."""
 
-import json
-from collections.abc import Callable
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from crawlweave.functions import json_values, sql
-from crawlweave.session import configure, ship_library
-from crawlweave.sources.json_spans import after_blanks, members, value_end
+from crawlweave.session import configure
+from crawlweave.sources.json_documents import read_in_two_tiers, with_parsed
+from crawlweave.sources.json_spans import after_blanks, value_end, walk
 
 # The keys under which an object may wrap the list of posts, in order of precedence.
 WRAPPER_KEYS = ("posts", "data")
 
-_OPENED = pa.struct({"shape": pa.string(), "posts": pa.list_(pa.string()), "dropped_elements": pa.int32()})
-_OUTLINE = pa.struct({"post_ref": pa.string(), "key_count": pa.int32()})
+_READING = "shape string, posts array<string>, dropped_elements int, damage string, stopped_at bigint"
+
+
+class Reading(NamedTuple):
+    """What a file holds. A damaged one has the shape 'invalid', and the posts that were whole when reading stopped."""
+
+    shape: str
+    posts: list[str]
+    dropped_elements: int
+    damage: str = "none"
+    stopped_at: int | None = None
 
 
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,50 +34,84 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_file(content: str) -> tuple[str, list[str], int]:
-    """A file's shape, its posts exactly as written, and the number of other elements beside them."""
-    start = after_blanks(content, 0)
-    opener = content[start : start + 1]
-    try:
-        listed, end = members(content, start) if opener in ("[", "{") else ([], value_end(content, start))
-    except ValueError:
-        return "invalid", [], 0
-    if after_blanks(content, end) < len(content):
-        return "invalid", [], 0
-    shape = "array" if opener == "[" else "scalar"
-    if opener == "{":
-        starts = {member.key: member.start for member in listed}
-        shape = next((key for key in WRAPPER_KEYS if key in starts), "single")
-        if shape == "single":
-            return shape, [content[start:end]], 0
-        listed = members(content, starts[shape])[0] if content[starts[shape]] == "[" else []
-    posts = [content[member.start : member.end] for member in listed if content[member.start] == "{"]
-    return shape, posts, len(listed) - len(posts)
-
-
-def _outline(post: str) -> tuple[str | None, int | None]:
-    if not post:
-        return None, None
-    values = {key: post[start:end] for key, start, end in members(post, 0)[0]}
-    names = (json.loads(values[key]) for key in ("post_id", "id") if values.get(key, "").startswith('"'))
-    # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-    return next((name.encode(errors="replace").decode() for name in names if name), None), len(values)
-
-
-def _with_fields(rows: DataFrame, column: str, describe: Callable[[str], tuple], fields: pa.StructType) -> DataFrame:
-    """Add the fields that a function makes of each text in a column."""
-    ship_library(rows.sparkSession)
+def _gather_lists(content: str, start: int, lists: dict[str, list[str]]) -> int:
+    """Read one value and return its end. ``lists`` gets the elements that may be posts, each as soon as it is whole."""
+
+    def read_list(name: str, place: int) -> int:
+        def read_element(_: None, first: int) -> int:
+            lists[name].append(content[first : (end := value_end(content, first))])
+            return end
+
+        return walk(content, place, read_element)
+
+    def begin_list(key: str) -> None:
+        if key in WRAPPER_KEYS:
+            lists[key] = []
+
+    def read_member(key: str, place: int) -> int:
+        return read_list(key, place) if key in lists and content.startswith("[", place) else value_end(content, place)
+
+    if content[start] == "[":
+        lists["array"] = []
+        return read_list("array", start)
+    return walk(content, start, read_member, begin_list) if content[start] == "{" else value_end(content, start)
+
+
+def split_file(content: str) -> Reading:
+    """Read objects and arrays from the start, up to the end, a syntax error or anything else. Posts stay as written."""
+    place, shapes, elements = after_blanks(content, 0), [], []
+    damage = "concatenated" if place < len(content) else "empty"
+    while place < len(content) and damage != "broken":
+        start, lists = place, {}
+        try:
+            if shapes and (content[start] not in "[{" or shapes == ["scalar"]):
+                raise ValueError("only objects and arrays follow one another")
+            place = after_blanks(content, end := _gather_lists(content, start, lists))
+            lists |= {"single": [content[start:end]]} if content[start] == "{" and not lists else {}
+        except ValueError as error:
+            place, damage = getattr(error, "pos", start), "broken"
+        shapes.append(next((name for name in ("array", *WRAPPER_KEYS, "single") if name in lists), "scalar"))
+        elements += lists.get(shapes[-1], [])
+    posts = [element for element in elements if element.startswith("{")]
+    if len(shapes) == 1 and damage != "broken":
+        return Reading(shapes[0], posts, len(elements) - len(posts))
+    return Reading("invalid", posts, 0, damage, place)
+
+
+def _split_on_jvm() -> str:
+    """The ``Reading`` of a file that Spark's parser accepts and leaves as it is; else null."""
+    wrappers = {key: f"map_contains_key(top, '{key}')" for key in WRAPPER_KEYS}
+    shape = sql.label(wrappers | {"single": "top IS NOT NULL", "array": "listed IS NOT NULL"}, "scalar")
+    wrapped = [(has_key, json_values.elements(f"top['{key}']")) for key, has_key in wrappers.items()]
+    listed = sql.first_match([*wrapped, ("top IS NOT NULL", "array(file)")], json_values.elements("file"))
+    objects = f"filter(nvl(listed, array()), element -> {json_values.is_object('element')})"
+    reading = sql.struct(
+        shape=shape,
+        posts="posts",
+        dropped_elements="nvl(array_size(listed), 0) - size(posts)",
+        damage="'none'",
+        stopped_at="bigint(NULL)",
+    )
+    reading = sql.let("posts", f"transform({objects}, post -> to_json(post))", reading)
+    reading = sql.let("top", json_values.entries("file"), sql.let("listed", listed, reading))
+    parsed = json_values.parse(json_values.unless_at_risk("content"))
+    return sql.let("file", parsed, f"if(file IS NULL, NULL, {reading})")
 
-    @F.arrow_udf(from_arrow_type(fields))
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([describe(text.as_py() or "") for text in texts], fields)
 
-    return rows.select("*", F.inline_outer(F.array(apply(F.make_valid_utf8(column)))))
+def read_files(files: DataFrame) -> DataFrame:
+    """Add the fields of the ``Reading`` of each file's ``content``. Ordinary files are split on the JVM."""
+    read = read_in_two_tiers(files, "_reading", "content", _split_on_jvm(), split_file, StructType.fromDDL(_READING))
+    return read.select(*files.columns, "_reading.*")
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by its ``shape``, the texts of its ``posts`` and the count of ``dropped_elements``."""
-    return _with_fields(files, "content", split_file, _OPENED).drop("content")
+    """Replace ``content`` by its ``shape``, the texts of its ``posts`` and the count of ``dropped_elements``.
+
+    A damaged file has no posts.
+    """
+    others = [name for name in files.columns if name != "content"]
+    posts = "if(damage = 'none', posts, array()) AS posts"
+    return read_files(files).selectExpr(*others, "nvl(shape, 'invalid') AS shape", posts, "dropped_elements")
 
 
 def file_posts(files: DataFrame) -> DataFrame:
@@ -80,15 +121,7 @@ def file_posts(files: DataFrame) -> DataFrame:
 
 
 def outline_posts(posts: DataFrame) -> DataFrame:
-    """Add to ``file_posts`` the post_ref, its post_id or else its id, and the key_count.
-
-    Python sees only the texts of the posts that are beyond the limits of Spark's parser.
-    """
+    """Add to ``file_posts`` the post_ref, its post_id or else its id, and the key_count."""
     name = json_values.filled_text("post['post_id']", "post['id']")
-    entries = json_values.entries("try_parse_json(payload)")
-    outline = sql.let("post", entries, f"if(post IS NULL, NULL, {sql.struct(post_ref=name, key_count='size(post)')})")
-    parsed = posts.selectExpr("*", f"{outline} AS _outline")
-    marked = parsed.selectExpr("*", "if(_outline IS NULL, payload, NULL) AS _rejected")
-    return _with_fields(marked, "_rejected", _outline, _OUTLINE).selectExpr(
-        *map(sql.identifier, posts.columns), *(f"coalesce(_outline.{key}, {key}) AS {key}" for key in _OUTLINE.names)
-    )
+    outline = sql.let("post", json_values.entries("_post"), sql.struct(post_ref=name, key_count="size(post)"))
+    return with_parsed(posts, "_post", "payload").selectExpr(*posts.columns, f"inline(array({outline}))")

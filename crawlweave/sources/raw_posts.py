@@ -5,13 +5,14 @@ supported platform. The crawls grow with the data, so the join carries no hint:
 them while they measure small, and otherwise shuffles and splits the partitions of a large crawl.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import VariantType
 
 from crawlweave.functions import json_values, payload, sql
 from crawlweave.platforms import PLATFORM_BY_NAME, Platform
+from crawlweave.sources.json_documents import with_parsed
 from crawlweave.sources.tables import read_table
 
 CRAWL_CONTEXT = ("crawl_id", "snapshot_id", "platform", "competitor", "brand", "category")
@@ -22,11 +23,15 @@ IS_OBJECT = f"{payload.DOCUMENT} IS NOT NULL"
 def open_payloads(records: DataFrame, expressions: Iterable[str]) -> DataFrame:
     """Parse ``payload``, JSON text or a VARIANT, as far as the expressions need it.
 
-    ``IS_OBJECT`` then tells whether it was a JSON object.
+    ``IS_OBJECT`` then tells whether it was a JSON object. If an expression passes values on as JSON text,
+    even their largest numbers are kept.
     """
-    is_variant = isinstance(records.schema["payload"].dataType, VariantType)
-    opened = (json_values.convert if is_variant else json_values.parse)("payload", payload.shape_for(expressions))
-    return records.select("*", sql.once(payload.DOCUMENT, opened))
+    expressions = list(expressions)
+    keys = payload.keys_read_by(expressions)
+    if isinstance(records.schema["payload"].dataType, VariantType):
+        opened = json_values.convert("payload", json_values.object_shape(keys))
+        return records.select("*", sql.once(payload.DOCUMENT, opened))
+    return with_parsed(records, payload.DOCUMENT, "payload", keys, any(map(json_values.writes_json, expressions)))
 
 
 def supported_crawls(spark: SparkSession, data_dir: str, only: Platform | None = None) -> DataFrame:
@@ -39,12 +44,18 @@ def routed_records(spark: SparkSession, data_dir: str, only: Platform | None = N
 
 
 def usable_posts(spark: SparkSession, data_dir: str, only: Platform | None = None, /, **values: str) -> DataFrame:
-    """The row id, the crawl context and the given payload expressions of each usable post.
+    """The row id, the crawl context and the given payload expressions of each usable post."""
+    return posts_of(read_table(spark, data_dir, "raw_posts"), supported_crawls(spark, data_dir), only, values)
+
+
+def posts_of(records: DataFrame, crawls: DataFrame, only: Platform | None, values: Mapping[str, str]) -> DataFrame:
+    """``usable_posts`` among some records of these supported crawls.
 
     Payloads are parsed before the join, so a shuffle moves only the keys that the expressions read.
     For ``only`` one platform the join comes first, so that the others' payloads are never parsed.
     """
-    records = routed_records(spark, data_dir, only) if only else read_table(spark, data_dir, "raw_posts")
+    if only:
+        records = records.join(crawls.where(crawls.platform == only.name), "crawl_id")
     documents = open_payloads(records, values.values()).where(IS_OBJECT)
-    posts = documents if only else documents.join(supported_crawls(spark, data_dir), "crawl_id")
+    posts = documents if only else documents.join(crawls, "crawl_id")
     return posts.select("row_id", *CRAWL_CONTEXT, "crawl_date", *sql.named(values))

@@ -5,12 +5,12 @@ import random
 
 import pytest
 
-from crawlweave.plans import crawl_loader, ingest, intake
-from crawlweave.sources import raw_files
+from crawlweave.plans import ingest, intake
+from crawlweave.plans.crawl_writer import CrawlWriter
 from crawlweave.sources.raw_files import split_file
 from tests import by_hand
 from tests.odd_rows import crawl_event
-from tests.support import ago, envelope, rows_of, write_tables, written_rows
+from tests.support import ago, envelope, json_lines, rows_of, write_tables, written_rows
 
 # Made-up posts that are valid JSON, but beyond the limits of Spark's parser.
 OVERSIZED = [
@@ -50,7 +50,7 @@ def test_posts_come_back_as_written(spark, tmp_path):
     assert all(row["payload"] == post for row, post in zip(found, posts))
 
 
-def test_python_outlines_only_the_posts_that_spark_rejects(spark, tmp_path, monkeypatch):
+def test_posts_have_the_same_outline_on_the_jvm_and_in_python(spark, tmp_path):
     # Made-up posts with repeated, empty, mistyped and oddly spelled keys and ids.
     posts = [
         "{}",
@@ -59,24 +59,28 @@ def test_python_outlines_only_the_posts_that_spark_rejects(spark, tmp_path, monk
         '{"post_id": "p", "id": "a", "x": {"id": "b"}}',
         '{"post_id": "p", "post_id": null, "id": 7}',
         r'{"id": "half \ud83d whole 😀", "\ud800": 1, "\ud801": 2, "?": 3, "": 4}',
-        EXTREME,
     ]
-    expected = [*map(raw_files._outline, posts), ("from Python", -1)]
-    monkeypatch.setattr(raw_files, "_outline", lambda post: ("from Python", -1) if post else (None, None))
-    found = intake.unpack_raw_files(spark, _one_file(tmp_path, [*posts, OVERSIZED[1]])).orderBy("position")
-    assert [(row.post_ref, row.key_count) for row in found.collect()] == expected
-
-
-def test_a_large_file_is_mapped_by_several_tasks_and_an_oversized_post_is_set_aside(
-    spark, tmp_path, out_dir, monkeypatch
-):
-    tasks, facts = [], crawl_loader.CrawlLoader._facts
-    spy = staticmethod(lambda records: tasks.append(len(records.inputFiles())) or facts(records))
-    monkeypatch.setattr(crawl_loader.CrawlLoader, "_facts", spy)
+    expected = [(None, 0), ("b", 3), ("a", 2), ("p", 3), (None, 2), ("half ? whole 😀", 5)]
+    rejected = [post.replace("{", '{"digits": ' + "7" * 5000 + ",", 1).replace(",}", "}") for post in posts]
+    texts = [*posts, *rejected]
+    files = [{"gcs_path": f"{number:02d}", "written_at": ago(), "content": f"[{text}]"} for number, text in enumerate(texts)]
+    found = intake.unpack_raw_files(spark, write_tables(tmp_path, raw_files=files)).orderBy("gcs_path")
+    assert [(row.post_ref, row.key_count) for row in found.collect()] == expected + [(ref, n + 1) for ref, n in expected]
+
+
+def test_a_large_file_is_mapped_by_several_tasks_and_loses_no_oversized_post(spark, tmp_path, out_dir, monkeypatch):
+    tasks, map_posts = [], CrawlWriter.map
+
+    def counting(writer, records, *rest):
+        tasks.append(len(records.inputFiles()))
+        map_posts(writer, records, *rest)
+
+    monkeypatch.setattr(CrawlWriter, "map", counting)
     posts = [
         json.dumps({"id": str(number), "text": random.Random(number).randbytes(500).hex()}) for number in range(1000)
     ]
-    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, _one_file(tmp_path / "in", [OVERSIZED[0], *posts]), out_dir))
-    assert (outcome["outcome"], outcome["processed_posts"]) == ("completed", 1000) and tasks[0] > 1
-    assert len(written_rows(f"{out_dir}/tiktok_posts")) == 1000
-    assert [row["payload"] == OVERSIZED[0] for row in written_rows(f"{out_dir}/unreadable_posts")] == [True]
+    (outcome,) = rows_of(ingest.ingest_crawl_events(spark, _one_file(tmp_path / "in", [*OVERSIZED, *posts]), out_dir))
+    assert (outcome["outcome"], outcome["processed_posts"]) == ("completed", 1003) and tasks[0] > 1
+    stored = {row["video_id"]: row["description"] for row in written_rows(f"{out_dir}/tiktok_posts")}
+    assert len(stored) == len(json_lines(f"{out_dir}/archive")) == 1003
+    assert {"deep", "digits"} < stored.keys() and stored["long"].startswith("aaa")

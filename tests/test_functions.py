@@ -109,7 +109,7 @@ CASES = {
         },
     ),
     "is_json": (
-        json_values.is_json,
+        lambda content: f"{json_values.parse(content)} IS NOT NULL",
         {
             ' {"a": 1, "a": 2}\n': True,
             "null": True,
@@ -160,7 +160,7 @@ def test_damaged_json_is_accepted_only_where_a_strict_parser_accepts_it(spark):
         )
     checked = frame(spark, [{"text": text} for text in damaged]).selectExpr(
         "text",
-        f"{json_values.is_json('text')} AS is_json",
+        f"{json_values.parse('text')} IS NOT NULL AS is_json",
         f"{json_values.parse('text', json_values.object_shape(['read', 'last']))} IS NOT NULL AS is_object",
     )
     for row in rows_of(checked):
