@@ -29,10 +29,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.location()))
 
-    def size(self, child: str) -> int:
-        """The bytes of all the files under a child."""
-        return self.file_system.getContentSummary(self.location(child)).getLength()
-
     def holds_data(self, child: str) -> bool:
         """Whether a child folder has anything in it that Spark's readers do not ignore."""
         return len(self.file_system.globStatus(self.location(f"{child}/[^_.]*")) or []) > 0

@@ -1,6 +1,7 @@
 """The table that a mapping fills: its columns, partitioning and clustering."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql.types import StructType
 
@@ -63,8 +64,9 @@ def partition_column(mapping: FieldMapping) -> str:
 
 
 def table_layout(mapping: FieldMapping) -> Layout:
-    """One folder per day, sorted by competitor, brand and the platform's account name."""
+    """One folder per day, sorted by competitor, brand and the platform's account name; searchable by post id."""
     platform = PLATFORM_BY_NAME.get(mapping.platform)
     account = [platform.columns["account_name"]] if platform else []
     cluster_by = ["competitor", "brand", *(name for name in account if name in mapping.fields)]
-    return Layout.by_day(partition_column(mapping), *cluster_by)
+    post_id = (platform.columns["post_id"],) if platform else ()
+    return replace(Layout.by_day(partition_column(mapping), *cluster_by), looked_up_by=post_id)

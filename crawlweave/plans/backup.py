@@ -7,6 +7,7 @@ from crawlweave.operators.per_platform import for_each_platform
 from crawlweave.platforms import PLATFORMS, Platform
 from crawlweave.session import configure
 from crawlweave.sinks.archive import archive_lines
+from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.tables import read_whole_table
 
@@ -30,7 +31,7 @@ def restore_tables(spark: SparkSession, backup_dir: str, target_dir: str) -> Dat
     restored = backup.archive().restore(schemas)
 
     def store(platform: Platform) -> DataFrame:
-        table = target.table(platform.table)
+        table = target.table(platform.table, Layout(looked_up_by=(platform.columns["post_id"],)))
         table.replace(restored[platform.name])
         return table.read().selectExpr(f"'{platform.table}' AS table_name", "count(*) AS row_count")
 

@@ -1,8 +1,10 @@
 """Upkeep of the stored history: purging it, moving it to the configured layout, and dating its accounts."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlweave.functions import sql, text
 from crawlweave.mapping.config import FieldMapping
@@ -14,7 +16,7 @@ from crawlweave.operators.joins import look_up
 from crawlweave.operators.ordering import running_maxima, running_total, with_previous
 from crawlweave.operators.per_platform import for_each_platform
 from crawlweave.operators.small_tables import constant_rows
-from crawlweave.platforms import Platform
+from crawlweave.platforms import PLATFORMS, Platform
 from crawlweave.session import materialize, staged
 from crawlweave.settings import CURRENT_SCHEMA_VERSION, DEFAULT_RUN_TIME, PROCESSING_VERSION, in_utc
 from crawlweave.sinks.table import DAY, Layout, Table
@@ -58,27 +60,32 @@ def purge_stored_tables(
     """Rid working copies of the platform tables of test crawls, expired rows and doubled loads; list each row's fate.
 
     What stays is written as one load with few files a day, which supersedes all earlier ones at once.
-    Without ``retention_days`` nothing expires. ``purge_log`` has the rows removed per table and reason.
+    Without ``retention_days`` nothing expires. ``purge_log`` has the rows removed per table and reason,
+    and the ``superseded_folders`` of that table, which stay on disk until their owner removes them.
     """
     warehouse = Warehouse(spark, out_dir)
     first_day = None if retention_days is None else in_utc(run_time).date() - timedelta(retention_days)
 
     def purge(platform: Platform) -> DataFrame:
-        table = warehouse.table(platform.table, Layout.by_day("grouped_date", "competitor", "brand"))
+        layout = Layout.by_day("grouped_date", "competitor", "brand")
+        table = warehouse.table(platform.table, replace(layout, looked_up_by=(platform.columns["post_id"],)))
         original = None if table.has_original() else original_of(table, data_dir, platform.table)
         rows = table.read() if original is None else table.joined_with(original)
         actions = materialize(_purge_actions(rows, platform, f"grouped_date < {sql.literal(first_day)}"), "actions")
         removed = actions.where("action <> 'kept'")
         if original is not None or len(table.live_loads()) > 1 or not removed.isEmpty():
-            kept = rows.join(removed, ["crawl_id", "row_id"], "left_anti")
+            # Structs match even where the crawl id is null.
+            row = sql.struct("crawl_id", "row_id")
+            kept = rows.join(removed.selectExpr(f"{row} AS _removed"), F.expr(f"{row} = _removed"), "left_anti")
             table.replace(kept.selectExpr(*map(sql.identifier, rows.columns)), has_original=original is not None)
         return actions
 
     actions = union_all(for_each_platform(spark, purge))
     removals = actions.where("action <> 'kept'").groupBy("platform", *sql.named(reason="action"))
-    warehouse.table("purge_log").append(
-        removals.agg(*sql.named(removed_rows="count(*)", purged_at=sql.literal(run_time)))
-    )
+    folders = {platform.name: warehouse.table(platform.table).superseded_folders() for platform in PLATFORMS}
+    counted = removals.agg(*sql.named(removed_rows="count(*)", purged_at=sql.literal(run_time)))
+    superseded = f"{sql.constant(folders, 'map<string, array<string>>')}[platform] AS superseded_folders"
+    warehouse.table("purge_log").append(counted.selectExpr("*", superseded))
     return actions
 
 

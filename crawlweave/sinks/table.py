@@ -2,26 +2,25 @@
 
 Spark writes a load into a hidden folder, and one rename makes it visible. A stop therefore leaves
 the table as it was, and a restart skips the named loads that are there already. Nothing is ever
-overwritten, and a run deletes only upserts of its own that it has folded into a later load. This takes
-a file system that renames folders atomically, and one writer per table.
+overwritten. This takes a file system that renames folders atomically, and one writer per table.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from crawlweave.folders import Folder
 from crawlweave.functions import sql
-from crawlweave.operators.grouping import latest_per_key, union_all
-from crawlweave.operators.joins import without_keys
+from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import probably_among, without_keys
 from crawlweave.session import WITHOUT_LOCAL_CHECKSUMS
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,11 @@ log = logging.getLogger(__name__)
 DAY = "partition_day"
 
 _DESCRIPTION = "_table.json"
-_LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch|fold)\.(.+)")
+_LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch)\.(.+)")
+
+# Parquet sizes each Bloom filter for its row group, from a few kilobytes up to this many bytes.
+_BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(256 << 10)}
+_BLOOM_FILTER_OF_A_COLUMN = {"parquet.bloom.filter.enabled": "true", "parquet.bloom.filter.candidates.number": "8"}
 
 
 @dataclass(frozen=True)
@@ -38,39 +41,41 @@ class Layout:
     """How rows are laid out: folder columns with their expressions, the sort order in files, and the format.
 
     Rebalancing gives a small partition one file and splits a hot one over many tasks. It costs a
-    shuffle, which a load with only a handful of partitions can do without. A table with ``keys``
-    has one row per key: that of the latest load which has the key.
+    shuffle, which a load with only a handful of partitions can do without. The ``looked_up_by`` columns
+    get Bloom filters, by which a search for one value skips the row groups that lack it.
     """
 
     partition_by: Mapping[str, str] = field(default_factory=dict)
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     rebalance: bool = True
-    keys: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     @classmethod
     def by_day(cls, column: str, *cluster_by: str, one_day_per_load: bool = False) -> "Layout":
         return cls({DAY: f"to_date({column})"}, cluster_by, rebalance=not one_day_per_load)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write the rows to a folder that does not exist yet."""
+    def write(self, rows: DataFrame, path: str) -> dict[str, int]:
+        """Write the rows to a new folder, and return their ``row_count`` and ``last_row_id`` as seen on the way."""
         if self.partition_by:
             others = [sql.identifier(name) for name in rows.columns if name not in self.partition_by]
             rows = rows.selectExpr(*others, *(f"{value} AS {name}" for name, value in self.partition_by.items()))
             if self.rebalance:
                 rows = rows.hint("rebalance", *self.partition_by)
+        largest = "greatest(max(row_id), 0L)" if ("row_id", "bigint") in rows.dtypes else "0L"
+        rows = rows.observe(seen := Observation(), *sql.named(row_count="count(*)", last_row_id=largest))
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         writer = rows.write.options(**WITHOUT_LOCAL_CHECKSUMS).partitionBy(*self.partition_by)
+        for column in self.looked_up_by:
+            own = {f"{option}#{column}": value for option, value in _BLOOM_FILTER_OF_A_COLUMN.items()}
+            writer = writer.options(**_BLOOM_FILTERS, **own)
         writer.format(self.file_format).save(path)
+        return seen.get
 
 
 class Load(NamedTuple):
-    """A committed load.
-
-    It adds rows (append), or supersedes all loads before it (replace), some of their partitions (patch)
-    or the latest few of them (fold).
-    """
+    """A committed load: it adds rows (append), or supersedes all loads (replace) or some partitions (patch)."""
 
     number: int
     kind: str
@@ -84,13 +89,6 @@ class Load(NamedTuple):
     def folder(self) -> str:
         return f"load={self.label}"
 
-    @property
-    def oldest(self) -> int:
-        """The number of the first load that this one stands for."""
-        if self.kind == "fold":
-            return int(self.name.partition("-")[0])
-        return 0 if self.kind == "replace" else self.number
-
 
 def new_load(job: str) -> str:
     """A name for one more load of a job that finds out from its output what is left to write."""
@@ -111,13 +109,6 @@ def _widen(schema: StructType, rows: DataFrame) -> tuple[StructType, DataFrame]:
     return StructType([*schema, *(column for column in rows.schema if column.name not in schema.names)]), rows
 
 
-def _with_changes_applied(base: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The latest row of each key. The base is the large side, and is not shuffled while the changes are few."""
-    columns = [name for name in changes.columns if name != "load"]
-    changed = latest_per_key(changes, keys, ["load"], [name for name in columns if name not in keys])
-    return union_all([base.join(changes.select(keys), keys, "left_anti"), changed]).select(columns)
-
-
 class Table:
     """A folder of loads. Reading needs no ``layout``, as that is stored with each load."""
 
@@ -125,20 +116,34 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
-        self._own_upserts: set[Load] = set()
 
     def loads(self) -> list[Load]:
         found = filter(None, map(_LOAD_FOLDER.fullmatch, self.folder.names()))
         return [Load(int(match[1]), match[2], match[3]) for match in found]
 
     def live_loads(self) -> list[Load]:
-        """The loads that no later one supersedes."""
-        live = []
-        for load in self.loads():
-            while live and live[-1].number >= load.oldest:
-                live.pop()
-            live.append(load)
-        return live
+        """The loads that later ones have not wholly superseded."""
+        loads = self.loads()
+        start = max((load.number for load in loads if load.kind == "replace"), default=0)
+        patches = set(self._notes(loads[-1])["patches"].values()) | {loads[-1].label} if loads else set()
+        return [load for load in loads if load.number >= start and (load.kind != "patch" or load.label in patches)]
+
+    def superseded_folders(self) -> list[str]:
+        """The loads that no reader needs any more, for their owner to remove."""
+        live = set(self.live_loads())
+        return [f"{self.folder.path}/{load.folder}" for load in self.loads() if load not in live]
+
+    def confirmed_by(self, other: "Table") -> str:
+        """The condition on partitions that picks the loads whose names the other table has too.
+
+        A table that is written just before the other, and read like this, changes at the same moment as that one.
+        """
+        names = {load.name for load in other.loads()}
+        return f"NOT {sql.is_in('load', (load.label for load in self.loads() if load.name not in names))}"
+
+    def next_row_id(self) -> int:
+        """A positive number above every row_id that was ever written, without reading any."""
+        return max((self._notes(load)["last_row_id"] for load in self.loads()[-1:]), default=0) + 1
 
     def has_load(self, name: str) -> bool:
         return any(load.name == name for load in self.loads())
@@ -165,71 +170,51 @@ class Table:
         else:
             self.append(original, new_load("original"))
 
-    def append(self, rows: DataFrame, name: str | None = None) -> None:
-        """Add the rows. Given a name, do so only if no load of that name is there yet."""
-        self._commit("append", rows.schema, rows, name)
-
-    def upsert(self, rows: DataFrame, name: str | None = None, compact_after: int = 32) -> None:
-        """Insert or update rows of a table with keys by writing only them; now and then, fold the latest loads."""
-        if not self.layout.keys:
-            raise ValueError(f"{self.folder.path} has no keys")
-        self._own_upserts.update(self._commit("append", rows.schema, rows, name))
-        if len(live := self.live_loads()) > compact_after:
-            self._fold(live)
-
-    def _fold(self, live: list[Load]) -> None:
-        """Make one load of the latest ones. A load that is larger than all later ones together is left as it is."""
-        # These were superseded a whole round of upserts ago, which has given their readers time to finish.
-        for load in sorted(self._own_upserts.difference(live)):
-            self.folder.file_system.delete(self.folder.location(load.folder), True)
-            self._own_upserts.remove(load)
-        sizes = [self.folder.size(load.folder) for load in live]
-        small = (index for index in range(len(live) - 1) if sizes[index] <= sum(sizes[index + 1 :]))
-        folded = live[next(small, -2) :]
-        rows = self._latest_rows(folded)
-        self._own_upserts.update(self._commit("fold", rows.schema, rows, new_load(str(folded[0].oldest))))
-
-    def replace(self, rows: DataFrame, has_original: bool = False) -> None:
+    def append(self, rows: DataFrame, name: str | None = None, expected: int | None = None) -> int:
+        """Add the rows and return their number. Given a name, do so only if no load of that name is there yet.
+
+        If another number is ``expected``, that is an error and the table stays as it was.
+        """
+        return self._commit("append", rows.schema, rows, name, expected)
+
+    def replace(self, rows: DataFrame, has_original: bool = False, name: str | None = None) -> None:
         """Make the rows the table's whole content. With ``has_original``, ``start_from`` adds nothing to them."""
-        self._commit("replace", rows.schema, rows, new_load("original") if has_original else None)
+        self._commit("replace", rows.schema, rows, new_load("original") if has_original else name)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make the rows the whole content of the days they fall on; other days are not rewritten."""
-        if list(self.layout.partition_by) != [DAY]:
-            raise ValueError(f"{self.folder.path} is not partitioned by day")
-        self._commit("patch", rows.schema, rows)
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[str] = (), name: str | None = None) -> None:
+        """Make the rows the whole content of their partitions and the ``emptied`` ones; others keep their files."""
+        if len(self.layout.partition_by) != 1:
+            raise ValueError(f"{self.folder.path} is not partitioned by a single column")
+        self._commit("patch", rows.schema, rows, name, emptied=emptied)
 
     def read(self, partitions: str = "true") -> DataFrame:
         """The table's rows, from the folders that meet the ``partitions`` condition.
 
         Columns that only some loads have are null in the others.
         """
-        return self._latest_rows(self.live_loads(), partitions)
-
-    def _latest_rows(self, loads: list[Load], partitions: str = "true") -> DataFrame:
-        if len(loads) > 1 and (keys := self.describe(loads[-1])[1].keys):
-            base, changes = self._read(loads[:1], partitions), self._read(loads[1:], partitions)
-            return _with_changes_applied(base, changes, list(keys))
-        return self._read(loads, partitions).drop("load")
+        return self._read(self.live_loads(), partitions)
 
     def read_load(self, name: str) -> DataFrame:
         """The rows of one load, with the columns that the table had by then."""
-        return self._read([load for load in self.loads() if load.name == name]).drop("load")
-
-    def read_other_loads(self, name: str) -> DataFrame | None:
-        """The rows of the loads other than the named one, or None if there are no such loads."""
-        others = [load for load in self.live_loads() if load.name != name]
-        return self._read(others).drop("load") if others else None
+        return self._read([load for load in self.loads() if load.name == name])
 
     def known(self, like: DataFrame, partitions: str = "true") -> DataFrame:
         """The table's rows with the columns of ``like``; none if it does not exist or never had all of those."""
         has_columns = self.loads() and set(like.columns) <= set(self.describe()[0].names)
         return self.read(partitions).select(like.columns) if has_columns else like.limit(0)
 
-    def without_known(self, rows: DataFrame, keys: Sequence[str], partitions: str = "true") -> DataFrame:
-        """The rows whose keys the table, or these partitions of it, does not hold yet."""
-        unknown = without_keys(rows, self.known(rows.select(*keys), partitions), keys)
-        return unknown.selectExpr(*map(sql.identifier, rows.columns))
+    def without_known(
+        self, rows: DataFrame, keys: Sequence[str], partitions: str = "true", among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows whose keys the table, or these partitions of it, does not hold yet.
+
+        Only the stored keys that may match are shuffled. Finding those reads the rows' keys once more, or else
+        those ``among`` which they are known to be.
+        """
+        if not self.loads():
+            return rows
+        known = probably_among(self.known(rows.select(*keys), partitions), rows if among is None else among, keys)
+        return without_keys(rows, known, keys).selectExpr(*map(sql.identifier, rows.columns))
 
     def append_unknown(self, rows: DataFrame, keys: Sequence[str], job: str) -> None:
         """Add the rows whose keys no earlier load of this job has."""
@@ -240,43 +225,57 @@ class Table:
         load = load or max(self.loads(), default=None)
         if not load:
             raise FileNotFoundError(f"there is no table in {self.folder.path}")
-        stored = json.loads(self.folder.read_text(f"{load.folder}/{_DESCRIPTION}"))
-        schema = StructType.fromJson(stored.pop("schema"))
-        return schema, Layout(**stored | {name: tuple(stored[name]) for name in ("cluster_by", "keys")})
+        notes = self._notes(load)
+        layout = {name: tuple(value) if isinstance(value, list) else value for name, value in notes["layout"].items()}
+        return StructType.fromJson(notes["schema"]), Layout(**layout)
+
+    def _notes(self, load: Load) -> dict:
+        return json.loads(self.folder.read_text(f"{load.folder}/{_DESCRIPTION}"))
 
     def _commit(
-        self, kind: str, schema: StructType, rows: DataFrame | None = None, name: str | None = None
-    ) -> list[Load]:
-        """Write a load and return it, or nothing if one of that name is there already."""
+        self,
+        kind: str,
+        schema: StructType,
+        rows: DataFrame | None = None,
+        name: str | None = None,
+        expected: int | None = None,
+        emptied: Iterable[str] = (),
+    ) -> int:
+        """Write a load unless one of that name is there already, and return its number of rows."""
         attempt = uuid.uuid4().hex
         name = name or attempt
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a load name has only letters, digits, '_' and '-', unlike {name!r}")
         earlier = self.loads()
-        if any(load.name == name for load in earlier):
+        if same := next((load for load in earlier if load.name == name), None):
             log.warning("%s already has load %s, which is kept as it is", self.folder.path, name)
-            return []
+            return self._notes(same)["row_count"]
+        before = self._notes(earlier[-1]) if earlier else {"last_row_id": 0, "patches": {}}
         if earlier and kind != "replace":
-            schema, rows = _widen(self.describe(earlier[-1])[0], rows)
-        pending = f"_pending-{attempt}"
-        if rows is not None:
-            self.layout.write(rows, f"{self.folder.path}/{pending}")
-        description = {"schema": schema.jsonValue(), **asdict(self.layout)}
-        self.folder.write_text(f"{pending}/{_DESCRIPTION}", json.dumps(description))
+            schema, rows = _widen(StructType.fromJson(before["schema"]), rows)
         load = Load(earlier[-1].number + 1 if earlier else 1, kind, name)
-        self.folder.rename(pending, load.folder)
-        return [load]
-
-    def _not_patched_over(self, loads: list[Load]) -> str:
-        """A condition on the folder columns that leaves out the days which a later load replaced."""
-        patched_by = {
-            child.removeprefix(f"{DAY}="): sql.literal(load.label)
-            for load in loads
-            if load.kind == "patch"
-            for child in Folder(self.spark, f"{self.folder.path}/{load.folder}").names()
-            if child.startswith(f"{DAY}=")
-        }
-        return f"load >= {sql.case(DAY, patched_by, 'load')}"
+        pending = Folder(self.spark, f"{self.folder.path}/_pending-{attempt}")
+        try:
+            seen = {"row_count": 0, "last_row_id": 0} if rows is None else self.layout.write(rows, pending.path)
+            if expected not in (None, seen["row_count"]):
+                raise ValueError(f"{self.folder.path} got {seen['row_count']} rows instead of {expected}")
+            patches = {} if kind == "replace" else before["patches"]
+            if kind == "patch":
+                written = (child.partition("=")[2] for child in pending.names() if "=" in child)
+                patches |= dict.fromkeys([*written, *emptied], load.label)
+            notes = {
+                "schema": schema.jsonValue(),
+                "layout": asdict(self.layout),
+                "row_count": seen["row_count"],
+                "last_row_id": max(seen["last_row_id"], before["last_row_id"]),
+                "patches": patches,
+            }
+            pending.write_text(_DESCRIPTION, json.dumps(notes))
+            self.folder.rename(f"_pending-{attempt}", load.folder)
+        except Exception:
+            pending.file_system.delete(pending.location(), True)
+            raise
+        return seen["row_count"]
 
     def _read(self, loads: list[Load], partitions: str = "true") -> DataFrame:
         if not loads:
@@ -291,5 +290,7 @@ class Table:
             rows = self.spark.read.format(layout.file_format).schema(schema).load(paths, basePath=self.folder.path)
         else:
             rows = self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema))))
-        wanted = rows.where(f"({partitions}) AND {self._not_patched_over(loads)}")
-        return wanted.selectExpr(*map(sql.identifier, columns.names), "load")
+        if patches := self._notes(loads[-1])["patches"]:
+            (column,) = layout.partition_by
+            rows = rows.where(f"load >= nvl({sql.constant(patches, 'map<string, string>')}[string({column})], load)")
+        return rows.where(partitions).selectExpr(*map(sql.identifier, columns.names))

@@ -6,16 +6,11 @@ from crawlweave.mapping.config import FieldMapping
 from crawlweave.mapping.layout import table_layout
 from crawlweave.session import scratch_path
 from crawlweave.sinks.archive import Archive
+from crawlweave.sinks.keyed_table import KeyedTable
 from crawlweave.sinks.outbox import OUTBOX_LAYOUT
 from crawlweave.sinks.table import Layout, Table
 
 
-def next_row_id(posts: Table) -> int:
-    """A positive number above every row_id in a table."""
-    ids = posts.known(posts.spark.range(0).toDF("row_id"))
-    return ids.selectExpr("greatest(max(row_id), 0) + 1").first()[0]
-
-
 class Warehouse:
     """Tables under ``out_dir``; without one, under a new folder in the session's shared scratch space."""
 
@@ -29,8 +24,8 @@ class Warehouse:
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         return Table(self.spark, self.path(name), layout)
 
-    def keyed_table(self, name: str, *keys: str) -> Table:
-        return self.table(name, Layout(keys=keys))
+    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys)
 
     def posts(self, mapping: FieldMapping) -> Table:
         """The table of a platform's posts under one schema version."""
@@ -40,7 +35,7 @@ class Warehouse:
         return Archive(self.spark, self.path(name))
 
     def archive_manifest(self) -> Table:
-        return self.table("archive_manifest")
+        return self.table("archive_manifest", Layout({"success": "success"}, rebalance=False))
 
     def outbox(self, name: str) -> Table:
         return self.table(f"outbox/{name}", OUTBOX_LAYOUT)

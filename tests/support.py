@@ -122,6 +122,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def plan_metrics(rows: DataFrame, name: str) -> list[int]:
+    """Compute the rows, and return a metric of each step of the plan that has it, from the last step to the scans."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (again := rows.select("*")).collect()
+    steps, values = [again._jdf.queryExecution().executedPlan()], []
+    for step in steps:
+        steps += (step.children().apply(index) for index in range(step.children().size()))
+        if step.metrics().contains(name):
+            values.append(step.metrics().apply(name).value())
+    return values
+
+
 def _sort_key(value: object) -> str:
     """Text that is equal for values that count as equal, leaving out floats."""
     match value:
