@@ -30,6 +30,16 @@ class Fields:
         """Mark a costly expression over mapped fields that several computations use, so it may be evaluated once."""
         return expression
 
+    def elements(self, name: str) -> str:
+        """The elements of the JSON array whose text a field holds, from the column ``parsed_column`` if there is one."""
+        if parsed_column(name) in self:
+            return self[parsed_column(name)]
+        return self.shared(json_values.parse(self[name], "array<variant>"))
+
+
+def parsed_column(name: str) -> str:
+    return f"_parsed_{name}"
+
 
 def main_text(post: Fields) -> str:
     return first_filled(*(post[name] for name in ("post_content", "description", "text") if name in post))
@@ -51,17 +61,13 @@ def total_reactions(post: Fields) -> str:
     return numbers.total(post["likes"])
 
 
-def _attachments(post: Fields) -> str:
-    return post.shared(json_values.parse(post["attachments"], "array<variant>"))
-
-
 def attachment_count(post: Fields) -> str:
-    return f"coalesce(array_size({_attachments(post)}), 0)"
+    return f"coalesce(array_size({post.elements('attachments')}), 0)"
 
 
 def _has_attachment(post: Fields, types: tuple[str, ...]) -> str:
     declared = json_values.text(json_values.member("item", "type"))
-    return f"coalesce(exists({_attachments(post)}, item -> {media.has_type(declared, types)}), false)"
+    return f"coalesce(exists({post.elements('attachments')}, item -> {media.has_type(declared, types)}), false)"
 
 
 def has_video(post: Fields) -> str:

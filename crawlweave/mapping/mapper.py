@@ -1,12 +1,12 @@
 """Apply a whole mapping to raw records, as projections without a shuffle."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from crawlweave.functions import metrics, payload, sql, text, times
+from crawlweave.functions import json_values, metrics, payload, sql, text, times
 from crawlweave.mapping.config import Field, FieldMapping
 from crawlweave.mapping.rules import JSON, TEXT, VALIDATIONS, Rules, Value, finish
 from crawlweave.operators.text_scores import LANGUAGE, SENTIMENT
@@ -27,12 +27,13 @@ def map_posts(
     run_time: datetime,
     keep: Sequence[str] = (),
     extra: Mapping[str, str] | None = None,
+    score: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Map one platform's records; those whose ``payload`` is no JSON object are left out.
 
-    The records also carry the crawl context and ``crawl_date``, and may carry text scores. The result has
-    the core columns, the mapping's fields in order, the ``keep`` columns and the ``extra`` payload expressions.
-    A dotted target field becomes a member of a struct column.
+    The records also carry the crawl context and ``crawl_date``. The result has the core columns, the mapping's
+    fields in order, the ``keep`` columns and the ``extra`` payload expressions. A dotted target field becomes a
+    member of a struct column. ``score`` adds the text scores to posts that have all the fields which need none.
     """
     core = _core_columns(mapping, run_time)
     trailing = {**{name: name for name in keep}, **(extra or {})}
@@ -42,20 +43,26 @@ def map_posts(
         name: finish(fields[name], Value(sql.identifier(name), value.data_type)) for name, value in prepared.items()
     }
 
-    scores = {name: name for name in (LANGUAGE, SENTIMENT) if name in records.columns}
-    post, computed = _GrowingPost([*core, *prepared, *scores]), {}
+    late = {LANGUAGE, SENTIMENT} if score else set()
+    post, computed = _GrowingPost([*core, *prepared, *late], fields), {}
     for name, field in fields.items():
         if name not in prepared:
             computed[name] = rules.computed(field, post)
             post.names.add(name)
+            if any(sql.identifier(other) in computed[name] for other in late):
+                late.add(name)
 
     # Each step is a projection of its own, because the next one reads its results several times.
-    first = core | trailing | scores | {name: value.expression for name, value in prepared.items()}
-    posts = open_payloads(records, [*first.values(), *post.helpers, *computed.values()]).where(IS_OBJECT)
-    posts = _project(posts, [*first, payload.DOCUMENT], first)
+    first = core | trailing | {name: value.expression for name, value in prepared.items()}
+    posts = open_payloads(records, [*first.values(), *finished.values(), *post.helpers, *computed.values()])
+    posts = _project(posts.where(IS_OBJECT), [*first, payload.DOCUMENT], first)
     posts = _project(posts, posts.columns, finished)
     posts = posts.selectExpr("*", *(f"{value} AS {name}" for value, name in post.helpers.items()))
-    posts = _project(posts, [*core, *fields, *trailing], computed)
+    columns = [*core, *fields, *trailing]
+    if waiting := {name: value for name, value in computed.items() if name in late}:
+        needed = [name for name in (payload.DOCUMENT, *post.helpers.values()) if name in " ".join(waiting.values())]
+        posts = score(_project(posts, [name for name in columns + needed if name not in waiting], computed))
+    posts = _project(posts, columns, waiting or computed)
     if any("." in name for name in fields):
         nested = _nest({name: sql.identifier(name) for name in posts.columns})
         posts = _project(posts, nested, nested)
@@ -65,13 +72,22 @@ def map_posts(
 class _GrowingPost(metrics.Fields):
     """The fields defined so far, and a helper column for each expression that computations share."""
 
-    def __init__(self, names: Iterable[str]):
+    def __init__(self, names: Iterable[str], fields: Mapping[str, Field]):
         super().__init__(names)
+        self._fields = fields
         self.helpers: dict[str, str] = {}
 
     def shared(self, expression: str) -> str:
         return self.helpers.setdefault(expression, f"_shared_{len(self.helpers)}")
 
+    def elements(self, name: str) -> str:
+        """A field that is just the text of an array in the payload need not be parsed again."""
+        field = self._fields.get(name)
+        if not field or tuple(field.preprocessing) != ("json_to_string",) or field.validation or field.max_length:
+            return super().elements(name)
+        own = json_values.elements(payload.value(field.source_field))
+        return self.shared(f"coalesce({own}, {json_values.parse(self[name], 'array<variant>')})")
+
 
 def _core_columns(mapping: FieldMapping, run_time: datetime) -> dict[str, str]:
     platform = PLATFORM_BY_NAME.get(mapping.platform)

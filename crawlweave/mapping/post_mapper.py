@@ -6,22 +6,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.functions import metrics, sql
+from crawlweave.functions import json_values, metrics, payload, sql
 from crawlweave.mapping.config import Field, FieldMapping, MappingCatalog, read_mappings
 from crawlweave.mapping.mapper import map_posts
 from crawlweave.mapping.rules import Rules, standard_rules
 from crawlweave.operators.text_scores import scores_for_mapping
 from crawlweave.platforms import Platform, by_platform
-from crawlweave.session import materialize
+from crawlweave.session import Scratch, materialize
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
+from crawlweave.sources.json_documents import with_parsed
 from crawlweave.sources.lexicon import read_lexicon
-from crawlweave.sources.raw_posts import open_payloads
 
 _TEXT_COMPUTATIONS = {"detect_language", "calculate_sentiment"}
 
-# A landed record is identified by the first of these columns, and a delivered one by the other two.
-_RECORD_KEYS = ("row_id", "delivery_id", "position")
-
 
 @dataclass(frozen=True)
 class PostMapper:
@@ -32,6 +29,7 @@ class PostMapper:
     run_time: datetime
     version: str = CURRENT_SCHEMA_VERSION
     lexicon: DataFrame | None = None
+    scratch: Scratch | None = None
 
     @classmethod
     def load(
@@ -49,6 +47,10 @@ class PostMapper:
     def with_rules(self, rules: Rules) -> "PostMapper":
         return replace(self, rules=rules)
 
+    def staging_in(self, scratch: Scratch) -> "PostMapper":
+        """A mapper whose results are cheap to read many times, for as long as the scratch space lasts."""
+        return replace(self, scratch=scratch)
+
     def mapping(self, platform: Platform) -> FieldMapping:
         return self.catalog.get(platform.name, self.version)
 
@@ -65,15 +67,19 @@ class PostMapper:
     def map(
         self, records: DataFrame, platform: Platform, keep: Sequence[str] = (), extra: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """The fully mapped posts among the records that belong to this platform."""
-        own = records.where(f"platform = '{platform.name}'")
-        if self._scores_text(self.mapping(platform).computed):
-            content = metrics.main_text(RawFields(self, platform))
-            keys = [name for name in _RECORD_KEYS if name in own.columns]
-            texts = open_payloads(own, [content]).selectExpr(*keys, f"{content} AS post_text")
-            # Written first, the scores have a known size, and Spark does not plan the mapping anew for each stage.
-            own = own.join(materialize(scores_for_mapping(texts, self.lexicon), "text-scores"), keys, "left")
-        return map_posts(own, self.mapping(platform), self.rules, self.run_time, keep, extra)
+        """The fully mapped posts among the records that belong to this platform. Each payload is parsed once."""
+        own, mapping = records.where(f"platform = '{platform.name}'"), self.mapping(platform)
+        if self._scores_text(mapping.computed):
+            return map_posts(own, mapping, self.rules, self.run_time, keep, extra, self._with_scores)
+        posts = map_posts(own, mapping, self.rules, self.run_time, keep, extra)
+        return self.scratch.stage(posts, "mapped") if self.scratch else posts
+
+    def _with_scores(self, posts: DataFrame) -> DataFrame:
+        """Write the mapped posts, and score the text column of what was written."""
+        stage = self.scratch.stage if self.scratch else materialize
+        rows = stage(posts.selectExpr("*", "monotonically_increasing_id() AS _serial"), "mapped")
+        texts = rows.selectExpr("_serial", f"{metrics.main_text(metrics.Fields(rows.columns))} AS post_text")
+        return rows.join(stage(scores_for_mapping(texts, self.lexicon), "text-scores"), "_serial", "left")
 
     def with_computed_fields(self, rows: DataFrame, platform: Platform) -> DataFrame:
         """A platform's stored rows with those computed fields added that they lack."""
@@ -82,8 +88,11 @@ class PostMapper:
         if self._scores_text(lacking):
             texts = rows.selectExpr("row_id", f"{metrics.main_text(metrics.Fields(rows.columns))} AS post_text")
             rows = rows.join(scores_for_mapping(texts, self.lexicon), "row_id", "left")
-        post = metrics.Fields(rows.columns)
-        added = (f"{self.rules.computed(field, post)} AS {sql.identifier(field.target_field)}" for field in lacking)
+        attached = metrics.parsed_column("attachments")
+        post = metrics.Fields([*rows.columns, attached] if "attachments" in rows.columns else rows.columns)
+        added = [f"{self.rules.computed(field, post)} AS {sql.identifier(field.target_field)}" for field in lacking]
+        if any(attached in expression for expression in added):
+            rows = with_parsed(rows, attached, "attachments", "array<variant>")
         return rows.selectExpr(*own, *added)
 
     def _scores_text(self, fields: Iterable[Field]) -> bool:
@@ -99,3 +108,9 @@ class RawFields(metrics.Fields):
 
     def __getitem__(self, name: str) -> str:
         return self._mapper.value(self._platform, name) if name in self else "NULL"
+
+    def elements(self, name: str) -> str:
+        if name not in self:
+            return super().elements(name)
+        source = payload.value(self._mapper.mapping(self._platform)[name].source_field)
+        return f"coalesce({json_values.elements(source)}, {super().elements(name)})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
 from crawlweave.operators.grouping import latest_per_key, union_all
-from crawlweave.operators.joins import look_up, without_keys
+from crawlweave.operators.joins import look_up, probably_among, without_keys
 from crawlweave.sources.stored_posts import NEWEST_LAST, POST_KEY
 
 
@@ -13,9 +13,14 @@ def dedup_key(post_id: str) -> str:
     return f"if({text.has_content(post_id)}, {post_id}, NULL)"
 
 
-def mark_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_stored`` to candidates that have platform and ``dedup_key`` as post_id."""
-    matched = look_up(candidates, stored.selectExpr(*POST_KEY, "true AS _taken").distinct(), POST_KEY, "left")
+def stored_among(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct stored keys that the candidates may have. No other stored row is shuffled."""
+    return probably_among(stored.select(*POST_KEY), candidates, POST_KEY).distinct()
+
+
+def mark_stored(candidates: DataFrame, taken: DataFrame) -> DataFrame:
+    """Add ``is_stored`` to candidates that have platform and ``dedup_key`` as post_id, given ``stored_among`` them."""
+    matched = look_up(candidates, taken.selectExpr(*POST_KEY, "true AS _taken"), POST_KEY, "left")
     return matched.selectExpr(*candidates.columns, "_taken IS NOT NULL AS is_stored")
 
 

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave.functions import sql
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.small_tables import constant_rows
 
 MAX_LISTED_KEYS = 5_000
 
+# A Bloom filter has at most this many 64-bit words. Each key sets four bits of one word.
+FILTER_WORDS = 1 << 20
+
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key.
@@ -25,6 +29,20 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return look_up(rows, known.select(*keys).distinct(), keys, "left_anti")
 
 
+def probably_among(history: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row of a long history whose keys the candidates have, and few others, without shuffling the history.
+
+    The candidates' keys go into a Bloom filter, of which only the words in use are broadcast. Of the other
+    rows, it passes one in 5,000 for a million keys and one in 30 for eight million; an exact join must follow.
+    """
+    types = dict(candidates.dtypes)
+    code = f"xxhash64({', '.join(f'cast({sql.identifier(key)} AS {types[key]})' for key in keys)})"
+    word = f"({code} & {FILTER_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 38, 44, 50))
+    words = candidates.groupBy(*sql.named(_word=word)).agg(*sql.named(_bits=f"bit_or({bits})"))
+    return history.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
+
+
 def join_spreading_repeats(
     many: DataFrame, large: DataFrame, key: str, rows_per_task: int = 32, max_listed: int = MAX_LISTED_KEYS
 ) -> DataFrame:

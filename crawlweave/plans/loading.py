@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from crawlweave.functions import payload, sql, text
 from crawlweave.mapping.layout import table_schema
 from crawlweave.mapping.post_mapper import PostMapper
-from crawlweave.operators.dedup import dedup_key, mark_stored, merge_changes, new_posts
+from crawlweave.operators.dedup import dedup_key, mark_stored, merge_changes, new_posts, stored_among
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import probably_among
 from crawlweave.operators.lifecycle import TARGET_TABLE
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.platforms import PLATFORMS, Platform
+from crawlweave.session import Scratch, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.table import new_load
-from crawlweave.sinks.warehouse import Warehouse, next_row_id
+from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
 from crawlweave.sources.stored_posts import POST_KEY, common_columns, newest_rows, stored_rows
 from crawlweave.sources.tables import original_of
@@ -25,8 +27,9 @@ from crawlweave.sources.tables import original_of
 def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the landed posts that are stored already, with how often each occurs on either side."""
     posts = usable_posts(spark, data_dir, post_id=payload.POST_ID).where(text.has_content("post_id"))
-    candidates = posts.groupBy(*POST_KEY).agg(*sql.named(candidate_rows="count(*)"))
-    stored = stored_rows(spark, data_dir, *POST_KEY, "crawl_id", "processed_date").groupBy(*POST_KEY)
+    candidates = materialize(posts.groupBy(*POST_KEY).agg(*sql.named(candidate_rows="count(*)")), "candidates")
+    rows = stored_rows(spark, data_dir, *POST_KEY, "crawl_id", "processed_date")
+    stored = probably_among(rows, candidates, POST_KEY).groupBy(*POST_KEY)
     history = sql.named(
         stored_rows="count(*)", stored_crawls="count(DISTINCT crawl_id)", first_processed="min(processed_date)"
     )
@@ -44,7 +47,8 @@ def append_new_posts(
 
     Posts without an id are dropped, unless their whole crawl has none. Repeats among the landed posts
     are all appended, unless ``within_batch`` is set. ``append_log`` has the counts of each crawl.
-    The result is read back from what this run wrote. Only the new posts are mapped.
+    The result is read back from what this run wrote. Only the new posts are mapped, and only the stored
+    ids that pass a Bloom filter of the landed ones are shuffled.
     """
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
@@ -62,19 +66,22 @@ def append_new_posts(
 
     stored = union_all(for_each_platform(spark, stored_ids))
     candidates = usable_posts(spark, data_dir, post_id=dedup_key(payload.POST_ID), payload="payload")
-    marked = mark_stored(candidates, stored).withColumn("payload", F.expr("if(is_stored, NULL, payload)"))
-    with split_by_platform(marked) as records:
-        unseen = new_posts(records, within_batch)
+    with Scratch() as scratch:
+        records = scratch.enter_context(split_by_platform(candidates))
+        keys = records.select("row_id", "crawl_id", *POST_KEY)
+        unseen = new_posts(mark_stored(keys, stored_among(keys, stored)), within_batch)
         if "raw_row_id" in stored.columns:
             # A post without an id matches nothing, so one that an earlier run appended is known by its origin.
             origins = stored.where(f"{dedup_key('post_id')} IS NULL").selectExpr("crawl_id", "raw_row_id AS row_id")
+            origins = probably_among(origins, keys.where("post_id IS NULL"), ["crawl_id", "row_id"])
             keyless = unseen.where("post_id IS NULL").join(origins, ["crawl_id", "row_id"], "left_anti")
             unseen = union_all([unseen.where("post_id IS NOT NULL"), keyless])
+        unseen = records.join(scratch.stage(unseen.select("row_id"), "new-ids"), "row_id", "left_semi")
 
         def append(platform: Platform) -> DataFrame:
             table = tables[platform.name]
-            origin = {"row_id": f"row_id + {next_row_id(table)}", "raw_row_id": "row_id", "raw_post_id": "post_id"}
-            table.append(mapper.map(unseen, platform, extra=origin), name)
+            origin = {"row_id": f"row_id + {table.next_row_id()}", "raw_row_id": "row_id", "raw_post_id": "post_id"}
+            table.append(mapper.staging_in(scratch).map(unseen, platform, extra=origin), name)
             return table.read_load(name).selectExpr(
                 "raw_row_id AS row_id", "platform", "crawl_id", "raw_post_id AS post_id"
             )

@@ -1,7 +1,6 @@
 """Session settings, scratch space in the cluster's shared folder, and concurrent actions."""
 
 import io
-import logging
 import re
 import sys
 import tempfile
@@ -10,7 +9,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -19,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.folders import Folder
 
-log = logging.getLogger(__name__)
-
 T = TypeVar("T")
 
 # Results depend on these: days are UTC days, and of a repeated JSON key the last value counts.
@@ -196,23 +193,11 @@ def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Ite
         folder.file_system.delete(folder.location(), True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
+class Scratch(ExitStack):
+    """Any number of ``staged`` tables, for the length of one block."""
 
-def attempt(action: Callable[[], object]) -> Exception | None:
-    """Run a step whose failure must not stop the others; the failure is logged and returned."""
-    try:
-        action()
-    except Exception as error:
-        log.exception("a step failed")
-        return error
-    return None
+    def stage(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        return self.enter_context(staged(rows, label, partition_by))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

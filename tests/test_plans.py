@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlweave import session
 from crawlweave.catalog import JOBS
+from crawlweave.mapping.config import read_mappings
 from crawlweave.operators.joins import look_up
+from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.table import Layout, Table
+from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import usable_posts
-from tests.support import add_file, json_lines, rows_of, session_settings
+from tests.support import add_file, json_lines, plan_metrics, rows_of, session_settings
 
 # What a small input needs to be planned like a large one.
 AS_IF_LARGE = {
@@ -42,9 +46,12 @@ def _largest_task_share(rows: DataFrame) -> float:
     "job",
     ["extract_media_items", "check_required_fields", "existing_post_ids", "map_tiktok_posts", "validate_date_groups"],
 )
-def test_payloads_are_parsed_once_and_on_the_jvm(plan_of, job):
+def test_payloads_are_parsed_once_and_python_gets_only_the_rejected_ones(plan_of, monkeypatch, job):
+    write = session._through_parquet
+    monkeypatch.setattr(session, "_through_parquet", lambda rows, *to: rows.explain("formatted") or write(rows, *to))
     plan = plan_of(job)
-    assert plan.count("from_json(") == 1 and "Python" not in plan
+    assert plan.count("from_json(") == plan.count("read_rejected(_rejected#") == plan.count(") ArrowEvalPython") == 1
+    assert "if (isnull(_on_jvm#" in plan
 
 
 @pytest.mark.parametrize("job", ["youtube_keyword_reach", "youtube_description_links"])
@@ -80,7 +87,8 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of, job):
 
 
 def test_the_manifest_is_counted_without_reading_the_archive(spark, odd_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(Archive, "_read", lambda *_: pytest.fail("the archive was read"))
+    for reader in ("_read", "lines"):
+        monkeypatch.setattr(Archive, reader, lambda *_: pytest.fail("the archive was read"))
     listed = rows_of(JOBS["archive_by_upload_date"](spark, odd_dir, out_dir))
     assert sum(row["record_count"] for row in listed) == len(json_lines(f"{out_dir}/archive")) > 0
 
@@ -110,3 +118,22 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark,
         Table(spark, str(tmp_path), Layout({"size": "size"})).append(rows)
     files = {size: len(list(tmp_path.glob(f"*/size={size}/part-*"))) for size in ("hot", "small")}
     assert files == {"hot": 8, "small": 1}
+
+
+def test_a_lookup_skips_the_row_groups_that_lack_its_post(spark, odd_dir, out_dir):
+    mappings = read_mappings(spark, odd_dir)
+    for platform in PLATFORMS:
+        # Each of five days has ids from the whole range, so their minima and maxima rule nothing out.
+        posts = spark.range(10_000).selectExpr(
+            f"concat(md5(string(id)), '{platform.name}') AS {platform.columns['post_id']}",
+            f"timestamp_seconds(id % 5 * 86400) AS {platform.columns['posted_at']}",
+            *(f"'' AS {name}" for name in ("competitor", "brand", platform.columns["account_name"])),
+        )
+        Warehouse(spark, out_dir).posts(mappings.get(platform.name, "1.0.0")).append(posts)
+    wanted = posts.first()[0]
+    assert [row.platform for row in JOBS["post_lookup"](spark, out_dir, wanted).collect()] == [platform.name]
+    scanned = {}
+    for enabled in ("true", "false"):
+        with session_settings(spark, {"parquet.filter.bloom.enabled": enabled}):
+            scanned[enabled] = sum(plan_metrics(JOBS["post_lookup"](spark, out_dir, wanted), "numOutputRows")[-3:])
+    assert scanned["false"] == 30_000 and scanned["true"] <= 4_000
