@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from crawlweave.plans import (
+    archive_repair,
     archiving,
     field_coverage,
     ingest,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     strict_loading,
     reshaping,
     archiving,
+    archive_repair,
     upkeep,
     table_layouts,
     media,

@@ -4,17 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlweave.functions import payload
+from crawlweave.attempts import Retry
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.plans.backup import back_up_tables, restore_tables
-from crawlweave.platforms import Platform
+from crawlweave.platforms import PLATFORM_BY_NAME, Platform
+from crawlweave.session import Scratch
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.archive import ARCHIVED_FACTS, archive_lines, manifest
 from crawlweave.sinks.landed_archive import LandedArchive
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import IS_OBJECT, open_payloads, routed_records
+from crawlweave.sources.raw_posts import CRAWL_CONTEXT, routed_records
 from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 
@@ -40,6 +41,10 @@ class IncompleteRestore(RuntimeError):
     """A restored table does not have as many rows as its original."""
 
 
+class IncompleteArchive(RuntimeError):
+    """Some groups could not be written. All others were, and the manifest says which is which."""
+
+
 class DamagedArchive(RuntimeError):
     """The archive's files do not hold what its manifest lists."""
 
@@ -50,30 +55,30 @@ def archive_by_upload_date(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     audit: bool = False,
+    retry_pause: float = Retry.first_pause,
 ) -> DataFrame:
     """Archive the mapped posts that are not archived yet, and return the manifest of the whole archive.
 
-    The manifest lists a load only once all of it is written. As stored in ``archive_manifest``, it also has
-    the path of each folder. ``audit`` reads the whole archive back and compares it with the manifest.
+    As stored in ``archive_manifest``, it also has each group's folder, files and success. A group that cannot be
+    written stops no other: it is listed as failed, the job ends with an error, and the next run writes only that.
+    ``audit`` reads the whole archive back and compares it with the manifest.
     """
-    mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     landed = LandedArchive(Warehouse(spark, out_dir))
-    opened = open_payloads(landed.without_archived(routed_records(spark, data_dir)), [payload.UPLOAD_DATE])
-    dated = opened.where(IS_OBJECT).selectExpr("*", f"{payload.UPLOAD_DATE} AS upload_date").drop(payload.DOCUMENT)
-    with split_by_platform(dated) as records:
-
-        def lines(platform: Platform) -> DataFrame:
-            return archive_lines(
-                mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS), platform.name, "upload_date"
-            )
-
-        landed.add(records, union_all(for_each_platform(spark, lines)))
-    listed = landed.manifest.read()
+    with Scratch() as scratch:
+        mapper = PostMapper.load(spark, data_dir, run_time, score_text=True).staging_in(scratch)
+        records = scratch.enter_context(split_by_platform(landed.without_archived(routed_records(spark, data_dir))))
+        mapped = for_each_platform(spark, lambda platform: mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS))
+        posts = union_all(rows.select("row_id", *CRAWL_CONTEXT, "upload_date") for rows in mapped)
+        lines = union_all(archive_lines(rows, name, "upload_date") for name, rows in zip(PLATFORM_BY_NAME, mapped))
+        if (failed := landed.add(posts, lines, Retry(first_pause=retry_pause))) is not None:
+            count, error = failed.selectExpr("count(*)", "min(error_message)").first()
+            raise IncompleteArchive(f"{count} groups were not written: {error}")
+    listed = manifest(landed.manifest.read(), "record_count")
     if audit:
-        found = union_all(landed.archive.take_inventory(load.name) for load in landed.archive.loads())
+        found = manifest(landed.archive.take_inventory(), "records + unreadable_lines")
         if difference := found.exceptAll(listed).union(listed.exceptAll(found)).first():
             raise DamagedArchive(f"the lines of crawl {difference.crawl_id} in {difference.folder} are not as listed")
-    return manifest(listed, "record_count").drop("folder")
+    return listed.drop("folder")
 
 
 def replay_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,12 +20,14 @@ def _views_used(statement: str, views: dict[str, str]) -> dict[str, str]:
     return used
 
 
+def with_shared_views(body: str) -> str:
+    """A statement with the shared views that it uses in front of it."""
+    views = {path.stem: path.read_text("utf-8") for path in (_HERE / "shared").glob("*.sql")}
+    prefix = ",\n".join(f"{name} AS (\n{view})" for name, view in _views_used(body, views).items())
+    return f"WITH {prefix}\nSELECT * FROM (\n{body})" if prefix else body
+
+
 def duckdb_statements() -> dict[str, str]:
     """Self-contained statements by job name, over views named like the input tables."""
-    views = {path.stem: path.read_text("utf-8") for path in (_HERE / "shared").glob("*.sql")}
-    statements = {}
-    for path in sorted(path for folder in _FOLDERS for path in folder.glob("*.sql")):
-        body = path.read_text("utf-8")
-        prefix = ",\n".join(f"{name} AS (\n{view})" for name, view in _views_used(body, views).items())
-        statements[path.stem] = f"WITH {prefix}\nSELECT * FROM (\n{body})" if prefix else body
-    return statements
+    paths = sorted(path for folder in _FOLDERS for path in folder.glob("*.sql"))
+    return {path.stem: with_shared_views(path.read_text("utf-8")) for path in paths}

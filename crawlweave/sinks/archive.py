@@ -1,13 +1,16 @@
 """The JSON-lines archive, in folders by platform, competitor, brand, category, year, month and day."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlweave.functions import json_values, media, payload, sql, times
-from crawlweave.sinks.table import Layout, Table
+from crawlweave.operators.joins import look_up
+from crawlweave.sinks.table import Layout, Load, Table
+from crawlweave.sources.file_lists import FILE_ID, list_files, only_files
+from crawlweave.sources.json_documents import with_parsed
 
 CONTEXT_LEVELS = ("competitor", "brand", "category")
 DATE_LEVELS = {"year": "yyyy", "month": "MM", "day": "dd"}
@@ -36,6 +39,13 @@ def _folder_safe(name: str) -> str:
 
 _LAYOUT = Layout({level: _folder_safe(level) if level in CONTEXT_LEVELS else level for level in LEVELS}, (), "text")
 
+# From a row's folder levels, what identifies its folder.
+PLACE = sql.array(_LAYOUT.partition_by.values())
+
+
+def _unescaped(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
 
 def folder_levels(day: str) -> dict[str, str]:
     """The expressions of the levels below the platform; what is null or empty becomes 'unknown'."""
@@ -52,16 +62,19 @@ def folder_path() -> str:
     return f"concat_ws('/', {', '.join(steps)})"
 
 
-def archive_lines(rows: DataFrame, platform: str, day: str) -> DataFrame:
+def archive_lines(rows: DataFrame, platform: str, day: str, keep: Sequence[str] = ()) -> DataFrame:
     """Each row as one JSON line, with its folder. The line holds every column, so folders lose nothing."""
-    return rows.select(
-        *sql.named(value=json_values.serialize("struct(*)"), platform=sql.literal(platform), **folder_levels(day))
-    )
+    line = sql.named(value=json_values.serialize("struct(*)"), platform=sql.literal(platform), **folder_levels(day))
+    return rows.select(*line, *keep)
 
 
 def manifest(lines: DataFrame, weight: str = "1L") -> DataFrame:
     """From each line's ``crawl_id`` and folder levels, the lines of each crawl per folder, with the crawl's totals."""
-    groups = lines.groupBy("crawl_id", *LEVELS).agg(*sql.named(record_count=f"sum({weight})"))
+    return with_totals(lines.groupBy("crawl_id", *LEVELS).agg(*sql.named(record_count=f"sum({weight})")))
+
+
+def with_totals(groups: DataFrame) -> DataFrame:
+    """Add to each group the groups and records of its crawl, and the path of its ``folder``."""
     return groups.select(
         "*",
         *sql.named(
@@ -72,17 +85,87 @@ def manifest(lines: DataFrame, weight: str = "1L") -> DataFrame:
     )
 
 
+def with_files(groups: DataFrame, files: DataFrame) -> DataFrame:
+    """Add to the manifest of a load the ``files`` that it has in each group's folder, and whether there are any."""
+    listed = files.groupBy("place").agg(*sql.named(names="sort_array(collect_list(file))"))
+    outcome = {
+        "files": "nvl(names, array())",
+        "error_message": "if(names IS NULL, 'the folder has no file', NULL)",
+        "success": "names IS NOT NULL",
+    }
+    placed = groups.selectExpr("*", f"{PLACE} AS place")
+    return look_up(placed, listed, ["place"], "left").select(*groups.columns, *sql.named(outcome))
+
+
 class Archive(Table):
-    """A table of ``archive_lines``."""
+    """A table of ``archive_lines``. Files go by their path within it.
+
+    A repair cannot change a file, so it writes a further load and lists the files which that load supersedes.
+    They stay on disk, and no reader here counts them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _LAYOUT)
-
-    def take_inventory(self, load: str) -> DataFrame:
-        """The manifest of one load, counted from the files that it holds."""
-        keys = ("crawl_id", *CONTEXT_LEVELS)
-        lines = self.read_load(load).select("platform", *DATE_LEVELS, F.json_tuple("value", *keys).alias(*keys))
-        return manifest(lines.select("crawl_id", "platform", *DATE_LEVELS, *sql.named(_CONTEXT_FOLDERS)))
+        self._superseded = Table(spark, f"{self.folder.path}/_superseded")
+
+    def _roots(self, loads: Sequence[Load] | None) -> list[str]:
+        """The folders of these loads. By default those of all, and any platform folders that lie outside of loads."""
+        children = [load.folder for load in (self.live_loads() if loads is None else loads)]
+        children += [name for name in self.folder.names() if loads is None and name.startswith("platform=")]
+        return [f"{self.folder.path}/{child}" for child in children]
+
+    def _file_name(self, uri: str) -> str:
+        depth = len(list(filter(None, self.folder.qualified().split("/"))))
+        return f"regexp_replace({_unescaped(uri)}, '^(?:[^/]+/+){{{depth}}}', '')"
+
+    def _named(self, files: DataFrame) -> DataFrame:
+        """Replace each ``uri`` by the name of the ``file`` and its ``place``."""
+        folders = f"slice(split(file, '/'), -{len(LEVELS) + 1}, {len(LEVELS)})"
+        place = f"transform({folders}, step -> {_unescaped("substring(step, instr(step, '=') + 1)")})"
+        return files.select("*", *sql.named(file=self._file_name("uri"), place=place)).drop("uri")
+
+    def files(self, loads: Sequence[Load]) -> DataFrame:
+        """The file and place of everything that these loads wrote, from a listing alone."""
+        return self._named(list_files(self.spark, self._roots(loads)))
+
+    def superseded_files(self) -> DataFrame:
+        """Each ``file`` that a repair has replaced, for the archive's owner to remove."""
+        return self._superseded.known(self.spark.sql("SELECT '' AS file"), self._superseded.confirmed_by(self))
+
+    def without_superseded(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.superseded_files(), "file", "left_anti")
+
+    def replace_files(self, files: DataFrame, lines: DataFrame, name: str) -> None:
+        """Add these lines, and from the same moment no longer count these files."""
+        self._superseded.append(files.select("file"), name)
+        self.append(lines, name)
+
+    def read(self, partitions: str = "true") -> DataFrame:
+        lines = super().read(partitions)
+        if not self._superseded.loads() or not lines.inputFiles():
+            return lines
+        named = lines.select("*", *sql.named(file=self._file_name("_metadata.file_path")))
+        return self.without_superseded(named).drop("file")
+
+    def lines(self, file_ids: Iterable[int] | None = None, loads: Sequence[Load] | None = None) -> DataFrame:
+        """Each line of these files or loads: its file, its ``value``, whether that ``is_object``, and its context."""
+        lines = self.spark.read.text(self._roots(loads), recursiveFileLookup=True)
+        lines = lines if file_ids is None else only_files(lines, file_ids)
+        located = lines.select("value", *sql.named(file_id=FILE_ID, uri="_metadata.file_path"))
+        context = {key: json_values.text(f"line.{key}") for key in ("crawl_id", *CONTEXT_LEVELS)}
+        parsed = with_parsed(located, "line", "value", context)
+        return parsed.select(*located.columns, *sql.named(context, is_object="line IS NOT NULL"))
+
+    def take_inventory(self, loads: Sequence[Load] | None = None) -> DataFrame:
+        """Read every line that counts. For each file and crawl_id: its folder, ``records`` and ``unreadable_lines``."""
+        names = {name: f"min({value})" for name, value in _CONTEXT_FOLDERS.items()}
+        counts = sql.named(names, records="count_if(is_object)", unreadable_lines="count_if(NOT is_object)")
+        counted = self._named(self.lines(loads=loads).groupBy("file_id", "uri", "crawl_id").agg(*counts))
+        levels = {level: f"get(place, {depth})" for depth, level in enumerate(LEVELS)}
+        # The lines have the name for which a folder has only a stand-in.
+        levels |= {name: f"if({_folder_safe(name)} = {levels[name]}, {name}, {levels[name]})" for name in names}
+        columns = "file_id", "file", "place", "crawl_id", "records", "unreadable_lines"
+        return self.without_superseded(counted.select(*columns, *sql.named(levels)))
 
     def restore(self, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
         """The rows of each platform, from the lines alone. A line that does not fit its schema is an error."""

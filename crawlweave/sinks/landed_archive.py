@@ -1,42 +1,101 @@
 """Archiving landed posts so that each is written once, without ever reading the archive back.
 
 ``archive_contents`` lists the posts of each load. It is committed before the load and counts only
-once the archive has that load too; the manifest follows from it.
+once the archive has that load too; the manifest follows from it and from a listing of the load's files.
 """
 
+from collections import deque
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from crawlweave.attempts import ONCE, Retry
 from crawlweave.functions import sql
-from crawlweave.sinks.archive import folder_levels, manifest
+from crawlweave.sinks.archive import PLACE, folder_levels, manifest, with_files
 from crawlweave.sinks.table import new_load
 from crawlweave.sinks.warehouse import Warehouse
 
+# After so many failed writes, whatever is still unwritten is listed as failed and left to the next run.
+MAX_FAILED_WRITES = 200
+
+_FOLDER_CODE = f"xxhash64({PLACE})"
+
+
+def write_what_can_be(write: Callable[[str], object], folders: DataFrame, retry: Retry) -> dict[str, str]:
+    """Write all folders at once, or failing that in ever smaller shares, until only the unwritable ones are left.
+
+    A share is a condition on the folder levels, which ``write`` must write whole or not at all. Returns the
+    error of each share that failed. If not even an empty share can be written, no folder is to blame.
+    """
+    if not (error := retry.run(lambda: write("true")).error):
+        return {}
+    if ONCE.run(lambda: write("false")).error:
+        return {"true": error}
+    failing, settled, failed_writes = deque([("true", error)]), {}, 0
+    while failing and failed_writes < MAX_FAILED_WRITES:
+        share, error = failing.popleft()
+        low, high = folders.where(share).selectExpr(f"min({_FOLDER_CODE})", f"max({_FOLDER_CODE})").first()
+        if low == high:
+            settled[share] = error
+            continue
+        for first, last in ((low, (low + high) // 2), ((low + high) // 2 + 1, high)):
+            half = f"{_FOLDER_CODE} BETWEEN {first}L AND {last}L"
+            if error := ONCE.run(lambda: write(half)).error:
+                failing.append((half, error))
+                failed_writes += 1
+    return settled | dict(failing)
+
+
+def error_among(failures: dict[str, str]) -> str:
+    """From a row's folder levels, the error of its share among those of ``write_what_can_be``; else null."""
+    return sql.first_match(((share, sql.literal(error)) for share, error in failures.items()), "string(NULL)")
+
+
+def in_folders(posts: DataFrame) -> DataFrame:
+    """The row_id, crawl_id and folder levels of posts that have the crawl context and an upload_date."""
+    return posts.select("row_id", "crawl_id", "platform", *sql.named(folder_levels("upload_date")))
+
 
 class LandedArchive:
     """The archive of a warehouse, as far as it holds rows of ``raw_posts``."""
 
     def __init__(self, warehouse: Warehouse):
         self.archive, self.manifest = warehouse.archive(), warehouse.archive_manifest()
-        self._contents = warehouse.table("archive_contents")
-
-    def _written(self) -> dict[str, str]:
-        """By name, the label of each listed load that the archive has."""
-        names = {load.name for load in self.archive.loads()}
-        return {load.name: load.label for load in self._contents.loads() if load.name in names}
+        self.contents = warehouse.table("archive_contents")
 
     def archived(self, like: DataFrame) -> DataFrame:
         """The archived posts, with those of row_id and crawl_id that ``like`` has."""
-        return self._contents.known(like, sql.is_in("load", self._written().values()))
+        return self.contents.known(like, self.contents.confirmed_by(self.archive))
 
     def without_archived(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.archived(rows.select("row_id")), "row_id", "left_anti")
-
-    def add(self, posts: DataFrame, lines: DataFrame) -> None:
-        """Archive the lines of these posts, which have row_id, the crawl context and upload_date."""
-        name = new_load("landed")
-        folders = posts.select("row_id", "crawl_id", "platform", *sql.named(folder_levels("upload_date")))
-        self._contents.append(folders, name)
-        self.archive.append(lines, name)
-        # An earlier run may have stopped between its archive and its manifest.
-        for unlisted in self._written().keys() - {load.name for load in self.manifest.loads()}:
-            self.manifest.append(manifest(self._contents.read_load(unlisted)), unlisted)
+        return self.contents.without_known(rows, ["row_id"], self.contents.confirmed_by(self.archive))
+
+    def add(self, posts: DataFrame, lines: DataFrame, retry: Retry = Retry()) -> DataFrame | None:
+        """Archive the lines of these posts. If any group could not be written, return their rows of the manifest."""
+        placed = in_folders(posts)
+
+        def write(share: str) -> None:
+            self.contents.append(placed.where(share), name := new_load("landed"))
+            self.archive.append(lines.where(share), name)
+
+        failures = write_what_can_be(write, placed, retry)
+        self._list_new_loads()
+        if not failures and not any(load.kind != "append" for load in self.manifest.loads()):
+            return None
+        outcome = sql.named(files="cast(array() AS array<string>)", error_message=error_among(failures), success="false")
+        failed = manifest(placed).select("*", *outcome).where("error_message IS NOT NULL")
+        self.manifest.replace_partitions(failed, emptied=["false"])
+        return self.manifest.read("NOT success") if failures else None
+
+    def _list_new_loads(self) -> None:
+        """An earlier run may have stopped between its archive and its manifest, so this goes by what is there."""
+        listed = {load.name for load in self.manifest.loads()}
+        checked = max((int(name.split("-")[1]) for name in listed if name.startswith("checked-")), default=0)
+        for load in self.archive.loads():
+            if load.name.startswith("landed-") and load.name not in listed and load.number > checked:
+                groups = manifest(self.contents.read_load(load.name))
+                self.manifest.append(with_files(groups, self.archive.files([load])), load.name)
+
+    def list_afresh(self, groups: DataFrame) -> None:
+        """Replace the manifest by one that was made from all the files that the archive has now."""
+        self.manifest.replace(groups, name=new_load(f"checked-{len(self.archive.loads())}"))
