@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crawlweave.functions import media, sql
+from crawlweave.functions import json_values, media, sql
 from crawlweave.functions.text import or_unknown
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import look_up
 from crawlweave.operators.ordering import running_totals
 from crawlweave.sinks.outbox import messages
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT
@@ -52,7 +54,7 @@ def _of_type(media_type: str) -> str:
 def _as_sent(items: str) -> str:
     """The items with their metadata as a JSON object rather than its text."""
     fields = {name: f"item.{name}" for name in ITEM_FIELDS}
-    fields["platform_metadata"] = "parse_json(item.platform_metadata)"
+    fields["platform_metadata"] = json_values.verbatim("item.platform_metadata")
     return f"transform({items}, item -> {sql.struct(**fields)})"
 
 
@@ -64,27 +66,32 @@ def _request_id(suffix: str) -> str:
     return f"concat_ws('_', {or_unknown('crawl_id')}, {or_unknown('snapshot_id')}, {sql.literal(suffix)})"
 
 
-def split_into_parts(posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_CONTEXT) -> DataFrame:
+def split_into_parts(
+    posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_CONTEXT, sent: DataFrame | None = None
+) -> DataFrame:
     """Gather the links of posts (``LINKS_WITH_CONTEXT``), each with its download plan, as the ``items`` of parts.
 
-    The first ``batch`` column identifies a batch, and ``order`` is a whole number that is unique within it.
-    A post stays in the part it was ``sent_in``; if that is null, it goes to a new one after the batch's ``sent_parts``.
-    A part also has the number of links and the first URL of each type, so summaries need not read its items.
+    The first ``batch`` column identifies a batch, and ``order`` is a whole number that is unique within it. Parts and
+    queues go on from the parts ``sent`` before. A part also has its ``post_orders``, and the number of links and the
+    first URL of each type, so summaries need not read its items. Posts without links are in rows whose part is null.
     """
+    queues = {
+        queue: [name for name, category in media.CATEGORIES.items() if category == queue]
+        for queue in media.CATEGORIES.values()
+    }
 
     def queued(queue: str, links: str = "links") -> str:
-        types = [name for name, category in media.CATEGORIES.items() if category == queue]
-        return f"size(filter({links}, other -> {sql.is_in('other.media_type', types)}))"
-
-    queues = sorted(set(media.CATEGORIES.values()))
-    counted = running_totals(
-        posts,
-        batch[:1],
-        f"sent_in IS NULL, {order}",
-        f"struct(sent_in IS NULL AS is_new, {order} div {POSTS_PER_SLICE} AS stretch)",
-        new_posts="int(sent_in IS NULL AND size(links) > 0)",
-        **{f"{queue}_queue": queued(queue) for queue in queues},
-    )
+        return f"size(filter({links}, other -> {sql.is_in('other.media_type', queues[queue])}))"
+
+    stretch = f"{order} div {POSTS_PER_SLICE}"
+    lengths = {f"{queue}_queue": queued(queue) for queue in queues}
+    counted = running_totals(posts, batch[:1], order, stretch, linked_posts="int(size(links) > 0)", **lengths)
+    if sent is not None:
+        before = {f"{queue}_queue": " + ".join(f"sum({name}_links)" for name in queues[queue]) for queue in queues}
+        before["linked_posts"] = f"count(part) * {POSTS_PER_PART}"
+        totals = sent.groupBy(batch[0]).agg(*sql.named(before=sql.struct(**before)))
+        continued = {name: F.expr(f"{name} + nvl(before.{name}, 0)") for name in before}
+        counted = look_up(counted, totals, batch[:1], "left").withColumns(continued)
     plan = media.download_plan("link.media_type", "video_size")
     places = {queue: f"{queue}_queue - {queued(queue, 'slice(links, place + 2, size(links))')}" for queue in queues}
     item = {name: f"link.{name}" for name in ITEM_FIELDS} | plan
@@ -94,19 +101,23 @@ def split_into_parts(posts: DataFrame, order: str, batch: Sequence[str] = CRAWL_
     itemized = counted.select(
         *batch,
         *sql.named(
-            part=f"coalesce(sent_in, sent_parts + (new_posts - 1) div {POSTS_PER_PART})",
+            post_order=f"bigint({order})",
+            part=f"if(size(links) > 0, (linked_posts - 1) div {POSTS_PER_PART}, NULL)",
+            stretch=f"if(size(links) > 0, NULL, {stretch})",
             own=f"transform(links, (link, place) -> {sql.struct(**item)})",
         ),
     )
     gathered = sql.named(
+        post_orders="collect_list(post_order)",
         posts="count(*)",
         posts_with_media="count_if(size(own) > 0)",
         items="sort_array(flatten(collect_list(if(size(own) > 0, own, NULL))))",
     )
     tallies = {"all_links": "size(items)"}
     for name in MEDIA_TYPES:
-        tallies |= {f"{name}_links": f"size({_of_type(name)})", f"first_{name}": f"get({_of_type(name)}, 0)"}
-    return itemized.groupBy(*batch, "part").agg(*gathered).select("*", *sql.named(tallies))
+        first = f"get(transform({_of_type(name)}, item -> struct(item.post_order, item.media_url)), 0)"
+        tallies |= {f"{name}_links": f"size({_of_type(name)})", f"first_{name}": first}
+    return itemized.groupBy(*batch, "part", "stretch").agg(*gathered).drop("stretch").select("*", *sql.named(tallies))
 
 
 def batch_summaries(parts: DataFrame, run_time: datetime, batch: Sequence[str] = CRAWL_CONTEXT) -> DataFrame:
@@ -190,25 +201,26 @@ def group_messages(summaries: DataFrame, parts: DataFrame, run_time: datetime) -
 def _header_and_parts(
     event: str, suffix: str, summaries: DataFrame, header: str, parts: DataFrame, run_time: datetime, **content: str
 ) -> DataFrame:
-    """Beside each message stand its crawl_id, its ``part`` and, for a part, the ``post_orders`` of its posts.
+    """Beside each message stand its crawl_id, any delivery_id, its ``part`` and, for a part, its ``all_links``.
 
     A header's ``part`` is the number of parts so far, negated, so that no two messages of a request have the same.
     """
     request_id = _request_id(suffix)
+    origin = [name for name in ("crawl_id", "delivery_id") if name in parts.columns]
     headers = messages(
         summaries.selectExpr("*", "-parts AS part"),
         run_time,
         event_type=sql.literal(event),
         event_id=request_id,
         data=header,
-        keep=["crawl_id", "part"],
+        keep=[*origin, "part"],
     )
     bodies = messages(
-        parts.where("all_links > 0").selectExpr("*", "array_distinct(items.post_order) AS post_orders"),
+        parts.where("all_links > 0"),
         run_time,
         event_type=sql.literal(f"{event}-part"),
         event_id=f"concat({request_id}, '_part_', part)",
         data=sql.struct("part", request_id=request_id, **content),
-        keep=["crawl_id", "part", "post_orders"],
+        keep=[*origin, "part", "all_links"],
     )
     return union_all([headers, bodies])

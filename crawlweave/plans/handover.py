@@ -1,61 +1,81 @@
 """Handing the media of landed posts to the download workers, each link once however late its post lands."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from crawlweave.functions import sql
+from crawlweave.functions import json_values
 from crawlweave.operators import media_requests, tracking
-from crawlweave.operators.joins import look_up, without_keys
+from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import probably_among
 from crawlweave.operators.small_tables import constant_rows
-from crawlweave.session import materialize
-from crawlweave.sinks.table import Table, made_by, new_load
+from crawlweave.session import staged
+from crawlweave.sinks.table import made_by, new_load
 from crawlweave.sinks.warehouse import Warehouse
+from crawlweave.sources.json_documents import with_parsed
 
 # The outboxes also get requests for delivered files, whose posts have no row ids.
 _JOB = "landed"
 
 
-def request_parts(outbox: Table, posts: DataFrame) -> DataFrame:
-    """The parts of all the posts' requests: those that the outbox has, and new ones for the other posts."""
-    shape = constant_rows(outbox.spark, [], "crawl_id string, part bigint, post_orders array<bigint>")
-    sent = outbox.known(shape, made_by(_JOB)).where("part >= 0")
-    placed = posts.join(sent.selectExpr("explode(post_orders) AS row_id", "part AS sent_in"), "row_id", "left")
-    counts = sent.groupBy("crawl_id").agg(*sql.named(sent_parts="max(part) + 1"))
-    counted = look_up(placed, counts, ["crawl_id"], "left").fillna({"sent_parts": 0})
-    return materialize(media_requests.split_into_parts(counted, "row_id"), "parts")
-
-
-def publish_new(outbox: Table, requests: DataFrame) -> None:
-    """Add the headers and parts that the outbox does not have yet."""
-    outbox.append_unknown(requests, ["crawl_id", "part"], _JOB)
+def publish_requests(
+    warehouse: Warehouse,
+    outbox_name: str,
+    posts: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    wrap: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Publish those of the posts that no request has covered yet, and return the summaries of all requests so far.
+
+    ``requested/<outbox>`` keeps the row ids and tallies of each part without its links. Later parts are numbered
+    and headers totalled from those, so nothing that was sent is read or built again.
+    """
+    outbox, ledger = warehouse.outbox(outbox_name), warehouse.table(f"requested/{outbox_name}")
+    sent = None
+    if ledger.loads():
+        sent = probably_among(ledger.read(ledger.confirmed_by(outbox)), posts, ["crawl_id"])
+        covered = probably_among(sent.selectExpr("explode(post_orders) AS row_id"), posts, ["row_id"])
+        posts = posts.join(covered, "row_id", "left_anti")
+    with staged(media_requests.split_into_parts(posts, "row_id", sent=sent), "parts") as parts:
+        tallies = [parts.drop("items")]
+        if sent is not None:
+            tallies.append(sent.join(parts.where("all_links > 0"), "crawl_id", "left_semi"))
+        ledger.append(tallies[0], name := new_load(_JOB))
+        outbox.append(wrap(summarise(union_all(tallies)), parts), name)
+    return summarise(ledger.read(ledger.confirmed_by(outbox)))
 
 
 def publish_batches(warehouse: Warehouse, posts: DataFrame, run_time: datetime) -> DataFrame:
     """Publish the links that have not gone out yet, and return the summaries of the whole batches."""
-    outbox = warehouse.outbox("media_batches")
-    parts = request_parts(outbox, posts)
-    batches = media_requests.batch_summaries(parts, run_time)
-    publish_new(outbox, media_requests.batch_messages(batches, parts, run_time))
-    return batches
+    summarise = partial(media_requests.batch_summaries, run_time=run_time)
+    wrap = partial(media_requests.batch_messages, run_time=run_time)
+    return publish_requests(warehouse, "media_batches", posts, summarise, wrap)
 
 
 def published_items(warehouse: Warehouse) -> DataFrame:
     """Every link that ``publish_batches`` has sent, parsed from the messages, with its crawl_id and platform."""
-    item = ", ".join(f"{name}: {data_type}" for name, data_type in media_requests.ITEM_FIELDS.items())
-    items = f"from_json(message, 'data struct<media_batch: array<struct<{item}>>>').data.media_batch"
+    fields = media_requests.ITEM_FIELDS | {"platform_metadata": "variant"}
+    item = ", ".join(f"{name}: {data_type}" for name, data_type in fields.items())
+    items = json_values.convert("body.data", f"struct<media_batch: array<struct<{item}>>>") + ".media_batch"
     shape = constant_rows(
         warehouse.spark, [], "crawl_id string, part bigint, attributes map<string, string>, message string"
     )
     parts = warehouse.outbox("media_batches").known(shape, made_by(_JOB)).where("part >= 0")
-    return parts.selectExpr("crawl_id", "attributes['platform'] AS platform", f"inline_outer({items})")
+    metadata = json_values.as_written("to_json(platform_metadata)")
+    return (
+        with_parsed(parts, "body", "message", ["data"], exact_numbers=True)
+        .selectExpr("crawl_id", "attributes['platform'] AS platform", f"inline_outer({items})")
+        .selectExpr("* EXCEPT (platform_metadata)", f"{metadata} AS platform_metadata")
+    )
 
 
 def track_links(warehouse: Warehouse, posts: DataFrame, run_time: datetime) -> DataFrame:
     """Add a tracking row for each link of the trackable posts that have none yet, and return the new rows."""
     table, name = warehouse.media_tracking(one_day_per_load=True), new_load(_JOB)
-    untracked = without_keys(posts, tracked_posts(warehouse), ["row_id"])
-    table.append(tracking.detected_items(untracked, run_time, "row_id"), name)
+    untracked = table.without_known(posts.withColumnRenamed("row_id", "raw_row_id"), ["raw_row_id"])
+    table.append(tracking.detected_items(untracked, run_time, "raw_row_id"), name)
     return table.read_load(name)
 
 

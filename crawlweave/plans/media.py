@@ -1,20 +1,25 @@
-"""Finding the media of landed posts and asking for it to be downloaded."""
+"""Finding the media of landed posts and asking for it to be downloaded.
+
+The jobs that publish keep a checkpoint (see ``arrivals``): a later run parses only the files that have landed since.
+"""
 
-from contextlib import AbstractContextManager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.attempts import Retry
 from crawlweave.functions import media, payload, sql
 from crawlweave.functions.text import or_unknown
 from crawlweave.operators import media_links, media_requests
 from crawlweave.operators.grouping import explode_records
 from crawlweave.operators.ordering import running_total
 from crawlweave.plans import handover
-from crawlweave.session import attempt, materialize, run_together, staged
+from crawlweave.plans.arrivals import Arrivals
+from crawlweave.session import materialize, run_together, staged
 from crawlweave.settings import DEFAULT_RUN_TIME, in_utc
 from crawlweave.sinks.outbox import messages
-from crawlweave.sinks.table import Layout
+from crawlweave.sinks.table import Layout, new_load
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, usable_posts
 
@@ -71,10 +76,6 @@ def plan_media_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*links.columns[:-1], "processing_order", "expected_size_mb")
 
 
-def _posts_with_links(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
-    return staged(usable_posts(spark, data_dir, **media_links.LINKS_WITH_CONTEXT), "links")
-
-
 def hand_over_media_items(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -84,14 +85,12 @@ def hand_over_media_items(
     the batches go out all the same, ``tracked`` is false, and the next run makes up for it.
     """
     warehouse = Warehouse(spark, out_dir)
-    with _posts_with_links(spark, data_dir) as posts:
-        run_together(
-            spark,
-            [
-                lambda: handover.publish_batches(warehouse, posts, run_time),
-                lambda: attempt(lambda: handover.track_links(warehouse, posts, run_time)),
-            ],
-        )
+    arrivals = Arrivals(warehouse, data_dir, "media_items")
+    with staged(arrivals.posts(**media_links.LINKS_WITH_CONTEXT), "links") as posts:
+        publish = partial(handover.publish_batches, warehouse, posts, run_time)
+        track = partial(Retry().run, partial(handover.track_links, warehouse, posts, run_time))
+        if not run_together(spark, [publish, track])[1].error:
+            arrivals.commit()
     items = handover.published_items(warehouse).withColumnRenamed("post_order", "row_id")
     tracked = handover.tracked_posts(warehouse).selectExpr("row_id", "true AS has_rows")
     return items.join(tracked, "row_id", "left").selectExpr(
@@ -114,8 +113,11 @@ def publish_media_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish one download request per crawl for all its media, no link twice, and return their summaries."""
-    with _posts_with_links(spark, data_dir) as posts:
-        batches = handover.publish_batches(Warehouse(spark, out_dir), posts, run_time)
+    warehouse = Warehouse(spark, out_dir)
+    arrivals = Arrivals(warehouse, data_dir, "media_batches")
+    with staged(arrivals.posts(**media_links.LINKS_WITH_CONTEXT), "links") as posts:
+        batches = handover.publish_batches(warehouse, posts, run_time)
+    arrivals.commit()
     return batches.select(
         "crawl_id",
         "platform",
@@ -138,11 +140,12 @@ def publish_media_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Publish one request per crawl with its media in five groups in download order, and return the groups."""
-    outbox = Warehouse(spark, out_dir).outbox("media_groups")
-    with _posts_with_links(spark, data_dir) as posts:
-        parts = handover.request_parts(outbox, posts)
-    crawls = media_requests.group_summaries(parts)
-    handover.publish_new(outbox, media_requests.group_messages(crawls, parts, run_time))
+    warehouse = Warehouse(spark, out_dir)
+    arrivals = Arrivals(warehouse, data_dir, "media_groups")
+    wrap = partial(media_requests.group_messages, run_time=run_time)
+    with staged(arrivals.posts(**media_links.LINKS_WITH_CONTEXT), "links") as posts:
+        crawls = handover.publish_requests(warehouse, "media_groups", posts, media_requests.group_summaries, wrap)
+    arrivals.commit()
     return crawls.selectExpr("crawl_id", "inline_outer(groups)", "batch_items", "timeout_seconds", "parallel_downloads")
 
 
@@ -151,9 +154,9 @@ def publish_media_downloads(
 ) -> DataFrame:
     """Publish one download request per media link, with the path to store it under, and return all that are out."""
     day = f"coalesce({payload.UPLOAD_DATE}, {sql.literal(in_utc(run_time).date())})"
-    posts = usable_posts(
-        spark,
-        data_dir,
+    warehouse = Warehouse(spark, out_dir)
+    outbox, arrivals = warehouse.outbox("media_downloads"), Arrivals(warehouse, data_dir, "media_downloads")
+    posts = arrivals.posts(
         post_id=or_unknown(payload.POST_ID),
         post_url=media_links.POST_CONTEXT["post_url"],
         folder=media.storage_folder("media", day),
@@ -172,7 +175,7 @@ def publish_media_downloads(
         "timeout_seconds": str(media_requests.BASE_TIMEOUT_SECONDS),
     }
     context = ("post_id", "post_url", *CRAWL_CONTEXT)
-    links = explode_records(posts, "links")
+    links = explode_records(outbox.without_known(posts, ["row_id"], among=arrivals.records), "links")
     published = messages(
         links.select("row_id", "position", *context, *sql.named(request, event_id=event_id)),
         run_time,
@@ -182,8 +185,8 @@ def publish_media_downloads(
         route_by=("platform", "media_type", "crawl_id", "competitor", "brand"),
         keep=("row_id", "position", *request),
     )
-    outbox = Warehouse(spark, out_dir).outbox("media_downloads")
-    outbox.append_unknown(published, ["row_id"], "downloads")
+    outbox.append(published, new_load("downloads"))
+    arrivals.commit()
     return outbox.read().select("row_id", "position", "event_id", *request)
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlweave.functions import json_values, lists, media, numbers, payload, sql, text, times
 from crawlweave.mapping.mapper import post_key
 from crawlweave.operators.grouping import explode_records, union_all
+from crawlweave.plans.arrivals import Arrivals
 from crawlweave.platforms import FACEBOOK, YOUTUBE, Platform
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.table import Layout
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import usable_posts
+from crawlweave.sources.json_documents import with_parsed
 from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 
@@ -89,9 +90,11 @@ def load_nested_posts(
 ) -> DataFrame:
     """Load facebook posts into ``nested_posts``, where engagement, media and page details are records."""
     layout = Layout.by_day("date_posted", "platform", "competitor", "brand", "page_name")
-    table = Warehouse(spark, out_dir).table("nested_posts", layout)
-    posts = usable_posts(spark, data_dir, FACEBOOK, **_nested_facebook_fields(run_time))
-    table.append(table.without_known(posts, ["row_id"]))
+    warehouse = Warehouse(spark, out_dir)
+    table, arrivals = warehouse.table("nested_posts", layout), Arrivals(warehouse, data_dir, "nested_posts")
+    posts = arrivals.posts(FACEBOOK, **_nested_facebook_fields(run_time))
+    table.append(table.without_known(posts, ["row_id"], among=arrivals.records))
+    arrivals.commit()
     return table.read().select("row_id", "id", "engagement_metrics", "media_metadata", "page_metadata")
 
 
@@ -99,16 +102,16 @@ def load_media_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Add a pending row to ``media_files`` for every facebook attachment, and return that table."""
-    posts = usable_posts(
-        spark,
-        data_dir,
+    warehouse = Warehouse(spark, out_dir)
+    arrivals = Arrivals(warehouse, data_dir, "media_files")
+    posts = arrivals.posts(
         FACEBOOK,
         post_id=text.or_empty(payload.text("post_id")),
         attachments=lists.attachment_slots(payload.value("attachments")),
     )
     layout = Layout.by_day("created_date", "media_type", "processing_status", one_day_per_load=True)
-    table = Warehouse(spark, out_dir).table("media_files", layout)
-    files = explode_records(table.without_known(posts, ["row_id"]), "attachments").selectExpr(
+    table = warehouse.table("media_files", layout)
+    files = explode_records(table.without_known(posts, ["row_id"], among=arrivals.records), "attachments").selectExpr(
         "row_id",
         "position",
         "id AS media_id",
@@ -122,6 +125,7 @@ def load_media_files(
         f"{sql.literal(run_time)} AS created_date",
     )
     table.append(files)
+    arrivals.commit()
     return table.read()
 
 
@@ -150,8 +154,7 @@ def repair_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         "object": json_values.is_object("parsed"),
     }
     return (
-        union_all(cells(platform, names) for platform, names in JSON_COLUMNS)
-        .select("*", sql.once("parsed", json_values.parse("content")))
+        with_parsed(union_all(cells(platform, names) for platform, names in JSON_COLUMNS), "parsed", "content")
         .select("*", *sql.named(element_count=f"array_size({json_values.elements('parsed')})"))
         .selectExpr(
             "platform",

@@ -10,17 +10,21 @@ from crawlweave.operators.joins import look_up
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
 from crawlweave.operators.media_requests import MAX_RETRIES
 from crawlweave.operators.small_tables import collect_at_most
+from crawlweave.plans.arrivals import Arrivals
 from crawlweave.plans.handover import track_links
 from crawlweave.session import materialize, staged
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.outbox import messages
 from crawlweave.sinks.table import DAY, Table
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import usable_posts
+from crawlweave.sources.stored_posts import POST_KEY, newest_rows
 from crawlweave.sources.tables import original_of, read_table
 
 _MAX_DAYS = 100_000
 
+# The media that belongs to a post, unlike avatars and banners.
+_CONTENT_TYPES = ("video", "image", "thumbnail")
+
 
 def _working_copy(warehouse: Warehouse, data_dir: str) -> Table:
     table = warehouse.media_tracking()
@@ -33,12 +37,13 @@ def register_detected_media(
 ) -> DataFrame:
     """Add the media links of landed crawls to a working copy of the tracking table, and return the new rows.
 
-    A link without a post id, crawl id or competitor is skipped; ``registration_counts`` says how many
-    were. A post that an earlier run registered is not registered again, but a late one of its crawl is.
+    A link without a post id, crawl id or competitor is skipped; ``registration_counts`` says how many were,
+    in the files that each run read. A later run reads only the new files, and never registers a post again.
     """
     warehouse = Warehouse(spark, out_dir)
     _working_copy(warehouse, data_dir)
-    landed = usable_posts(spark, data_dir, post_id=LINKS_WITH_CONTEXT["post_id"], links=LINKS_WITH_CONTEXT["links"])
+    arrivals = Arrivals(warehouse, data_dir, "media_tracking")
+    landed = arrivals.posts(post_id=LINKS_WITH_CONTEXT["post_id"], links=LINKS_WITH_CONTEXT["links"])
     with staged(landed, "links") as posts:
         counts = posts.groupBy("crawl_id").agg(
             *sql.named(
@@ -47,7 +52,8 @@ def register_detected_media(
             )
         )
         added = track_links(warehouse, posts, run_time)
-        warehouse.table("registration_counts").replace(counts)
+        warehouse.table("registration_counts").append(counts.select("*", *sql.named(logged_at=sql.literal(run_time))))
+    arrivals.commit()
     return added.select(
         "media_id",
         "media_url",
@@ -76,7 +82,7 @@ def apply_media_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     updates = read_table(spark, data_dir, "media_updates")
     outdated = tracking.outdated_items(table.read(), updates).selectExpr("string(to_date(detection_timestamp))")
     if days := [day for (day,) in collect_at_most(outdated.distinct(), _MAX_DAYS, "the list of detection days")]:
-        table.replace_days(tracking.apply_updates(table.read(sql.is_in(DAY, days)), updates))
+        table.replace_partitions(tracking.apply_updates(table.read(sql.is_in(DAY, days)), updates))
     return table.read().select(
         "media_id",
         "detection_timestamp",
@@ -128,3 +134,38 @@ def retry_media_downloads(
     )
     Warehouse(spark, out_dir).outbox("media_retries").append_unknown(requests, ["event_id"], "retries")
     return retries.select(*unfinished.columns, "reusable_path")
+
+
+def attach_media_to_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stored post its videos and images with their downloaded copies, and say whether any are lacking.
+
+    A post's links come from all its crawls. A URL's copy may have been fetched for any post: it is the latest
+    download, then that with the first path, then the largest. Both sides are reduced before they are joined,
+    so neither a pinned post nor a much-used URL weighs on one task.
+    """
+    rows = read_table(spark, data_dir, "media_tracking")
+    downloads = rows.where("status = 'completed' AND processing_metadata.storage_path <> ''")
+    best_first = "struct(-unix_micros(last_status_update), storage_path, file_size IS NULL, ~file_size, file_size)"
+    copies = (
+        downloads.select("media_url", "last_status_update", "processing_metadata.*")
+        .groupBy("media_url")
+        .agg(*sql.named({name: f"min({best_first}).{name}" for name in ("storage_path", "file_size")}))
+    )
+    links = rows.where(sql.is_in("media_type", _CONTENT_TYPES)).select(*POST_KEY, "media_type", "media_url").distinct()
+    gathered = sql.named(
+        links="sort_array(collect_list(struct(media_type, media_url, storage_path, file_size)))",
+        copies="count(storage_path)",
+        bytes="try_sum(nvl(file_size, 0))",
+    )
+    attached = look_up(links, copies, ["media_url"], "left").groupBy(*POST_KEY).agg(*gathered)
+    states = {"untracked": "links IS NULL", "complete": "copies = size(links)", "missing": "copies = 0"}
+    posts = newest_rows(spark, data_dir, "competitor")
+    return posts.join(attached, list(POST_KEY), "left").select(
+        *posts.columns,
+        *sql.named(
+            media="nvl(links, array())",
+            downloaded_links="nvl(copies, 0)",
+            total_bytes="if(links IS NULL, 0, bytes)",
+            media_state=sql.label(states, "partial"),
+        ),
+    )

@@ -62,6 +62,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The file or folder that a table is read from."""
+    return f"{data_dir}/{name}" if Table(spark, f"{data_dir}/{name}").loads() else table_path(data_dir, name)
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, table_path(data_dir, name)).exists() or bool(Table(spark, f"{data_dir}/{name}").loads())
 

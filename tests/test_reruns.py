@@ -76,7 +76,7 @@ WRITERS = {
     "append_new_posts": (_in_table("facebook_posts"), _all_runs),
     "ingest_inline_events": (_in_table("facebook_posts"), _last_run()),
     "load_crawls_all_or_nothing": (_in_table("facebook_posts"), _last_run("loaded_posts")),
-    "load_nested_posts": (lambda out: [f"p{row['row_id']}" for row in written_rows(out)], _last_run()),
+    "load_nested_posts": (_in_table("nested_posts"), _last_run()),
     "load_media_files": (_in_table("media_files"), _last_run()),
     "archive_by_upload_date": (
         lambda out: [line["post_id"] for line in json_lines(out / "archive")],
