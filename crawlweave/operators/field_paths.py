@@ -1,22 +1,28 @@
 """Which dotted paths occur in the payloads, how often they are filled, and with what.
 
-Objects are opened a level at a time. One pass over the payloads opens the first few levels and counts
-the values it reaches. Only if objects are left are they written out and opened further, to any depth.
+Posts differ in their values far more than in their structure. So one pass over the payloads reduces each top-level
+member to its *shape*, in which every filled scalar is 0, and counts the posts of each shape. Only the distinct shapes
+are then opened, a level at a time. What is nested deeper than any real payload is walked in Python, to any depth.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
 from crawlweave.functions import json_values, sql
 from crawlweave.operators.grouping import union_all
 from crawlweave.session import materialize
+from crawlweave.sources.json_documents import read_in_python, with_parsed
+from crawlweave.sources.json_spans import values_by_path
+
+_LEVELS_PER_PASS = (4, 12)
 
-_FIRST_LEVELS, _FURTHER_LEVELS = 4, 12
-_POST = ("platform", "day", "row_id", "ambiguous")
+_PATH = ["platform", "field_path"]
+_NODE = ("field_path", "value", "members")
+_EXTREMES = {"first_day": "min", "last_day": "max", "first_row": "min", "last_row": "max"}
 
-# A key with a dot, a bracket or an escape may spell the same path as nested keys do.
-_AMBIGUOUS_KEY = r"""(?:"[^".\]\\]*+[.\]\\]|\\")[^"]*+"\s*+:"""
+# In valid JSON: all the structure, keys, nulls and empty texts up to the next filled scalar, and then that scalar.
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_A_FILLED_SCALAR = rf"""\G((?:[\[\]{{}},\s]|{_TEXT}\s*+:|null|"")*+)(?:{_TEXT}|[^\]}},]++)"""
 
 _IS_FILLED = (
     f"CASE coalesce(string(value), '') WHEN '' THEN false WHEN '[]' THEN {json_values.is_text('value')} ELSE true END"
@@ -33,34 +39,45 @@ _TYPE_NAME = sql.case(
 )
 
 
-def _roots(records: DataFrame) -> DataFrame:
-    """Two rows for each record that is a JSON object: one with its ``members``, and one without a path to count it."""
-    posts = records.select(
+def _shapes(records: DataFrame) -> DataFrame:
+    """Count the posts by platform, top-level key and shape. The row without a key counts all posts.
+
+    With a dot or bracket in a top-level key, two members may spell one path, so such a ``post`` is counted apart.
+    """
+    opened = with_parsed(records, "parsed", "payload").select("*", sql.once("members", json_values.entries("parsed")))
+    posts = opened.where("members IS NOT NULL").selectExpr(
         "platform",
         "row_id",
-        *sql.named(day="to_date(crawl_date)", ambiguous=f"payload RLIKE {sql.literal(_AMBIGUOUS_KEY)}"),
-        "payload",
-    ).select(*_POST, sql.once("document", json_values.parse("payload", "map<string, variant>")))
+        "to_date(crawl_date) AS day",
+        f"if(array_join(map_keys(members), '') RLIKE {sql.literal(r'[.\[]')}, row_id, NULL) AS post",
+        "array_append(map_entries(members), NULL) AS members",
+    )
+    skeleton = f"regexp_replace(written, {sql.literal(_UP_TO_A_FILLED_SCALAR)}, '$1 0')"
+    is_nested = f"left(written, 1) IN ('[', '{{') AND NOT {json_values.is_text('member')}"
+    shape = sql.first_match([(is_nested, skeleton), ("written <> ''", "'0'")], "'null'")
+    members = posts.selectExpr("*", "inline_outer(members) AS (key, member)").drop("members")
     return (
-        posts.where("document IS NOT NULL")
-        .selectExpr("*", "explode(array('', NULL)) AS field_path")
-        .selectExpr(
-            *_POST, "field_path", "cast(NULL AS variant) AS value", "if(field_path = '', document, NULL) AS members"
+        members.select("*", sql.once("written", json_values.json_to_string("member")))
+        .groupBy("platform", "post", "key", *sql.named(shape=shape))
+        .agg(
+            *sql.named(posts="count(*)", first_day="min(day)", last_day="max(day)"),
+            *sql.named(first_row="min(row_id)", last_row="max(row_id)"),
         )
     )
 
 
 def _open_level(nodes: DataFrame) -> DataFrame:
     """Replace each row that has ``members`` by them. An array is a value, and a leading object in it is opened too."""
+    carried = [name for name in nodes.columns if name not in _NODE]
     leading = "try_variant_get(member, '$[0]', 'map<string, variant>')"
     steps = "if(own IS NOT NULL, array('.'), if(leading_own IS NULL, array(''), array('', '[0].')))"
     return (
         nodes.where("members IS NULL OR size(members) > 0")
-        .selectExpr(*_POST, "field_path", "value", "explode_outer(members) AS (key, member)")
+        .selectExpr(*carried, "field_path", "value", "explode_outer(members) AS (key, member)")
         .selectExpr("*", f"{json_values.entries('member')} AS own", f"{leading} AS leading_own")
         .selectExpr("*", f"explode_outer({steps}) AS step")
         .selectExpr(
-            *_POST,
+            *carried,
             "if(key IS NULL, field_path, concat(field_path, key, step)) AS field_path",
             "if(step = '', coalesce(value, member), NULL) AS value",
             "if(step = '', NULL, coalesce(own, leading_own)) AS members",
@@ -68,31 +85,26 @@ def _open_level(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_values(records: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Summarise the values that each pass reaches. The summary must keep ``is_open`` as a grouping column."""
-    nodes, levels, summaries = _roots(records), _FIRST_LEVELS, []
-    while True:
+def _open_in_python(nodes: DataFrame) -> DataFrame:
+    found = DataType.fromDDL("array<struct<below: string, written: string>>")
+    walked = read_in_python(nodes, "found", json_values.as_written("to_json(members)"), values_by_path, found)
+    values = walked.selectExpr("* EXCEPT (value, members, found)", "inline_outer(found)").where("below IS NOT NULL")
+    return with_parsed(values, "value", "written").selectExpr(
+        "* EXCEPT (field_path, below, written)", "concat(field_path, below) AS field_path"
+    )
+
+
+def _values(roots: DataFrame) -> DataFrame:
+    """Replace the ``members`` of each row by a row for every path in them, with its ``value``."""
+    nodes, reached = roots.selectExpr("*", "if(members IS NULL, NULL, '') AS field_path", "NULL::variant AS value"), []
+    for levels in _LEVELS_PER_PASS:
         for _ in range(levels):
             nodes = _open_level(nodes)
-        described = nodes.selectExpr("*", "members IS NOT NULL AS is_open", f"{_IS_FILLED} AS is_filled")
-        summaries.append(materialize(summarise(described), "paths"))
-        if summaries[-1].where("is_open").isEmpty():
-            return union_all(summaries).where("NOT is_open")
-        nodes, levels = materialize(nodes.where("members IS NOT NULL"), "deep-objects"), _FURTHER_LEVELS
-
-
-def _count_posts(values: DataFrame) -> DataFrame:
-    """A post that may have a path twice is a group of its own, so that it counts once."""
-    return values.groupBy("platform", "field_path", "is_open", *sql.named(post="if(ambiguous, row_id, NULL)")).agg(
-        *sql.named(
-            present="count(*)",
-            filled="count_if(is_filled)",
-            first_day="min(day)",
-            last_day="max(day)",
-            first_row="min(if(is_filled, row_id, NULL))",
-            last_row="max(if(is_filled, row_id, NULL))",
-        )
-    )
+        written = materialize(nodes, "paths")
+        reached.append(written.where("members IS NULL").drop("members"))
+        if (nodes := written.where("size(members) > 0")).isEmpty():
+            return union_all(reached)
+    return union_all([*reached, _open_in_python(nodes)])
 
 
 def profile_paths(records: DataFrame) -> DataFrame:
@@ -101,16 +113,19 @@ def profile_paths(records: DataFrame) -> DataFrame:
     A path has present_posts, filled_posts, first_day, last_day, and the first_row and last_row that fill
     it. platform_posts, platform_first_day and platform_last_day describe its platform.
     """
-    extremes = {"first_day": "min", "last_day": "max", "first_row": "min", "last_row": "max"}
-    merged = (
-        _summarise_values(records, _count_posts)
-        .groupBy("platform", "field_path")
-        .agg(
-            *sql.named(
-                {f"{name}_posts": f"sum(if(post IS NULL, {name}, least({name}, 1)))" for name in ("present", "filled")}
-            ),
-            *sql.named({name: f"{extreme}({name})" for name, extreme in extremes.items()}),
-        )
+    roots = with_parsed(_shapes(records), "parsed", "shape").selectExpr(
+        "platform",
+        "posts",
+        *_EXTREMES,
+        "coalesce(string(post), sha2(to_json(struct(key, shape)), 256)) AS unit",
+        "if(key IS NULL, NULL, map(key, parsed)) AS members",
+    )
+    filled = {name: f"max(if({_IS_FILLED}, {name}, NULL))" for name in ("posts", "first_row", "last_row")}
+    days = {name: f"max({name})" for name in ("first_day", "last_day")}
+    once_each = _values(roots).groupBy(*_PATH, "unit").agg(*sql.named(filled | days, present="max(posts)"))
+    merged = once_each.groupBy(*_PATH).agg(
+        *sql.named(present_posts="sum(present)", filled_posts="nvl(sum(posts), 0)"),
+        *sql.named({name: f"{extreme}({name})" for name, extreme in _EXTREMES.items()}),
     )
     platforms = merged.where("field_path IS NULL").selectExpr(
         "platform",
@@ -124,21 +139,17 @@ def profile_paths(records: DataFrame) -> DataFrame:
 def with_examples(paths: DataFrame, records: DataFrame) -> DataFrame:
     """Add to profiled paths the suggested_type of their first filled value, and sample_values.
 
-    Only the first and the last post that fill each path are opened again.
+    Only the first and the last post that fill each path are parsed again. Carrying values through the first
+    pass instead would turn its hash aggregate into a sort of all payloads.
     """
-    example = f"if(is_filled, struct(row_id, {_TYPE_NAME} AS type_name, string(value) AS shown), NULL)"
-
-    def pick(values: DataFrame) -> DataFrame:
-        picked = sql.named(earliest=f"min({example})", latest=f"max({example})")
-        return values.groupBy("platform", "field_path", "is_open").agg(*picked)
-
-    wanted = materialize(paths.selectExpr("explode(array(first_row, last_row)) AS row_id").distinct(), "example-rows")
-    examples = (
-        _summarise_values(records.join(wanted, "row_id", "left_semi"), pick)
-        .groupBy("platform", "field_path")
-        .agg(*sql.named(earliest="min(earliest)", latest="max(latest)"))
-    )
-    return paths.join(examples, ["platform", "field_path"], "left").selectExpr(
+    paths = materialize(paths, "profiled-paths")
+    wanted = paths.selectExpr("explode(array(first_row, last_row)) AS row_id")
+    posts = with_parsed(records.join(wanted, "row_id", "left_semi"), "parsed", "payload", exact_numbers=True)
+    values = _values(posts.selectExpr("platform", "row_id", f"{json_values.entries('parsed')} AS members"))
+    example = sql.struct("row_id", type_name=_TYPE_NAME, shown=json_values.json_to_string("value"))
+    picked = sql.named(earliest=f"min({example})", latest=f"max({example})")
+    examples = values.where(_IS_FILLED).groupBy(*_PATH).agg(*picked)
+    return paths.join(examples, _PATH, "left").selectExpr(
         *paths.columns,
         "coalesce(earliest.type_name, 'STRING') AS suggested_type",
         "array_distinct(array_compact(array(earliest.shown, latest.shown))) AS sample_values",
