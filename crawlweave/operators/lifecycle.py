@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql
 from crawlweave.functions.text import or_unknown
+from crawlweave.operators.ordering import running_total
 from crawlweave.platforms import by_platform
 from crawlweave.sinks.outbox import messages
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT
@@ -42,9 +43,9 @@ def lifecycle_messages(results: DataFrame, run_time: datetime, keep: Sequence[st
 
 
 def insertion_messages(results: DataFrame, run_time: datetime) -> DataFrame:
-    """For each completed load, a message that names the table and the rows it gained."""
+    """For each completed table load, a message that names the table and the rows it gained."""
     return messages(
-        results.where("failed_step IS NULL").select("*", *sql.named(table_name=TARGET_TABLE)),
+        results.select("*", *sql.named(table_name=TARGET_TABLE)),
         run_time,
         event_type="'table-insertion-completed'",
         event_id=_event_id("'inserted'"),
@@ -53,30 +54,29 @@ def insertion_messages(results: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def describe(error: Exception | None) -> str | None:
-    """A failure as one line for the log."""
-    return error and f"{type(error).__name__}: {error}".strip().splitlines()[0]
-
-
 def log_entries(
-    steps: DataFrame, run_time: datetime, event_id: str, batch_seconds: float, batch_posts: int
+    steps: DataFrame, run_time: datetime, event_id: str, seconds: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A processing-log row for each row of crawl_id, step, processed_posts, media_count and error_message.
 
-    The crawls of a batch are loaded together, so each is logged with its posts' share of the batch's time.
+    Crawls are loaded together, so each one's share of the time, ``seconds``, is often far below one. It is kept as
+    exact_duration_seconds. The whole seconds are those by which a running total moves on, so that they add up too.
     """
-    seconds_per_post = sql.literal(batch_seconds / max(batch_posts, 1))
-    return steps.select(
+    entries = steps.select(
         *sql.named(
             event_id=event_id,
             crawl_id="crawl_id",
             event_type="step",
             event_timestamp=sql.literal(run_time),
-            processing_duration_seconds=f"bigint(round(processed_posts * {seconds_per_post}))",
             post_count="processed_posts",
             media_count="media_count",
             success="error_message IS NULL",
             error_message="string(error_message)",
-            batch_duration_seconds=sql.literal(batch_seconds),
-        )
+            exact_duration_seconds=f"double({seconds})",
+        ),
+        *keep,
     )
+    own, order = "bigint(exact_duration_seconds * 1e9)", "xxhash64(event_id)"
+    summed = running_total(entries, "nanoseconds", [], f"{order}, event_id", f"shiftright({order}, 56)", own)
+    whole = f"bigint(round(nanoseconds / 1e9) - round((nanoseconds - {own}) / 1e9)) AS processing_duration_seconds"
+    return summed.selectExpr(*entries.columns[:4], whole, *entries.columns[4:])

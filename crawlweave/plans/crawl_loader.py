@@ -2,59 +2,44 @@
 
 import logging
 import time
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from crawlweave.functions import payload, sql, times
+from crawlweave.attempts import Retry
+from crawlweave.functions import sql, times
 from crawlweave.mapping.post_mapper import PostMapper
-from crawlweave.operators import lifecycle, media_requests, tracking
-from crawlweave.operators.dedup import dedup_key, mark_stored, new_posts
 from crawlweave.operators.grouping import union_all
-from crawlweave.operators.joins import join_spreading_repeats
-from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
-from crawlweave.operators.per_platform import for_each_platform, split_by_platform
-from crawlweave.platforms import PLATFORMS, Platform, is_supported
-from crawlweave.session import attempt, cached, run_together, staged
-from crawlweave.sinks import archive
+from crawlweave.operators.joins import join_spreading_repeats, probably_among, without_keys
+from crawlweave.operators.per_platform import split_by_platform
+from crawlweave.plans.crawl_writer import POST_ORIGIN, CrawlWriter
+from crawlweave.plans.load_journal import ARCHIVE, COUNTS, MEDIA, STEPS, TABLE, Journal, Progress
+from crawlweave.platforms import PLATFORM_BY_NAME, is_supported
+from crawlweave.session import Scratch, run_together
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import EVENT_FIELDS, decode_envelopes
-from crawlweave.sources.raw_files import file_posts
-from crawlweave.sources.raw_posts import CRAWL_CONTEXT, IS_OBJECT, open_payloads
-from crawlweave.sources.stored_posts import POST_KEY, common_columns
+from crawlweave.sources.raw_files import open_files
 from crawlweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 LOAD_KEY = ["platform", "crawl_id", "gcs_path"]
 
-STATUS_CODES = {"completed": 200, "duplicate": 200, "rejected": 400, "failed": 500}
 
-# What identifies a delivered post.
-POST_ORIGIN = ["delivery_id", "position"]
-
-# The row id tells a post's rows apart and breaks ties between them, in order of arrival. An origin too large to be
-# packed into it is hashed to a negative id instead, which no packed one has; such rows tie in an arbitrary order.
-_ROW_ID = """if(shiftright(delivery_id, 38) = 0 AND shiftright(position, 24) = 0,
-    shiftleft(delivery_id, 24) | position, shiftleft(1L, 63) | xxhash64(delivery_id, position))"""
-
-# Stored beside the mapped fields.
-DELIVERED_POST_COLUMNS = {"row_id": _ROW_ID, **archive.ARCHIVED_FACTS}
-
-# What the counts, the manifest and the media step need to know of each post.
-_POST_FACTS = {**LINKS_WITH_CONTEXT, "upload_date": payload.UPLOAD_DATE, "dedup_key": dedup_key(payload.POST_ID)}
+def _observe_by_platform(rows: DataFrame, seen: Observation, amount: str) -> DataFrame:
+    sums = {name: f"nvl(sum(if(platform = '{name}', {amount}, 0)), 0)" for name in PLATFORM_BY_NAME}
+    return rows.observe(seen, *sql.named(sums))
 
 
 class CrawlLoader:
-    """Loads the crawl files that deliveries announce.
+    """Loads the crawl files that deliveries announce, a named batch at a time.
 
-    What to do with each delivery is decided first and stored in ``deliveries``. Every output is then
-    committed under the load's name, so a load that is run again only fills in what is missing. A table
-    or archive that cannot be written is logged and announced as failed before the error is raised.
+    What to do with each delivery is decided first and stored in ``deliveries``. Its posts then go to the archive
+    and to their platform's table, and once they are in the table, their media is handed over. A write that fails is
+    tried again after a pause. If it keeps failing, only the deliveries that depend on it fail, and their batch stays
+    open in the ``journal`` until a later run has done what is left.
 
     With ``skip_redeliveries``, each platform, crawl and file loads only once, ever. With
     ``skip_stored_posts``, posts that a platform table holds already are archived but not appended.
@@ -68,72 +53,110 @@ class CrawlLoader:
         run_time: datetime,
         skip_redeliveries: bool = False,
         skip_stored_posts: bool = False,
+        retry: Retry = Retry(),
     ):
         self.spark = spark
         self.run_time = run_time
         self.skip_redeliveries = skip_redeliveries
         self.skip_stored_posts = skip_stored_posts
+        self.retry = retry
         self.mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
         self.files = read_table(spark, data_dir, "raw_files").select("gcs_path", "content")
         self.warehouse = Warehouse(spark, out_dir)
         self.deliveries = self.warehouse.table("deliveries")
-        self.outcomes = self.warehouse.table("delivery_outcomes")
-        self.loaded_files = self.warehouse.keyed_table("loaded_files", *LOAD_KEY)
-        self.media_requests = self.warehouse.outbox("media_batches")
-        self.media_tracking = self.warehouse.media_tracking(one_day_per_load=True)
+        self.journal = Journal(self.warehouse, run_time)
 
     def load(self, envelopes: DataFrame, name: str) -> None:
-        """Process the deliveries and commit every output under the name."""
+        """Process the deliveries as the batch of this name. Repeating a batch only does what is left of it."""
         screened = self._screen(envelopes)
         self.deliveries.append(self._mark_redeliveries(screened) if self.skip_redeliveries else screened, name)
-        self._complete(name)
+        self._advance(name)
+
+    def resume(self) -> None:
+        """Go on with the batches that stopped or have a failed step."""
+        for name in self.journal.unfinished(load.name for load in self.deliveries.loads()):
+            self._advance(name)
 
     def catch_up(self, envelopes: DataFrame) -> None:
-        """Complete the loads that stopped or lost their media step, then take the deliveries that no load has seen."""
-        last_outputs = (self.outcomes, self.media_requests, self.media_tracking)
-        finished = set.intersection(*({load.name for load in table.loads()} for table in last_outputs))
+        """Resume, then take the deliveries that no batch has seen."""
+        self.resume()
         begun = self.deliveries.loads()
-        for load in begun:
-            if load.name not in finished:
-                self._complete(load.name)
         unseen = self.deliveries.without_known(envelopes, ["delivery_id"])
-        # The very first load runs even without deliveries, because it creates the tables.
+        # The very first batch runs even without deliveries, because it creates the tables.
         if not begun or not unseen.isEmpty():
             self.load(unseen, f"events-{len(begun) + 1}")
 
-    def _complete(self, name: str) -> None:
-        started = time.monotonic()
+    def _advance(self, name: str) -> None:
+        earlier = self.journal.resume(name)
+        if self.journal.is_done(name):
+            return
+        started, progress = time.monotonic(), Progress(earlier)
         deliveries = self.deliveries.read_load(name)
-        accepted = deliveries.where("verdict = 'accepted'").select("delivery_id", "crawl_date", *EVENT_FIELDS)
-        # One task splits a file, and many share its posts.
-        unpacked = file_posts(join_spreading_repeats(accepted, self.files, "gcs_path")).repartition(*POST_ORIGIN)
-        with split_by_platform(unpacked) as records, staged(self._facts(records), "post-facts") as facts:
-            posts = facts.where("is_readable")
-            with cached(self._judge(deliveries, posts)) as outcomes:
-                post_count, unreadable = facts.selectExpr("count_if(is_readable)", "count_if(NOT is_readable)").first()
-                log.info("load %s has %d posts", name, post_count)
-                if unreadable:
-                    beyond_limits = records.join(facts.where("NOT is_readable"), POST_ORIGIN, "left_semi")
-                    self.warehouse.table("unreadable_posts").append(beyond_limits, name)
-                errors = self._write(records, posts, name)
-                seconds = time.monotonic() - started
-                self._conclude(_Journal(self.warehouse, self.run_time, name, outcomes, seconds, post_count), errors)
+        with Scratch() as scratch:
+            due = deliveries.where(f"verdict = 'accepted' AND {sql.is_in('platform', progress.open_platforms())}")
+            unpacked = _observe_by_platform(self._unpack(due), posts := Observation(), "int(position IS NOT NULL)")
+            records = scratch.enter_context(split_by_platform(unpacked))
+            log.info("batch %s has these posts to write: %s", name, sizes := posts.get)
+
+            writer = CrawlWriter(self.warehouse, self.mapper, scratch, name, self.skip_stored_posts)
+            self._map(writer, records, sizes, progress)
+            counts = self._count(writer, records, earlier)
+            counts = _observe_by_platform(counts, with_media := Observation(), "if(media_count > 0, processed_posts, 0)")
+            counts, _ = run_together(
+                self.spark, [partial(scratch.stage, counts, "counts"), partial(self._write, writer, progress)]
+            )
+            taking_part = {ARCHIVE: sizes, TABLE: sizes, MEDIA: with_media.get}
+            counted = deliveries.join(counts.drop("platform"), "delivery_id", "left")
+            outcomes = progress.outcomes(counted, taking_part, time.monotonic() - started)
+            self.journal.record(name, outcomes, is_done=not progress.has_failures(filter(sizes.get, sizes)))
+
+    def _unpack(self, accepted: DataFrame) -> DataFrame:
+        """A row for each post, or one without a position for a file that has none. Many tasks share a file's posts."""
+        context = ["delivery_id", "crawl_date", *EVENT_FIELDS]
+        opened = open_files(join_spreading_repeats(accepted.select(context), self.files, "gcs_path"))
+        posts = opened.selectExpr(*context, "dropped_elements", "posexplode_outer(posts) AS (position, payload)")
+        return posts.repartition(*POST_ORIGIN)
+
+    def _map(self, writer: CrawlWriter, records: DataFrame, sizes: Mapping[str, int], progress: Progress) -> None:
+        """Map the platforms that have posts, or no table yet. If that fails, so do the steps that were next."""
+
+        def map_platform(platform: str) -> None:
+            if sizes[platform] or not self.warehouse.table(PLATFORM_BY_NAME[platform].table).loads():
+                tried = self.retry.run(partial(writer.map, records, platform, sizes[platform]))
+                next_steps = STEPS if progress.is_done(platform, TABLE) else (ARCHIVE, TABLE)
+                for step in next_steps:
+                    if tried.error and not progress.is_done(platform, step):
+                        progress.note(step, [platform], tried)
+
+        run_together(self.spark, [partial(map_platform, platform) for platform in progress.open_platforms()])
 
-    def _conclude(self, journal: "_Journal", errors: Mapping[str, list[Exception | None]]) -> None:
-        journal.note_failures(errors)
-        if error := next(filter(None, [*errors["table_load"], *errors.get("archive_write", ())]), None):
-            raise error
-        loaded = journal.outcomes.where("outcome = 'completed'").select(*LOAD_KEY).distinct()
-        note_files = partial(self.loaded_files.upsert, loaded, journal.name)
-        run_together(self.spark, [journal.log, journal.announce, note_files])
-        # The outcomes come last, as they mark the load as finished.
-        self.outcomes.append(journal.outcomes, journal.name)
+    def _write(self, writer: CrawlWriter, progress: Progress) -> None:
+        """Take every step that is left, the archive beside the tables and the media after them."""
+        mapped = sorted(writer.mapped)
+
+        def take(step: str, write: Callable[[list[str]], int], platforms: list[str]) -> None:
+            if left := [platform for platform in platforms if not progress.is_done(platform, step)]:
+                progress.note(step, left, self.retry.run(partial(write, left)))
+
+        def load_and_hand_over() -> None:
+            run_together(self.spark, [partial(take, TABLE, writer.load_table, [platform]) for platform in mapped])
+            take(MEDIA, writer.hand_over_media, [platform for platform in mapped if progress.is_done(platform, TABLE)])
+
+        run_together(self.spark, [partial(take, ARCHIVE, writer.write_archive, mapped), load_and_hand_over])
 
     @staticmethod
-    def _facts(records: DataFrame) -> DataFrame:
-        """A post is not readable if it is beyond the limits of Spark's JSON parser."""
-        facts = sql.named(_POST_FACTS, is_readable=IS_OBJECT)
-        return open_payloads(records, _POST_FACTS.values()).select(*POST_ORIGIN, *CRAWL_CONTEXT, *facts)
+    def _count(writer: CrawlWriter, records: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The ``COUNTS`` of each delivery. Those of platforms that this run has not mapped stay as they were."""
+        parts = [records.selectExpr("*", "string(NULL) AS day", "0 AS link_count")]
+        if writer.mapped:
+            facts = sql.named(day=times.date_label("upload_date"), link_count="size(links)")
+            parts.append(writer.facts(list(writer.mapped)).select("delivery_id", "platform", *facts))
+        sums = dict(zip(COUNTS, ("count(position)", "count(DISTINCT day)", "sum(link_count)", "max(dropped_elements)")))
+        counts = union_all(parts).groupBy("delivery_id", "platform").agg(*sql.named(sums))
+        if earlier is None:
+            return counts
+        is_mapped = sql.is_in("platform", writer.mapped)
+        return union_all([counts.where(is_mapped), earlier.where(f"NOT {is_mapped}").select(counts.columns)])
 
     def _screen(self, envelopes: DataFrame) -> DataFrame:
         """Give each delivery a ``verdict``: accepted, or else rejected or failed with its ``reason`` and body."""
@@ -163,128 +186,12 @@ class CrawlLoader:
         )
 
     def _mark_redeliveries(self, deliveries: DataFrame) -> DataFrame:
+        """A file belongs to its first delivery, whose failed steps are made up for; only one without posts is retried."""
         files = deliveries.where("verdict = 'accepted'").groupBy(*LOAD_KEY)
-        firsts = self.loaded_files.without_known(files.agg(*sql.named(delivery_id="min(delivery_id)")), LOAD_KEY)
+        firsts = files.agg(*sql.named(delivery_id="min(delivery_id)"))
+        if self.journal.has_entries():
+            taken = self.journal.outcomes().where("processed_posts > 0").select(*LOAD_KEY)
+            firsts = without_keys(firsts, probably_among(taken, firsts, LOAD_KEY), LOAD_KEY)
         marked = deliveries.join(firsts.selectExpr("delivery_id", "true AS is_first"), "delivery_id", "left")
         verdict = "if(verdict = 'accepted' AND is_first IS NULL, 'duplicate', verdict)"
         return marked.selectExpr("* EXCEPT (verdict, is_first)", f"{verdict} AS verdict")
-
-    def _write(self, records: DataFrame, posts: DataFrame, name: str) -> dict[str, list[Exception | None]]:
-        """Fill the platform tables, then the archive and the media outputs. Return each step's error per platform."""
-        lines = []
-
-        def append(platform: Platform) -> Exception | None:
-            return attempt(lambda: lines.append(self._append(records, posts, platform, name)))
-
-        def archive_posts() -> None:
-            self.warehouse.archive().append(union_all(lines), name)
-            folders = posts.select("crawl_id", "platform", *sql.named(archive.folder_levels("upload_date")))
-            self.warehouse.archive_manifest().append(archive.manifest(folders), name)
-
-        errors = {"table_load": for_each_platform(self.spark, append)}
-        if not any(errors["table_load"]):
-            steps = {"archive_write": archive_posts, "media_batch": partial(self._hand_over_media, posts, name)}
-            results = run_together(self.spark, [partial(attempt, action) for action in steps.values()])
-            errors |= {step: [error] * len(PLATFORMS) for step, error in zip(steps, results)}
-        return errors
-
-    def _append(self, records: DataFrame, posts: DataFrame, platform: Platform, name: str) -> DataFrame:
-        """Append a platform's posts to its table, and return their lines for the archive."""
-        table = self.warehouse.posts(self.mapper.mapping(platform))
-        mapped = self.mapper.map(records, platform, ["delivery_id", "gcs_path", "position"], DELIVERED_POST_COLUMNS)
-        if self.skip_stored_posts:
-            before = table.read_other_loads(name)
-            stored = common_columns(mapped.limit(0) if before is None else before, platform, POST_KEY)
-            candidates = posts.selectExpr(*POST_ORIGIN, "crawl_id", "platform", "dedup_key AS post_id")
-            unseen = new_posts(mark_stored(candidates.where(f"platform = '{platform.name}'"), stored))
-            table.append(mapped.join(unseen, POST_ORIGIN, "left_semi").select(*mapped.columns), name)
-        else:
-            table.append(mapped, name)
-            # Reading the rows back is cheaper than mapping them again.
-            mapped = table.read_load(name).select(*mapped.columns)
-        return archive.archive_lines(mapped, platform.name, "upload_date")
-
-    def _hand_over_media(self, posts: DataFrame, name: str) -> None:
-        batch = ["delivery_id", *CRAWL_CONTEXT]
-        unsent = posts.selectExpr("*", "bigint(NULL) AS sent_in", "0 AS sent_parts")
-
-        def request() -> None:
-            with staged(media_requests.split_into_parts(unsent, "position", batch), "parts") as parts:
-                summaries = media_requests.batch_summaries(parts, self.run_time, batch)
-                self.media_requests.append(media_requests.batch_messages(summaries, parts, self.run_time), name)
-
-        def track() -> None:
-            self.media_tracking.append(tracking.detected_items(posts, self.run_time), name)
-
-        run_together(self.spark, [request, track])
-
-    @staticmethod
-    def _judge(deliveries: DataFrame, posts: DataFrame) -> DataFrame:
-        counts = {
-            "processed_posts": "count(*)",
-            "archive_groups": f"count(DISTINCT {times.date_label('upload_date')})",
-            "media_count": "sum(size(links))",
-        }
-        is_empty = "verdict = 'accepted' AND processed_posts IS NULL"
-        return deliveries.join(posts.groupBy("delivery_id").agg(*sql.named(counts)), "delivery_id", "left").select(
-            "delivery_id",
-            *EVENT_FIELDS,
-            *sql.named(
-                outcome=sql.first_match([(is_empty, "'failed'"), ("verdict = 'accepted'", "'completed'")], "verdict"),
-                status_code=sql.case("outcome", {outcome: str(code) for outcome, code in STATUS_CODES.items()}),
-                reason=f"if({is_empty}, 'no_posts', reason)",
-                **{name: f"coalesce({name}, 0L)" for name in counts},
-            ),
-        )
-
-
-@dataclass(frozen=True)
-class _Journal:
-    """Writes the log entries and lifecycle messages of one load."""
-
-    warehouse: Warehouse
-    run_time: datetime
-    name: str
-    outcomes: DataFrame
-    seconds: float
-    post_count: int
-
-    def _attempts(self) -> DataFrame:
-        failed_step = sql.label({"map": "reason = 'unsupported_platform'", "read": "reason IS NOT NULL"})
-        attempts = self.outcomes.where("outcome IN ('completed', 'failed')")
-        return attempts.select("*", *sql.named(failed_step=failed_step, error_message="reason"))
-
-    def _log(self, results: DataFrame, step: str, load: str) -> None:
-        event_id = f"concat_ws('_', {sql.literal(load)}, delivery_id, step)"
-        steps = results.withColumn("step", F.lit(step))
-        entries = lifecycle.log_entries(steps, self.run_time, event_id, self.seconds, self.post_count)
-        self.warehouse.processing_log().append(entries, load)
-
-    def log(self) -> None:
-        """Log how each attempted table load ended."""
-        self._log(self._attempts(), "table_load", self.name)
-
-    def announce(self) -> None:
-        ended = lifecycle.lifecycle_messages(self._attempts(), self.run_time)
-        inserted = lifecycle.insertion_messages(self._attempts(), self.run_time)
-        self.warehouse.outbox("lifecycle").append(union_all([ended, inserted]), self.name)
-
-    def note_failures(self, errors: Mapping[str, list[Exception | None]]) -> None:
-        """Log the steps that failed, and those that have recovered. A failed write of posts is also announced."""
-        logged = {load.name for load in self.warehouse.processing_log().loads()}
-        for step, by_platform in errors.items():
-            texts = {
-                platform.name: sql.literal(lifecycle.describe(error)) for platform, error in zip(PLATFORMS, by_platform)
-            }
-            took_part = self.outcomes.where("media_count > 0" if step == "media_batch" else "outcome = 'completed'")
-            results = took_part.select(
-                "*", *sql.named(failed_step=f"'{step}'", error_message=sql.case("platform", texts))
-            )
-            load = f"{self.name}-{step}-failed"
-            if any(by_platform):
-                failed = results.where("error_message IS NOT NULL")
-                self._log(failed, step, load)
-                if step != "media_batch":
-                    self.warehouse.outbox("lifecycle").append(lifecycle.lifecycle_messages(failed, self.run_time), load)
-            elif load in logged and step != "table_load":
-                self._log(results, step, f"{self.name}-{step}-recovered")

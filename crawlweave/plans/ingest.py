@@ -4,18 +4,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.attempts import Retry
 from crawlweave.functions import json_values, sql, times
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.lifecycle import lifecycle_messages
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
-from crawlweave.plans.crawl_loader import DELIVERED_POST_COLUMNS, POST_ORIGIN, CrawlLoader
-from crawlweave.platforms import Platform, is_supported
-from crawlweave.session import materialize
+from crawlweave.operators.small_tables import constant_rows
+from crawlweave.plans.crawl_loader import LOAD_KEY, CrawlLoader
+from crawlweave.plans.crawl_writer import DELIVERED_POST_COLUMNS, POST_ORIGIN
+from crawlweave.plans.load_journal import ARCHIVE, MEDIA, TABLE
+from crawlweave.platforms import PLATFORMS, Platform, is_supported
+from crawlweave.session import Scratch, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.table import made_by
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.envelopes import decode_envelopes, event_text
+from crawlweave.sources.json_documents import with_parsed
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, IS_OBJECT, open_payloads
 from crawlweave.sources.stored_posts import common_columns
 from crawlweave.sources.tables import read_table
@@ -28,6 +33,7 @@ def ingest_crawl_events(
     run_time: datetime = DEFAULT_RUN_TIME,
     skip_redeliveries: bool = False,
     skip_stored_posts: bool = False,
+    retry_pause: float = Retry.first_pause,
 ) -> DataFrame:
     """Load the crawl file behind every pushed event, and return each delivery's outcome.
 
@@ -36,14 +42,64 @@ def ingest_crawl_events(
     with a reason and never affect the others. Unless told to skip them, it loads a redelivered
     file again, and appends posts that the tables hold already.
 
-    Run again on the same ``out_dir``, it finishes a stopped run and then takes only the new deliveries.
-    A single post that is beyond the limits of Spark's JSON parser is set aside in ``unreadable_posts``.
+    A write gets three attempts, the second after ``retry_pause`` seconds. If all fail, the deliveries that need it are
+    'failed' and the others complete. Run again on the same ``out_dir``, it does what stopped or failed, and then
+    takes only the new deliveries. ``delivery_outcomes`` also has each step's state and the file's dropped elements.
     """
-    loader = CrawlLoader(spark, data_dir, out_dir, run_time, skip_redeliveries, skip_stored_posts)
+    retry = Retry(first_pause=retry_pause)
+    loader = CrawlLoader(spark, data_dir, out_dir, run_time, skip_redeliveries, skip_stored_posts, retry)
     loader.catch_up(read_table(spark, data_dir, "push_envelopes"))
-    return loader.outcomes.read().select(
-        "delivery_id", "crawl_id", "outcome", "status_code", "processed_posts", "archive_groups", "media_count"
+    counts = ("processed_posts", "archive_groups", "media_count")
+    loaded = sql.named({name: f"if(outcome = 'completed', {name}, 0)" for name in counts})
+    return loader.journal.outcomes().select("delivery_id", "crawl_id", "outcome", "status_code", *loaded)
+
+
+def _records_held(warehouse: Warehouse) -> DataFrame:
+    """For each delivery and step, the posts or links that its output holds, counted from that output."""
+    origin = constant_rows(warehouse.spark, [], "delivery_id bigint")
+    lines = warehouse.archive().known(origin.selectExpr("'' AS value"))
+    archived = with_parsed(lines, "line", "value", ["delivery_id"])
+    held = {
+        ARCHIVE: archived.selectExpr(f"{json_values.convert('line.delivery_id', 'bigint')} AS delivery_id"),
+        TABLE: union_all(warehouse.table(platform.table).known(origin) for platform in PLATFORMS),
+        MEDIA: warehouse.outbox("media_batches").known(origin.selectExpr("*", "0 AS all_links")).dropna(),
+    }
+    outputs = union_all(rows.selectExpr("*", f"'{step}' AS step") for step, rows in held.items())
+    return outputs.groupBy("delivery_id", "step").agg(*sql.named(records="sum(nvl(all_links, 1))"))
+
+
+def recover_failed_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    attempts: int = Retry.attempts,
+    retry_pause: float = Retry.first_pause,
+) -> DataFrame:
+    """Do what is left of every announced crawl, each once, and report the state of all its steps run by run.
+
+    This is the job for during and after an outage; it shares its ``out_dir`` with the other ingestion jobs. A step is
+    'completed' or 'failed' in a run, 'kept' from an earlier one, or 'skipped': media without links, or whose table load
+    failed. ``records`` is counted from the outputs themselves. Every run adds its rows to ``recovery_reports``.
+    """
+    retry = Retry(attempts, retry_pause)
+    loader = CrawlLoader(spark, data_dir, out_dir, run_time, skip_redeliveries=True, retry=retry)
+    loader.catch_up(read_table(spark, data_dir, "push_envelopes"))
+    reports = loader.warehouse.table("recovery_reports")
+    steps = loader.journal.outcomes().selectExpr("*", "inline(steps)")
+    report = steps.join(_records_held(loader.warehouse), ["delivery_id", "step"], "left").selectExpr(
+        f"{len(reports.loads()) + 1} AS run_number",
+        *LOAD_KEY,
+        "step",
+        "state",
+        "size(attempts) AS attempts",
+        "nvl(records, 0) AS records",
+        "try_element_at(attempts, -1).error_message AS error_message",
+        "bigint(dropped_elements) AS dropped_elements",
+        "status_code",
     )
+    reports.append(report)
+    return reports.read()
 
 
 def ingest_inline_events(
@@ -66,7 +122,9 @@ def ingest_inline_events(
     )
     posts = f"posexplode(filter({carried}, post -> {json_values.is_object('post')})) AS (position, payload)"
 
-    with split_by_platform(events.where(is_supported()).selectExpr("* EXCEPT (event)", posts)) as records:
+    carried_posts = events.where(is_supported()).selectExpr("* EXCEPT (event)", posts)
+    with split_by_platform(carried_posts) as records, Scratch() as scratch:
+        mapper = mapper.staging_in(scratch)
 
         def append(platform: Platform) -> DataFrame:
             table = warehouse.posts(mapper.mapping(platform))

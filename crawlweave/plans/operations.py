@@ -107,17 +107,20 @@ def detect_step_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each step's attempts, success rate, mean time and posts per second, day by day; repeated rows count once."""
-    is_timed = "success AND processing_duration_seconds > 0 AND post_count IS NOT NULL"
-    posts, seconds = (f"sum(if({is_timed}, {name}, NULL))" for name in ("post_count", "processing_duration_seconds"))
+    entries = read_table(spark, data_dir, "processing_log")
+    duration = "processing_duration_seconds"
+    if "exact_duration_seconds" in entries.columns:
+        duration = f"coalesce(exact_duration_seconds, {duration})"
+    is_timed = f"success AND {duration} > 0 AND post_count IS NOT NULL"
+    posts, seconds = (f"sum(if({is_timed}, {amount}, NULL))" for amount in ("post_count", duration))
     return (
-        read_table(spark, data_dir, "processing_log")
-        .distinct()
+        entries.distinct()
         .groupBy(*sql.named(day="to_date(event_timestamp)"), "event_type")
         .agg(
             *sql.named(
                 attempts="count(*)",
                 success_rate="count_if(success) / count(*)",
-                avg_duration_seconds="avg(processing_duration_seconds)",
+                avg_duration_seconds=f"avg({duration})",
                 posts_per_second=f"{posts} / {seconds}",
             )
         )

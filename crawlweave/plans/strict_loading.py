@@ -1,11 +1,12 @@
 """Loading each landed crawl whole or not at all, with a record of every refusal and failure."""
 
 import time
-from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.attempts import ONCE, Retry
 from crawlweave.functions import sql
 from crawlweave.mapping.config import FieldMapping
 from crawlweave.mapping.post_mapper import PostMapper
@@ -15,12 +16,12 @@ from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.plans import handover
 from crawlweave.platforms import PLATFORM_BY_NAME, Platform
-from crawlweave.session import attempt, materialize, staged
+from crawlweave.session import Scratch, materialize
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.archive import ARCHIVED_FACTS, archive_lines
 from crawlweave.sinks.landed_archive import LandedArchive
 from crawlweave.sinks.table import made_by
-from crawlweave.sinks.warehouse import Warehouse, next_row_id
+from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.raw_posts import CRAWL_CONTEXT, routed_records
 
 _JOB = "whole"
@@ -47,24 +48,25 @@ def _screen(posts: DataFrame) -> DataFrame:
 
 
 def _record(warehouse: Warehouse, results: DataFrame, run_time: datetime, seconds: float) -> None:
-    """Log each crawl's table load and any failed or recovered archive write, and announce its outcome.
+    """Log each crawl's table load and any other step that failed or recovered, and announce its outcome.
 
     An entry is named after what it says, so a run that finds nothing new adds none.
     """
     log = warehouse.processing_log()
     earlier = log.known(results.selectExpr("crawl_id", "'' AS event_type"), made_by(_JOB))
-    failed_before = earlier.where("event_type = 'archive_write'").selectExpr("crawl_id", "true AS failed_before")
-    archived = results.join(failed_before.distinct(), "crawl_id", "left")
-    archived = archived.where("archive_error IS NOT NULL OR failed_before")
-    steps = union_all(
-        [
-            results.selectExpr("*", "'table_load' AS step", "table_error AS error_message"),
-            archived.selectExpr("*", "'archive_write' AS step", "archive_error AS error_message"),
-        ]
-    ).withColumnRenamed("posts", "processed_posts")
+    logged_before = earlier.distinct().selectExpr("crawl_id", "event_type AS step", "true AS logged_before")
+    errors = {"table_load": "table_error", "archive_write": "archive_error", "media_batch": "media_error"}
+    each_step = sql.array(sql.struct(step=sql.literal(step), error_message=error) for step, error in errors.items())
+    steps = (
+        results.selectExpr("*", "posts AS processed_posts", f"inline({each_step})")
+        .where("step <> 'media_batch' OR table_error IS NULL")
+        .join(logged_before, ["crawl_id", "step"], "left")
+        .where("step = 'table_load' OR error_message IS NOT NULL OR logged_before")
+    )
     event_id = "concat_ws('_', crawl_id, step, processed_posts, if(error_message IS NULL, 'done', 'failed'))"
-    post_count = results.selectExpr("coalesce(sum(posts), 0)").first()[0]
-    log.append_unknown(lifecycle.log_entries(steps, run_time, event_id, seconds, post_count), ["event_id"], _JOB)
+    per_post = seconds / results.selectExpr("coalesce(sum(posts), 1)").first()[0]
+    share = f"if(step = 'table_load', posts * {sql.literal(per_post)}, 0)"
+    log.append_unknown(lifecycle.log_entries(steps, run_time, event_id, share), ["event_id"], _JOB)
 
     ended = results.selectExpr(
         "*",
@@ -78,28 +80,33 @@ def _record(warehouse: Warehouse, results: DataFrame, run_time: datetime, second
 
 
 def load_crawls_all_or_nothing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    retry_pause: float = Retry.first_pause,
 ) -> DataFrame:
     """Archive every landed crawl, load it only if its table accepts all its posts, and say what the outputs hold of it.
 
     A table refuses a post whose competitor or any required field is null. Media is requested only for loaded
-    crawls. A write that fails does not stop the others: it is logged and announced, and fails the outcome
-    of its crawls. Running again after a repair writes what is missing and nothing twice.
+    crawls. A write that fails three times does not stop the others: it is logged, and unless it is that of the media,
+    fails the outcome of its crawls. Running again after a repair writes what is missing and nothing twice.
+
+    A refused post that lands after its crawl was loaded fails the crawl from then on, and no further post of it loads.
+    What was loaded and requested before stays and is counted, since messages cannot be recalled.
     """
-    started = time.monotonic()
+    started, retry = time.monotonic(), Retry(first_pause=retry_pause)
     mapper = PostMapper.load(spark, data_dir, run_time, score_text=True)
     warehouse = Warehouse(spark, out_dir)
     landed = LandedArchive(warehouse)
     tables = {name: warehouse.posts(mapper.mapping(platform)) for name, platform in PLATFORM_BY_NAME.items()}
 
-    with ExitStack() as scratch:
+    with Scratch() as scratch:
         records = scratch.enter_context(split_by_platform(routed_records(spark, data_dir)))
 
         def map_once(platform: Platform) -> DataFrame:
-            rows = mapper.map(
-                records, platform, ["row_id"], ARCHIVED_FACTS | {"_media": sql.struct(**LINKS_WITH_CONTEXT)}
-            )
-            return scratch.enter_context(staged(rows, "mapped"))
+            extra = ARCHIVED_FACTS | {"_media": sql.struct(**LINKS_WITH_CONTEXT)}
+            return mapper.staging_in(scratch).map(records, platform, ["row_id"], extra)
 
         mapped = dict(zip(PLATFORM_BY_NAME, for_each_platform(spark, map_once)))
         facts = "row_id", *CRAWL_CONTEXT, "upload_date", "_media.*"
@@ -109,25 +116,29 @@ def load_crawls_all_or_nothing(
         )
         crawls = _screen(posts)
 
-        def archive() -> None:
+        def archive() -> DataFrame | None:
             unarchived = {name: landed.without_archived(rows.drop("_media")) for name, rows in mapped.items()}
             lines = union_all(archive_lines(rows, name, "upload_date") for name, rows in unarchived.items())
-            landed.add(landed.without_archived(posts), lines)
+            return landed.add(landed.without_archived(posts), lines, retry)
 
         def load(platform: Platform) -> None:
             table, refused = tables[platform.name], crawls.where("refused_posts > 0")
             accepted = mapped[platform.name].join(refused, "crawl_id", "left_anti")
-            ids = "row_id AS raw_row_id", f"row_id + {next_row_id(table)} AS row_id"
+            ids = "row_id AS raw_row_id", f"row_id + {table.next_row_id()} AS row_id"
             table.append(table.without_known(accepted.selectExpr("* EXCEPT (row_id, _media)", *ids), _ORIGIN))
 
-        archive_error = lifecycle.describe(attempt(archive))
-        table_errors = for_each_platform(spark, lambda platform: lifecycle.describe(attempt(lambda: load(platform))))
+        archived = ONCE.run(archive)
+        if archived.result is None:
+            crawls = crawls.select("*", *sql.named(archive_error=f"string({sql.literal(archived.error)})"))
+        else:
+            unwritten = archived.result.groupBy("crawl_id").agg(*sql.named(archive_error="min(error_message)"))
+            crawls = crawls.join(unwritten, "crawl_id", "left")
+        table_errors = for_each_platform(spark, lambda platform: retry.run(partial(load, platform)).error)
         refusal = "concat(refused_posts, ' posts have null in ', array_join(null_fields, ', '))"
         failure = sql.case("platform", dict(zip(PLATFORM_BY_NAME, map(sql.literal, table_errors))))
         results = crawls.select(
             "*",
             *sql.named(
-                archive_error=f"string({sql.literal(archive_error)})",
                 table_error=f"if(refused_posts > 0, {refusal}, {failure})",
                 failed_step=sql.label(
                     {"table_load": "table_error IS NOT NULL", "archive_write": "archive_error IS NOT NULL"}
@@ -135,7 +146,8 @@ def load_crawls_all_or_nothing(
             ),
         )
         loaded = posts.join(results.where("table_error IS NOT NULL"), "crawl_id", "left_anti")
-        attempt(lambda: handover.publish_batches(warehouse, loaded, run_time))
+        requested = retry.run(partial(handover.publish_batches, warehouse, loaded, run_time))
+    results = results.selectExpr("*", f"string(if(media_count > 0, {sql.literal(requested.error)}, NULL)) AS media_error")
     _record(warehouse, results, run_time, time.monotonic() - started)
 
     origins = crawls.selectExpr("crawl_id", "0L AS raw_row_id")

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crawlweave.attempts import Retry
 from crawlweave.functions import sql, times
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.small_tables import constant_rows
@@ -29,28 +30,38 @@ def stream_ingest_crawls(
     run_time: datetime = DEFAULT_RUN_TIME,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    retry_pause: float = Retry.first_pause,
 ) -> DataFrame:
     """Load crawls as their events arrive, each exactly once, and return the posts that the tables hold.
 
     The outputs are those of ``ingest_crawl_events``. A stream that keeps running stamps each batch
-    with the clock instead of ``run_time``, and picks up changes to the mapping.
+    with the clock instead of ``run_time``, and picks up changes to the mapping. A broken output does not stop
+    it: the steps that failed are taken again at the next start, and after each batch that goes through whole.
     """
     warehouse = Warehouse(spark, out_dir)
 
-    def load(envelopes: DataFrame, name: str) -> None:
+    def new_loader() -> CrawlLoader:
         now = datetime.now(timezone.utc) if every_seconds else run_time
-        CrawlLoader(spark, data_dir, warehouse.root, now, skip_redeliveries=True).load(envelopes, name)
+        return CrawlLoader(spark, data_dir, warehouse.root, now, True, retry=Retry(first_pause=retry_pause))
+
+    def load(envelopes: DataFrame, name: str) -> None:
+        loader = new_loader()
+        loader.load(envelopes, name)
+        if loader.journal.is_done(name):
+            loader.resume()
 
+    new_loader().resume()
     run_stream(
         stream_table(spark, data_dir, "push_envelopes", files_per_batch), "crawls", warehouse, load, every_seconds
     )
     tables = [warehouse.table(platform.table) for platform in PLATFORMS]
-    if not tables[0].loads():
+    if not warehouse.table("deliveries").loads():
         load(constant_rows(spark, [], SCHEMAS["push_envelopes"]), "empty")
     columns = [*LOAD_KEY, "position", "id"]
     posts = union_all(
         common_columns(table.read(), platform, [*columns, "upload_date", "likes"])
         for table, platform in zip(tables, PLATFORMS)
+        if table.loads() or not any(other.loads() for other in tables)
     )
     return posts.selectExpr(*columns, f"{times.date_label('upload_date')} AS upload_date", "likes")
 

@@ -8,10 +8,9 @@ import pytest
 
 from crawlweave.operators import tracking
 from crawlweave.plans import ingest, intake, operations, reports, tracking_reports
-from crawlweave.plans.crawl_loader import DELIVERED_POST_COLUMNS, CrawlLoader
+from crawlweave.plans.crawl_writer import DELIVERED_POST_COLUMNS, CrawlWriter
 from crawlweave.platforms import PLATFORM_BY_NAME, PLATFORMS
 from crawlweave.sinks.archive import Archive
-from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.streaming.jobs import stream_processing_alerts
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
@@ -73,6 +72,8 @@ def test_tables_archive_and_manifest_receive_every_processed_post(ingested):
     for path in out_dir.glob("archive/load=*/**/part-*"):
         found["/".join(path.parts[-8:-1])] += len(path.read_bytes().splitlines())
     assert listed == found
+    named = {out_dir / "archive" / name for row in written_rows(out_dir / "archive_manifest") for name in row["files"]}
+    assert named == set(out_dir.glob("archive/load=*/**/part-*"))
 
 
 def test_every_link_is_requested_and_every_attempt_is_logged_and_announced(ingested):
@@ -80,9 +81,11 @@ def test_every_link_is_requested_and_every_attempt_is_logged_and_announced(inges
     parts = [message["data"] for message in published(out_dir, "media_batches")]
     assert sum(len(part.get("media_batch", [])) for part in parts) == sum(row["media_count"] for row in outcomes)
     counts = Counter(row["outcome"] for row in outcomes)
-    assert Counter(row["success"] for row in written_rows(out_dir / "processing_log")) == {
-        True: counts["completed"],
-        False: counts["failed"],
+    assert Counter((row["event_type"], row["success"]) for row in written_rows(out_dir / "processing_log")) == {
+        ("table_load", True): counts["completed"],
+        ("table_load", False): counts["failed"],
+        ("archive_write", True): counts["completed"],
+        ("media_batch", True): sum(row["media_count"] > 0 for row in outcomes),
     }
     assert Counter(message["attributes"]["event_type"] for message in published(out_dir, "lifecycle")) == {
         "data-processing-completed": counts["completed"],
@@ -93,12 +96,19 @@ def test_every_link_is_requested_and_every_attempt_is_logged_and_announced(inges
     assert len(rejects) == counts["rejected"] and all(row["reason"] for row in rejects)
 
 
-def test_each_crawl_is_logged_with_its_share_of_the_time(ingested):
+def test_logged_times_add_up_to_the_time_of_the_batch(spark, ingested):
     entries = written_rows(ingested[1] / "processing_log")
-    posts = sum(entry["post_count"] for entry in entries)
-    for entry in entries:
-        share = entry["batch_duration_seconds"] * entry["post_count"] / posts
-        assert entry["processing_duration_seconds"] == pytest.approx(share, abs=0.5)
+    (batch_seconds,) = {entry["batch_duration_seconds"] for entry in entries}
+    assert sum(entry["exact_duration_seconds"] for entry in entries) == pytest.approx(batch_seconds)
+    assert sum(entry["processing_duration_seconds"] for entry in entries) == pytest.approx(batch_seconds, abs=0.501)
+
+    archived = [entry for entry in entries if entry["event_type"] == "archive_write"]
+    posts, seconds = (sum(entry[name] for entry in archived) for name in ("post_count", "exact_duration_seconds"))
+    for entry in archived:
+        assert entry["exact_duration_seconds"] == pytest.approx(seconds * entry["post_count"] / posts)
+        assert entry["written_rows"] == posts and 0 < entry["step_seconds"] < batch_seconds
+    metrics = operations.daily_processing_metrics(spark, str(ingested[1])).where("event_type = 'archive_write'")
+    assert metrics.first().posts_per_second == pytest.approx(posts / seconds)
 
 
 def test_reports_run_on_the_ingested_tables(spark, ingested):
@@ -109,12 +119,12 @@ def test_reports_run_on_the_ingested_tables(spark, ingested):
 
 def test_the_alert_stream_follows_the_ingested_log(spark, ingested):
     outcomes, out_dir = ingested
-    (hour,) = rows_of(stream_processing_alerts(spark, str(out_dir)))
+    (hour,) = rows_of(stream_processing_alerts(spark, str(out_dir)).where("event_type = 'table_load'"))
     assert hour["failures"] == sum(row["outcome"] == "failed" for row in outcomes)
 
 
 @pytest.mark.parametrize(
-    ("step", "owner", "method"), [("archive_write", Archive, "append"), ("table_load", CrawlLoader, "_append")]
+    ("step", "owner", "method"), [("archive_write", Archive, "append"), ("table_load", CrawlWriter, "load_table")]
 )
 def test_a_failed_write_is_recorded_and_a_rerun_clears_it(spark, one_crawl, out_dir, monkeypatch, step, owner, method):
     def open_failures() -> list[tuple[str, str]]:
@@ -125,10 +135,10 @@ def test_a_failed_write_is_recorded_and_a_rerun_clears_it(spark, one_crawl, out_
         events = (message["attributes"] for message in published(out_dir, "lifecycle"))
         return sorted((event["event_type"], event["failed_step"]) for event in events if "failed_step" in event)
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+    with monkeypatch.context() as patch:
         patch.setattr(owner, method, lambda *_: 1 / 0)
-        ingest.ingest_crawl_events(spark, one_crawl, out_dir)
-    assert not Warehouse(spark, out_dir).table("delivery_outcomes").loads()
+        (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir, retry_pause=0))
+    assert (outcome["outcome"], outcome["status_code"], outcome["processed_posts"]) == ("failed", 500, 0)
     assert open_failures() == [(step, "ZeroDivisionError: division by zero")]
     assert announced() == [("data-processing-failed", step)]
     assert bool(published(out_dir, "media_batches")) == (step == "archive_write")
@@ -150,16 +160,17 @@ def test_stored_posts_can_be_skipped_but_are_still_archived(spark, one_crawl, ou
 
 def test_a_failing_media_step_does_not_fail_the_load_and_is_made_up_for(spark, one_crawl, out_dir, monkeypatch):
     def logged() -> list[tuple[str, bool]]:
-        return sorted((row["event_type"], row["success"]) for row in written_rows(f"{out_dir}/processing_log"))
+        entries = written_rows(f"{out_dir}/processing_log")
+        return sorted((row["event_type"], row["success"]) for row in entries if row["event_type"] != "archive_write")
 
     with monkeypatch.context() as patch:
         patch.setattr(tracking, "detected_items", lambda *_: 1 / 0)
-        (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir))
+        (outcome,) = rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir, retry_pause=0))
     assert outcome["outcome"] == "completed"
-    assert logged() == [("media_batch", False), ("table_load", True)]
+    assert logged() == [("media_batch", False)] * 3 + [("table_load", True)]
 
     assert rows_of(ingest.ingest_crawl_events(spark, one_crawl, out_dir)) == [outcome]
-    assert logged() == [("media_batch", False), ("media_batch", True), ("table_load", True)]
+    assert logged() == [("media_batch", False)] * 3 + [("media_batch", True), ("table_load", True)]
     assert [row["item_count"] for row in rows_of(tracking_reports.tracking_statistics(spark, out_dir))] == [3]
 
 
@@ -233,10 +244,11 @@ def test_row_ids_follow_arrival_and_stay_distinct_for_origins_of_any_size(spark)
     assert ids[: len(packed)] == sorted(row_id for row_id in ids if row_id >= 0)
 
 
-def test_a_load_caches_no_payloads_and_never_reads_its_archive(spark, one_crawl, monkeypatch):
-    frames, held = type(spark.range(0)), set()
-    persist = frames.persist
-    monkeypatch.setattr(frames, "persist", lambda rows: held.update(rows.columns) or persist(rows))
-    monkeypatch.setattr(Archive, "_read", lambda *_: pytest.fail("the archive was read"))
+def test_a_load_caches_nothing_never_reads_its_archive_and_frees_its_scratch_space(spark, one_crawl, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("rows were cached"))
+    for reader in ("_read", "lines"):
+        monkeypatch.setattr(Archive, reader, lambda *_: pytest.fail("the archive was read"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert [row["outcome"] for row in rows_of(ingest.ingest_crawl_events(spark, one_crawl))] == ["completed"]
-    assert held and not held & {"payload", "content", "body"}
+    assert {path.name.partition("-")[0] for path in set(shared.iterdir()) - before} <= {"output", "library"}

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from crawlweave.plans.crawl_loader import CrawlLoader
+from crawlweave.plans.load_journal import STEPS
 from crawlweave.plans.sql import duckdb_statements
 from crawlweave.session import DISK_STATE_SETTINGS
-from crawlweave.sinks.table import Table
+from crawlweave.sinks.keyed_table import KeyedTable
 from crawlweave.streaming import jobs
 from tests import by_hand
 from tests.odd_rows import TIKTOK_PAYLOADS, crawl_event
@@ -55,7 +56,7 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
     arrivals = tmp_path / "in"
     add_file(arrivals, table, rows[0::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        _stop_after(patch, Table, "upsert")
+        _stop_after(patch, KeyedTable, "upsert")
         job(spark, str(arrivals), out_dir)
     add_file(arrivals, table, rows[1::3])
     add_file(arrivals, table, rows[2::3])
@@ -110,4 +111,5 @@ def test_a_repeated_batch_and_a_late_redelivery_add_nothing(spark, tmp_path, out
     outcomes = {row["delivery_id"]: row["outcome"] for row in written_rows(outputs / "delivery_outcomes")}
     assert outcomes == {5: "completed", 1: "duplicate", 2: "completed"}
     assert (len(json_lines(outputs / "archive")), len(published(outputs, "media_batches"))) == (6, 4)
-    assert [len(written_rows(outputs / name)) for name in ("media_tracking", "processing_log")] == [6, 2]
+    assert len(written_rows(outputs / "media_tracking")) == 6
+    assert sorted(row["event_type"] for row in written_rows(outputs / "processing_log")) == sorted(STEPS * 2)

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
-from crawlweave.plans import strict_loading, upkeep
+from crawlweave.plans import handover, strict_loading, upkeep
 from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.archive import Archive
+from crawlweave.sinks.table import Table
 from crawlweave.sinks.warehouse import Warehouse
 from tests import by_hand
 from tests.support import (
@@ -59,7 +60,11 @@ def test_a_crawl_with_a_refused_post_is_archived_but_not_loaded(spark, data_dir,
 
 @pytest.mark.parametrize(
     ("step", "owner", "name", "held"),
-    [("archive_write", Archive, "append", (0, 1, 1)), ("table_load", strict_loading, "next_row_id", (1, 0, 0))],
+    [
+        ("archive_write", Archive, "append", (0, 1, 1)),
+        ("table_load", Table, "next_row_id", (1, 0, 0)),
+        ("media_batch", handover, "publish_batches", (1, 1, 0)),
+    ],
 )
 def test_a_failed_write_fails_only_its_step_and_is_made_up_for(
     spark, tmp_path, out_dir, monkeypatch, step, owner, name, held
@@ -71,18 +76,41 @@ def test_a_failed_write_fails_only_its_step_and_is_made_up_for(
     )
 
     def run() -> tuple:
-        (row,) = strict_loading.load_crawls_all_or_nothing(spark, data_dir, out_dir).collect()
+        (row,) = strict_loading.load_crawls_all_or_nothing(spark, data_dir, out_dir, retry_pause=0).collect()
         return row.failed_step, row.archived_posts, row.loaded_posts, row.requested_links, row.logged_failures
 
     with monkeypatch.context() as patch:
         patch.setattr(owner, name, lambda *_: 1 / 0)
-        assert run() == (step, *held, 1)
+        assert run() == (None if step == "media_batch" else step, *held, 1)
     assert run() == (None, 1, 1, 1, 1)
     assert len(json_lines(f"{out_dir}/archive")) == 1
     entries = written_rows(f"{out_dir}/processing_log")
     assert sorted(entry["success"] for entry in entries if entry["event_type"] == step) == [False, True]
 
 
+def test_a_refused_post_that_lands_late_stops_its_crawl_but_recalls_nothing(spark, tmp_path, out_dir):
+    def record(row_id: int, **post: str) -> dict:
+        return {"row_id": row_id, "crawl_id": "c", "payload": json.dumps({"webVideoUrl": "https://video"} | post)}
+
+    crawls = [{"crawl_id": "c", "platform": "tiktok", "competitor": "acme"}]
+    data_dir = write_tables(tmp_path / "in", crawls=crawls, raw_posts=[record(1, id="a")])
+    strict_loading.load_crawls_all_or_nothing(spark, data_dir, out_dir)
+    add_file(data_dir, "raw_posts", [record(2, id="b"), record(3)])
+    (row,) = strict_loading.load_crawls_all_or_nothing(spark, data_dir, out_dir).collect()
+    assert (row.outcome, row.archived_posts, row.loaded_posts, row.requested_links) == ("failed", 3, 1, 1)
+
+
+def test_a_doubled_row_without_a_crawl_is_purged_and_the_superseded_load_is_named(spark, tmp_path, model, out_dir):
+    data_dir, table = write_tables(tmp_path / "in"), Warehouse(spark, out_dir).table("tiktok_posts")
+    add_file(tmp_path, "tiktok_posts", [model.rows("tiktok_posts")[0] | {"row_id": row_id} for row_id in (1, 2)])
+    doubled = spark.read.parquet(f"{tmp_path}/tiktok_posts.parquet")
+    table.append(doubled.selectExpr("* EXCEPT (crawl_id)", "string(NULL) AS crawl_id"), "inline")
+    upkeep.purge_stored_tables(spark, data_dir, out_dir, retention_days=None)
+    assert [row.row_id for row in table.read().collect()] == [2]
+    (entry,) = written_rows(f"{out_dir}/purge_log")
+    assert entry["superseded_folders"] == [f"{out_dir}/tiktok_posts/load=00000001.append.inline"]
+
+
 def test_purged_tables_hold_exactly_the_kept_rows_and_a_second_purge_removes_nothing(spark, data_dir, model, out_dir):
     actions = rows_of(upkeep.purge_stored_tables(spark, data_dir, out_dir))
     kept = {(row["platform"], row["row_id"]) for row in actions if row["action"] == "kept"}
