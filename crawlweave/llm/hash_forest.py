@@ -5,13 +5,13 @@ in a *page*, which is addressed by the digest at its top, so a build or a descen
 pages instead of one per level. Equal pages are stored once. No task ever sees more of a tree than a page.
 """
 
-from contextlib import ExitStack
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
-from crawlweave.session import WITHOUT_LOCAL_CHECKSUMS, materialize, staged
+from crawlweave.session import WITHOUT_LOCAL_CHECKSUMS, Scratch, materialize
 
 # A segment holds the children that one step down did not take: those left of the way, and those right of it.
 PATH_TYPE = "array<struct<before: string, after: string>>"
@@ -66,23 +66,23 @@ class HashForest:
         ``size`` is the number of a tree's leaves, and ``rank`` counts them from 0. A lone leaf is its own root.
         """
         nodes = leaves
-        with ExitStack() as scratch:
+        with Scratch() as scratch:
             for tier in range(self.tiers):
-                nodes = scratch.enter_context(staged(self._pages(nodes, tier), "pages"))
+                nodes = scratch.stage(self._pages(nodes, tier), "pages")
                 pages = nodes.select("digest", "records").dropDuplicates(["digest"])
                 pages.write.options(**WITHOUT_LOCAL_CHECKSUMS).parquet(f"{self.folder}/tier={tier}")
             return materialize(nodes.select("tree", "digest"), "roots")
 
-    def descend(self, requests: DataFrame, roots: DataFrame, tier: int = 0) -> DataFrame:
+    def descend(self, requests: DataFrame, at_roots: Callable[[DataFrame], DataFrame], tier: int = 0) -> DataFrame:
         """Add to requests (tree, size, rank and any more) the ``digest`` of that leaf and the ``path`` down to it.
 
-        A path continues that of its tree in ``roots`` (tree, digest, path). Requests travel as one row for
+        ``at_roots`` adds the digest and path that each row's tree starts with. Requests travel as one row for
         as long as their ways agree, so a root is asked once and not by every leaf. Ask for each leaf once.
         """
         if tier == self.tiers:
-            return requests.join(roots, "tree")
+            return at_roots(requests)
         together = self._by_page(requests, wanted="collect_list(struct(*))")
-        tops = self.descend(together.drop("wanted"), roots, tier + 1)
+        tops = self.descend(together.drop("wanted"), at_roots, tier + 1)
         pages = self.spark.read.schema(f"digest string, records {_RECORDS_TYPE}").parquet(f"{self.folder}/tier={tier}")
         opened = together.join(tops, ["tree", "size", "rank"]).join(pages, "digest")
 

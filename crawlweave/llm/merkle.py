@@ -109,12 +109,12 @@ class MerkleManifest:
         """Add leaf, subroot, root and proof to requests that name distinct leaves by tree, size and rank."""
         lower, upper = self._forests(self._head)
         root = f"string({sql.literal(self.root)})"
-        start = self.spark.sql(f"SELECT 0L AS tree, {root} AS digest, cast(array() AS {PATH_TYPE}) AS path")
+        start = f"{root} AS digest", f"cast(array() AS {PATH_TYPE}) AS path"
         trees = requests.selectExpr("0L AS tree", f"{self._head['groups']}L AS size", "tree AS rank").distinct()
-        reached = upper.descend(trees, start).selectExpr("rank AS tree", "digest", "path")
-        subroots = materialize(reached, "subroots")
+        reached = upper.descend(trees, lambda top: top.selectExpr("*", *start))
+        subroots = materialize(reached.selectExpr("rank AS tree", "digest", "path"), "subroots")
         with_subroots = requests.join(subroots.selectExpr("tree", "digest AS subroot"), "tree")
-        return lower.descend(with_subroots, subroots).selectExpr(
+        return lower.descend(with_subroots, lambda tops: tops.join(subroots, "tree")).selectExpr(
             *requests.columns, "digest AS leaf", "subroot", f"{root} AS root", "reverse(path) AS proof"
         )
 
