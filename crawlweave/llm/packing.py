@@ -5,7 +5,6 @@ leaves the smallest sum of squared counts, which keeps gaps of many sizes in sto
 documents fill them exactly. Every partition packs its own stream; nothing is shuffled.
 """
 
-from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from crawlweave.llm.encoding import BYTE_BPE, ID_TYPE, SLICE_BYTES, shared_encod
 from crawlweave.llm.rows import DOC_ID, TEXT
 from crawlweave.llm.tasks import Batches, map_batches, slices
 
-# A task closes all its windows when they could hold more ids than this, which bounds its memory.
+# A task keeps no more windows open than could hold this many ids, which bounds its memory.
 _OPEN_TOKENS = 1 << 24
 
 _SEQUENCES = """n_tokens bigint, ids binary,
@@ -65,35 +64,38 @@ class OpenWindows:
 
     def place(self, piece: Piece) -> Window | None:
         """Put a piece into the best window, and return that window if it is full now."""
-        level, window = self.best_level(len(piece.ids)), []
-        if level:
-            window = self._at_level[level].pop()
-            self._count(level, -1)
+        level = self.best_level(len(piece.ids))
+        window = self._take(level) if level else []
         window.append(piece)
-        level += len(piece.ids)
-        if level == self.capacity:
+        if level + len(piece.ids) == self.capacity:
             return window
-        self._at_level[level].append(window)
-        self._count(level, 1)
+        self._put(window, level + len(piece.ids))
         return None
 
-    def _count(self, level: int, change: int) -> None:
-        self.counts[level] += change
-        self.total += change
-
-    def closed(self, top_up: bool) -> Iterator[Window]:
-        """All windows, fullest first. With ``top_up``, the emptiest are cut up to fill the gaps of the others."""
-        windows = deque(window for level in self._at_level for window in level)
-        while windows:
-            window = windows.pop()
-            while top_up and windows and (gap := self.capacity - _fill(window)):
-                head, tail = windows[0].pop().cut(gap)
-                window.append(head)
-                if len(tail.ids):
-                    windows[0].append(tail)
-                elif not windows[0]:
-                    windows.popleft()
-            yield window
+    def _take(self, level: int) -> Window:
+        self.counts[level] -= 1
+        self.total -= 1
+        return self._at_level[level].pop()
+
+    def _put(self, window: Window, level: int) -> None:
+        self.counts[level] += 1
+        self.total += 1
+        self._at_level[level].append(window)
+
+    def close_fullest(self, top_up: bool) -> Window:
+        """Take out the fullest window. With ``top_up``, the emptiest are cut up to fill its gap."""
+        window = self._take(np.flatnonzero(self.counts)[-1])
+        gap = self.capacity - _fill(window)
+        while top_up and self.total and gap:
+            donor = self._take(level := np.flatnonzero(self.counts)[0])
+            head, tail = donor.pop().cut(gap)
+            window.append(head)
+            gap -= len(head.ids)
+            if len(tail.ids):
+                donor.append(tail)
+            if donor:
+                self._put(donor, level - len(head.ids))
+        return window
 
 
 def pack_stream(documents: Iterable[Piece], capacity: int, top_up: bool) -> Iterator[Window]:
@@ -107,9 +109,9 @@ def pack_stream(documents: Iterable[Piece], capacity: int, top_up: bool) -> Iter
         if full := windows.place(rest._replace(ids=rest.ids.copy())):
             yield full
         if windows.total * capacity > _OPEN_TOKENS:
-            yield from windows.closed(top_up)
-            windows = OpenWindows(capacity)
-    yield from windows.closed(top_up)
+            yield windows.close_fullest(top_up)
+    while windows.total:
+        yield windows.close_fullest(top_up)
 
 
 def _as_row(window: Window) -> dict:
@@ -128,7 +130,8 @@ def pack_documents(
     ``ids`` holds little-endian 32-bit ids, padded with zeros to the capacity unless ``n_tokens`` is a
     power of two. Each piece has doc_id, start, length, doc_tokens and its offset in the sequence.
     Sequence ids are unique but not consecutive. With ``top_up``, windows that are still open at the end
-    are filled by cutting documents; without it, only documents above the capacity are ever cut.
+    are filled by cutting documents; without it, only documents above the capacity are ever cut. A task holds
+    8,192 open windows of 2048 at most; one more makes it close the fullest in the same way, and only that one.
 
     Every row is packed once, with ``end_id`` after its text, also if it is repeated or its doc_id is
     null. Null or empty text is that id alone. Other columns are ignored, and no rows give no sequences.

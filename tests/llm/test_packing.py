@@ -48,10 +48,16 @@ def test_a_stream_loses_nothing_and_wastes_little(top_up, open_tokens, monkeypat
     assert max(fills) == 100 and sum(fills) > 90 * len(fills)
     if not top_up:
         assert all(piece.start % 100 == 0 for piece in pieces)
-    elif open_tokens > 500:
+    else:
         assert sum(fill < 100 for fill in fills) <= 1
 
 
+def test_a_task_at_its_limit_keeps_its_other_windows_for_later_documents(monkeypatch):
+    monkeypatch.setattr(packing, "_OPEN_TOKENS", 5000)
+    documents = [Piece(doc_id, length, 0, np.arange(length)) for doc_id, length in enumerate([60] * 51 + [40] * 50)]
+    assert Counter(map(len, pack_stream(documents, 100, top_up=False))) == {1: 1, 2: 50}
+
+
 def test_sequences_hold_the_ids_of_all_rows(spark):
     rows = [(number, prose(number, number * 7)) for number in range(120)] + odd_documents()
     sequences = pack_documents(table(spark, rows)).cache()
