@@ -10,6 +10,7 @@ Every repeated token keeps its count. Tasks hold those of the most frequent ones
 the *tail*, stay in a table that is joined. Where the head ends has no bearing on the scores.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -31,9 +32,14 @@ from crawlweave.session import materialize, staged
 
 HEAD_SIZE = 500_000
 
-# Training reads each document once, in stages of (sixteenths of the corpus, learning rate). The short
-# early stages give the tasks a common starting point, without which their weights would not average well.
-_STAGES = ((range(0, 1), 0.02), (range(1, 4), 0.01), (range(4, 16), 0.003))
+# Training takes each document once, in stages of (32nds of the corpus, learning rate). The short
+# early stages give the shards a common starting point, without which their weights would not average well.
+_STAGES = ((1, 0.02), (1, 0.02), (2, 0.01), (4, 0.01), (8, 0.005), (16, 0.003))
+_SHARES = sum(share for share, _ in _STAGES)
+
+# A stage is dealt into shards of about this many tokens, each of which trains its own copy of the weights.
+SHARD_TOKENS = 1 << 20
+_WEIGHT_UNITS = 1 << 24
 _STEP_TOKENS = 2000
 _SLICE_BYTES = 512 << 10
 
@@ -222,20 +228,30 @@ class MaskedModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, network: WindowNetwork = WindowNetwork(), head_size: int = HEAD_SIZE
+        cls,
+        docs: DataFrame,
+        network: WindowNetwork = WindowNetwork(),
+        head_size: int = HEAD_SIZE,
+        shard_tokens: int = SHARD_TOKENS,
     ) -> "MaskedModel":
-        """Count all tokens of all rows' ``text``, then train on each of them once.
+        """Count all tokens of all rows of (doc_id, text), then train on each of them once.
 
-        In each stage every task trains its own copy, and Spark averages the copies by the tokens they saw.
-        The weights therefore depend a little on how the rows are partitioned.
+        A hash of each row picks its stage, its shard and its place there, and after each stage Spark averages the
+        shards' weights in whole numbers. The model thus depends on the rows alone, not on their order or partitions.
         """
         # The network knows the most frequent tokens by their rank, so the head has to hold those.
         head_size = max(head_size, network.symbols // 2, network.classes * network.members // 2)
         vocabulary = Vocabulary.count(docs.selectExpr(TEXT), network.classes, head_size, network.members)
         model = cls(network, vocabulary, network.initial_weights(vocabulary.class_shares, vocabulary.target_totals))
-        for shares, rate in _STAGES:
-            own = docs.where(f"pmod(xxhash64(text), 16) BETWEEN {shares[0]} AND {shares[-1]}")
-            model = model._trained_on(own.selectExpr(TEXT), rate)
+        shared, first = model._broadcast_without_tail(docs.sparkSession), 0
+        drawn = docs.selectExpr("xxhash64(bigint(doc_id), text) AS draw", TEXT)
+        for share, rate in _STAGES:
+            shards = math.ceil(vocabulary.target_totals.sum() * share / _SHARES / shard_tokens)
+            own = drawn.where(f"pmod(draw, {_SHARES}) BETWEEN {first} AND {first + share - 1}")
+            # With twice as many partitions as shards, few shards have to wait for another.
+            dealt = own.selectExpr("*", f"pmod(draw >> 16, {shards}) AS shard").repartition(2 * shards, "shard")
+            model, first = replace(model, weights=_averaged_descent(dealt, shared, model.weights, rate)), first + share
+        shared.unpersist()
         return model
 
     def _stream(self, tokens: Tokens, ranks: np.ndarray, token_targets: np.ndarray) -> _Stream:
@@ -250,28 +266,6 @@ class MaskedModel:
     def _broadcast_without_tail(self, spark: SparkSession) -> Broadcast:
         return spark.sparkContext.broadcast(replace(self, vocabulary=replace(self.vocabulary, tail=None)))
 
-    def _trained_on(self, texts: DataFrame, rate: float) -> "MaskedModel":
-        shared = self._broadcast_without_tail(texts.sparkSession)
-
-        def descend(batches: Batches) -> Iterator[Columns]:
-            model, seen = shared.value, 0
-            descent = Adam(model.weights, rate)
-            for batch in slices(batches, "text", _SLICE_BYTES):
-                tokens = Tokens.of(batch["text"])
-                seen += len(tokens.starts)
-                for step in model._stream(tokens, *model.vocabulary.look_up(tokens)).steps():
-                    descent.step(model.network.gradient(descent.weights, *step))
-            if seen:
-                yield {"seen": [seen], "weights": [descent.weights]}
-
-        copies = map_batches(texts, descend, "seen bigint, weights array<float>")
-        by_place = copies.selectExpr("seen", "posexplode(weights) AS (place, weight)").groupBy("place")
-        places, means = _columns(by_place.agg(*sql.named(mean="sum(double(weight) * seen) / sum(seen)")))
-        shared.unpersist()
-        weights = self.weights.copy()
-        weights[places] = means
-        return replace(self, weights=weights)
-
     def _head_scores(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, Columns]:
         """Each token's score without the tail, the places of those beyond the head, and their ``_LOOKUP`` fields."""
         ranks, targets = self.vocabulary.look_up(tokens)
@@ -305,6 +299,25 @@ class MaskedModel:
         return scores, tokens.per_text
 
 
+def _averaged_descent(dealt: DataFrame, shared: Broadcast, start: np.ndarray, rate: float) -> np.ndarray:
+    """The mean of the weights that the shards of (shard, draw, text) reach from the same start."""
+
+    def descend(shard: pa.Table) -> pa.Table:
+        model, descent = shared.value, Adam(start, rate)
+        for batch in slices(shard.sort_by("draw").combine_chunks().to_batches(), "text", _SLICE_BYTES):
+            tokens = Tokens.of(batch["text"])
+            for step in model._stream(tokens, *model.vocabulary.look_up(tokens)).steps():
+                descent.step(model.network.gradient(descent.weights, *step))
+        units = np.rint(descent.weights * _WEIGHT_UNITS).astype(np.int64)
+        return pa.table({"place": np.arange(len(start)), "units": units})
+
+    copies = dealt.groupBy("shard").applyInArrow(descend, "place bigint, units bigint")
+    places, means = _columns(copies.groupBy("place").agg(*sql.named(mean="sum(units) / count(*)")))
+    weights = start.copy()
+    weights[places] = means / _WEIGHT_UNITS
+    return weights
+
+
 def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_tokens, pseudo_log_likelihood and pseudo_perplexity.
 

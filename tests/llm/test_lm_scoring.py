@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from crawlweave.llm.lm_scoring import MaskedModel, Vocabulary, pseudo_likelihoods
+from crawlweave.llm.lm_scoring import MaskedModel, Tokens, Vocabulary, pseudo_likelihoods
 from crawlweave.llm.window_network import NO_TARGET, WindowNetwork
 from tests.llm.corpus import in_order, odd_documents, prose, table
 
@@ -107,8 +110,8 @@ def test_a_small_vocabulary_leaves_the_other_tokens_their_share(spark):
 
 def test_repeated_tokens_are_scored_by_their_counts_however_many_there_are(spark):
     text = "array_join(transform(sequence(1000 * id, 1000 * id + 999), n -> concat('w', n, 'ing')), ' ') AS text"
-    words = spark.range(100, 610, numPartitions=2).selectExpr(text)
-    trained = MaskedModel.train(words.union(words).union(spark.sql("SELECT 'w123456ing'")))
+    words = spark.range(100, 610, numPartitions=2).selectExpr("id AS doc_id", text)
+    trained = MaskedModel.train(words.union(words).union(spark.sql("SELECT 1, 'w123456ing'")))
     # The same bytes and ending: seen three times, twice and never.
     rows = [(1, "w123456ing"), (2, "w213456ing"), (3, "w654321ing")]
     thrice, twice, never = (row[2] for row in sorted(pseudo_likelihoods(table(spark, rows), trained).collect()))
@@ -126,6 +129,45 @@ def test_scores_do_not_depend_on_where_the_head_ends(spark):
     assert whole.vocabulary.tail is None and split.vocabulary.tail.count() > 1000
 
 
+def test_the_model_does_not_depend_on_the_partitions_or_order_of_its_rows(spark):
+    docs = table(spark, [(seed, prose(seed, 100)) for seed in range(400)] + odd_documents())
+    few, many = (MaskedModel.train(rows, shard_tokens=8000) for rows in (docs.repartition(4), docs.repartition(64, "text")))
+    assert np.array_equal(few.weights, many.weights)
+    assert np.array_equal(scores(few, prose("unseen", 300)), scores(many, prose("unseen", 300)))
+
+
+def test_a_score_is_the_sum_of_one_plain_forward_pass_per_masked_token(spark):
+    def split(text: str | None) -> list[str]:
+        return re.findall(rf"[A-Za-z0-9\x80-\U0010FFFF]+|[{re.escape(string.punctuation)}\n]", text or "")
+
+    def log_share(logits: np.ndarray, chosen: int) -> float:
+        return logits[chosen] - math.log(np.exp(logits).sum())
+
+    rows = [(seed, f"{prose(seed, 40)}.\n{prose(seed, 3)}, é!") for seed in range(30)] * 2 + [(99, None)]
+    trained = MaskedModel.train(table(spark, rows))
+    network, counts, symbol, target, in_target = trained.network, Counter(), {}, {}, Counter()
+    for _, text in rows:
+        counts.update(split(text))
+    for word, count in counts.items():
+        alone = Tokens.of(pa.array([word]))
+        stream = trained._stream(alone, *trained.vocabulary.look_up(alone))
+        symbol[word], target[word] = stream.symbols[network.radius], stream.targets[0]
+        in_target[target[word]] += count
+
+    embeddings, inner, inner_bias, outer, outer_bias, per_class = network._layers(trained.weights.astype(float))
+    for row in pseudo_likelihoods(table(spark, rows), trained).collect():
+        words, total = split(dict(rows)[row.doc_id]), 0.0
+        for place, word in enumerate(words):
+            around = [symbol[words[place + gap]] if 0 <= place + gap < len(words) else 0 for gap in (-2, -1, 1, 2)]
+            hidden = np.maximum(inner @ embeddings[:, around].T.ravel() + inner_bias[:, 0], 0)
+            member, own_class = divmod(target[word], network.classes)
+            total += log_share(outer @ hidden + outer_bias[:, 0], own_class)
+            if own_class >= network.classes // 2:
+                total += log_share(per_class[own_class - network.classes // 2] @ [*hidden, 1], member)
+            total += math.log(counts[word] / (in_target[target[word]] + 1 / network.members))
+        assert (row.n_tokens, row.pseudo_log_likelihood) == (len(words), pytest.approx(total, rel=1e-5))
+
+
 def test_no_rows(spark):
     untrained = MaskedModel.train(table(spark, []))
     assert pseudo_likelihoods(table(spark, []), untrained).isEmpty()
