@@ -2,9 +2,10 @@
 
 The pages of a host are merged into one tree, in which a node stands for the same element on all of
 them. A node is important as far as it varies: the entropy of its texts is its *content* importance, and
-the entropy of the ways its children are laid out is its *presentation* importance. Each page keeps the
-branch that carries the importance, and loses the unimportant branches within it. Variety cannot tell
-reader comments or a host's only page from an article, so links and markup also lower a node's importance.
+the entropy of the ways its children are laid out is its *presentation* importance. Each distinct block of text
+is a *content node* below its element. A page loses every branch and block of low importance, and all that lies
+outside the region of its title and text. Variety cannot tell reader comments or a host's only page from an
+article, so links and markup have a say where the tree has none.
 
 The tree is a table of nodes that aggregates build, so no task ever holds a host.
 """
@@ -17,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql
-from crawlweave.llm.page_outline import Outline, Role, fingerprint
+from crawlweave.llm.page_outline import NO_HEADING, Outline, Role, fingerprint
 from crawlweave.llm.rows import broadcast_if_small, whole_text
 from crawlweave.llm.tasks import Batches, Columns, each_row, map_batches, portions, slices
+from crawlweave.operators.joins import look_up
 from crawlweave.session import materialize, staged
 
 MIN_IMPORTANCE = 0.5
@@ -28,12 +30,18 @@ MIN_IMPORTANCE = 0.5
 _ATTENUATION = 0.9
 # A branch stands for its parent if it has this share of the parent's important text.
 _DOMINANT_SHARE = 0.75
-# Text that the markup declares to be the article counts this many times in that share.
-_DECLARED_WEIGHT = 5
+# Markup that declares a branch without the title to be the article is believed from this share of that text on.
+_DECLARED_SHARE = 0.2
+# The tree's word counts against the markup's once it rests on this many pages.
+_TELLING_PAGES = 8
+# A block is boilerplate if this share of its element's pages have it.
+_BOILERPLATE_SHARE = 0.9
 
 _HOST = r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _SIGHTINGS = """layout bigint, nodes array<struct<node: bigint, parent: bigint, role: int, in_article: boolean,
-    headline: boolean, style: bigint, chars: bigint, link_chars: bigint, texts: map<bigint, bigint>>>"""
+    heading: int, style: bigint, chars: bigint, link_chars: bigint, prose_chars: bigint, texts: map<bigint, bigint>>>"""
+_VERDICTS = "layout bigint, kept array<bigint>, dropped array<struct<node: bigint, content: bigint>>"
+_BLOCKS = "page_id bigint, url string, layout bigint, blocks array<struct<node: bigint, content: bigint, text: string>>"
 
 
 def _outlined(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[Outline]]]:
@@ -53,10 +61,11 @@ def _sighting(outline: Outline) -> dict:
             "parent": container.parent,
             "role": container.role,
             "in_article": container.in_article,
-            "headline": container.headline,
+            "heading": container.heading,
             "style": fingerprint(str(list(container.children.items()))),
             "chars": texts[node].total(),
             "link_chars": container.link_chars,
+            "prose_chars": container.paragraph_chars,
             "texts": list(texts[node].items()),
         }
         for node, container in outline.containers.items()
@@ -74,7 +83,7 @@ def _list_blocks(batches: Batches) -> Iterator[Columns]:
             "page_id": batch["page_id"],
             "url": batch["url"],
             "layout": [outline.layout() for outline in outlines],
-            "blocks": [outline.blocks for outline in outlines],
+            "blocks": [[(node, fingerprint(text), text) for node, text in outline.blocks] for outline in outlines],
         }
 
 
@@ -82,11 +91,12 @@ def _style_tree(sightings: DataFrame) -> DataFrame:
     """One row per node of any site, with what all pages that have it say about it.
 
     ``repetition`` is the entropy of a text's spread over pages, averaged over the node's characters.
+    ``boilerplate`` lists its content nodes that hardly vary, unless they are most of its text, as on copies of a page.
     """
     seen = sightings.selectExpr("inline(nodes)")
-    styles = seen.groupBy("node", "style").agg(
-        *sql.named(pages="count(*)", chars="sum(chars)", link_chars="sum(link_chars)", headlines="count_if(headline)")
-    )
+    sums = {name: f"sum({name})" for name in ("chars", "link_chars", "prose_chars")}
+    ranks = {"heading": "min(heading)", "headed": f"count_if(heading < {NO_HEADING})"}
+    styles = seen.groupBy("node", "style").agg(*sql.named(sums | ranks, pages="count(*)"))
     presentation = styles.groupBy("node").agg(
         *sql.named(
             page_count="sum(pages)",
@@ -94,15 +104,23 @@ def _style_tree(sightings: DataFrame) -> DataFrame:
             style_entropy="ln(sum(pages)) - sum(pages * ln(pages)) / sum(pages)",
             mean_chars="sum(chars) / sum(pages)",
             link_share="least(1, sum(link_chars) / greatest(sum(chars), 1))",
-            headline="2 * sum(headlines) >= sum(pages)",
+            prose_share="sum(prose_chars) / greatest(sum(chars), 1)",
+            heading=f"if(2 * sum(headed) >= sum(pages), min(heading), {NO_HEADING})",
         )
     )
+    blocks = seen.selectExpr("node", "explode(texts) AS (text, chars)").groupBy("node", "text")
+    repeated = blocks.agg(*sql.named(pages="count(*)", chars="sum(chars)")).where("pages > 1")
+    is_fixed = f"page_count >= {_TELLING_PAGES} AND pages >= {_BOILERPLATE_SHARE} * page_count"
     content = (
-        seen.selectExpr("node", "explode(texts) AS (text, chars)")
-        .groupBy("node", "text")
-        .agg(*sql.named(pages="count(*)", chars="sum(chars)"))
+        look_up(repeated, presentation.selectExpr("node", "page_count", "mean_chars"), ["node"])
+        .selectExpr("*", "chars / (page_count * mean_chars) AS share")
         .groupBy("node")
-        .agg(*sql.named(repetition="sum(chars * ln(pages)) / sum(chars)"))
+        .agg(
+            *sql.named(
+                repetition="sum(share * ln(pages))",
+                boilerplate=f"if(sum(if({is_fixed}, share, 0)) < 0.5, collect_list(if({is_fixed}, text, NULL)), NULL)",
+            )
+        )
     )
     return presentation.join(content, "node", "left").fillna({"repetition": 0.0})
 
@@ -112,7 +130,7 @@ def _importance(node: dict, parent: dict) -> float:
     largest_entropy = math.log(parent["page_count"] + 1)
     content = 1 - node["repetition"] / largest_entropy
     presentation = (1 - _ATTENUATION ** (node["style_count"] - 1)) * node["style_entropy"] / largest_entropy
-    return (content + (1 - content) * presentation) * (1 - node["link_share"])
+    return content + (1 - content) * presentation
 
 
 def _per_branch(nodes: dict[int, dict], values: dict[int, float]) -> Counter:
@@ -123,49 +141,72 @@ def _per_branch(nodes: dict[int, dict], values: dict[int, float]) -> Counter:
     return sums
 
 
-def _without_furniture(nodes: dict[int, dict], headlines: Counter) -> dict[int, dict]:
-    """The nodes outside menus, adverts and the like. A suspect stays if it holds the headline or wraps the page."""
+def _branch(nodes: dict[int, dict], top: int) -> set[int]:
+    branch = {top}
+    for key, node in nodes.items():
+        if node["parent"] in branch:
+            branch.add(key)
+    return branch
+
+
+def _without_furniture(nodes: dict[int, dict], important: set[int]) -> dict[int, dict]:
+    """The nodes outside menus, adverts and the like.
+
+    What is only named like those stays if it holds the headline or wraps the page. A doubtful name also yields
+    to the tree, where that shows important paragraphs amid an article or other important paragraphs.
+    """
     chars = _per_branch(nodes, {key: node["mean_chars"] for key, node in nodes.items()})
+    headlines = _per_branch(nodes, {key: nodes[key]["heading"] == 1 for key in important})
+    prose = {key for key in important if nodes[key]["prose_share"] > 0.5 and nodes[key]["page_count"] >= _TELLING_PAGES}
     left = {}
     for key, node in nodes.items():
         wraps = headlines[key] or chars[key] - node["mean_chars"] > 0.95 * chars[None]
-        is_furniture = node["role"] == Role.FURNITURE or node["role"] == Role.SUSPECT and not wraps
-        if not is_furniture and (node["parent"] is None or node["parent"] in left):
+        is_section = key in prose and (node["in_article"] or node["parent"] in prose)
+        stays = {Role.FURNITURE: False, Role.SUSPECT: wraps, Role.DOUBTFUL: wraps or is_section}.get(node["role"], True)
+        if stays and (node["parent"] is None or node["parent"] in left):
             left[key] = node
     return left
 
 
-def _main_branch(nodes: dict[int, dict], mass: dict[int, float], headlines: Counter) -> set[int]:
-    """Descend while one branch dominates, but neither away from the headline nor into the declared article."""
-    masses = _per_branch(nodes, mass)
-    articles = _per_branch(nodes, {key: node["role"] == Role.ARTICLE for key, node in nodes.items()})
-    heaviest_child = {nodes[key]["parent"]: key for key in sorted(nodes, key=lambda key: (masses[key], key))}
-    top = heaviest_child[None]
-    while (child := heaviest_child.get(top)) is not None and masses[child] > _DOMINANT_SHARE * masses[top]:
-        if headlines[top] and not headlines[child] or nodes[top]["in_article"] and not articles[child]:
+def _region(nodes: dict[int, dict], mass: dict[int, float], title: int | None) -> set[int]:
+    """The declared article, else the lowest branch of the declared main part that has the title and most text."""
+    masses, titled = _per_branch(nodes, mass), _per_branch(nodes, {title: 1})
+    top = next(iter(nodes))
+    for role in (Role.MAIN, Role.ARTICLE):
+        declared = [key for key in _branch(nodes, top) if nodes[key]["role"] == role]
+        credible = [key for key in declared if titled[key] or masses[key] > _DECLARED_SHARE * masses[top]]
+        top = max(credible, key=lambda key: (titled[key], masses[key], key), default=top)
+    toward_title = {nodes[key]["parent"]: key for key in nodes if titled[key]}
+    while not nodes[top]["in_article"] and top in toward_title:
+        if masses[toward_title[top]] <= _DOMINANT_SHARE * masses[top]:
             break
-        top = child
-    branch = {top}
-    for key, node in nodes.items():
-        if node["parent"] in branch:
-            branch.add(key)
-    return branch
+        top = toward_title[top]
+    stands_above = title is not None and (nodes[title]["heading"] == 1 or title == nodes[top]["parent"])
+    return _branch(nodes, top) | ({title} if stands_above else set())
 
 
-def _kept_nodes(listed: list[dict], min_importance: float) -> list[int]:
-    """The nodes whose text stays on the pages of one layout. They are listed with parents first."""
+def _kept_nodes(listed: list[dict], min_importance: float) -> list[dict]:
+    """The nodes whose text stays on the pages of one layout. They are listed in page order, parents first."""
     nodes = {node["node"]: node for node in listed}
-    importance = {key: _importance(node, nodes.get(node["parent"], node)) for key, node in nodes.items()}
-    # A headline that the whole site shares is the site's name.
-    titled = {key: node["headline"] and importance[key] >= min_importance for key, node in nodes.items()}
-    nodes = _without_furniture(nodes, _per_branch(nodes, titled))
-    mass = {
-        key: importance[key] * node["mean_chars"] * (_DECLARED_WEIGHT if node["in_article"] else 1)
-        for key, node in nodes.items()
-    }
-    branch = _main_branch(nodes, mass, _per_branch(nodes, titled))
-    bar = min_importance * importance[max(branch, key=lambda key: (mass[key], key))]
-    return [key for key in branch if mass[key] > 0 and importance[key] >= bar]
+    variety = {key: _importance(node, nodes.get(node["parent"], node)) for key, node in nodes.items()}
+    importance = {key: variety[key] * (1 - node["link_share"]) for key, node in nodes.items()}
+    important = {key for key in nodes if importance[key] >= min_importance}
+    nodes = _without_furniture(nodes, important)
+    mass = {key: importance[key] * node["mean_chars"] for key, node in nodes.items()}
+    # A heading that the whole site shares is the site's name.
+    headed = [key for key, node in nodes.items() if node["heading"] < NO_HEADING and key in important]
+    region = _region(nodes, mass, min(headed, key=lambda key: nodes[key]["heading"], default=None))
+    body = max(region, key=lambda key: (mass[key], key))
+    # Within running text, a link is text like any other.
+    running = _branch(nodes, body) if nodes[body]["parent"] is not None and mass[body] else set()
+    judged = {key: (variety if key in running or nodes[key]["in_article"] else importance)[key] for key in region}
+    return [nodes[key] for key, value in judged.items() if value > 0 and value >= min_importance * importance[body]]
+
+
+def _verdict(layout: dict, min_importance: float) -> dict:
+    kept = _kept_nodes(layout["nodes"], min_importance)
+    dropped = [(node["node"], text) for node in kept for text in node["boilerplate"] or ()]
+    return {"layout": layout["layout"], "kept": [node["node"] for node in kept], "dropped": dropped}
 
 
 def _verdicts(pages: DataFrame, min_importance: float) -> DataFrame:
@@ -173,7 +214,7 @@ def _verdicts(pages: DataFrame, min_importance: float) -> DataFrame:
 
     def decide(batches: Batches) -> Iterator[list[dict]]:
         for layouts in portions(each_row(batches), lambda layout: len(layout["nodes"]), 10_000):
-            yield [{"layout": row["layout"], "kept": _kept_nodes(row["nodes"], min_importance)} for row in layouts]
+            yield [_verdict(layout, min_importance) for layout in layouts]
 
     with staged(map_batches(pages.select("host", "html"), _list_nodes, _SIGHTINGS), "page-nodes") as sightings:
         tree = materialize(_style_tree(sightings), "style-tree")
@@ -182,26 +223,26 @@ def _verdicts(pages: DataFrame, min_importance: float) -> DataFrame:
         nodes = layouts.selectExpr("layout", "inline(shape) AS (place, node, parent, role, in_article)")
         listed = f"sort_array(collect_list({sql.struct('place', 'parent', 'role', 'in_article', *tree.columns)}))"
         by_layout = nodes.join(tree, "node").groupBy("layout").agg(*sql.named(nodes=listed))
-        return materialize(map_batches(by_layout, decide, "layout bigint, kept array<bigint>"), "layouts")
+        return materialize(map_batches(by_layout, decide, _VERDICTS), "layouts")
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """For each row of (page_id, url, html): page_id, url, text and n_chars.
 
     The text is the page's kept blocks in order, one per line, with character references decoded and white
-    space made single. Within the main branch, a node goes if it is less than ``min_importance`` times as
+    space made single. Within the main region, a node goes if it is less than ``min_importance`` times as
     important as the one with most of the text. The whole html is read, however long or broken; null
     gives empty text. A page whose url is null or has no host is judged on its own. Repeated rows each
     get their result, other columns are ignored, and no rows give no rows.
     """
     host = f"lower(regexp_extract({whole_text('url')}, {sql.literal(_HOST)})) AS host"
     rows = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", host, f"{whole_text('html')} AS html")
-    verdicts = broadcast_if_small(_verdicts(rows, min_importance), "64 + 8 * size(kept)")
+    verdicts = broadcast_if_small(_verdicts(rows, min_importance), "96 + 8 * size(kept) + 32 * size(dropped)")
     # Outlining each page again costs less than storing and reading the text of all its blocks.
-    columns = "page_id bigint, url string, layout bigint, blocks array<struct<node: bigint, text: string>>"
-    text = r"concat_ws('\n', filter(blocks, block -> array_contains(kept, block.node)).text)"
+    stays = "array_contains(kept, block.node) AND NOT array_contains(dropped, struct(block.node, block.content))"
+    text = rf"concat_ws('\n', filter(blocks, block -> {stays}).text)"
     return (
-        map_batches(rows, _list_blocks, columns)
+        map_batches(rows, _list_blocks, _BLOCKS)
         .join(verdicts, "layout", "left")
         .selectExpr("page_id", "url", f"{text} AS text")
         .selectExpr("*", "bigint(length(text)) AS n_chars")

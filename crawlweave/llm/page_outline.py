@@ -15,9 +15,15 @@ class Role(IntEnum):
 
     PLAIN = 0
     ARTICLE = 1
-    # Named like a menu or an advert, though sites also give such names to wrappers of the whole page.
-    SUSPECT = 2
-    FURNITURE = 3
+    MAIN = 2
+    # Named like a menu or a notice. Articles have sections of such names too, and the site's tree can tell which it is.
+    DOUBTFUL = 3
+    # Named like an advert or comments, which vary as much as an article. Wrappers of whole pages get such names too.
+    SUSPECT = 4
+    FURNITURE = 5
+
+
+NO_HEADING = 7
 
 
 # HTML elements by their part in a page's text. Paragraphs are containers only if they have a class or a role.
@@ -28,19 +34,22 @@ _CONTAINERS = frozenset(
 _PARAGRAPHS = frozenset(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hgroup legend li p pre summary th tr".split()
 )
+_HEADINGS = {f"h{rank}": rank for rank in range(1, NO_HEADING)}
 _SILENT = frozenset("audio button canvas datalist label object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "td th tr", "tr": "tr"}
 
 # Elements, ARIA roles and words of class names that mark the article, and what surrounds it.
-_ARTICLE_NAMES = frozenset("article main articlebody".split())
+_ARTICLE_NAMES = frozenset("article articlebody".split())
 _FURNITURE_NAMES = frozenset(
     "aside dialog footer menu nav alert alertdialog banner complementary contentinfo navigation search".split()
 )
 _SUSPECT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright footer form gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar".split()
+    "ad ads adsbygoogle advert advertisement adverts comment comments promo replies reply sponsor sponsored".split()
+)
+_DOUBTFUL_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs consent cookie cookies copyright footer form gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup related share sidebar social subscribe toolbar".split()
 )
 
 _MARKUP = re.compile(
@@ -69,8 +78,9 @@ class Container:
     parent: int | None = None
     role: Role = Role.PLAIN
     in_article: bool = False
-    headline: bool = False
+    heading: int = NO_HEADING
     link_chars: int = 0
+    paragraph_chars: int = 0
     children: Counter = field(default_factory=Counter)
 
 
@@ -82,12 +92,17 @@ def _describe(tag: str, markup: str) -> tuple[str, Role, bool]:
     declared = {tag, values.get("role", "").lower(), values.get("itemprop", "").lower()}
     # The id of a heading or paragraph is an anchor made from its text.
     names = f"{classes} {element_id}" if tag in _CONTAINERS else classes
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     if declared & _FURNITURE_NAMES:
         role = Role.FURNITURE
     elif declared & _ARTICLE_NAMES and "comment" not in classes.split():
         role = Role.ARTICLE
-    elif tag in _SUSPECT_WORDS or any(word.lower() in _SUSPECT_WORDS for word in _NAME_WORD.findall(names)):
+    elif "main" in declared:
+        role = Role.MAIN
+    elif tag in ("form", "header") or words & _SUSPECT_WORDS:
         role = Role.SUSPECT
+    elif words & _DOUBTFUL_WORDS:
+        role = Role.DOUBTFUL
     else:
         role = Role.PLAIN
     # Digits and further classes tend to differ from page to page.
@@ -131,8 +146,10 @@ class Outline:
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                container = self._open[-1][1]
-                container.headline |= self._open_tags["h1"] > 0
+                tag, container, _ = self._open[-1]
+                rank = 1 if self._open_tags["h1"] else _HEADINGS.get(tag, NO_HEADING)
+                container.heading = min(container.heading, rank)
+                container.paragraph_chars += len(text) * (tag == "p")
                 self.blocks.append((container.node, text))
             self._pending.clear()
 

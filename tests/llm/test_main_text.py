@@ -1,10 +1,15 @@
 """Main text from made-up sites whose articles are known."""
 
+import math
+from collections import Counter, defaultdict
+
 import pytest
 
+from crawlweave.llm import main_text
 from crawlweave.llm import rows as row_helpers
 from crawlweave.llm.main_text import extract_main_text
 from crawlweave.llm.page_outline import Outline
+from crawlweave.llm.tasks import map_batches
 from tests.llm.corpus import in_order, prose, table, tuples
 from tests.support import session_settings
 
@@ -93,5 +98,59 @@ def test_varying_furniture_small_sites_and_odd_rows(spark):
     assert_extracts(spark, cases)
 
 
+# Layouts whose numbered places vary from page to page, and the places that are the article.
+LAYOUTS = {
+    "small-title": ("<div class=story><h2>{0}</h2><div class=body><p>{2}<p>{3}</div></div>", "023"),
+    "lead": ("<div class=lead>{1}</div><div class=body><p>{2}<p>{3}</div>", "123"),
+    "section": ("<article><h1>{0}</h1><p>{2}<section id=related-work><h2>{1}</h2><p>{3}</section></article>", "0213"),
+    "related": ("<article><h1>{0}</h1><p>{2}<div class=related><p><a href=/a>{1}</a></div></article>", "02"),
+    "link": ("<article><h1>{0}</h1><p>{2}<ul><li><a href=/source>{1}</a></ul></article>", "021"),
+    "plain-link": ("<div><h1>{0}</h1><p>{2}<ul><li><a href=/source>{1}</a></ul></div>", "021"),
+    "discussion": ("<main><article><h1>{0}</h1><p>{1}</article><div class=discussion><p>{2}<p>{3}</div></main>", "01"),
+    "bar": ("<main><header>{1}</header><h1>{0}</h1><p>{2}</main>", "02"),
+    "notice": ("<article><h1>{0}</h1><p>{2}<p>Subscribe for more like this!<p>{3}</article>", "023"),
+    "title-above": ("<div><h1>{0}</h1></div><div>{1}</div><article><p>{2}</article>", "02"),
+    "nameless": ("<div>{1}</div><div><h1>{0}</h1><p>{2}</div><div>{1}</div>", "02"),
+}
+
+
+def _sites() -> list[tuple]:
+    cases = []
+    for name, (layout, own) in LAYOUTS.items():
+        for number in range(20):
+            parts = [prose((name, number, place), words) for place, words in enumerate((5, 12, 200, 150))]
+            markup = f"<div><a href=/>Home</a></div>{layout.format(*parts)}<div>All rights reserved</div>"
+            cases.append((len(cases), f"//{name}.example/{number}", markup, "\n".join(parts[int(n)] for n in own)))
+    return cases
+
+
+def test_ordinary_layouts_keep_their_whole_article_and_nothing_else(spark):
+    markup, text = article("copied")
+    copies = [(-number, "//copies.example/", f"<article>{markup}<p>{number}", f"{text}\n{number}") for number in range(12)]
+    assert_extracts(spark, _sites() + copies)
+
+
+def test_the_tree_has_the_entropies_of_a_plain_merge_of_the_pages(spark):
+    def entropy(counts: Counter) -> float:
+        return -sum(count / counts.total() * math.log(count / counts.total()) for count in counts.values())
+
+    rows = [("site", unmarked_page(article(number % 7)[0])) for number in range(12)]
+    styles, pages, chars = (defaultdict(Counter) for _ in range(3))
+    for outline in (Outline(markup, host) for host, markup in rows):
+        for node, container in outline.containers.items():
+            styles[node][tuple(container.children.items())] += 1
+        for (node, text), count in Counter(outline.blocks).items():
+            pages[node][text] += 1
+            chars[node][text] += count * len(text)
+    given = spark.createDataFrame(rows, "host string, html string")
+    sightings = map_batches(given, main_text._list_nodes, main_text._SIGHTINGS)
+    tree = {row.node: row for row in main_text._style_tree(sightings).collect()}
+    assert tree.keys() == styles.keys()
+    for node, row in tree.items():
+        spread = sum(count * math.log(pages[node][text]) for text, count in chars[node].items())
+        expected = styles[node].total(), entropy(styles[node]), spread / max(chars[node].total(), 1)
+        assert (row.page_count, row.style_entropy, row.repetition) == pytest.approx(expected)
+
+
 def test_no_rows(spark):
     assert_extracts(spark, [])
