@@ -1,9 +1,13 @@
 """From a folder's ``documents`` to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on everything the stage before it kept. All but the
-last return the rows they keep, with their columns unchanged.
+last return the rows they keep, with their columns unchanged. In every stage, texts may have any length, a null
+doc_id is an id like any other, further columns may have any names, and an empty table gives an empty result.
 """
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.llm.decontamination import drop_contaminated
@@ -11,35 +15,53 @@ from crawlweave.llm.exact_dedup import drop_exact_duplicates
 from crawlweave.llm.language_id import LanguageProfiles, drop_unknown_languages
 from crawlweave.llm.near_dedup import drop_near_duplicates
 from crawlweave.llm.packing import pack_documents, sequence_pieces
-from crawlweave.session import configure, materialize
+from crawlweave.session import Scratch, configure, materialize
 from crawlweave.sources.tables import read_whole_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts that resemble none of them."""
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages that the documents are labelled with, and keep the texts in one of those, or of these.
+
+    Null and empty texts go, as do those without letters. A row with a null lang teaches nothing but is judged
+    like the others. Of equally close languages the first by name counts, and repeated rows share their fate.
+    """
     configure(spark)
-    return drop_unknown_languages(docs, LanguageProfiles.learn(docs))
+    return drop_unknown_languages(docs, LanguageProfiles.learn(docs), languages=languages)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the one with the smallest doc_id."""
+    """Of texts that differ in white space at most, keep the one with the smallest doc_id.
+
+    Null text equals empty text, a null doc_id comes last, and of repeated rows one stays.
+    """
     configure(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts connected by a similarity of 0.8 in their five-word shingles, keep the smallest doc_id."""
+    """Of texts connected by a similarity of 0.8 in their five-word shingles, keep the smallest doc_id.
+
+    Null text counts as empty, a null doc_id comes last, and of repeated rows one stays.
+    """
     configure(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row with an item of the folder's ``benchmark``."""
+    """Drop documents that share ten words in a row with an item of the folder's ``benchmark``.
+
+    A shorter item must occur whole. Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_whole_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, and return each piece with its place and its ids."""
+    """Pack the documents into sequences of 2048 tokens, and return each piece with its place and its ids.
+
+    Null or empty text is the end id alone, long texts are cut, and each of repeated rows is packed.
+    """
     return sequence_pieces(pack_documents(docs))
 
 
@@ -52,10 +74,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Between two of them, the documents are written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Apply all stages, keeping all known languages or only these.
+
+    Between two stages, the documents are written to the shared folder and read again. Each such copy is removed
+    once the next is written; only the last stays, since the result reads it.
+    """
     docs = read_whole_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    stages = dict(STAGES) | {"language_id": partial(keep_known_languages, languages=languages)}
+    *filters, last = stages
+    with Scratch() as scratch:
+        for name in filters:
+            with scratch.pop_all():
+                write = materialize if name == filters[-1] else scratch.stage
+                docs = write(stages[name](spark, docs, sf_dir), name)
+    return stages[last](spark, docs, sf_dir)

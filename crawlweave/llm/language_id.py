@@ -6,7 +6,7 @@ language's prototype bundles all its texts, and a text gets the language with th
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -187,16 +187,22 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     Only ``text`` is read, whatever its length. The result is 'und' with score 0 if it is null or has
     no letter, or if no language was learned. Of equally close languages, the first by name wins.
+    Repeated rows each get their result, and no rows give no rows.
     """
     found = _prediction(docs.sparkSession, profiles)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
-def drop_unknown_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_unknown_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
+) -> DataFrame:
     """The rows, unchanged, whose text scores above the minimum for some language; by default, above chance.
 
-    Null text and text without letters always go. If no language was learned, nothing else does.
+    Given ``languages``, its best language must be one of those. Null text and text without letters always go.
+    If no language was learned and none is asked for, nothing else does.
     """
-    if not profiles.languages:
+    if not profiles.languages and languages is None:
         return docs.where(has_letter("text"))
-    return docs.where(_prediction(docs.sparkSession, profiles)["score"] > min_score)
+    found = _prediction(docs.sparkSession, profiles)
+    is_known = found["score"] > min_score
+    return docs.where(is_known if languages is None else is_known & found["lang_pred"].isin(list(languages)))

@@ -1,10 +1,12 @@
 """Profiles against binding and bundling one trigram at a time, and predictions on unseen texts."""
 
+import zlib
+
 import numpy as np
 import pytest
 import regex
 
-from crawlweave.llm import language_id
+from crawlweave.llm import language_id, queries
 from crawlweave.llm.language_id import (
     LanguageProfiles,
     bundle,
@@ -77,6 +79,31 @@ def test_only_texts_unlike_every_language_are_dropped(spark, profiles):
     docs = table(spark, [(1, prose(1, 4)), (2, None), (3, "42"), (4, prose(4, 300, "αβ γδ εζ ηθ ικ λμ"))])
     kept = drop_unknown_languages(docs, profiles)
     assert tuples(kept, "doc_id", "score") == [(1, "extra")] and kept.columns == docs.columns
+    mixed = table(spark, [(prose(1, 30, syllables), lang) for lang, syllables in SYLLABLES.items()], LABELLED)
+    assert tuples(drop_unknown_languages(mixed, profiles, languages={"bb", "dd"}), "lang") == [("bb",), ("dd",)]
+
+
+def test_winner_and_score_are_those_of_plain_cosines_and_a_tie_goes_to_the_first_name(spark):
+    def direction(texts: list[str]) -> np.ndarray:
+        total = sum(bundle([text], np.zeros(1, int), 2048)[0] for text in texts)
+        return total / np.linalg.norm(total)
+
+    taught = {lang: [prose(seed, 20, syllables) for seed in range(5)] for lang, syllables in SYLLABLES.items()}
+    taught["ab"] = taught["bb"]
+    learned = LanguageProfiles.learn(table(spark, [(text, lang) for lang in taught for text in taught[lang]], LABELLED))
+    rows = [(prose("new", 9, syllables), lang) for lang, syllables in SYLLABLES.items()]
+    for row in identify_languages(table(spark, rows, LABELLED), learned).collect():
+        cosines = {lang: direction([row.text]) @ direction(taught[lang]) for lang in sorted(taught)}
+        assert (row.lang_pred, row.score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values())))
+        assert row.lang_pred == {"bb": "ab"}.get(row.lang, row.lang)
+
+
+def test_held_out_labels_teach_nothing(spark, out_dir):
+    labels = ["secret" if zlib.crc32(b"%d" % doc_id) % 4 == 2 else "aa" for doc_id in range(40)]
+    rows = [(doc_id, prose(doc_id, 30, SYLLABLES.get(lang, "xy qu")), lang) for doc_id, lang in enumerate(labels)]
+    table(spark, rows, f"doc_id bigint, {LABELLED}").write.parquet(f"{out_dir}/documents.parquet")
+    found = tuples(queries.predict_document_languages(spark, out_dir), "held_out", "lang_pred")
+    assert set(found) == {(False, "aa"), (True, "aa")}
 
 
 def test_no_rows(spark, profiles):

@@ -1,5 +1,7 @@
 """Each stage removes what it should from the rows of the stage before, and nothing else."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -9,7 +11,8 @@ from tests.llm.corpus import in_order, prose, table, tuples
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LEAK = prose("benchmark item", 12)
 
-CLEAN = [*((number, prose(number, 60)) for number in range(20)), (None, prose("no id", 40)), (20, prose("long", 1000))]
+CLEAN = [*((number, prose(number, 60)) for number in range(20)), (None, prose("no id", 40))]
+CLEAN.append((20, prose("long", 40_000)))
 REMOVED = {
     "language_id": [(30, None), (31, ""), (32, "12345 !!!"), (None, None)],
     "exact_dedup": [(40, prose(1, 60).replace(" ", "\n")), (2, prose(2, 60)), (None, prose(3, 60))],
@@ -44,8 +47,11 @@ def test_each_stage_removes_its_own_rows(spark, folder):
 
 
 def test_a_run_packs_exactly_the_clean_documents(spark, folder):
-    firsts = corpus_pipeline.run(spark, folder).where("start = 0")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    firsts = corpus_pipeline.run(spark, folder, languages=["aa"]).where("start = 0")
     assert tuples(firsts, "doc_id") == in_order((doc_id,) for doc_id, _ in CLEAN)
+    assert {path.name.partition("-")[0] for path in set(shared.iterdir()) - before} & set(REMOVED) == {"decontamination"}
 
 
 def test_no_rows(spark, out_dir):
