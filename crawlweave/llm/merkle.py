@@ -109,9 +109,10 @@ class MerkleManifest:
         """Add leaf, subroot, root and proof to requests that name distinct leaves by tree, size and rank."""
         lower, upper = self._forests(self._head)
         root = f"string({sql.literal(self.root)})"
-        start = f"{root} AS digest", f"cast(array() AS {PATH_TYPE}) AS path"
+        # As a plain constant, the root would turn the join with its page into a nested loop.
+        start = sql.once("digest", root), *sql.named(path=f"cast(array() AS {PATH_TYPE})")
         trees = requests.selectExpr("0L AS tree", f"{self._head['groups']}L AS size", "tree AS rank").distinct()
-        reached = upper.descend(trees, lambda top: top.selectExpr("*", *start))
+        reached = upper.descend(trees, lambda top: top.select("*", *start))
         subroots = materialize(reached.selectExpr("rank AS tree", "digest", "path"), "subroots")
         with_subroots = requests.join(subroots.selectExpr("tree", "digest AS subroot"), "tree")
         return lower.descend(with_subroots, lambda tops: tops.join(subroots, "tree")).selectExpr(

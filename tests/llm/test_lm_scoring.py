@@ -131,7 +131,8 @@ def test_scores_do_not_depend_on_where_the_head_ends(spark):
 
 def test_the_model_does_not_depend_on_the_partitions_or_order_of_its_rows(spark):
     docs = table(spark, [(seed, prose(seed, 100)) for seed in range(400)] + odd_documents())
-    few, many = (MaskedModel.train(rows, shard_tokens=8000) for rows in (docs.repartition(4), docs.repartition(64, "text")))
+    few = MaskedModel.train(docs.repartition(4), shard_tokens=8000)
+    many = MaskedModel.train(docs.repartition(64, "text"), shard_tokens=8000)
     assert np.array_equal(few.weights, many.weights)
     assert np.array_equal(scores(few, prose("unseen", 300)), scores(many, prose("unseen", 300)))
 

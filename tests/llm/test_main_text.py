@@ -126,7 +126,7 @@ def _sites() -> list[tuple]:
 
 def test_ordinary_layouts_keep_their_whole_article_and_nothing_else(spark):
     markup, text = article("copied")
-    copies = [(-number, "//copies.example/", f"<article>{markup}<p>{number}", f"{text}\n{number}") for number in range(12)]
+    copies = [(-copy, "//copies.example/", f"<article>{markup}<p>{copy}", f"{text}\n{copy}") for copy in range(12)]
     assert_extracts(spark, _sites() + copies)
 
 

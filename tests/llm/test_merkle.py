@@ -1,10 +1,12 @@
 """The manifest against trees built level by level in plain Python."""
 
 import hashlib
+import re
 from itertools import groupby
 
 import pytest
 
+from crawlweave.llm import merkle
 from crawlweave.llm.merkle import MerkleManifest, Scheme
 from tests.llm.corpus import LIKE_A_CLUSTER, in_order, odd_documents, table, tuples
 from tests.support import session_settings
@@ -79,6 +81,12 @@ def test_every_leaf_has_its_proof(manifest):
     assert _listed(manifest.proofs()) == in_order(plain_proofs(_documents()))
 
 
+def test_a_descent_joins_only_on_keys(manifest, monkeypatch, capsys):
+    monkeypatch.setattr(merkle, "materialize", lambda rows, _: rows)
+    manifest.proofs().explain()
+    assert not re.search("NestedLoop|Cartesian", capsys.readouterr().out)
+
+
 def test_a_wider_tree(spark, tmp_path):
     scheme = Scheme(fan_out=3, page_levels=3)
     wide = MerkleManifest(spark, str(tmp_path)).write(table(spark, _documents(), COLUMNS), scheme)

@@ -51,7 +51,8 @@ def test_a_run_packs_exactly_the_clean_documents(spark, folder):
     before = set(shared.iterdir())
     firsts = corpus_pipeline.run(spark, folder, languages=["aa"]).where("start = 0")
     assert tuples(firsts, "doc_id") == in_order((doc_id,) for doc_id, _ in CLEAN)
-    assert {path.name.partition("-")[0] for path in set(shared.iterdir()) - before} & set(REMOVED) == {"decontamination"}
+    left = {path.name.partition("-")[0] for path in set(shared.iterdir()) - before}
+    assert left & set(REMOVED) == {"decontamination"}
 
 
 def test_no_rows(spark, out_dir):

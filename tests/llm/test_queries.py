@@ -48,6 +48,7 @@ def test_the_text_of_a_sample_page_is_its_article(spark):
     "query, source, key",
     [
         (queries.archive_pages, "pages", "page_id"),
+        (queries.find_near_copies, "documents", "doc_id"),
         (queries.score_documents, "documents", "doc_id"),
         (queries.pack_training_sequences, "documents", "doc_id"),
         (queries.write_token_shards, "documents", "doc_id"),
