@@ -53,13 +53,18 @@ def verbatim(text: str) -> str:
     return f"cast(binary(concat('{VERBATIM_MARK}', {text})) AS variant)"
 
 
+def has_verbatim(serialised: str) -> str:
+    """Whether a serialised array or object has a verbatim value in it."""
+    return f"contains({serialised}, {_SERIALISED_MARK})"
+
+
 def as_written(serialised: str) -> str:
     """Text made from JSON values, with the source text in place of every verbatim one."""
     source = """string(unbase64(substring_index(piece, '"', 1)))"""
     restored = f"""if(number = 0, piece, concat({source}, substring(piece, instr(piece, '"') + 1)))"""
     pieces = f"transform(split(written, {_SERIALISED_MARK}), (piece, number) -> {restored})"
     lone = f"replace(written, '{VERBATIM_MARK}')"
-    return sql.let("written", serialised, f"if(contains(written, {_SERIALISED_MARK}), concat_ws('', {pieces}), {lone})")
+    return sql.let("written", serialised, f"if({has_verbatim('written')}, concat_ws('', {pieces}), {lone})")
 
 
 def writes_json(expression: str) -> bool:

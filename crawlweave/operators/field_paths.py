@@ -20,9 +20,9 @@ _PATH = ["platform", "field_path"]
 _NODE = ("field_path", "value", "members")
 _EXTREMES = {"first_day": "min", "last_day": "max", "first_row": "min", "last_row": "max"}
 
-# In valid JSON: all the structure, keys, nulls and empty texts up to the next filled scalar, and then that scalar.
+# In compact JSON: all the structure, keys, nulls and empty texts up to the next filled scalar, and then that scalar.
 _TEXT = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_A_FILLED_SCALAR = rf"""\G((?:[\[\]{{}},\s]|{_TEXT}\s*+:|null|"")*+)(?:{_TEXT}|[^\]}},]++)"""
+_UP_TO_A_FILLED_SCALAR = rf"""\G((?:[\[\]{{}},]|{_TEXT}:|null|"")*+)(?:{_TEXT}|[^\]}},]++)"""
 
 _IS_FILLED = (
     f"CASE coalesce(string(value), '') WHEN '' THEN false WHEN '[]' THEN {json_values.is_text('value')} ELSE true END"
@@ -44,20 +44,27 @@ def _shapes(records: DataFrame) -> DataFrame:
 
     With a dot or bracket in a top-level key, two members may spell one path, so such a ``post`` is counted apart.
     """
-    opened = with_parsed(records, "parsed", "payload").select("*", sql.once("members", json_values.entries("parsed")))
+    opened = with_parsed(records, "members", "payload", "map<string, variant>")
+    # Of a repeated key, the last value counts.
+    is_last = "NOT array_contains(slice(map_keys(members), place + 2, size(members)), entry.key)"
+    entries = sql.first_match(
+        [("size(array_distinct(map_keys(members))) = size(members)", "map_entries(members)")],
+        f"filter(map_entries(members), (entry, place) -> {is_last})",
+    )
     posts = opened.where("members IS NOT NULL").selectExpr(
         "platform",
         "row_id",
         "to_date(crawl_date) AS day",
         f"if(array_join(map_keys(members), '') RLIKE {sql.literal(r'[.\[]')}, row_id, NULL) AS post",
-        "array_append(map_entries(members), NULL) AS members",
+        f"array_append({entries}, NULL) AS members",
     )
     skeleton = f"regexp_replace(written, {sql.literal(_UP_TO_A_FILLED_SCALAR)}, '$1 0')"
+    skeleton = f"if({json_values.has_verbatim('written')}, written, {skeleton})"
     is_nested = f"left(written, 1) IN ('[', '{{') AND NOT {json_values.is_text('member')}"
     shape = sql.first_match([(is_nested, skeleton), ("written <> ''", "'0'")], "'null'")
     members = posts.selectExpr("*", "inline_outer(members) AS (key, member)").drop("members")
     return (
-        members.select("*", sql.once("written", json_values.json_to_string("member")))
+        members.select("*", sql.once("written", "string(member)"))
         .groupBy("platform", "post", "key", *sql.named(shape=shape))
         .agg(
             *sql.named(posts="count(*)", first_day="min(day)", last_day="max(day)"),
@@ -113,7 +120,7 @@ def profile_paths(records: DataFrame) -> DataFrame:
     A path has present_posts, filled_posts, first_day, last_day, and the first_row and last_row that fill
     it. platform_posts, platform_first_day and platform_last_day describe its platform.
     """
-    roots = with_parsed(_shapes(records), "parsed", "shape").selectExpr(
+    roots = with_parsed(_shapes(records), "parsed", json_values.as_written("shape")).selectExpr(
         "platform",
         "posts",
         *_EXTREMES,
