@@ -27,7 +27,7 @@ class Tried[T](NamedTuple):
 
 @dataclass(frozen=True)
 class Retry:
-    """How often a step is tried. The pause after the first failure is in seconds, and doubles after each further one."""
+    """How often a step is tried. The first pause is in seconds, and each further one is twice as long."""
 
     attempts: int = 3
     first_pause: float = 1.0

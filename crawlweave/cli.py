@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from crawlweave.catalog import JOBS
 from crawlweave.mapping.config import UnknownMapping
 from crawlweave.operators.small_tables import TooManyRows
+from crawlweave.plans.archiving import IncompleteArchive
 from crawlweave.plans.backup import restore_tables
 from crawlweave.session import build_session
 from crawlweave.views import run_sql
@@ -78,5 +79,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(save)
         else:
             result.show(show, truncate=40)
-    except (AnalysisException, FileNotFoundError, TooManyRows, UnknownMapping) as problem:
+    except (AnalysisException, FileNotFoundError, IncompleteArchive, TooManyRows, UnknownMapping) as problem:
         sys.exit(f"crawlweave {command}: {str(problem).strip().splitlines()[0]}")

@@ -31,7 +31,7 @@ class Fields:
         return expression
 
     def elements(self, name: str) -> str:
-        """The elements of the JSON array whose text a field holds, from the column ``parsed_column`` if there is one."""
+        """The elements of the JSON array whose text a field holds, from its ``parsed_column`` if there is one."""
         if parsed_column(name) in self:
             return self[parsed_column(name)]
         return self.shared(json_values.parse(self[name], "array<variant>"))

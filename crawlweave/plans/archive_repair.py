@@ -108,7 +108,8 @@ def repair_archive(
             wanted = scratch.stage(posts.join(damaged, _GROUP, "left_semi").select(*dated.columns), "wanted")
             records = routed_records(spark, data_dir).join(wanted, "row_id", "left_semi")
             fresh = _fresh_lines(PostMapper.load(spark, data_dir, run_time, score_text=True), records, scratch)
-            lines, unlisted = union_all([fresh, _sound_lines(archive, spoiled, damaged)]), landed.without_archived(wanted)
+            lines = union_all([fresh, _sound_lines(archive, spoiled, damaged)])
+            unlisted = landed.without_archived(wanted)
 
             def write(share: str) -> None:
                 landed.contents.append(unlisted.where(share), name := new_load("repair"))

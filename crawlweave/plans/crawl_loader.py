@@ -101,11 +101,11 @@ class CrawlLoader:
             writer = CrawlWriter(self.warehouse, self.mapper, scratch, name, self.skip_stored_posts)
             self._map(writer, records, sizes, progress)
             counts = self._count(writer, records, earlier)
-            counts = _observe_by_platform(counts, with_media := Observation(), "if(media_count > 0, processed_posts, 0)")
+            counts = _observe_by_platform(counts, linked := Observation(), "if(media_count > 0, processed_posts, 0)")
             counts, _ = run_together(
                 self.spark, [partial(scratch.stage, counts, "counts"), partial(self._write, writer, progress)]
             )
-            taking_part = {ARCHIVE: sizes, TABLE: sizes, MEDIA: with_media.get}
+            taking_part = {ARCHIVE: sizes, TABLE: sizes, MEDIA: linked.get}
             counted = deliveries.join(counts.drop("platform"), "delivery_id", "left")
             outcomes = progress.outcomes(counted, taking_part, time.monotonic() - started)
             self.journal.record(name, outcomes, is_done=not progress.has_failures(filter(sizes.get, sizes)))
@@ -186,7 +186,7 @@ class CrawlLoader:
         )
 
     def _mark_redeliveries(self, deliveries: DataFrame) -> DataFrame:
-        """A file belongs to its first delivery, whose failed steps are made up for; only one without posts is retried."""
+        """A file belongs to its first delivery, even if a step failed. Only one without posts is read again."""
         files = deliveries.where("verdict = 'accepted'").groupBy(*LOAD_KEY)
         firsts = files.agg(*sql.named(delivery_id="min(delivery_id)"))
         if self.journal.has_entries():

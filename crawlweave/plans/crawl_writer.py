@@ -76,7 +76,8 @@ class CrawlWriter:
             return union_all(archive.archive_lines(rows, platform, "upload_date") for platform, rows in posts.items())
 
         def groups(missing: list[str]) -> DataFrame:
-            placed = self.facts(missing).select("crawl_id", "platform", *sql.named(archive.folder_levels("upload_date")))
+            levels = sql.named(archive.folder_levels("upload_date"))
+            placed = self.facts(missing).select("crawl_id", "platform", *levels)
             return archive.with_files(archive.manifest(placed), written.files(self._loads(written)))
 
         written = self._warehouse.archive()
@@ -98,8 +99,10 @@ class CrawlWriter:
         run_time, batch = self._mapper.run_time, ["delivery_id", *CRAWL_CONTEXT]
 
         def requests(missing: list[str]) -> DataFrame:
-            parts = self._scratch.stage(media_requests.split_into_parts(self.facts(missing), "position", batch), "parts")
-            return media_requests.batch_messages(media_requests.batch_summaries(parts, run_time, batch), parts, run_time)
+            parts = media_requests.split_into_parts(self.facts(missing), "position", batch)
+            parts = self._scratch.stage(parts, "parts")
+            summaries = media_requests.batch_summaries(parts, run_time, batch)
+            return media_requests.batch_messages(summaries, parts, run_time)
 
         def items(missing: list[str]) -> DataFrame:
             return tracking.detected_items(self.facts(missing), run_time)

@@ -147,7 +147,8 @@ def load_crawls_all_or_nothing(
         )
         loaded = posts.join(results.where("table_error IS NOT NULL"), "crawl_id", "left_anti")
         requested = retry.run(partial(handover.publish_batches, warehouse, loaded, run_time))
-    results = results.selectExpr("*", f"string(if(media_count > 0, {sql.literal(requested.error)}, NULL)) AS media_error")
+    media_error = f"string(if(media_count > 0, {sql.literal(requested.error)}, NULL))"
+    results = results.select("*", *sql.named(media_error=media_error))
     _record(warehouse, results, run_time, time.monotonic() - started)
 
     origins = crawls.selectExpr("crawl_id", "0L AS raw_row_id")

@@ -4,6 +4,7 @@ import io
 import re
 import sys
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -87,6 +88,7 @@ _LOCAL_START_SETTINGS = {
 _SOURCE_BYTES_PER_FILE = 16 << 20
 
 _CONFIGURED_SESSIONS, _SUPPLIED_CONTEXTS = weakref.WeakSet(), weakref.WeakSet()
+_SHIPPING = threading.Lock()
 
 
 def _is_local(master: str) -> bool:
@@ -148,15 +150,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed, by way of the shared folder."""
     package = Path(__file__).parent
-    if spark.sparkContext in _SUPPLIED_CONTEXTS or not package.is_dir():
-        return
-    with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder, name = Folder(spark, scratch_path(spark, "library")), f"{package.name}-tasks.zip"
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/{name}")
-    _SUPPLIED_CONTEXTS.add(spark.sparkContext)
+    with _SHIPPING:
+        if spark.sparkContext in _SUPPLIED_CONTEXTS or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        folder, name = Folder(spark, scratch_path(spark, "library")), f"{package.name}-tasks.zip"
+        folder.write_bytes(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+        _SUPPLIED_CONTEXTS.add(spark.sparkContext)
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.attempts import ONCE, Retry
 from crawlweave.functions import sql
-from crawlweave.sinks.archive import PLACE, folder_levels, manifest, with_files
+from crawlweave.sinks.archive import LEVELS, PLACE, folder_levels, manifest, with_files
 from crawlweave.sinks.table import new_load
 from crawlweave.sinks.warehouse import Warehouse
 
@@ -82,8 +82,11 @@ class LandedArchive:
         self._list_new_loads()
         if not failures and not any(load.kind != "append" for load in self.manifest.loads()):
             return None
-        outcome = sql.named(files="cast(array() AS array<string>)", error_message=error_among(failures), success="false")
-        failed = manifest(placed).select("*", *outcome).where("error_message IS NOT NULL")
+        outcome = {"files": "array()::array<string>", "error_message": error_among(failures), "success": "false"}
+        failed = manifest(placed).select("*", *sql.named(outcome)).where("error_message IS NOT NULL")
+        # A group that a repair could not mend has no posts here, and stays failed.
+        untouched = self.manifest.known(failed, "NOT success").join(placed, ["crawl_id", *LEVELS], "left_anti")
+        failed = failed.unionByName(untouched)
         self.manifest.replace_partitions(failed, emptied=["false"])
         return self.manifest.read("NOT success") if failures else None
 

@@ -62,10 +62,11 @@ def test_posts_have_the_same_outline_on_the_jvm_and_in_python(spark, tmp_path):
     ]
     expected = [(None, 0), ("b", 3), ("a", 2), ("p", 3), (None, 2), ("half ? whole 😀", 5)]
     rejected = [post.replace("{", '{"digits": ' + "7" * 5000 + ",", 1).replace(",}", "}") for post in posts]
-    texts = [*posts, *rejected]
-    files = [{"gcs_path": f"{number:02d}", "written_at": ago(), "content": f"[{text}]"} for number, text in enumerate(texts)]
+    texts = enumerate([*posts, *rejected])
+    files = [{"gcs_path": f"{number:02d}", "written_at": ago(), "content": f"[{text}]"} for number, text in texts]
     found = intake.unpack_raw_files(spark, write_tables(tmp_path, raw_files=files)).orderBy("gcs_path")
-    assert [(row.post_ref, row.key_count) for row in found.collect()] == expected + [(ref, n + 1) for ref, n in expected]
+    expected += [(post_ref, key_count + 1) for post_ref, key_count in expected]
+    assert [(row.post_ref, row.key_count) for row in found.collect()] == expected
 
 
 def test_a_large_file_is_mapped_by_several_tasks_and_loses_no_oversized_post(spark, tmp_path, out_dir, monkeypatch):

@@ -50,7 +50,8 @@ def test_a_second_run_parses_only_new_files_and_comes_to_the_rows_of_a_fresh_one
     # Parsing this deliberately cut-off payload calls Python, by which the test notices a second parse.
     cut_off = {"row_id": 0, "crawl_id": "a", "payload": "{"}
     landed = [cut_off, _record(1, "a", 2), _record(2, "b", 0), _record(3, "c")]
-    data_dir, out_dir = write_tables(tmp_path / "in", crawls=list(map(_crawl, "abc")), raw_posts=landed), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "in", crawls=list(map(_crawl, "abc")), raw_posts=landed)
+    out_dir = tmp_path / "out"
     first = rows_of(JOBS[job](spark, data_dir, str(out_dir)))
     add_file(data_dir, "raw_posts", [_record(4, "a"), _record(5, "b", 3), _record(6, "c", 0)])
     with monkeypatch.context() as patch:

@@ -95,7 +95,8 @@ def test_an_outage_of_one_table(spark, announced, out_dir):
         ("table_load", True): 1,
         ("media_batch", True): 1,
     }
-    assert [row.crawl_id for row in operations.unrecovered_crawl_failures(spark, out_dir).collect()] == ["crawl of blank"]
+    unrecovered = operations.unrecovered_crawl_failures(spark, out_dir).collect()
+    assert [row.crawl_id for row in unrecovered] == ["crawl of blank"]
     assert Counter(message["attributes"]["event_type"] for message in published(out_dir, "lifecycle")) == {
         "data-processing-completed": 3,
         "table-insertion-completed": 3,
@@ -132,7 +133,8 @@ def test_a_platform_without_a_mapping_fails_alone_and_a_stop_loses_no_log_row(sp
 
 def test_a_stream_outlives_a_broken_table_and_makes_up_for_it_at_its_next_start(spark, announced, out_dir):
     def loaded() -> list[str]:
-        return sorted(row.gcs_path for row in jobs.stream_ingest_crawls(spark, announced, out_dir, retry_pause=0).collect())
+        posts = jobs.stream_ingest_crawls(spark, announced, out_dir, retry_pause=0)
+        return sorted(row.gcs_path for row in posts.collect())
 
     obstacle = _block(out_dir, "facebook_posts")
     assert loaded() == ["clips", "clips", "words"]
