@@ -1,7 +1,7 @@
-WITH copies AS (
-    SELECT media_url, processing_metadata.storage_path, processing_metadata.file_size
-    FROM media_tracking
-    WHERE status = 'completed' AND processing_metadata.storage_path <> ''
+WITH downloads AS (
+    SELECT media_url, last_status_update, unnest(processing_metadata) FROM media_tracking WHERE status = 'completed'
+), copies AS (
+    SELECT media_url, storage_path, file_size FROM downloads WHERE storage_path <> ''
     QUALIFY row_number() OVER (
         PARTITION BY media_url ORDER BY last_status_update DESC, storage_path, file_size DESC NULLS LAST
     ) = 1
