@@ -187,15 +187,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like ``materialize`` for the length of a block; the folder it made is removed afterwards."""
-    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, label))
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``scratch_path`` for the length of a block; what was written there is removed afterwards."""
+    folder = Folder(spark, scratch_path(spark, label))
     try:
-        yield _through_parquet(rows, folder.path, partition_by)
+        yield folder.path
     finally:
         folder.file_system.delete(folder.location(), True)
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block; the folder it made is removed afterwards."""
+    with scratch_folder(rows.sparkSession, label) as path:
+        yield _through_parquet(rows, path, partition_by)
+
+
 class Scratch(ExitStack):
     """Any number of ``staged`` tables, for the length of one block."""
 
