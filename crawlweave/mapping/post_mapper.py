@@ -10,7 +10,7 @@ from crawlweave.functions import json_values, metrics, payload, sql
 from crawlweave.mapping.config import Field, FieldMapping, MappingCatalog, read_mappings
 from crawlweave.mapping.mapper import map_posts
 from crawlweave.mapping.rules import Rules, standard_rules
-from crawlweave.operators.text_scores import scores_for_mapping
+from crawlweave.operators.text_scores import inline_lexicon, scores_for_mapping, with_scores_in_place
 from crawlweave.platforms import Platform, by_platform
 from crawlweave.session import Scratch, materialize
 from crawlweave.settings import CURRENT_SCHEMA_VERSION
@@ -20,6 +20,10 @@ from crawlweave.sources.lexicon import read_lexicon
 _TEXT_COMPUTATIONS = {"detect_language", "calculate_sentiment"}
 
 
+def _main_text(posts: DataFrame) -> str:
+    return metrics.main_text(metrics.Fields(posts.columns))
+
+
 @dataclass(frozen=True)
 class PostMapper:
     """Maps the posts of any supported platform under one schema version."""
@@ -29,7 +33,9 @@ class PostMapper:
     run_time: datetime
     version: str = CURRENT_SCHEMA_VERSION
     lexicon: DataFrame | None = None
+    lexicon_entry: str | None = None
     scratch: Scratch | None = None
+    stage_results: bool = False
 
     @classmethod
     def load(
@@ -42,14 +48,15 @@ class PostMapper:
     ) -> "PostMapper":
         """Read the configuration. With ``score_text``, language and sentiment use the lexicon table if there is one."""
         lexicon = read_lexicon(spark, data_dir) if score_text else None
-        return cls(read_mappings(spark, data_dir), standard_rules(run_time), run_time, version, lexicon)
+        entry = inline_lexicon(lexicon) if score_text else None
+        return cls(read_mappings(spark, data_dir), standard_rules(run_time), run_time, version, lexicon, entry)
 
     def with_rules(self, rules: Rules) -> "PostMapper":
         return replace(self, rules=rules)
 
-    def staging_in(self, scratch: Scratch) -> "PostMapper":
-        """A mapper whose results are cheap to read many times, for as long as the scratch space lasts."""
-        return replace(self, scratch=scratch)
+    def staging_in(self, scratch: Scratch, read_once: bool = False) -> "PostMapper":
+        """A mapper whose results last as long as the scratch space. Unless ``read_once``, they are cheap to reread."""
+        return replace(self, scratch=scratch, stage_results=not read_once)
 
     def mapping(self, platform: Platform) -> FieldMapping:
         return self.catalog.get(platform.name, self.version)
@@ -69,24 +76,30 @@ class PostMapper:
     ) -> DataFrame:
         """The fully mapped posts among the records that belong to this platform. Each payload is parsed once."""
         own, mapping = records.where(f"platform = '{platform.name}'"), self.mapping(platform)
-        if self._scores_text(mapping.computed):
-            return map_posts(own, mapping, self.rules, self.run_time, keep, extra, self._with_scores)
-        posts = map_posts(own, mapping, self.rules, self.run_time, keep, extra)
-        return self.scratch.stage(posts, "mapped") if self.scratch else posts
+        score = self._score_in_place if self._scores_text(mapping.computed) else None
+        if score and not self.lexicon_entry:
+            return map_posts(own, mapping, self.rules, self.run_time, keep, extra, self._score_by_join)
+        posts = map_posts(own, mapping, self.rules, self.run_time, keep, extra, score)
+        return self.scratch.stage(posts, "mapped") if self.stage_results else posts
+
+    def _score_in_place(self, posts: DataFrame) -> DataFrame:
+        return with_scores_in_place(posts, _main_text(posts), self.lexicon_entry)
 
-    def _with_scores(self, posts: DataFrame) -> DataFrame:
-        """Write the mapped posts, and score the text column of what was written."""
+    def _score_by_join(self, posts: DataFrame) -> DataFrame:
+        """For a large lexicon: write the mapped posts, and score the text column of what was written."""
         stage = self.scratch.stage if self.scratch else materialize
         rows = stage(posts.selectExpr("*", "monotonically_increasing_id() AS _serial"), "mapped")
-        texts = rows.selectExpr("_serial", f"{metrics.main_text(metrics.Fields(rows.columns))} AS post_text")
+        texts = rows.selectExpr("_serial", f"{_main_text(rows)} AS post_text")
         return rows.join(stage(scores_for_mapping(texts, self.lexicon), "text-scores"), "_serial", "left")
 
     def with_computed_fields(self, rows: DataFrame, platform: Platform) -> DataFrame:
         """A platform's stored rows with those computed fields added that they lack."""
         lacking = [field for field in self.mapping(platform).computed if field.target_field not in rows.columns]
         own = list(map(sql.identifier, rows.columns))
-        if self._scores_text(lacking):
-            texts = rows.selectExpr("row_id", f"{metrics.main_text(metrics.Fields(rows.columns))} AS post_text")
+        if self._scores_text(lacking) and self.lexicon_entry:
+            rows = self._score_in_place(rows)
+        elif self._scores_text(lacking):
+            texts = rows.selectExpr("row_id", f"{_main_text(rows)} AS post_text")
             rows = rows.join(scores_for_mapping(texts, self.lexicon), "row_id", "left")
         attached = metrics.parsed_column("attachments")
         post = metrics.Fields([*rows.columns, attached] if "attachments" in rows.columns else rows.columns)

@@ -1,4 +1,10 @@
-"""Language and sentiment from word lists of any size, by joining the posts' words with them."""
+"""Language and sentiment from word lists of any size.
+
+A small list goes into the plan as a hash table, so that each post is scored where it is, without a shuffle.
+A larger one is joined with the posts' words. Both ways give the same scores.
+"""
+
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +16,10 @@ from crawlweave.session import materialize
 # The columns from which a mapping's computed fields take their text scores.
 LANGUAGE, SENTIMENT = "_language", "_sentiment_score"
 
+# The largest lexicon that goes into a plan.
+MAX_INLINE_ROWS, MAX_INLINE_CHARS = 5_000, 1 << 20
+_BUCKETS = 512
+
 # Negations, intensifiers and softeners in English, German, Spanish and Vietnamese, and the factor
 # that each applies to the polarity of the word after it.
 DEFAULT_MODIFIERS = {
@@ -19,22 +29,51 @@ DEFAULT_MODIFIERS = {
 }
 
 
-def _clear_winner(counts: str) -> str:
-    """(language, stopword_hits) from an array of (hits, lang); a tie for the most hits is 'unknown'."""
+def _clear_winner(votes: str) -> str:
+    """(language, stopword_hits) from an array with a language for each hit; a tie for the most hits is 'unknown'."""
+    count = sql.struct(hits=f"size(filter({votes}, vote -> vote = candidate))", lang="candidate")
     best, second = (f"coalesce(get(ranked, {place}).hits, 0L)" for place in (0, 1))
     winner = sql.struct(language=f"if({best} > {second}, ranked[0].lang, 'unknown')", stopword_hits=best)
-    return sql.let("ranked", f"sort_array({counts}, false)", winner)
+    return sql.let("ranked", f"sort_array(transform(array_distinct({votes}), candidate -> {count}), false)", winner)
 
 
 def _other_columns(posts: DataFrame) -> list[str]:
     return [name for name in posts.columns if name != "post_text"]
 
 
-def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Replace ``post_text`` by language, stopword_hits, token_count, scored_tokens and sentiment_score.
+def inline_lexicon(lexicon: DataFrame) -> str | None:
+    """The expression that looks up a ``word``, or None if the lexicon is too large for a plan.
 
-    The other columns must identify the row. A word that several languages list has their mean polarity.
+    Spark searches a map entry by entry, so the words are dealt into many small maps by their hash.
     """
+    bucket = f"pmod(hash(word), {_BUCKETS})"
+    listed = lexicon.dropna(subset="word").selectExpr(bucket, "word", "if(is_stopword, lang, NULL)", "double(polarity)")
+    if len(rows := listed.take(MAX_INLINE_ROWS + 1)) > MAX_INLINE_ROWS:
+        return None
+    by_word, buckets = defaultdict(list), [{} for _ in range(_BUCKETS)]
+    for place, word, *facts in rows:
+        by_word[place, word].append(facts)
+    for (place, word), facts in by_word.items():
+        languages, polarities = ([value for value in column if value is not None] for column in zip(*facts))
+        mean = sum(polarities) / len(polarities) if polarities else None
+        buckets[place][word] = {"stopword_of": languages, "polarity": mean}
+    table = sql.constant(buckets, "array<map<string, struct<stopword_of: array<string>, polarity: double>>>")
+    return f"{table}[{bucket}][word]" if len(table) <= MAX_INLINE_CHARS else None
+
+
+def _scores_in_place(post_text: str, entry: str) -> str:
+    """A struct with the columns of ``_scores_by_join``, given the ``inline_lexicon``."""
+    scores = sql.struct(
+        winner=sql.let("votes", "flatten(array_compact(entries.stopword_of))", _clear_winner("votes")),
+        token_count="bigint(size(entries))",
+        scored_tokens="bigint(size(polarities))",
+        sentiment_score="aggregate(polarities, 0D, (total, one) -> total + one) / greatest(size(polarities), 1)",
+    )
+    scores = sql.let("polarities", "array_compact(entries.polarity)", scores)
+    return sql.let("entries", f"transform({text.tokens(post_text)}, word -> {entry})", scores)
+
+
+def _scores_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     keys = _other_columns(posts)
     entries = lexicon.groupBy("word").agg(
         *sql.named(stopword_of="collect_list(if(is_stopword, lang, NULL))", polarity="avg(polarity)")
@@ -45,17 +84,27 @@ def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         "scored_tokens": "count(polarity)",
         "sentiment_score": "coalesce(avg(polarity), 0D)",
     }
-    count = sql.struct(hits="size(filter(votes, vote -> vote = candidate))", lang="candidate")
-    winner = _clear_winner(f"transform(array_distinct(votes), candidate -> {count})")
     return (
         look_up(words, entries, ["word"], "left")
         .groupBy(*keys)
         .agg(*sql.named(totals, votes="flatten(collect_list(stopword_of))"))
-        .selectExpr(*keys, f"{winner} AS winner", *totals)
-        .select(*keys, "winner.*", *totals)
+        .selectExpr(*keys, f"{_clear_winner('votes')} AS winner", *totals)
     )
 
 
+def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Replace ``post_text`` by language, stopword_hits, token_count, scored_tokens and sentiment_score.
+
+    The other columns must identify the row. A word that several languages list has their mean polarity.
+    """
+    keys = _other_columns(posts)
+    if entry := inline_lexicon(lexicon):
+        scored = posts.select(*keys, sql.once("_own", _scores_in_place("post_text", entry))).select(*keys, "_own.*")
+    else:
+        scored = _scores_by_join(posts, lexicon)
+    return scored.select(*keys, "winner.*", "token_count", "scored_tokens", "sentiment_score")
+
+
 def detect_languages(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_texts(posts, lexicon).drop("scored_tokens", "sentiment_score")
 
@@ -65,9 +114,15 @@ def score_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def scores_for_mapping(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Replace ``post_text`` by ``LANGUAGE`` and ``SENTIMENT``."""
-    scores = sql.named({LANGUAGE: "language", SENTIMENT: "sentiment_score"})
-    return score_texts(posts, lexicon).select(*_other_columns(posts), *scores)
+    """Replace ``post_text`` by ``LANGUAGE`` and ``SENTIMENT``, through a join with a lexicon of any size."""
+    scores = sql.named({LANGUAGE: "winner.language", SENTIMENT: "sentiment_score"})
+    return _scores_by_join(posts, lexicon).select(*_other_columns(posts), *scores)
+
+
+def with_scores_in_place(posts: DataFrame, post_text: str, entry: str) -> DataFrame:
+    """Add ``LANGUAGE`` and ``SENTIMENT`` of a text expression, given the ``inline_lexicon``."""
+    scores = f"_own.winner.language AS {LANGUAGE}", f"_own.sentiment_score AS {SENTIMENT}"
+    return posts.selectExpr("*", f"{_scores_in_place(post_text, entry)} AS _own").selectExpr("* EXCEPT (_own)", *scores)
 
 
 def learn_polarities(

@@ -81,7 +81,7 @@ def append_new_posts(
         def append(platform: Platform) -> DataFrame:
             table = tables[platform.name]
             origin = {"row_id": f"row_id + {table.next_row_id()}", "raw_row_id": "row_id", "raw_post_id": "post_id"}
-            table.append(mapper.staging_in(scratch).map(unseen, platform, extra=origin), name)
+            table.append(mapper.staging_in(scratch, read_once=True).map(unseen, platform, extra=origin), name)
             return table.read_load(name).selectExpr(
                 "raw_row_id AS row_id", "platform", "crawl_id", "raw_post_id AS post_id"
             )

@@ -4,11 +4,12 @@ import random
 
 import pytest
 
-from crawlweave.operators import classifier
+from crawlweave.catalog import JOBS
+from crawlweave.operators import classifier, text_scores
 from crawlweave.operators.text_scores import learn_polarities, sentiment_in_context
 from crawlweave.plans.mapped_posts import map_facebook_posts
 from crawlweave.sources.lexicon import read_modifiers
-from tests.support import frame, rows_of, write_tables
+from tests.support import assert_same_rows, frame, plan_metrics, rows_of, write_tables
 
 
 def _lexicon(polarities: dict[str, float]) -> list[dict]:
@@ -61,6 +62,47 @@ def test_a_mapping_takes_a_lexicon_of_any_size(spark, tmp_path):
     assert [row["sentiment_score"] for row in rows_of(map_facebook_posts(spark, data_dir))] == [0.25]
 
 
+@pytest.mark.parametrize("limit", ["MAX_INLINE_ROWS", "MAX_INLINE_CHARS"])
+def test_a_small_lexicon_needs_no_shuffle_and_scores_like_a_joined_one(spark, monkeypatch, limit):
+    entries = [
+        ("the", "en", True, None),
+        ("die", "de", True, None),
+        ("die", "en", False, -0.75),
+        ("süß", "de", False, 0.5),
+        ("süß", "es", None, 1.0),
+        ("nowhere", None, True, None),
+        ("it's ${x} \\", "en", True, 1.0),
+        (None, "en", True, 1.0),
+    ]
+    lexicon = frame(spark, [dict(zip(("word", "lang", "is_stopword", "polarity"), entry)) for entry in entries])
+    texts = [None, "", "?!", "The the die", "the die", "SÜß, nowhere else", "die " * 20_000]
+    posts = frame(spark, [{"key": key, "entries": 0, "post_text": text} for key, text in enumerate(texts)])
+    in_place = text_scores.score_texts(posts, lexicon)
+    monkeypatch.setattr(text_scores, limit, 3)
+    joined = text_scores.score_texts(posts, lexicon)
+    assert not plan_metrics(in_place, "shuffleRecordsWritten") and plan_metrics(joined, "shuffleRecordsWritten")
+    assert in_place.dtypes == joined.dtypes
+    assert_same_rows(in_place, rows_of(joined))
+    assert [row[2:] for row in sorted(in_place.collect())[2:6]] == [
+        ("unknown", 0, 0, 0, 0.0),
+        ("en", 2, 3, 1, -0.75),
+        ("unknown", 1, 2, 1, -0.75),
+        ("unknown", 0, 3, 1, 0.75),
+    ]
+
+
+@pytest.mark.parametrize("job", ["map_facebook_posts", "migrate_stored_tables"])
+def test_posts_get_the_same_fields_from_a_joined_lexicon(spark, data_dir, monkeypatch, job):
+    in_place = rows_of(JOBS[job](spark, data_dir))
+    monkeypatch.setattr(text_scores, "MAX_INLINE_ROWS", 0)
+    assert_same_rows(JOBS[job](spark, data_dir), in_place)
+
+
+def test_mapped_posts_are_scored_without_being_written_or_shuffled(spark, data_dir):
+    posts = map_facebook_posts(spark, data_dir)
+    assert all(data_dir in file for file in posts.inputFiles()) and not plan_metrics(posts, "shuffleRecordsWritten")
+
+
 def test_a_classifier_takes_any_number_of_labels(spark):
     examples = frame(spark, [{"label": str(number), "post_text": f"any {_word(number)}"} for number in range(1001)])
     model = classifier.train(examples, classifier.TrainingOptions(smoothing=1.0))
