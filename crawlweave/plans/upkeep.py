@@ -15,11 +15,11 @@ from crawlweave.operators.grouping import latest_per_key, union_all
 from crawlweave.operators.joins import look_up
 from crawlweave.operators.ordering import running_maxima, running_total, with_previous
 from crawlweave.operators.per_platform import for_each_platform
-from crawlweave.operators.small_tables import constant_rows
+from crawlweave.operators.small_tables import collect_at_most, constant_rows
 from crawlweave.platforms import PLATFORMS, Platform
 from crawlweave.session import materialize, staged
 from crawlweave.settings import CURRENT_SCHEMA_VERSION, DEFAULT_RUN_TIME, PROCESSING_VERSION, in_utc
-from crawlweave.sinks.table import DAY, Layout, Table
+from crawlweave.sinks.table import DAY, Layout, Table, partition_name
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources.stored_posts import NEWEST_LAST, common_columns, stored_rows
 from crawlweave.sources.tables import original_of, read_whole_table
@@ -27,6 +27,9 @@ from crawlweave.sources.tables import original_of, read_whole_table
 # Columns of the older layout that the mapping knows under another name.
 RENAMED_COLUMNS = {"is_sponsored": "contains_sponsored"}
 
+# More days than the years 1 to 9999 have.
+_MAX_DAYS = 4_000_000
+
 _ACCOUNT = ["platform", "account_id"]
 _ACCOUNT_STATE = ("account_name", "verified", "followers")
 
@@ -50,17 +53,35 @@ def _purge_actions(rows: DataFrame, platform: Platform, is_expired: str) -> Data
     )
 
 
+def _without(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    # Structs match even where the crawl id is null.
+    row = sql.struct("crawl_id", "row_id")
+    kept = rows.join(removed.selectExpr(f"{row} AS _removed"), F.expr(f"{row} = _removed"), "left_anti")
+    return kept.selectExpr(*map(sql.identifier, rows.columns))
+
+
+def _untidy_days(table: Table, removed: DataFrame) -> list[str]:
+    """The days that lose a row, lie in several loads, or give or take a row that is not under its grouped_date."""
+    folder, own = partition_name(DAY), partition_name("grouped_date")
+    places = table.read_with_folders().groupBy(*sql.named(folder=folder, own=own))
+    untidy = places.agg(*sql.named(scattered="min(load) < max(load)")).where("scattered OR folder <> own")
+    days = untidy.selectExpr("explode(array(folder, own))").union(removed.selectExpr(own)).distinct()
+    return [day for (day,) in collect_at_most(days, _MAX_DAYS, "the list of days")]
+
+
 def purge_stored_tables(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     retention_days: int | None = 365,
+    max_loads: int = 256,
 ) -> DataFrame:
     """Rid working copies of the platform tables of test crawls, expired rows and doubled loads; list each row's fate.
 
-    What stays is written as one load with few files a day, which supersedes all earlier ones at once.
-    Without ``retention_days`` nothing expires. ``purge_log`` has the rows removed per table and reason,
+    Only the days that lose a row or lie in several loads are rewritten, as one load with few files a day, which
+    supersedes them at once. A table of more than ``max_loads`` loads is rewritten whole, so that it stays quick to
+    list. Without ``retention_days`` nothing expires. ``purge_log`` has the rows removed per table and reason,
     and the ``superseded_folders`` of that table, which stay on disk until their owner removes them.
     """
     warehouse = Warehouse(spark, out_dir)
@@ -73,16 +94,16 @@ def purge_stored_tables(
         rows = table.read() if original is None else table.joined_with(original)
         actions = materialize(_purge_actions(rows, platform, f"grouped_date < {sql.literal(first_day)}"), "actions")
         removed = actions.where("action <> 'kept'")
-        if original is not None or len(table.live_loads()) > 1 or not removed.isEmpty():
-            # Structs match even where the crawl id is null.
-            row = sql.struct("crawl_id", "row_id")
-            kept = rows.join(removed.selectExpr(f"{row} AS _removed"), F.expr(f"{row} = _removed"), "left_anti")
-            table.replace(kept.selectExpr(*map(sql.identifier, rows.columns)), has_original=original is not None)
+        if original is not None or len(table.live_loads()) > max_loads or DAY not in table.describe()[1].partition_by:
+            table.replace(_without(rows, removed), has_original=original is not None or table.has_original())
+        elif days := _untidy_days(table, removed):
+            table.replace_partitions(_without(table.read(sql.is_in(partition_name(DAY), days)), removed), days)
         return actions
 
     actions = union_all(for_each_platform(spark, purge))
     removals = actions.where("action <> 'kept'").groupBy("platform", *sql.named(reason="action"))
-    folders = {platform.name: warehouse.table(platform.table).superseded_folders() for platform in PLATFORMS}
+    tables = {platform.name: warehouse.table(platform.table) for platform in PLATFORMS}
+    folders = {name: table.superseded_folders() + table.superseded_partitions() for name, table in tables.items()}
     counted = removals.agg(*sql.named(removed_rows="count(*)", purged_at=sql.literal(run_time)))
     superseded = f"{sql.constant(folders, 'map<string, array<string>>')}[platform] AS superseded_folders"
     warehouse.table("purge_log").append(counted.selectExpr("*", superseded))

@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 # The folder column of tables that are partitioned by day.
 DAY = "partition_day"
 
+# What Spark calls the folder of a partition whose value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _DESCRIPTION = "_table.json"
 _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch)\.(.+)")
 
@@ -100,6 +103,11 @@ def made_by(job: str) -> str:
     return f"load LIKE '%.append.{job}-%'"
 
 
+def partition_name(value: str) -> str:
+    """A date or number as the folder of its partition has it."""
+    return f"nvl(string({value}), '{NULL_PARTITION}')"
+
+
 def _widen(schema: StructType, rows: DataFrame) -> tuple[StructType, DataFrame]:
     """The table's schema with the rows' new columns added, and the rows with its types for the shared ones."""
     types = dict(rows.dtypes)
@@ -133,6 +141,19 @@ class Table:
         live = set(self.live_loads())
         return [f"{self.folder.path}/{load.folder}" for load in self.loads() if load not in live]
 
+    def superseded_partitions(self) -> list[str]:
+        """The folders within live loads that a later load has replaced, for their owner to remove."""
+        live = self.live_loads()
+        patches = self._notes(live[-1])["patches"] if live else {}
+        latest = max(patches.values(), default="")
+        return [
+            f"{self.folder.path}/{load.folder}/{child}"
+            for load in live
+            if load.label < latest
+            for child in Folder(self.spark, f"{self.folder.path}/{load.folder}").names()
+            if load.label < patches.get(child.partition("=")[2], "")
+        ]
+
     def confirmed_by(self, other: "Table") -> str:
         """The condition on partitions that picks the loads whose names the other table has too.
 
@@ -194,6 +215,10 @@ class Table:
         """
         return self._read(self.live_loads(), partitions)
 
+    def read_with_folders(self) -> DataFrame:
+        """The table's rows with where each lies: its ``load`` and the layout's folder columns."""
+        return self._read(self.live_loads(), with_folders=True)
+
     def read_load(self, name: str) -> DataFrame:
         """The rows of one load, with the columns that the table had by then."""
         return self._read([load for load in self.loads() if load.name == name])
@@ -277,7 +302,7 @@ class Table:
             raise
         return seen["row_count"]
 
-    def _read(self, loads: list[Load], partitions: str = "true") -> DataFrame:
+    def _read(self, loads: list[Load], partitions: str = "true", with_folders: bool = False) -> DataFrame:
         if not loads:
             raise FileNotFoundError(f"{self.folder.path} has no such load")
         columns, layout = self.describe(loads[-1])
@@ -292,5 +317,6 @@ class Table:
             rows = self.spark.range(0).select(F.inline(F.array().cast(ArrayType(schema))))
         if patches := self._notes(loads[-1])["patches"]:
             (column,) = layout.partition_by
-            rows = rows.where(f"load >= nvl({sql.constant(patches, 'map<string, string>')}[string({column})], load)")
-        return rows.where(partitions).selectExpr(*map(sql.identifier, columns.names))
+            patched_by = f"{sql.constant(patches, 'map<string, string>')}[{partition_name(column)}]"
+            rows = rows.where(f"load >= nvl({patched_by}, load)")
+        return rows.where(partitions).selectExpr(*map(sql.identifier, (schema if with_folders else columns).names))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import date, datetime, timezone
 
 import pytest
 import regex
@@ -9,7 +10,7 @@ import regex
 from crawlweave.plans import handover, strict_loading, upkeep
 from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.archive import Archive
-from crawlweave.sinks.table import Table
+from crawlweave.sinks.table import NULL_PARTITION, Layout, Table
 from crawlweave.sinks.warehouse import Warehouse
 from tests import by_hand
 from tests.support import (
@@ -127,6 +128,47 @@ def test_purged_tables_hold_exactly_the_kept_rows_and_a_second_purge_removes_not
     assert logged == Counter((row["platform"], row["action"]) for row in actions if row["action"] != "kept")
 
 
+def test_a_purge_rewrites_only_the_days_that_need_it(spark, tmp_path, model, out_dir):
+    def post(row_id: int, day: int, crawl_id: str = "c", filed_under: int | None = None) -> dict:
+        posted = datetime(2025, 6, filed_under or day, tzinfo=timezone.utc)
+        own = {"row_id": row_id, "video_id": str(row_id), "crawl_id": crawl_id}
+        return model.rows("tiktok_posts")[0] | own | {"grouped_date": date(2025, 6, day), "date_posted": posted}
+
+    def places() -> dict[int, tuple]:
+        rows = table.read_with_folders().selectExpr("row_id", "int(left(load, 8))", "day(partition_day)").collect()
+        assert len(rows) == len({row[0] for row in rows})
+        return {row_id: tuple(place) for row_id, *place in rows}
+
+    data_dir = write_tables(tmp_path / "in")
+    table = Warehouse(spark, out_dir).table("tiktok_posts", Layout.by_day("date_posted"))
+    loads = {
+        "original": [post(1, 1), post(2, 2), post(3, 2, "test_a"), post(4, 3, "test_a"), post(5, 4), post(6, 6)]
+        + [post(20, 1), post(21, 1, "test_a")],
+        "second": [post(7, 4), post(8, 6, filed_under=5), post(9, 7)],
+    }
+    # The rows from 20 on have no dates.
+    undated = (f"if(row_id < 20, {name}, NULL) AS {name}" for name in ("date_posted", "grouped_date"))
+    columns = ["* EXCEPT (date_posted, grouped_date)", *undated]
+    for name, rows in loads.items():
+        add_file(tmp_path / name, "tiktok_posts", rows)
+        table.append(spark.read.parquet(f"{tmp_path}/{name}/tiktok_posts.parquet").selectExpr(*columns), name)
+
+    expected = {1: (1, 1), 2: (3, 2), 5: (3, 4), 6: (3, 6), 7: (3, 4), 8: (3, 6), 9: (2, 7), 20: (3, None)}
+    for _ in range(2):
+        upkeep.purge_stored_tables(spark, data_dir, out_dir)
+        assert places() == expected and len(table.loads()) == 3
+    (entry,) = written_rows(f"{out_dir}/purge_log")
+    superseded = [folder.rpartition(".append.")[2].split("/partition_day=") for folder in entry["superseded_folders"]]
+    assert superseded == [
+        *(["original", f"2025-06-0{day}"] for day in (2, 3, 4, 6)),
+        ["original", NULL_PARTITION],
+        *(["second", f"2025-06-0{day}"] for day in (4, 5)),
+    ]
+
+    upkeep.purge_stored_tables(spark, data_dir, out_dir, max_loads=2)
+    assert places() == {row_id: (4, day) for row_id, (_, day) in expected.items()}
+
+
 def _migrated(model: by_hand.Model, platform, row: dict) -> dict:
     blanks = {"INT64": 0, "STRING": "", "ARRAY<STRING>": []}
     fields = model.fields(platform.name)
