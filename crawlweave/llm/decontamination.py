@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from crawlweave.functions import sql
 from crawlweave.llm.phrase_index import PhraseIndex, terms
 from crawlweave.llm.rows import kept_rows
-from crawlweave.session import materialize, scratch_path
+from crawlweave.session import materialize, scratch_folder
 
 WINDOW_WORDS = 10
 
@@ -54,8 +54,10 @@ def overlaps(index: PhraseIndex, benchmark: DataFrame, window_words: int = WINDO
     )
 
 
-def _indexed(docs: DataFrame) -> PhraseIndex:
-    return PhraseIndex.build(docs, scratch_path(docs.sparkSession, "phrase-index"))
+def _overlaps_once(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
+    """``overlaps`` on an index that is built for this benchmark alone, and removed afterwards."""
+    with scratch_folder(docs.sparkSession, "phrase-index") as folder:
+        return materialize(overlaps(PhraseIndex.build(docs, folder), benchmark, window_words, slop), "overlaps")
 
 
 def benchmark_overlap(
@@ -72,7 +74,7 @@ def benchmark_overlap(
     are one item, and a null item_id is the empty string. Texts may have any length, other columns are
     ignored, no documents give no rows, and an empty benchmark hits nothing.
     """
-    found = overlaps(_indexed(docs), benchmark, window_words, slop)
+    found = _overlaps_once(docs, benchmark, window_words, slop)
     return found.select("row_key.doc_id", *found.columns[1:])
 
 
@@ -80,5 +82,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows in which ``benchmark_overlap`` finds no hit, with all their columns unchanged."""
-    found = overlaps(_indexed(docs), benchmark, window_words, slop)
+    found = _overlaps_once(docs, benchmark, window_words, slop)
     return kept_rows(docs, found.selectExpr("row_key", "NOT contaminated AS kept"))

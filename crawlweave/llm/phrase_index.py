@@ -2,8 +2,11 @@
 
 The index is partitioned by document: each task sorts the postings of its documents by term and
 writes them as one segment, so building it shuffles nothing and a frequent term is spread over all
-segments. A search starts from each phrase's rarest term and intersects the other terms' lists,
-shifted by their offsets. Those joins are on (document, position), which no term can skew.
+segments. Each term's count is stored beside them.
+
+A search starts from each phrase's rarest term and intersects the other terms' lists, shifted by their
+offsets. Those joins are on (document, position), which no term can skew. One pass over the postings fetches
+the two shortest lists of every phrase; the long ones are read only in segments that still have a candidate.
 
 A *term* is the 64-bit hash of a word with A to Z in lower case, so no dictionary has to be built. A
 place that is one word short of a match is mistaken for one with a probability of 2**-64.
@@ -16,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlweave.functions import sql
 from crawlweave.llm.rows import ROW_KEY, broadcast_if_small
 from crawlweave.operators.joins import look_up
-from crawlweave.session import materialize
+from crawlweave.session import WITHOUT_LOCAL_CHECKSUMS, Scratch, materialize
+from crawlweave.sources.file_lists import FILE_ID, only_files
 
 # All of ASCII but its letters and digits. Listed one by one they are a table to the JVM, thrice as fast as ranges.
 _SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -48,13 +52,40 @@ def terms(text: str) -> str:
     return f"transform(array_remove({_words_then_end(text)}, ''), word -> {_folded('word')})"
 
 
+def _postings(entries: DataFrame) -> DataFrame:
+    return entries.where("term IS NOT NULL").selectExpr("term", "doc", "position", f"{FILE_ID} AS segment")
+
+
+def _lists_of(probes: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(probes.select("term"), "32"), "term", "left_semi")
+
+
+def _intersect(matches: DataFrame, probes: DataFrame, lists: DataFrame, needed: str, slop: int) -> DataFrame:
+    """The matches for which the lists also have these terms in place; a phrase has ``needed`` of them."""
+    expected = (
+        matches.join(broadcast_if_small(probes.select("phrase", "offset", "term")), "phrase")
+        .selectExpr("*", f"explode(sequence({-slop}, {slop})) AS shift")
+        .selectExpr("*", "start + offset + shift AS position")
+    )
+    # Postings are far smaller on disk than in memory, so their files' size must not get them broadcast.
+    found = (
+        expected.join(lists.hint("merge"), ["doc", "position", "term"])
+        .groupBy(*_MATCH, "distance", "offset")
+        .agg(*sql.named(shift="min(abs(shift))"))
+        .groupBy(*_MATCH)
+        .agg(*sql.named(distance="max(greatest(distance, shift))", found="count(*)"))
+    )
+    return found.where(f"found = {needed}").drop("found").unionByName(matches.where(f"{needed} = 0"))
+
+
 class PhraseIndex:
     """An index in a Parquet folder. It knows each indexed row by a number of its own, ``doc``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        entries = spark.read.parquet(folder)
-        self.postings = entries.where("term IS NOT NULL").select("term", "doc", "position")
+        self._entries = entries = spark.read.parquet(f"{folder}/segments")
+        self.postings = _postings(entries)
         self.documents = entries.where("term IS NULL").selectExpr("doc", "row_key", "bigint(position) AS n_words")
+        self.term_counts = spark.read.parquet(f"{folder}/terms")
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str) -> "PhraseIndex":
@@ -67,39 +98,31 @@ class PhraseIndex:
             .selectExpr("doc", "row_key", f"posexplode({_words_then_end('text')}) AS (position, word)")
             .selectExpr(f"if(word = '', NULL, {_term('word')}) AS term", "doc", "position", ending)
         )
-        entries.sortWithinPartitions("term").write.options(**_DELTA_ENCODING).parquet(folder)
+        writer = entries.sortWithinPartitions("term").write.options(**_DELTA_ENCODING, **WITHOUT_LOCAL_CHECKSUMS)
+        writer.parquet(f"{folder}/segments")
+        counts = _postings(docs.sparkSession.read.parquet(f"{folder}/segments")).groupBy("term").count()
+        counts.write.options(**WITHOUT_LOCAL_CHECKSUMS).parquet(f"{folder}/terms")
         return cls(docs.sparkSession, folder)
 
-    def _lists_of(self, probes: DataFrame) -> DataFrame:
-        return self.postings.join(broadcast_if_small(probes.select("term"), "32"), "term", "left_semi")
-
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """Each term of the phrases with its offset and its ``rarity``, 1 for the rarest in the corpus."""
+        """Each term of the phrases with its offset and its ``rarity``, 1 for the rarest in the corpus.
+
+        A phrase with a term that the corpus lacks cannot occur, and is left out.
+        """
         hashed = f"transform(terms, word -> {_term('word')})"
-        listed = phrases.selectExpr("phrase", "size(terms) AS length", f"posexplode({hashed}) AS (offset, term)")
-        probes = materialize(listed, "probes")
-        counted = look_up(probes, self._lists_of(probes).groupBy("term").count(), ["term"], "left")
-        rarity = "row_number() OVER (PARTITION BY phrase ORDER BY count NULLS FIRST, offset) AS rarity"
-        return materialize(counted.selectExpr(*probes.columns, rarity), "probes")
-
-    def _intersect(self, matches: DataFrame, probes: DataFrame, needed: str, slop: int) -> DataFrame:
-        """The matches for which the corpus also has these terms in place; a phrase has ``needed`` of them."""
-        expected = (
-            matches.join(broadcast_if_small(probes.select("phrase", "offset", "term")), "phrase")
-            .selectExpr("*", f"explode(sequence({-slop}, {slop})) AS shift")
-            .selectExpr("*", "start + offset + shift AS position")
-        )
-        candidates = broadcast_if_small(matches.select("doc").distinct(), "32")
-        lists = self._lists_of(probes).join(candidates, "doc", "left_semi")
-        found = (
-            expected.join(lists, ["doc", "position", "term"])
-            .groupBy(*_MATCH, "distance", "offset")
-            .agg(*sql.named(shift="min(abs(shift))"))
-            .groupBy(*_MATCH)
-            .agg(*sql.named(distance="max(greatest(distance, shift))", found="count(*)"))
+        probes = phrases.selectExpr("phrase", "size(terms) AS length", f"posexplode({hashed}) AS (offset, term)")
+        ranked = look_up(probes, self.term_counts, ["term"]).selectExpr(
+            *probes.columns,
+            "row_number() OVER (PARTITION BY phrase ORDER BY count, offset) AS rarity",
+            "count(*) OVER (PARTITION BY phrase) AS known",
         )
-        complete = found.where(f"found = {needed}").drop("found")
-        return materialize(complete.unionByName(matches.where(f"{needed} = 0")), "matches")
+        return ranked.where("known = length").drop("known")
+
+    def _postings_of(self, candidates: DataFrame) -> DataFrame:
+        """The postings of these rows (doc, segment). No other segment is opened."""
+        segments = (segment for (segment,) in candidates.select("segment").distinct().collect())
+        opened = _postings(only_files(self._entries, segments))
+        return opened.join(broadcast_if_small(candidates.select("doc"), "32"), "doc", "left_semi")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the rows (phrase, terms), as doc, phrase, start, length and distance.
@@ -107,10 +130,17 @@ class PhraseIndex:
         ``phrase`` is a unique key and ``terms`` an array of words. With a slop, each may lie that many words
         from where the rarest puts it, and ``distance`` is the largest such gap; it is 0 for an exact occurrence.
         """
-        probes = self._by_rarity(phrases)
-        anchors = self.postings.join(broadcast_if_small(probes.where("rarity = 1")), "term")
-        matches = anchors.selectExpr("doc", "phrase", "position - offset AS start", "length", "0 AS distance")
-        matches = materialize(matches.where(f"start >= {-slop}"), "matches")
-        # The second list alone removes nearly all chance candidates, before the long lists are touched.
-        matches = self._intersect(matches, probes.where("rarity = 2"), "least(length - 1, 1)", slop)
-        return self._intersect(matches, probes.where("rarity > 2"), "greatest(length - 2, 0)", slop)
+        with Scratch() as scratch:
+            probes = scratch.stage(self._by_rarity(phrases), "probes")
+            rarest, second, others = (probes.where(f"rarity {which}") for which in ("= 1", "= 2", "> 2"))
+            short = scratch.stage(_lists_of(probes.where("rarity <= 2"), self.postings), "short-lists")
+            anchors = (
+                short.join(broadcast_if_small(rarest), "term")
+                .selectExpr("doc", "phrase", "position - offset AS start", "length", "0 AS distance")
+                .where(f"start >= {-slop}")
+            )
+            # The second list alone removes nearly all chance candidates, before the long lists are touched.
+            matches = scratch.stage(_intersect(anchors, second, short, "least(length - 1, 1)", slop), "matches")
+            candidates = short.select("doc", "segment").distinct().join(matches, "doc", "left_semi")
+            long = _lists_of(others, self._postings_of(scratch.stage(candidates, "candidates")))
+            return materialize(_intersect(matches, others, long, "greatest(length - 2, 0)", slop), "matches")
