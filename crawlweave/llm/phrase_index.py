@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crawlweave.functions import sql
 from crawlweave.llm.rows import ROW_KEY, broadcast_if_small
-from crawlweave.operators.joins import look_up
+from crawlweave.operators.joins import look_up, probably_among
 from crawlweave.session import WITHOUT_LOCAL_CHECKSUMS, Scratch, materialize
-from crawlweave.sources.file_lists import FILE_ID, only_files
 
 # All of ASCII but its letters and digits. Listed one by one they are a table to the JVM, thrice as fast as ranges.
 _SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -53,7 +52,7 @@ def terms(text: str) -> str:
 
 
 def _postings(entries: DataFrame) -> DataFrame:
-    return entries.where("term IS NOT NULL").selectExpr("term", "doc", "position", f"{FILE_ID} AS segment")
+    return entries.where("term IS NOT NULL").selectExpr("term", "doc", "position", "_metadata.file_name AS segment")
 
 
 def _lists_of(probes: DataFrame, rows: DataFrame) -> DataFrame:
@@ -82,7 +81,8 @@ class PhraseIndex:
     """An index in a Parquet folder. It knows each indexed row by a number of its own, ``doc``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._entries = entries = spark.read.parquet(f"{folder}/segments")
+        self._spark, self._segments = spark, f"{folder}/segments"
+        entries = spark.read.parquet(self._segments)
         self.postings = _postings(entries)
         self.documents = entries.where("term IS NULL").selectExpr("doc", "row_key", "bigint(position) AS n_words")
         self.term_counts = spark.read.parquet(f"{folder}/terms")
@@ -111,7 +111,7 @@ class PhraseIndex:
         """
         hashed = f"transform(terms, word -> {_term('word')})"
         probes = phrases.selectExpr("phrase", "size(terms) AS length", f"posexplode({hashed}) AS (offset, term)")
-        ranked = look_up(probes, self.term_counts, ["term"]).selectExpr(
+        ranked = look_up(probes, probably_among(self.term_counts, probes, ["term"]), ["term"]).selectExpr(
             *probes.columns,
             "row_number() OVER (PARTITION BY phrase ORDER BY count, offset) AS rarity",
             "count(*) OVER (PARTITION BY phrase) AS known",
@@ -120,8 +120,8 @@ class PhraseIndex:
 
     def _postings_of(self, candidates: DataFrame) -> DataFrame:
         """The postings of these rows (doc, segment). No other segment is opened."""
-        segments = (segment for (segment,) in candidates.select("segment").distinct().collect())
-        opened = _postings(only_files(self._entries, segments))
+        paths = [f"{self._segments}/{name}" for (name,) in candidates.select("segment").distinct().collect()]
+        opened = _postings(self._spark.read.parquet(*paths)) if paths else self.postings.limit(0)
         return opened.join(broadcast_if_small(candidates.select("doc"), "32"), "doc", "left_semi")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
