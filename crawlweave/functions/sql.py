@@ -65,7 +65,7 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
-def is_in(subject: str, values: Iterable[str]) -> str:
+def is_in(subject: str, values: Iterable[str | int]) -> str:
     listed = ", ".join(map(literal, values))
     return f"{subject} IN ({listed})" if listed else "false"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import sql, text
 from crawlweave.operators.grouping import latest_per_key, union_all
-from crawlweave.operators.joins import look_up, probably_among, without_keys
+from crawlweave.operators.joins import look_up, probably_among, skipping_to, without_keys
 from crawlweave.sources.stored_posts import NEWEST_LAST, POST_KEY
 
 
@@ -13,9 +13,17 @@ def dedup_key(post_id: str) -> str:
     return f"if({text.has_content(post_id)}, {post_id}, NULL)"
 
 
+def history_of(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every stored row of the candidates' posts and few others, found without a shuffle.
+
+    For a few candidates, the row groups that have none of their ids are not even read.
+    """
+    return probably_among(skipping_to(stored, candidates, "post_id"), candidates, POST_KEY)
+
+
 def stored_among(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct stored keys that the candidates may have. No other stored row is shuffled."""
-    return probably_among(stored.select(*POST_KEY), candidates, POST_KEY).distinct()
+    return history_of(candidates, stored.select(*POST_KEY)).distinct()
 
 
 def mark_stored(candidates: DataFrame, taken: DataFrame) -> DataFrame:

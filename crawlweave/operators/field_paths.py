@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType
 
 from crawlweave.functions import json_values, sql
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import skipping_to
 from crawlweave.session import materialize
 from crawlweave.sources.json_documents import read_in_python, with_parsed
 from crawlweave.sources.json_spans import values_by_path
@@ -143,15 +144,20 @@ def profile_paths(records: DataFrame) -> DataFrame:
     return merged.where("field_path IS NOT NULL").join(platforms, "platform")
 
 
+def example_records(paths: DataFrame, records: DataFrame) -> DataFrame:
+    """The first and the last record that fill each profiled path. Pages that hold none of them are skipped."""
+    wanted = paths.selectExpr("explode(array(first_row, last_row)) AS row_id")
+    return skipping_to(records, wanted, "row_id").join(wanted, "row_id", "left_semi")
+
+
 def with_examples(paths: DataFrame, records: DataFrame) -> DataFrame:
     """Add to profiled paths the suggested_type of their first filled value, and sample_values.
 
-    Only the first and the last post that fill each path are parsed again. Carrying values through the first
-    pass instead would turn its hash aggregate into a sort of all payloads.
+    Only the ``example_records`` are read and parsed again. Carrying values through the first pass instead would
+    turn its hash aggregate into a sort of all payloads.
     """
     paths = materialize(paths, "profiled-paths")
-    wanted = paths.selectExpr("explode(array(first_row, last_row)) AS row_id")
-    posts = with_parsed(records.join(wanted, "row_id", "left_semi"), "parsed", "payload", exact_numbers=True)
+    posts = with_parsed(example_records(paths, records), "parsed", "payload", exact_numbers=True)
     values = _values(posts.selectExpr("platform", "row_id", f"{json_values.entries('parsed')} AS members"))
     example = sql.struct("row_id", type_name=_TYPE_NAME, shown=json_values.json_to_string("value"))
     picked = sql.named(earliest=f"min({example})", latest=f"max({example})")

@@ -14,6 +14,10 @@ MAX_LISTED_KEYS = 5_000
 # A Bloom filter has at most this many 64-bit words. Each key sets four bits of one word.
 FILTER_WORDS = 1 << 20
 
+# A scan is told at most this many values of at most this length. With more, it would hardly skip a row group.
+MAX_PUSHED_VALUES = 1_000
+MAX_PUSHED_BYTES = 256
+
 
 def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key.
@@ -43,6 +47,21 @@ def probably_among(history: DataFrame, candidates: DataFrame, keys: Sequence[str
     return history.join(F.broadcast(words), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "left_semi")
 
 
+def skipping_to(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows of a stored history whose text or integer column has a wanted value other than null.
+
+    A few values become a filter of the scan, so that Parquet skips row groups by their Bloom filters and pages by
+    their ranges. With more, or with one that is unfit for a plan, all rows are read. An exact join must follow.
+    """
+    name = sql.identifier(column)
+    fits = f"octet_length(string({name})) <= {MAX_PUSHED_BYTES} AND is_valid_utf8(string({name}))"
+    listed = wanted.where(f"{name} IS NOT NULL").selectExpr(f"if({fits}, {name}, NULL)").distinct()
+    values = [value for (value,) in listed.take(MAX_PUSHED_VALUES + 1)]
+    if len(values) > MAX_PUSHED_VALUES or None in values:
+        return history
+    return history.where(sql.is_in(name, values))
+
+
 def join_spreading_repeats(
     many: DataFrame, large: DataFrame, key: str, rows_per_task: int = 32, max_listed: int = MAX_LISTED_KEYS
 ) -> DataFrame:

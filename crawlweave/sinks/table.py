@@ -36,7 +36,12 @@ _LOAD_FOLDER = re.compile(r"load=(\d+)\.(append|replace|patch)\.(.+)")
 
 # Parquet sizes each Bloom filter for its row group, from a few kilobytes up to this many bytes.
 _BLOOM_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(256 << 10)}
-_BLOOM_FILTER_OF_A_COLUMN = {"parquet.bloom.filter.enabled": "true", "parquet.bloom.filter.candidates.number": "8"}
+_BLOOM_FILTER_OF_A_COLUMN = {
+    "parquet.bloom.filter.enabled": "true",
+    "parquet.bloom.filter.candidates.number": "8",
+    # A load asks for hundreds of ids at once, and a single false hit among them costs the row group.
+    "parquet.bloom.filter.fpp": "0.0001",
+}
 
 
 @dataclass(frozen=True)
