@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from crawlweave.functions import payload, sql, text
 from crawlweave.mapping.layout import table_schema
 from crawlweave.mapping.post_mapper import PostMapper
-from crawlweave.operators.dedup import dedup_key, mark_stored, merge_changes, new_posts, stored_among
+from crawlweave.operators.dedup import dedup_key, history_of, mark_stored, merge_changes, new_posts, stored_among
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.joins import probably_among
 from crawlweave.operators.lifecycle import TARGET_TABLE
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.platforms import PLATFORMS, Platform
-from crawlweave.session import Scratch, materialize
+from crawlweave.session import Scratch, materialize, staged
 from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.table import new_load
 from crawlweave.sinks.warehouse import Warehouse
@@ -29,7 +29,7 @@ def existing_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = usable_posts(spark, data_dir, post_id=payload.POST_ID).where(text.has_content("post_id"))
     candidates = materialize(posts.groupBy(*POST_KEY).agg(*sql.named(candidate_rows="count(*)")), "candidates")
     rows = stored_rows(spark, data_dir, *POST_KEY, "crawl_id", "processed_date")
-    stored = probably_among(rows, candidates, POST_KEY).groupBy(*POST_KEY)
+    stored = history_of(candidates, rows).groupBy(*POST_KEY)
     history = sql.named(
         stored_rows="count(*)", stored_crawls="count(DISTINCT crawl_id)", first_processed="min(processed_date)"
     )
@@ -98,7 +98,10 @@ def append_new_posts(
 def upsert_current_posts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    """Keep ``current_posts``, one up-to-date row per post, and say what the landed crawls did to each row."""
+    """Keep ``current_posts``, one up-to-date row per post, and say what the landed crawls did to each row.
+
+    Only the buckets of the landed posts are read for the comparison, and only those with a change are rewritten.
+    """
     mapper = PostMapper.load(spark, data_dir, run_time)
     merge_id = uuid.uuid4().hex
     context = ("row_id", "crawl_id", "crawl_date", "competitor", "brand", "category")
@@ -109,8 +112,8 @@ def upsert_current_posts(
         table.start_from(newest_rows(spark, data_dir, *context, *fields))
     values = {field: mapper.common_value(field) for field in fields}
     incoming = usable_posts(spark, data_dir, post_id=payload.POST_ID, **values).where(text.has_content("post_id"))
-    changes = merge_changes(table.read(), incoming.select(*POST_KEY, *context, *fields))
-    table.upsert(changes.withColumn("merge_id", F.lit(merge_id)))
+    with staged(incoming.select(*POST_KEY, *context, *fields), "incoming") as landed:
+        table.upsert(merge_changes(table.read_keys(landed), landed).withColumn("merge_id", F.lit(merge_id)))
 
     action = f"if(merge_id = {sql.literal(merge_id)}, merge_action, 'kept') AS merge_action"
     return table.read().selectExpr(*POST_KEY, action, "crawl_id", "crawl_date", "likes", "comments", "views")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlweave.functions import sql
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import probably_among
 from crawlweave.session import staged
 from crawlweave.sinks.table import Layout, Load, Table
 
@@ -41,20 +42,32 @@ class KeyedTable(Table):
         # A whole merge has passed since these were superseded, which has given their readers time to finish.
         expired = self._own_merges.difference(self.live_loads())
         if self.loads():
-            with staged(rows, "changes") as changes:
-                self.replace_partitions(union_all([self._neighbours(changes), changes]), name=name)
+            with staged(self._with_stored_key_types(rows), "changes") as changes:
+                neighbours = self._match(self._buckets_of(changes), changes, "left_anti")
+                self.replace_partitions(union_all([neighbours, changes]), name=name)
         else:
             self.replace_partitions(rows, name=name)
         for load in expired:
             self.folder.file_system.delete(self.folder.location(load.folder), True)
         self._own_merges = self._own_merges - expired | {self.loads()[-1]}
 
-    def _neighbours(self, changes: DataFrame) -> DataFrame:
-        """The stored rows that share a bucket with the changes, but no key."""
-        touched = changes.selectExpr(f"string({self.layout.partition_by[BUCKET]})").distinct().collect()
-        stored = self.read(sql.is_in(BUCKET, (bucket for (bucket,) in touched)))
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows with the keys of these rows. Only their buckets are opened, and none is shuffled whole."""
+        keys = self._with_stored_key_types(wanted.select(*self.keys))
+        return self._match(probably_among(self._buckets_of(keys), keys, self.keys), keys.distinct(), "left_semi")
+
+    def _with_stored_key_types(self, rows: DataFrame) -> DataFrame:
+        """The same number has another hash, and so another bucket, in a type of another width."""
+        schema = self.describe()[0]
+        return rows.withColumns({key: rows[key].cast(schema[key].dataType) for key in self.keys})
+
+    def _buckets_of(self, rows: DataFrame) -> DataFrame:
+        touched = rows.selectExpr(f"string({self.layout.partition_by[BUCKET]})").distinct().collect()
+        return self.read(sql.is_in(BUCKET, (bucket for (bucket,) in touched)))
+
+    def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         key = sql.struct(*self.keys)
-        return stored.join(changes.selectExpr(f"{key} AS _changed"), F.expr(f"{key} = _changed"), "left_anti")
+        return stored.join(rows.selectExpr(f"{key} AS _given"), F.expr(f"{key} = _given"), how)
 
     def rebucket(self, buckets: int) -> None:
         """Rewrite the whole table, once it has outgrown its number of buckets."""
