@@ -8,6 +8,7 @@ from crawlweave.attempts import Retry
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
+from crawlweave.plans.arrivals import Arrivals
 from crawlweave.plans.backup import back_up_tables, restore_tables
 from crawlweave.platforms import PLATFORM_BY_NAME, Platform
 from crawlweave.session import Scratch
@@ -15,7 +16,7 @@ from crawlweave.settings import DEFAULT_RUN_TIME
 from crawlweave.sinks.archive import ARCHIVED_FACTS, archive_lines, manifest
 from crawlweave.sinks.landed_archive import LandedArchive
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import CRAWL_CONTEXT, routed_records
+from crawlweave.sources.raw_posts import CRAWL_CONTEXT
 from crawlweave.sources.stored_posts import stored_rows
 from crawlweave.sources.tables import read_table
 
@@ -61,18 +62,21 @@ def archive_by_upload_date(
 
     As stored in ``archive_manifest``, it also has each group's folder, files and success. A group that cannot be
     written stops no other: it is listed as failed, the job ends with an error, and the next run writes only that.
-    ``audit`` reads the whole archive back and compares it with the manifest.
+    Landed files that a run has archived whole are not opened again. ``audit`` reads the whole archive back and
+    compares it with the manifest.
     """
-    landed = LandedArchive(Warehouse(spark, out_dir))
+    warehouse = Warehouse(spark, out_dir)
+    landed, arrivals = LandedArchive(warehouse), Arrivals(warehouse, data_dir, "archive")
     with Scratch() as scratch:
         mapper = PostMapper.load(spark, data_dir, run_time, score_text=True).staging_in(scratch)
-        records = scratch.enter_context(split_by_platform(landed.without_archived(routed_records(spark, data_dir))))
+        records = scratch.enter_context(split_by_platform(landed.without_archived(arrivals.routed())))
         mapped = for_each_platform(spark, lambda platform: mapper.map(records, platform, ["row_id"], ARCHIVED_FACTS))
         posts = union_all(rows.select("row_id", *CRAWL_CONTEXT, "upload_date") for rows in mapped)
         lines = union_all(archive_lines(rows, name, "upload_date") for name, rows in zip(PLATFORM_BY_NAME, mapped))
         if (failed := landed.add(posts, lines, Retry(first_pause=retry_pause))) is not None:
             count, error = failed.selectExpr("count(*)", "min(error_message)").first()
             raise IncompleteArchive(f"{count} groups were not written: {error}")
+    arrivals.commit()
     listed = manifest(landed.manifest.read(), "record_count")
     if audit:
         found = manifest(landed.archive.take_inventory(), "records + unreadable_lines")

@@ -43,6 +43,10 @@ class Arrivals:
                 self.records = union_all([self._new, shares.join(due, _SHARE, "left_semi").drop("file_id")])
                 self._due = [due]
 
+    def routed(self) -> DataFrame:
+        """The ``routed_records`` among the records."""
+        return self.records.join(self._crawls, "crawl_id")
+
     def posts(self, only: Platform | None = None, /, **values: str) -> DataFrame:
         """The ``usable_posts`` among the records."""
         return posts_of(self.records, self._crawls, only, values)
