@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.functions import media, sql, text
 from crawlweave.operators.grouping import explode_records, union_all
-from crawlweave.operators.joins import look_up
+from crawlweave.operators.joins import look_up, probably_among
 from crawlweave.operators.ordering import running_total
 from crawlweave.settings import SERVICE_NAME
 from crawlweave.sources.tables import PROCESSING_METADATA
@@ -154,6 +154,7 @@ def apply_updates(tracking: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def outdated_items(tracking: DataFrame, updates: DataFrame) -> DataFrame:
-    """The tracking rows that have a newer report."""
+    """The tracking rows that have a newer report. Those of items without any report are not shuffled."""
     latest = updates.groupBy("media_id").agg(*sql.named(reported_at="max(updated_at)"))
-    return look_up(tracking, latest, ["media_id"]).where("reported_at > last_status_update").drop("reported_at")
+    reported = probably_among(tracking, updates, ["media_id"])
+    return look_up(reported, latest, ["media_id"]).where("reported_at > last_status_update").drop("reported_at")

@@ -10,7 +10,11 @@ import pytest
 from crawlweave.catalog import JOBS
 from crawlweave.operators import joins
 from crawlweave.operators.dedup import stored_among
+from crawlweave.operators.field_paths import example_records
+from crawlweave.operators.tracking import outdated_items
 from crawlweave.plans.arrivals import Arrivals
+from crawlweave.sinks.keyed_table import KeyedTable
+from crawlweave.sinks.table import Layout, Table
 from crawlweave.sinks.warehouse import Warehouse
 from crawlweave.sources import json_documents
 from tests.support import add_file, assert_same_rows, plan_metrics, published, rows_of, session_settings, write_tables
@@ -44,7 +48,14 @@ def test_each_record_arrives_once_and_waits_for_its_crawl(spark, tmp_path, out_d
 
 
 @pytest.mark.parametrize(
-    "job", ["publish_media_batches", "publish_media_downloads", "register_detected_media", "load_media_files"]
+    "job",
+    [
+        "publish_media_batches",
+        "publish_media_downloads",
+        "register_detected_media",
+        "load_media_files",
+        "archive_by_upload_date",
+    ],
 )
 def test_a_second_run_parses_only_new_files_and_comes_to_the_rows_of_a_fresh_one(spark, tmp_path, monkeypatch, job):
     # Parsing this deliberately cut-off payload calls Python, by which the test notices a second parse.
@@ -79,6 +90,82 @@ def test_a_small_increment_shuffles_no_stored_history(spark):
     assert sorted(int(row.post_id) for row in taken.collect()) == list(range(299_990, 300_000))
 
 
+def test_the_archive_notes_the_files_that_it_has_taken_whole(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "in", crawls=[_crawl("a")], raw_posts=[_record(1, "a"), _record(2, "late")])
+    JOBS["archive_by_upload_date"](spark, data_dir, out_dir)
+    assert Arrivals(Warehouse(spark, out_dir), data_dir, "archive").records.isEmpty()
+    add_file(data_dir, "crawls", [_crawl("late")])
+    listed = JOBS["archive_by_upload_date"](spark, data_dir, out_dir).collect()
+    assert sorted((row.crawl_id, row.record_count) for row in listed) == [("a", 1), ("late", 1)]
+
+
+def test_a_small_increment_reads_only_the_row_groups_that_have_its_ids(spark, out_dir):
+    def posts(*bounds: int):
+        return spark.range(*bounds).selectExpr("'tiktok' AS platform", "md5(string(id)) AS post_id", "id % 20 AS day")
+
+    table = Table(spark, out_dir, Layout({"day": "day"}, looked_up_by=("post_id",)))
+    table.append(posts(60_000))
+    # Ten of these 300 posts are stored, all under one of the twenty days.
+    taken = stored_among(posts(59_800, 65_800, 20), table.read())
+    assert_same_rows(taken, rows_of(posts(59_800, 60_000, 20).drop("day")))
+    assert max(plan_metrics(taken, "numOutputRows")) <= 9_000
+
+
+@pytest.mark.parametrize(
+    "wanted, skips",
+    [
+        ("'b', 'b', NULL, 'absent'", True),
+        (r"""'', ' a', 'it\'s', 'back\\slash', concat('$', '{name}'), concat('nul', chr(0)), 'é😀'""", True),
+        ("string(NULL)", True),
+        ("'b', repeat('long', 100)", False),
+        ("'b', string(X'FF')", False),
+        ("'b', '1', '2', '3', '4', '5', '6', '7', '8'", False),
+    ],
+)
+def test_skipping_loses_no_row_whatever_the_wanted_values(spark, out_dir, monkeypatch, wanted, skips):
+    monkeypatch.setattr(joins, "MAX_PUSHED_VALUES", 8)
+    keys = spark.sql(f"SELECT explode(array({wanted})) AS key")
+    stored = keys.where("key <> 'absent'").distinct()
+    stored.union(spark.sql("SELECT 'other'")).write.parquet(out_dir)
+    found = joins.skipping_to(spark.read.parquet(out_dir), keys, "key")
+    assert found.count() == stored.count() + (not skips)
+
+
+def test_examples_are_fetched_without_a_second_scan(spark, out_dir):
+    spark.range(0, 50_000, numPartitions=2).selectExpr("id AS row_id", "string(id) AS payload").write.options(
+        **{"parquet.page.row.count.limit": "1000"}
+    ).parquet(out_dir)
+    paths = spark.sql("VALUES (7L, 49990L), (7L, 7L), (NULL, NULL) AS paths(first_row, last_row)")
+    examples = example_records(paths, spark.read.parquet(out_dir))
+    assert sorted(row.payload for row in examples.collect()) == ["49990", "7"]
+    assert max(plan_metrics(examples, "numOutputRows")) <= 2_000
+
+
+def test_a_keyed_table_opens_only_the_buckets_of_the_wanted_keys(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["key"], buckets=16)
+    table.upsert(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read_keys(spark.sql("SELECT explode(array(5, 5, NULL, -1)) AS key"))
+        assert sum(plan_metrics(found, "numFiles")) <= 3 and sum(plan_metrics(found, "shuffleRecordsWritten")) < 20
+    assert_same_rows(found, [{"key": None, "value": 0}, {"key": 5, "value": 5}])
+
+
+def test_changes_with_keys_of_a_narrower_type_keep_their_neighbours(spark, out_dir):
+    table = KeyedTable(spark, out_dir, ["key"], buckets=16)
+    table.upsert(spark.range(200).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(spark.range(3).selectExpr("int(id) AS key", "'new' AS value"))
+    assert_same_rows(table.read(), [{"key": key, "value": "new" if key < 3 else "old"} for key in range(200)])
+
+
+def test_a_few_reports_shuffle_only_their_own_items(spark):
+    tracked = spark.range(100_000).selectExpr("string(id) AS media_id", "timestamp_seconds(id) AS last_status_update")
+    reports = spark.range(10).selectExpr("string(id) AS media_id", "timestamp_seconds(4) AS updated_at")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outdated = outdated_items(tracked, reports)
+        assert sum(plan_metrics(outdated, "shuffleRecordsWritten")) <= 50
+    assert sorted(row.media_id for row in outdated.collect()) == ["0", "1", "2", "3"]
+
+
 def test_an_overfull_filter_loses_no_match(spark, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 64)
     history, candidates = spark.range(10_000).selectExpr("int(id) AS key"), spark.range(0, 10_000, 10).toDF("key")
