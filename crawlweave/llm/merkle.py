@@ -105,18 +105,25 @@ class MerkleManifest:
         columns = "id struct<doc_id: bigint>, tree bigint, size bigint, rank bigint, digest string"
         return self.spark.read.schema(columns).parquet(f"{self.folder.path}/leaves")
 
-    def _prove(self, requests: DataFrame) -> DataFrame:
-        """Add leaf, subroot, root and proof to requests that name distinct leaves by tree, size and rank."""
-        lower, upper = self._forests(self._head)
-        root = f"string({sql.literal(self.root)})"
+    @property
+    def _root_constant(self) -> str:
+        return f"string({sql.literal(self.root)})"
+
+    def _subroots(self, requests: DataFrame) -> DataFrame:
+        """Each ``tree`` that is asked for, with the ``digest`` of its subroot and the ``path`` down to that."""
+        _, upper = self._forests(self._head)
         # As a plain constant, the root would turn the join with its page into a nested loop.
-        start = sql.once("digest", root), *sql.named(path=f"cast(array() AS {PATH_TYPE})")
+        start = sql.once("digest", self._root_constant), *sql.named(path=f"cast(array() AS {PATH_TYPE})")
         trees = requests.selectExpr("0L AS tree", f"{self._head['groups']}L AS size", "tree AS rank").distinct()
         reached = upper.descend(trees, lambda top: top.select("*", *start))
-        subroots = materialize(reached.selectExpr("rank AS tree", "digest", "path"), "subroots")
+        return materialize(reached.selectExpr("rank AS tree", "digest", "path"), "subroots")
+
+    def _prove(self, requests: DataFrame) -> DataFrame:
+        """Add leaf, subroot, root and proof to requests that name distinct leaves by tree, size and rank."""
+        (lower, _), subroots = self._forests(self._head), self._subroots(requests)
         with_subroots = requests.join(subroots.selectExpr("tree", "digest AS subroot"), "tree")
         return lower.descend(with_subroots, lambda tops: tops.join(subroots, "tree")).selectExpr(
-            *requests.columns, "digest AS leaf", "subroot", f"{root} AS root", "reverse(path) AS proof"
+            *requests.columns, "digest AS leaf", "subroot", f"{self._root_constant} AS root", "reverse(path) AS proof"
         )
 
     def proofs(self, ids: DataFrame | None = None) -> DataFrame:
@@ -132,7 +139,8 @@ class MerkleManifest:
         """For each row the columns of ``proofs``, the ``folded_root`` of the row as it is now, and ``verified``.
 
         Of the leaves with its doc_id, a row takes the first that equals it, or else the first. Without any,
-        it has nulls and is not verified. Repeated rows are proved once, and each is returned.
+        it has nulls and is not verified. Repeated rows are proved once, and each is returned. Rows that
+        have gone missing cannot show here; ``changes_since`` finds them.
         """
         leaf = Scheme(**self._head["scheme"]).leaf
         claims = docs.selectExpr(_ID, f"{leaf} AS digest").groupBy("id", "digest").count()
@@ -149,6 +157,25 @@ class MerkleManifest:
         verified = "nvl(folded_root = root, false) AS verified"
         return folded.selectExpr("id.doc_id", "leaf", "subroot", "root", "proof", "folded_root", verified)
 
+    def changes_since(self, earlier: "MerkleManifest") -> DataFrame:
+        """For each doc_id whose rows differ from an earlier manifest's: its change, added_rows and removed_rows.
+
+        The change is 'added' if the id has only gained rows, 'removed' if it has only lost some, and else 'changed'.
+        Every copy of a repeated row counts, null is an id like any other, and either manifest may be empty.
+        No text is read, and the leaves of a group are compared only if its subroot has changed.
+        """
+        if self._head["scheme"]["columns"] != earlier._head["scheme"]["columns"]:
+            raise ValueError("the leaves of the two manifests cover different columns")
+        now, then = (side._subroots(self.spark.range(side._head["groups"]).toDF("tree")) for side in (self, earlier))
+        gained = self._leaves().join(now.join(then, "digest", "left_anti"), "tree", "left_semi")
+        lost = earlier._leaves().join(then.join(now, "digest", "left_anti"), "tree", "left_semi")
+        signed = gained.selectExpr("id", "digest", "1 AS sign").union(lost.selectExpr("id", "digest", "-1"))
+        balances = signed.groupBy("id", "digest").agg(*sql.named(gain="sum(sign)")).where("gain <> 0")
+        counts = sql.named(added_rows="sum(greatest(gain, 0))", removed_rows="sum(greatest(-gain, 0))")
+        change = sql.label({"added": "removed_rows = 0", "removed": "added_rows = 0"}, "changed")
+        by_id = balances.groupBy("id").agg(*counts)
+        return by_id.selectExpr("id.doc_id", f"{change} AS change", "added_rows", "removed_rows")
+
 
 def _repeated(rows: DataFrame, at_once: int = 65536) -> DataFrame:
     """Each row ``count`` times, without an array of that length."""
