@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlweave.functions import sql
 from crawlweave.llm.arrays import offsets_of, owners
@@ -50,19 +51,21 @@ class RangeJoin:
     block_rows: int = 4096
 
 
-def _pivots(points: DataFrame, join: RangeJoin) -> dict[str, np.ndarray]:
-    """The pivots of each space, drawn by hash. A space too small to get any is a single cell."""
-    drawn = points.where(f"pmod(xxhash64(key), {join.cell_rows:d}) = 0").orderBy("key").limit(join.max_pivots)
-    table, places = drawn.select("space", "embedding").toArrow(), defaultdict(list)
+def _pivots(rows: DataFrame, join: RangeJoin) -> dict[str, np.ndarray]:
+    """The pivots of each space, drawn by a hash that copies share. A space too small to get any is a single cell."""
+    drawn = rows.where(f"pmod(xxhash64(label, embedding), {join.cell_rows:d}) = 0 AND {_IS_COMPARABLE}")
+    distinct = drawn.selectExpr(f"{_SPACE} AS space", "embedding").distinct()
+    table = distinct.orderBy(F.xxhash64("space", "embedding")).limit(join.max_pivots).toArrow()
+    places = defaultdict(list)
     for place, space in enumerate(table["space"].to_pylist()):
         places[space].append(place)
     vectors = table["embedding"].combine_chunks()
     return {space: directions(as_matrix(vectors.take(own))) for space, own in places.items()}
 
 
-def _with_cells(points: DataFrame, join: RangeJoin) -> DataFrame:
+def _with_cells(points: DataFrame, pivots_by_space: dict[str, np.ndarray], join: RangeJoin) -> DataFrame:
     """Add each point's ``home``, and all the ``cells`` it goes to."""
-    shared = points.sparkSession.sparkContext.broadcast(_pivots(points, join))
+    shared = points.sparkSession.sparkContext.broadcast(pivots_by_space)
 
     def placed(rows: pa.RecordBatch, homes: np.ndarray, goes: np.ndarray) -> Columns:
         cells = pa.ListArray.from_arrays(offsets_of(goes.sum(axis=1)).astype(np.int32), np.nonzero(goes)[1])
@@ -145,10 +148,10 @@ def near_duplicate_vectors(vectors: DataFrame, join: RangeJoin = RangeJoin()) ->
     """
     keyed = vectors.select("vec_id", "embedding", "label").select("*", sql.once("key", _KEY))
     merged = sql.named(space=f"first({_SPACE})", embedding="first(embedding)", copies="count(*)", low="min(vec_id)")
+    distinct = keyed.where("key IS NOT NULL").groupBy("key").agg(*merged)
     with (
-        staged(keyed.where("key IS NOT NULL").groupBy("key").agg(*merged), "vectors") as points,
-        staged(_with_cells(points.drop("low"), join), "cells") as placed,
-        staged(_links(_in_blocks(placed, join), join.threshold), "links") as links,
+        staged(_with_cells(distinct, _pivots(vectors, join), join), "cells") as points,
+        staged(_links(_in_blocks(points, join), join.threshold), "links") as links,
     ):
         components = connected_components(links.selectExpr("key AS source", "leader AS target"))
         totals = links.groupBy("key").agg(*sql.named(links="sum(links)"))

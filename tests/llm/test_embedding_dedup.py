@@ -90,6 +90,12 @@ def test_a_crowd_is_compared_in_bounded_blocks(spark, monkeypatch):
     assert set(tuples(found, "n_links", "component_id")) == {(999, 0)} and max(sizes) < 260
 
 
+def test_pivots_are_distinct_comparable_vectors_however_often_they_are_copied(spark):
+    rows = [(vec_id, [1.0, float(vec_id % 4)], 0) for vec_id in range(400)] + ODD_VECTORS[:12]
+    (pivots,) = embedding_dedup._pivots(table(spark, rows, VECTORS), RangeJoin(cell_rows=1)).values()
+    assert sorted(pivots[:, 1] / pivots[:, 0]) == pytest.approx([0, 1, 2, 3])
+
+
 def test_a_cosine_right_at_the_threshold_links(spark):
     # The second vector has length 50, so its cosine with the first is 49 / 50.
     rows = [(1, [1.0, 0, 0, 0], 0), (2, [49.0, 9, 3, 3], 0), (3, [49.0, -9, -3, -3.0000000001], 0)]
