@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crawlweave.functions import sql
 from crawlweave.llm.arrays import offsets_of, owners
 from crawlweave.llm.pivot_cells import Block, as_matrix, directions, link_block, visits
-from crawlweave.llm.rows import digest
+from crawlweave.llm.rows import broadcast_if_small, digest
 from crawlweave.llm.tasks import Batches, Columns, map_batches, shuffle_width
 from crawlweave.operators.graph import connected_components
 from crawlweave.operators.joins import look_up
@@ -95,10 +95,12 @@ def _in_blocks(placed: DataFrame, join: RangeJoin) -> DataFrame:
             height=f"ceil(count_if(home = cell) / {join.block_rows:d})", width=f"ceil(count(*) / {join.block_rows:d})"
         )
     )
+    # Measured beforehand, the grids can be joined without shuffling every visit of every vector.
+    grids = broadcast_if_small(materialize(grids.where("height > 0"), "grids"), "96 + octet_length(space)")
     down = "transform(sequence(0L, height - 1), step -> named_struct('row', step, 'column', own_column))"
     across = "transform(sequence(0L, width - 1), step -> named_struct('row', own_row, 'column', step))"
     return (
-        look_up(members, grids.where("height > 0"), _CELL)
+        members.join(grids, _CELL)
         .selectExpr("*", "pmod(xxhash64(key, 1), height) AS own_row", "pmod(xxhash64(key, 2), width) AS own_column")
         .selectExpr("*", f"inline(if(home = cell, array_union({down}, {across}), {down}))")
         .select(
