@@ -8,11 +8,21 @@ from crawlweave.attempts import Retry
 from crawlweave.functions import payload, sql
 from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators.grouping import union_all
+from crawlweave.operators.joins import probably_among
 from crawlweave.operators.per_platform import for_each_platform, split_by_platform
 from crawlweave.platforms import Platform
 from crawlweave.session import Scratch, materialize, run_together
 from crawlweave.settings import DEFAULT_RUN_TIME
-from crawlweave.sinks.archive import ARCHIVED_FACTS, DATE_LEVELS, LEVELS, PLACE, Archive, archive_lines, with_totals
+from crawlweave.sinks.archive import (
+    ARCHIVED_FACTS,
+    DATE_LEVELS,
+    LEVELS,
+    PLACE,
+    Archive,
+    archive_lines,
+    in_bundles,
+    with_totals,
+)
 from crawlweave.sinks.landed_archive import LandedArchive, error_among, in_folders, write_what_can_be
 from crawlweave.sinks.table import new_load
 from crawlweave.sinks.warehouse import Warehouse
@@ -42,9 +52,9 @@ def _spoiled_files(found: DataFrame, damaged: DataFrame) -> DataFrame:
     return spoiled.select("file_id", "file", *LEVELS).dropDuplicates(["file"])
 
 
-def _sound_lines(archive: Archive, spoiled: DataFrame, damaged: DataFrame) -> DataFrame:
-    """The lines of other groups in the spoiled files, which move to the new files as they are."""
-    lines = archive.lines(file_id for (file_id,) in spoiled.select("file_id").collect()).where("is_object")
+def _sound_lines(archive: Archive, file_ids: list[int], spoiled: DataFrame, damaged: DataFrame) -> DataFrame:
+    """The lines of other groups in these of the spoiled files, which move to the new files as they are."""
+    lines = archive.lines(file_ids).where("is_object")
     placed = lines.select("file_id", "crawl_id", "value").join(spoiled, "file_id").selectExpr("*", f"{PLACE} AS place")
     return placed.join(damaged, _GROUP, "left_anti").select("value", *LEVELS)
 
@@ -59,6 +69,18 @@ def _fresh_lines(mapper: PostMapper, records: DataFrame, scratch: Scratch) -> Da
     return union_all(for_each_platform(records.sparkSession, lines))
 
 
+def _new_lines(
+    archive: Archive, fresh: DataFrame, found: DataFrame, spoiled: DataFrame, damaged: DataFrame
+) -> DataFrame:
+    """All that replaces the spoiled files. Only those that also hold other groups are read again."""
+    moving = found.where("records > 0").join(spoiled, "file_id", "left_semi").join(damaged, _GROUP, "left_anti")
+    lines, sizes = [fresh], [damaged.selectExpr(*LEVELS, "expected_records AS records")]
+    if file_ids := [file_id for (file_id,) in moving.select("file_id").distinct().collect()]:
+        lines.append(_sound_lines(archive, file_ids, spoiled, damaged))
+        sizes.append(moving.select(*LEVELS, "records"))
+    return in_bundles(union_all(lines), union_all(sizes), "records")
+
+
 def _list_groups(held: DataFrame, checked: DataFrame, failures: dict[str, str]) -> DataFrame:
     """Every group that the archive has or should have, with its files. Only a landed crawl's has a ``finding``."""
     findings = {name: f"max({name})" for name in (*LEVELS, "expected_records", "found_records", "finding")}
@@ -106,9 +128,10 @@ def repair_archive(
         if not (damaged := checked.where("finding <> 'intact'")).isEmpty():
             spoiled = scratch.stage(_spoiled_files(found, damaged), "spoiled")
             wanted = scratch.stage(posts.join(damaged, _GROUP, "left_semi").select(*dated.columns), "wanted")
-            records = routed_records(spark, data_dir).join(wanted, "row_id", "left_semi")
+            likely = probably_among(routed_records(spark, data_dir), wanted, ["row_id"])
+            records = likely.join(wanted, "row_id", "left_semi")
             fresh = _fresh_lines(PostMapper.load(spark, data_dir, run_time, score_text=True), records, scratch)
-            lines = union_all([fresh, _sound_lines(archive, spoiled, damaged)])
+            lines = _new_lines(archive, fresh, found, spoiled, damaged)
             unlisted = landed.without_archived(wanted)
 
             def write(share: str) -> None:

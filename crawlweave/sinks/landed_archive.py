@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from crawlweave.attempts import ONCE, Retry
 from crawlweave.functions import sql
-from crawlweave.sinks.archive import LEVELS, PLACE, folder_levels, manifest, with_files
+from crawlweave.sinks.archive import LEVELS, PLACE, folder_levels, in_bundles, manifest, with_files
 from crawlweave.sinks.table import new_load
 from crawlweave.sinks.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ class LandedArchive:
 
         def write(share: str) -> None:
             self.contents.append(placed.where(share), name := new_load("landed"))
-            self.archive.append(lines.where(share), name)
+            self.archive.append(in_bundles(lines.where(share), placed.where(share)), name)
 
         failures = write_what_can_be(write, placed, retry)
         self._list_new_loads()

@@ -8,9 +8,10 @@ import pytest
 
 from crawlweave.plans.archive_repair import repair_archive
 from crawlweave.plans.archiving import IncompleteArchive, archive_by_upload_date
-from crawlweave.sinks.archive import Archive
+from crawlweave.sinks.archive import Archive, archive_lines
+from crawlweave.sinks.landed_archive import LandedArchive
 from crawlweave.sinks.warehouse import Warehouse
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
 
 # The crawl and upload day of each post. Both crawls have the same context, so they share their folders.
 POSTS = [("a", "01"), ("a", "01"), ("b", "01"), ("a", "02"), ("b", "03"), ("b", "03"), ("a", "04"), ("b", "05")]
@@ -100,6 +101,44 @@ def test_only_damaged_groups_are_written_again(spark, landed, sound_archive, out
     assert sum(row.record_count for row in archive_by_upload_date(spark, landed, out_dir).collect()) == len(POSTS) + 1
 
 
+def test_only_files_with_lines_to_keep_are_read_again(spark, landed, sound_archive, out_dir, monkeypatch):
+    shutil.copytree(sound_archive, out_dir)
+    for day, crawl in (("01", "a"), ("03", "b"), ("04", "a")):
+        file = _file_of(out_dir, day)
+        file.write_bytes(file.read_bytes() + json.dumps({"crawl_id": crawl}).encode())
+    lines, reopened = Archive.lines, []
+
+    def watched(archive: Archive, file_ids=None, loads=None):
+        if file_ids is not None:
+            reopened.extend(file_ids := list(file_ids))
+        return lines(archive, file_ids, loads)
+
+    monkeypatch.setattr(Archive, "lines", watched)
+    repair_archive(spark, landed, out_dir)
+    assert len(reopened) == 1
+    assert _listed_posts(spark, out_dir) == list(range(len(POSTS)))
+
+
+def test_quiet_months_are_written_by_one_task_and_a_busy_one_by_many(spark, out_dir):
+    posts = spark.range(12_060).selectExpr(
+        "id AS row_id",
+        "if(id < 60, 'quiet', 'busy') AS competitor",
+        "date_add(DATE '2025-06-01', int(if(id < 60, id, id % 30))) AS upload_date",
+        *(f"'tiktok' AS {name}" for name in ("crawl_id", "platform", "brand", "category")),
+    )
+    written = LandedArchive(Warehouse(spark, out_dir))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written.add(posts, lines := archive_lines(posts, "tiktok", "upload_date"))
+    # A file is named after the task that wrote it.
+    quiet, busy = (
+        [file.name.split("-")[1] for file in Path(out_dir).glob(f"archive/*/*/competitor={name}/**/part-*")]
+        for name in ("quiet", "busy")
+    )
+    assert (len(quiet), len(set(quiet))) == (60, 1)
+    assert len(busy) == 30 and len(set(busy)) > 4
+    assert written.archive.read().columns == lines.columns and written.archive.read().count() == 12_060
+
+
 def test_an_unwritable_group_stops_no_other_in_an_archive_without_loads(
     spark, landed, sound_archive, out_dir, monkeypatch
 ):

@@ -15,7 +15,7 @@ from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.archive import Archive
 from crawlweave.sinks.table import Layout, Table
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import usable_posts
+from crawlweave.sources.raw_posts import platform_records, usable_posts
 from tests.support import add_file, json_lines, plan_metrics, rows_of, session_settings
 
 # What a small input needs to be planned like a large one.
@@ -112,6 +112,17 @@ def test_a_hot_crawl_is_split_when_joined_to_its_context(spark, tmp_path):
         assert _largest_task_share(usable_posts(spark, str(tmp_path))) < 0.2
 
 
+def test_each_platform_shuffles_only_its_own_records(spark, tmp_path):
+    add_file(tmp_path, "crawls", [{"crawl_id": platform.name, "platform": platform.name} for platform in PLATFORMS])
+    crawls = [*(platform.name for platform in PLATFORMS), "not announced", None]
+    add_file(tmp_path, "raw_posts", [{"row_id": row, "crawl_id": crawls[row % 5]} for row in range(500)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for first, platform in enumerate(PLATFORMS):
+            records = platform_records(spark, str(tmp_path), platform)
+            assert max(plan_metrics(records, "shuffleRecordsWritten")) == 100
+            assert sorted(row.row_id for row in records.collect()) == list(range(first, 500, 5))
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
     rows = spark.range(0, 80_000, numPartitions=8).selectExpr("id", "if(id % 10000 = 0, 'small', 'hot') AS size")
     with session_settings(spark, AS_IF_LARGE):
