@@ -13,7 +13,7 @@ from crawlweave.mapping.post_mapper import PostMapper
 from crawlweave.operators import lifecycle
 from crawlweave.operators.grouping import union_all
 from crawlweave.operators.media_links import LINKS_WITH_CONTEXT
-from crawlweave.operators.per_platform import for_each_platform, split_by_platform
+from crawlweave.operators.per_platform import for_each_platform
 from crawlweave.plans import handover
 from crawlweave.platforms import PLATFORM_BY_NAME, Platform
 from crawlweave.session import Scratch, materialize
@@ -22,7 +22,7 @@ from crawlweave.sinks.archive import ARCHIVED_FACTS, archive_lines
 from crawlweave.sinks.landed_archive import LandedArchive
 from crawlweave.sinks.table import made_by
 from crawlweave.sinks.warehouse import Warehouse
-from crawlweave.sources.raw_posts import CRAWL_CONTEXT, routed_records
+from crawlweave.sources.raw_posts import CRAWL_CONTEXT, platform_records
 
 _JOB = "whole"
 _ORIGIN = ["crawl_id", "raw_row_id"]
@@ -102,11 +102,10 @@ def load_crawls_all_or_nothing(
     tables = {name: warehouse.posts(mapper.mapping(platform)) for name, platform in PLATFORM_BY_NAME.items()}
 
     with Scratch() as scratch:
-        records = scratch.enter_context(split_by_platform(routed_records(spark, data_dir)))
 
         def map_once(platform: Platform) -> DataFrame:
             extra = ARCHIVED_FACTS | {"_media": sql.struct(**LINKS_WITH_CONTEXT)}
-            return mapper.staging_in(scratch).map(records, platform, ["row_id"], extra)
+            return mapper.staging_in(scratch).map(platform_records(spark, data_dir, platform), platform, ["row_id"], extra)
 
         mapped = dict(zip(PLATFORM_BY_NAME, for_each_platform(spark, map_once)))
         facts = "row_id", *CRAWL_CONTEXT, "upload_date", "_media.*"
@@ -115,6 +114,8 @@ def load_crawls_all_or_nothing(
             for name, platform in PLATFORM_BY_NAME.items()
         )
         crawls = _screen(posts)
+        # On their own these ids measure small, which spares the mapped posts a shuffle for their join.
+        refused = scratch.stage(crawls.where("refused_posts > 0").select("crawl_id"), "refused-crawls")
 
         def archive() -> DataFrame | None:
             unarchived = {name: landed.without_archived(rows.drop("_media")) for name, rows in mapped.items()}
@@ -122,7 +123,7 @@ def load_crawls_all_or_nothing(
             return landed.add(landed.without_archived(posts), lines, retry)
 
         def load(platform: Platform) -> None:
-            table, refused = tables[platform.name], crawls.where("refused_posts > 0")
+            table = tables[platform.name]
             accepted = mapped[platform.name].join(refused, "crawl_id", "left_anti")
             ids = "row_id AS raw_row_id", f"row_id + {table.next_row_id()} AS row_id"
             table.append(table.without_known(accepted.selectExpr("* EXCEPT (row_id, _media)", *ids), _ORIGIN))

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 import regex
 
+from crawlweave import session
 from crawlweave.plans import handover, strict_loading, upkeep
 from crawlweave.platforms import PLATFORMS
 from crawlweave.sinks.archive import Archive
@@ -101,6 +102,23 @@ def test_a_refused_post_that_lands_late_stops_its_crawl_but_recalls_nothing(spar
     assert (row.outcome, row.archived_posts, row.loaded_posts, row.requested_links) == ("failed", 3, 1, 1)
 
 
+def test_whole_crawls_load_without_a_copy_of_their_payloads(spark, tmp_path, out_dir, monkeypatch):
+    posts = {"accepted": {"id": "a", "webVideoUrl": "https://video"}, "refused": {"webVideoUrl": "https://video"}}
+    data_dir = write_tables(
+        tmp_path / "in",
+        crawls=[{"crawl_id": crawl, "platform": "tiktok", "competitor": "acme"} for crawl in posts],
+        raw_posts=[
+            {"row_id": row_id, "crawl_id": crawl, "payload": json.dumps(post)}
+            for row_id, (crawl, post) in enumerate(posts.items())
+        ],
+    )
+    write, staged = session._through_parquet, set()
+    monkeypatch.setattr(session, "_through_parquet", lambda rows, *to: staged.update(rows.columns) or write(rows, *to))
+    loaded = strict_loading.load_crawls_all_or_nothing(spark, data_dir, out_dir).collect()
+    assert {row.crawl_id: row.loaded_posts for row in loaded} == {"accepted": 1, "refused": 0}
+    assert "video_id" in staged and "payload" not in staged
+
+
 def test_a_doubled_row_without_a_crawl_is_purged_and_the_superseded_load_is_named(spark, tmp_path, model, out_dir):
     data_dir, table = write_tables(tmp_path / "in"), Warehouse(spark, out_dir).table("tiktok_posts")
     add_file(tmp_path, "tiktok_posts", [model.rows("tiktok_posts")[0] | {"row_id": row_id} for row_id in (1, 2)])
